@@ -1,0 +1,25 @@
+"""Splitting comma-separated lines whose number of fields isn't known in advance."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Possessive quantifiers keep matching linear and off the stack, however long a field is.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf"\G({_QUOTED}|[^,]*+),"
+
+
+def split_fields(line: Column) -> Column:
+    """The unquoted, untrimmed fields of one line, as an array; an empty field is empty text.
+
+    A field in double quotes may hold commas and doubled quotes. Any other quote is plain text.
+    """
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), F.transform(written, _unquoted)).otherwise(F.split(line, ","))
+
+
+def _unquoted(field: Column) -> Column:
+    quoted = field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z")
+    inside = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
