@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,12 +33,18 @@ def is_real_id(record_id: str) -> Column:
 
 def is_valid_tag(tag_status: str, rules: Rules) -> Column:
     """Whether a tag status holds one of the valid letters anywhere, in either case."""
-    return F.coalesce(F.col(tag_status).rlike(_any_case(rules.valid_tag_letters)), F.lit(False))
+    letters = [case(one) for one in rules.valid_tag_letters for case in (str.upper, str.lower)]
+    holds_one = reduce(or_, map(F.col(tag_status).contains, letters), F.lit(False))
+    return F.isnotnull(tag_status) & holds_one
 
 
 def is_invalid_type(trx_type: str, rules: Rules) -> Column:
     """Whether a transaction type, untrimmed, is an invalid one in any case; null for null."""
-    return F.col(trx_type).rlike(rf"\A{_any_case(rules.invalid_types)}\z")
+    invalid = "|".join(map(re.escape, rules.invalid_types)) or "(?!)"
+    # Most rows have one of a few usual types, and comparing is far cheaper than matching.
+    frequent = (*rules.tag_types, IMAGE_CLASS)
+    usual = [name for name in frequent if not re.fullmatch(invalid, name, re.IGNORECASE)]
+    return ~F.col(trx_type).isin(usual) & F.col(trx_type).rlike(rf"(?iu)\A(?:{invalid})\z")
 
 
 def read_class(trx_type: str) -> Column:
@@ -50,7 +57,3 @@ def axle_class(axles: str, rules: Rules) -> Column:
     fewest, most = rules.axle_range
     counted = F.col(axles)
     return F.when(counted.isNotNull(), F.least(F.greatest(counted, F.lit(fewest)), F.lit(most)))
-
-
-def _any_case(words: Iterable[str]) -> str:
-    return f"(?iu:{'|'.join(map(re.escape, words)) or '(?!)'})"

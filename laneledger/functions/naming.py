@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -30,7 +31,8 @@ def name_labels(labels: DataFrame, taken: Iterable[str]) -> dict[str, str]:
     used = {name.lower() for name in taken}
     named = {}
     for text in texts:
-        name = stem = re.sub(r"[^0-9A-Za-z]+", "_", text).strip("_") or "blank"
+        unaccented = unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode()
+        name = stem = re.sub(r"[^0-9A-Za-z]+", "_", unaccented).strip("_") or "unnamed"
         copies = 1
         while name.lower() in used:
             copies += 1

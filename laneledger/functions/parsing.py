@@ -2,58 +2,76 @@
 
 Each cast stands behind a pattern, because Spark's casts accept more than the exports allow and
 pay for an exception on every value they refuse.
+
+The functions take and return Spark SQL expressions. A feed has up to nineteen fields to convert,
+and as text they reach Spark in one call where `Column` operations would take thousands.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-_INTEGER = r"\A *[+-]?[0-9]+ *\z"
-_AMOUNT = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]{0,2})?|\.[0-9]{1,2}) *\z"
+_INTEGER = " *[+-]?[0-9]+ *"
+_AMOUNT = r" *[+-]?(?:[0-9]+(?:\.[0-9]{0,2})?|\.[0-9]{1,2}) *"
+# Possessive quantifiers keep matching linear and off the stack, however long a field is.
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
 
 _TIME_PARTS = re.compile("(yyyy|MM|dd|HH|mm|ss)")
 _ISO_DATE = "yyyy-MM-dd"
 _ISO_TIME = "yyyy-MM-dd HH:mm:ss"
 
 
-def parse_integer(text: Column, data_type: str = "bigint") -> Column:
+def split_fields(line: str) -> str:
+    """The unquoted, untrimmed fields of a comma-separated line; an empty field is empty text.
+
+    A field in double quotes may hold commas and doubled quotes. Any other quote is plain text.
+    """
+    written = rf"regexp_extract_all(concat({line}, ','), r'\G({_QUOTED}|[^,]*+),', 1)"
+    quoted = f"""startswith(field, '"') AND {_matches("field", _QUOTED)}"""
+    unquoted = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    fields = f"transform({written}, field -> if({quoted}, {unquoted}, field))"
+    return f"""if(contains({line}, '"'), {fields}, split({line}, ','))"""
+
+
+def parse_integer(text: str, data_type: str = "bigint") -> str:
     """ASCII digits with an optional sign and outer spaces, within the range of `data_type`."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+    return f"if({_matches(text, _INTEGER)}, try_cast({text} AS {data_type}), NULL)"
 
 
-def parse_count(text: Column) -> Column:
+def parse_count(text: str) -> str:
     """An integer that may hold thousands separators, as `1,200`."""
-    return parse_integer(F.replace(text, F.lit(",")))
+    return parse_integer(f"replace({text}, ',')")
 
 
-def parse_percent(text: Column) -> Column:
+def parse_percent(text: str) -> str:
     """A whole percentage with or without its sign, as `93%`."""
-    return parse_integer(F.replace(text, F.lit("%")))
+    return parse_integer(f"replace({text}, '%')")
 
 
-def parse_amount(text: Column) -> Column:
+def parse_amount(text: str) -> str:
     """A plain amount of money with at most two decimals."""
-    return F.when(text.rlike(_AMOUNT), text.try_cast("decimal(12,2)"))
+    return f"if({_matches(text, _AMOUNT)}, try_cast({text} AS decimal(12,2)), NULL)"
 
 
-def parse_date(text: Column, layout: str) -> Column:
+def parse_date(text: str, layout: str) -> str:
     """A real date written exactly in a fixed-width `layout`, such as `MM/dd/yyyy`."""
-    return _rewritten(text, layout, _ISO_DATE).try_cast("date")
+    return f"try_cast({_rewritten(text, layout, _ISO_DATE)} AS date)"
 
 
-def parse_time(text: Column, layout: str) -> Column:
+def parse_time(text: str, layout: str) -> str:
     """A real wall-clock time written exactly in `layout`; no time zone ever touches it."""
-    return _rewritten(text, layout, _ISO_TIME).try_cast("timestamp_ntz")
+    return f"try_cast({_rewritten(text, layout, _ISO_TIME)} AS timestamp_ntz)"
+
+
+def _matches(text: str, pattern: str) -> str:
+    return rf"rlike({text}, r'\A{pattern}\z')"
 
 
-def _rewritten(text: Column, layout: str, target: str) -> Column:
+def _rewritten(text: str, layout: str, target: str) -> str:
     """Text in `layout` rearranged into `target`; clock parts that the layout lacks are 00."""
     pieces = _TIME_PARTS.split(layout)
     parts, separators = pieces[1::2], "".join(pieces[::2])
-    if not {"yyyy", "MM", "dd"} <= set(parts) or re.search("[A-SU-Za-z]", separators):
+    if not {"yyyy", "MM", "dd"} <= set(parts) or re.search("[^-/.,:_ T]", separators):
         raise ValueError(f"{layout!r} must be made of yyyy, MM, dd and optionally HH, mm, ss")
 
     def shape(piece: str) -> str:
@@ -61,10 +79,10 @@ def _rewritten(text: Column, layout: str, target: str) -> Column:
             return "(?!0000)[0-9]{4}"
         return "[0-9]{2}" if piece in parts else re.escape(piece)
 
-    def value(piece: str) -> Column:
+    def value(piece: str) -> str:
         if piece in parts:
-            return text.substr(layout.index(piece) + 1, len(piece))
-        return F.lit("00" if _TIME_PARTS.fullmatch(piece) else piece)
+            return f"substr({text}, {layout.index(piece) + 1}, {len(piece)})"
+        return "'00'" if _TIME_PARTS.fullmatch(piece) else f"'{piece}'"
 
-    well_formed = text.rlike(rf"\A{''.join(map(shape, pieces))}\z")
-    return F.when(well_formed, F.concat(*map(value, filter(None, _TIME_PARTS.split(target)))))
+    rearranged = ", ".join(value(piece) for piece in _TIME_PARTS.split(target) if piece)
+    return f"if({_matches(text, ''.join(map(shape, pieces)))}, concat({rearranged}), NULL)"

@@ -43,7 +43,9 @@ def forecast_hourly_volume(
         return F.zeroifnull(weight * step)
 
     forecast = (
-        F.col("by_hour") + refinement("by_hour", "by_day_type") + refinement("by_day_type", "by_day")
+        F.col("by_hour")
+        + refinement("by_hour", "by_day_type")
+        + refinement("by_day_type", "by_day")
     )
     return (
         hours.withColumns(
@@ -54,15 +56,20 @@ def forecast_hourly_volume(
             }
         )
         .withColumns(
-            {"forecast": F.greatest(forecast, F.lit(0.0)), "trained_on": F.sum(seen).over(direction)}
+            {
+                "forecast": F.greatest(forecast, F.lit(0.0)),
+                "trained_on": F.sum(seen).over(direction),
+            }
         )
         .where((F.col("date") >= first_day) & (F.col("trained_on") > 0))
         .select("direction", "date", "hour", "actual", "forecast")
     )
 
 
-def _calendar(counts: DataFrame, outlier_days: DataFrame, first_day: dt.date, days: int) -> DataFrame:
-    """Every direction's hours up to the horizon; `seen` is the `actual` count of a training hour."""
+def _calendar(
+    counts: DataFrame, outlier_days: DataFrame, first_day: dt.date, days: int
+) -> DataFrame:
+    """Every direction's hours up to the horizon; `seen` is the count of a training hour."""
     start = F.least(counts.agg(F.min("date")).scalar(), F.lit(first_day))
     end = F.lit(first_day + dt.timedelta(days=days - 1))
     hours = (

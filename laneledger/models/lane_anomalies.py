@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,19 +46,18 @@ def detect_lane_anomalies(
     `flagged`, with the `suspects` to inspect, if a share is `threshold` deviations and also a
     fraction `least_drop` below normal. Outlier days are scored but never flagged.
     """
-    days = _every_day(checkpoint(lane_days), outlier_days)
-    ordinary = {signal: ~F.col("listed") for signal in _SIGNALS}
-    days = _scored(days, ordinary)
-    unremarkable = {s: ordinary[s] & (F.col(f"{s.name}_score") > -threshold) for s in _SIGNALS}
-    days = _scored(days, unremarkable)
 
-    def suspect(signal: _Signal) -> Column:
+    def is_low(signal: _Signal, distance: str) -> Column:
         expected = F.col(f"{signal.name}_normal") * F.col(signal.whole)
         material = F.col(signal.part) <= (1 - least_drop) * expected
-        significant = F.col(f"{signal.name}_score") <= -threshold
-        return F.when(material & significant & ~F.col("listed"), signal.equipment)
+        return material & (F.zeroifnull(f"{signal.name}_{distance}") <= -threshold)
 
-    suspects = F.concat_ws(",", *map(suspect, _SIGNALS))
+    ordinary = ~F.col("listed")
+    days = _fitted(_every_day(checkpoint(lane_days), outlier_days), lambda signal: ordinary)
+    days = _scored(_fitted(days, lambda signal: ordinary & ~is_low(signal, "residual")))
+    suspects = F.concat_ws(
+        ",", *[F.when(ordinary & is_low(signal, "score"), signal.equipment) for signal in _SIGNALS]
+    )
     return days.select(
         "date",
         "lane_code",
@@ -92,26 +92,37 @@ def _every_day(lane_days: DataFrame, outlier_days: DataFrame) -> DataFrame:
     return mark_outlier_days(days, outlier_days)
 
 
-def _scored(days: DataFrame, learn_from: dict[_Signal, Column]) -> DataFrame:
-    """Set each signal's `_normal` share and `_score`. A lane's window holds one row per date."""
-    lane = Window.partitionBy("lane_code")
-    used, normals, residuals, scores = {}, {}, {}, {}
-    for signal, condition in learn_from.items():
+def _fitted(days: DataFrame, learn_from: Callable[[_Signal], Column]) -> DataFrame:
+    """Set each signal's `_normal` share, from its `_learned` days, and each day's `_residual`."""
+    learned, normals, residuals = {}, {}, {}
+    for signal in _SIGNALS:
         name, part, whole = signal.name, F.col(signal.part), F.col(signal.whole)
-        learned, residual = F.col(f"{name}_learned"), F.col(f"{name}_residual")
-        used[f"{name}_learned"] = condition
+        learned[f"{name}_learned"] = learn_from(signal)
         # Half a hit and half a miss keep a lane with few rows off the certainties 0 and 1.
-        normals[f"{name}_normal"] = (F.sum(F.when(learned, part)).over(lane) + 0.5) / (
-            F.sum(F.when(learned, whole)).over(lane) + 1
-        )
+        hits, trials = (_over_learned_days(F.sum, count, signal) for count in (part, whole))
+        normals[f"{name}_normal"] = (hits + 0.5) / (trials + 1)
         residuals[f"{name}_residual"] = _deviance_residual(part, whole, F.col(f"{name}_normal"))
-        spread = _DEVIATIONS_PER_MAD * F.median(F.when(learned, F.abs(residual))).over(lane)
-        scores[f"{name}_score"] = residual / F.greatest(spread, F.lit(1.0))
-    return days.withColumns(used).withColumns(normals).withColumns(residuals).withColumns(scores)
+    return days.withColumns(learned).withColumns(normals).withColumns(residuals)
+
+
+def _scored(days: DataFrame) -> DataFrame:
+    """Scale the residuals to a `_score` by the lane's own spread, where that exceeds chance."""
+    scores = {}
+    for signal in _SIGNALS:
+        residual = F.col(f"{signal.name}_residual")
+        spread = _DEVIATIONS_PER_MAD * _over_learned_days(F.median, F.abs(residual), signal)
+        scores[f"{signal.name}_score"] = residual / F.greatest(spread, F.lit(1.0))
+    return days.withColumns(scores)
+
+
+def _over_learned_days(aggregate: Callable, value: Column, signal: _Signal) -> Column:
+    """An aggregate over the lane's window, which holds one row per date however busy it is."""
+    learned = F.when(F.col(f"{signal.name}_learned"), value)
+    return aggregate(learned).over(Window.partitionBy("lane_code"))
 
 
 def _deviance_residual(hits: Column, trials: Column, share: Column) -> Column:
-    """How far `hits` lie from a binomial expectation, on a near-normal scale even for few trials."""
+    """How far `hits` lie from a binomial's mean, on a near-normal scale even for few trials."""
 
     def term(observed: Column, expected: Column) -> Column:
         return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)

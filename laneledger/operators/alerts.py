@@ -26,12 +26,14 @@ ALERT_SCHEMA = (
 FINDINGS = {
     "zero_day": "had nothing transmitted",
     "blank_trip_code": "had no trips all day",
+    "missing_date": "has no rows",
+    "low_build_rate": "had too few transactions built into trips",
     "zero_run": "had no traffic",
     "zero_cell": "was empty",
     "low_volume": "ran far below its usual volume",
     "tag_outage": "had traffic but no tag reads",
 }
-_DAILY_CHECKS = ("zero_day", "blank_trip_code")
+_DAILY_CHECKS = ("zero_day", "blank_trip_code", "missing_date", "low_build_rate")
 
 
 def zero_day_alerts(transmittal_summary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -41,7 +43,7 @@ def zero_day_alerts(transmittal_summary: DataFrame, rules: Rules = DEFAULT_RULES
 
 def blank_trip_code_alerts(trips_by_day: DataFrame, period: Period = ALL_DAYS) -> DataFrame:
     """Each date on which a trip definition had no trips, also if the whole date is missing."""
-    days = period.select(timeline.fill_days(trips_by_day, "trip_def_id"))
+    days = timeline.fill_days(trips_by_day, "trip_def_id", period)
     return _single_alerts(days.where(F.col("trips") == 0), "blank_trip_code", "trip_def_id")
 
 
@@ -64,19 +66,14 @@ def trip_outage_alerts(
 
     The hours come from a calendar, so an outage of all definitions at once is found too.
     """
-    hours = period.select(timeline.fill_hours(trips_by_hour, "trip_def_id"))
+    hours = timeline.fill_hours(trips_by_hour, "trip_def_id", period, rules.trip_hours)
     return zero_runs(hours, "trip_def_id", "trips", rules.min_zero_run)
 
 
 def volume_alerts(
-    hourly: DataFrame,
-    series: str,
-    measure: str,
-    rules: Rules = DEFAULT_RULES,
-    period: Period = ALL_DAYS,
+    hours: DataFrame, series: str, measure: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The runs of empty hours (`zero_run`) and the very low hours (`low_volume`) of any count."""
-    hours = period.select(timeline.fill_hours(hourly, series))
+    """Runs of empty hours (`zero_run`) and very low hours (`low_volume`) in zero-filled series."""
     low = low_hours(hours, series, measure, rules.low_volume_share)
     return zero_runs(hours, series, measure, rules.min_zero_run).unionByName(
         _single_alerts(low, "low_volume", series)
@@ -95,6 +92,11 @@ def low_build_days(trip_build_rate: DataFrame, floor: float) -> DataFrame:
     return trip_build_rate.where(F.col("build_rate") < floor)
 
 
+def day_alerts(days: DataFrame, check_name: str, series: str) -> DataFrame:
+    """An alert for each `date` that a check of one whole `series` has singled out."""
+    return _single_alerts(days.select("date", F.lit(series).alias("series")), check_name, "series")
+
+
 def audit_sheet(sheet: DataFrame, columns: Sequence[str], min_run: int) -> DataFrame:
     """The empty cells (`zero_cell`) in chosen columns of a cross-table, and runs of them.
 

@@ -60,7 +60,8 @@ def transmittal_outcomes(transmittal_texts: DataFrame, rules: Rules = DEFAULT_RU
     layout = layout_of(Feed.TRANSMITTALS, rules)
     screened = screening.screen(transmittal_texts, layout.fields, layout.data_marker, rules)
     found = F.col("outcome")
-    outcome = F.when(found == screening.NON_DATA, NON_DATA).when(found != screening.RECORD, UNUSABLE)
+    is_record, is_note = found == screening.RECORD, found == screening.NON_DATA
+    outcome = F.when(is_note, NON_DATA).when(~is_record, UNUSABLE)
     return _count_outcomes(screened, outcome)
 
 

@@ -19,7 +19,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     `links` has two text columns, `node` and `lower`, with `lower` the smaller of the two.
     """
     while True:
-        links = checkpoint(_contract_partitions(links.distinct().repartitionByRange("lower")))
+        links = checkpoint(_stars_per_partition(links.distinct().repartitionByRange("lower")))
         if _is_star_forest(links):
             return links
         links = _small_star(checkpoint(_large_star(links)))
@@ -50,11 +50,11 @@ def _is_star_forest(links: DataFrame) -> bool:
     return ends.groupBy("node").count().where(F.col("count") > 1).isEmpty()
 
 
-def _contract_partitions(links: DataFrame) -> DataFrame:
+def _stars_per_partition(links: DataFrame) -> DataFrame:
     """Replace each partition's links by stars over the same nodes, which saves most passes."""
 
     # Nested, so that it is shipped by value and executors needn't have this package.
-    def contract(batches):
+    def to_stars(batches):
         parents = {}
 
         def root(node):
@@ -71,4 +71,4 @@ def _contract_partitions(links: DataFrame) -> DataFrame:
             nodes = list(parents)
             yield pa.record_batch({"node": nodes, "lower": [root(node) for node in nodes]})
 
-    return links.mapInArrow(contract, "node string, lower string")
+    return links.mapInArrow(to_stars, "node string, lower string")

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from laneledger.functions.naming import LABEL_KEY, name_labels
 
@@ -29,12 +28,10 @@ def cross_table(
     if not labels:
         return cells.select(*rows)
     spread = labelled.groupBy(*rows).pivot("label", list(labels.values())).agg(F.first(value))
-    value_fields = [
-        StructField(name, cells.schema[value].dataType, metadata={LABEL_KEY: text})
-        for name, text in labels.items()
-    ]
-    schema = StructType([cells.schema[key] for key in rows] + value_fields)
-    return spread.toDF(*schema.names).to(schema)
+    table = spread.toDF(*rows, *labels)
+    return table.select(
+        *rows, *[table[name].alias(name, metadata={LABEL_KEY: labels[name]}) for name in labels]
+    )
 
 
 def column_labels(table: DataFrame) -> dict[str, str]:

@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.measures import money_total, share
-from laneledger.operators import plate_reads, transactions, trips
-from laneledger.operators.periods import Period
+from laneledger.operators import transactions, trips
+from laneledger.operators.periods import ALL_DAYS, Period
 
 ALL_DIRECTIONS = "ALL"
 
 
 def period_summary(
-    trip_tallies: DataFrame, transaction_tallies: DataFrame, scored_reads: DataFrame, period: Period
+    trip_tallies: DataFrame,
+    transaction_tallies: DataFrame,
+    daily_reads: DataFrame,
+    period: Period = ALL_DAYS,
 ) -> DataFrame:
     """A row per direction found in any feed, and always one for `ALL` of them together.
 
@@ -29,7 +32,7 @@ def period_summary(
         [
             trips.roll_up(trip_tallies, *keys),
             transactions.roll_up(transaction_tallies, *keys),
-            plate_reads.count_reads(scored_reads, *keys),
+            daily_reads.select(*keys, "reads", "passed"),
         ],
     )
     own_and_all = F.explode(F.array("direction", F.lit(ALL_DIRECTIONS)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.codes import is_real_id
-from laneledger.functions.measures import REVENUE_TYPE, money_total, share, totals
+from laneledger.functions.measures import REVENUE_TYPE, money_total, totals
 from laneledger.operators.components import component_roots
 from laneledger.operators.trips import prepare_trips
 from laneledger.rules import DEFAULT_RULES, Rules
@@ -74,5 +74,6 @@ def resent_transactions(prepared_transactions: DataFrame) -> DataFrame:
     return (
         passages.withColumn("resent", resent)
         .groupBy("date", "direction")
-        .agg(*totals("transactions", "resent"), share("resent", "transactions").alias("resent_share"))
+        .agg(*totals("transactions", "resent"))
+        .withColumn("resent_share", F.col("resent") / F.col("transactions"))
     )

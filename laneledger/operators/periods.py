@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,11 @@ def in_month(month: dt.date, date: str = "date") -> Column:
     return (F.col(date) >= first_day) & (F.col(date) < F.add_months(first_day, 1))
 
 
+def month_dates(month: dt.date) -> Column:
+    """An array of all dates of the calendar month that holds `month`."""
+    return F.sequence(F.lit(month.replace(day=1)), F.last_day(F.lit(month)))
+
+
 def without_outlier_days(rows: DataFrame, outlier_days: DataFrame) -> DataFrame:
     """Drop the rows whose `date` is some `outlier_date`."""
     return rows.join(_listed_dates(outlier_days), "date", "left_anti").select(*rows.columns)
@@ -43,6 +48,10 @@ class Period:
             rows = without_outlier_days(rows, self.outlier_days)
         return rows
 
+    def dates(self, spark: SparkSession) -> DataFrame:
+        """A row for each `date` of a period that has a month."""
+        return self.select(spark.range(1).select(F.explode(month_dates(self.month)).alias("date")))
+
 
 ALL_DAYS = Period()
 

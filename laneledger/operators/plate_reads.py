@@ -28,7 +28,7 @@ def score_reads(reads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         {
             **date_and_hour("trx_time"),
             "direction": codes.direction("lane", rules),
-            "score": F.coalesce(parse_percent(F.col("confidence_text")), F.lit(0)),
+            "score": F.zeroifnull(F.expr(parse_percent("confidence_text"))),
         }
     ).withColumn("passed", F.col("score") >= rules.ocr_threshold)
 
@@ -40,7 +40,7 @@ def prepare_reads(reads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def prepare_trip_reads(reads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The reads that belong to a trip, eligible or not, scored."""
-    return score_reads(reads.where(parse_integer(F.col("trip_ref")).isNotNull()), rules)
+    return score_reads(reads.where(f"{parse_integer('trip_ref')} IS NOT NULL"), rules)
 
 
 def count_reads(scored: DataFrame, *keys: str) -> DataFrame:
@@ -57,10 +57,14 @@ def pass_rate() -> Column:
     return F.try_divide("passed", "reads")
 
 
+def as_rates(counts: DataFrame) -> DataFrame:
+    """Counts of reads with their `pass_rate` in place of the number that `passed`."""
+    return counts.withColumn("pass_rate", pass_rate()).drop("passed")
+
+
 def ocr_audit(scored: DataFrame) -> DataFrame:
     """Reads and their passing share per date and direction, pooled over all files."""
-    counts = count_reads(scored, "date", "direction")
-    return counts.withColumn("pass_rate", pass_rate()).drop("passed")
+    return as_rates(count_reads(scored, "date", "direction"))
 
 
 def with_pass_rates(daily_counts: DataFrame) -> DataFrame:
@@ -84,7 +88,7 @@ def file_pass_rates(scored: DataFrame) -> DataFrame:
         F.min_by("direction", "row_ord").alias("direction"),
         *totals("reads", "passed"),
     )
-    return files.withColumn("pass_rate", pass_rate()).drop("passed")
+    return as_rates(files)
 
 
 def legacy_ocr_audit(scored: DataFrame) -> DataFrame:

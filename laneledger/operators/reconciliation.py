@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneledger.functions.clock import time_slot
@@ -12,7 +12,6 @@ from laneledger.functions.codes import is_real_id
 from laneledger.functions.measures import totals
 from laneledger.operators.trips import first_row_per_trip, has_accepted_code
 from laneledger.rules import DEFAULT_RULES, Rules
-from laneledger.runtime import checkpoint
 
 LONGEST_TRIP = dt.timedelta(hours=2)
 
@@ -80,28 +79,34 @@ def match_trips(
     """Add `matched`: whether `trip_id` was entered in the `longest_trip` up to `trx_time`.
 
     With time cut into slots of that length, only two of a trip's entries can decide this: its
-    earliest in the transaction's slot and its latest in the slot before. Each transaction thus
-    meets at most one row, however often its trip repeats.
+    earliest in the transaction's slot and its latest before that slot. Each transaction thus meets
+    at most one row, however often its trip repeats, and adaptive execution splits the
+    transactions of a hot trip over several tasks.
     """
     slot = time_slot(F.col("entry_time"), longest_trip)
-    nothing = F.lit(None).cast("timestamp_ntz")
-    per_slot = trips.groupBy("trip_id", slot.alias("slot")).agg(
-        F.min("entry_time").alias("earliest"), F.max("entry_time").alias("latest_before")
+    entered = trips.groupBy("trip_id", slot.alias("slot")).agg(
+        F.min("entry_time").alias("earliest"), F.max("entry_time").alias("latest")
     )
-    own_and_next = F.array(
-        F.struct("slot", "earliest", nothing.alias("latest_before")),
-        F.struct((F.col("slot") + 1).alias("slot"), nothing.alias("earliest"), "latest_before"),
+    in_order = Window.partitionBy("trip_id").orderBy("slot")
+    with_neighbours = entered.withColumns(
+        {
+            "latest_before": F.lag("latest").over(in_order),
+            "next_is_entered": F.lead("slot").over(in_order).eqNullSafe(F.col("slot") + 1),
+        }
     )
-    entries = (
-        per_slot.select("trip_id", F.inline(own_and_next))
-        .groupBy("trip_id", "slot")
-        .agg(F.min("earliest").alias("earliest"), F.max("latest_before").alias("latest_before"))
+    own_slot = F.struct("slot", "earliest", "latest_before")
+    next_slot = F.struct(
+        (F.col("slot") + 1).alias("slot"),
+        F.lit(None).cast("timestamp_ntz").alias("earliest"),
+        F.col("latest").alias("latest_before"),
+    )
+    reached = F.when(F.col("next_is_entered"), F.array(own_slot)).otherwise(
+        F.array(own_slot, next_slot)
     )
     time = F.col("trx_time")
     in_reach = (F.col("earliest") <= time) | (F.col("latest_before") >= time - longest_trip)
-    # Adaptive execution splits a join's hot keys only if no aggregation shares the join's stage.
     return (
         transactions.withColumn("slot", time_slot(time, longest_trip))
-        .join(checkpoint(entries), ["trip_id", "slot"], "left")
+        .join(with_neighbours.select("trip_id", F.inline(reached)), ["trip_id", "slot"], "left")
         .select(*transactions.columns, F.coalesce(in_reach, F.lit(False)).alias("matched"))
     )

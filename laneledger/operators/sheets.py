@@ -50,7 +50,8 @@ def as_sheet(name: str, report: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
         order = _column_order(name, rules)
         return cross_table(report, shape.rows, _label(shape.labels), shape.measures[0], order)
     measures = () if report.isEmpty() else shape.measures
-    return report.select(*shape.rows, *[F.col(m).alias(m, metadata={LABEL_KEY: m}) for m in measures])
+    labelled = [F.col(name).alias(name, metadata={LABEL_KEY: name}) for name in measures]
+    return report.select(*shape.rows, *labelled)
 
 
 def as_metrics(reports: Mapping[str, DataFrame]) -> DataFrame:

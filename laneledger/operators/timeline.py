@@ -6,28 +6,37 @@ more than 8,784 rows a year whatever the traffic, which bounds every window belo
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneledger.functions.clock import hour_number, hour_start
+from laneledger.operators.periods import ALL_DAYS, Period, month_dates
 from laneledger.runtime import checkpoint
 
 
-def fill_days(counts: DataFrame, series: str) -> DataFrame:
-    """Give every series a row on every date from the first to the last, with 0 where it had none."""
+def fill_days(counts: DataFrame, series: str, period: Period = ALL_DAYS) -> DataFrame:
+    """Give every series a row on every date, with 0 in the measures where it had none.
+
+    The dates are those of the period's month, or else all from the first seen to the last.
+    """
     counts = checkpoint(counts)
-    return _fill(_series_dates(counts, series), counts)
+    return _fill(_series_dates(counts, series, period), counts)
 
 
-def fill_hours(counts: DataFrame, series: str, hours: list[int] | None = None) -> DataFrame:
-    """Give every series a row in every active hour from the first date to the last.
+def fill_hours(
+    counts: DataFrame, series: str, period: Period = ALL_DAYS, hours: Sequence[int] = ()
+) -> DataFrame:
+    """Give every series a row in every active hour of the dates that `fill_days` covers.
 
     Unless `hours` names them, the active hours of the day are those in which any series ever has a
     row. A feed that rests at night thus isn't missing every night.
     """
     counts = checkpoint(counts)
-    active = counts.agg(F.collect_set("hour")).scalar() if hours is None else F.lit(hours)
-    return _fill(_series_dates(counts, series).withColumn("hour", F.explode(active)), counts)
+    active = F.lit(sorted(set(hours))) if hours else counts.agg(F.collect_set("hour")).scalar()
+    calendar = _series_dates(counts, series, period).withColumn("hour", F.explode(active))
+    return _fill(calendar, counts)
 
 
 def bucket_start(rows: DataFrame) -> Column:
@@ -90,9 +99,12 @@ def number_hours(rows: DataFrame, name: str) -> DataFrame:
     return rows.join(places, ["date", "hour"])
 
 
-def _series_dates(counts: DataFrame, series: str) -> DataFrame:
-    dates = counts.agg(F.sequence(F.min("date"), F.max("date"))).scalar()
-    return counts.select(series).distinct().withColumn("date", F.explode(dates))
+def _series_dates(counts: DataFrame, series: str, period: Period) -> DataFrame:
+    if period.month is None:
+        dates = counts.agg(F.sequence(F.min("date"), F.max("date"))).scalar()
+    else:
+        dates = month_dates(period.month)
+    return period.select(counts.select(series).distinct().withColumn("date", F.explode(dates)))
 
 
 def _fill(calendar: DataFrame, counts: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ As with trips, the reports read additive tallies, one per transaction or `conden
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions import codes
@@ -60,7 +60,7 @@ def prepare_transactions(transactions: DataFrame, rules: Rules = DEFAULT_RULES)
                 "tag_read": F.col("trx_type").isin(*rules.tag_types),
                 "read_class": codes.read_class("trx_type"),
                 "axles": codes.axle_class("fwd_axles", rules),
-                "trip_id": parse_integer(F.col("trip_ref")),
+                "trip_id": F.expr(parse_integer("trip_ref")),
             }
         )
         .withColumns(

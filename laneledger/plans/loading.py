@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from functools import partial, reduce
 from itertools import batched
@@ -9,6 +10,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laneledger.operators.periods import in_month
 from laneledger.rules import DEFAULT_RULES, Rules
 from laneledger.runtime import run_together
 from laneledger.sinks.incremental import AppendTable
@@ -39,6 +41,19 @@ class FeedStore:
         """A feed's records with their `date`; a filter on it reads only those dates' files."""
         return self._records(feed).read(self._files.last_batch()).drop("batch")
 
+    def records_for(self, month: dt.date) -> dict[Feed, DataFrame]:
+        """The records of every feed that one month's reports depend on, pruned by folder.
+
+        Whether a trip counts is decided by its first row, which may bear another date. So trips
+        are read by load instead: a file lies within one load, and only some loads touch the month.
+        """
+        records = {feed: self.table(feed).where(in_month(month)) for feed in Feed}
+        trips = self._records(Feed.TRIPS).read(self._files.last_batch())
+        if not self.rules.dedup_across_files:
+            loads = trips.where(in_month(month)).select("batch").distinct().collect()
+            trips = trips.where(F.col("batch").isin([load.batch for load in loads]))
+        return records | {Feed.TRIPS: trips.drop("batch")}
+
     def rejects(self) -> DataFrame:
         """The refused files and rejected lines of every `feed`."""
         last = self._files.last_batch()
@@ -59,7 +74,10 @@ class FeedStore:
         return (
             loaded.unionByName(rejected)
             .groupBy(*keys)
-            .agg(F.count_if("loaded").alias("loaded"), F.count_if(~F.col("loaded")).alias("rejected"))
+            .agg(
+                F.count_if("loaded").alias("loaded"),
+                F.count_if(~F.col("loaded")).alias("rejected"),
+            )
         )
 
     def loaded_files(self) -> DataFrame:

@@ -92,7 +92,7 @@ class _Run:
 
     def publish(self, feed: Feed, screened: Screened) -> None:
         """Save everything that is made from one feed."""
-        reports = self.plan.reports(feed, screened.records)
+        reports = self.plan.summarize(feed, screened.records).reports
 
         def save_reports() -> None:
             self.saved.reports.update(publishing.save_reports(self.output, reports))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +15,17 @@ from pyspark.sql import functions as F
 from laneledger.operators import alerts, plate_reads, transactions, transmittals, trips
 from laneledger.operators.periods import ALL_DAYS, Period
 from laneledger.rules import DEFAULT_RULES, Rules
-from laneledger.runtime import checkpoint, run_together
+from laneledger.runtime import checkpoint, map_together
 from laneledger.sources.feeds import Feed
 
 
+class FeedReports(NamedTuple):
+    """One feed's `reports` in long form, by name, and the `subtotals` that they are made from."""
+
+    subtotals: DataFrame
+    reports: dict[str, DataFrame]
+
+
 @dataclass(frozen=True)
 class ReportPlan:
     """Under which `rules` and for which `period` the reports are made.
@@ -31,8 +38,8 @@ class ReportPlan:
     period: Period = ALL_DAYS
     legacy: bool = False
 
-    def reports(self, feed: Feed, records: DataFrame) -> dict[str, DataFrame]:
-        """One feed's reports in long form, by name."""
+    def summarize(self, feed: Feed, records: DataFrame) -> FeedReports:
+        """Read one feed's records, and make its reports."""
         make = {
             Feed.TRANSMITTALS: self._transmittal_reports,
             Feed.TRIPS: self._trip_reports,
@@ -41,11 +48,10 @@ class ReportPlan:
         }
         return make[feed](records)
 
-    def all_reports(self, records: Mapping[Feed, DataFrame]) -> dict[str, DataFrame]:
-        """The reports of several feeds, which are read side by side."""
+    def summarize_all(self, records: Mapping[Feed, DataFrame]) -> dict[Feed, FeedReports]:
+        """`summarize` several feeds side by side."""
         spark = next(iter(records.values())).sparkSession
-        per_feed = run_together(spark, [partial(self.reports, *feed) for feed in records.items()])
-        return {name: report for reports in per_feed for name, report in reports.items()}
+        return map_together(spark, lambda feed: self.summarize(feed, records[feed]), records)
 
     def alerts(self, feed: Feed, reports: Mapping[str, DataFrame]) -> DataFrame | None:
         """What the check on a feed's reports finds, or None for a feed that has no check."""
@@ -63,14 +69,14 @@ class ReportPlan:
     def _subtotals(self, rows: DataFrame) -> DataFrame:
         return checkpoint(self.period.select(rows))
 
-    def _transmittal_reports(self, records: DataFrame) -> dict[str, DataFrame]:
-        summary = transmittals.transmittal_summary(records, self.rules)
-        return {"transmittal_summary": self._subtotals(summary)}
+    def _transmittal_reports(self, records: DataFrame) -> FeedReports:
+        summary = self._subtotals(transmittals.transmittal_summary(records, self.rules))
+        return FeedReports(summary, {"transmittal_summary": summary})
 
-    def _trip_reports(self, records: DataFrame) -> dict[str, DataFrame]:
+    def _trip_reports(self, records: DataFrame) -> FeedReports:
         prepared = trips.prepare_trips(records, self.rules)
         tallies = self._subtotals(trips.condense(trips.tally_trips(prepared)))
-        return {
+        reports = {
             "trips_by_hour": trips.trips_by_hour(tallies),
             "trips_by_day": trips.trips_by_day(tallies),
             "trips_by_payment_type": trips.trips_by_payment_type(tallies),
@@ -78,20 +84,32 @@ class ReportPlan:
             "highest_fare": trips.highest_fare(tallies),
             "agency_summary": trips.agency_summary(tallies),
         }
+        return FeedReports(tallies, reports)
 
-    def _transaction_reports(self, records: DataFrame) -> dict[str, DataFrame]:
+    def _transaction_reports(self, records: DataFrame) -> FeedReports:
         prepared = transactions.prepare_transactions(records, self.rules)
         tallies = self._subtotals(transactions.condense(transactions.tally_transactions(prepared)))
         if self.legacy:
             build_rate = transactions.legacy_trip_build_rate(self.period.select(prepared))
         else:
             build_rate = transactions.trip_build_rate(tallies)
-        return {
+        reports = {
             "tag_penetration": transactions.tag_penetration(tallies),
             "axle_report": transactions.axle_report(tallies),
             "trip_build_rate": build_rate,
         }
+        return FeedReports(tallies, reports)
+
+    def _plate_read_reports(self, records: DataFrame) -> FeedReports:
+        scored = plate_reads.prepare_reads(records, self.rules)
+        counts = self._subtotals(plate_reads.count_reads(scored, "date", "direction"))
+        if self.legacy:
+            audit = self._subtotals(plate_reads.legacy_ocr_audit(scored))
+        else:
+            audit = plate_reads.as_rates(counts)
+        return FeedReports(counts, {"ocr_audit": audit})
+
 
-    def _plate_read_reports(self, records: DataFrame) -> dict[str, DataFrame]:
-        audit = plate_reads.legacy_ocr_audit if self.legacy else plate_reads.ocr_audit
-        return {"ocr_audit": self._subtotals(audit(plate_reads.prepare_reads(records, self.rules)))}
+def all_reports(per_feed: Mapping[Feed, FeedReports]) -> dict[str, DataFrame]:
+    """The reports of several feeds together, by name."""
+    return {name: rows for feed in per_feed.values() for name, rows in feed.reports.items()}

@@ -45,7 +45,10 @@ class RevenueLedger:
         batch = 0 if last is None else last + 1
         prepared = trips.prepare_trips(trip_files.join(new, "source_file", "left_semi"), self.rules)
         added = trips.daily_revenue(trips.tally_trips(prepared)).withColumns(
-            {"first_revenue": F.when(F.lit(batch == 0), F.col("revenue")), "last_merge": F.lit(batch)}
+            {
+                "first_revenue": F.col("revenue") if batch == 0 else F.lit(None),
+                "last_merge": F.lit(batch),
+            }
         )
         merged = (
             self._report.read_before(batch)

@@ -1,46 +1,30 @@
-"""Support files: the detail rows of the days on which an outage check raised an alert."""
+"""Support files: the detail rows of the days on which a check raised an alert."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from laneledger.operators import alerts, transactions, trips
 from laneledger.operators.outages import support_rows
-from laneledger.rules import DEFAULT_RULES, Rules
-from laneledger.runtime import run_together
 from laneledger.sinks.outputs import OutputFolder, SavedTable
 from laneledger.sources.feeds import Feed
 from laneledger.sources.tables import TABLE_NAMES
 
+# The column of a feed's prepared rows that its alerts name as their series.
+SERIES_COLUMNS = {Feed.TRIPS: "trip_def_id", Feed.TRANSACTIONS: "direction"}
+
 
 def save_support_files(
     output: OutputFolder,
-    trip_records: DataFrame,
-    transaction_records: DataFrame,
-    rules: Rules = DEFAULT_RULES,
+    feed: Feed,
+    prepared: DataFrame,
+    alerts: DataFrame,
     all_dates: bool = False,
-) -> dict[Feed, SavedTable]:
-    """Save the trips and transactions behind the alerts, in `support/feed=.../date=...`.
+) -> SavedTable:
+    """Save the prepared trips or transactions behind `alerts`, in `support/feed=.../date=...`.
 
-    A trip definition's or direction's whole day is saved, so that an analyst sees the hours around
-    an outage too. With `all_dates`, so are days without alerts. A rerun replaces all the files,
-    and with them those that no alert needs any more.
+    A series' whole day is saved, so that an analyst sees the hours around an outage too. With
+    `all_dates`, so are days without alerts. A rerun replaces all of the feed's files, and with them
+    those that no alert needs any more.
     """
-
-    def save(feed: Feed, details: DataFrame, series: str, raised: DataFrame) -> SavedTable:
-        rows = support_rows(details, series, raised, all_dates)
-        return output.save(f"support/feed={TABLE_NAMES[feed]}", rows, by_date=True)
-
-    def save_trips() -> SavedTable:
-        prepared = trips.prepare_trips(trip_records, rules)
-        hourly = trips.trips_by_hour(trips.tally_trips(prepared))
-        return save(Feed.TRIPS, prepared, "trip_def_id", alerts.trip_outage_alerts(hourly, rules))
-
-    def save_transactions() -> SavedTable:
-        prepared = transactions.prepare_transactions(transaction_records, rules)
-        hourly = transactions.transactions_by_hour(transactions.tally_transactions(prepared))
-        raised = alerts.volume_alerts(hourly, "direction", "transactions", rules)
-        return save(Feed.TRANSACTIONS, prepared, "direction", raised)
-
-    saved = run_together(output.spark, [save_trips, save_transactions])
-    return dict(zip((Feed.TRIPS, Feed.TRANSACTIONS), saved, strict=True))
+    rows = support_rows(prepared, SERIES_COLUMNS[feed], alerts, all_dates)
+    return output.save(f"support/feed={TABLE_NAMES[feed]}", rows, by_date=True)

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from laneledger.functions.codes import IMAGE_CLASS, TAG_CLASS
 from laneledger.operators import alerts, sheets, timeline
 from laneledger.operators.outages import outage_losses
-from laneledger.operators.periods import without_outlier_days
+from laneledger.operators.periods import Period
 from laneledger.operators.transactions import hourly_traffic
 from laneledger.plans.support_files import save_support_files
 from laneledger.queries import transactions, transmittals, trips
-from laneledger.queries.inputs import stacked, transaction_tallies, trip_tallies
+from laneledger.queries.inputs import (
+    prepared_transactions,
+    prepared_trips,
+    stacked,
+    transaction_tallies,
+    trip_tallies,
+)
 from laneledger.queries.sql_parts import TRANSACTIONS, TRIP_HOURS, TRIPS, hour_grid, hour_runs
 from laneledger.rules import DEFAULT_RULES
-from laneledger.runtime import run_together
+from laneledger.runtime import map_together
 from laneledger.sinks.outputs import OutputFolder
 from laneledger.sinks.publishing import save_alerts
 from laneledger.sources.feeds import Feed
@@ -60,9 +66,9 @@ FROM pairs WHERE n = 0 AND next_n = 0 AND entries >= 2 GROUP BY series"""
 
 
 def exclude_outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zero-filled hourly trips without the outlier days, marking the hours that are in an outage."""
-    hours = timeline.fill_hours(trips.trips_by_hour(spark, data_dir), "trip_def_id")
-    kept = without_outlier_days(hours, FeedTables(spark, data_dir).outlier_days())
+    """Zero-filled hourly trips without the outlier days, marking the hours of each outage."""
+    ordinary_days = Period(outlier_days=FeedTables(spark, data_dir).outlier_days())
+    kept = timeline.fill_hours(trips.trips_by_hour(spark, data_dir), "trip_def_id", ordinary_days)
     marked = timeline.mark_zero_runs(kept, "trip_def_id", "trips", DEFAULT_RULES.min_zero_run)
     return marked.select("date", "hour", "trip_def_id", "trips", "in_zero_run")
 
@@ -102,8 +108,8 @@ FROM trip_hours QUALIFY n * 4 < median_trips"""
 
 def transaction_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each direction's runs of hours without transactions, and its very low hours."""
-    hourly = transactions.transactions_by_hour(spark, data_dir)
-    return alerts.volume_alerts(hourly, "direction", "transactions")
+    hours = timeline.fill_hours(transactions.transactions_by_hour(spark, data_dir), "direction")
+    return alerts.volume_alerts(hours, "direction", "transactions")
 
 
 TRANSACTION_VOLUME_ALERTS_SQL = f"""WITH {TRANSACTIONS},
@@ -177,12 +183,18 @@ def alert_support_rows(
     spark: SparkSession, data_dir: str, output: str | None = None, all_dates: bool = False
 ) -> DataFrame:
     """Save the detail rows behind the outage alerts, and list what was saved."""
-    tables = FeedTables(spark, data_dir)
-    saved = save_support_files(
-        OutputFolder.at(spark, output), tables.trips(), tables.transactions(), all_dates=all_dates
-    )
-    listed = ("source_file", "row_ord", "series", "date", "alerts")
-    return stacked({feed: table.read().select(*listed) for feed, table in saved.items()})
+    folder = OutputFolder.at(spark, output)
+    checks = {
+        Feed.TRIPS: (prepared_trips, zero_run_alerts),
+        Feed.TRANSACTIONS: (prepared_transactions, transaction_volume_alerts),
+    }
+
+    def save(feed: Feed) -> DataFrame:
+        details, raised = (query(spark, data_dir) for query in checks[feed])
+        saved = save_support_files(folder, feed, details, raised, all_dates)
+        return saved.read().select("source_file", "row_ord", "series", "date", "alerts")
+
+    return stacked(map_together(spark, save, checks))
 
 
 ALERT_SUPPORT_ROWS_SQL = f"""WITH {TRIPS}, {TRANSACTIONS},
@@ -200,14 +212,12 @@ WHERE date BETWEEN start_ts::DATE AND end_ts::DATE GROUP BY ALL"""
 def publish_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save both missing-data checks' findings as the `alerts` table, and read it back."""
     folder = OutputFolder.at(spark, output)
+    checks = {Feed.TRANSMITTALS: zero_day_alerts, Feed.TRIPS: zero_run_alerts}
 
     def publish(feed: Feed) -> DataFrame:
-        check = zero_day_alerts if feed == Feed.TRANSMITTALS else zero_run_alerts
-        return save_alerts(folder, feed, check(spark, data_dir)).read()
+        return save_alerts(folder, feed, checks[feed](spark, data_dir)).read()
 
-    jobs = [partial(publish, feed) for feed in (Feed.TRANSMITTALS, Feed.TRIPS)]
-    zero_days, zero_runs = run_together(spark, jobs)
-    return zero_days.unionByName(zero_runs)
+    return reduce(DataFrame.unionByName, map_together(spark, publish, checks).values())
 
 
 PUBLISH_ALERTS_SQL = f"""

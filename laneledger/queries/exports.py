@@ -5,14 +5,14 @@ With `strict`, the first file or line that would be quarantined stops the query
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.operators.sheets import as_metrics
 from laneledger.plans.reporting_run import RunOutputs, run_reports
-from laneledger.runtime import run_together
+from laneledger.runtime import map_together
 from laneledger.sinks.outputs import OutputFolder, SavedTable
 from laneledger.sinks.publishing import quarantine
 from laneledger.sources import exports, inventory
@@ -53,7 +53,11 @@ def scan_transmittals(
 
 
 def scan_feed(
-    spark: SparkSession, drop_folder: str, feed: Feed, output: str | None = None, strict: bool = False
+    spark: SparkSession,
+    drop_folder: str,
+    feed: Feed,
+    output: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """One feed's files as a typed table, whatever their headers. Rejects are quarantined."""
     files = _files_of(spark, drop_folder, feed)
@@ -71,8 +75,7 @@ def ingest_rejects(
         rejects = _quarantine(files, folder, strict, feed).read()
         return rejects.select(F.lit(feed.value).alias("feed"), "*").drop("field")
 
-    per_feed = run_together(spark, [partial(quarantined, feed) for feed in Feed])
-    return reduce(DataFrame.unionByName, per_feed)
+    return reduce(DataFrame.unionByName, map_together(spark, quarantined, Feed).values())
 
 
 def transmittal_report_job(
@@ -109,7 +112,8 @@ def ocr_report_job(
     """Report on the plate-read files; return the saved audit, or no rows if there are no files."""
     audit = _run(spark, drop_folder, output, strict, Feed.PLATE_READS).reports.get("ocr_audit")
     if audit is None:
-        return spark.createDataFrame([], "date date, direction string, reads long, pass_rate double")
+        columns = "date date, direction string, reads bigint, pass_rate double"
+        return spark.createDataFrame([], columns)
     return audit.read()
 
 

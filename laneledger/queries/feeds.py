@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +12,14 @@ from laneledger.functions.clock import date_and_hour
 from laneledger.functions.parsing import parse_date
 from laneledger.operators.month_end import period_summary
 from laneledger.operators.periods import Period, in_month
+from laneledger.operators.plate_reads import count_reads
 from laneledger.operators.transactions import data_rows
 from laneledger.operators.trips import first_row_per_trip
+from laneledger.plans.month_close import close_month
 from laneledger.queries import inputs, sql_parts
 from laneledger.queries.sql_parts import PLATE_READS, TRANSACTIONS, TRIPS
 from laneledger.rules import DEFAULT_RULES
-from laneledger.runtime import run_together
+from laneledger.runtime import map_together
 from laneledger.sinks.outputs import OutputFolder
 from laneledger.sources.feeds import Feed
 from laneledger.sources.tables import TABLE_NAMES, FeedTables
@@ -33,8 +34,8 @@ def drop_metadata_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = FeedTables(spark, data_dir)
     located = inputs.stacked(
         {
-            Feed.TRANSMITTALS: tables.transmittals().select(*_ROW, F.col("plaza").alias("location")),
-            Feed.TRANSACTIONS: tables.transactions().select(*_ROW, F.col("lane").alias("location")),
+            Feed.TRANSMITTALS: tables.transmittals().selectExpr(*_ROW, "plaza AS location"),
+            Feed.TRANSACTIONS: tables.transactions().selectExpr(*_ROW, "lane AS location"),
         }
     )
     return located.where(F.isnotnull("location"))
@@ -55,7 +56,8 @@ def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
         Feed.TRANSACTIONS: tables.transactions().select(*_ROW, "trx_time", "csc_lane"),
         Feed.PLATE_READS: tables.plate_reads().select(*_ROW, "trx_time", "lane"),
     }
-    return inputs.stacked({feed: rows.toDF(*_ROW, "seen_at", "code") for feed, rows in seen.items()})
+    columns = (*_ROW, "seen_at", "code")
+    return inputs.stacked({feed: rows.toDF(*columns) for feed, rows in seen.items()})
 
 
 _SIGHTINGS = """
@@ -101,7 +103,7 @@ def filter_report_month(
     rows_and_dates = {
         Feed.TRANSMITTALS: (
             tables.transmittals().where(F.isnotnull("plaza")),
-            parse_date(F.col("trx_date"), DEFAULT_RULES.date_format),
+            F.expr(parse_date("trx_date", DEFAULT_RULES.date_format)),
         ),
         Feed.TRIPS: (first_row_per_trip(tables.trips()), F.col("entry_time")),
         Feed.TRANSACTIONS: (data_rows(tables.transactions()), F.col("trx_time")),
@@ -114,8 +116,7 @@ def filter_report_month(
         saved = folder.save(f"months/{TABLE_NAMES[feed]}/month={month:%Y-%m}", kept)
         return saved.read().select(*_ROW, "date")
 
-    listed = run_together(spark, [partial(save, feed) for feed in Feed])
-    return inputs.stacked(dict(zip(Feed, listed, strict=True)))
+    return inputs.stacked(map_together(spark, save, Feed))
 
 
 FILTER_REPORT_MONTH_SQL = f"""WITH {TRIPS}
@@ -136,7 +137,7 @@ def month_end_report(
     sheet = period_summary(
         inputs.trip_tallies(spark, data_dir),
         inputs.transaction_tallies(spark, data_dir),
-        inputs.scored_reads(spark, data_dir),
+        count_reads(inputs.scored_reads(spark, data_dir), "date", "direction"),
         Period(month, FeedTables(spark, data_dir).outlier_days()),
     )
     return OutputFolder.at(spark, output).save(f"month_end/month={month:%Y-%m}", sheet).read()
@@ -154,3 +155,11 @@ SELECT coalesce(direction, 'ALL') AS direction, count(*) FILTER (counted) AS tri
        avg(built::INT) AS build_rate, avg(passed::INT) AS ocr_pass_rate
 FROM all_feeds ANTI JOIN outlier_days ON date = outlier_date
 WHERE strftime(date, '%Y-%m') = '2024-03' GROUP BY ROLLUP (direction)"""
+
+
+def month_close_alerts(
+    spark: SparkSession, data_dir: str, month: dt.date = DEFAULT_MONTH, output: str | None = None
+) -> DataFrame:
+    """Save a month's figures and support files, and return the alerts of every check on it."""
+    period = Period(month, FeedTables(spark, data_dir).outlier_days())
+    return close_month(inputs.feed_records(spark, data_dir), OutputFolder.at(spark, output), period)

@@ -37,7 +37,7 @@ def hourly_volume_forecast(
 def unbuilt_transaction_model(
     spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """The `risk` of no trip for each tolled transaction from `cutoff` on, learned from earlier days."""
+    """Each tolled transaction's `risk` of no trip from `cutoff` on, learned from earlier days."""
     tolled = inputs.prepared_transactions(spark, data_dir).where("tolling_hour")
     history = tolled.where(F.col("date") < cutoff)
     outlier_days = FeedTables(spark, data_dir).outlier_days()
@@ -48,5 +48,6 @@ def unbuilt_transaction_model(
 
 def lane_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lane's days scored against its own normal, flagging those that point to a fault."""
-    days = lane_days(inputs.transaction_tallies(spark, data_dir), inputs.scored_reads(spark, data_dir))
+    tallies = inputs.transaction_tallies(spark, data_dir)
+    days = lane_days(tallies, inputs.scored_reads(spark, data_dir))
     return detect_lane_anomalies(days, FeedTables(spark, data_dir).outlier_days())

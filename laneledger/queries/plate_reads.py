@@ -36,7 +36,8 @@ def ocr_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OCR_AUDIT_SQL = f"""WITH {PLATE_READS}
-SELECT date, direction, avg(passed::INT) AS pass_rate FROM eligible WHERE date NOTNULL GROUP BY ALL"""
+SELECT date, direction, avg(passed::INT) AS pass_rate
+FROM eligible WHERE date IS NOT NULL GROUP BY ALL"""
 
 
 def ocr_audit_with_trip(spark: SparkSession, data_dir: str) -> DataFrame:

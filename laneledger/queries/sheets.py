@@ -7,12 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laneledger.filesystem import literal_path
 from laneledger.operators import crosstab, sheets, timeline
 from laneledger.operators.trips import daily_fares
-from laneledger.plans.reports import ReportPlan
+from laneledger.plans.reports import ReportPlan, all_reports
 from laneledger.queries import inputs, plate_reads, transactions, transmittals, trips
 from laneledger.queries.sql_parts import TRANSMITTAL_TYPES, TRIP_HOURS, TRIPS
-from laneledger.runtime import checkpoint
+from laneledger.runtime import checkpoint, map_together
 from laneledger.sinks.outputs import OutputFolder
 from laneledger.sinks.publishing import save_sheets
 
@@ -90,9 +91,11 @@ FROM (SELECT * FROM trip_hours SEMI JOIN trip_counts USING (date, hour))
 LEFT JOIN trip_counts USING (series, date, hour)"""
 
 
-def consolidated_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def consolidated_metrics(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Save every cell of the eleven reports as one long `metrics` table, and read it back."""
-    reports = ReportPlan().all_reports(inputs.feed_records(spark, data_dir))
+    reports = all_reports(ReportPlan().summarize_all(inputs.feed_records(spark, data_dir)))
     return OutputFolder.at(spark, output).save("metrics", sheets.as_metrics(reports)).read()
 
 
@@ -116,7 +119,9 @@ TRIP_METRICS_SQL = " UNION ALL ".join(
 
 TRANSACTION_METRICS_SQL = " UNION ALL ".join(
     [
-        _cells("tag_penetration", transactions.TAG_PENETRATION_SQL, "hour", "direction", "tag_share"),
+        _cells(
+            "tag_penetration", transactions.TAG_PENETRATION_SQL, "hour", "direction", "tag_share"
+        ),
         _cells(
             "axle_report",
             transactions.AXLE_REPORT_SQL,
@@ -143,12 +148,14 @@ UNION ALL {_cells("ocr_audit", plate_reads.OCR_AUDIT_SQL, "NULL", "direction", "
 
 def publish_sheets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the eleven reports as cross-tables, and measure each as it was saved."""
-    reports = ReportPlan().all_reports(inputs.feed_records(spark, data_dir))
-    sizes = [
-        crosstab.table_size(sheet.read()).select(F.lit(name).alias("report"), "*")
-        for name, sheet in save_sheets(OutputFolder.at(spark, output), reports).items()
-    ]
-    return reduce(DataFrame.unionByName, sizes)
+    reports = all_reports(ReportPlan().summarize_all(inputs.feed_records(spark, data_dir)))
+    saved = save_sheets(OutputFolder.at(spark, output), reports)
+
+    def measure(name: str) -> DataFrame:
+        sheet = spark.read.parquet(literal_path(saved[name].path))
+        return crosstab.table_size(sheet).select(F.lit(name).alias("report"), "*")
+
+    return reduce(DataFrame.unionByName, map_together(spark, measure, saved).values())
 
 
 PUBLISH_SHEETS_SQL = f"""

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the cleaning rules, from which the queries' own SQL statements are put together."""
+"""DuckDB SQL for the cleaning rules, from which the queries' SQL statements are put together."""
 
 from __future__ import annotations
 

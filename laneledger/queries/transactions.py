@@ -55,7 +55,9 @@ FLAG_BUILT_TRIPS_SQL = f"""WITH {TRANSACTIONS}
 SELECT source_file, row_ord, trx_id, trip_ref, trip_id, built FROM passages"""
 
 
-def prepare_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def prepare_transactions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The clean table of valid transactions. Those without a type or time are quarantined."""
     rows = FeedTables(spark, data_dir).transactions()
     unusable = transactions.unusable_transactions(rows)

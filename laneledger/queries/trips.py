@@ -67,7 +67,9 @@ SELECT source_file, row_ord, trip_id, date, hour, direction, trip_def_id, paymen
 def filter_valid_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted trips with a valid or motorcycle tag, which are settled with its agency."""
     tagged = prepared_trips(spark, data_dir).where("valid_tag")
-    return tagged.select("source_file", "row_ord", "trip_id", "date", "tag_status", "agency", "fare")
+    return tagged.select(
+        "source_file", "row_ord", "trip_id", "date", "tag_status", "agency", "fare"
+    )
 
 
 FILTER_VALID_TAGS_SQL = f"""WITH {TRIPS}

@@ -70,6 +70,8 @@ class Rules:
 
     # Fewest empty hours in a row that make an outage.
     min_zero_run: int = 2
+    # Hours of the day in which trips are expected; if empty, every hour in which one was ever seen.
+    trip_hours: tuple[int, ...] = ()
     # An hour is very low below this share of the median for its hour of the day.
     low_volume_share: float = 0.25
     # A day alerts below this share of transactions built into trips.
@@ -87,6 +89,10 @@ class Rules:
     time_format: str = "MM/dd/yyyy HH:mm:ss"
 
     def __post_init__(self) -> None:
+        for field in fields(self):
+            is_list = isinstance(getattr(self, field.name), tuple | list)
+            if is_list != isinstance(field.default, tuple):
+                raise ValueError(f"{field.name} must be shaped like {field.default!r}")
         unbanded = set(self.transmittal_types) - {band for band, _ in self.transmittal_bands}
         if unbanded:
             raise ValueError(f"Transmittal types without a band: {sorted(unbanded)}")

@@ -7,15 +7,17 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -100,15 +102,15 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
 
 
-def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """`withColumns` for costly expressions that later filters must not evaluate a second time.
+def with_columns_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add columns from costly SQL expressions that later filters must not evaluate again.
 
     Spark pushes a filter below a projection by copying the projected expressions into it. It
     can't push one below a generator, so the columns are emitted through a one-element array.
     """
-    values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(values)))
+    values = ", ".join(f"'{name}', {value}" for name, value in columns.items())
+    others = [f"`{name}`" for name in rows.columns if name not in columns]
+    return rows.selectExpr(*others, f"inline(array(named_struct({values})))")
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
@@ -119,3 +121,8 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
+
+
+def map_together(spark: SparkSession, job: Callable[[K], T], keys: Collection[K]) -> dict[K, T]:
+    """The result of `job` for each of `keys`, all run side by side."""
+    return dict(zip(keys, run_together(spark, [partial(job, key) for key in keys]), strict=True))

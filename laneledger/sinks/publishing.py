@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,14 +11,15 @@ from laneledger.operators.alerts import with_messages
 from laneledger.operators.crosstab import column_labels
 from laneledger.operators.sheets import SHAPES, as_sheet
 from laneledger.rules import DEFAULT_RULES, Rules
-from laneledger.runtime import run_together
+from laneledger.runtime import map_together
 from laneledger.sinks.outputs import OutputFolder, SavedTable
 
 
 def save_reports(output: OutputFolder, reports: Mapping[str, DataFrame]) -> dict[str, SavedTable]:
     """Save each report in long form as `reports/<name>`."""
-    jobs = [partial(output.save, f"reports/{name}", rows) for name, rows in reports.items()]
-    return dict(zip(reports, run_together(output.spark, jobs), strict=True))
+    return map_together(
+        output.spark, lambda name: output.save(f"reports/{name}", reports[name]), reports
+    )
 
 
 def save_sheets(
@@ -40,8 +40,7 @@ def save_sheets(
             output.save(f"sheet_labels/{name}", _legend(sheet), file_format=file_format)
         return output.save(f"sheets/{name}", sheet, file_format=file_format)
 
-    jobs = [partial(save, name) for name in reports]
-    return dict(zip(reports, run_together(output.spark, jobs), strict=True))
+    return map_together(output.spark, save, reports)
 
 
 def save_alerts(output: OutputFolder, feed: str, alerts: DataFrame) -> SavedTable:

@@ -10,18 +10,20 @@ exports are read as text, in one of two ways chosen by each file's size:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from laneledger import filesystem
-from laneledger.functions.delimited import split_fields
-from laneledger.runtime import working_table
+from laneledger.functions.parsing import split_fields
+from laneledger.runtime import with_columns_once, working_table
 from laneledger.sources.feeds import Feed, Field, Layout
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
@@ -61,7 +63,9 @@ class DropFolder:
         )
         return self._load(reader).select(F.expr(_FILE_NAME).alias("source_file"))
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        if not filesystem.exists(self.spark, self.path):
+            raise FileNotFoundError(f"There is no folder {self.path}")
         # A recursive listing keeps Spark from taking `a=b` subfolders for partitions. Filters on
         # file metadata prune the listing, so the files they refuse are never opened.
         files = (
@@ -116,36 +120,36 @@ class Exports:
     def headers(self, layout: Layout) -> DataFrame:
         """`source_file` and `headings` of each of a feed's files that has a header."""
         headers = self._small_files(layout).select("source_file", "headings")
-        if self._large_lines is None:
-            return headers
-        return headers.unionByName(self._large_headers(layout).select("source_file", "headings"))
+        if self._large_lines is not None:
+            headers = headers.unionByName(self._large_headers(layout).select(*headers.columns))
+        return headers.where("headings IS NOT NULL")
 
     def lines(self, layout: Layout) -> DataFrame:
-        """The header and every non-empty line below it, for a feed's files that have a header.
+        """Every non-empty line of a feed's files, from the header on.
 
         Besides `source_file`, `row_ord` (the line's number, from 1) and `line`, each row carries
         its file's `headings`, their number as `width`, and `positions`: for each of the layout's
-        fields, its place among the headings, from 0, or null if the file lacks it.
+        fields, its place among the headings, from 0, or null if the file lacks it. Headings and
+        width are null in a file whose header is empty.
         """
         carried = ["source_file", "headings", "width", "positions"]
         lines = (
             self._small_files(layout)
-            .select(*carried, F.posexplode(F.split("text", "\n")).alias("place", "line"))
-            .select(*carried, (F.col("place") + 1).cast("bigint").alias("row_ord"), "line")
+            .selectExpr(*carried, r"posexplode(split(text, '\n')) AS (place, line)")
+            .selectExpr(*carried, "place + 1L AS row_ord", "line")
         )
         if self._large_lines is not None:
             lines = lines.unionByName(self._numbered_large_lines(layout).select(*lines.columns))
-        return lines.where(
-            (F.col("row_ord") >= layout.header_line) & ~F.col("line").isin("", "\r")
-        ).withColumn("line", _without_carriage_return(F.col("line")))
+        without_return = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line"
+        written = lines.where(rf"row_ord >= {layout.header_line} AND line NOT IN ('', '\r')")
+        return written.selectExpr(*carried, "row_ord", without_return)
 
     def _small_files(self, layout: Layout) -> DataFrame:
-        files = self._files.where(F.col("_metadata.file_size") <= self.folder.small_file_bytes)
-        texts = files.select(
-            F.expr(_FILE_NAME).alias("source_file"), F.col("content").cast("string").alias("text")
-        ).where(F.col("source_file").contains(layout.feed.value))
-        opening = F.split(F.substring_index("text", "\n", layout.header_line), "\n")
-        return _with_headings(texts, F.get(opening, layout.preamble_lines), layout)
+        small = f"_metadata.file_size <= {self.folder.small_file_bytes}"
+        files = self._files.where(f"{small} AND contains({_FILE_NAME}, '{layout.feed}')")
+        texts = files.selectExpr(f"{_FILE_NAME} AS source_file", "string(content) AS text")
+        opening = rf"split(substring_index(text, '\n', {layout.header_line}), '\n')"
+        return _with_headings(texts, f"get({opening}, {layout.preamble_lines})", layout)
 
     def _names_larger_than(self, size: int) -> list[str]:
         larger = self._files.where(F.col("_metadata.file_size") > size)
@@ -194,7 +198,7 @@ class Exports:
 
     def _large_headers(self, layout: Layout) -> DataFrame:
         lines = self._numbered(self._blocks, layout).where(F.col("row_ord") == layout.header_line)
-        headers = _with_headings(lines, F.col("line"), layout)
+        headers = _with_headings(lines, "line", layout)
         return headers.select("source_file", "headings", "width", "positions")
 
     def _numbered_large_lines(self, layout: Layout) -> DataFrame:
@@ -202,35 +206,32 @@ class Exports:
         return self._numbered(working_table(blocks, "large-export-headers"), layout)
 
 
-def _is_named(names: Sequence[str]) -> Column:
-    """A file filter built in one call; hexadecimal spares the names any quoting."""
-    if not names:
-        return F.lit(False)
-    listed = ", ".join(f"'{name.encode().hex().upper()}'" for name in names)
-    return F.expr(f"hex({_FILE_NAME}) IN ({listed})")
-
-
-def _without_carriage_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+def _is_named(names: Sequence[str]) -> str:
+    return f"{_FILE_NAME} IN ({', '.join(map(_literal, names))})" if names else "false"
 
 
-def _with_headings(files: DataFrame, header: Column, layout: Layout) -> DataFrame:
-    """Keep the files whose header isn't empty, and work out once per file what it holds."""
-    ending = r"\A﻿|\r\z" if layout.header_line == 1 else r"\r\z"
-    positions = [_position(field, layout) for field in layout.fields]
-    return (
-        files.withColumn("header", F.regexp_replace(header, ending, ""))
-        .where(F.col("header") != "")
-        .withColumn("headings", split_fields(F.col("header")))
-        .withColumns({"width": F.size("headings"), "positions": F.array(*positions)})
+def _with_headings(files: DataFrame, header: str, layout: Layout) -> DataFrame:
+    """Work out once per file what its `header` line holds."""
+    byte_order_mark = r"\A\x{FEFF}|" if layout.header_line == 1 else ""
+    bare = rf"nullif(regexp_replace({header}, r'{byte_order_mark}\r\z', ''), '')"
+    positions = ", ".join(_position(field, layout) for field in layout.fields)
+    described = with_columns_once(
+        files.selectExpr("*", f"{bare} AS header"), {"headings": split_fields("header")}
+    )
+    return described.selectExpr(
+        "*", "array_size(headings) AS width", f"array({positions}) AS positions"
     )
 
 
-def _position(field: Field, layout: Layout) -> Column:
+def _position(field: Field, layout: Layout) -> str:
     """The place of the first heading that matches the field's, within its band if it has one."""
-    start, searched = 0, F.col("headings")
+    start, searched = 0, "headings"
     if field.band is not None:
         start = layout.bands.index(field.band)
-        searched = F.slice(searched, start + 1, layout.bands.count(field.band))
-    found = F.nullif(F.array_position(searched, field.heading), F.lit(0))
-    return (found + (start - 1)).cast("int")
+        searched = f"slice(headings, {start + 1}, {layout.bands.count(field.band)})"
+    return f"int(nullif(array_position({searched}, {_literal(field.heading)}), 0) + {start - 1})"
+
+
+def _literal(text: str) -> str:
+    """Any text as an SQL literal. Escaping `$` keeps Spark from substituting a variable for it."""
+    return "'" + re.sub(r"['\\$]", lambda special: rf"\u{ord(special[0]):04x}", text) + "'"

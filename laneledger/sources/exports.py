@@ -6,11 +6,11 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.functions.delimited import split_fields
 from laneledger.functions.naming import name_labels
+from laneledger.functions.parsing import split_fields
 from laneledger.rules import DEFAULT_RULES, Rules
 from laneledger.runtime import cached, with_columns_once
 from laneledger.sources.drop_folder import Exports
@@ -23,7 +23,7 @@ REJECT_SCHEMA = "source_file string, row_ord bigint, reason string, field string
 
 _HEADER_LINE = "header_line"
 _LINE_COLUMNS = ("source_file", "row_ord", "line", "fits_header")
-_LINE_FAULTS = (BAD_WIDTH, BAD_TIME, BAD_NUMBER)
+_IS_REJECTED = f"outcome IN ('{BAD_WIDTH}', '{BAD_TIME}', '{BAD_NUMBER}')"
 
 
 class MissingFeedError(FileNotFoundError):
@@ -63,7 +63,7 @@ def read_cells(exports: Exports, feed: Feed, rules: Rules = DEFAULT_RULES) -> Da
     layout = layout_of(feed, rules)
     lines = _lines(exports, layout).where(F.col("row_ord") > layout.header_line)
     cells = (
-        with_columns_once(lines, {"cells": split_fields(F.col("line"))})
+        with_columns_once(lines, {"cells": split_fields("line")})
         .where(F.size("cells") == F.col("width"))
         .select("*", F.posexplode("cells").alias("field_no", "cell"))
     )
@@ -115,60 +115,55 @@ def require_no_rejects(rejects: DataFrame) -> None:
 
 
 def _lines(exports: Exports, layout: Layout) -> DataFrame:
-    lines = exports.lines(layout)
-    return lines.where(F.col("width") == len(layout.bands)) if layout.bands else lines
+    """The lines of the usable files: those with a header, which must fill the bands if any."""
+    usable = f"width = {len(layout.bands)}" if layout.bands else "width IS NOT NULL"
+    return exports.lines(layout).where(usable)
 
 
 def _texts(exports: Exports, layout: Layout) -> DataFrame:
     """A row per header and data line of the usable files, with a text column per field."""
-    cells = [_cell(field, index).alias(field.name) for index, field in enumerate(layout.fields)]
+    cells = [f"{_cell(field, n)} AS `{field.name}`" for n, field in enumerate(layout.fields)]
     return (
         _lines(exports, layout)
-        .withColumn("cells", split_fields(F.col("line")))
-        .withColumn("fits_header", F.size("cells") == F.col("width"))
-        .select(*_LINE_COLUMNS, *cells)
+        .selectExpr("*", f"{split_fields('line')} AS cells")
+        .selectExpr("source_file", "row_ord", "line", "size(cells) = width AS fits_header", *cells)
     )
 
 
+def _cell(field: Field, index: int) -> str:
+    text = f"nullif(get(cells, positions[{index}]), '')"
+    if field.if_absent is None:
+        return text
+    return f"if(positions[{index}] IS NULL, '{field.if_absent}', {text})"
+
+
 def _parse(exports: Exports, layout: Layout, rules: Rules) -> DataFrame:
     """The rows of `_texts`, typed and with an `outcome`; only rejected ones keep their `line`."""
-    outcome = (
-        F.when(F.col("row_ord") == layout.header_line, _HEADER_LINE)
-        .when(F.col("fits_header"), F.col("outcome"))
-        .otherwise(BAD_WIDTH)
-    )
+    columns = ["source_file", "row_ord", *[field.name for field in layout.fields]]
+    outcome = f"""CASE
+        WHEN row_ord = {layout.header_line} THEN '{_HEADER_LINE}'
+        WHEN NOT fits_header THEN '{BAD_WIDTH}'
+        ELSE outcome END"""
     return (
         screen(_texts(exports, layout), layout.fields, layout.data_marker, rules)
-        .withColumn("outcome", outcome)
-        .withColumns(
-            {
-                "line": F.when(F.col("outcome").isin(*_LINE_FAULTS), F.col("line")),
-                "field": F.when(F.col("outcome").isin(BAD_TIME, BAD_NUMBER), F.col("field")),
-            }
+        .selectExpr(
+            *columns, f"{outcome} AS outcome", "if(fits_header, field, NULL) AS field", "line"
         )
-        .drop("fits_header")
+        .withColumn("line", F.expr(f"if({_IS_REJECTED}, line, NULL)"))
     )
 
 
-def _cell(field: Field, index: int) -> Column:
-    position = F.get("positions", index)
-    text = F.nullif(F.get("cells", position), F.lit(""))
-    if field.if_absent is None:
-        return text
-    return F.when(position.isNull(), field.if_absent).otherwise(text)
-
-
 def _split(parsed: DataFrame, exports: Exports, layout: Layout) -> Screened:
-    usable_files = parsed.where(F.col("outcome") == _HEADER_LINE).select("source_file")
+    usable_files = parsed.where(f"outcome = '{_HEADER_LINE}'")
     refused_files = (
         exports.name_table(layout.feed)
         .join(usable_files, "source_file", "left_anti")
-        .withColumns({"row_ord": F.lit(0).cast("bigint"), "reason": F.lit(BAD_HEADER)})
+        .selectExpr("source_file", "0L AS row_ord", f"'{BAD_HEADER}' AS reason")
     )
-    rejected_lines = parsed.where(F.col("outcome").isin(*_LINE_FAULTS)).select(
-        "source_file", "row_ord", F.col("outcome").alias("reason"), "field", "line"
+    rejected_lines = parsed.where(_IS_REJECTED).selectExpr(
+        "source_file", "row_ord", "outcome AS reason", "field", "line"
     )
     return Screened(
-        parsed.where(F.col("outcome") == RECORD).drop("outcome", "field", "line"),
+        parsed.where(f"outcome = '{RECORD}'").drop("outcome", "field", "line"),
         rejected_lines.unionByName(refused_files, allowMissingColumns=True),
     )

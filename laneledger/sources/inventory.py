@@ -15,7 +15,7 @@ from laneledger.sources.feeds import Feed, layout_of
 def file_inventory(exports: Exports, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per file and feed: the header's width, and how many non-empty lines follow it up to which.
 
-    A file without a header is listed too, with a null width and no lines.
+    A file without a header is listed too, with a null width.
     """
 
     def of_feed(feed: Feed) -> DataFrame:

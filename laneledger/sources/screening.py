@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions import parsing
@@ -47,21 +47,19 @@ def screen(
     """
     times = [field for field in fields if field.kind in (Kind.DATE, Kind.TIME)]
     numbers = [field for field in fields if field.kind is not Kind.TEXT and field not in times]
-    faults = [F.when(_is_unfit(field), field.name) for field in times + numbers]
-    checked = texts.withColumns(
-        {f"typed_{field.name}": _typed(field, rules) for field in fields}
-    ).withColumn("field", F.coalesce(*faults))
+    converted = [f"{_typed(field, rules)} AS typed_{field.name}" for field in fields]
+    faults = " ".join(f"WHEN {_is_unfit(field)} THEN '{field.name}'" for field in times + numbers)
     typed = with_columns_once(
-        checked,
-        {field.name: F.col(f"typed_{field.name}") for field in fields} | {"field": F.col("field")},
+        texts.selectExpr("*", *converted),
+        {field.name: f"typed_{field.name}" for field in fields} | {"field": f"CASE {faults} END"},
     )
-    outcome = (
-        F.when(F.isnull(data_marker) if data_marker else F.lit(False), NON_DATA)
-        .when(F.isnull("field"), RECORD)
-        .when(F.col("field").isin([field.name for field in times]), BAD_TIME)
-        .otherwise(BAD_NUMBER)
-    )
-    return typed.select(*texts.columns, "field", outcome.alias("outcome"))
+    time_names = ", ".join(f"'{field.name}'" for field in times)
+    outcome = f"""CASE
+        WHEN {f"{data_marker} IS NULL" if data_marker else "false"} THEN '{NON_DATA}'
+        WHEN field IS NULL THEN '{RECORD}'
+        WHEN field IN ({time_names}) THEN '{BAD_TIME}'
+        ELSE '{BAD_NUMBER}' END"""
+    return typed.selectExpr("*", f"{outcome} AS outcome")
 
 
 def screen_transmittals(transmittals: DataFrame, rules: Rules = DEFAULT_RULES) -> Screened:
@@ -91,8 +89,8 @@ def _screen_table(texts: DataFrame, fields: Sequence[Field], rules: Rules) -> Sc
     )
 
 
-def _typed(field: Field, rules: Rules) -> Column:
-    text = F.col(field.name)
+def _typed(field: Field, rules: Rules) -> str:
+    text = field.name
     match field.kind:
         case Kind.TEXT:
             return text
@@ -108,6 +106,6 @@ def _typed(field: Field, rules: Rules) -> Column:
             return parsing.parse_time(text, rules.time_format)
 
 
-def _is_unfit(field: Field) -> Column:
-    unconverted = F.isnull(f"typed_{field.name}")
-    return unconverted if field.required else unconverted & F.isnotnull(field.name)
+def _is_unfit(field: Field) -> str:
+    unconverted = f"typed_{field.name} IS NULL"
+    return unconverted if field.required else f"{unconverted} AND {field.name} IS NOT NULL"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,9 @@ class LiveTripMatching(StreamingJob):
 
     def current(self) -> DataFrame:
         """Each transaction so far, with its `trip_id` and whether it is `matched`."""
-        return _latest(self._verdicts.read(self._verdicts.last_batch()))
+        verdicts = self._verdicts.read(self._verdicts.last_batch())
+        latest = verdicts.where("matched").unionByName(_still_waiting(verdicts))
+        return latest.select(*_TRANSACTION, "matched")
 
     @property
     def _entries(self) -> AppendTable:
@@ -47,7 +50,7 @@ class LiveTripMatching(StreamingJob):
     def _verdicts(self) -> AppendTable:
         schema = (
             "source_file string, row_ord bigint, trip_id bigint, trx_time timestamp_ntz, "
-            "matched boolean, date date"
+            "matched boolean, waited boolean, date date"
         )
         return AppendTable(self.output, "transactions", schema, by_date=True)
 
@@ -57,11 +60,11 @@ class LiveTripMatching(StreamingJob):
             nearby = _within_a_trip_of(rows)
             new_entries = rows.where(F.isnotnull("entry_time")).select(*_ENTRY)
             entries = self._entries.read(earlier).where(nearby).select(*_ENTRY)
-            waiting = _latest(self._verdicts.read(earlier).where(nearby)).where(~F.col("matched"))
+            waiting = _still_waiting(self._verdicts.read(earlier).where(nearby))
             open_transactions = (
                 rows.where(F.isnotnull("trx_time"))
-                .select(*_TRANSACTION, F.lit(True).alias("new"))
-                .unionByName(waiting.select(*_TRANSACTION, F.lit(False).alias("new")))
+                .select(*_TRANSACTION, F.lit(False).alias("waited"))
+                .unionByName(waiting.select(*_TRANSACTION, F.lit(True).alias("waited")))
             )
 
             def store_entries() -> None:
@@ -69,19 +72,21 @@ class LiveTripMatching(StreamingJob):
 
             def store_verdicts() -> None:
                 verdicts = match_trips(open_transactions, new_entries.unionByName(entries))
-                self._verdicts.write(batch, verdicts.where(F.col("new") | F.col("matched")))
+                self._verdicts.write(batch, verdicts.where("matched OR NOT waited"))
 
             run_together(self.spark, [store_entries, store_verdicts])
         self._verdicts.commit(batch)
 
 
-def _latest(verdicts: DataFrame) -> DataFrame:
-    return verdicts.groupBy(*_TRANSACTION).agg(F.bool_or("matched").alias("matched"))
+def _still_waiting(verdicts: DataFrame) -> DataFrame:
+    matched_later = verdicts.where("waited")
+    unmatched_at_first = verdicts.where("NOT matched")
+    return unmatched_at_first.join(matched_later, ["source_file", "row_ord"], "left_anti")
 
 
 def _within_a_trip_of(rows: DataFrame) -> Column:
     """A filter for the dates on which these rows' partners can lie, as a list that prunes files."""
-    reach = -(-LONGEST_TRIP // dt.timedelta(days=1))
+    reach = math.ceil(LONGEST_TRIP / dt.timedelta(days=1))
     days = [day for (day,) in rows.select(F.unix_date("date")).distinct().collect()]
     return F.unix_date("date").isin(
         sorted({day + offset for day in days for offset in range(-reach, reach + 1)})
