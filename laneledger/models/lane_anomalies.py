@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneledger.operators.periods import mark_outlier_days
-from laneledger.runtime import broadcast_if_small, checkpoint
+from laneledger.runtime import checkpoint
 
 # A normal distribution's standard deviation, in median absolute deviations.
 _DEVIATIONS_PER_MAD = 1.4826
@@ -78,15 +78,15 @@ def detect_lane_anomalies(
 
 
 def _every_day(lane_days: DataFrame, outlier_days: DataFrame) -> DataFrame:
-    """Each lane's counts on every date from its first to the network's last, with 0 if silent."""
+    """Each lane's counts on every date that has traffic, from its own first; 0 if it was silent."""
     network = lane_days.groupBy("date").agg(F.sum("transactions").alias("network_transactions"))
-    last_date = lane_days.agg(F.max("date")).scalar()
+    one_entry_per_date = network.agg(F.collect_list(F.struct("*"))).scalar()
     days = (
         lane_days.groupBy("lane_code")
         .agg(F.min("date").alias("since"))
-        .select("lane_code", F.explode(F.sequence("since", last_date)).alias("date"))
+        .select("*", F.inline(one_entry_per_date))
+        .where(F.col("date") >= F.col("since"))
         .join(lane_days, ["lane_code", "date"], "left")
-        .join(broadcast_if_small(network), "date", "left")
         .fillna(0)
     )
     return mark_outlier_days(days, outlier_days)

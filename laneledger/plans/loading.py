@@ -109,11 +109,14 @@ class FeedStore:
         self._files.commit(batch)
 
     def _write(self, exports: Exports, feed: Feed, batch: int) -> None:
-        # A feed without new files is written too, to displace whatever a stopped load left.
+        table, quarantine = self._records(feed), self._rejects(feed)
+        # A feed without new files is written only to displace what a stopped load left behind.
+        if not exports.names_of(feed) and not table.has(batch):
+            return
         date = F.col(layout_of(feed, self.rules).dated_by).cast("date")
         with open_feed(exports, feed, self.rules) as (records, rejects):
-            self._records(feed).write(batch, records.withColumn("date", date))
-            self._rejects(feed).write(batch, rejects.hint("rebalance"))
+            table.write(batch, records.withColumn("date", date))
+            quarantine.write(batch, rejects.hint("rebalance"))
 
     def _origins(self) -> DataFrame:
         return _of_all_feeds(lambda feed: self.table(feed).select("source_file", "date"))

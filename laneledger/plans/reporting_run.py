@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +12,7 @@ from laneledger.operators.periods import ALL_DAYS, Period
 from laneledger.operators.transactions import unusable_transactions
 from laneledger.plans.reports import ReportPlan
 from laneledger.rules import DEFAULT_RULES, Rules
-from laneledger.runtime import run_together
+from laneledger.runtime import map_together, run_together
 from laneledger.sinks import publishing
 from laneledger.sinks.outputs import OutputFolder, SavedTable
 from laneledger.sources.drop_folder import DropFolder
@@ -59,19 +58,20 @@ def run_reports(
     run = _Run(ReportPlan(rules, period, legacy), OutputFolder(spark, output_folder), sheet_format)
 
     with ExitStack() as open_feeds:
-        opened = {
-            feed: _with_unusable(feed, open_feeds.enter_context(open_feed(exports, feed, rules)))
-            for feed in feeds
-        }
-        if strict:
-            run_together(spark, [partial(require_no_rejects, s.rejects) for s in opened.values()])
-        run_together(
-            spark,
-            [
-                partial(run.publish if exports.names_of(feed) else run.withdraw, feed, screened)
-                for feed, screened in opened.items()
-            ],
-        )
+
+        def screen(feed: Feed) -> Screened:
+            parsed = open_feeds.enter_context(open_feed(exports, feed, rules))
+            screened = _with_unusable(feed, parsed)
+            if strict:
+                require_no_rejects(screened.rejects)
+            return screened
+
+        def save(feed: Feed) -> None:
+            step = run.publish if exports.names_of(feed) else run.withdraw
+            step(feed, screened[feed])
+
+        screened = map_together(spark, screen, feeds)
+        map_together(spark, save, feeds)
     return run.saved
 
 

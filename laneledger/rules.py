@@ -5,6 +5,7 @@ from __future__ import annotations
 import tomllib
 from dataclasses import dataclass, fields
 from pathlib import Path
+from typing import get_args, get_type_hints
 
 NO_DIRECTION = "NA"
 
@@ -89,10 +90,10 @@ class Rules:
     time_format: str = "MM/dd/yyyy HH:mm:ss"
 
     def __post_init__(self) -> None:
-        for field in fields(self):
-            is_list = isinstance(getattr(self, field.name), tuple | list)
-            if is_list != isinstance(field.default, tuple):
-                raise ValueError(f"{field.name} must be shaped like {field.default!r}")
+        for name, expected in get_type_hints(Rules).items():
+            if not _fits(getattr(self, name), expected):
+                described = expected if get_args(expected) else expected.__name__
+                raise ValueError(f"{name} must be of type {described}")
         unbanded = set(self.transmittal_types) - {band for band, _ in self.transmittal_bands}
         if unbanded:
             raise ValueError(f"Transmittal types without a band: {sorted(unbanded)}")
@@ -123,6 +124,17 @@ class Rules:
         return cls(**{name: _frozen(value) for name, value in settings.items()})
 
 
+def _fits(value: object, expected: type) -> bool:
+    parts = get_args(expected)
+    if not parts:
+        return isinstance(value, int | float if expected is float else expected)
+    if not isinstance(value, tuple | list):
+        return False
+    if parts[-1] is Ellipsis:
+        parts = parts[:1] * len(value)
+    return len(value) == len(parts) and all(map(_fits, value, parts))
+
+
 def _frozen(value: object) -> object:
     return tuple(map(_frozen, value)) if isinstance(value, list) else value
 

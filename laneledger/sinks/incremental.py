@@ -30,11 +30,15 @@ class AppendTable:
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store the rows of one batch."""
-        self.output.save(f"{self.name}/batch={batch}", _conformed(rows, self.schema), self.by_date)
+        self.output.save(self._folder(batch), _conformed(rows, self.schema), self.by_date)
+
+    def has(self, batch: int) -> bool:
+        """Whether anything was written for a batch, completely or not."""
+        return self.output.has(self._folder(batch))
 
     def commit(self, batch: int) -> None:
         """Mark a batch as complete, in this table and in any that were written along with it."""
-        _mark(self.output, f"{self.name}/batch={batch}", batch)
+        _mark(self.output, self._folder(batch), batch)
 
     def last_batch(self) -> int | None:
         """The newest batch that was committed."""
@@ -48,6 +52,9 @@ class AppendTable:
         path = filesystem.literal_path(f"{self.output.path}/{self.name}")
         return self.output.spark.read.schema(schema).parquet(path).where(F.col("batch") <= through)
 
+    def _folder(self, batch: int) -> str:
+        return f"{self.name}/batch={batch}"
+
 
 @dataclass(frozen=True)
 class SnapshotTable:

@@ -6,30 +6,33 @@ exports are read as text, in one of two ways chosen by each file's size:
 * A small file is one row, which is split into lines where it was read. Nothing is shuffled.
 * A large file is read in blocks by many tasks. The blocks' line counts then give every line its
   number, so that no task holds a large file, however much of the data is in it.
+
+Only file names come to the calling process, out of the listing that Spark keeps there anyway.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from laneledger import filesystem
 from laneledger.functions.parsing import split_fields
-from laneledger.runtime import with_columns_once, working_table
+from laneledger.runtime import with_columns_once
 from laneledger.sources.feeds import Feed, Field, Layout
+from laneledger.sources.large_files import LargeFiles
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 
 # Spark reports file names percent-encoded, but leaves a plus sign as it is.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+_PER_FILE = ("source_file", "headings", "width", "positions")
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -51,7 +54,7 @@ class DropFolder:
         files = self._load(self.spark.read.format("binaryFile"))
         paths = filesystem.listed_paths(files)
         names = [path.rpartition("/")[2] for path in paths if path.count("/") == self._file_depth]
-        return Exports(self, sorted(names), files)
+        return Exports(self, names, files)
 
     def watch(self, max_files_per_batch: int) -> DataFrame:
         """A stream of the `source_file` name of each non-empty file as it arrives."""
@@ -61,7 +64,14 @@ class DropFolder:
             .option("maxFilesPerTrigger", max_files_per_batch)
             .option("maxFileAge", filesystem.ANY_FILE_AGE)
         )
-        return self._load(reader).select(F.expr(_FILE_NAME).alias("source_file"))
+        return self._load(reader).selectExpr(f"{_FILE_NAME} AS source_file")
+
+    def scan_lines(self, names: Collection[str]) -> DataFrame:
+        """`source_file`, `block` and `line` of the named files, as the text reader cuts them."""
+        lines = self._load(self.spark.read.format("text").option("lineSep", "\n"))
+        return lines.where(_is_named(names)).selectExpr(
+            f"{_FILE_NAME} AS source_file", "_metadata.file_block_start AS block", "value AS line"
+        )
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if not filesystem.exists(self.spark, self.path):
@@ -74,7 +84,7 @@ class DropFolder:
             .load(filesystem.literal_path(self.path))
         )
         top_level = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{self._file_depth}}}\z"
-        return files.where(F.col("_metadata.file_path").rlike(top_level))
+        return files.where(f"_metadata.file_path RLIKE r'{top_level}'")
 
     @cached_property
     def _file_depth(self) -> int:
@@ -82,20 +92,21 @@ class DropFolder:
         return folder.rstrip("/").count("/") + 1
 
 
-@dataclass(frozen=True)
 class Exports:
     """A fixed set of files in a drop folder. `names` includes the empty ones."""
 
-    folder: DropFolder
-    names: Sequence[str]
-    _files: DataFrame
+    def __init__(self, folder: DropFolder, names: Iterable[str], files: DataFrame) -> None:
+        self.folder = folder
+        self.names = sorted(names)
+        self._files = files
+        self._large_files_read: dict[Feed, LargeFiles] = {}
 
     def only(self, names: Iterable[str]) -> Exports:
         """The named files; the others are never opened."""
-        chosen = sorted(set(names).intersection(self.names))
+        chosen = set(names).intersection(self.names)
         if len(chosen) == len(self.names):
             return self
-        return replace(self, names=chosen, _files=self._files.where(_is_named(chosen)))
+        return Exports(self.folder, chosen, self._files.where(_is_named(chosen)))
 
     def names_of(self, feed: Feed) -> list[str]:
         """The names of one feed's files."""
@@ -112,17 +123,15 @@ class Exports:
 
     def modified(self) -> DataFrame:
         """When each non-empty `source_file` was last written, as `received_at`."""
-        written = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-        return self._files.select(
-            F.expr(_FILE_NAME).alias("source_file"), written.alias("received_at")
-        )
+        written = "cast(_metadata.file_modification_time AS timestamp_ntz) AS received_at"
+        return self._files.selectExpr(f"{_FILE_NAME} AS source_file", written)
 
     def headers(self, layout: Layout) -> DataFrame:
         """`source_file` and `headings` of each of a feed's files that has a header."""
-        headers = self._small_files(layout).select("source_file", "headings")
-        if self._large_lines is not None:
-            headers = headers.unionByName(self._large_headers(layout).select(*headers.columns))
-        return headers.where("headings IS NOT NULL")
+        headers = self._small_files(layout).select(*_PER_FILE)
+        if large := self._large_files(layout.feed):
+            headers = headers.unionByName(_large_headers(large, layout))
+        return headers.where("headings IS NOT NULL").select("source_file", "headings")
 
     def lines(self, layout: Layout) -> DataFrame:
         """Every non-empty line of a feed's files, from the header on.
@@ -132,17 +141,17 @@ class Exports:
         fields, its place among the headings, from 0, or null if the file lacks it. Headings and
         width are null in a file whose header is empty.
         """
-        carried = ["source_file", "headings", "width", "positions"]
         lines = (
             self._small_files(layout)
-            .selectExpr(*carried, r"posexplode(split(text, '\n')) AS (place, line)")
-            .selectExpr(*carried, "place + 1L AS row_ord", "line")
+            .selectExpr(*_PER_FILE, r"posexplode(split(text, '\n')) AS (place, line)")
+            .selectExpr(*_PER_FILE, "place + 1L AS row_ord", "line")
         )
-        if self._large_lines is not None:
-            lines = lines.unionByName(self._numbered_large_lines(layout).select(*lines.columns))
+        if large := self._large_files(layout.feed):
+            numbered = large.numbered(_large_headers(large, layout))
+            lines = lines.unionByName(numbered.select(*lines.columns))
         without_return = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line"
         written = lines.where(rf"row_ord >= {layout.header_line} AND line NOT IN ('', '\r')")
-        return written.selectExpr(*carried, "row_ord", without_return)
+        return written.selectExpr(*_PER_FILE, "row_ord", without_return)
 
     def _small_files(self, layout: Layout) -> DataFrame:
         small = f"_metadata.file_size <= {self.folder.small_file_bytes}"
@@ -151,62 +160,26 @@ class Exports:
         opening = rf"split(substring_index(text, '\n', {layout.header_line}), '\n')"
         return _with_headings(texts, f"get({opening}, {layout.preamble_lines})", layout)
 
-    def _names_larger_than(self, size: int) -> list[str]:
-        larger = self._files.where(F.col("_metadata.file_size") > size)
-        return [name for (name,) in larger.select(F.expr(_FILE_NAME)).collect()]
+    def _large_files(self, feed: Feed) -> LargeFiles | None:
+        names = [name for name in self._large_names if feed in name]
+        if names and feed not in self._large_files_read:
+            self._large_files_read[feed] = LargeFiles.from_scan(self.folder.scan_lines(names))
+        return self._large_files_read.get(feed)
 
     @cached_property
-    def _large_lines(self) -> DataFrame | None:
-        """Lines of the large files, with a `serial` that rises by one within each block.
+    def _large_names(self) -> list[str]:
+        return self._names_larger_than(self.folder.small_file_bytes)
 
-        They are written out because serials hold for one scan only: another scan may cut the
-        files into other blocks.
-        """
-        names = self._names_larger_than(self.folder.small_file_bytes)
-        if not names:
-            return None
-        reader = self.folder.spark.read.format("text").option("lineSep", "\n")
-        lines = self.folder._load(reader).where(_is_named(names))
-        return working_table(
-            lines.select(
-                F.expr(_FILE_NAME).alias("source_file"),
-                F.col("_metadata.file_block_start").alias("block"),
-                F.monotonically_increasing_id().alias("serial"),
-                F.col("value").alias("line"),
-            ),
-            "large-export-lines",
-        )
-
-    @cached_property
-    def _blocks(self) -> DataFrame:
-        """For each block of a large file, the `shift` from its lines' serials to their numbers."""
-        in_file_order = Window.partitionBy("source_file").orderBy("block")
-        blocks = self._large_lines.groupBy("source_file", "block").agg(
-            F.count("*").alias("lines"), F.max("serial").alias("last_serial")
-        )
-        shift = F.sum("lines").over(in_file_order) - F.col("last_serial")
-        return working_table(
-            blocks.select("source_file", "block", shift.alias("shift")), "large-export-blocks"
-        )
-
-    def _numbered(self, blocks: DataFrame, layout: Layout) -> DataFrame:
-        return (
-            self._large_lines.join(blocks, ["source_file", "block"])
-            .where(F.col("source_file").contains(layout.feed.value))
-            .withColumn("row_ord", F.col("serial") + F.col("shift"))
-        )
+    def _names_larger_than(self, size: int) -> list[str]:
+        larger = self._files.where(f"_metadata.file_size > {size}")
+        return [name for (name,) in larger.selectExpr(_FILE_NAME).collect()]
 
-    def _large_headers(self, layout: Layout) -> DataFrame:
-        lines = self._numbered(self._blocks, layout).where(F.col("row_ord") == layout.header_line)
-        headers = _with_headings(lines, "line", layout)
-        return headers.select("source_file", "headings", "width", "positions")
 
-    def _numbered_large_lines(self, layout: Layout) -> DataFrame:
-        blocks = self._blocks.join(self._large_headers(layout), "source_file")
-        return self._numbered(working_table(blocks, "large-export-headers"), layout)
+def _large_headers(large: LargeFiles, layout: Layout) -> DataFrame:
+    return _with_headings(large.line(layout.header_line), "line", layout).select(*_PER_FILE)
 
 
-def _is_named(names: Sequence[str]) -> str:
+def _is_named(names: Collection[str]) -> str:
     return f"{_FILE_NAME} IN ({', '.join(map(_literal, names))})" if names else "false"
 
 

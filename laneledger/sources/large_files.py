@@ -1,0 +1,51 @@
+"""Exact line numbers for text files that are too large for one task."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from laneledger.runtime import working_table
+
+
+@dataclass(frozen=True)
+class LargeFiles:
+    """Files that many tasks have read, a block each.
+
+    Each of `lines` has a `serial` that rises by one within its block. `blocks` has a row per block
+    with the `shift` from those serials to line numbers, so numbering sorts blocks and never lines.
+    """
+
+    lines: DataFrame
+    blocks: DataFrame
+
+    @classmethod
+    def from_scan(cls, scan: DataFrame) -> LargeFiles:
+        """Take in `source_file`, `block` (its offset) and `line`, straight from a text scan.
+
+        The lines are written out because serials hold for one scan only: another scan may cut the
+        files into other blocks.
+        """
+        lines = working_table(scan.withColumn("serial", F.monotonically_increasing_id()), "lines")
+        blocks = lines.groupBy("source_file", "block").agg(
+            F.count("*").alias("line_count"), F.max("serial").alias("last_serial")
+        )
+        last_line = F.sum("line_count").over(Window.partitionBy("source_file").orderBy("block"))
+        shift = (last_line - F.col("last_serial")).alias("shift")
+        return cls(lines, working_table(blocks.select("source_file", "block", shift), "blocks"))
+
+    def line(self, number: int) -> DataFrame:
+        """Each `source_file` that has a line of this number, with that `line`."""
+        numbered = self._numbered(self.blocks)
+        return numbered.where(F.col("row_ord") == number).select("source_file", "line")
+
+    def numbered(self, per_file: DataFrame) -> DataFrame:
+        """Every line with its number from 1 as `row_ord`, and with its file's row of `per_file`."""
+        # Going through the blocks keeps a huge file from being one key of the join with its lines.
+        return self._numbered(working_table(self.blocks.join(per_file, "source_file"), "blocks"))
+
+    def _numbered(self, blocks: DataFrame) -> DataFrame:
+        placed = self.lines.join(blocks, ["source_file", "block"])
+        return placed.withColumn("row_ord", F.col("serial") + F.col("shift"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from laneledger.rules import DEFAULT_RULES, Rules
 from laneledger.sinks.outputs import OutputFolder
 
+MAX_STATE_PARTITIONS = 8
+
+_starting = threading.Lock()
+
 
 class StreamingJob(ABC):
     """A stream whose batches are committed to tables in `folder`.
@@ -46,3 +51,18 @@ class StreamingJob(ABC):
             .trigger(**trigger)
             .start()
         )
+
+    def _start_aggregation(self, totals: DataFrame) -> StreamingQuery:
+        """Start a stateful aggregation, whose batches hold the rows that have changed.
+
+        A stream copies the session's settings as it starts, and keeps a state store for each
+        shuffle partition. This state is small, so it shouldn't get a large cluster's thousands.
+        """
+        setting, conf = "spark.sql.shuffle.partitions", totals.sparkSession.conf
+        with _starting:
+            usual = conf.get(setting)
+            conf.set(setting, min(int(usual), MAX_STATE_PARTITIONS))
+            try:
+                return self._start(totals, "update")
+            finally:
+                conf.set(setting, usual)

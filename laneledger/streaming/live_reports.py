@@ -106,7 +106,7 @@ class LiveTagPenetration(LiveReport):
             "tag_share",
             (F.col("tag_share") == 0).alias("no_tag_reads"),
         )
-        return self._start(hours, "update")
+        return self._start_aggregation(hours)
 
     def _commit(self, rows: DataFrame, batch: int) -> None:
         stored = self._table.read_before(batch)
@@ -125,7 +125,7 @@ class LiveOcrAudit(LiveReport):
     def start(self, read_rows: DataFrame) -> StreamingQuery:
         """Follow a stream of plate reads."""
         scored = plate_reads.prepare_reads(read_rows, self.rules)
-        return self._start(plate_reads.count_reads(scored, "date", "direction"), "update")
+        return self._start_aggregation(plate_reads.count_reads(scored, "date", "direction"))
 
     def _commit(self, rows: DataFrame, batch: int) -> None:
         # A late read also moves the weekly rate of the six dates after its own.

@@ -65,6 +65,9 @@ def test_a_rules_file_overrides_only_what_it_names(tmp_path):
         'monitored_types = ["TYPE93"]',
         "min_zero_run = 0",
         'directions = "NB"',
+        'ocr_threshold = "high"',
+        "tolling_hours = [5]",
+        'trip_filter_codes = ["71"]',
     ],
 )
 def test_mistaken_rules_are_refused(tmp_path, line):

@@ -17,6 +17,7 @@ from laneledger.sources.screening import screen_transmittals
 from laneledger.sources.tables import FeedTables, watch_deliveries
 from laneledger.streaming import live_reports
 from laneledger.streaming.folder_watch import FolderWatch
+from laneledger.streaming.job import MAX_STATE_PARTITIONS
 from laneledger.streaming.live_outages import LiveTripOutages
 from laneledger.streaming.trip_matching import LiveTripMatching
 from tests.awkward_tables import FILES
@@ -102,6 +103,13 @@ def test_tag_penetration(spark, awkward_dir, replay):
     assert rows_of(job.current()) == [(*row, row[-1] == 0) for row in rows_of(expected)]
 
 
+def test_small_state_gets_few_partitions_in_any_session(spark, deliver, set_conf, tmp_path):
+    set_conf("spark.sql.shuffle.partitions", 500)
+    deliver(live_reports.LiveTagPenetration, transaction_rows(spark, {}))
+    assert len(list(tmp_path.glob("job/progress/state/0/[0-9]*"))) == MAX_STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_plate_read_audit(spark, awkward_dir, replay):
     rows = FeedTables(spark, awkward_dir).plate_reads()
     job = replay(live_reports.LiveOcrAudit, "ocr_audit", rows)
