@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
+from laneledger import filesystem
 from laneledger.operators.periods import Period
 from laneledger.plans.loading import FeedStore
 from laneledger.plans.month_close import close_month
 from laneledger.plans.reporting_run import run_reports
+from laneledger.queries.catalog import table_queries
 from laneledger.rules import DEFAULT_RULES, Rules
 from laneledger.runtime import build_session
 from laneledger.sinks.outputs import FORMATS, OutputFolder
@@ -87,6 +90,16 @@ def _close(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"{row.feed}: {row['count']} {row.check_name} alerts")
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    if not filesystem.exists(spark, options.tables):
+        raise FileNotFoundError(f"There is no folder {options.tables}")
+    query, output = table_queries()[options.name], OutputFolder(spark, options.output)
+    saves_tables = "output" in inspect.signature(query).parameters
+    result = query(spark, options.tables, **({"output": output.path} if saves_tables else {}))
+    saved = output.save(f"results/{options.name}", result, file_format=options.format)
+    print(f"{saved.path}: {saved.read().count()} rows")
+
+
 def _period(spark: SparkSession, options: argparse.Namespace) -> Period:
     if not options.outlier_day:
         return Period(options.month)
@@ -114,13 +127,14 @@ def _parser() -> argparse.ArgumentParser:
     folders = {
         "exports": "folder that holds the export files",
         "store": "folder of the typed feed tables",
+        "tables": "folder of feeds that are already Parquet tables",
         "output": "folder to save the results below",
     }
 
-    def command(name: str, run, purpose: str, *folder_names: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, purpose: str, *needs: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
         added.set_defaults(run=run)
-        for folder in folder_names:
+        for folder in needs:
             added.add_argument(folder, help=folders[folder])
         added.add_argument(
             "--rules", type=_rules, default=DEFAULT_RULES, help="TOML file of rules to override"
@@ -144,6 +158,15 @@ def _parser() -> argparse.ArgumentParser:
         "--support-all-dates", action="store_true", help="save support files without alerts too"
     )
 
+    query = command("query", _query, "run a ready-made query on feed tables", "tables", "output")
+    query.add_argument("name", choices=table_queries(), metavar="name", help="one of those below")
+    query.add_argument("--format", choices=FORMATS, default="parquet", help="of the saved result")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(
+        f"{name}\n    {inspect.getdoc(function).splitlines()[0]}"
+        for name, function in table_queries().items()
+    )
+
     for reporting in (report, close):
         reporting.add_argument(
             "--month", type=_month, required=reporting is close, help="month to cover, as 2024-03"

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from laneledger.functions.measures import share
 from laneledger.operators.periods import mark_outlier_days
 from laneledger.runtime import checkpoint
 
@@ -77,6 +78,27 @@ def detect_lane_anomalies(
     )
 
 
+def find_weak_cameras(
+    lane_reads: DataFrame, threshold: float = 4.0, least_drop: float = 0.25
+) -> DataFrame:
+    """The lanes whose plate reads pass far less often than those of the whole network.
+
+    A camera that has always been dirty never departs from its own history, so it takes this
+    comparison to find it. `lane_reads` has each lane's `reads` and how many `passed`; the limits
+    are those of `detect_lane_anomalies`. `reads_lost` ranks the lanes by what a repair would gain.
+    """
+    lanes = checkpoint(lane_reads)
+    network = lanes.agg(share("passed", "reads")).scalar()
+    reads, passed, usual = F.col("reads"), F.col("passed"), F.col("network_pass_rate")
+    return (
+        lanes.withColumns({"pass_rate": passed / reads, "network_pass_rate": network})
+        .where(passed <= (1 - least_drop) * usual * reads)
+        .where(_deviance_residual(passed, reads, usual) <= -threshold)
+        .withColumn("reads_lost", usual * reads - passed)
+        .drop("passed")
+    )
+
+
 def _every_day(lane_days: DataFrame, outlier_days: DataFrame) -> DataFrame:
     """Each lane's counts on every date that has traffic, from its own first; 0 if it was silent."""
     network = lane_days.groupBy("date").agg(F.sum("transactions").alias("network_transactions"))

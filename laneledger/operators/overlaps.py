@@ -38,14 +38,15 @@ def overlapping_groups(records: DataFrame, record_id: str = "trip_id") -> DataFr
     Each `source_file` gets its group's first file by name, `group_file`, and its `group_size`.
     A record links each of its files to just its first one, so n files make n - 1 links, not n².
     """
-    held = records.where(is_real_id(record_id)).select(record_id, "source_file").distinct()
+    held = records.where(is_real_id(record_id)).select(record_id, "source_file")
     shared = (
         held.groupBy(record_id)
-        .agg(F.min("source_file").alias("lower"), F.count("*").alias("files"))
-        .where(F.col("files") > 1)
+        .agg(F.min("source_file").alias("lower"), F.max("source_file").alias("last"))
+        .where(F.col("lower") != F.col("last"))
+        .drop("last")
     )
     links = (
-        held.join(shared, record_id)
+        held.join(broadcast_if_small(shared), record_id)
         .where(F.col("source_file") != F.col("lower"))
         .select(F.col("source_file").alias("node"), "lower")
     )

@@ -1,14 +1,14 @@
-"""Checking the feeds against each other: transactions to trips, and trips to transmittals."""
+"""Checking the feeds against each other, to find the records that one has and another lacks."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneledger.functions.clock import time_slot
-from laneledger.functions.codes import is_real_id
+from laneledger.functions.codes import TAG_CLASS, is_real_id
 from laneledger.functions.measures import totals
 from laneledger.operators.trips import first_row_per_trip, has_accepted_code
 from laneledger.rules import DEFAULT_RULES, Rules
@@ -73,6 +73,36 @@ def reconcile_transmittals(
     )
 
 
+def reconcile_plate_reads(prepared_transactions: DataFrame, scored_reads: DataFrame) -> DataFrame:
+    """Per date and direction: plate `images`, and how many were `read` or `read_confidently`.
+
+    The plate-read audit sees only the reads that were exported, so lost ones would flatter it. A
+    read belongs to an image with the same lane code and time. The two feeds meet in an aggregation
+    rather than a join, so repeats on either side multiply nothing.
+    """
+    passage = ["trx_time", "lane_code", "date", "direction"]
+    images = prepared_transactions.where(F.col("read_class") != TAG_CLASS).withColumns(
+        {"lane_code": F.col("csc_lane"), "images": F.lit(1)}
+    )
+    reads = scored_reads.where(F.isnotnull("lane")).withColumn("lane_code", F.col("lane"))
+    passages = (
+        images.select(*passage, "images")
+        .unionByName(reads.select(*passage, "passed"), allowMissingColumns=True)
+        .groupBy(*passage)
+        .agg(F.count("images").alias("images"), F.bool_or("passed").alias("passed"))
+        .where(F.col("images") > 0)
+    )
+
+    def images_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("images")).otherwise(0))
+
+    return passages.groupBy("date", "direction").agg(
+        *totals("images"),
+        images_where(F.isnotnull("passed")).alias("read"),
+        images_where(F.col("passed")).alias("read_confidently"),
+    )
+
+
 def match_trips(
     transactions: DataFrame, trips: DataFrame, longest_trip: dt.timedelta = LONGEST_TRIP
 ) -> DataFrame:

@@ -35,8 +35,9 @@ def close_month(
     """Save the period's month in a folder of its own, `yyyy-MM`, and return its saved alerts.
 
     The folder gets the `summary` per direction, all eleven reports as one table of `metrics`, the
-    `alerts` of every check, and `support` files for the alerted days. With a `sheet_format` it
-    also gets the reports as `sheets`. Outlier days are left out of all of these.
+    traffic by `tag_protocols`, the `alerts` of every check, and `support` files for the alerted
+    days. With a `sheet_format` it also gets the reports as `sheets`. Outlier days are left out of
+    all of these.
     """
     if period.month is None:
         raise ValueError("The period must name the month to close")
@@ -47,9 +48,12 @@ def close_month(
     summary = period_summary(
         *[per_feed[feed].subtotals for feed in (Feed.TRIPS, Feed.TRANSACTIONS, Feed.PLATE_READS)]
     )
+    prepared = {feed: period.select(step(records[feed], rules)) for feed, step in _PREPARE.items()}
+    protocols = transactions.tag_protocol_summary(prepared[Feed.TRANSACTIONS])
     figures = [
         partial(folder.save, "summary", summary),
         partial(folder.save, "metrics", as_metrics(reports)),
+        partial(folder.save, "tag_protocols", protocols),
     ]
     if sheet_format:
         figures.append(partial(save_sheets, folder, reports, rules, sheet_format))
@@ -58,9 +62,8 @@ def close_month(
     def check(feed: Feed) -> DataFrame:
         found = _checks(feed, per_feed[feed], period, rules)
         saved = save_alerts(folder, feed, reduce(DataFrame.unionByName, found)).read()
-        if feed in _PREPARE:
-            prepared = period.select(_PREPARE[feed](records[feed], rules))
-            save_support_files(folder, feed, prepared, saved, support_all_dates)
+        if feed in prepared:
+            save_support_files(folder, feed, prepared[feed], saved, support_all_dates)
         return saved.select(F.lit(feed.value).alias("feed"), "*")
 
     return reduce(DataFrame.unionByName, map_together(spark, check, Feed).values())

@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.operators import completeness, overlaps, reconciliation
+from laneledger.operators.plate_reads import score_reads
 from laneledger.operators.transmittals import daily_counts
 from laneledger.queries import inputs
-from laneledger.queries.sql_parts import TRANSACTIONS, TRANSMITTALS, TRIPS, series_dates
+from laneledger.queries.sql_parts import (
+    PLATE_READS,
+    TRANSACTIONS,
+    TRANSMITTALS,
+    TRIPS,
+    series_dates,
+)
 from laneledger.rules import DEFAULT_RULES
 from laneledger.sources.feeds import Feed, layout_of
 from laneledger.sources.tables import FeedTables
@@ -127,6 +134,22 @@ SELECT date, sum(trip)::BIGINT AS trips, sum(accepted)::BIGINT AS sent,
 FROM figures GROUP BY date"""
 
 
+def plate_read_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each date's and direction's plate images have a read, and a confident one."""
+    reads = score_reads(FeedTables(spark, data_dir).plate_reads())
+    passages = inputs.prepared_transactions(spark, data_dir)
+    return reconciliation.reconcile_plate_reads(passages, reads)
+
+
+PLATE_READ_COVERAGE_SQL = f"""WITH {TRANSACTIONS}, {PLATE_READS}
+SELECT date, direction, count(*) AS images, count(best) AS read,
+       count(*) FILTER (best >= 90) AS read_confidently
+FROM (SELECT *, (SELECT max(score) FROM scored
+                 WHERE scored.lane = csc_lane AND scored.trx_time = passages.trx_time) AS best
+      FROM passages WHERE contains(trx_type, 'IMG'))
+GROUP BY ALL"""
+
+
 def cross_file_duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that overlapping exports make the reports count again, with the excess fares."""
     return overlaps.cross_file_duplicates(FeedTables(spark, data_dir).trips())

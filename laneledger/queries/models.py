@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.models.forecast import forecast_hourly_volume
-from laneledger.models.lane_anomalies import detect_lane_anomalies
+from laneledger.models.lane_anomalies import detect_lane_anomalies, find_weak_cameras
 from laneledger.models.outlier_days import discover_outlier_days
 from laneledger.models.unbuilt_risk import UnbuiltRiskModel
 from laneledger.operators.lanes import lane_days
 from laneledger.operators.periods import mark_outlier_days, without_outlier_days
+from laneledger.operators.plate_reads import count_reads
 from laneledger.queries import inputs
 from laneledger.queries.transactions import transactions_by_hour
 from laneledger.sources.tables import FeedTables
@@ -51,3 +52,9 @@ def lane_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     tallies = inputs.transaction_tallies(spark, data_dir)
     days = lane_days(tallies, inputs.scored_reads(spark, data_dir))
     return detect_lane_anomalies(days, FeedTables(spark, data_dir).outlier_days())
+
+
+def weak_cameras(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lanes whose plate reads are always poor, with the confident reads that this has cost."""
+    reads = inputs.scored_reads(spark, data_dir).withColumnRenamed("lane", "lane_code")
+    return find_weak_cameras(count_reads(reads.where(F.isnotnull("lane_code")), "lane_code"))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from laneledger.cli import main
+from laneledger.queries.transmittals import UNSENT_RECONCILIATION_SQL
 from laneledger.rules import Rules
 from tests.builders import all_feeds, rows_of, write_files
+from tests.comparison import assert_matches_sql
 
 
 @pytest.fixture
@@ -34,6 +36,17 @@ def test_loaded_exports_can_be_closed_by_month(spark, folder, tmp_path, capsys):
     assert rows_of(summary)[0] == ("ALL", 2, 5.5, 4, 2, 0.5, 0.5, 0.5)
 
 
+def test_any_ready_made_query_can_be_run_by_name(spark, awkward_dir, tmp_path, capsys):
+    assert main(["query", awkward_dir, str(tmp_path), "unsent_reconciliation"]) == 0
+    result = spark.read.parquet(str(tmp_path / "results" / "unsent_reconciliation"))
+    assert_matches_sql(result, UNSENT_RECONCILIATION_SQL, awkward_dir)
+    assert (tmp_path / "rejects" / "feed=Unsent").is_dir()
+
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "lane_silence_gaps\n    Each time that a single lane" in capsys.readouterr().out
+
+
 def test_headers_are_listed(folder, tmp_path, capsys):
     write_files(tmp_path / "drop", {"TripTxnDetail_2": "Trip ID,Entry Time,Plaza,Fare,St,AG"})
     assert main(["headers", folder]) == 0

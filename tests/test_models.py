@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from laneledger.models.forecast import forecast_hourly_volume
-from laneledger.models.lane_anomalies import detect_lane_anomalies
+from laneledger.models.lane_anomalies import detect_lane_anomalies, find_weak_cameras
 from laneledger.models.outlier_days import discover_outlier_days
 from laneledger.models.unbuilt_risk import UnbuiltRiskModel
 from laneledger.operators.transactions import distinct_trip_estimates, prepare_transactions
@@ -212,3 +212,35 @@ def test_planted_lane_faults_are_flagged_and_nothing_else(spark):
     scored = detect_lane_anomalies(table(spark, schema, rows), outlier_list(spark, days[30]))
     flagged = scored.where("flagged").collect()
     assert {(day.lane_code, day.date): day.suspects for day in flagged} == faults
+
+
+def test_a_camera_is_weak_only_if_its_shortfall_is_large_and_beyond_chance(spark):
+    lanes = [
+        ("good", 89_000, 72_700),
+        ("slightly worse", 10_000, 7_000),
+        ("dirty", 997, 300),
+        ("too few to tell", 3, 0),
+    ]
+    weak = find_weak_cameras(table(spark, "lane_code string, reads long, passed long", lanes))
+    assert rows_of(weak) == [("dirty", 997, 300 / 997, 0.8, pytest.approx(497.6))]
+
+
+@pytest.mark.parametrize("passed", [0, 50])
+def test_no_camera_is_weak_where_all_are_alike(spark, passed):
+    lanes = table(spark, "lane_code string, reads long, passed long", [("a", 50, passed)] * 2)
+    assert find_weak_cameras(lanes).isEmpty()
+
+
+def test_weak_cameras_are_those_that_brute_force_finds(spark, any_dir):
+    reads = inputs.scored_reads(spark, any_dir).dropna(subset=["date", "lane"]).collect()
+    outcomes = defaultdict(Counter)
+    for read in reads:
+        outcomes[read.lane][read.passed] += 1
+    usual = {passed: n / len(reads) for passed, n in Counter(r.passed for r in reads).items()}
+
+    def is_weak(counts):
+        deviance = 2 * sum(n * np.log(n / counts.total() / usual[key]) for key, n in counts.items())
+        return deviance >= 4**2 and counts[True] / counts.total() <= 0.75 * usual[True]
+
+    expected = sorted((lane, n.total()) for lane, n in outcomes.items() if is_weak(n))
+    assert rows_of(models.weak_cameras(spark, any_dir), "lane_code", "reads") == expected

@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 
-from laneledger.queries import (
-    alerts,
-    audits,
-    feeds,
-    plate_reads,
-    sheets,
-    transactions,
-    transmittals,
-    trips,
-)
+from laneledger.queries.catalog import table_queries
 from tests.comparison import assert_matches_sql
 
-STATED_QUERIES = [
-    pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
-    for module in (alerts, audits, feeds, plate_reads, sheets, transactions, transmittals, trips)
-    for name, query in vars(module).items()
-    if callable(query) and hasattr(module, f"{name.upper()}_SQL")
-]
+# These are tested by brute force, by a round trip or on held-out days instead.
+WITHOUT_SQL = {
+    "approx_distinct_trips",
+    "approx_fare_percentiles",
+    "axle_report_wide",
+    "hourly_volume_forecast",
+    "lane_anomaly_detection",
+    "month_close_alerts",
+    "outlier_day_discovery",
+    "payment_type_sheet",
+    "tag_penetration_wide",
+    "unbuilt_transaction_model",
+    "weak_cameras",
+}
 
 
-@pytest.mark.parametrize(("query", "sql"), STATED_QUERIES)
-def test_query_gives_the_rows_of_its_sql(spark, any_dir, query, sql):
+@pytest.mark.parametrize("name", [name for name in table_queries() if name not in WITHOUT_SQL])
+def test_query_gives_the_rows_of_its_sql(spark, any_dir, name):
+    query = table_queries()[name]
+    sql = getattr(inspect.getmodule(query), f"{name.upper()}_SQL")
     assert_matches_sql(query(spark, any_dir), sql, any_dir)
