@@ -4,74 +4,84 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.runtime import checkpoint
+from laneledger.runtime import broadcast_if_small, checkpoint
 
-_INPUTS = ("csc_lane", "trx_type", "protocol", "axles")
-_FEATURE_SLOTS = 1 << 16
+# What the model tells apart, from coarse to fine. The first level lets rare spellings of a type,
+# and rare axle counts, share their evidence with the common ones.
+_LEVELS = {
+    "kind": "trx_type RLIKE '(?i)IMG', protocol IS NULL, axles > 2",
+    "reading": "trx_type, protocol, axles",
+    "lane": "csc_lane",
+}
 
 
 @dataclass(frozen=True)
 class UnbuiltRiskModel:
-    """A logistic regression on a transaction's lane, kind of read, tag protocol and axles.
+    """An additive model of the log-odds that a transaction is left unbuilt.
 
-    Categories are hashed, so the model has a fixed size and takes null and unseen values as they
-    come. Where there was nothing to tell apart, every transaction gets the `base_rate`.
+    To the odds of the `base_rate`, each level adds the effect of the transaction's group. A group
+    that training never saw adds nothing, and null is a value like any other.
     """
 
     base_rate: float
-    regression: LogisticRegressionModel | None = None
+    effects: dict[str, DataFrame]
 
     @classmethod
-    def fit(cls, prepared: DataFrame, prior_strength: float = 10.0) -> UnbuiltRiskModel:
-        """Learn from prepared transactions.
+    def fit(cls, prepared: DataFrame, prior_rows: int = 100) -> UnbuiltRiskModel:
+        """Learn from prepared transactions, which are read once and counted per group.
 
-        They are first counted per combination of inputs, so the solver's passes cost the same for
-        any volume of traffic. `prior_strength` is the precision of a normal prior on each weight:
-        it holds a rare lane near the average without restraining a busy one.
+        Each level is fitted to what the earlier ones left unexplained. A group's own rate is
+        blended with `prior_rows` rows at the rate expected so far, which holds a quiet lane near
+        the average without restraining a busy one.
         """
         cells = checkpoint(
-            prepared.groupBy(*_INPUTS, (~F.col("built")).cast("double").alias("label")).agg(
-                F.count("*").alias("weight")
+            prepared.groupBy("csc_lane", "trx_type", "protocol", "axles").agg(
+                F.count("*").alias("rows"), F.count_if(~F.col("built")).alias("unbuilt")
             )
         )
-        total, unbuilt = cells.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
-        if not total or unbuilt in (0, total):
-            return cls(unbuilt / total if total else 0.5)
-        regression = LogisticRegression(
-            family="binomial",
-            weightCol="weight",
-            regParam=prior_strength / total,
-            standardization=False,
-            maxIter=40,
-            tol=1e-5,
-        )
-        return cls(unbuilt / total, regression.fit(_with_features(cells)))
+        rows, unbuilt = cells.agg(F.sum("rows"), F.sum("unbuilt")).fillna(0).first()
+        base_rate = (unbuilt + 0.5) / (rows + 1)
+
+        expected = F.sum(F.col("rows") * _probability("log_odds")) / F.sum("rows")
+        blended = (F.sum("unbuilt") + prior_rows * expected) / (F.sum("rows") + prior_rows)
+        # Rounding hides the order in which the floating-point sums happened to be taken.
+        effect = F.round(_log_odds(blended) - _log_odds(expected), 6).alias("effect")
+
+        effects = {}
+        cells = cells.withColumn("log_odds", _log_odds(F.lit(base_rate)))
+        for level in _LEVELS:
+            effects[level] = broadcast_if_small(cells.groupBy(_group(level)).agg(effect))
+            cells = _add_effects(cells, level, effects[level])
+        return cls(base_rate, effects)
 
     def score(self, prepared: DataFrame) -> DataFrame:
         """Add each prepared transaction's `risk` of not being built into a trip."""
-        if self.regression is None:
-            return prepared.withColumn("risk", F.lit(self.base_rate))
-        scored = self.regression.transform(_with_features(prepared))
-        return scored.select(*prepared.columns, vector_to_array("probability")[1].alias("risk"))
-
-
-def _with_features(rows: DataFrame) -> DataFrame:
-    # The broad classes let rare spellings of a type, and rare axle counts, share their evidence.
-    broad = {
-        "has_protocol": F.isnotnull("protocol"),
-        "is_image": F.col("trx_type").rlike("(?i)IMG"),
-        "is_heavy": F.col("axles") > 2,
-    }
-    hasher = FeatureHasher(
-        inputCols=[*_INPUTS, *broad],
-        categoricalCols=["axles"],
-        outputCol="features",
-        numFeatures=_FEATURE_SLOTS,
+        rows = prepared.withColumn("log_odds", _log_odds(F.lit(self.base_rate)))
+        for level, effects in self.effects.items():
+            rows = _add_effects(rows, level, effects)
+        return rows.select(*prepared.columns, _probability("log_odds").alias("risk"))
+
+
+def _group(level: str) -> Column:
+    """A hash of a level's values, so that its table of effects is narrow however long they are."""
+    return F.expr(f"xxhash64({_LEVELS[level]})").alias("group")
+
+
+def _add_effects(rows: DataFrame, level: str, effects: DataFrame) -> DataFrame:
+    return (
+        rows.withColumn("group", _group(level))
+        .join(effects, "group", "left")
+        .withColumn("log_odds", F.col("log_odds") + F.zeroifnull("effect"))
+        .drop("group", "effect")
     )
-    return hasher.transform(rows.withColumns(broad))
+
+
+def _log_odds(probability: Column) -> Column:
+    return F.log(F.try_divide(probability, 1 - probability))
+
+
+def _probability(log_odds: str) -> Column:
+    return 1 / (1 + F.exp(-F.col(log_odds)))

@@ -46,7 +46,8 @@ def overlapping_groups(records: DataFrame, record_id: str = "trip_id") -> DataFr
         .drop("last")
     )
     links = (
-        held.join(broadcast_if_small(shared), record_id)
+        held.distinct()
+        .join(broadcast_if_small(shared), record_id)
         .where(F.col("source_file") != F.col("lower"))
         .select(F.col("source_file").alias("node"), "lower")
     )

@@ -37,12 +37,13 @@ class RevenueLedger:
     def merge(self, trip_files: DataFrame) -> bool:
         """Add the rows of whole files, skipping files merged before. False if none was new."""
         last = self._report.last_batch()
+        batch = 0 if last is None else last + 1
         offered = trip_files.select("source_file").distinct()
-        new = broadcast_if_small(offered.join(self._files.read(last), "source_file", "left_anti"))
-        if last is not None and new.isEmpty():
+        self._files.write(batch, offered.join(self._files.read(last), "source_file", "left_anti"))
+        new = self._files.read_batches([batch])
+        if batch and new.isEmpty():
             return False
 
-        batch = 0 if last is None else last + 1
         prepared = trips.prepare_trips(trip_files.join(new, "source_file", "left_semi"), self.rules)
         added = trips.daily_revenue(trips.tally_trips(prepared)).withColumns(
             {
@@ -60,7 +61,6 @@ class RevenueLedger:
                 F.max("last_merge").alias("last_merge"),
             )
         )
-        self._files.write(batch, new)
         self._report.commit(batch, merged)
         return True
 

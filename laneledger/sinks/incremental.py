@@ -6,7 +6,7 @@ Each table expects one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +52,14 @@ class AppendTable:
         path = filesystem.literal_path(f"{self.output.path}/{self.name}")
         return self.output.spark.read.schema(schema).parquet(path).where(F.col("batch") <= through)
 
+    def read_batches(self, batches: Collection[int]) -> DataFrame:
+        """The rows of some complete batches, without so much as listing the others."""
+        if not batches:
+            return _no_rows(self.output.spark, self.schema)
+        root = filesystem.literal_path(self.output.path)
+        paths = [f"{root}/{self._folder(batch)}" for batch in batches]
+        return self.output.spark.read.schema(self.schema).parquet(*paths)
+
     def _folder(self, batch: int) -> str:
         return f"{self.name}/batch={batch}"
 

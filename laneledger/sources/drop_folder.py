@@ -40,8 +40,8 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 class DropFolder:
     """A folder into which exports of some feeds are delivered.
 
-    Subfolders are not entered. As everywhere in Spark, a name that starts with `.` or `_` marks a
-    file that is still being delivered, and is passed over until the file is renamed.
+    Files in subfolders are ignored. As everywhere in Spark, a name that starts with `.` or `_`
+    marks a file that is still being delivered, and is passed over until it is renamed.
     """
 
     spark: SparkSession

@@ -5,27 +5,29 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from laneledger.functions.codes import is_real_id
 from laneledger.operators.reconciliation import LONGEST_TRIP, match_trips
 from laneledger.operators.transactions import prepare_transactions
-from laneledger.runtime import cached, run_together
-from laneledger.sinks.incremental import AppendTable
+from laneledger.runtime import cached, checkpoint, run_together
+from laneledger.sinks.incremental import AppendTable, SnapshotTable
 from laneledger.streaming.job import StreamingJob
 
 _TRANSACTION = ["source_file", "row_ord", "trip_id", "trx_time", "date"]
 _ENTRY = ["trip_id", "entry_time", "date"]
+_DAYS_APART = math.ceil(LONGEST_TRIP / dt.timedelta(days=1))
 
 
 class LiveTripMatching(StreamingJob):
     """Every transaction that names a trip, and whether that trip has arrived.
 
     A join of two streams would have to hold both in its state for ever, as no row is too late.
-    Here both sides are stored by date instead, and a batch reads only the dates that it can affect.
-    A transaction is stored when it arrives, and once more if a later trip matches it.
+    Here both sides are stored instead, with a list of the dates that each batch was about. A new
+    batch reads only the earlier ones that share a date with it, so its cost doesn't grow with
+    history. A transaction is stored when it arrives, and once more if a later trip matches it.
     """
 
     def start(self, transaction_rows: DataFrame, trip_rows: DataFrame) -> StreamingQuery:
@@ -37,57 +39,63 @@ class LiveTripMatching(StreamingJob):
 
     def current(self) -> DataFrame:
         """Each transaction so far, with its `trip_id` and whether it is `matched`."""
-        verdicts = self._verdicts.read(self._verdicts.last_batch())
+        verdicts = self._verdicts.read(self._dates.last_batch())
         latest = verdicts.where("matched").unionByName(_still_waiting(verdicts))
         return latest.select(*_TRANSACTION, "matched")
 
     @property
     def _entries(self) -> AppendTable:
         schema = "trip_id bigint, entry_time timestamp_ntz, date date"
-        return AppendTable(self.output, "trip_entries", schema, by_date=True)
+        return AppendTable(self.output, "trip_entries", schema)
 
     @property
     def _verdicts(self) -> AppendTable:
         schema = (
             "source_file string, row_ord bigint, trip_id bigint, trx_time timestamp_ntz, "
-            "matched boolean, waited boolean, date date"
+            "date date, matched boolean, waited boolean"
         )
-        return AppendTable(self.output, "transactions", schema, by_date=True)
+        return AppendTable(self.output, "transactions", schema)
+
+    @property
+    def _dates(self) -> SnapshotTable:
+        return SnapshotTable(self.output, "batch_dates", "date date, batch bigint")
 
     def _commit(self, rows: DataFrame, batch: int) -> None:
-        earlier = batch - 1 if batch else None
+        earlier_dates = self._dates.read_before(batch)
         with cached(rows):
-            nearby = _within_a_trip_of(rows)
-            new_entries = rows.where(F.isnotnull("entry_time")).select(*_ENTRY)
-            entries = self._entries.read(earlier).where(nearby).select(*_ENTRY)
-            waiting = _still_waiting(self._verdicts.read(earlier).where(nearby))
-            open_transactions = (
-                rows.where(F.isnotnull("trx_time"))
-                .select(*_TRANSACTION, F.lit(False).alias("waited"))
-                .unionByName(waiting.select(*_TRANSACTION, F.lit(True).alias("waited")))
-            )
+            dates = _dates_within_reach(rows)
+            sharing = earlier_dates.join(dates, "date").select("batch").distinct()
+            related = [row.batch for row in sharing.collect()]
 
-            def store_entries() -> None:
-                self._entries.write(batch, new_entries)
+            def stored(table: AppendTable) -> DataFrame:
+                # Distinct dates are bounded by the calendar, so they can always be broadcast.
+                return table.read_batches(related).join(F.broadcast(dates), "date", "left_semi")
 
-            def store_verdicts() -> None:
-                verdicts = match_trips(open_transactions, new_entries.unionByName(entries))
-                self._verdicts.write(batch, verdicts.where("matched OR NOT waited"))
-
-            run_together(self.spark, [store_entries, store_verdicts])
-        self._verdicts.commit(batch)
+            new_entries = rows.where(F.isnotnull("entry_time")).select(*_ENTRY)
+            new = rows.where(F.isnotnull("trx_time")).selectExpr(*_TRANSACTION, "false AS waited")
+            waiting = _still_waiting(stored(self._verdicts))
+            verdicts = match_trips(
+                new.unionByName(waiting.selectExpr(*_TRANSACTION, "true AS waited")),
+                new_entries.unionByName(stored(self._entries).select(*_ENTRY)),
+            )
+            run_together(
+                self.spark,
+                [
+                    lambda: self._entries.write(batch, new_entries),
+                    lambda: self._verdicts.write(batch, verdicts.where("matched OR NOT waited")),
+                ],
+            )
+        own_dates = dates.withColumn("batch", F.lit(batch))
+        self._dates.commit(batch, earlier_dates.unionByName(own_dates))
 
 
 def _still_waiting(verdicts: DataFrame) -> DataFrame:
-    matched_later = verdicts.where("waited")
-    unmatched_at_first = verdicts.where("NOT matched")
+    unmatched_at_first, matched_later = verdicts.where("NOT matched"), verdicts.where("waited")
     return unmatched_at_first.join(matched_later, ["source_file", "row_ord"], "left_anti")
 
 
-def _within_a_trip_of(rows: DataFrame) -> Column:
-    """A filter for the dates on which these rows' partners can lie, as a list that prunes files."""
-    reach = math.ceil(LONGEST_TRIP / dt.timedelta(days=1))
-    days = [day for (day,) in rows.select(F.unix_date("date")).distinct().collect()]
-    return F.unix_date("date").isin(
-        sorted({day + offset for day in days for offset in range(-reach, reach + 1)})
-    )
+def _dates_within_reach(rows: DataFrame) -> DataFrame:
+    """The dates on which these rows, or their partners, can lie."""
+    nearby = F.sequence(F.date_sub("date", _DAYS_APART), F.date_add("date", _DAYS_APART))
+    dates = rows.select("date").distinct().select(F.explode(nearby).alias("date")).distinct()
+    return checkpoint(dates)

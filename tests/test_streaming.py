@@ -164,9 +164,10 @@ def test_late_files_split_and_withdraw_an_outage(spark, deliver):
     ]
 
 
-def test_trip_matching(spark, awkward_dir, replay):
+@pytest.mark.parametrize("stop_after", ["transactions", "batch_dates"])
+def test_trip_matching(spark, awkward_dir, replay, stop_after):
     tables = FeedTables(spark, awkward_dir)
-    job = replay(LiveTripMatching, "transactions", tables.transactions(), tables.trips())
+    job = replay(LiveTripMatching, stop_after, tables.transactions(), tables.trips())
     entries = tables.trips().where("entry_time IS NOT NULL").collect()
 
     def is_matched(passage):
