@@ -70,8 +70,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    watch = FolderWatch(spark, options.exports, options.store, options.rules, options.every)
-    watch.start().awaitTermination()
+    FolderWatch(spark, options.exports, options.store, options.rules, options.every).run()
 
 
 def _close(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -116,7 +116,7 @@ class FeedStore:
         date = F.col(layout_of(feed, self.rules).dated_by).cast("date")
         with open_feed(exports, feed, self.rules) as (records, rejects):
             table.write(batch, records.withColumn("date", date))
-            quarantine.write(batch, rejects.hint("rebalance"))
+            quarantine.write(batch, rejects)
 
     def _origins(self) -> DataFrame:
         return _of_all_feeds(lambda feed: self.table(feed).select("source_file", "date"))

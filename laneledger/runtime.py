@@ -41,6 +41,17 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def capped_setting(spark: SparkSession, name: str, most: int) -> Iterator[None]:
+    """Keep a numeric session setting at or below `most` within the block."""
+    usual = spark.conf.get(name)
+    spark.conf.set(name, min(int(usual), most))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for checkpoints and working tables, which every executor can reach.
 

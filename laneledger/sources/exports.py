@@ -154,16 +154,22 @@ def _parse(exports: Exports, layout: Layout, rules: Rules) -> DataFrame:
 
 
 def _split(parsed: DataFrame, exports: Exports, layout: Layout) -> Screened:
-    usable_files = parsed.where(f"outcome = '{_HEADER_LINE}'")
-    refused_files = (
-        exports.name_table(layout.feed)
-        .join(usable_files, "source_file", "left_anti")
-        .selectExpr("source_file", "0L AS row_ord", f"'{BAD_HEADER}' AS reason")
+    records = parsed.where(f"outcome = '{RECORD}'").drop("outcome", "field", "line")
+    # Every file starts out refused, as line 0, since an empty one yields no row to refuse it by.
+    # A usable header is entered as line 0 too, and the two cancel out.
+    refusals = exports.name_table(layout.feed).selectExpr(
+        "source_file", "0L AS row_ord", f"'{BAD_HEADER}' AS reason"
     )
-    rejected_lines = parsed.where(_IS_REJECTED).selectExpr(
-        "source_file", "row_ord", "outcome AS reason", "field", "line"
+    findings = parsed.where(f"{_IS_REJECTED} OR outcome = '{_HEADER_LINE}'").selectExpr(
+        "source_file",
+        f"if(outcome = '{_HEADER_LINE}', 0, row_ord) AS row_ord",
+        "outcome AS reason",
+        "field",
+        "line",
     )
-    return Screened(
-        parsed.where(f"outcome = '{RECORD}'").drop("outcome", "field", "line"),
-        rejected_lines.unionByName(refused_files, allowMissingColumns=True),
+    rejects = (
+        findings.unionByName(refusals, allowMissingColumns=True)
+        .selectExpr("*", "count(*) OVER (PARTITION BY source_file, row_ord) AS entries")
+        .where("entries = 1")
     )
+    return Screened(records, rejects.drop("entries"))

@@ -7,9 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from laneledger.plans.loading import MAX_FILES_PER_LOAD, FeedStore
 from laneledger.rules import DEFAULT_RULES, Rules
+from laneledger.runtime import capped_setting
 from laneledger.sources.drop_folder import DropFolder
 from laneledger.streaming.job import StreamingJob
 
+MAX_LOOKUP_TASKS = 64
+
 
 class FolderWatch(StreamingJob):
     """Appends arriving exports to the typed tables and the quarantine of a `FeedStore`.
@@ -34,6 +37,16 @@ class FolderWatch(StreamingJob):
         """Begin watching. A backlog is worked off in batches of `max_files_per_batch` files."""
         return self._start(self._folder.watch(max_files_per_batch))
 
+    def run(self, max_files_per_batch: int = MAX_FILES_PER_LOAD) -> None:
+        """Watch until the stream ends. With large batches this is much faster than `start`.
+
+        Left to itself, Spark looks up a batch's files with a task for each, which takes longer
+        than loading them. It reads that setting for every batch, so it is held down throughout.
+        """
+        setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+        with capped_setting(self.spark, setting, MAX_LOOKUP_TASKS):
+            self.start(max_files_per_batch).awaitTermination()
+
     def _commit(self, rows: DataFrame, batch: int) -> None:
         arrived = {name for (name,) in rows.collect()}
         exports = self._folder.list_exports()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from laneledger.rules import DEFAULT_RULES, Rules
+from laneledger.runtime import capped_setting
 from laneledger.sinks.outputs import OutputFolder
 
 MAX_STATE_PARTITIONS = 8
@@ -58,11 +59,6 @@ class StreamingJob(ABC):
         A stream copies the session's settings as it starts, and keeps a state store for each
         shuffle partition. This state is small, so it shouldn't get a large cluster's thousands.
         """
-        setting, conf = "spark.sql.shuffle.partitions", totals.sparkSession.conf
-        with _starting:
-            usual = conf.get(setting)
-            conf.set(setting, min(int(usual), MAX_STATE_PARTITIONS))
-            try:
-                return self._start(totals, "update")
-            finally:
-                conf.set(setting, usual)
+        setting = "spark.sql.shuffle.partitions"
+        with _starting, capped_setting(totals.sparkSession, setting, MAX_STATE_PARTITIONS):
+            return self._start(totals, "update")

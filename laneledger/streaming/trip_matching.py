@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from laneledger.functions.codes import is_real_id
 from laneledger.operators.reconciliation import LONGEST_TRIP, match_trips
 from laneledger.operators.transactions import prepare_transactions
-from laneledger.runtime import cached, checkpoint, run_together
+from laneledger.runtime import broadcast_if_small, cached, checkpoint, run_together
 from laneledger.sinks.incremental import AppendTable, SnapshotTable
 from laneledger.streaming.job import StreamingJob
 
@@ -66,10 +66,10 @@ class LiveTripMatching(StreamingJob):
             dates = _dates_within_reach(rows)
             sharing = earlier_dates.join(dates, "date").select("batch").distinct()
             related = [row.batch for row in sharing.collect()]
+            date_filter = broadcast_if_small(dates) if related else dates
 
             def stored(table: AppendTable) -> DataFrame:
-                # Distinct dates are bounded by the calendar, so they can always be broadcast.
-                return table.read_batches(related).join(F.broadcast(dates), "date", "left_semi")
+                return table.read_batches(related).join(date_filter, "date", "left_semi")
 
             new_entries = rows.where(F.isnotnull("entry_time")).select(*_ENTRY)
             new = rows.where(F.isnotnull("trx_time")).selectExpr(*_TRANSACTION, "false AS waited")

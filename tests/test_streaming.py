@@ -206,7 +206,7 @@ def test_a_watched_folder_loads_old_and_empty_files_once(spark, tmp_path):
 
     def watch(**options):
         job = FolderWatch(spark, folder, str(tmp_path / "store"))
-        job.start(**options).awaitTermination()
+        job.run(**options)
         return job.store
 
     assert watch(max_files_per_batch=3).loaded_files().select("batch").distinct().count() == 2
