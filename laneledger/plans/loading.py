@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import batched
 
@@ -84,20 +84,22 @@ class FeedStore:
         """Each `source_file` that was loaded, with the number of its load as `batch`."""
         return self._files.read(self._files.last_batch())
 
-    def unloaded(self, exports: Exports) -> list[str]:
-        """The names of the files that no load has taken yet."""
+    def new_lots(self, exports: Exports, max_files: int = MAX_FILES_PER_LOAD) -> Iterator[Exports]:
+        """All the files that no load has taken yet, in lots of at most `max_files`."""
         if self._files.last_batch() is None:
-            return list(exports.names)
-        new = exports.name_table().join(self.loaded_files(), "source_file", "left_anti")
-        return sorted(name for (name,) in new.collect())
+            names = exports.names
+        else:
+            new = exports.name_table().join(self.loaded_files(), "source_file", "left_anti")
+            names = (row.source_file for row in new.orderBy("source_file").toLocalIterator())
+        return map(exports.only, batched(names, max_files))
 
     def load_new_files(self, drop_folder: str, max_files: int = MAX_FILES_PER_LOAD) -> int:
         """Load the folder's new files, at most `max_files` per commit, and return their number."""
-        exports = DropFolder(self.spark, drop_folder).list_exports()
-        new_names = self.unloaded(exports)
-        for names in batched(new_names, max_files):
-            self.load(exports.only(names))
-        return len(new_names)
+        loaded = 0
+        for lot in self.new_lots(DropFolder(self.spark, drop_folder).list_exports(), max_files):
+            self.load(lot)
+            loaded += len(lot.names)
+        return loaded
 
     def load(self, exports: Exports) -> None:
         """Load files that are known to be new, as one commit."""

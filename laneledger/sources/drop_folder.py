@@ -13,7 +13,7 @@ Only file names come to the calling process, out of the listing that Spark keeps
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import urlsplit
@@ -66,10 +66,10 @@ class DropFolder:
         )
         return self._load(reader).selectExpr(f"{_FILE_NAME} AS source_file")
 
-    def scan_lines(self, names: Collection[str]) -> DataFrame:
-        """`source_file`, `block` and `line` of the named files, as the text reader cuts them."""
+    def scan_lines(self, chosen: str) -> DataFrame:
+        """`source_file`, `block` and `line` of the files whose metadata meets a condition."""
         lines = self._load(self.spark.read.format("text").option("lineSep", "\n"))
-        return lines.where(_is_named(names)).selectExpr(
+        return lines.where(chosen).selectExpr(
             f"{_FILE_NAME} AS source_file", "_metadata.file_block_start AS block", "value AS line"
         )
 
@@ -95,18 +95,22 @@ class DropFolder:
 class Exports:
     """A fixed set of files in a drop folder. `names` includes the empty ones."""
 
-    def __init__(self, folder: DropFolder, names: Iterable[str], files: DataFrame) -> None:
+    def __init__(
+        self, folder: DropFolder, names: Iterable[str], listing: DataFrame, chosen: str = "true"
+    ) -> None:
         self.folder = folder
         self.names = sorted(names)
-        self._files = files
-        self._large_files_read: dict[Feed, LargeFiles] = {}
+        self._listing = listing
+        self._chosen = chosen
+        self._large_files_read: dict[Feed, LargeFiles | None] = {}
 
     def only(self, names: Iterable[str]) -> Exports:
         """The named files; the others are never opened."""
-        chosen = set(names).intersection(self.names)
-        if len(chosen) == len(self.names):
+        kept = set(names).intersection(self.names)
+        if len(kept) == len(self.names):
             return self
-        return Exports(self.folder, chosen, self._files.where(_is_named(chosen)))
+        chosen = f"{_FILE_NAME} IN ({', '.join(map(_literal, kept))})" if kept else "false"
+        return Exports(self.folder, kept, self._listing, chosen)
 
     def names_of(self, feed: Feed) -> list[str]:
         """The names of one feed's files."""
@@ -119,12 +123,13 @@ class Exports:
 
     def empty_names(self) -> list[str]:
         """The names of the files without a single byte, for which Spark's readers give no row."""
-        return sorted(set(self.names).difference(self._names_larger_than(0)))
+        empty = self.name_table().join(self.modified(), "source_file", "left_anti")
+        return [name for (name,) in empty.collect()]
 
     def modified(self) -> DataFrame:
         """When each non-empty `source_file` was last written, as `received_at`."""
         written = "cast(_metadata.file_modification_time AS timestamp_ntz) AS received_at"
-        return self._files.selectExpr(f"{_FILE_NAME} AS source_file", written)
+        return self._listing.where(self._chosen).selectExpr(f"{_FILE_NAME} AS source_file", written)
 
     def headers(self, layout: Layout) -> DataFrame:
         """`source_file` and `headings` of each of a feed's files that has a header."""
@@ -154,35 +159,32 @@ class Exports:
         return written.selectExpr(*_PER_FILE, "row_ord", without_return)
 
     def _small_files(self, layout: Layout) -> DataFrame:
-        small = f"_metadata.file_size <= {self.folder.small_file_bytes}"
-        files = self._files.where(f"{small} AND contains({_FILE_NAME}, '{layout.feed}')")
+        files = self._listing.where(self._sized(layout.feed, "<="))
         texts = files.selectExpr(f"{_FILE_NAME} AS source_file", "string(content) AS text")
         opening = rf"split(substring_index(text, '\n', {layout.header_line}), '\n')"
         return _with_headings(texts, f"get({opening}, {layout.preamble_lines})", layout)
 
     def _large_files(self, feed: Feed) -> LargeFiles | None:
-        names = [name for name in self._large_names if feed in name]
-        if names and feed not in self._large_files_read:
-            self._large_files_read[feed] = LargeFiles.from_scan(self.folder.scan_lines(names))
-        return self._large_files_read.get(feed)
-
-    @cached_property
-    def _large_names(self) -> list[str]:
-        return self._names_larger_than(self.folder.small_file_bytes)
-
-    def _names_larger_than(self, size: int) -> list[str]:
-        larger = self._files.where(f"_metadata.file_size > {size}")
-        return [name for (name,) in larger.selectExpr(_FILE_NAME).collect()]
+        if feed not in self._large_files_read:
+            large = self._sized(feed, ">")
+            listed = self._listing.where(large).selectExpr(f"{_FILE_NAME} AS source_file")
+            self._large_files_read[feed] = (
+                None
+                if listed.isEmpty()
+                else LargeFiles.from_scan(self.folder.scan_lines(large), listed)
+            )
+        return self._large_files_read[feed]
+
+    def _sized(self, feed: Feed, comparison: str) -> str:
+        """The condition for a feed's files on one side of the limit between small and large."""
+        size = f"_metadata.file_size {comparison} {self.folder.small_file_bytes}"
+        return f"{size} AND contains({_FILE_NAME}, '{feed}') AND {self._chosen}"
 
 
 def _large_headers(large: LargeFiles, layout: Layout) -> DataFrame:
     return _with_headings(large.line(layout.header_line), "line", layout).select(*_PER_FILE)
 
 
-def _is_named(names: Collection[str]) -> str:
-    return f"{_FILE_NAME} IN ({', '.join(map(_literal, names))})" if names else "false"
-
-
 def _with_headings(files: DataFrame, header: str, layout: Layout) -> DataFrame:
     """Work out once per file what its `header` line holds."""
     byte_order_mark = r"\A\x{FEFF}|" if layout.header_line == 1 else ""

@@ -22,11 +22,11 @@ class LargeFiles:
     blocks: DataFrame
 
     @classmethod
-    def from_scan(cls, scan: DataFrame) -> LargeFiles:
+    def from_scan(cls, scan: DataFrame, listed: DataFrame) -> LargeFiles:
         """Take in `source_file`, `block` (its offset) and `line`, straight from a text scan.
 
         The lines are written out because serials hold for one scan only: another scan may cut the
-        files into other blocks.
+        files into other blocks. Files that have arrived since the folder was `listed` are ignored.
         """
         lines = working_table(scan.withColumn("serial", F.monotonically_increasing_id()), "lines")
         blocks = lines.groupBy("source_file", "block").agg(
@@ -34,7 +34,8 @@ class LargeFiles:
         )
         last_line = F.sum("line_count").over(Window.partitionBy("source_file").orderBy("block"))
         shift = (last_line - F.col("last_serial")).alias("shift")
-        return cls(lines, working_table(blocks.select("source_file", "block", shift), "blocks"))
+        shifts = blocks.join(listed, "source_file").select("source_file", "block", shift)
+        return cls(lines, working_table(shifts, "blocks"))
 
     def line(self, number: int) -> DataFrame:
         """Each `source_file` that has a line of this number, with that `line`."""

@@ -49,9 +49,9 @@ class FolderWatch(StreamingJob):
 
     def _commit(self, rows: DataFrame, batch: int) -> None:
         arrived = {name for (name,) in rows.collect()}
-        exports = self._folder.list_exports()
-        unloaded = set(self.store.unloaded(exports))
-        # An empty file starts a batch but gives it no row, and must still be quarantined.
-        names = (arrived & unloaded).union(exports.only(unloaded - arrived).empty_names())
-        if names:
-            self.store.load(exports.only(names))
+        for lot in self.store.new_lots(self._folder.list_exports()):
+            # An empty file starts a batch but gives it no row, and must still be quarantined.
+            empty = lot.only(set(lot.names) - arrived).empty_names()
+            due = lot.only(arrived.union(empty))
+            if due.names:
+                self.store.load(due)

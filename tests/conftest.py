@@ -21,6 +21,8 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
+        # Lets each restarted stream reuse the code that was generated for the one before.
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("laneledger tests", settings)
     session.sparkContext.setLogLevel("ERROR")

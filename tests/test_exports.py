@@ -141,6 +141,14 @@ def test_files_are_chosen_by_exact_token_and_keep_their_exact_names(folder_with,
     assert rows_of(chosen, "source_file") == [(names[1],)]
 
 
+def test_a_file_that_arrives_after_the_listing_waits_for_the_next_one(folder_with):
+    files = folder_with({"TripTxnDetail a": f"{TRIP_HEADER}\n{TRIP}"})
+    folder_with({"TripTxnDetail b": f"{TRIP_HEADER}\n{TRIP}\nshort"})
+    records, rejects = exports.read_feed(files, Feed.TRIPS)
+    assert rows_of(records, "source_file") == [("TripTxnDetail a",)]
+    assert rejects.isEmpty()
+
+
 def test_a_large_file_is_spread_over_tasks_and_numbered_exactly(spark, tmp_path, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", 20_000)
     numbers = range(2, 6000)

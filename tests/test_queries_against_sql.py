@@ -7,6 +7,7 @@ import inspect
 import pytest
 
 from laneledger.queries.catalog import table_queries
+from laneledger.runtime import map_together
 from tests.comparison import assert_matches_sql
 
 # These are tested by brute force, by a round trip or on held-out days instead.
@@ -26,7 +27,15 @@ WITHOUT_SQL = {
 
 
 @pytest.mark.parametrize("name", [name for name in table_queries() if name not in WITHOUT_SQL])
-def test_query_gives_the_rows_of_its_sql(spark, any_dir, name):
+def test_query_gives_the_rows_of_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
     query = table_queries()[name]
     sql = getattr(inspect.getmodule(query), f"{name.upper()}_SQL")
-    assert_matches_sql(query(spark, any_dir), sql, any_dir)
+
+    def compare(folder: str) -> None:
+        try:
+            assert_matches_sql(query(spark, folder), sql, folder)
+        except Exception as failure:
+            failure.add_note(f"On the tables in {folder}")
+            raise
+
+    map_together(spark, compare, [sample_dir, awkward_dir, empty_dir])
