@@ -11,7 +11,6 @@ from collections.abc import Callable, Sequence
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from laneledger import filesystem
 from laneledger.operators.periods import Period
 from laneledger.plans.loading import FeedStore
 from laneledger.plans.month_close import close_month
@@ -75,7 +74,7 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _close(spark: SparkSession, options: argparse.Namespace) -> None:
     store = FeedStore(spark, options.store, options.rules)
-    if store.loaded_files().isEmpty():
+    if store.is_empty():
         raise FileNotFoundError(f"Nothing has been loaded into {options.store}")
     alerts = close_month(
         store.records_for(options.month),
@@ -90,8 +89,6 @@ def _close(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    if not filesystem.exists(spark, options.tables):
-        raise FileNotFoundError(f"There is no folder {options.tables}")
     query, output = table_queries()[options.name], OutputFolder(spark, options.output)
     saves_tables = "output" in inspect.signature(query).parameters
     result = query(spark, options.tables, **({"output": output.path} if saves_tables else {}))
@@ -126,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     folders = {
         "exports": "folder that holds the export files",
         "store": "folder of the typed feed tables",
-        "tables": "folder of feeds that are already Parquet tables",
+        "tables": "a store of loaded exports, or a folder of Parquet feed tables",
         "output": "folder to save the results below",
     }
 
@@ -135,9 +132,6 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         for folder in needs:
             added.add_argument(folder, help=folders[folder])
-        added.add_argument(
-            "--rules", type=_rules, default=DEFAULT_RULES, help="TOML file of rules to override"
-        )
         return added
 
     report = command("report", _report, "make the reports and alerts", "exports", "output")
@@ -147,8 +141,8 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--strict", action="store_true", help="stop instead of quarantining")
     report.add_argument("--legacy", action="store_true", help="reproduce past submissions' quirks")
 
-    command("headers", _headers, "list the header layouts that the exports come in", "exports")
-    command("load", _load, "load new exports into the typed tables", "exports", "store")
+    headers = command("headers", _headers, "list the exports' header layouts", "exports")
+    load = command("load", _load, "load new exports into the typed tables", "exports", "store")
     watch = command("watch", _watch, "load exports as they arrive", "exports", "store")
     watch.add_argument("--every", help="keep looking at this interval, such as '5 minutes'")
 
@@ -157,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
         "--support-all-dates", action="store_true", help="save support files without alerts too"
     )
 
-    query = command("query", _query, "run a ready-made query on feed tables", "tables", "output")
+    query = command("query", _query, "run one query under the default rules", "tables", "output")
     query.add_argument("name", choices=table_queries(), metavar="name", help="one of those below")
     query.add_argument("--format", choices=FORMATS, default="parquet", help="of the saved result")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
@@ -166,6 +160,10 @@ def _parser() -> argparse.ArgumentParser:
         for name, function in table_queries().items()
     )
 
+    for configurable in (report, headers, load, watch, close):
+        configurable.add_argument(
+            "--rules", type=_rules, default=DEFAULT_RULES, help="TOML file of rules to override"
+        )
     for reporting in (report, close):
         reporting.add_argument(
             "--month", type=_month, required=reporting is close, help="month to cover, as 2024-03"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from laneledger.functions.measures import share
 from laneledger.operators.periods import mark_outlier_days
-from laneledger.runtime import checkpoint
+from laneledger.runtime import checkpoint, spread_by
 
 # A normal distribution's standard deviation, in median absolute deviations.
 _DEVIATIONS_PER_MAD = 1.4826
@@ -104,7 +104,8 @@ def _every_day(lane_days: DataFrame, outlier_days: DataFrame) -> DataFrame:
     network = lane_days.groupBy("date").agg(F.sum("transactions").alias("network_transactions"))
     one_entry_per_date = network.agg(F.collect_list(F.struct("*"))).scalar()
     days = (
-        lane_days.groupBy("lane_code")
+        spread_by(lane_days, "lane_code")
+        .groupBy("lane_code")
         .agg(F.min("date").alias("since"))
         .select("*", F.inline(one_entry_per_date))
         .where(F.col("date") >= F.col("since"))

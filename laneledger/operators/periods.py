@@ -20,17 +20,24 @@ def month_dates(month: dt.date) -> Column:
     return F.sequence(F.lit(month.replace(day=1)), F.last_day(F.lit(month)))
 
 
+def is_outlier_day(outlier_days: DataFrame) -> Column:
+    """Whether a row's `date` is some `outlier_date`.
+
+    The distinct dates, which the calendar bounds, become one array. Unlike a join on the date,
+    that never moves the rows.
+    """
+    listed = outlier_days.agg(F.collect_set("outlier_date")).scalar()
+    return F.isnotnull("date") & F.array_contains(listed, F.col("date"))
+
+
 def without_outlier_days(rows: DataFrame, outlier_days: DataFrame) -> DataFrame:
-    """Drop the rows whose `date` is some `outlier_date`."""
-    return rows.join(_listed_dates(outlier_days), "date", "left_anti").select(*rows.columns)
+    """Drop the rows of outlier days."""
+    return rows.where(~is_outlier_day(outlier_days))
 
 
 def mark_outlier_days(rows: DataFrame, outlier_days: DataFrame) -> DataFrame:
-    """Add `listed`: whether the row's `date` is some `outlier_date`."""
-    listed = _listed_dates(outlier_days).withColumn("listed", F.lit(True))
-    return rows.join(listed, "date", "left").select(
-        *rows.columns, F.isnotnull("listed").alias("listed")
-    )
+    """Add `listed`: whether the row is of an outlier day."""
+    return rows.withColumn("listed", is_outlier_day(outlier_days))
 
 
 @dataclass(frozen=True)
@@ -54,7 +61,3 @@ class Period:
 
 
 ALL_DAYS = Period()
-
-
-def _listed_dates(outlier_days: DataFrame) -> DataFrame:
-    return outlier_days.select(F.col("outlier_date").alias("date")).distinct()

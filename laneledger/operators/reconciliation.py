@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from laneledger.functions.clock import time_slot
 from laneledger.functions.codes import TAG_CLASS, is_real_id
 from laneledger.functions.measures import totals
+from laneledger.operators.hot_keys import salted_left_join
 from laneledger.operators.trips import first_row_per_trip, has_accepted_code
 from laneledger.rules import DEFAULT_RULES, Rules
 
@@ -110,8 +111,7 @@ def match_trips(
 
     With time cut into slots of that length, only two of a trip's entries can decide this: its
     earliest in the transaction's slot and its latest before that slot. Each transaction thus meets
-    at most one row, however often its trip repeats, and adaptive execution splits the
-    transactions of a hot trip over several tasks.
+    at most one row, however often its trip repeats.
     """
     slot = time_slot(F.col("entry_time"), longest_trip)
     entered = trips.groupBy("trip_id", slot.alias("slot")).agg(
@@ -135,8 +135,9 @@ def match_trips(
     )
     time = F.col("trx_time")
     in_reach = (F.col("earliest") <= time) | (F.col("latest_before") >= time - longest_trip)
-    return (
-        transactions.withColumn("slot", time_slot(time, longest_trip))
-        .join(with_neighbours.select("trip_id", F.inline(reached)), ["trip_id", "slot"], "left")
-        .select(*transactions.columns, F.coalesce(in_reach, F.lit(False)).alias("matched"))
+    met = salted_left_join(
+        transactions.withColumn("slot", time_slot(time, longest_trip)),
+        with_neighbours.select("trip_id", F.inline(reached)),
+        ["trip_id", "slot"],
     )
+    return met.select(*transactions.columns, F.coalesce(in_reach, F.lit(False)).alias("matched"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from laneledger.functions.clock import hour_number, hour_start
 from laneledger.operators.periods import ALL_DAYS, Period, month_dates
-from laneledger.runtime import checkpoint
+from laneledger.runtime import checkpoint, spread_by
 
 
 def fill_days(counts: DataFrame, series: str, period: Period = ALL_DAYS) -> DataFrame:
@@ -104,7 +104,8 @@ def _series_dates(counts: DataFrame, series: str, period: Period) -> DataFrame:
         dates = counts.agg(F.sequence(F.min("date"), F.max("date"))).scalar()
     else:
         dates = month_dates(period.month)
-    return period.select(counts.select(series).distinct().withColumn("date", F.explode(dates)))
+    each_series = spread_by(counts.select(series), series).distinct()
+    return period.select(each_series.withColumn("date", F.explode(dates)))
 
 
 def _fill(calendar: DataFrame, counts: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from laneledger.sinks.outputs import OutputFolder
 from laneledger.sources.drop_folder import DropFolder, Exports
 from laneledger.sources.exports import REJECT_SCHEMA, open_feed
 from laneledger.sources.feeds import Feed, layout_of
-from laneledger.sources.tables import TABLE_NAMES
+from laneledger.sources.tables import OUTLIER_DAYS_SCHEMA, TABLE_NAMES, FeedTables
 
 MAX_FILES_PER_LOAD = 50_000
 
@@ -37,6 +37,10 @@ class FeedStore:
         self._output = OutputFolder(spark, folder)
         self._files = AppendTable(self._output, "loaded_files", "source_file string")
 
+    def is_empty(self) -> bool:
+        """Whether no load has been committed in this folder."""
+        return self._files.last_batch() is None
+
     def table(self, feed: Feed) -> DataFrame:
         """A feed's records with their `date`; a filter on it reads only those dates' files."""
         return self._records(feed).read(self._files.last_batch()).drop("batch")
@@ -86,7 +90,7 @@ class FeedStore:
 
     def new_lots(self, exports: Exports, max_files: int = MAX_FILES_PER_LOAD) -> Iterator[Exports]:
         """All the files that no load has taken yet, in lots of at most `max_files`."""
-        if self._files.last_batch() is None:
+        if self.is_empty():
             names = exports.names
         else:
             new = exports.name_table().join(self.loaded_files(), "source_file", "left_anti")
@@ -131,6 +135,30 @@ class FeedStore:
         return AppendTable(self._output, f"rejects/feed={feed}", REJECT_SCHEMA)
 
 
+class StoredTables(FeedTables):
+    """The folder of a `FeedStore` seen as feed tables, so that the ready-made queries run on it.
+
+    Tables that no export fills are looked for in the same folder. Without a list of outlier days,
+    no day is one.
+    """
+
+    def transmittals(self) -> DataFrame:
+        """The loaded transmittal rows, with dates and counts written as text again."""
+        fields = layout_of(Feed.TRANSMITTALS, DEFAULT_RULES).fields
+        texts = {field.name: F.col(field.name).cast("string") for field in fields}
+        texts["trx_date"] = F.date_format("trx_date", DEFAULT_RULES.date_format)
+        return self._typed(Feed.TRANSMITTALS).withColumns(texts)
+
+    def outlier_days(self) -> DataFrame:
+        """The list of exempt days that is kept with the store, if there is one."""
+        if OutputFolder(self.spark, self.folder).has("outlier_days.parquet"):
+            return super().outlier_days()
+        return self.spark.createDataFrame([], OUTLIER_DAYS_SCHEMA)
+
+    def _typed(self, feed: Feed) -> DataFrame:
+        return FeedStore(self.spark, self.folder).table(feed).drop("date")
+
+
 def _of_all_feeds(rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
     per_feed = [rows_of(feed).select(F.lit(feed.value).alias("feed"), "*") for feed in Feed]
     return reduce(DataFrame.unionByName, per_feed)

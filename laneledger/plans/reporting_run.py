@@ -113,6 +113,6 @@ class _Run:
         run_together(self.output.spark, [save_reports, save_sheets, save_alerts, save_rejects])
 
     def withdraw(self, feed: Feed, screened: Screened) -> None:
-        """Empty an earlier run's tables for a feed without files, lest they pass for current."""
+        """Empty an earlier run's tables for a feed without files, so none looks current."""
         if self.output.has(f"rejects/feed={feed}"):
             _Run(self.plan, self.output, self.sheet_format).publish(feed, screened)

@@ -44,7 +44,8 @@ class RevenueLedger:
         if batch and new.isEmpty():
             return False
 
-        prepared = trips.prepare_trips(trip_files.join(new, "source_file", "left_semi"), self.rules)
+        new_rows = trip_files.join(broadcast_if_small(new), "source_file", "left_semi")
+        prepared = trips.prepare_trips(new_rows, self.rules)
         added = trips.daily_revenue(trips.tally_trips(prepared)).withColumns(
             {
                 "first_revenue": F.col("revenue") if batch == 0 else F.lit(None),

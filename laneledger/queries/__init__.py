@@ -1,8 +1,8 @@
 """Ready-made queries over a folder of feed tables, under the default rules.
 
-Each takes a session and the folder (see `laneledger.sources.tables.FeedTables`) and returns a
-DataFrame. One that also saves tables takes an `output` folder, and without one uses a new folder
-in the session's shared space.
+Each takes a session and the folder, which holds Parquet tables (`sources.tables.FeedTables`) or
+loaded exports (`plans.loading.FeedStore`), and returns a DataFrame. One that also saves tables
+takes an `output` folder, and without one uses a new folder in the session's shared space.
 
 A `*_SQL` constant restates the query above it in DuckDB's SQL, over views named after the tables.
 It shares no logic with the Spark code, and the tests require both to give the same rows.

@@ -14,6 +14,7 @@ from laneledger.operators.transactions import hourly_traffic
 from laneledger.plans.support_files import save_support_files
 from laneledger.queries import transactions, transmittals, trips
 from laneledger.queries.inputs import (
+    feed_tables,
     prepared_transactions,
     prepared_trips,
     stacked,
@@ -26,7 +27,6 @@ from laneledger.runtime import map_together
 from laneledger.sinks.outputs import OutputFolder
 from laneledger.sinks.publishing import save_alerts
 from laneledger.sources.feeds import Feed
-from laneledger.sources.tables import FeedTables
 
 
 def zero_day_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ FROM pairs WHERE n = 0 AND next_n = 0 AND entries >= 2 GROUP BY series"""
 
 def exclude_outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-filled hourly trips without the outlier days, marking the hours of each outage."""
-    ordinary_days = Period(outlier_days=FeedTables(spark, data_dir).outlier_days())
+    ordinary_days = Period(outlier_days=feed_tables(spark, data_dir).outlier_days())
     kept = timeline.fill_hours(trips.trips_by_hour(spark, data_dir), "trip_def_id", ordinary_days)
     marked = timeline.mark_zero_runs(kept, "trip_def_id", "trips", DEFAULT_RULES.min_zero_run)
     return marked.select("date", "hour", "trip_def_id", "trips", "in_zero_run")
@@ -162,7 +162,7 @@ UNION ALL SELECT 'zero_cell', series, ts, ts, 1 FROM empty"""
 
 def outage_revenue_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips and revenue that each outage lost, going by the same hours of ordinary weeks."""
-    return outage_losses(trip_tallies(spark, data_dir), FeedTables(spark, data_dir).outlier_days())
+    return outage_losses(trip_tallies(spark, data_dir), feed_tables(spark, data_dir).outlier_days())
 
 
 _LOSSES = """, coalesce(sum(usual_trips), 0) AS lost_trips,

@@ -18,12 +18,11 @@ from laneledger.queries.sql_parts import (
 )
 from laneledger.rules import DEFAULT_RULES
 from laneledger.sources.feeds import Feed, layout_of
-from laneledger.sources.tables import FeedTables
 
 
 def feed_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each file reach the reports, and why the others don't."""
-    tables = FeedTables(spark, data_dir)
+    tables = inputs.feed_tables(spark, data_dir)
     return inputs.stacked(
         {
             Feed.TRANSMITTALS: completeness.transmittal_outcomes(tables.transmittals()),
@@ -59,7 +58,7 @@ SELECT *, count(*) AS row_count FROM outcomes GROUP BY ALL"""
 
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each date's rows filled up as late files came, to tell when a month can be closed."""
-    tables = FeedTables(spark, data_dir)
+    tables = inputs.feed_tables(spark, data_dir)
     return inputs.stacked(
         {
             Feed.TRIPS: completeness.arrival_curve(tables.trips(), "entry_time"),
@@ -102,7 +101,7 @@ SELECT series AS feed, date FROM ({series_dates("present")} EXCEPT SELECT * FROM
 def trip_transaction_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's tolled transactions by whether their trip exists and was accepted."""
     return reconciliation.reconcile_transactions(
-        inputs.prepared_transactions(spark, data_dir), FeedTables(spark, data_dir).trips()
+        inputs.prepared_transactions(spark, data_dir), inputs.feed_tables(spark, data_dir).trips()
     )
 
 
@@ -136,7 +135,7 @@ FROM figures GROUP BY date"""
 
 def plate_read_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each date's and direction's plate images have a read, and a confident one."""
-    reads = score_reads(FeedTables(spark, data_dir).plate_reads())
+    reads = score_reads(inputs.feed_tables(spark, data_dir).plate_reads())
     passages = inputs.prepared_transactions(spark, data_dir)
     return reconciliation.reconcile_plate_reads(passages, reads)
 
@@ -152,7 +151,7 @@ GROUP BY ALL"""
 
 def cross_file_duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that overlapping exports make the reports count again, with the excess fares."""
-    return overlaps.cross_file_duplicates(FeedTables(spark, data_dir).trips())
+    return overlaps.cross_file_duplicates(inputs.feed_tables(spark, data_dir).trips())
 
 
 CROSS_FILE_DUPLICATE_TRIPS_SQL = f"""WITH {TRIPS}
@@ -165,7 +164,7 @@ WHERE trip_id <> 0 GROUP BY trip_id, first_file HAVING files > 1"""
 
 def overlapping_export_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of trip exports that share trips, and so must be checked or reloaded together."""
-    return overlaps.overlapping_groups(FeedTables(spark, data_dir).trips())
+    return overlaps.overlapping_groups(inputs.feed_tables(spark, data_dir).trips())
 
 
 OVERLAPPING_EXPORT_GROUPS_SQL = """WITH RECURSIVE

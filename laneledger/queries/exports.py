@@ -62,7 +62,7 @@ def scan_feed(
     """One feed's files as a typed table, whatever their headers. Rejects are quarantined."""
     files = _files_of(spark, drop_folder, feed)
     _quarantine(files, OutputFolder.at(spark, output), strict, feed)
-    return exports.read_feed(files, feed).records
+    return exports.read_feed(files, feed).records.drop("received_at")
 
 
 def ingest_rejects(

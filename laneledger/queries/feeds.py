@@ -22,7 +22,7 @@ from laneledger.rules import DEFAULT_RULES
 from laneledger.runtime import map_together
 from laneledger.sinks.outputs import OutputFolder
 from laneledger.sources.feeds import Feed
-from laneledger.sources.tables import TABLE_NAMES, FeedTables
+from laneledger.sources.tables import TABLE_NAMES
 
 DEFAULT_MONTH = dt.date(2024, 3, 1)
 
@@ -31,7 +31,7 @@ _ROW = ("source_file", "row_ord")
 
 def drop_metadata_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transmittal and transaction rows that are data, with the plaza or lane that says so."""
-    tables = FeedTables(spark, data_dir)
+    tables = inputs.feed_tables(spark, data_dir)
     located = inputs.stacked(
         {
             Feed.TRANSMITTALS: tables.transmittals().selectExpr(*_ROW, "plaza AS location"),
@@ -50,7 +50,7 @@ FROM lane_transactions WHERE lane IS NOT NULL"""
 
 def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and where each trip row, transaction and plate read saw its vehicle."""
-    tables = FeedTables(spark, data_dir)
+    tables = inputs.feed_tables(spark, data_dir)
     seen = {
         Feed.TRIPS: tables.trips().select(*_ROW, "entry_time", "plaza"),
         Feed.TRANSACTIONS: tables.transactions().select(*_ROW, "trx_time", "csc_lane"),
@@ -99,7 +99,7 @@ def filter_report_month(
 
     Trips are deduplicated first, so a trip belongs to the month of its first row.
     """
-    tables, folder = FeedTables(spark, data_dir), OutputFolder.at(spark, output)
+    tables, folder = inputs.feed_tables(spark, data_dir), OutputFolder.at(spark, output)
     rows_and_dates = {
         Feed.TRANSMITTALS: (
             tables.transmittals().where(F.isnotnull("plaza")),
@@ -138,7 +138,7 @@ def month_end_report(
         inputs.trip_tallies(spark, data_dir),
         inputs.transaction_tallies(spark, data_dir),
         count_reads(inputs.scored_reads(spark, data_dir), "date", "direction"),
-        Period(month, FeedTables(spark, data_dir).outlier_days()),
+        Period(month, inputs.feed_tables(spark, data_dir).outlier_days()),
     )
     return OutputFolder.at(spark, output).save(f"month_end/month={month:%Y-%m}", sheet).read()
 
@@ -161,5 +161,5 @@ def month_close_alerts(
     spark: SparkSession, data_dir: str, month: dt.date = DEFAULT_MONTH, output: str | None = None
 ) -> DataFrame:
     """Save a month's figures and support files, and return the alerts of every check on it."""
-    period = Period(month, FeedTables(spark, data_dir).outlier_days())
+    period = Period(month, inputs.feed_tables(spark, data_dir).outlier_days())
     return close_month(inputs.feed_records(spark, data_dir), OutputFolder.at(spark, output), period)

@@ -9,14 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.operators import plate_reads, transactions, trips
+from laneledger.plans.loading import FeedStore, StoredTables
 from laneledger.sources.feeds import Feed
 from laneledger.sources.screening import screen_transmittals
 from laneledger.sources.tables import TABLE_NAMES, FeedTables
 
 
+def feed_tables(spark: SparkSession, data_dir: str) -> FeedTables:
+    """The tables of a folder, which may be plain Parquet tables or a store of loaded exports."""
+    kind = FeedTables if FeedStore(spark, data_dir).is_empty() else StoredTables
+    return kind(spark, data_dir)
+
+
 def prepared_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted trips."""
-    return trips.prepare_trips(FeedTables(spark, data_dir).trips())
+    return trips.prepare_trips(feed_tables(spark, data_dir).trips())
 
 
 def trip_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +33,7 @@ def trip_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepared_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid transactions, classified."""
-    return transactions.prepare_transactions(FeedTables(spark, data_dir).transactions())
+    return transactions.prepare_transactions(feed_tables(spark, data_dir).transactions())
 
 
 def transaction_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,17 +43,17 @@ def transaction_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eligible plate reads, scored."""
-    return plate_reads.prepare_reads(FeedTables(spark, data_dir).plate_reads())
+    return plate_reads.prepare_reads(feed_tables(spark, data_dir).plate_reads())
 
 
 def typed_transmittals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transmittal rows that have a plaza, a real date and sound counts."""
-    return screen_transmittals(FeedTables(spark, data_dir).transmittals()).records
+    return screen_transmittals(feed_tables(spark, data_dir).transmittals()).records
 
 
 def feed_records(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
     """The typed records of all four feeds."""
-    tables = FeedTables(spark, data_dir)
+    tables = feed_tables(spark, data_dir)
     return {
         Feed.TRANSMITTALS: typed_transmittals(spark, data_dir),
         Feed.TRIPS: tables.trips(),

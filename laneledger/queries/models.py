@@ -16,7 +16,6 @@ from laneledger.operators.periods import mark_outlier_days, without_outlier_days
 from laneledger.operators.plate_reads import count_reads
 from laneledger.queries import inputs
 from laneledger.queries.transactions import transactions_by_hour
-from laneledger.sources.tables import FeedTables
 
 DEFAULT_CUTOFF = dt.date(2024, 4, 1)
 
@@ -24,14 +23,14 @@ DEFAULT_CUTOFF = dt.date(2024, 4, 1)
 def outlier_day_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each direction's days of abnormal traffic, and whether they are `listed` as exempt yet."""
     found = discover_outlier_days(inputs.transaction_tallies(spark, data_dir))
-    return mark_outlier_days(found, FeedTables(spark, data_dir).outlier_days())
+    return mark_outlier_days(found, inputs.feed_tables(spark, data_dir).outlier_days())
 
 
 def hourly_volume_forecast(
     spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Each direction's expected and actual traffic for every hour of the week from `cutoff`."""
-    outlier_days = FeedTables(spark, data_dir).outlier_days()
+    outlier_days = inputs.feed_tables(spark, data_dir).outlier_days()
     return forecast_hourly_volume(transactions_by_hour(spark, data_dir), outlier_days, cutoff)
 
 
@@ -41,7 +40,7 @@ def unbuilt_transaction_model(
     """Each tolled transaction's `risk` of no trip from `cutoff` on, learned from earlier days."""
     tolled = inputs.prepared_transactions(spark, data_dir).where("tolling_hour")
     history = tolled.where(F.col("date") < cutoff)
-    outlier_days = FeedTables(spark, data_dir).outlier_days()
+    outlier_days = inputs.feed_tables(spark, data_dir).outlier_days()
     model = UnbuiltRiskModel.fit(without_outlier_days(history, outlier_days))
     scored = model.score(tolled.where(F.col("date") >= cutoff))
     return scored.select("source_file", "row_ord", (~F.col("built")).alias("unbuilt"), "risk")
@@ -51,7 +50,7 @@ def lane_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lane's days scored against its own normal, flagging those that point to a fault."""
     tallies = inputs.transaction_tallies(spark, data_dir)
     days = lane_days(tallies, inputs.scored_reads(spark, data_dir))
-    return detect_lane_anomalies(days, FeedTables(spark, data_dir).outlier_days())
+    return detect_lane_anomalies(days, inputs.feed_tables(spark, data_dir).outlier_days())
 
 
 def weak_cameras(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laneledger.operators import plate_reads
-from laneledger.queries.inputs import scored_reads
+from laneledger.queries.inputs import feed_tables, scored_reads
 from laneledger.queries.sql_parts import PLATE_READS, integer
-from laneledger.sources.tables import FeedTables
 
 
 def filter_ocr_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plate reads that the audit covers, as they were exported."""
-    reads = FeedTables(spark, data_dir).plate_reads()
+    reads = feed_tables(spark, data_dir).plate_reads()
     return reads.where(plate_reads.is_eligible()).drop("received_at")
 
 
@@ -42,7 +41,7 @@ FROM eligible WHERE date IS NOT NULL GROUP BY ALL"""
 
 def ocr_audit_with_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same share over the reads that belong to a trip, whether eligible or not."""
-    reads = FeedTables(spark, data_dir).plate_reads()
+    reads = feed_tables(spark, data_dir).plate_reads()
     return plate_reads.ocr_audit(plate_reads.prepare_trip_reads(reads))
 
 

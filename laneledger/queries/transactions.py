@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laneledger.operators import lanes, transactions
-from laneledger.queries.inputs import prepared_transactions, scored_reads, transaction_tallies
+from laneledger.queries.inputs import (
+    feed_tables,
+    prepared_transactions,
+    scored_reads,
+    transaction_tallies,
+)
 from laneledger.queries.sql_parts import PLATE_READS, TRANSACTIONS
 from laneledger.sinks.outputs import OutputFolder
 from laneledger.sinks.publishing import quarantine
 from laneledger.sources.feeds import Feed
-from laneledger.sources.tables import FeedTables
 
 _ROW = ("source_file", "row_ord", "trx_id")
 
 
 def filter_valid_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that stand for a vehicle passing a lane, as they were exported."""
-    rows = FeedTables(spark, data_dir).transactions().drop("received_at")
+    rows = feed_tables(spark, data_dir).transactions().drop("received_at")
     return transactions.valid_transactions(rows)
 
 
@@ -59,7 +63,7 @@ def prepare_transactions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The clean table of valid transactions. Those without a type or time are quarantined."""
-    rows = FeedTables(spark, data_dir).transactions()
+    rows = feed_tables(spark, data_dir).transactions()
     unusable = transactions.unusable_transactions(rows)
     quarantine(OutputFolder.at(spark, output), Feed.TRANSACTIONS, unusable)
     return transactions.prepare_transactions(rows).select(

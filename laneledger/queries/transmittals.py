@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from laneledger.operators import transmittals
 from laneledger.queries import sql_parts
-from laneledger.queries.inputs import typed_transmittals
+from laneledger.queries.inputs import feed_tables, typed_transmittals
 from laneledger.queries.sql_parts import TRANSMITTALS
 from laneledger.sinks.outputs import OutputFolder
 from laneledger.sinks.publishing import quarantine
 from laneledger.sources.feeds import Feed
 from laneledger.sources.screening import screen_transmittals, screen_unsent_counts
-from laneledger.sources.tables import FeedTables
 
 
 def normalize_transmittals(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Typed counts per transmittal row and type. Rows with a bad date or count are quarantined."""
-    records, rejects = screen_transmittals(FeedTables(spark, data_dir).transmittals())
+    records, rejects = screen_transmittals(feed_tables(spark, data_dir).transmittals())
     quarantine(OutputFolder.at(spark, output), Feed.TRANSMITTALS, rejects)
     return transmittals.counts_by_type(records)
 
@@ -40,7 +39,7 @@ def unsent_reconciliation(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Daily unsent totals per type, flagging the watched ones. Bad rows are quarantined."""
-    records, rejects = screen_unsent_counts(FeedTables(spark, data_dir).unsent_counts())
+    records, rejects = screen_unsent_counts(feed_tables(spark, data_dir).unsent_counts())
     quarantine(OutputFolder.at(spark, output), "Unsent", rejects)
     return transmittals.unsent_reconciliation(records)
 

@@ -8,17 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from laneledger.operators import trips
 from laneledger.plans.revenue_ledger import RevenueLedger, split_by_arrival
-from laneledger.queries.inputs import prepared_trips, trip_tallies
+from laneledger.queries.inputs import feed_tables, prepared_trips, trip_tallies
 from laneledger.queries.sql_parts import TRIPS
 from laneledger.sinks.outputs import OutputFolder
-from laneledger.sources.tables import FeedTables
 
 DEFAULT_FIRST_PUBLISHED = dt.date(2024, 3, 15)
 
 
 def dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's first row in each export, unchanged."""
-    return trips.first_row_per_trip(FeedTables(spark, data_dir).trips().drop("received_at"))
+    return trips.first_row_per_trip(feed_tables(spark, data_dir).trips().drop("received_at"))
 
 
 DEDUP_TRIPS_SQL = f"WITH {TRIPS} SELECT * EXCLUDE (received_at) FROM first_rows"
@@ -26,7 +25,7 @@ DEDUP_TRIPS_SQL = f"WITH {TRIPS} SELECT * EXCLUDE (received_at) FROM first_rows"
 
 def dedup_trips_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's first row over all exports, so that overlapping ones bill no trip twice."""
-    rows = FeedTables(spark, data_dir).trips().drop("received_at")
+    rows = feed_tables(spark, data_dir).trips().drop("received_at")
     return trips.first_row_per_trip(rows, across_files=True)
 
 
@@ -36,7 +35,7 @@ QUALIFY coalesce(trip_id, 0) = 0 OR source_file = min(source_file) OVER (PARTITI
 
 def filter_accepted_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billable trips as they were exported, including those that lack a time."""
-    return trips.accepted_trips(FeedTables(spark, data_dir).trips().drop("received_at"))
+    return trips.accepted_trips(feed_tables(spark, data_dir).trips().drop("received_at"))
 
 
 FILTER_ACCEPTED_TRIPS_SQL = f"{DEDUP_TRIPS_SQL} WHERE filter_type IN (0, 71, 73, 96, 98)"
@@ -127,7 +126,7 @@ def daily_revenue_upsert(
     delivery would, and count once.
     """
     ledger = RevenueLedger(spark, OutputFolder.at(spark, output).path)
-    early, late = split_by_arrival(FeedTables(spark, data_dir).trips(), first_published)
+    early, late = split_by_arrival(feed_tables(spark, data_dir).trips(), first_published)
     for delivery in (early, late, late):
         ledger.merge(delivery)
     return ledger.report()

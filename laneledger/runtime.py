@@ -23,6 +23,8 @@ T = TypeVar("T")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 500_000
 MAX_PARALLEL_JOBS = 8
+# Adaptive execution merges partitions that turn out small, but can't add any, so start high.
+CLUSTER_SHUFFLE_PARTITIONS = 8192
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -40,7 +42,14 @@ _shared_folder_lock = threading.Lock()
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. They also run on any session the caller already has."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    if not _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", CLUSTER_SHUFFLE_PARTITIONS)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager
@@ -64,7 +73,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _shared_folder_lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if not context.master.startswith("local"):
+            if not _is_local(spark):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = _own_temporary_folder()
         if context.getCheckpointDir() is None:
@@ -115,6 +124,14 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
 
 
+def spread_by(rows: DataFrame, key: str) -> DataFrame:
+    """Spread `rows` over all cores by `key`, ahead of a step that makes many rows of each.
+
+    Adaptive execution goes by the size before that step, and would give it all to one task.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def with_columns_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add columns from costly SQL expressions that later filters must not evaluate again.
 

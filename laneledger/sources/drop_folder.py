@@ -32,7 +32,11 @@ SMALL_FILE_BYTES = 16 * 1024 * 1024
 
 # Spark reports file names percent-encoded, but leaves a plus sign as it is.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-_PER_FILE = ("source_file", "headings", "width", "positions")
+_FILE_COLUMNS = (
+    f"{_FILE_NAME} AS source_file",
+    "cast(_metadata.file_modification_time AS timestamp_ntz) AS received_at",
+)
+_PER_FILE = ("source_file", "received_at", "headings", "width", "positions")
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -128,8 +132,7 @@ class Exports:
 
     def modified(self) -> DataFrame:
         """When each non-empty `source_file` was last written, as `received_at`."""
-        written = "cast(_metadata.file_modification_time AS timestamp_ntz) AS received_at"
-        return self._listing.where(self._chosen).selectExpr(f"{_FILE_NAME} AS source_file", written)
+        return self._listing.where(self._chosen).selectExpr(*_FILE_COLUMNS)
 
     def headers(self, layout: Layout) -> DataFrame:
         """`source_file` and `headings` of each of a feed's files that has a header."""
@@ -142,9 +145,9 @@ class Exports:
         """Every non-empty line of a feed's files, from the header on.
 
         Besides `source_file`, `row_ord` (the line's number, from 1) and `line`, each row carries
-        its file's `headings`, their number as `width`, and `positions`: for each of the layout's
-        fields, its place among the headings, from 0, or null if the file lacks it. Headings and
-        width are null in a file whose header is empty.
+        its file's modification time as `received_at`, its `headings`, their number as `width`, and
+        `positions`: for each of the layout's fields, its place among the headings, from 0, or null
+        if the file lacks it. Headings and width are null in a file whose header is empty.
         """
         lines = (
             self._small_files(layout)
@@ -160,14 +163,14 @@ class Exports:
 
     def _small_files(self, layout: Layout) -> DataFrame:
         files = self._listing.where(self._sized(layout.feed, "<="))
-        texts = files.selectExpr(f"{_FILE_NAME} AS source_file", "string(content) AS text")
+        texts = files.selectExpr(*_FILE_COLUMNS, "string(content) AS text")
         opening = rf"split(substring_index(text, '\n', {layout.header_line}), '\n')"
         return _with_headings(texts, f"get({opening}, {layout.preamble_lines})", layout)
 
     def _large_files(self, feed: Feed) -> LargeFiles | None:
         if feed not in self._large_files_read:
             large = self._sized(feed, ">")
-            listed = self._listing.where(large).selectExpr(f"{_FILE_NAME} AS source_file")
+            listed = self._listing.where(large).selectExpr(*_FILE_COLUMNS)
             self._large_files_read[feed] = (
                 None
                 if listed.isEmpty()

@@ -22,7 +22,7 @@ BAD_WIDTH = "width"
 REJECT_SCHEMA = "source_file string, row_ord bigint, reason string, field string, line string"
 
 _HEADER_LINE = "header_line"
-_LINE_COLUMNS = ("source_file", "row_ord", "line", "fits_header")
+_ORIGIN = ("source_file", "row_ord", "received_at")
 _IS_REJECTED = f"outcome IN ('{BAD_WIDTH}', '{BAD_TIME}', '{BAD_NUMBER}')"
 
 
@@ -90,7 +90,7 @@ def read_every_heading(exports: Exports, feed: Feed, rules: Rules = DEFAULT_RULE
     if layout.bands:
         raise ValueError(f"{feed} headings repeat in every band; use read_cells")
     seen = exports.headers(layout).select(F.explode("headings").alias("heading")).distinct()
-    headings = name_labels(seen.orderBy("heading"), taken=_LINE_COLUMNS)
+    headings = name_labels(seen.orderBy("heading"), taken=(*_ORIGIN, "line", "fits_header"))
     layout = replace(layout, fields=tuple(Field(*named) for named in headings.items()))
     is_data = F.col("fits_header") & (F.col("row_ord") > layout.header_line)
     return _texts(exports, layout).where(is_data).select("source_file", "row_ord", *headings)
@@ -126,7 +126,7 @@ def _texts(exports: Exports, layout: Layout) -> DataFrame:
     return (
         _lines(exports, layout)
         .selectExpr("*", f"{split_fields('line')} AS cells")
-        .selectExpr("source_file", "row_ord", "line", "size(cells) = width AS fits_header", *cells)
+        .selectExpr(*_ORIGIN, "line", "size(cells) = width AS fits_header", *cells)
     )
 
 
@@ -139,7 +139,7 @@ def _cell(field: Field, index: int) -> str:
 
 def _parse(exports: Exports, layout: Layout, rules: Rules) -> DataFrame:
     """The rows of `_texts`, typed and with an `outcome`; only rejected ones keep their `line`."""
-    columns = ["source_file", "row_ord", *[field.name for field in layout.fields]]
+    columns = [*_ORIGIN, *[field.name for field in layout.fields]]
     outcome = f"""CASE
         WHEN row_ord = {layout.header_line} THEN '{_HEADER_LINE}'
         WHEN NOT fits_header THEN '{BAD_WIDTH}'

@@ -79,7 +79,7 @@ class Layout:
     def schema(self) -> str:
         """The schema of the feed's typed table."""
         columns = ", ".join(f"{field.name} {field.kind.data_type}" for field in self.fields)
-        return f"source_file string, row_ord bigint, {columns}"
+        return f"source_file string, row_ord bigint, received_at timestamp_ntz, {columns}"
 
 
 TRIP_FIELDS = (

@@ -34,18 +34,18 @@ class LargeFiles:
         )
         last_line = F.sum("line_count").over(Window.partitionBy("source_file").orderBy("block"))
         shift = (last_line - F.col("last_serial")).alias("shift")
-        shifts = blocks.join(listed, "source_file").select("source_file", "block", shift)
+        shifts = blocks.join(listed, "source_file").select(*listed.columns, "block", shift)
         return cls(lines, working_table(shifts, "blocks"))
 
     def line(self, number: int) -> DataFrame:
-        """Each `source_file` that has a line of this number, with that `line`."""
-        numbered = self._numbered(self.blocks)
-        return numbered.where(F.col("row_ord") == number).select("source_file", "line")
+        """Each file's `line` of this number, with the columns that the file was listed with."""
+        return self._numbered(self.blocks).where(F.col("row_ord") == number)
 
     def numbered(self, per_file: DataFrame) -> DataFrame:
         """Every line with its number from 1 as `row_ord`, and with its file's row of `per_file`."""
         # Going through the blocks keeps a huge file from being one key of the join with its lines.
-        return self._numbered(working_table(self.blocks.join(per_file, "source_file"), "blocks"))
+        blocks = self.blocks.select("source_file", "block", "shift").join(per_file, "source_file")
+        return self._numbered(working_table(blocks, "blocks"))
 
     def _numbered(self, blocks: DataFrame) -> DataFrame:
         placed = self.lines.join(blocks, ["source_file", "block"])

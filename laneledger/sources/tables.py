@@ -17,6 +17,7 @@ TABLE_NAMES = {
     Feed.TRANSACTIONS: "lane_transactions",
     Feed.PLATE_READS: "ocr_reads",
 }
+OUTLIER_DAYS_SCHEMA = "outlier_date date, reason string"
 
 
 @dataclass(frozen=True)
@@ -52,16 +53,18 @@ class FeedTables:
 
     def outlier_days(self) -> DataFrame:
         """The hand-kept list of days exempt from calculations."""
-        return self.table("outlier_days", "outlier_date date, reason string")
+        return self.table("outlier_days", OUTLIER_DAYS_SCHEMA)
 
     def table(self, name: str, schema: str | None = None) -> DataFrame:
         """Any table of the folder. A declared schema saves Spark the job of inferring it."""
+        path = f"{self.folder}/{name}.parquet"
+        if not filesystem.exists(self.spark, path):
+            raise FileNotFoundError(f"There is no table {path}")
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(filesystem.literal_path(f"{self.folder}/{name}.parquet"))
+        return reader.parquet(filesystem.literal_path(path))
 
     def _typed(self, feed: Feed) -> DataFrame:
-        schema = f"{layout_of(feed, DEFAULT_RULES).schema}, received_at timestamp_ntz"
-        return self.table(TABLE_NAMES[feed], schema)
+        return self.table(TABLE_NAMES[feed], layout_of(feed, DEFAULT_RULES).schema)
 
 
 def watch_deliveries(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

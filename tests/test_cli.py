@@ -58,6 +58,7 @@ def test_missing_or_unreadable_input_ends_with_a_message(folder, tmp_path, capsy
     for arguments, message in [
         (["report", nowhere, output], "There is no folder"),
         (["report", folder, output, "--strict"], "Transmittal_1.csv"),
+        (["query", nowhere, output, "daily_revenue"], "There is no table"),
         (["close", nowhere, output, "--month", "2024-01"], "Nothing has been loaded"),
     ]:
         assert main(arguments) == 1

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from laneledger import runtime
 from laneledger.operators.reconciliation import match_trips
+from laneledger.operators.timeline import fill_days
 from laneledger.queries import alerts, audits, plate_reads, transactions, transmittals, trips
 from laneledger.sources.drop_folder import DropFolder
 from laneledger.sources.exports import read_feed
@@ -57,11 +58,19 @@ def test_repeated_trips_are_dropped_before_the_shuffle(spark, awkward_dir):
     assert "WindowGroupLimit" in after
 
 
+def test_calendars_of_many_series_are_spread_over_the_cores(spark):
+    counts = spark.range(0, 500, 1, 1).selectExpr(
+        "id AS series", "date_add(date'2024-01-01', int(id % 30)) AS date", "1 AS trips"
+    )
+    tasks = fill_days(counts, "series").selectExpr("spark_partition_id()").distinct()
+    assert tasks.count() > spark.sparkContext.defaultParallelism / 2
+
+
 def test_small_exports_are_parsed_once_and_without_a_shuffle(spark, tmp_path):
     files = DropFolder(spark, write_files(tmp_path, all_feeds())).list_exports()
     plan = final_plan(read_feed(files, Feed.TRIPS).records.where("fare > 0 AND plaza != ''"))
     assert "Exchange" not in plan
-    assert plan.count("split(line#") == plan.count("as timestamp_ntz)") == 1
+    assert plan.count("split(line#") == plan.count("RLIKE(entry_time#") == 1
 
 
 @pytest.fixture
@@ -71,24 +80,31 @@ def small_skew_limits(set_conf):
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
 
 
-def hot_trip_plan(numbers: DataFrame) -> str:
+def busiest_task_share(numbers: DataFrame) -> float:
+    """Match transactions of which nearly all name one trip, and measure how they were divided."""
     time = "timestamp_ntz'2024-01-01 06:00:00' + make_dt_interval(0, 0, 0, id / 100)"
     passages = numbers.selectExpr("id", "if(id < 500, id, 7) AS trip_id", f"{time} AS trx_time")
-    return final_plan(match_trips(passages, passages.withColumnRenamed("trx_time", "entry_time")))
+    entries = passages.selectExpr("int(trip_id) AS trip_id", "trx_time AS entry_time")
+    tasks = match_trips(passages, entries).selectExpr("spark_partition_id() AS task", "matched")
+    counts = [row["count"] for row in tasks.where("matched").groupBy("task").count().collect()]
+    assert sum(counts) == numbers.count()
+    return max(counts) / sum(counts)
 
 
-def test_a_hot_trip_is_split_over_tasks_also_within_a_stream(spark, tmp_path, small_skew_limits):
+def test_a_hot_trip_is_split_over_tasks_also_within_a_stream(spark, tmp_path, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.adaptive.enabled", False)
     numbers = spark.range(0, 60_000, 1, 8)
-    plans = [hot_trip_plan(numbers)]
+    shares = [busiest_task_share(numbers)]
 
-    class RecordsItsPlan(StreamingJob):
+    class MeasuresItsBatch(StreamingJob):
         def _commit(self, rows, batch):
-            plans.append(hot_trip_plan(rows))
+            shares.append(busiest_task_share(rows))
 
     numbers.write.parquet(str(tmp_path / "input"))
     stream = watch_deliveries(spark, str(tmp_path / "input"), numbers.schema)
-    RecordsItsPlan(spark, str(tmp_path / "job"))._start(stream).awaitTermination()
-    assert ["skew=true" in plan for plan in plans] == [True, True]
+    MeasuresItsBatch(spark, str(tmp_path / "job"))._start(stream).awaitTermination()
+    assert [share < 1 / 3 for share in shares] == [True, True]
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, small_skew_limits):

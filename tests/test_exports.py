@@ -63,7 +63,8 @@ def test_column_order_quoting_and_line_ends_do_not_matter(folder_with):
         }
     )
     records, rejects = exports.read_feed(files, Feed.TRIPS)
-    assert rows_of(records) == [
+    assert rows_of(records, "source_file", "received_at") == rows_of(files.modified())
+    assert rows_of(records.drop("received_at")) == [
         ("a TripTxnDetail.csv", 2, *TRIP_VALUES),
         ("b TripTxnDetail.txt", 3, *TRIP_VALUES),
         ("c TripTxnDetail", 2, *TRIP_VALUES),

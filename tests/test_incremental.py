@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from laneledger.operators import trips
 from laneledger.plans.loading import FeedStore
 from laneledger.plans.revenue_ledger import RevenueLedger
+from laneledger.queries.catalog import table_queries
 from laneledger.rules import Rules
 from laneledger.sinks.incremental import SnapshotTable
 from laneledger.sinks.outputs import OutputFolder
@@ -21,6 +23,7 @@ from tests.builders import (
     TRIP_HEADER,
     all_feeds,
     at,
+    outlier_list,
     read_file,
     rows_of,
     trip_rows,
@@ -71,6 +74,23 @@ def test_a_stopped_load_is_invisible_and_leaves_nothing_behind(spark, tmp_path,
     assert rows_of(store.rows_per_file().drop("feed")) == [("OCR", 0, 1), ("TripTxnDetail", 1, 1)]
 
 
+def test_ready_made_queries_run_on_a_store(spark, tmp_path, set_conf):
+    set_conf("spark.sql.session.timeZone", "UTC")
+    folder, store = write_files(tmp_path / "drop", all_feeds()), str(tmp_path / "store")
+    for name in all_feeds():
+        os.utime(tmp_path / "drop" / name, (0, at("01:00", D3).replace(tzinfo=dt.UTC).timestamp()))
+    FeedStore(spark, store).load_new_files(folder)
+
+    def ask(name, *columns):
+        return rows_of(table_queries()[name](spark, store), *columns)
+
+    assert ask("transmittal_trip_reconciliation") == [(D1, 2, 1205, 30, 0, -1203)]
+    assert ask("late_arrival_audit", "days_late", "row_count") == [(2, 2), (2, 3), (2, 3)]
+    assert ask("exclude_outlier_days", "hour") == [(6,), (9,)]
+    outlier_list(spark, D1).write.parquet(f"{store}/outlier_days.parquet")
+    assert ask("exclude_outlier_days") == []
+
+
 def test_a_months_records_keep_the_first_rows_that_decide_its_trips(spark, tmp_path):
     texts = {
         "TripTxnDetail_1": trip_file("12/01/2023 10:00:00"),
