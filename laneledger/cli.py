@@ -7,15 +7,16 @@ import datetime as dt
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from laneledger.operators.periods import Period
-from laneledger.plans.loading import FeedStore
+from laneledger.plans.loading import FeedStore, StoredTables
 from laneledger.plans.month_close import close_month
 from laneledger.plans.reporting_run import run_reports
-from laneledger.queries.catalog import table_queries
+from laneledger.queries.catalog import read_settings, settings_of, table_queries
 from laneledger.rules import DEFAULT_RULES, Rules
 from laneledger.runtime import build_session
 from laneledger.sinks.outputs import FORMATS, OutputFolder
@@ -27,12 +28,18 @@ from laneledger.streaming.folder_watch import FolderWatch
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if input is missing, or unreadable in a strict run."""
-    options = _parser().parse_args(arguments)
+    """Run one command. The exit status is 1 if its input can't be read or its output is taken."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "query":
+        try:
+            options.settings = read_settings(table_queries()[options.name], options.settings)
+        except ValueError as error:
+            parser.error(str(error))
     spark = SparkSession.getActiveSession() or build_session(f"laneledger {options.command}")
     try:
         options.run(spark, options)
-    except (FileNotFoundError, UnreadableExportError) as error:
+    except (FileNotFoundError, FileExistsError, UnreadableExportError) as error:
         print(f"laneledger: {error}", file=sys.stderr)
         return 1
     return 0
@@ -45,7 +52,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
         options.output,
         options.rules,
         feeds=list(dict.fromkeys(options.feed or Feed)),
-        period=_period(spark, options),
+        period=Period(options.month, _outlier_days(spark, options)),
         legacy=options.legacy,
         strict=options.strict,
         sheet_format=options.sheets,
@@ -76,10 +83,11 @@ def _close(spark: SparkSession, options: argparse.Namespace) -> None:
     store = FeedStore(spark, options.store, options.rules)
     if store.is_empty():
         raise FileNotFoundError(f"Nothing has been loaded into {options.store}")
+    listed = StoredTables(spark, options.store).outlier_days().select("outlier_date")
     alerts = close_month(
         store.records_for(options.month),
         OutputFolder(spark, options.output),
-        _period(spark, options),
+        Period(options.month, listed.union(_outlier_days(spark, options))),
         options.rules,
         sheet_format=options.sheets,
         support_all_dates=options.support_all_dates,
@@ -90,17 +98,16 @@ def _close(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query, output = table_queries()[options.name], OutputFolder(spark, options.output)
-    saves_tables = "output" in inspect.signature(query).parameters
-    result = query(spark, options.tables, **({"output": output.path} if saves_tables else {}))
+    if "output" in inspect.signature(query).parameters:
+        query = partial(query, output=output.path)
+    result = query(spark, options.tables, **options.settings)
     saved = output.save(f"results/{options.name}", result, file_format=options.format)
     print(f"{saved.path}: {saved.read().count()} rows")
 
 
-def _period(spark: SparkSession, options: argparse.Namespace) -> Period:
-    if not options.outlier_day:
-        return Period(options.month)
-    outlier_days = spark.createDataFrame(pa.table({"outlier_date": options.outlier_day}))
-    return Period(options.month, outlier_days)
+def _outlier_days(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    days = pa.array(options.outlier_day or [], pa.date32())
+    return spark.createDataFrame(pa.table({"outlier_date": days}))
 
 
 def _month(text: str) -> dt.date:
@@ -117,6 +124,11 @@ def _rules(path: str) -> Rules:
         raise argparse.ArgumentTypeError(str(error)) from None
 
 
+def _describe(query: Callable) -> str:
+    settings = "".join(f" [{name}={value}]" for name, value in settings_of(query).items())
+    return f"{query.__name__}{settings}\n    {inspect.getdoc(query).splitlines()[0]}"
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="laneledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -154,11 +166,16 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "run one query under the default rules", "tables", "output")
     query.add_argument("name", choices=table_queries(), metavar="name", help="one of those below")
     query.add_argument("--format", choices=FORMATS, default="parquet", help="of the saved result")
-    query.formatter_class = argparse.RawDescriptionHelpFormatter
-    query.epilog = "\n".join(
-        f"{name}\n    {inspect.getdoc(function).splitlines()[0]}"
-        for name, function in table_queries().items()
+    query.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        dest="settings",
+        metavar="NAME=VALUE",
+        help="change one of the settings shown beside the query; repeatable",
     )
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(map(_describe, table_queries().values()))
 
     for configurable in (report, headers, load, watch, close):
         configurable.add_argument(

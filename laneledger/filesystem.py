@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,13 @@ def full_uri(spark: SparkSession, path: str) -> str:
 
 def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The last name of every path below `folder` that matches the glob `pattern`."""
-    filesystem, path = _resolve(spark, f"{literal_path(folder)}/{pattern}")
-    return [status.getPath().getName() for status in filesystem.globStatus(path) or ()]
+    return [status.getPath().getName() for status in _matches(spark, folder, pattern)]
+
+
+def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether everything directly in `folder`, if it exists, matches the glob `pattern`."""
+    entries = len(_matches(spark, folder, "*"))
+    return entries == 0 or entries == len(_matches(spark, folder, pattern))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -49,6 +55,12 @@ def listed_paths(source: DataFrame) -> list[str]:
     return [unquote(urlsplit(uri).path) for uri in uris.mkString("\n").split("\n") if uri]
 
 
-def _resolve(spark: SparkSession, path: str):
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    filesystem, path = _resolve(spark, f"{literal_path(folder)}/{pattern}")
+    return filesystem.globStatus(path) or ()
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop `FileSystem` and `Path` for `path`."""
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
     return resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), resolved

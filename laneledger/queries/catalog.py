@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +22,13 @@ from laneledger.queries import (
 
 _MODULES = (transmittals, trips, transactions, plate_reads, feeds, sheets, alerts, audits, models)
 
+_READERS = {
+    dt.date: lambda text: dt.date.fromisoformat(f"{text}-01" if text.count("-") == 1 else text),
+    bool: lambda text: bool(["false", "true"].index(text.lower())),
+    int: int,
+    float: float,
+}
+
 
 def table_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that the query modules define, in the order in which they do."""
@@ -30,3 +38,21 @@ def table_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, value in vars(module).items()
         if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def settings_of(query: Callable[..., DataFrame]) -> dict[str, object]:
+    """The parameters that change what a query computes, such as its month, with their defaults."""
+    parameters = inspect.signature(query).parameters.values()
+    return {p.name: p.default for p in parameters if type(p.default) in _READERS}
+
+
+def read_settings(query: Callable[..., DataFrame], written: Iterable[str]) -> dict[str, object]:
+    """A query's arguments from `name=value` texts. A month stands for its first day."""
+    defaults, settings = settings_of(query), {}
+    for setting in written:
+        name, _, text = setting.partition("=")
+        try:
+            settings[name] = _READERS[type(defaults[name])](text)
+        except (KeyError, ValueError):
+            raise ValueError(f"{query.__name__} doesn't take {setting!r}") from None
+    return settings

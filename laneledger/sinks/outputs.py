@@ -20,6 +20,7 @@ _FORMAT_OPTIONS = {
     },
 }
 FORMATS = tuple(_FORMAT_OPTIONS)
+_TABLE_FILES = "{part-*,date=*,_*,.*}"
 
 
 @dataclass(frozen=True)
@@ -57,8 +58,13 @@ class OutputFolder:
     def save(
         self, name: str, rows: DataFrame, by_date: bool = False, file_format: str = "parquet"
     ) -> SavedTable:
-        """Write `rows` as the table `name`, in a folder per date if `by_date`."""
+        """Write `rows` as the table `name`, in a folder per date if `by_date`.
+
+        An earlier table of that name is replaced, but never a folder that holds anything else.
+        """
         table = SavedTable(self.spark, f"{self.path}/{name}", rows.schema, file_format)
+        if not filesystem.holds_only(self.spark, table.path, _TABLE_FILES):
+            raise FileExistsError(f"{table.path} holds files that no earlier run wrote")
         writer = dated_writer(rows) if by_date else rows.write
         writer.options(partitionOverwriteMode="static", **_FORMAT_OPTIONS[file_format]).save(
             table.path, file_format, mode="overwrite"

@@ -7,7 +7,7 @@ import pytest
 from laneledger.cli import main
 from laneledger.queries.transmittals import UNSENT_RECONCILIATION_SQL
 from laneledger.rules import Rules
-from tests.builders import all_feeds, rows_of, write_files
+from tests.builders import D3, all_feeds, outlier_list, rows_of, write_files
 from tests.comparison import assert_matches_sql
 
 
@@ -30,8 +30,9 @@ def test_loaded_exports_can_be_closed_by_month(spark, folder, tmp_path, capsys):
     assert main(["watch", folder, store]) == main(["load", folder, store]) == 0
     assert "0 new files" in capsys.readouterr().out
 
+    outlier_list(spark, D3).write.parquet(f"{store}/outlier_days.parquet")
     assert main(["close", store, output, "--month", "2024-01", "--outlier-day", "2024-01-02"]) == 0
-    assert "OCR: 29 missing_date alerts" in capsys.readouterr().out
+    assert "OCR: 28 missing_date alerts" in capsys.readouterr().out
     summary = spark.read.parquet(f"{output}/2024-01/summary")
     assert rows_of(summary)[0] == ("ALL", 2, 5.5, 4, 2, 0.5, 0.5, 0.5)
 
@@ -47,6 +48,16 @@ def test_any_ready_made_query_can_be_run_by_name(spark, awkward_dir, tmp_path, c
     assert "lane_silence_gaps\n    Each time that a single lane" in capsys.readouterr().out
 
 
+def test_a_querys_settings_can_be_changed(spark, awkward_dir, tmp_path, capsys):
+    command = ["query", awkward_dir, str(tmp_path), "month_end_report", "--set"]
+    assert main([*command, "month=2024-02"]) == 0
+    assert [path.name for path in (tmp_path / "month_end").iterdir()] == ["month=2024-02"]
+    for mistaken in ("month=soon", "floor=0.5"):
+        with pytest.raises(SystemExit):
+            main([*command, mistaken])
+        assert f"doesn't take '{mistaken}'" in capsys.readouterr().err
+
+
 def test_headers_are_listed(folder, tmp_path, capsys):
     write_files(tmp_path / "drop", {"TripTxnDetail_2": "Trip ID,Entry Time,Plaza,Fare,St,AG"})
     assert main(["headers", folder]) == 0

@@ -17,7 +17,7 @@ from laneledger.sources.exports import read_feed
 from laneledger.sources.feeds import Feed
 from laneledger.sources.tables import watch_deliveries
 from laneledger.streaming.job import StreamingJob
-from tests.builders import all_feeds, write_files
+from tests.builders import all_feeds, rows_of, write_files
 
 
 def final_plan(result: DataFrame) -> str:
@@ -114,6 +114,18 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, small_skew_limits):
     assert "skew=true" in final_plan(rows.join(runtime.broadcast_if_small(lookup, 999), "id"))
 
 
+@pytest.mark.parametrize("query", [alerts.zero_run_alerts, audits.overlapping_export_groups])
+def test_a_result_outlives_everything_that_the_executors_hold(spark, awkward_dir, query):
+    result = query(spark, awkward_dir)
+    before = rows_of(result)
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached_id in context.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached_id, True)
+    assert rows_of(result) == before != []
+
+
 def cluster_session(settings: dict[str, str], chosen: list[str]) -> SimpleNamespace:
     """A stand-in for a session on a cluster, which notes the checkpoint folders that get set."""
     context = SimpleNamespace(

@@ -81,6 +81,18 @@ def test_absent_headings_and_empty_fields_are_null_and_text_is_untrimmed(folder_
     ]
 
 
+def test_bytes_that_are_not_utf8_spoil_only_their_own_characters(folder_with, tmp_path):
+    folder_with({})
+    text = "Trip ID,Pmnt Type,Fare\r\n1,Crédit,2.00\r\n2,Péagé,1.00\r\n"
+    (tmp_path / "drop [new]" / "TripTxnDetail").write_bytes(text.encode("latin-1"))
+    records = exports.read_feed(folder_with({}), Feed.TRIPS).records
+    unknown = "\N{REPLACEMENT CHARACTER}"
+    assert rows_of(records, "payment_type", "fare") == [
+        (f"Cr{unknown}dit", 2),
+        (f"P{unknown}ag{unknown}", 1),
+    ]
+
+
 def test_each_bad_line_is_rejected_for_its_first_fault(folder_with):
     lines = [
         "1,01/01/2024 06:00:00,1,NB01,AVI,2,7,",

@@ -59,6 +59,14 @@ def test_a_stopped_run_is_made_whole_by_running_it_again(spark, tmp_path):
     assert not list(output.rglob("_temporary"))
 
 
+def test_someone_elses_files_are_never_overwritten(spark, tmp_path):
+    theirs = tmp_path / "out" / "reports" / "ocr_audit"
+    write_files(theirs, {"signed off.txt": "approved"})
+    with pytest.raises(FileExistsError, match="ocr_audit"):
+        queries.ocr_report_job(spark, write_files(tmp_path / "in", all_feeds()), f"{tmp_path}/out")
+    assert [path.name for path in theirs.iterdir()] == ["signed off.txt"]
+
+
 def test_alerts_and_rejects_are_tables_apart_from_the_reports(spark, tmp_path):
     output = tmp_path / "out"
     run_reports(spark, write_files(tmp_path / "drop", all_feeds()), str(output), MORNING)
