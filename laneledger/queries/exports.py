@@ -48,7 +48,8 @@ def scan_transmittals(
 ) -> DataFrame:
     """Every cell of the transmittal files, named by band and heading. Rejects are quarantined."""
     files = _files_of(spark, drop_folder, Feed.TRANSMITTALS)
-    _quarantine(files, OutputFolder.at(spark, output), strict, Feed.TRANSMITTALS)
+    rejects = exports.read_feed(files, Feed.TRANSMITTALS).rejects
+    _quarantine(OutputFolder.at(spark, output), Feed.TRANSMITTALS, rejects, strict)
     return exports.read_cells(files, Feed.TRANSMITTALS)
 
 
@@ -60,9 +61,9 @@ def scan_feed(
     strict: bool = False,
 ) -> DataFrame:
     """One feed's files as a typed table, whatever their headers. Rejects are quarantined."""
-    files = _files_of(spark, drop_folder, feed)
-    _quarantine(files, OutputFolder.at(spark, output), strict, feed)
-    return exports.read_feed(files, feed).records.drop("received_at")
+    records, rejects = exports.parse_feed_once(_files_of(spark, drop_folder, feed), feed)
+    _quarantine(OutputFolder.at(spark, output), feed, rejects, strict)
+    return records.drop("received_at")
 
 
 def ingest_rejects(
@@ -72,8 +73,8 @@ def ingest_rejects(
     files, folder = DropFolder(spark, drop_folder).list_exports(), OutputFolder.at(spark, output)
 
     def quarantined(feed: Feed) -> DataFrame:
-        rejects = _quarantine(files, folder, strict, feed).read()
-        return rejects.select(F.lit(feed.value).alias("feed"), "*").drop("field")
+        saved = _quarantine(folder, feed, exports.read_feed(files, feed).rejects, strict)
+        return saved.read().select(F.lit(feed.value).alias("feed"), "*").drop("field")
 
     return reduce(DataFrame.unionByName, map_together(spark, quarantined, Feed).values())
 
@@ -138,8 +139,7 @@ def _files_of(spark: SparkSession, drop_folder: str, feed: Feed) -> Exports:
     return DropFolder(spark, drop_folder, [feed]).list_exports()
 
 
-def _quarantine(files: Exports, output: OutputFolder, strict: bool, feed: Feed) -> SavedTable:
-    rejects = exports.read_feed(files, feed).rejects
+def _quarantine(output: OutputFolder, feed: Feed, rejects: DataFrame, strict: bool) -> SavedTable:
     saved = quarantine(output, feed, rejects)
     if strict:
         exports.require_no_rejects(saved.read())

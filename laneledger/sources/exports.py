@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from laneledger.functions.naming import name_labels
 from laneledger.functions.parsing import split_fields
 from laneledger.rules import DEFAULT_RULES, Rules
-from laneledger.runtime import cached, with_columns_once
+from laneledger.runtime import cached, with_columns_once, working_table
 from laneledger.sources.drop_folder import Exports
 from laneledger.sources.feeds import Feed, Field, Layout, layout_of
 from laneledger.sources.screening import BAD_NUMBER, BAD_TIME, RECORD, Screened, screen
@@ -53,6 +53,12 @@ def open_feed(exports: Exports, feed: Feed, rules: Rules = DEFAULT_RULES) -> Ite
         yield _split(parsed, exports, layout)
 
 
+def parse_feed_once(exports: Exports, feed: Feed, rules: Rules = DEFAULT_RULES) -> Screened:
+    """`read_feed`, parsed once into a working table, for results that outlast the calling job."""
+    layout = layout_of(feed, rules)
+    return _split(working_table(_parse(exports, layout, rules), "parsed"), exports, layout)
+
+
 def read_cells(exports: Exports, feed: Feed, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every `cell` of a feed's files as text, with its `field_no` from 0 and its `column_name`.
 
