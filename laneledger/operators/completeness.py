@@ -25,7 +25,7 @@ def trip_outcomes(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each file's `row_count` per `outcome`: a repeat, not billable, without a time, or kept."""
     per_trip = trips.groupBy("trip_id", "source_file").agg(
         F.count("*").alias("rows"),
-        F.min_by(has_accepted_code(rules), "row_ord").alias("billable"),
+        F.min_by(has_accepted_code(rules.for_separate_files()), "row_ord").alias("billable"),
         F.min_by(F.isnotnull("entry_time"), "row_ord").alias("timed"),
     )
     billable, timed = F.col("billable"), F.col("timed")

@@ -22,7 +22,8 @@ def outage_losses(
     """
     defined = trip_tallies.where(F.isnotnull("trip_def_id"))
     hourly = trips.roll_up(defined, "date", "hour", "trip_def_id").drop("highest_fare")
-    hours = mark_outlier_days(timeline.fill_hours(hourly, "trip_def_id"), outlier_days)
+    filled = timeline.fill_hours(hourly, "trip_def_id", hours=rules.trip_hours)
+    hours = mark_outlier_days(filled, outlier_days)
 
     is_peer = (F.col("trips") > 0) & ~F.col("listed")
     same_hour_of_week = Window.partitionBy("trip_def_id", F.weekday("date"), "hour")

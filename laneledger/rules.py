@@ -109,9 +109,9 @@ class Rules:
         return (*self.directions, NO_DIRECTION)
 
     def for_separate_files(self) -> Rules:
-        """These rules, checked for a job that never sees all trip files together."""
+        """These rules, checked for a job that treats each trip file on its own."""
         if self.dedup_across_files:
-            raise ValueError("An incremental job can't deduplicate trips across files")
+            raise ValueError("This job works file by file, so it can't deduplicate across files")
         return self
 
     @classmethod

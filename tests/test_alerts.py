@@ -122,6 +122,13 @@ def test_an_outage_loses_the_mean_of_its_ordinary_peers(spark):
     assert rows_of(losses) == [("101", at("06:00"), 2, 2.5, 2.5)]
 
 
+def test_losses_are_estimated_for_the_same_hours_that_alert(spark):
+    rules = Rules(trip_hours=(4, 5, 6))
+    tallies = trips.tally_trips(trips.prepare_trips(trip_rows(spark, {})))
+    losses = outages.outage_losses(tallies, outlier_list(spark), rules)
+    assert rows_of(losses) == [("101", at("04:00"), 2, 0.0, 0.0)]
+
+
 def test_silence_is_measured_on_the_wall_clock_to_the_microsecond(spark):
     clocks = ["00:30", "02:30", "02:30", "04:29:59.999999", "06:30:00.999998"]
     rows = transaction_rows(spark, *[{"trx_time": at(clock, CLOCK_CHANGE)} for clock in clocks])
