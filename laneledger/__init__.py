@@ -1,5 +1,12 @@
 """Toll-road reporting, auditing and outage detection on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from laneledger.rules import DEFAULT_RULES, Rules
 
 __all__ = ["DEFAULT_RULES", "Rules"]
+
+# Code that runs in tasks travels with them, so executors needn't have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,25 +6,51 @@ passes grows with the logarithm of a component's size, and the links never grow
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.runtime import checkpoint
 
+# A task merges this many Arrow batches of links at a time, which bounds its memory.
+BATCHES_PER_MERGE = 100
+
 
 def component_roots(links: DataFrame) -> DataFrame:
     """For each linked `node` but the smallest of its component, that smallest node as `lower`.
 
-    `links` has two text columns, `node` and `lower`, with `lower` the smaller of the two.
+    `links` has two columns of one type, `node` and `lower`, with `lower` the smaller of the two.
     """
+    schema = links.select("node", "lower").schema.toNullable()
     while True:
-        links = checkpoint(_stars_per_partition(links.distinct().repartitionByRange("lower")))
+        links = checkpoint(spread_links(links).mapInArrow(_to_stars, schema))
         if _is_star_forest(links):
             return links
         links = _small_star(checkpoint(_large_star(links)))
 
 
+def spread_links(links: DataFrame) -> DataFrame:
+    """Distinct links in even ranges: a node's links stay together, but a hub's are split."""
+    return links.distinct().repartitionByRange("lower", "node")
+
+
+def lowest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For nodes 0 to `count` - 1 of a graph held in memory, the lowest node that each reaches."""
+    roots = np.arange(count)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(onward := roots[roots], roots):
+            roots = onward
+        apart = roots[left] != roots[right]
+        left, right = roots[left[apart]], roots[right[apart]]
+    return roots
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     # Checkpointed so that adaptive execution can split the links of a hub in the joins below.
     return checkpoint(links.groupBy("node").agg(F.min("lower").alias("lowest")))
@@ -50,25 +76,12 @@ def _is_star_forest(links: DataFrame) -> bool:
     return ends.groupBy("node").count().where(F.col("count") > 1).isEmpty()
 
 
-def _stars_per_partition(links: DataFrame) -> DataFrame:
-    """Replace each partition's links by stars over the same nodes, which saves most passes."""
-
-    # Nested, so that it is shipped by value and executors needn't have this package.
-    def to_stars(batches):
-        parents = {}
-
-        def root(node):
-            while (parent := parents.get(node, node)) != node:
-                parents[node] = node = parents.get(parent, parent)
-            return node
-
-        for batch in batches:
-            for ends in zip(batch["node"].to_pylist(), batch["lower"].to_pylist()):
-                smaller, larger = sorted(map(root, ends))
-                if smaller != larger:
-                    parents[larger] = smaller
-        if parents:
-            nodes = list(parents)
-            yield pa.record_batch({"node": nodes, "lower": [root(node) for node in nodes]})
-
-    return links.mapInArrow(to_stars, "node string, lower string")
+def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a partition's links by stars over the same nodes, which saves most passes."""
+    for lot in batched(batches, BATCHES_PER_MERGE):
+        links = pa.Table.from_batches(lot)
+        nodes = pa.chunked_array(links["node"].chunks + links["lower"].chunks).unique().sort()
+        ends = [pc.index_in(links[end], nodes).to_numpy() for end in ("node", "lower")]
+        roots = lowest_reachable(len(nodes), *ends)
+        hung = np.flatnonzero(roots != np.arange(len(nodes)))
+        yield pa.record_batch({"node": nodes.take(hung), "lower": nodes.take(roots[hung])})

@@ -17,7 +17,7 @@ def spark() -> SparkSession:
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "2g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
