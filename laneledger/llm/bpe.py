@@ -124,7 +124,9 @@ def concatenate(
         tail, head = left.text[-reach:], right.text[:reach]
         window = encode(tail + head)
         before = _agreement(left.ids, tail, left.text, encode(tail), window)
-        after = _agreement(right.ids[::-1], head[::-1], right.text, encode(head)[::-1], window[::-1])
+        after = _agreement(
+            right.ids[::-1], head[::-1], right.text, encode(head)[::-1], window[::-1]
+        )
         if before and after and before.settled + after.settled <= len(window):
             middle = np.array(window[before.settled : len(window) - after.settled], np.int32)
             ids = [left.ids[: before.kept], middle, right.ids[len(right.ids) - after.kept :]]

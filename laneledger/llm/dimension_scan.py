@@ -57,7 +57,7 @@ class Nearest:
 
 
 def critical_shares(n_blocks: int, block_width: int, significance: float) -> np.ndarray:
-    """After each block, the share of a distance that is exceeded with probability `significance`."""
+    """After each block, the share of a distance exceeded with probability `significance`."""
     shares, grid = np.ones(n_blocks), np.linspace(0, 1, 20_001)[1:-1]
     for seen in range(1, n_blocks if significance else 0):
         a, b = seen * block_width / 2, (n_blocks - seen) * block_width / 2

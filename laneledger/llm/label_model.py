@@ -19,7 +19,7 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 PRIOR_GOOD_SHARE = 0.8
 PRIOR_ACCURACY_ON_GOOD = 0.99
 PRIOR_ACCURACY_ON_BAD = 0.4
-PRIOR_SHARE = 0.02
+PRIOR_SHARE = 0.005
 PRIOR_DOCUMENTS = 50
 MAX_ITERATIONS = 500
 TOLERANCE = 1e-10
@@ -57,7 +57,9 @@ def fit_label_model(votes: np.ndarray, documents: np.ndarray) -> LabelModel:
     def accuracies(members: np.ndarray, vote: int, belief: float) -> np.ndarray:
         return (members @ (votes == vote) + prior * belief) / (members @ (votes != ABSTAIN) + prior)
 
-    model = LabelModel(PRIOR_GOOD_SHARE, PRIOR_ACCURACY_ON_GOOD * ones, PRIOR_ACCURACY_ON_BAD * ones)
+    model = LabelModel(
+        PRIOR_GOOD_SHARE, PRIOR_ACCURACY_ON_GOOD * ones, PRIOR_ACCURACY_ON_BAD * ones
+    )
     for _ in range(MAX_ITERATIONS):
         posterior = model.posterior(votes)
         good = documents * posterior

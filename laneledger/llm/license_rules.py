@@ -314,7 +314,9 @@ def _signatures(table: str, priority: int, confidence: float) -> list[Signature]
     for short, written_out in SHORTHAND.items():
         table = table.replace(short, written_out)
     lines = [line.split(" ", 1) for line in table.strip().splitlines()]
-    return [Signature(label.strip("-") or None, text, priority, confidence) for label, text in lines]
+    return [
+        Signature(label.strip("-") or None, text, priority, confidence) for label, text in lines
+    ]
 
 
 def _tag_rule(identifier: str) -> str:

@@ -64,7 +64,9 @@ def _matches(pieces: Column, rules_by_keyword: Column) -> Column:
     def at_word(at: Column, context: Column) -> Column:
         def attempt(rule: Column) -> Column:
             words = F.array_size(F.split(F.regexp_substr(context, rule["regex"]), " "))
-            fields = [rule[name].alias(name) for name in ("label", "priority", "confidence", "rule")]
+            fields = [
+                rule[name].alias(name) for name in ("label", "priority", "confidence", "rule")
+            ]
             return F.struct((at - 1).alias("start"), (at - 1 + words).alias("end"), *fields)
 
         attempts = F.transform(rules_by_keyword[F.get(pieces, at)], attempt)

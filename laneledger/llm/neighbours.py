@@ -206,7 +206,9 @@ class VectorIndex:
         floors = first.groupBy(F.col("query_id").alias("vec_id")).agg(
             F.when(F.count("*") == k, F.min("score")).alias("floor")
         )
-        later = self._scan(visits.where("NOT is_first").join(floors, "vec_id", "left"), k, significance)
+        later = self._scan(
+            visits.where("NOT is_first").join(floors, "vec_id", "left"), k, significance
+        )
         return _best(first.unionByName(later), k).select("query_id", "rank", "vec_id", "score")
 
     def _visits(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
@@ -218,7 +220,9 @@ class VectorIndex:
                 ranked = np.argsort(np.where(layout.sizes > 0, -cosines, np.inf), kind="stable")
                 sizes = layout.sizes[ranked]
                 too_few = np.cumsum(sizes, axis=1) - sizes <= k
-                rows, ranks = np.nonzero((too_few | (np.arange(sizes.shape[1]) < probes)) & (sizes > 0))
+                rows, ranks = np.nonzero(
+                    (too_few | (np.arange(sizes.shape[1]) < probes)) & (sizes > 0)
+                )
                 firsts, counts = layout.spans(ranked[rows, ranks])
                 lists, segments = np.repeat(ranked[rows, ranks], counts), ranges(firsts, counts)
                 rows = np.repeat(rows, counts)

@@ -89,7 +89,7 @@ def mask_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     Other columns pass through, and rows without an id are left out.
     """
     found = find_personal_data(docs, bootstrap).where(F.size("spans") > 0)
-    return revise(docs, found.withColumnRenamed("spans", "finding"), _masked)
+    return revise(docs, found.distinct().withColumnRenamed("spans", "finding"), _masked)
 
 
 def score_instances(graph: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -258,8 +258,12 @@ def _patterns(before: Column, after: Column) -> Column:
 
 def _masked(spans: Column) -> Column:
     def edges(span: Column) -> Column:
-        opening = F.struct(span["start"].alias("at"), F.lit(1).alias("step"), span["kind"].alias("kind"))
-        closing = F.struct(span["end"].alias("at"), F.lit(-1).alias("step"), F.lit("").alias("kind"))
+        opening = F.struct(
+            span["start"].alias("at"), F.lit(1).alias("step"), span["kind"].alias("kind")
+        )
+        closing = F.struct(
+            span["end"].alias("at"), F.lit(-1).alias("step"), F.lit("").alias("kind")
+        )
         return F.array(opening, closing)
 
     def rewrite(events: Column, chars: Column) -> Column:

@@ -46,7 +46,9 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What each document keeps without the lines that ten documents or more share."""
     cleaned = drop_common_lines(read_table(spark, folder, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

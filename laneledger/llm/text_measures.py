@@ -55,8 +55,12 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lot in in_lots(batches, "text"):
             words = split_words(lot["text"])
-            found = _word_kinds(words) | _repetition(words) | _marks(lot["text"]) | _lines(lot["text"])
-            yield pa.record_batch({"doc_id": lot["doc_id"]} | {name: found[name] for name in MEASURES})
+            found = _word_kinds(words) | _repetition(words) | _marks(
+                lot["text"]
+            ) | _lines(lot["text"])
+            yield pa.record_batch(
+                {"doc_id": lot["doc_id"]} | {name: found[name] for name in MEASURES}
+            )
 
     schema = ", ".join(f"{name} long" for name in ["doc_id", *MEASURES])
     return texts_of(docs).mapInArrow(measure, schema)

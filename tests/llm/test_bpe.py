@@ -44,7 +44,9 @@ def test_encoding_by_words_changes_no_id(vocabulary, texts):
 @example("x " * 40 + "<|endof", "text|>" + " y" * 40)
 @example("a" * 1001, "a" * 1003)
 def test_joined_halves_encode_as_the_whole(vocabulary, left, right):
-    halves = [Encoded(text, np.array(vocabulary.encode_one(text), np.int32)) for text in (left, right)]
+    halves = [
+        Encoded(text, np.array(vocabulary.encode_one(text), np.int32)) for text in (left, right)
+    ]
     joined = concatenate(*halves, vocabulary.encode_one)
     assert joined.ids.tolist() == vocabulary.encode_one(left + right)
 

@@ -13,9 +13,17 @@ from tests.llm.samples import ODD_TEXTS, corpus, prose
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     bodies = [prose(n, 120) for n in range(12)] + [prose(99, 40_000)]
     texts = [f"{body}\nShare this page" for body in bodies]
-    texts += [f"{bodies[0]} again", f"{prose(50, 60)} jo@example.org", prose(51, 90).replace(" ", "## ")]
+    texts += [
+        f"{bodies[0]} again",
+        f"{prose(50, 60)} jo@example.org",
+        prose(51, 90).replace(" ", "## "),
+    ]
     docs = corpus(spark, texts + ODD_TEXTS).withColumns(
-        {"n_chars": F.length("text").cast("long"), "lang": F.lit(None).cast("string"), "n_lines": F.lit("x")}
+        {
+            "n_chars": F.length("text").cast("long"),
+            "lang": F.lit(None).cast("string"),
+            "n_lines": F.lit("x"),
+        }
     )
     columns, outputs = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:

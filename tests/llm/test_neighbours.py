@@ -76,7 +76,12 @@ def test_odd_vectors_ties_and_few_candidates(spark):
         {name: F.lit("x") for name in ("list", "segment", "score", "rank", "floor", "query_id")}
     )
     found = nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors)
-    assert sorted(found.collect()) == [(-20, 1, 2, 2), (-20, 2, 3, 2), (-20, 3, 4, -1), (-20, 4, 4, -1)]
+    assert sorted(found.collect()) == [
+        (-20, 1, 2, 2),
+        (-20, 2, 3, 2),
+        (-20, 3, 4, -1),
+        (-20, 4, 4, -1),
+    ]
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])

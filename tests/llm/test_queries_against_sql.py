@@ -10,9 +10,14 @@ from laneledger.llm import queries, queries_sql
 from tests.comparison import assert_matches_sql, open_tables
 from tests.llm.samples import ODD_TEXTS, SCHEMA, prose
 
-FOOTERS = [f"{prose(n, 30)}\n{' ' * n}{'MIT_License' if n % 2 else 'mit_LICENSE'}\r" for n in range(11)]
+FOOTERS = [
+    f"{prose(n, 30)}\n{' ' * n}{'MIT_License' if n % 2 else 'mit_LICENSE'}\r" for n in range(11)
+]
 ACCENTED = [f"{prose(n, 9)}\n{'É' if n < 10 else 'é'} A" for n in range(12)]
-REPEATS = [" ".join([prose(1, 8)] * 3), "general public general public license apache\nlicense " * 900]
+REPEATS = [
+    " ".join([prose(1, 8)] * 3),
+    "general public general public license apache\nlicense " * 900,
+]
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])

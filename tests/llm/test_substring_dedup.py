@@ -31,7 +31,9 @@ def removals_by_brute_force(texts: list[str | None], width: int) -> list[tuple]:
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.integers(0, 2**32), st.sampled_from([1, 2, 4, 256]), st.integers(0, 600), st.integers(1, 3))
+@given(
+    st.integers(0, 2**32), st.sampled_from([1, 2, 4, 256]), st.integers(0, 600), st.integers(1, 3)
+)
 def test_suffix_array_and_common_prefixes(seed, alphabet, size, copies):
     text = bytes(random.Random(seed).choices(range(alphabet), k=size)) * copies
     data, suffixes = np.frombuffer(text, np.uint8), sorted(text[at:] for at in range(len(text)))
@@ -51,7 +53,9 @@ def test_sample_documents(spark, sample_dir):
 def test_hot_passages_borders_and_odd_texts(spark, width, crowd_limit):
     rng, passage, digits = random.Random(width), prose(0, 60), "".join(map(str, range(10, 99)))
     texts = [
-        prose(n, rng.randint(0, 9)) + passage[rng.randint(0, 9) : rng.randint(40, 300)] + prose(-n, 2)
+        prose(n, rng.randint(0, 9)) + passage[
+            rng.randint(0, 9) : rng.randint(40, 300)
+        ] + prose(-n, 2)
         for n in range(1, 200)
     ]
     texts += ["a" * 49, "a" * 50, "a" * 40_000, "ab" * 30, "ba" * 20_000, *ODD_TEXTS * 2]
