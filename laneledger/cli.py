@@ -16,14 +16,15 @@ from laneledger.operators.periods import Period
 from laneledger.plans.loading import FeedStore, StoredTables
 from laneledger.plans.month_close import close_month
 from laneledger.plans.reporting_run import run_reports
+from laneledger.plans.unsent_report import report_unsent
 from laneledger.queries.catalog import read_settings, settings_of, table_queries
 from laneledger.rules import DEFAULT_RULES, Rules
 from laneledger.runtime import build_session
 from laneledger.sinks.outputs import FORMATS, OutputFolder
 from laneledger.sources.drop_folder import DropFolder
 from laneledger.sources.exports import UnreadableExportError
-from laneledger.sources.feeds import Feed
-from laneledger.sources.inventory import header_layouts
+from laneledger.sources.feeds import REPORTED_FEEDS, Feed
+from laneledger.sources.inventory import copied_files, header_layouts
 from laneledger.streaming.folder_watch import FolderWatch
 
 
@@ -51,7 +52,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
         options.exports,
         options.output,
         options.rules,
-        feeds=list(dict.fromkeys(options.feed or Feed)),
+        feeds=list(dict.fromkeys(options.feed or REPORTED_FEEDS)),
         period=Period(options.month, _outlier_days(spark, options)),
         legacy=options.legacy,
         strict=options.strict,
@@ -62,8 +63,15 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{options.output}: {len(saved.reports)} reports, {alerts} alerts, {rejects} rejects")
 
 
+def _unsent(spark: SparkSession, options: argparse.Namespace) -> None:
+    saved = report_unsent(spark, options.exports, options.output, options.rules, options.strict)
+    alerts, rejects = saved.alerts.read().count(), saved.rejects.read().count()
+    print(f"{options.output}: {alerts} alerts, {rejects} rejects")
+
+
 def _headers(spark: SparkSession, options: argparse.Namespace) -> None:
-    layouts = header_layouts(DropFolder(spark, options.exports).list_exports(), options.rules)
+    files = DropFolder(spark, options.exports, tuple(Feed), options.rules).list_exports()
+    layouts = header_layouts(files, options.rules)
     for row in layouts.orderBy("feed", "first_seen", "layout").toLocalIterator():
         lacking = f", lacking {row.missing}" if row.missing else ""
         print(f"{row.feed}: {row.files} files since {row.first_seen:%Y-%m-%d}{lacking}")
@@ -71,21 +79,39 @@ def _headers(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    loaded = FeedStore(spark, options.store, options.rules).load_new_files(options.exports)
+    store = FeedStore(spark, options.store, options.rules)
+    loaded = store.load_new_files(options.exports, strict=options.strict)
     print(f"{options.store}: {loaded} new files")
 
 
-def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    FolderWatch(spark, options.exports, options.store, options.rules, options.every).run()
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    named = [(feed.value, name) for name in options.file for feed in Feed if feed in name]
+    files = spark.createDataFrame(named, "feed string, source_file string")
+    if options.copies_in:
+        folder = DropFolder(spark, options.copies_in, tuple(Feed), options.rules)
+        files = files.union(copied_files(folder.list_exports()))
+    store = _loaded_store(spark, options)
+    store.withdraw(files)
+    print(f"{options.store}: {store.withdrawn_files().count()} files withdrawn so far")
 
 
-def _close(spark: SparkSession, options: argparse.Namespace) -> None:
+def _loaded_store(spark: SparkSession, options: argparse.Namespace) -> FeedStore:
     store = FeedStore(spark, options.store, options.rules)
     if store.is_empty():
         raise FileNotFoundError(f"Nothing has been loaded into {options.store}")
-    listed = StoredTables(spark, options.store).outlier_days().select("outlier_date")
+    return store
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    FolderWatch(spark, options.exports, options.store, options.rules, options.every).run()
+
+
+def _close(spark: SparkSession, options: argparse.Namespace) -> None:
+    _loaded_store(spark, options)
+    tables = StoredTables(spark, options.store, options.rules)
+    listed = tables.outlier_days().select("outlier_date")
     alerts = close_month(
-        store.records_for(options.month),
+        tables.records_for(options.month),
         OutputFolder(spark, options.output),
         Period(options.month, listed.union(_outlier_days(spark, options))),
         options.rules,
@@ -100,7 +126,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query, output = table_queries()[options.name], OutputFolder(spark, options.output)
     if "output" in inspect.signature(query).parameters:
         query = partial(query, output=output.path)
-    result = query(spark, options.tables, **options.settings)
+    result = query(spark, options.tables, rules=options.rules, **options.settings)
     saved = output.save(f"results/{options.name}", result, file_format=options.format)
     print(f"{saved.path}: {saved.read().count()} rows")
 
@@ -125,7 +151,10 @@ def _rules(path: str) -> Rules:
 
 
 def _describe(query: Callable) -> str:
-    settings = "".join(f" [{name}={value}]" for name, value in settings_of(query).items())
+    settings = "".join(
+        f" [{name}={'FILE.toml' if isinstance(value, Rules) else value}]"
+        for name, value in settings_of(query).items()
+    )
     return f"{query.__name__}{settings}\n    {inspect.getdoc(query).splitlines()[0]}"
 
 
@@ -148,22 +177,28 @@ def _parser() -> argparse.ArgumentParser:
 
     report = command("report", _report, "make the reports and alerts", "exports", "output")
     report.add_argument(
-        "--feed", action="append", type=Feed, choices=list(Feed), help="only this feed; repeatable"
+        "--feed", action="append", type=Feed, choices=REPORTED_FEEDS, help="only this; repeatable"
     )
-    report.add_argument("--strict", action="store_true", help="stop instead of quarantining")
     report.add_argument("--legacy", action="store_true", help="reproduce past submissions' quirks")
 
+    unsent = command("unsent", _unsent, "total the unsent transactions", "exports", "output")
     headers = command("headers", _headers, "list the exports' header layouts", "exports")
     load = command("load", _load, "load new exports into the typed tables", "exports", "store")
     watch = command("watch", _watch, "load exports as they arrive", "exports", "store")
     watch.add_argument("--every", help="keep looking at this interval, such as '5 minutes'")
 
+    withdraw = command("withdraw", _withdraw, "take loaded exports out for good", "store")
+    withdraw.add_argument("file", nargs="*", help="name of an export to withdraw")
+    withdraw.add_argument(
+        "--copies-in", help="also withdraw this folder's files that repeat another"
+    )
+
     close = command("close", _close, "report on and check one loaded month", "store", "output")
     close.add_argument(
         "--support-all-dates", action="store_true", help="save support files without alerts too"
     )
 
-    query = command("query", _query, "run one query under the default rules", "tables", "output")
+    query = command("query", _query, "run one ready-made query", "tables", "output")
     query.add_argument("name", choices=table_queries(), metavar="name", help="one of those below")
     query.add_argument("--format", choices=FORMATS, default="parquet", help="of the saved result")
     query.add_argument(
@@ -177,10 +212,12 @@ def _parser() -> argparse.ArgumentParser:
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(map(_describe, table_queries().values()))
 
-    for configurable in (report, headers, load, watch, close):
+    for configurable in (report, unsent, headers, load, withdraw, watch, close, query):
         configurable.add_argument(
             "--rules", type=_rules, default=DEFAULT_RULES, help="TOML file of rules to override"
         )
+    for reading in (report, unsent, load):
+        reading.add_argument("--strict", action="store_true", help="stop instead of quarantining")
     for reporting in (report, close):
         reporting.add_argument(
             "--month", type=_month, required=reporting is close, help="month to cover, as 2024-03"

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import SparkSession
 
 # A file stream skips files a week older than its newest one unless it is given a longer age.
 ANY_FILE_AGE = "36500d"
@@ -46,13 +46,9 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(resolved)
 
 
-def listed_paths(source: DataFrame) -> list[str]:
-    """The paths, without scheme or host, that Spark listed for a file source.
-
-    This is `DataFrame.inputFiles` fetched in one call instead of one call per file.
-    """
-    uris = source.sparkSession._jvm.scala.Predef.genericWrapArray(source._jdf.inputFiles())
-    return [unquote(urlsplit(uri).path) for uri in uris.mkString("\n").split("\n") if uri]
+def arrow_location(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
+    """The file system and path by which Python code, also in tasks, reaches `path`."""
+    return FileSystem.from_uri(re.sub(r"\As3[an]://", "s3://", full_uri(spark, path)))
 
 
 def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence:

@@ -11,23 +11,13 @@ from pyspark.sql import DataFrame
 LABEL_KEY = "label"
 
 
-class TooManyColumnsError(ValueError):
-    """The data holds more distinct labels than a table can have columns."""
-
-
 def name_labels(labels: DataFrame, taken: Iterable[str]) -> dict[str, str]:
     """Map a plain column name to each text in the first column of `labels`, keeping their order.
 
     Labels may differ only in case or spacing, which column names can't, so clashes are numbered.
-    More labels than `spark.sql.pivotMaxValues` are an error rather than a table that lacks some.
+    The labels come to the calling process, as the schema that they are to form has to.
     """
-    most = int(labels.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    texts = [row[0] for row in labels.head(most + 1)]
-    if len(texts) > most:
-        raise TooManyColumnsError(
-            f"More than {most} columns are needed: take a shorter period, use the long form, "
-            "or raise spark.sql.pivotMaxValues"
-        )
+    texts = [row[0] for row in labels.collect()]
     used = {name.lower() for name in taken}
     named = {}
     for text in texts:

@@ -10,15 +10,31 @@ and as text they reach Spark in one call where `Column` operations would take th
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 _INTEGER = " *[+-]?[0-9]+ *"
 _AMOUNT = r" *[+-]?(?:[0-9]+(?:\.[0-9]{0,2})?|\.[0-9]{1,2}) *"
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
 
-_TIME_PARTS = re.compile("(yyyy|MM|dd|HH|mm|ss)")
-_ISO_DATE = "yyyy-MM-dd"
-_ISO_TIME = "yyyy-MM-dd HH:mm:ss"
+# Each part of a time layout: the unit that it gives, and how it is written.
+_PARTS = {
+    "yyyy": ("year", "(?!0000)[0-9]{4}"),
+    "MM": ("month", "[0-9]{2}"),
+    "M": ("month", "[0-9]{1,2}"),
+    "dd": ("day", "[0-9]{2}"),
+    "d": ("day", "[0-9]{1,2}"),
+    "HH": ("hour", "[0-9]{2}"),
+    "H": ("hour", "[0-9]{1,2}"),
+    "hh": ("hour", "0[1-9]|1[0-2]"),
+    "h": ("hour", "0?[1-9]|1[0-2]"),
+    "mm": ("minute", "[0-9]{2}"),
+    "ss": ("second", "[0-9]{2}"),
+    "a": ("half", "[AP]M"),
+}
+_PART = re.compile(f"({'|'.join(_PARTS)})")
+_ISO_DATE = ("year", "-", "month", "-", "day")
+_ISO_TIME = (*_ISO_DATE, " ", "hour", ":", "minute", ":", "second")
 
 
 def split_fields(line: str) -> str:
@@ -53,36 +69,65 @@ def parse_amount(text: str) -> str:
     return f"if({_matches(text, _AMOUNT)}, try_cast({text} AS decimal(12,2)), NULL)"
 
 
-def parse_date(text: str, layout: str) -> str:
-    """A real date written exactly in a fixed-width `layout`, such as `MM/dd/yyyy`."""
-    return f"try_cast({_rewritten(text, layout, _ISO_DATE)} AS date)"
+def parse_date(text: str, *layouts: str) -> str:
+    """A real date written exactly in the date part of one of `layouts`, such as `MM/dd/yyyy`."""
+    date_parts = dict.fromkeys(map(date_part, check_layouts(layouts)))
+    return _first([f"try_cast({_rewritten(text, part, _ISO_DATE)} AS date)" for part in date_parts])
 
 
-def parse_time(text: str, layout: str) -> str:
-    """A real wall-clock time written exactly in `layout`; no time zone ever touches it."""
-    return f"try_cast({_rewritten(text, layout, _ISO_TIME)} AS timestamp_ntz)"
+def parse_time(text: str, *layouts: str) -> str:
+    """A real wall-clock time written exactly in one of `layouts`; no time zone ever touches it."""
 
+    def in_layout(layout: str) -> str:
+        time = f"try_cast({_rewritten(text, layout, _ISO_TIME)} AS timestamp_ntz)"
+        if "a" not in layout:
+            return time
+        hours = f"if(contains({text}, 'PM'), 12, 0) - if(hour({time}) = 12, 12, 0)"
+        return f"{time} + make_dt_interval(0, {hours})"
+
+    return _first([in_layout(layout) for layout in check_layouts(layouts)])
+
+
+def date_part(layout: str) -> str:
+    """`layout` without its time of day."""
+    return re.search("[yMd].*[yMd]", layout)[0]
 
-def _matches(text: str, pattern: str) -> str:
-    return rf"rlike({text}, r'\A{pattern}\z')"
 
+def check_layouts(layouts: Sequence[str]) -> Sequence[str]:
+    """`layouts`, if there are any and each names a whole date and no part twice."""
+    for layout in layouts or [""]:
+        units = [_PARTS[part][0] for part in _PART.findall(layout)]
+        is_whole = {"year", "month", "day"} <= set(units) and ("h" in layout) == ("a" in layout)
+        if not is_whole or len(set(units)) < len(units) or re.search(
+            "[^-/.,:_ T]", _PART.sub("", layout)
+        ):
+            raise ValueError(
+                f"{layout!r} must be made of yyyy, MM, dd and optionally a time of day"
+            )
+    return layouts
 
-def _rewritten(text: str, layout: str, target: str) -> str:
-    """Text in `layout` rearranged into `target`; clock parts that the layout lacks are 00."""
-    pieces = _TIME_PARTS.split(layout)
-    parts, separators = pieces[1::2], "".join(pieces[::2])
-    if not {"yyyy", "MM", "dd"} <= set(parts) or re.search("[^-/.,:_ T]", separators):
-        raise ValueError(f"{layout!r} must be made of yyyy, MM, dd and optionally HH, mm, ss")
 
-    def shape(piece: str) -> str:
-        if piece == "yyyy":
-            return "(?!0000)[0-9]{4}"
-        return "[0-9]{2}" if piece in parts else re.escape(piece)
+def _first(values: Sequence[str]) -> str:
+    return f"coalesce({', '.join(values)})"
+
+
+def _matches(text: str, pattern: str) -> str:
+    return rf"rlike({text}, r'\A{pattern}\z')"
 
-    def value(piece: str) -> str:
-        if piece in parts:
-            return f"substr({text}, {layout.index(piece) + 1}, {len(piece)})"
-        return "'00'" if _TIME_PARTS.fullmatch(piece) else f"'{piece}'"
 
-    rearranged = ", ".join(value(piece) for piece in _TIME_PARTS.split(target) if piece)
-    return f"if({_matches(text, ''.join(map(shape, pieces)))}, concat({rearranged}), NULL)"
+def _rewritten(text: str, layout: str, target: Sequence[str]) -> str:
+    """Text in `layout` rearranged into the units of `target`; those that it lacks are 00."""
+    parts = _PART.findall(layout)
+    shape = "".join(
+        f"({_PARTS[piece][1]})" if piece in _PARTS else re.escape(piece) for piece in _PART.split(
+            layout
+        )
+    )
+    # Where every part has a fixed width, cutting it out is much faster than matching it again.
+    if all(len(part) > 1 for part in parts):
+        cuts = [f"substr({text}, {layout.index(part) + 1}, {len(part)})" for part in parts]
+    else:
+        cuts = [rf"regexp_extract({text}, r'\A{shape}\z', {n + 1})" for n in range(len(parts))]
+    values = {_PARTS[part][0]: cut for part, cut in zip(parts, cuts, strict=True)}
+    pieces = [values.get(piece, "'00'") if piece.isalpha() else f"'{piece}'" for piece in target]
+    return f"if({_matches(text, shape)}, concat({', '.join(pieces)}), NULL)"

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laneledger.functions.measures import share
+from laneledger.functions.measures import share, totals
 from laneledger.operators.periods import mark_outlier_days
 from laneledger.runtime import checkpoint, spread_by
 
@@ -79,23 +79,43 @@ def detect_lane_anomalies(
 
 
 def find_weak_cameras(
-    lane_reads: DataFrame, threshold: float = 4.0, least_drop: float = 0.25
+    daily_reads: DataFrame,
+    threshold: float = 4.0,
+    least_drop: float = 0.25,
+    least_weeks: float = 0.8,
 ) -> DataFrame:
-    """The lanes whose plate reads pass far less often than those of the whole network.
+    """The lanes whose plate reads always pass far less often than those of the whole network.
 
     A camera that has always been dirty never departs from its own history, so it takes this
-    comparison to find it. `lane_reads` has each lane's `reads` and how many `passed`; the limits
-    are those of `detect_lane_anomalies`. `reads_lost` ranks the lanes by what a repair would gain.
+    comparison to find it. `daily_reads` has each lane's `reads` per date and how many `passed`; the
+    limits are those of `detect_lane_anomalies`. The lane must also fall short in its last seven
+    days and in a share `least_weeks` of all its weeks, which leaves out cameras that were repaired
+    or have only lately failed. `reads_lost` ranks the lanes by what a repair would gain.
     """
-    lanes = checkpoint(lane_reads)
-    network = lanes.agg(share("passed", "reads")).scalar()
+    days = checkpoint(daily_reads)
     reads, passed, usual = F.col("reads"), F.col("passed"), F.col("network_pass_rate")
+    falls_short = passed <= (1 - least_drop) * usual * reads
+    age = F.datediff(F.max("date").over(Window.partitionBy("lane_code")), "date")
     return (
-        lanes.withColumns({"pass_rate": passed / reads, "network_pass_rate": network})
-        .where(passed <= (1 - least_drop) * usual * reads)
+        days.withColumn("weeks_ago", F.floor(age / 7))
+        .groupBy("lane_code", "weeks_ago")
+        .agg(*totals("reads", "passed"))
+        .withColumn("network_pass_rate", days.agg(share("passed", "reads")).scalar())
+        .groupBy("lane_code", "network_pass_rate")
+        .agg(
+            *totals("reads", "passed"),
+            F.min_by(falls_short, "weeks_ago").alias("still_weak"),
+            F.avg(falls_short.cast("int")).alias("weak_weeks"),
+        )
+        .where(falls_short & F.col("still_weak") & (F.col("weak_weeks") >= least_weeks))
         .where(_deviance_residual(passed, reads, usual) <= -threshold)
-        .withColumn("reads_lost", usual * reads - passed)
-        .drop("passed")
+        .select(
+            "lane_code",
+            "reads",
+            (passed / reads).alias("pass_rate"),
+            "network_pass_rate",
+            (usual * reads - passed).alias("reads_lost"),
+        )
     )
 
 

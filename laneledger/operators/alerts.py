@@ -28,12 +28,13 @@ FINDINGS = {
     "blank_trip_code": "had no trips all day",
     "missing_date": "has no rows",
     "low_build_rate": "had too few transactions built into trips",
+    "unsent": "had transactions that were not sent onward",
     "zero_run": "had no traffic",
     "zero_cell": "was empty",
     "low_volume": "ran far below its usual volume",
     "tag_outage": "had traffic but no tag reads",
 }
-_DAILY_CHECKS = ("zero_day", "blank_trip_code", "missing_date", "low_build_rate")
+_DAILY_CHECKS = ("zero_day", "blank_trip_code", "missing_date", "low_build_rate", "unsent")
 
 
 def zero_day_alerts(transmittal_summary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -41,6 +42,11 @@ def zero_day_alerts(transmittal_summary: DataFrame, rules: Rules = DEFAULT_RULES
     return _single_alerts(transmittal_summary.where(is_zero_day(rules)), "zero_day", "trx_type")
 
 
+def unsent_alerts(unsent_reconciliation: DataFrame) -> DataFrame:
+    """Each date on which a watched type had more unsent transactions than the limit."""
+    return _single_alerts(unsent_reconciliation.where("flagged"), "unsent", "trx_type")
+
+
 def blank_trip_code_alerts(trips_by_day: DataFrame, period: Period = ALL_DAYS) -> DataFrame:
     """Each date on which a trip definition had no trips, also if the whole date is missing."""
     days = timeline.fill_days(trips_by_day, "trip_def_id", period)

@@ -58,7 +58,7 @@ def plate_read_outcomes(reads: DataFrame) -> DataFrame:
 def transmittal_outcomes(transmittal_texts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each file's rows per outcome: without a plaza, with a bad date or count, or kept."""
     layout = layout_of(Feed.TRANSMITTALS, rules)
-    screened = screening.screen(transmittal_texts, layout.fields, layout.data_marker, rules)
+    screened = screening.screen(transmittal_texts, layout)
     found = F.col("outcome")
     is_record, is_note = found == screening.RECORD, found == screening.NON_DATA
     outcome = F.when(is_note, NON_DATA).when(~is_record, UNUSABLE)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,11 +58,20 @@ def value_array(table: DataFrame) -> Column:
     return F.expr(f"array({', '.join(f'`{name}`' for name in column_labels(table))})")
 
 
-def table_size(table: DataFrame) -> DataFrame:
-    """One row with a cross-table's `row_count`, `value_columns` and non-null `filled_cells`."""
-    filled = F.sum(F.size(F.array_compact(value_array(table))))
-    return table.agg(
-        F.count("*").alias("row_count"),
-        F.lit(len(column_labels(table))).cast("bigint").alias("value_columns"),
-        F.coalesce(filled, F.lit(0)).alias("filled_cells"),
+def table_size(*parts: DataFrame) -> DataFrame:
+    """One row with a cross-table's `row_count`, `value_columns` and non-null `filled_cells`.
+
+    The table may come in `parts` that have the same keys and stand side by side.
+    """
+    keys = [name for name in parts[0].columns if name not in column_labels(parts[0])]
+    filled = [
+        part.select(*keys, F.size(F.array_compact(value_array(part))).alias("filled"))
+        for part in parts
+    ]
+    return reduce(DataFrame.union, filled).agg(
+        F.count_distinct(F.struct(*keys)).alias("row_count"),
+        F.lit(
+            sum(len(column_labels(part)) for part in parts)
+        ).cast("bigint").alias("value_columns"),
+        F.zeroifnull(F.sum("filled")).alias("filled_cells"),
     )

@@ -12,7 +12,7 @@ from laneledger.functions.measures import REVENUE_TYPE, money_total, totals
 from laneledger.operators.components import component_roots
 from laneledger.operators.trips import prepare_trips
 from laneledger.rules import DEFAULT_RULES, Rules
-from laneledger.runtime import broadcast_if_small
+from laneledger.runtime import broadcast_if_small, checkpoint
 
 
 def cross_file_duplicates(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -38,7 +38,9 @@ def overlapping_groups(records: DataFrame, record_id: str = "trip_id") -> DataFr
     Each `source_file` gets its group's first file by name, `group_file`, and its `group_size`.
     A record links each of its files to just its first one, so n files make n - 1 links, not n².
     """
-    held = records.where(is_real_id(record_id)).select(record_id, "source_file")
+    real_id = F.when(is_real_id(record_id), F.col(record_id)).alias(record_id)
+    pairs = checkpoint(records.select(real_id, "source_file").distinct())
+    held = pairs.where(F.isnotnull(record_id))
     shared = (
         held.groupBy(record_id)
         .agg(F.min("source_file").alias("lower"), F.max("source_file").alias("last"))
@@ -46,15 +48,14 @@ def overlapping_groups(records: DataFrame, record_id: str = "trip_id") -> DataFr
         .drop("last")
     )
     links = (
-        held.distinct()
-        .join(broadcast_if_small(shared), record_id)
+        held.join(broadcast_if_small(shared), record_id)
         .where(F.col("source_file") != F.col("lower"))
         .select(F.col("source_file").alias("node"), "lower")
     )
     roots = component_roots(links).toDF("source_file", "group_file")
     sizes = roots.groupBy("group_file").agg((F.count("*") + 1).alias("group_size"))
     return (
-        records.select("source_file")
+        pairs.select("source_file")
         .distinct()
         .join(roots, "source_file", "left")
         .withColumn("group_file", F.coalesce("group_file", "source_file"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 
 def in_month(month: dt.date, date: str = "date") -> Column:
-    """Whether a date lies in the calendar month that holds `month`."""
+    """Whether a date or wall-clock time lies in the calendar month that holds `month`."""
     first_day = F.lit(month.replace(day=1))
     return (F.col(date) >= first_day) & (F.col(date) < F.add_months(first_day, 1))
 

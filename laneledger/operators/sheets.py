@@ -75,6 +75,17 @@ def as_metrics(reports: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [cells(*entry) for entry in reports.items()])
 
 
+def alerts_as_metrics(alerts: DataFrame) -> DataFrame:
+    """Missing-data alerts as rows of `as_metrics`: dated by their start, valued by their length."""
+    return alerts.select(
+        F.concat("check_name", F.lit("_alerts")).alias("report"),
+        F.col("start_ts").cast("date").alias("date"),
+        F.when(F.col("check_name") == "zero_run", F.hour("start_ts")).alias("hour"),
+        "series",
+        F.col("buckets").cast("double").alias("value"),
+    )
+
+
 def transmittal_sheet(summary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """A row per date, and a column for every reported type, named in lower case."""
     sheet = summary.groupBy("date").pivot("trx_type", list(rules.transmittal_types)).sum("total")

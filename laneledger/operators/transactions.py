@@ -5,7 +5,7 @@ As with trips, the reports read additive tallies, one per transaction or `conden
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions import codes
@@ -29,12 +29,17 @@ def valid_transactions(transactions: DataFrame, rules: Rules = DEFAULT_RULES) ->
     return data_rows(transactions).where(passage)
 
 
+def is_unusable() -> Column:
+    """Whether a row lacks a type or a time."""
+    return F.isnull("trx_type") | F.isnull("trx_time")
+
+
 def unusable_transactions(transactions: DataFrame) -> DataFrame:
     """Data rows without a type or a time, as rejects for the quarantine."""
     untyped = F.isnull("trx_type")
     return (
         data_rows(transactions)
-        .where(untyped | F.isnull("trx_time"))
+        .where(is_unusable())
         .select(
             "source_file",
             "row_ord",

@@ -1,25 +1,25 @@
-"""Loading exports into typed tables, each file exactly once, so that text is parsed only once."""
+"""Loading exports into typed tables, each file exactly once, and taking files out again."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial, reduce
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.operators.periods import in_month
 from laneledger.rules import DEFAULT_RULES, Rules
-from laneledger.runtime import run_together
-from laneledger.sinks.incremental import AppendTable
+from laneledger.runtime import broadcast_if_small, checkpoint, run_together
+from laneledger.sinks.incremental import AppendTable, Removal
 from laneledger.sinks.outputs import OutputFolder
 from laneledger.sources.drop_folder import DropFolder, Exports
-from laneledger.sources.exports import REJECT_SCHEMA, open_feed
+from laneledger.sources.exports import REJECT_SCHEMA, read_feed, require_no_rejects
 from laneledger.sources.feeds import Feed, layout_of
 from laneledger.sources.tables import OUTLIER_DAYS_SCHEMA, TABLE_NAMES, FeedTables
 
+# A backlog is committed in lots of this many files, so that a stop loses at most one lot's work.
 MAX_FILES_PER_LOAD = 50_000
 
 
@@ -35,7 +35,10 @@ class FeedStore:
         self.spark = spark
         self.rules = rules
         self._output = OutputFolder(spark, folder)
-        self._files = AppendTable(self._output, "loaded_files", "source_file string")
+        self._files = AppendTable(self._output, "loaded_files", "source_file string, form string")
+        self._withdrawn = AppendTable(
+            self._output, "withdrawn_files", "feed string, source_file string"
+        )
 
     def is_empty(self) -> bool:
         """Whether no load has been committed in this folder."""
@@ -45,87 +48,153 @@ class FeedStore:
         """A feed's records with their `date`; a filter on it reads only those dates' files."""
         return self._records(feed).read(self._files.last_batch()).drop("batch")
 
-    def records_for(self, month: dt.date) -> dict[Feed, DataFrame]:
-        """The records of every feed that one month's reports depend on, pruned by folder.
-
-        Whether a trip counts is decided by its first row, which may bear another date. So trips
-        are read by load instead: a file lies within one load, and only some loads touch the month.
-        """
-        records = {feed: self.table(feed).where(in_month(month)) for feed in Feed}
-        trips = self._records(Feed.TRIPS).read(self._files.last_batch())
-        if not self.rules.dedup_across_files:
-            loads = trips.where(in_month(month)).select("batch").distinct().collect()
-            trips = trips.where(F.col("batch").isin([load.batch for load in loads]))
-        return records | {Feed.TRIPS: trips.drop("batch")}
+    def loads_touching(self, feed: Feed, month: dt.date) -> DataFrame:
+        """A feed's records from just the loads that have any in `month`, and so whole files."""
+        records = self._records(feed).read(self._files.last_batch())
+        loads = records.where(in_month(month)).select("batch").distinct().collect()
+        return records.where(F.col("batch").isin([load.batch for load in loads])).drop("batch")
 
     def rejects(self) -> DataFrame:
         """The refused files and rejected lines of every `feed`."""
         last = self._files.last_batch()
         return _of_all_feeds(lambda feed: self._rejects(feed).read(last)).drop("batch")
 
+    def row_counts(self) -> DataFrame:
+        """The stored `row_count` of each `feed`, `source_file` and `date`."""
+        origins = _of_all_feeds(lambda feed: self.table(feed).select("source_file", "date"))
+        return origins.groupBy(origins.columns).agg(F.count("*").alias("row_count"))
+
     def rows_per_date(self) -> DataFrame:
         """Each feed's stored `row_count` per date, and the number of `files` it came from."""
-        per_file = self._origins().groupBy("feed", "date", "source_file").count()
-        return per_file.groupBy("feed", "date").agg(
-            F.count("*").alias("files"), F.sum("count").alias("row_count")
-        )
+        per_date = self.row_counts().groupBy("feed", "date")
+        return per_date.agg(F.count("*").alias("files"), F.sum("row_count").alias("row_count"))
 
     def rows_per_file(self) -> DataFrame:
-        """How many rows each file of each feed had `loaded` and `rejected`."""
-        keys = ("feed", "source_file")
-        loaded = self._origins().select(*keys, F.lit(True).alias("loaded"))
-        rejected = self.rejects().select(*keys, F.lit(False).alias("loaded"))
-        return (
-            loaded.unionByName(rejected)
-            .groupBy(*keys)
-            .agg(
-                F.count_if("loaded").alias("loaded"),
-                F.count_if(~F.col("loaded")).alias("rejected"),
-            )
+        """How many rows each file of each feed had `loaded` and `rejected`, if it had any."""
+        return self._outcomes().drop("first_date", "last_date")
+
+    def load_report(self) -> DataFrame:
+        """Per loaded file and feed: its `form`, its rows and rejects, and the dates spanned."""
+        feeds = F.filter(
+            F.lit([feed.value for feed in Feed]), lambda token: F.contains("source_file", token)
         )
+        files = self.loaded_files().select(F.explode(feeds).alias("feed"), "source_file", "form")
+        outcomes = files.join(self._outcomes(), ["feed", "source_file"], "left")
+        return outcomes.fillna(0, ["loaded", "rejected"])
 
     def loaded_files(self) -> DataFrame:
-        """Each `source_file` that was loaded, with the number of its load as `batch`."""
+        """Each `source_file` that was loaded, with its `form` and its load's number as `batch`."""
         return self._files.read(self._files.last_batch())
 
-    def new_lots(self, exports: Exports, max_files: int = MAX_FILES_PER_LOAD) -> Iterator[Exports]:
-        """All the files that no load has taken yet, in lots of at most `max_files`."""
-        if self.is_empty():
-            names = exports.names
-        else:
-            new = exports.name_table().join(self.loaded_files(), "source_file", "left_anti")
-            names = (row.source_file for row in new.orderBy("source_file").toLocalIterator())
-        return map(exports.only, batched(names, max_files))
-
-    def load_new_files(self, drop_folder: str, max_files: int = MAX_FILES_PER_LOAD) -> int:
-        """Load the folder's new files, at most `max_files` per commit, and return their number."""
-        loaded = 0
-        for lot in self.new_lots(DropFolder(self.spark, drop_folder).list_exports(), max_files):
-            self.load(lot)
-            loaded += len(lot.names)
-        return loaded
-
-    def load(self, exports: Exports) -> None:
-        """Load files that are known to be new, as one commit."""
-        last = self._files.last_batch()
-        batch = 0 if last is None else last + 1
-        writes = [partial(self._write, exports, feed, batch) for feed in Feed]
-        writes.append(partial(self._files.write, batch, exports.name_table().hint("rebalance")))
+    def withdrawn_files(self) -> DataFrame:
+        """Each `source_file` that was withdrawn from a `feed`."""
+        return self._withdrawn.read(self._withdrawn.last_batch()).drop("batch")
+
+    def load_new_files(
+        self, drop_folder: str, max_files: int = MAX_FILES_PER_LOAD, strict: bool = False
+    ) -> int:
+        """Load the folder's new files, at most `max_files` per commit, and return their number.
+
+        With `strict`, a file or line that would be quarantined stops its lot before the commit.
+        """
+        folder = DropFolder(self.spark, drop_folder, tuple(Feed), self.rules)
+        return self.load(folder, folder.list_files(), max_files, strict)
+
+    def load(
+        self,
+        folder: DropFolder,
+        listed: DataFrame,
+        max_files: int = MAX_FILES_PER_LOAD,
+        strict: bool = False,
+    ) -> int:
+        """Like `load_new_files`, for the files of a listing that the caller has made."""
+        self._finish_withdrawal()
+        new = checkpoint(self._not_loaded(listed))
+        count = new.count()
+        for _ in range(0, count, max_files):
+            lot = self._not_loaded(new).orderBy("source_file").limit(max_files)
+            self._commit_load(folder.examine(lot if count > max_files else new), strict)
+        return count
+
+    def withdraw(self, files: DataFrame) -> None:
+        """Take each `source_file` out of its `feed` for good, with its rows and its rejects.
+
+        Only the folders of the loads and dates that hold any are written again. What they are to
+        keep is put aside first, and one mark then decides the withdrawal. If it is stopped after
+        that, the next withdrawal or load completes it. Withdrawing a file again changes nothing.
+        """
+        self._finish_withdrawal()
+        new = checkpoint(files.select("feed", "source_file").subtract(self.withdrawn_files()))
+        feeds = [Feed(row.feed) for row in new.select("feed").distinct().head(len(Feed) + 1)]
+        if not feeds:
+            return
+        number = self._withdrawn.next_batch()
+        steps = [partial(self._withdrawn.write, number, new.hint("rebalance"))]
+        for feed in Feed:
+            if feed in feeds:
+                names = broadcast_if_small(new.where(F.col("feed") == feed.value).drop("feed"))
+                steps += [
+                    partial(removal.prepare, names) for removal in self._removals(feed, number)
+                ]
+            else:
+                steps += [removal.discard for removal in self._removals(feed, number)]
+        run_together(self.spark, steps)
+        self._withdrawn.commit(number)
+        self._finish_withdrawal()
+
+    def _finish_withdrawal(self) -> None:
+        if (last := self._withdrawn.last_batch()) is not None:
+            run_together(
+                self.spark, [each.apply for feed in Feed for each in self._removals(feed, last)]
+            )
+
+    def _removals(self, feed: Feed, number: int) -> list[Removal]:
+        tables = (self._records(feed), self._rejects(feed))
+        return [Removal(table, f"withdrawals/{number}/{table.name}") for table in tables]
+
+    def _not_loaded(self, files: DataFrame) -> DataFrame:
+        return files if self.is_empty() else files.join(
+            self.loaded_files(), "source_file", "left_anti"
+        )
+
+    def _commit_load(self, exports: Exports, strict: bool) -> None:
+        batch = self._files.next_batch()
+        writes = [partial(self._write, exports, feed, batch, strict) for feed in Feed]
+        writes.append(partial(self._files.write, batch, exports.files().hint("rebalance")))
         run_together(self.spark, writes)
         self._files.commit(batch)
 
-    def _write(self, exports: Exports, feed: Feed, batch: int) -> None:
+    def _write(self, exports: Exports, feed: Feed, batch: int, strict: bool) -> None:
         table, quarantine = self._records(feed), self._rejects(feed)
         # A feed without new files is written only to displace what a stopped load left behind.
-        if not exports.names_of(feed) and not table.has(batch):
+        if not (exports.has(feed) or table.has(batch) or quarantine.has(batch)):
             return
-        date = F.col(layout_of(feed, self.rules).dated_by).cast("date")
-        with open_feed(exports, feed, self.rules) as (records, rejects):
-            table.write(batch, records.withColumn("date", date))
-            quarantine.write(batch, rejects)
+        if self._withdrawn.last_batch() is not None:
+            exports = exports.without(self.withdrawn_files().where(F.col("feed") == feed.value))
+        records, rejects = read_feed(exports, feed, self.rules)
+        dated = records.withColumn("date", F.col(layout_of(feed, self.rules).dated_by).cast("date"))
+        run_together(
+            self.spark, [
+                partial(table.write, batch, dated),
+                partial(quarantine.write, batch, rejects),
+            ]
+        )
+        if strict:
+            require_no_rejects(quarantine.read_batches([batch]))
 
-    def _origins(self) -> DataFrame:
-        return _of_all_feeds(lambda feed: self.table(feed).select("source_file", "date"))
+    def _outcomes(self) -> DataFrame:
+        rejects = self.rejects().select("feed", "source_file", "reason")
+        return (
+            self.row_counts()
+            .unionByName(rejects, allowMissingColumns=True)
+            .groupBy("feed", "source_file")
+            .agg(
+                F.zeroifnull(F.sum("row_count")).alias("loaded"),
+                F.count("reason").alias("rejected"),
+                F.min("date").alias("first_date"),
+                F.max("date").alias("last_date"),
+            )
+        )
 
     def _records(self, feed: Feed) -> AppendTable:
         schema = f"{layout_of(feed, self.rules).schema}, date date"
@@ -138,25 +207,33 @@ class FeedStore:
 class StoredTables(FeedTables):
     """The folder of a `FeedStore` seen as feed tables, so that the ready-made queries run on it.
 
-    Tables that no export fills are looked for in the same folder. Without a list of outlier days,
-    no day is one.
+    A list of outlier days, and a table of unsent counts that the unsent report has saved, are
+    looked for in the same folder. Without the list, no day is an outlier.
     """
 
     def transmittals(self) -> DataFrame:
         """The loaded transmittal rows, with dates and counts written as text again."""
-        fields = layout_of(Feed.TRANSMITTALS, DEFAULT_RULES).fields
-        texts = {field.name: F.col(field.name).cast("string") for field in fields}
-        texts["trx_date"] = F.date_format("trx_date", DEFAULT_RULES.date_format)
-        return self._typed(Feed.TRANSMITTALS).withColumns(texts)
+        return self._as_text(Feed.TRANSMITTALS, self.records(Feed.TRANSMITTALS))
+
+    def unsent_counts(self) -> DataFrame:
+        """The loaded unsent batches, with dates and counts written as text again."""
+        return self._as_text(Feed.UNSENT, self.records(Feed.UNSENT))
 
     def outlier_days(self) -> DataFrame:
         """The list of exempt days that is kept with the store, if there is one."""
-        if OutputFolder(self.spark, self.folder).has("outlier_days.parquet"):
+        if self.has("outlier_days"):
             return super().outlier_days()
         return self.spark.createDataFrame([], OUTLIER_DAYS_SCHEMA)
 
-    def _typed(self, feed: Feed) -> DataFrame:
-        return FeedStore(self.spark, self.folder).table(feed).drop("date")
+    def records(self, feed: Feed, month: dt.date | None = None) -> DataFrame:
+        """A feed's loaded records. For a `month`, only the folders of its dates are read."""
+        if feed == Feed.UNSENT and self.has(TABLE_NAMES[feed]):
+            return super().records(feed, month)
+        rows = FeedStore(self.spark, self.folder, self.rules).table(feed)
+        return (rows.where(in_month(month)) if month else rows).drop("date")
+
+    def _trips_around(self, month: dt.date) -> DataFrame:
+        return FeedStore(self.spark, self.folder, self.rules).loads_touching(Feed.TRIPS, month)
 
 
 def _of_all_feeds(rows_of: Callable[[Feed], DataFrame]) -> DataFrame:

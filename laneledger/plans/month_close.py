@@ -8,19 +8,17 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.operators import alerts, timeline, transactions, trips
+from laneledger.operators import alerts, timeline, transactions, transmittals, trips
 from laneledger.operators.month_end import period_summary
 from laneledger.operators.periods import Period
 from laneledger.operators.sheets import as_metrics
 from laneledger.plans.reports import FeedReports, ReportPlan, all_reports
 from laneledger.plans.support_files import save_support_files
 from laneledger.rules import DEFAULT_RULES, Rules
-from laneledger.runtime import map_together, run_together
+from laneledger.runtime import cached, map_together, run_together
 from laneledger.sinks.outputs import OutputFolder
-from laneledger.sinks.publishing import save_alerts, save_sheets
-from laneledger.sources.feeds import Feed
-
-_PREPARE = {Feed.TRIPS: trips.prepare_trips, Feed.TRANSACTIONS: transactions.prepare_transactions}
+from laneledger.sinks.publishing import retire_sheets, save_alerts, save_sheets
+from laneledger.sources.feeds import REPORTED_FEEDS, Feed
 
 
 def close_month(
@@ -36,20 +34,42 @@ def close_month(
 
     The folder gets the `summary` per direction, all eleven reports as one table of `metrics`, the
     traffic by `tag_protocols`, the `alerts` of every check, and `support` files for the alerted
-    days. With a `sheet_format` it also gets the reports as `sheets`. Outlier days are left out of
-    all of these.
+    days. With a `sheet_format` it also gets the reports as `sheets`; without, any earlier ones
+    are left without data. Outlier days are left out of all of these. Unsent counts are checked if
+    `records` has them.
     """
     if period.month is None:
         raise ValueError("The period must name the month to close")
-    spark = output.spark
-    folder = OutputFolder(spark, f"{output.path}/{period.month:%Y-%m}")
-    per_feed = ReportPlan(rules, period).summarize_all(records)
+    folder = OutputFolder(output.spark, f"{output.path}/{period.month:%Y-%m}")
+    # The month's trips are deduplicated once, for the reports and the support files alike.
+    with cached(period.select(trips.prepare_trips(records[Feed.TRIPS], rules))) as accepted:
+        plan = ReportPlan(rules, period)
+        return _close(records, accepted, folder, plan, sheet_format, support_all_dates)
+
+
+def _close(
+    records: Mapping[Feed, DataFrame],
+    accepted_trips: DataFrame,
+    folder: OutputFolder,
+    plan: ReportPlan,
+    sheet_format: str | None,
+    support_all_dates: bool,
+) -> DataFrame:
+    spark, rules, period = folder.spark, plan.rules, plan.period
+
+    def summarize(feed: Feed) -> FeedReports:
+        if feed == Feed.TRIPS:
+            return plan.summarize_trips(accepted_trips)
+        return plan.summarize(feed, records[feed])
+
+    per_feed = map_together(spark, summarize, REPORTED_FEEDS)
     reports = all_reports(per_feed)
     summary = period_summary(
         *[per_feed[feed].subtotals for feed in (Feed.TRIPS, Feed.TRANSACTIONS, Feed.PLATE_READS)]
     )
-    prepared = {feed: period.select(step(records[feed], rules)) for feed, step in _PREPARE.items()}
-    protocols = transactions.tag_protocol_summary(prepared[Feed.TRANSACTIONS])
+    passages = period.select(transactions.prepare_transactions(records[Feed.TRANSACTIONS], rules))
+    prepared = {Feed.TRIPS: accepted_trips, Feed.TRANSACTIONS: passages}
+    protocols = transactions.tag_protocol_summary(passages)
     figures = [
         partial(folder.save, "summary", summary),
         partial(folder.save, "metrics", as_metrics(reports)),
@@ -57,16 +77,24 @@ def close_month(
     ]
     if sheet_format:
         figures.append(partial(save_sheets, folder, reports, rules, sheet_format))
+    else:
+        figures.append(partial(retire_sheets, folder, reports))
+    if Feed.UNSENT not in records:
+        figures.append(partial(folder.retire, f"alerts/feed={Feed.UNSENT}"))
     run_together(spark, figures)
 
     def check(feed: Feed) -> DataFrame:
-        found = _checks(feed, per_feed[feed], period, rules)
+        if feed == Feed.UNSENT:
+            totals = transmittals.unsent_reconciliation(records[feed], rules)
+            found = [alerts.unsent_alerts(period.select(totals))]
+        else:
+            found = _checks(feed, per_feed[feed], period, rules)
         saved = save_alerts(folder, feed, reduce(DataFrame.unionByName, found)).read()
         if feed in prepared:
             save_support_files(folder, feed, prepared[feed], saved, support_all_dates)
         return saved.select(F.lit(feed.value).alias("feed"), "*")
 
-    return reduce(DataFrame.unionByName, map_together(spark, check, Feed).values())
+    return reduce(DataFrame.unionByName, map_together(spark, check, records).values())
 
 
 def _checks(feed: Feed, made: FeedReports, period: Period, rules: Rules) -> list[DataFrame]:

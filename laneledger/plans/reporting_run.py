@@ -3,32 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from laneledger.operators.periods import ALL_DAYS, Period
-from laneledger.operators.transactions import unusable_transactions
+from laneledger.operators.transactions import is_unusable, unusable_transactions
 from laneledger.plans.reports import ReportPlan
 from laneledger.rules import DEFAULT_RULES, Rules
-from laneledger.runtime import map_together, run_together
+from laneledger.runtime import checkpoint, map_together, run_together
 from laneledger.sinks import publishing
 from laneledger.sinks.outputs import OutputFolder, SavedTable
+from laneledger.sources import exports
 from laneledger.sources.drop_folder import DropFolder
-from laneledger.sources.exports import open_feed, require_files, require_no_rejects
-from laneledger.sources.feeds import Feed
-from laneledger.sources.screening import Screened
+from laneledger.sources.feeds import REPORTED_FEEDS, Feed
+from laneledger.sources.screening import RECORD
 
-OPTIONAL_FEEDS = frozenset({Feed.PLATE_READS})
+# The feeds that a run can do without, and the reports that it then lacks.
+OPTIONAL_FEEDS = {Feed.PLATE_READS: ("ocr_audit",)}
 
 
 @dataclass
 class RunOutputs:
-    """The tables that a run saved: reports and sheets by name, alerts and rejects by feed."""
+    """What a run saved: reports and sheets' parts by name, alerts and rejects by feed."""
 
     reports: dict[str, SavedTable] = field(default_factory=dict)
-    sheets: dict[str, SavedTable] = field(default_factory=dict)
+    sheets: dict[str, list[SavedTable]] = field(default_factory=dict)
     alerts: dict[Feed, SavedTable] = field(default_factory=dict)
     rejects: dict[Feed, SavedTable] = field(default_factory=dict)
 
@@ -39,7 +41,7 @@ def run_reports(
     output_folder: str,
     rules: Rules = DEFAULT_RULES,
     *,
-    feeds: Sequence[Feed] = tuple(Feed),
+    feeds: Sequence[Feed] = REPORTED_FEEDS,
     period: Period = ALL_DAYS,
     legacy: bool = False,
     strict: bool = False,
@@ -51,36 +53,34 @@ def run_reports(
     before anything is written. So does a feed without files, except for plate reads, whose report
     is then skipped. With a `sheet_format`, the reports are also saved as cross-tables.
 
+    Tables of these feeds that an earlier run saved and this one doesn't are left without data.
     A run that was stopped needs no cleaning up: run it again.
     """
-    exports = DropFolder(spark, input_folder, feeds).list_exports()
-    require_files(exports, [feed for feed in feeds if feed not in OPTIONAL_FEEDS])
-    run = _Run(ReportPlan(rules, period, legacy), OutputFolder(spark, output_folder), sheet_format)
-
-    with ExitStack() as open_feeds:
-
-        def screen(feed: Feed) -> Screened:
-            parsed = open_feeds.enter_context(open_feed(exports, feed, rules))
-            screened = _with_unusable(feed, parsed)
-            if strict:
-                require_no_rejects(screened.rejects)
-            return screened
+    files = DropFolder(spark, input_folder, feeds, rules).list_exports()
+    exports.require_files(files, [feed for feed in feeds if feed not in OPTIONAL_FEEDS])
+    present = [feed for feed in feeds if files.has(feed)]
+    parsed = map_together(spark, lambda feed: exports.parse_feed(files, feed, rules), present)
+    if strict:
+        map_together(
+            spark, lambda feed: exports.require_no_rejects(_rejects(feed, parsed[feed])), present
+        )
 
-        def save(feed: Feed) -> None:
-            step = run.publish if exports.names_of(feed) else run.withdraw
-            step(feed, screened[feed])
-
-        screened = map_together(spark, screen, feeds)
-        map_together(spark, save, feeds)
+    run = _Run(ReportPlan(rules, period, legacy), OutputFolder(spark, output_folder), sheet_format)
+    steps = [
+        partial(step, *feed) for step in (run.publish, run.quarantine) for feed in parsed.items()
+    ]
+    run_together(
+        spark, steps + [partial(run.retire, feed) for feed in feeds if feed not in present]
+    )
     return run.saved
 
 
-def _with_unusable(feed: Feed, screened: Screened) -> Screened:
-    """Count as rejects, too, the transactions that were readable but lack a type or a time."""
+def _rejects(feed: Feed, parsed: DataFrame) -> DataFrame:
+    """A feed's rejects. Transactions that were readable but lack a type or a time count too."""
     if feed != Feed.TRANSACTIONS:
-        return screened
-    rejects = screened.rejects.unionByName(unusable_transactions(screened.records))
-    return Screened(screened.records, rejects)
+        return exports.rejects_of(parsed)
+    faulty = checkpoint(parsed.where((F.col("outcome") != RECORD) | is_unusable()))
+    return exports.rejects_of(faulty).unionByName(unusable_transactions(exports.records_of(faulty)))
 
 
 @dataclass(frozen=True)
@@ -90,9 +90,9 @@ class _Run:
     sheet_format: str | None
     saved: RunOutputs = field(default_factory=RunOutputs)
 
-    def publish(self, feed: Feed, screened: Screened) -> None:
-        """Save everything that is made from one feed."""
-        reports = self.plan.summarize(feed, screened.records).reports
+    def publish(self, feed: Feed, parsed: DataFrame) -> None:
+        """Save everything that is made from one feed's subtotals."""
+        reports = self.plan.summarize(feed, exports.records_of(parsed)).reports
 
         def save_reports() -> None:
             self.saved.reports.update(publishing.save_reports(self.output, reports))
@@ -102,17 +102,22 @@ class _Run:
                 self.saved.sheets.update(
                     publishing.save_sheets(self.output, reports, self.plan.rules, self.sheet_format)
                 )
+            else:
+                publishing.retire_sheets(self.output, reports)
 
         def save_alerts() -> None:
             if (alerts := self.plan.alerts(feed, reports)) is not None:
                 self.saved.alerts[feed] = publishing.save_alerts(self.output, feed, alerts)
 
-        def save_rejects() -> None:
-            self.saved.rejects[feed] = publishing.quarantine(self.output, feed, screened.rejects)
+        run_together(self.output.spark, [save_reports, save_sheets, save_alerts])
 
-        run_together(self.output.spark, [save_reports, save_sheets, save_alerts, save_rejects])
+    def quarantine(self, feed: Feed, parsed: DataFrame) -> None:
+        """Save one feed's rejects."""
+        self.saved.rejects[feed] = publishing.quarantine(self.output, feed, _rejects(feed, parsed))
 
-    def withdraw(self, feed: Feed, screened: Screened) -> None:
-        """Empty an earlier run's tables for a feed without files, so none looks current."""
-        if self.output.has(f"rejects/feed={feed}"):
-            _Run(self.plan, self.output, self.sheet_format).publish(feed, screened)
+    def retire(self, feed: Feed) -> None:
+        """Leave no figure in an earlier run's tables for a feed that now has no files."""
+        publishing.retire_sheets(self.output, OPTIONAL_FEEDS[feed])
+        for name in OPTIONAL_FEEDS[feed]:
+            self.output.retire(f"reports/{name}")
+        self.output.retire(f"rejects/feed={feed}")

@@ -42,7 +42,7 @@ class ReportPlan:
         """Read one feed's records, and make its reports."""
         make = {
             Feed.TRANSMITTALS: self._transmittal_reports,
-            Feed.TRIPS: self._trip_reports,
+            Feed.TRIPS: lambda rows: self.summarize_trips(trips.prepare_trips(rows, self.rules)),
             Feed.TRANSACTIONS: self._transaction_reports,
             Feed.PLATE_READS: self._plate_read_reports,
         }
@@ -53,6 +53,19 @@ class ReportPlan:
         spark = next(iter(records.values())).sparkSession
         return map_together(spark, lambda feed: self.summarize(feed, records[feed]), records)
 
+    def summarize_trips(self, prepared: DataFrame) -> FeedReports:
+        """The trip reports, from trips that are already deduplicated and accepted."""
+        tallies = self._subtotals(trips.condense(trips.tally_trips(prepared)))
+        reports = {
+            "trips_by_hour": trips.trips_by_hour(tallies),
+            "trips_by_day": trips.trips_by_day(tallies),
+            "trips_by_payment_type": trips.trips_by_payment_type(tallies),
+            "daily_revenue": trips.daily_revenue(tallies),
+            "highest_fare": trips.highest_fare(tallies),
+            "agency_summary": trips.agency_summary(tallies),
+        }
+        return FeedReports(tallies, reports)
+
     def alerts(self, feed: Feed, reports: Mapping[str, DataFrame]) -> DataFrame | None:
         """What the check on a feed's reports finds, or None for a feed that has no check."""
         if feed == Feed.TRANSMITTALS:
@@ -73,19 +86,6 @@ class ReportPlan:
         summary = self._subtotals(transmittals.transmittal_summary(records, self.rules))
         return FeedReports(summary, {"transmittal_summary": summary})
 
-    def _trip_reports(self, records: DataFrame) -> FeedReports:
-        prepared = trips.prepare_trips(records, self.rules)
-        tallies = self._subtotals(trips.condense(trips.tally_trips(prepared)))
-        reports = {
-            "trips_by_hour": trips.trips_by_hour(tallies),
-            "trips_by_day": trips.trips_by_day(tallies),
-            "trips_by_payment_type": trips.trips_by_payment_type(tallies),
-            "daily_revenue": trips.daily_revenue(tallies),
-            "highest_fare": trips.highest_fare(tallies),
-            "agency_summary": trips.agency_summary(tallies),
-        }
-        return FeedReports(tallies, reports)
-
     def _transaction_reports(self, records: DataFrame) -> FeedReports:
         prepared = transactions.prepare_transactions(records, self.rules)
         tallies = self._subtotals(transactions.condense(transactions.tally_transactions(prepared)))

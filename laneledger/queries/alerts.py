@@ -22,16 +22,16 @@ from laneledger.queries.inputs import (
     trip_tallies,
 )
 from laneledger.queries.sql_parts import TRANSACTIONS, TRIP_HOURS, TRIPS, hour_grid, hour_runs
-from laneledger.rules import DEFAULT_RULES
+from laneledger.rules import DEFAULT_RULES, Rules
 from laneledger.runtime import map_together
 from laneledger.sinks.outputs import OutputFolder
 from laneledger.sinks.publishing import save_alerts
 from laneledger.sources.feeds import Feed
 
 
-def zero_day_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_day_alerts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each date on which a monitored type had nothing transmitted."""
-    return alerts.zero_day_alerts(transmittals.transmittal_summary(spark, data_dir))
+    return alerts.zero_day_alerts(transmittals.transmittal_summary(spark, data_dir, rules), rules)
 
 
 ZERO_DAY_ALERTS_SQL = f"""
@@ -41,18 +41,20 @@ FROM ({transmittals.TRANSMITTAL_SUMMARY_SQL})
 WHERE total = 0 AND trx_type IN ('TYPE1', 'TYPE2', 'TYPE90')"""
 
 
-def zero_run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_run_alerts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each run of two or more hours in which a trip definition had no trips."""
-    return alerts.trip_outage_alerts(trips.trips_by_hour(spark, data_dir))
+    return alerts.trip_outage_alerts(trips.trips_by_hour(spark, data_dir, rules), rules)
 
 
 ZERO_RUN_ALERTS_SQL = f"""WITH {TRIP_HOURS}
 {hour_runs("trip_hours WHERE n = 0", "zero_run", 2)}"""
 
 
-def legacy_zero_run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_zero_run_alerts(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The trip definitions that the outage check of past runs flagged, quirks included."""
-    return alerts.legacy_trip_outage_alerts(trips.trips_by_hour(spark, data_dir))
+    return alerts.legacy_trip_outage_alerts(trips.trips_by_hour(spark, data_dir, rules), rules)
 
 
 LEGACY_ZERO_RUN_ALERTS_SQL = f"""WITH {TRIP_HOURS},
@@ -65,11 +67,15 @@ SELECT 'zero_run' AS check_name, series::VARCHAR AS series, count(*) AS zero_pai
 FROM pairs WHERE n = 0 AND next_n = 0 AND entries >= 2 GROUP BY series"""
 
 
-def exclude_outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def exclude_outlier_days(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Zero-filled hourly trips without the outlier days, marking the hours of each outage."""
-    ordinary_days = Period(outlier_days=feed_tables(spark, data_dir).outlier_days())
-    kept = timeline.fill_hours(trips.trips_by_hour(spark, data_dir), "trip_def_id", ordinary_days)
-    marked = timeline.mark_zero_runs(kept, "trip_def_id", "trips", DEFAULT_RULES.min_zero_run)
+    ordinary_days = Period(outlier_days=feed_tables(spark, data_dir, rules).outlier_days())
+    kept = timeline.fill_hours(
+        trips.trips_by_hour(spark, data_dir, rules), "trip_def_id", ordinary_days
+    )
+    marked = timeline.mark_zero_runs(kept, "trip_def_id", "trips", rules.min_zero_run)
     return marked.select("date", "hour", "trip_def_id", "trips", "in_zero_run")
 
 
@@ -82,9 +88,11 @@ SELECT date, hour, series AS trip_def_id, n AS trips,
 FROM kept"""
 
 
-def blank_trip_code_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def blank_trip_code_alerts(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each date on which a trip definition's total is blank."""
-    return alerts.blank_trip_code_alerts(trips.trips_by_day(spark, data_dir))
+    return alerts.blank_trip_code_alerts(trips.trips_by_day(spark, data_dir, rules))
 
 
 BLANK_TRIP_CODE_ALERTS_SQL = f"""WITH {TRIP_HOURS}
@@ -93,10 +101,12 @@ SELECT 'blank_trip_code' AS check_name, series::VARCHAR AS series, date::TIMESTA
 FROM trip_hours GROUP BY series, date HAVING sum(n) = 0"""
 
 
-def low_trip_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def low_trip_volume_alerts(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each hour in which a trip definition had under a quarter of its median for that hour."""
-    hours = timeline.fill_hours(trips.trips_by_hour(spark, data_dir), "trip_def_id")
-    low = alerts.low_hours(hours, "trip_def_id", "trips", DEFAULT_RULES.low_volume_share)
+    hours = timeline.fill_hours(trips.trips_by_hour(spark, data_dir, rules), "trip_def_id")
+    low = alerts.low_hours(hours, "trip_def_id", "trips", rules.low_volume_share)
     return low.withColumnRenamed("median", "median_trips")
 
 
@@ -106,10 +116,14 @@ SELECT series AS trip_def_id, date, hour, n AS trips,
 FROM trip_hours QUALIFY n * 4 < median_trips"""
 
 
-def transaction_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_volume_alerts(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each direction's runs of hours without transactions, and its very low hours."""
-    hours = timeline.fill_hours(transactions.transactions_by_hour(spark, data_dir), "direction")
-    return alerts.volume_alerts(hours, "direction", "transactions")
+    hours = timeline.fill_hours(
+        transactions.transactions_by_hour(spark, data_dir, rules), "direction"
+    )
+    return alerts.volume_alerts(hours, "direction", "transactions", rules)
 
 
 TRANSACTION_VOLUME_ALERTS_SQL = f"""WITH {TRANSACTIONS},
@@ -120,9 +134,13 @@ UNION ALL SELECT 'low_volume', series, ts, ts, 1
 FROM filled QUALIFY n * 4 < median(n) OVER (PARTITION BY series, hour)"""
 
 
-def tag_outage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_outage_alerts(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each run of hours in which a direction had traffic but no tag reads."""
-    return alerts.tag_outage_alerts(hourly_traffic(transaction_tallies(spark, data_dir)))
+    return alerts.tag_outage_alerts(
+        hourly_traffic(transaction_tallies(spark, data_dir, rules)), rules
+    )
 
 
 TAG_OUTAGE_ALERTS_SQL = f"""WITH {TRANSACTIONS},
@@ -133,20 +151,23 @@ dead AS (
 
 
 def trip_build_alerts(
-    spark: SparkSession, data_dir: str, floor: float = DEFAULT_RULES.build_rate_floor
+    spark: SparkSession, data_dir: str, floor: float | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Each date on which less than `floor` of the tolled transactions became trips."""
-    return alerts.low_build_days(transactions.trip_build_rate(spark, data_dir), floor)
+    """Each date on which too few tolled transactions became trips; `floor` overrides the rules."""
+    floor = rules.build_rate_floor if floor is None else floor
+    return alerts.low_build_days(transactions.trip_build_rate(spark, data_dir, rules), floor)
 
 
 TRIP_BUILD_ALERTS_SQL = f"""
 SELECT * FROM ({transactions.TRIP_BUILD_RATE_SQL}) WHERE built * 100 < transactions * 85"""
 
 
-def audit_axle_totals(spark: SparkSession, data_dir: str, min_run: int = 3) -> DataFrame:
+def audit_axle_totals(
+    spark: SparkSession, data_dir: str, min_run: int = 3, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The empty cells among the axle sheet's totals, and their runs of `min_run` hours or more."""
-    sheet = sheets.axle_totals_sheet(transactions.axle_report(spark, data_dir))
-    audited = map(sheets.total_column, (IMAGE_CLASS, TAG_CLASS, *DEFAULT_RULES.directions))
+    sheet = sheets.axle_totals_sheet(transactions.axle_report(spark, data_dir, rules), rules)
+    audited = map(sheets.total_column, (IMAGE_CLASS, TAG_CLASS, *rules.directions))
     return alerts.audit_sheet(sheet, list(audited), min_run)
 
 
@@ -160,9 +181,15 @@ empty AS (
 UNION ALL SELECT 'zero_cell', series, ts, ts, 1 FROM empty"""
 
 
-def outage_revenue_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_revenue_loss(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The trips and revenue that each outage lost, going by the same hours of ordinary weeks."""
-    return outage_losses(trip_tallies(spark, data_dir), feed_tables(spark, data_dir).outlier_days())
+    return outage_losses(
+        trip_tallies(spark, data_dir, rules),
+        feed_tables(spark, data_dir, rules).outlier_days(),
+        rules,
+    )
 
 
 _LOSSES = """, coalesce(sum(usual_trips), 0) AS lost_trips,
@@ -180,7 +207,11 @@ SELECT * EXCLUDE (check_name, end_ts) FROM ({hour_runs("empty", "zero_run", 2, _
 
 
 def alert_support_rows(
-    spark: SparkSession, data_dir: str, output: str | None = None, all_dates: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    all_dates: bool = False,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Save the detail rows behind the outage alerts, and list what was saved."""
     folder = OutputFolder.at(spark, output)
@@ -190,7 +221,7 @@ def alert_support_rows(
     }
 
     def save(feed: Feed) -> DataFrame:
-        details, raised = (query(spark, data_dir) for query in checks[feed])
+        details, raised = (query(spark, data_dir, rules) for query in checks[feed])
         saved = save_support_files(folder, feed, details, raised, all_dates)
         return saved.read().select("source_file", "row_ord", "series", "date", "alerts")
 
@@ -209,13 +240,15 @@ SELECT details.*, count(*) AS alerts FROM details JOIN raised USING (feed, serie
 WHERE date BETWEEN start_ts::DATE AND end_ts::DATE GROUP BY ALL"""
 
 
-def publish_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def publish_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Save both missing-data checks' findings as the `alerts` table, and read it back."""
     folder = OutputFolder.at(spark, output)
     checks = {Feed.TRANSMITTALS: zero_day_alerts, Feed.TRIPS: zero_run_alerts}
 
     def publish(feed: Feed) -> DataFrame:
-        return save_alerts(folder, feed, checks[feed](spark, data_dir)).read()
+        return save_alerts(folder, feed, checks[feed](spark, data_dir, rules)).read()
 
     return reduce(DataFrame.unionByName, map_together(spark, publish, checks).values())
 

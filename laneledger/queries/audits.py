@@ -2,32 +2,41 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.operators import completeness, overlaps, reconciliation
 from laneledger.operators.plate_reads import score_reads
 from laneledger.operators.transmittals import daily_counts
-from laneledger.queries import inputs
+from laneledger.plans.rule_changes import compare_metrics, restate
+from laneledger.queries import alerts, inputs, sheets
 from laneledger.queries.sql_parts import (
     PLATE_READS,
     TRANSACTIONS,
     TRANSMITTALS,
     TRIPS,
+    direction,
     series_dates,
 )
-from laneledger.rules import DEFAULT_RULES
+from laneledger.rules import DEFAULT_RULES, Rules
+from laneledger.runtime import run_together
+from laneledger.sinks.outputs import OutputFolder
 from laneledger.sources.feeds import Feed, layout_of
 
 
-def feed_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_row_accounting(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How many rows of each file reach the reports, and why the others don't."""
-    tables = inputs.feed_tables(spark, data_dir)
+    tables = inputs.feed_tables(spark, data_dir, rules)
     return inputs.stacked(
         {
-            Feed.TRANSMITTALS: completeness.transmittal_outcomes(tables.transmittals()),
-            Feed.TRIPS: completeness.trip_outcomes(tables.trips()),
-            Feed.TRANSACTIONS: completeness.transaction_outcomes(tables.transactions()),
+            Feed.TRANSMITTALS: completeness.transmittal_outcomes(tables.transmittals(), rules),
+            Feed.TRIPS: completeness.trip_outcomes(tables.trips(), rules),
+            Feed.TRANSACTIONS: completeness.transaction_outcomes(tables.transactions(), rules),
             Feed.PLATE_READS: completeness.plate_read_outcomes(tables.plate_reads()),
         }
     )
@@ -56,9 +65,11 @@ outcomes AS (
 SELECT *, count(*) AS row_count FROM outcomes GROUP BY ALL"""
 
 
-def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_audit(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How each date's rows filled up as late files came, to tell when a month can be closed."""
-    tables = inputs.feed_tables(spark, data_dir)
+    tables = inputs.feed_tables(spark, data_dir, rules)
     return inputs.stacked(
         {
             Feed.TRIPS: completeness.arrival_curve(tables.trips(), "entry_time"),
@@ -82,11 +93,13 @@ FROM (SELECT feed, date, (received_at::DATE - date)::INT AS days_late,
 GROUP BY ALL"""
 
 
-def missing_feed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_feed_dates(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The dates for which a feed has no row at all, and whose export must be asked for again."""
     dated = {
-        feed: rows.select(F.col(layout_of(feed, DEFAULT_RULES).dated_by).cast("date").alias("date"))
-        for feed, rows in inputs.feed_records(spark, data_dir).items()
+        feed: rows.select(F.col(layout_of(feed, rules).dated_by).cast("date").alias("date"))
+        for feed, rows in inputs.feed_records(spark, data_dir, rules).items()
     }
     return completeness.missing_dates(inputs.stacked(dated))
 
@@ -98,10 +111,14 @@ present AS (
 SELECT series AS feed, date FROM ({series_dates("present")} EXCEPT SELECT * FROM present)"""
 
 
-def trip_transaction_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_transaction_reconciliation(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each date's tolled transactions by whether their trip exists and was accepted."""
     return reconciliation.reconcile_transactions(
-        inputs.prepared_transactions(spark, data_dir), inputs.feed_tables(spark, data_dir).trips()
+        inputs.prepared_transactions(spark, data_dir, rules),
+        inputs.feed_tables(spark, data_dir, rules).trips(),
+        rules,
     )
 
 
@@ -116,10 +133,14 @@ FROM (SELECT date, CASE
 GROUP BY ALL"""
 
 
-def transmittal_trip_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def transmittal_trip_reconciliation(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each date's accepted trips against what was sent onward, to spot backlogs and lost files."""
-    transmitted = daily_counts(inputs.typed_transmittals(spark, data_dir))
-    return reconciliation.reconcile_transmittals(inputs.trip_tallies(spark, data_dir), transmitted)
+    transmitted = daily_counts(inputs.typed_transmittals(spark, data_dir, rules), rules)
+    return reconciliation.reconcile_transmittals(
+        inputs.trip_tallies(spark, data_dir, rules), transmitted, rules
+    )
 
 
 TRANSMITTAL_TRIP_RECONCILIATION_SQL = f"""WITH {TRIPS}, {TRANSMITTALS},
@@ -133,10 +154,12 @@ SELECT date, sum(trip)::BIGINT AS trips, sum(accepted)::BIGINT AS sent,
 FROM figures GROUP BY date"""
 
 
-def plate_read_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def plate_read_coverage(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How many of each date's and direction's plate images have a read, and a confident one."""
-    reads = score_reads(inputs.feed_tables(spark, data_dir).plate_reads())
-    passages = inputs.prepared_transactions(spark, data_dir)
+    reads = score_reads(inputs.feed_tables(spark, data_dir, rules).plate_reads(), rules)
+    passages = inputs.prepared_transactions(spark, data_dir, rules)
     return reconciliation.reconcile_plate_reads(passages, reads)
 
 
@@ -149,9 +172,11 @@ FROM (SELECT *, (SELECT max(score) FROM scored
 GROUP BY ALL"""
 
 
-def cross_file_duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_file_duplicate_trips(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The trips that overlapping exports make the reports count again, with the excess fares."""
-    return overlaps.cross_file_duplicates(inputs.feed_tables(spark, data_dir).trips())
+    return overlaps.cross_file_duplicates(inputs.feed_tables(spark, data_dir, rules).trips(), rules)
 
 
 CROSS_FILE_DUPLICATE_TRIPS_SQL = f"""WITH {TRIPS}
@@ -162,9 +187,11 @@ FROM (SELECT *, min(source_file) OVER (PARTITION BY trip_id) AS first_file FROM
 WHERE trip_id <> 0 GROUP BY trip_id, first_file HAVING files > 1"""
 
 
-def overlapping_export_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def overlapping_export_groups(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The groups of trip exports that share trips, and so must be checked or reloaded together."""
-    return overlaps.overlapping_groups(inputs.feed_tables(spark, data_dir).trips())
+    return overlaps.overlapping_groups(inputs.feed_tables(spark, data_dir, rules).trips())
 
 
 OVERLAPPING_EXPORT_GROUPS_SQL = """WITH RECURSIVE
@@ -177,9 +204,11 @@ reach AS (
 SELECT source_file, min(reached) AS group_file, count(*) AS group_size FROM reach GROUP BY ALL"""
 
 
-def resent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def resent_transactions(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """By how much passages that were sent twice overstate each date's and direction's traffic."""
-    return overlaps.resent_transactions(inputs.prepared_transactions(spark, data_dir))
+    return overlaps.resent_transactions(inputs.prepared_transactions(spark, data_dir, rules))
 
 
 RESENT_TRANSACTIONS_SQL = f"""WITH {TRANSACTIONS}
@@ -188,3 +217,64 @@ SELECT date, direction, count(*) AS transactions,
            - count(DISTINCT (trx_id, trx_time, csc_lane)) FILTER (trx_id <> 0) AS resent,
        resent / transactions AS resent_share
 FROM passages GROUP BY date, direction"""
+
+
+# A sample revision, of the kind that a change of contract brings.
+REVISED_RULES = replace(
+    DEFAULT_RULES,
+    trip_filter_codes=(0, 50, 71, 73),
+    directions=("SB", "NB", "WB", "EB"),
+    tag_types=("AVI",),
+    invalid_types=("BUF", "UNK", "SPU", "MAN"),
+    tolling_hours=(4, 19),
+    ocr_threshold=85,
+    monitored_types=("TYPE1", "TYPE2", "TYPE95"),
+    min_zero_run=3,
+)
+
+
+def rule_change_impact(
+    spark: SparkSession,
+    data_dir: str,
+    revised: Rules = REVISED_RULES,
+    output: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Save every figure and missing-data alert beside what `revised` rules would make of it.
+
+    Only the table `rule_change_impact` is written, so published reports stay as they are.
+    """
+    sides = [
+        partial(restate, inputs.feed_records(spark, data_dir, each), each)
+        for each in (rules, revised)
+    ]
+    comparison = compare_metrics(*run_together(spark, sides))
+    return OutputFolder.at(spark, output).save("rule_change_impact", comparison).read()
+
+
+_STATED = f"""
+SELECT * FROM ({sheets.CONSOLIDATED_METRICS_SQL})
+UNION ALL SELECT 'zero_day_alerts', start_ts::DATE, NULL, series, buckets
+FROM ({alerts.ZERO_DAY_ALERTS_SQL})
+UNION ALL SELECT 'zero_run_alerts', start_ts::DATE, hour(start_ts)::INT, series, buckets
+FROM ({alerts.ZERO_RUN_ALERTS_SQL})"""
+
+# The values in those statements that the sample revision changes.
+_REVISIONS = {
+    "(0, 71, 73, 96, 98)": "(0, 50, 71, 73)",
+    **{direction(code): direction(code, "SB NB WB EB") for code in ("plaza", "csc_lane", "lane")},
+    "('AVI', 'HOV')": "('AVI')",
+    "'SPU')": "'SPU', 'MAN')",
+    "BETWEEN 6 AND 18": "BETWEEN 5 AND 18",
+    "score >= 90": "score >= 85",
+    "'TYPE2', 'TYPE90')": "'TYPE2', 'TYPE95')",
+}
+_RESTATED = reduce(lambda sql, change: sql.replace(*change), _REVISIONS.items(), _STATED)
+
+RULE_CHANGE_IMPACT_SQL = f"""
+SELECT report, date, hour, series, max(value) FILTER (NOT revised) AS default_value,
+       max(value) FILTER (revised) AS revised_value,
+       coalesce(abs(default_value - revised_value) > 1e-9, true) AS changed
+FROM (SELECT *, false AS revised FROM ({_STATED})
+      UNION ALL SELECT *, true FROM ({_RESTATED}) WHERE report <> 'zero_run_alerts' OR value >= 3)
+GROUP BY report, date, hour, series"""

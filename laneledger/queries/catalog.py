@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import inspect
 from collections.abc import Callable, Iterable
+from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,7 @@ from laneledger.queries import (
     transmittals,
     trips,
 )
+from laneledger.rules import Rules
 
 _MODULES = (transmittals, trips, transactions, plate_reads, feeds, sheets, alerts, audits, models)
 
@@ -27,6 +29,7 @@ _READERS = {
     bool: lambda text: bool(["false", "true"].index(text.lower())),
     int: int,
     float: float,
+    Rules: Rules.from_toml,
 }
 
 
@@ -42,17 +45,27 @@ def table_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def settings_of(query: Callable[..., DataFrame]) -> dict[str, object]:
     """The parameters that change what a query computes, such as its month, with their defaults."""
-    parameters = inspect.signature(query).parameters.values()
-    return {p.name: p.default for p in parameters if type(p.default) in _READERS}
+    parameters = inspect.signature(query).parameters
+    return {name: parameters[name].default for name in _readers_of(query)}
 
 
 def read_settings(query: Callable[..., DataFrame], written: Iterable[str]) -> dict[str, object]:
-    """A query's arguments from `name=value` texts. A month stands for its first day."""
-    defaults, settings = settings_of(query), {}
+    """A query's arguments from `name=value` texts.
+
+    A month stands for its first day, and rules are the path of a TOML file.
+    """
+    readers, settings = _readers_of(query), {}
     for setting in written:
         name, _, text = setting.partition("=")
         try:
-            settings[name] = _READERS[type(defaults[name])](text)
-        except (KeyError, ValueError):
+            settings[name] = readers[name](text)
+        except (KeyError, OSError, ValueError):
             raise ValueError(f"{query.__name__} doesn't take {setting!r}") from None
     return settings
+
+
+def _readers_of(query: Callable[..., DataFrame]) -> dict[str, Callable[[str], object]]:
+    kinds = {name: (*get_args(hint), hint)[0] for name, hint in get_type_hints(query).items()}
+    return {
+        name: _READERS[kind] for name, kind in kinds.items() if kind in _READERS and name != "rules"
+    }

@@ -5,52 +5,74 @@ With `strict`, the first file or line that would be quarantined stops the query
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laneledger.operators.sheets import as_metrics
+from laneledger.operators.sheets import alerts_as_metrics, as_metrics
+from laneledger.plans.loading import FeedStore
 from laneledger.plans.reporting_run import RunOutputs, run_reports
+from laneledger.plans.unsent_report import report_unsent
+from laneledger.rules import DEFAULT_RULES, Rules
 from laneledger.runtime import map_together
 from laneledger.sinks.outputs import OutputFolder, SavedTable
 from laneledger.sinks.publishing import quarantine
 from laneledger.sources import exports, inventory
 from laneledger.sources.drop_folder import DropFolder, Exports
-from laneledger.sources.feeds import Feed
+from laneledger.sources.feeds import REPORTED_FEEDS, Feed, layout_of
 
 
-def scan_feed_files(spark: SparkSession, drop_folder: str) -> DataFrame:
+def scan_feed_files(
+    spark: SparkSession, drop_folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each feed's files, with the width of their headers and the number of lines below them."""
-    return inventory.file_inventory(DropFolder(spark, drop_folder).list_exports())
+    return inventory.file_inventory(
+        DropFolder(spark, drop_folder, rules=rules).list_exports(), rules
+    )
 
 
 def header_drift_audit(
-    spark: SparkSession, drop_folder: str, deliveries: DataFrame | None = None
+    spark: SparkSession,
+    drop_folder: str,
+    deliveries: DataFrame | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The headers that each feed's files come with, and the needed headings that they lack."""
-    files = DropFolder(spark, drop_folder).list_exports()
-    return inventory.header_layouts(files, deliveries=deliveries)
+    files = DropFolder(spark, drop_folder, rules=rules).list_exports()
+    return inventory.header_layouts(files, rules, deliveries=deliveries)
 
 
-def scan_plate_read_cells(spark: SparkSession, drop_folder: str) -> DataFrame:
+def scan_plate_read_cells(
+    spark: SparkSession, drop_folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Every cell below the plate-read files' preambles, as text under its own file's heading."""
-    return exports.read_cells(_files_of(spark, drop_folder, Feed.PLATE_READS), Feed.PLATE_READS)
+    return exports.read_cells(
+        _files_of(spark, drop_folder, Feed.PLATE_READS, rules), Feed.PLATE_READS, rules
+    )
 
 
-def scan_all_trip_columns(spark: SparkSession, drop_folder: str) -> DataFrame:
+def scan_all_trip_columns(
+    spark: SparkSession, drop_folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The trip files stacked as text, with a column for every heading that any of them has."""
-    return exports.read_every_heading(_files_of(spark, drop_folder, Feed.TRIPS), Feed.TRIPS)
+    return exports.read_every_heading(
+        _files_of(spark, drop_folder, Feed.TRIPS, rules), Feed.TRIPS, rules
+    )
 
 
 def scan_transmittals(
-    spark: SparkSession, drop_folder: str, output: str | None = None, strict: bool = False
+    spark: SparkSession,
+    drop_folder: str,
+    output: str | None = None,
+    strict: bool = False,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Every cell of the transmittal files, named by band and heading. Rejects are quarantined."""
-    files = _files_of(spark, drop_folder, Feed.TRANSMITTALS)
-    rejects = exports.read_feed(files, Feed.TRANSMITTALS).rejects
+    files = _files_of(spark, drop_folder, Feed.TRANSMITTALS, rules)
+    rejects = exports.read_feed(files, Feed.TRANSMITTALS, rules).rejects
     _quarantine(OutputFolder.at(spark, output), Feed.TRANSMITTALS, rejects, strict)
-    return exports.read_cells(files, Feed.TRANSMITTALS)
+    return exports.read_cells(files, Feed.TRANSMITTALS, rules)
 
 
 def scan_feed(
@@ -59,31 +81,42 @@ def scan_feed(
     feed: Feed,
     output: str | None = None,
     strict: bool = False,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """One feed's files as a typed table, whatever their headers. Rejects are quarantined."""
-    records, rejects = exports.parse_feed_once(_files_of(spark, drop_folder, feed), feed)
+    records, rejects = exports.read_feed(_files_of(spark, drop_folder, feed, rules), feed, rules)
     _quarantine(OutputFolder.at(spark, output), feed, rejects, strict)
     return records.drop("received_at")
 
 
 def ingest_rejects(
-    spark: SparkSession, drop_folder: str, output: str | None = None, strict: bool = False
+    spark: SparkSession,
+    drop_folder: str,
+    output: str | None = None,
+    strict: bool = False,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Quarantine every feed's unreadable files and lines, and read the quarantine back."""
-    files, folder = DropFolder(spark, drop_folder).list_exports(), OutputFolder.at(spark, output)
+    files, folder = DropFolder(
+        spark, drop_folder, rules=rules
+    ).list_exports(), OutputFolder.at(spark, output)
 
     def quarantined(feed: Feed) -> DataFrame:
-        saved = _quarantine(folder, feed, exports.read_feed(files, feed).rejects, strict)
+        saved = _quarantine(folder, feed, exports.read_feed(files, feed, rules).rejects, strict)
         return saved.read().select(F.lit(feed.value).alias("feed"), "*").drop("field")
 
-    return reduce(DataFrame.unionByName, map_together(spark, quarantined, Feed).values())
+    return reduce(DataFrame.unionByName, map_together(spark, quarantined, REPORTED_FEEDS).values())
 
 
 def transmittal_report_job(
-    spark: SparkSession, drop_folder: str, output: str | None = None, strict: bool = False
+    spark: SparkSession,
+    drop_folder: str,
+    output: str | None = None,
+    strict: bool = False,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Report on the transmittal files; return the saved summary, marked with the saved alerts."""
-    saved = _run(spark, drop_folder, output, strict, Feed.TRANSMITTALS)
+    saved = _run(spark, drop_folder, output, strict, Feed.TRANSMITTALS, rules=rules)
     alerted = saved.alerts[Feed.TRANSMITTALS].read().select(
         F.col("start_ts").cast("date").alias("date"), F.col("series").alias("trx_type"), "message"
     )
@@ -94,24 +127,38 @@ def transmittal_report_job(
 
 
 def trip_report_job(
-    spark: SparkSession, drop_folder: str, output: str | None = None, strict: bool = False
+    spark: SparkSession,
+    drop_folder: str,
+    output: str | None = None,
+    strict: bool = False,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Report on the trip files; return every cell of the six saved reports."""
-    return _saved_cells(_run(spark, drop_folder, output, strict, Feed.TRIPS))
+    return _saved_cells(_run(spark, drop_folder, output, strict, Feed.TRIPS, rules=rules))
 
 
 def transaction_report_job(
-    spark: SparkSession, drop_folder: str, output: str | None = None, strict: bool = False
+    spark: SparkSession,
+    drop_folder: str,
+    output: str | None = None,
+    strict: bool = False,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Report on the transaction files; return every cell of the three saved reports."""
-    return _saved_cells(_run(spark, drop_folder, output, strict, Feed.TRANSACTIONS))
+    return _saved_cells(_run(spark, drop_folder, output, strict, Feed.TRANSACTIONS, rules=rules))
 
 
 def ocr_report_job(
-    spark: SparkSession, drop_folder: str, output: str | None = None, strict: bool = False
+    spark: SparkSession,
+    drop_folder: str,
+    output: str | None = None,
+    strict: bool = False,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Report on the plate-read files; return the saved audit, or no rows if there are no files."""
-    audit = _run(spark, drop_folder, output, strict, Feed.PLATE_READS).reports.get("ocr_audit")
+    audit = _run(
+        spark, drop_folder, output, strict, Feed.PLATE_READS, rules=rules
+    ).reports.get("ocr_audit")
     if audit is None:
         columns = "date date, direction string, reads bigint, pass_rate double"
         return spark.createDataFrame([], columns)
@@ -119,24 +166,109 @@ def ocr_report_job(
 
 
 def report_bundle(
-    spark: SparkSession, drop_folder: str, output: str | None = None, strict: bool = False
+    spark: SparkSession,
+    drop_folder: str,
+    output: str | None = None,
+    strict: bool = False,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Report on all four feeds; return every saved cell, and every saved alert with its length."""
-    saved = _run(spark, drop_folder, output, strict, *Feed)
+    saved = _run(spark, drop_folder, output, strict, *REPORTED_FEEDS, rules=rules)
     alerts = reduce(DataFrame.unionByName, [table.read() for table in saved.alerts.values()])
-    return _saved_cells(saved).unionByName(
-        alerts.select(
-            F.concat("check_name", F.lit("_alerts")).alias("report"),
-            F.col("start_ts").cast("date").alias("date"),
-            F.when(F.col("check_name") == "zero_run", F.hour("start_ts")).alias("hour"),
-            "series",
-            F.col("buckets").cast("double").alias("value"),
+    return _saved_cells(saved).unionByName(alerts_as_metrics(alerts))
+
+
+def unsent_report_job(
+    spark: SparkSession,
+    drop_folder: str,
+    output: str | None = None,
+    strict: bool = False,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Report on the unsent files; return the saved totals beside the lines loaded and rejected."""
+    saved = report_unsent(
+        spark, drop_folder, OutputFolder.at(spark, output).path, rules, strict=strict
+    )
+    keys = ("trx_date AS date", "trx_type")
+    parts = [
+        saved.summary.read(),
+        saved.records.read().selectExpr(*keys, "1 AS loaded"),
+        saved.rejects.read().where("row_ord > 0").selectExpr(*keys, "1 AS rejected"),
+    ]
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .groupBy("date", "trx_type")
+        .agg(
+            F.count("loaded").alias("loaded"),
+            F.count("rejected").alias("rejected"),
+            F.zeroifnull(F.max("total")).alias("total"),
+            (F.count_if("flagged") > 0).alias("flagged"),
         )
     )
 
 
-def _files_of(spark: SparkSession, drop_folder: str, feed: Feed) -> Exports:
-    return DropFolder(spark, drop_folder, [feed]).list_exports()
+def load_exports(
+    spark: SparkSession,
+    drop_folder: str,
+    output: str | None = None,
+    strict: bool = False,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Load the folder into a store; return how each file was packed and what it gave."""
+    store = FeedStore(spark, OutputFolder.at(spark, output).path, rules)
+    store.load_new_files(drop_folder, strict=strict)
+    return store.load_report()
+
+
+def audit_loaded_times(
+    spark: SparkSession,
+    drop_folder: str,
+    output: str | None = None,
+    strict: bool = False,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Load the folder into a store; return each stored time beside the text that it was read from.
+
+    This shows whether the time layouts in the rules read a new kind of export as was meant.
+    """
+    store = FeedStore(spark, OutputFolder.at(spark, output).path, rules)
+    store.load_new_files(drop_folder, strict=strict)
+    files = DropFolder(spark, drop_folder, rules=rules).list_exports()
+
+    def of_feed(feed: Feed) -> DataFrame:
+        layout, place = layout_of(feed, rules), ["source_file", "row_ord"]
+        texts = exports.read_texts(files, layout).selectExpr(
+            *place, f"{layout.dated_by} AS time_text"
+        )
+        time = F.col(layout.dated_by).cast("timestamp_ntz").alias("event_time")
+        stored = store.table(feed).join(texts, place, "left")
+        return stored.select(F.lit(feed.value).alias("feed"), *place, "time_text", time)
+
+    return reduce(DataFrame.unionByName, map(of_feed, REPORTED_FEEDS))
+
+
+def withdrawal_effect(before: DataFrame, store: FeedStore) -> DataFrame:
+    """Per feed and date of the store's earlier `row_counts`, its rows then and now.
+
+    `files_withdrawn` counts the withdrawn files that had rows there.
+    """
+    withdrawn = store.withdrawn_files().withColumn("withdrawn", F.lit(True))
+    now = store.row_counts().withColumnRenamed("row_count", "remaining")
+    return (
+        before.join(withdrawn, ["feed", "source_file"], "left")
+        .unionByName(now, allowMissingColumns=True)
+        .groupBy("feed", "date")
+        .agg(
+            F.sum("row_count").alias("rows_before"),
+            F.zeroifnull(F.sum("remaining")).alias("rows_after"),
+            F.count("withdrawn").alias("files_withdrawn"),
+        )
+        .where(F.isnotnull("rows_before"))
+    )
+
+
+def _files_of(spark: SparkSession, drop_folder: str, feed: Feed, rules: Rules) -> Exports:
+    return DropFolder(spark, drop_folder, [feed], rules).list_exports()
 
 
 def _quarantine(output: OutputFolder, feed: Feed, rejects: DataFrame, strict: bool) -> SavedTable:
@@ -147,10 +279,15 @@ def _quarantine(output: OutputFolder, feed: Feed, rejects: DataFrame, strict: bo
 
 
 def _run(
-    spark: SparkSession, drop_folder: str, output: str | None, strict: bool, *feeds: Feed
+    spark: SparkSession,
+    drop_folder: str,
+    output: str | None,
+    strict: bool,
+    *feeds: Feed,
+    rules: Rules,
 ) -> RunOutputs:
     output_folder = OutputFolder.at(spark, output).path
-    return run_reports(spark, drop_folder, output_folder, feeds=feeds, strict=strict)
+    return run_reports(spark, drop_folder, output_folder, rules, feeds=feeds, strict=strict)
 
 
 def _saved_cells(saved: RunOutputs) -> DataFrame:

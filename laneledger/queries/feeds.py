@@ -12,16 +12,17 @@ from laneledger.functions.clock import date_and_hour
 from laneledger.functions.parsing import parse_date
 from laneledger.operators.month_end import period_summary
 from laneledger.operators.periods import Period, in_month
-from laneledger.operators.plate_reads import count_reads
-from laneledger.operators.transactions import data_rows
-from laneledger.operators.trips import first_row_per_trip
+from laneledger.operators.plate_reads import count_reads, prepare_reads
+from laneledger.operators.transactions import data_rows, prepare_transactions, tally_transactions
+from laneledger.operators.trips import first_row_per_trip, prepare_trips, tally_trips
 from laneledger.plans.month_close import close_month
 from laneledger.queries import inputs, sql_parts
 from laneledger.queries.sql_parts import PLATE_READS, TRANSACTIONS, TRIPS
-from laneledger.rules import DEFAULT_RULES
+from laneledger.rules import DEFAULT_RULES, Rules
 from laneledger.runtime import map_together
 from laneledger.sinks.outputs import OutputFolder
-from laneledger.sources.feeds import Feed
+from laneledger.sources.feeds import REPORTED_FEEDS, Feed, layout_of
+from laneledger.sources.screening import NON_DATA, screen
 from laneledger.sources.tables import TABLE_NAMES
 
 DEFAULT_MONTH = dt.date(2024, 3, 1)
@@ -29,16 +30,20 @@ DEFAULT_MONTH = dt.date(2024, 3, 1)
 _ROW = ("source_file", "row_ord")
 
 
-def drop_metadata_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_metadata_rows(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The transmittal and transaction rows that are data, with the plaza or lane that says so."""
-    tables = inputs.feed_tables(spark, data_dir)
-    located = inputs.stacked(
+    tables = inputs.feed_tables(spark, data_dir, rules)
+    screened = screen(tables.transmittals(), layout_of(Feed.TRANSMITTALS, rules))
+    sent = screened.where(F.col("outcome") != NON_DATA)
+    passages = data_rows(tables.transactions())
+    return inputs.stacked(
         {
-            Feed.TRANSMITTALS: tables.transmittals().selectExpr(*_ROW, "plaza AS location"),
-            Feed.TRANSACTIONS: tables.transactions().selectExpr(*_ROW, "lane AS location"),
+            Feed.TRANSMITTALS: sent.selectExpr(*_ROW, "plaza AS location"),
+            Feed.TRANSACTIONS: passages.selectExpr(*_ROW, "lane AS location"),
         }
     )
-    return located.where(F.isnotnull("location"))
 
 
 DROP_METADATA_ROWS_SQL = """
@@ -48,9 +53,9 @@ UNION ALL SELECT 'lane_transactions', source_file, row_ord, lane
 FROM lane_transactions WHERE lane IS NOT NULL"""
 
 
-def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+def _sightings(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     """When and where each trip row, transaction and plate read saw its vehicle."""
-    tables = inputs.feed_tables(spark, data_dir)
+    tables = inputs.feed_tables(spark, data_dir, rules)
     seen = {
         Feed.TRIPS: tables.trips().select(*_ROW, "entry_time", "plaza"),
         Feed.TRANSACTIONS: tables.transactions().select(*_ROW, "trx_time", "csc_lane"),
@@ -69,22 +74,26 @@ sightings AS (
     UNION ALL SELECT 'ocr_reads', source_file, row_ord, trx_time, lane FROM ocr_reads)"""
 
 
-def derive_time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def derive_time_buckets(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The wall-clock date and hour that each trip row, transaction and plate read falls in."""
-    return _sightings(spark, data_dir).drop("code").withColumns(date_and_hour("seen_at"))
+    return _sightings(spark, data_dir, rules).drop("code").withColumns(date_and_hour("seen_at"))
 
 
 DERIVE_TIME_BUCKETS_SQL = f"""WITH {_SIGHTINGS}
 SELECT * EXCLUDE (code), seen_at::DATE AS date, hour(seen_at)::INT AS hour FROM sightings"""
 
 
-def derive_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+def derive_direction(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each feed's plaza or lane codes, the direction each is reported under, and its rows.
 
     A busy code under `NA` is one that is misspelt, or whose direction the rules don't know.
     """
-    used = _sightings(spark, data_dir).groupBy("feed", "code").agg(F.count("*").alias("row_count"))
-    return used.withColumn("direction", codes.direction("code", DEFAULT_RULES))
+    used = _sightings(spark, data_dir, rules).groupBy("feed", "code").agg(
+        F.count("*").alias("row_count")
+    )
+    return used.withColumn("direction", codes.direction("code", rules))
 
 
 DERIVE_DIRECTION_SQL = f"""WITH {_SIGHTINGS}
@@ -93,21 +102,27 @@ FROM sightings GROUP BY feed, code"""
 
 
 def filter_report_month(
-    spark: SparkSession, data_dir: str, month: dt.date = DEFAULT_MONTH, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    month: dt.date = DEFAULT_MONTH,
+    output: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Save each feed's rows of one month, whichever files they came in, and list what was saved.
 
     Trips are deduplicated first, so a trip belongs to the month of its first row.
     """
-    tables, folder = inputs.feed_tables(spark, data_dir), OutputFolder.at(spark, output)
+    tables, folder = inputs.feed_tables(spark, data_dir, rules), OutputFolder.at(spark, output)
+    records = tables.records_for(month)
+    first_rows = first_row_per_trip(records[Feed.TRIPS], rules.dedup_across_files)
     rows_and_dates = {
         Feed.TRANSMITTALS: (
             tables.transmittals().where(F.isnotnull("plaza")),
-            F.expr(parse_date("trx_date", DEFAULT_RULES.date_format)),
+            F.expr(parse_date("trx_date", *rules.transmittal_time_layouts)),
         ),
-        Feed.TRIPS: (first_row_per_trip(tables.trips()), F.col("entry_time")),
-        Feed.TRANSACTIONS: (data_rows(tables.transactions()), F.col("trx_time")),
-        Feed.PLATE_READS: (tables.plate_reads(), F.col("trx_time")),
+        Feed.TRIPS: (first_rows, F.col("entry_time")),
+        Feed.TRANSACTIONS: (data_rows(records[Feed.TRANSACTIONS]), F.col("trx_time")),
+        Feed.PLATE_READS: (records[Feed.PLATE_READS], F.col("trx_time")),
     }
 
     def save(feed: Feed) -> DataFrame:
@@ -116,7 +131,7 @@ def filter_report_month(
         saved = folder.save(f"months/{TABLE_NAMES[feed]}/month={month:%Y-%m}", kept)
         return saved.read().select(*_ROW, "date")
 
-    return inputs.stacked(map_together(spark, save, Feed))
+    return inputs.stacked(map_together(spark, save, REPORTED_FEEDS))
 
 
 FILTER_REPORT_MONTH_SQL = f"""WITH {TRIPS}
@@ -131,14 +146,20 @@ WHERE strftime(date, '%Y-%m') = '2024-03'"""
 
 
 def month_end_report(
-    spark: SparkSession, data_dir: str, month: dt.date = DEFAULT_MONTH, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    month: dt.date = DEFAULT_MONTH,
+    output: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Save and return a month's summary per direction, leaving other months' sheets as they are."""
+    tables = inputs.feed_tables(spark, data_dir, rules)
+    records = tables.records_for(month)
     sheet = period_summary(
-        inputs.trip_tallies(spark, data_dir),
-        inputs.transaction_tallies(spark, data_dir),
-        count_reads(inputs.scored_reads(spark, data_dir), "date", "direction"),
-        Period(month, inputs.feed_tables(spark, data_dir).outlier_days()),
+        tally_trips(prepare_trips(records[Feed.TRIPS], rules)),
+        tally_transactions(prepare_transactions(records[Feed.TRANSACTIONS], rules)),
+        count_reads(prepare_reads(records[Feed.PLATE_READS], rules), "date", "direction"),
+        Period(month, tables.outlier_days()),
     )
     return OutputFolder.at(spark, output).save(f"month_end/month={month:%Y-%m}", sheet).read()
 
@@ -158,8 +179,13 @@ WHERE strftime(date, '%Y-%m') = '2024-03' GROUP BY ROLLUP (direction)"""
 
 
 def month_close_alerts(
-    spark: SparkSession, data_dir: str, month: dt.date = DEFAULT_MONTH, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    month: dt.date = DEFAULT_MONTH,
+    output: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Save a month's figures and support files, and return the alerts of every check on it."""
-    period = Period(month, inputs.feed_tables(spark, data_dir).outlier_days())
-    return close_month(inputs.feed_records(spark, data_dir), OutputFolder.at(spark, output), period)
+    tables = inputs.feed_tables(spark, data_dir, rules)
+    period = Period(month, tables.outlier_days())
+    return close_month(tables.records_for(month), OutputFolder.at(spark, output), period, rules)

@@ -10,56 +10,61 @@ from pyspark.sql import functions as F
 
 from laneledger.operators import plate_reads, transactions, trips
 from laneledger.plans.loading import FeedStore, StoredTables
-from laneledger.sources.feeds import Feed
-from laneledger.sources.screening import screen_transmittals
+from laneledger.rules import DEFAULT_RULES, Rules
+from laneledger.sources.feeds import REPORTED_FEEDS, Feed
 from laneledger.sources.tables import TABLE_NAMES, FeedTables
 
 
-def feed_tables(spark: SparkSession, data_dir: str) -> FeedTables:
+def feed_tables(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> FeedTables:
     """The tables of a folder, which may be plain Parquet tables or a store of loaded exports."""
     kind = FeedTables if FeedStore(spark, data_dir).is_empty() else StoredTables
-    return kind(spark, data_dir)
+    return kind(spark, data_dir, rules)
 
 
-def prepared_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepared_trips(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The accepted trips."""
-    return trips.prepare_trips(feed_tables(spark, data_dir).trips())
+    return trips.prepare_trips(feed_tables(spark, data_dir, rules).trips(), rules)
 
 
-def trip_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_tallies(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """What each accepted trip adds to the reports."""
-    return trips.tally_trips(prepared_trips(spark, data_dir))
+    return trips.tally_trips(prepared_trips(spark, data_dir, rules))
 
 
-def prepared_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepared_transactions(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The valid transactions, classified."""
-    return transactions.prepare_transactions(feed_tables(spark, data_dir).transactions())
+    return transactions.prepare_transactions(
+        feed_tables(spark, data_dir, rules).transactions(), rules
+    )
 
 
-def transaction_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_tallies(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """What each valid transaction adds to the reports."""
-    return transactions.tally_transactions(prepared_transactions(spark, data_dir))
+    return transactions.tally_transactions(prepared_transactions(spark, data_dir, rules))
 
 
-def scored_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_reads(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The eligible plate reads, scored."""
-    return plate_reads.prepare_reads(feed_tables(spark, data_dir).plate_reads())
+    return plate_reads.prepare_reads(feed_tables(spark, data_dir, rules).plate_reads(), rules)
 
 
-def typed_transmittals(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_transmittals(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The transmittal rows that have a plaza, a real date and sound counts."""
-    return screen_transmittals(feed_tables(spark, data_dir).transmittals()).records
+    return feed_tables(spark, data_dir, rules).records(Feed.TRANSMITTALS)
 
 
-def feed_records(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
+def feed_records(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> dict[Feed, DataFrame]:
     """The typed records of all four feeds."""
-    tables = feed_tables(spark, data_dir)
-    return {
-        Feed.TRANSMITTALS: typed_transmittals(spark, data_dir),
-        Feed.TRIPS: tables.trips(),
-        Feed.TRANSACTIONS: tables.transactions(),
-        Feed.PLATE_READS: tables.plate_reads(),
-    }
+    tables = feed_tables(spark, data_dir, rules)
+    return {feed: tables.records(feed) for feed in REPORTED_FEEDS}
 
 
 def stacked(per_feed: Mapping[Feed, DataFrame]) -> DataFrame:

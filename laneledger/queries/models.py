@@ -16,44 +16,58 @@ from laneledger.operators.periods import mark_outlier_days, without_outlier_days
 from laneledger.operators.plate_reads import count_reads
 from laneledger.queries import inputs
 from laneledger.queries.transactions import transactions_by_hour
+from laneledger.rules import DEFAULT_RULES, Rules
 
 DEFAULT_CUTOFF = dt.date(2024, 4, 1)
 
 
-def outlier_day_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_day_discovery(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each direction's days of abnormal traffic, and whether they are `listed` as exempt yet."""
-    found = discover_outlier_days(inputs.transaction_tallies(spark, data_dir))
-    return mark_outlier_days(found, inputs.feed_tables(spark, data_dir).outlier_days())
+    found = discover_outlier_days(inputs.transaction_tallies(spark, data_dir, rules))
+    return mark_outlier_days(found, inputs.feed_tables(spark, data_dir, rules).outlier_days())
 
 
 def hourly_volume_forecast(
-    spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: dt.date = DEFAULT_CUTOFF,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Each direction's expected and actual traffic for every hour of the week from `cutoff`."""
-    outlier_days = inputs.feed_tables(spark, data_dir).outlier_days()
-    return forecast_hourly_volume(transactions_by_hour(spark, data_dir), outlier_days, cutoff)
+    outlier_days = inputs.feed_tables(spark, data_dir, rules).outlier_days()
+    return forecast_hourly_volume(
+        transactions_by_hour(spark, data_dir, rules), outlier_days, cutoff
+    )
 
 
 def unbuilt_transaction_model(
-    spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: dt.date = DEFAULT_CUTOFF,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Each tolled transaction's `risk` of no trip from `cutoff` on, learned from earlier days."""
-    tolled = inputs.prepared_transactions(spark, data_dir).where("tolling_hour")
+    tolled = inputs.prepared_transactions(spark, data_dir, rules).where("tolling_hour")
     history = tolled.where(F.col("date") < cutoff)
-    outlier_days = inputs.feed_tables(spark, data_dir).outlier_days()
+    outlier_days = inputs.feed_tables(spark, data_dir, rules).outlier_days()
     model = UnbuiltRiskModel.fit(without_outlier_days(history, outlier_days))
     scored = model.score(tolled.where(F.col("date") >= cutoff))
     return scored.select("source_file", "row_ord", (~F.col("built")).alias("unbuilt"), "risk")
 
 
-def lane_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def lane_anomaly_detection(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Every lane's days scored against its own normal, flagging those that point to a fault."""
-    tallies = inputs.transaction_tallies(spark, data_dir)
-    days = lane_days(tallies, inputs.scored_reads(spark, data_dir))
-    return detect_lane_anomalies(days, inputs.feed_tables(spark, data_dir).outlier_days())
+    tallies = inputs.transaction_tallies(spark, data_dir, rules)
+    days = lane_days(tallies, inputs.scored_reads(spark, data_dir, rules))
+    return detect_lane_anomalies(days, inputs.feed_tables(spark, data_dir, rules).outlier_days())
 
 
-def weak_cameras(spark: SparkSession, data_dir: str) -> DataFrame:
+def weak_cameras(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The lanes whose plate reads are always poor, with the confident reads that this has cost."""
-    reads = inputs.scored_reads(spark, data_dir).withColumnRenamed("lane", "lane_code")
-    return find_weak_cameras(count_reads(reads.where(F.isnotnull("lane_code")), "lane_code"))
+    reads = inputs.scored_reads(spark, data_dir, rules).withColumnRenamed("lane", "lane_code")
+    located = reads.where(F.isnotnull("lane_code") & F.isnotnull("date"))
+    return find_weak_cameras(count_reads(located, "lane_code", "date"))

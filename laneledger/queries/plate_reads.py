@@ -7,20 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from laneledger.operators import plate_reads
 from laneledger.queries.inputs import feed_tables, scored_reads
 from laneledger.queries.sql_parts import PLATE_READS, integer
+from laneledger.rules import DEFAULT_RULES, Rules
 
 
-def filter_ocr_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_ocr_eligible(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The plate reads that the audit covers, as they were exported."""
-    reads = feed_tables(spark, data_dir).plate_reads()
+    reads = feed_tables(spark, data_dir, rules).plate_reads()
     return reads.where(plate_reads.is_eligible()).drop("received_at")
 
 
 FILTER_OCR_ELIGIBLE_SQL = "SELECT * EXCLUDE (received_at) FROM ocr_reads WHERE csc = 'Y'"
 
 
-def normalize_ocr(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_ocr(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The clean table of eligible plate reads, with numeric scores."""
-    return scored_reads(spark, data_dir).select(
+    return scored_reads(spark, data_dir, rules).select(
         "source_file", "row_ord", "lane", "date", "hour", "direction", "score", "passed"
     )
 
@@ -29,9 +32,9 @@ NORMALIZE_OCR_SQL = f"""WITH {PLATE_READS}
 SELECT source_file, row_ord, lane, date, hour, direction, score, passed FROM eligible"""
 
 
-def ocr_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ocr_audit(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The share of confident plate reads per date and direction."""
-    return plate_reads.ocr_audit(scored_reads(spark, data_dir)).drop("reads")
+    return plate_reads.ocr_audit(scored_reads(spark, data_dir, rules)).drop("reads")
 
 
 OCR_AUDIT_SQL = f"""WITH {PLATE_READS}
@@ -39,10 +42,12 @@ SELECT date, direction, avg(passed::INT) AS pass_rate
 FROM eligible WHERE date IS NOT NULL GROUP BY ALL"""
 
 
-def ocr_audit_with_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def ocr_audit_with_trip(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The same share over the reads that belong to a trip, whether eligible or not."""
-    reads = feed_tables(spark, data_dir).plate_reads()
-    return plate_reads.ocr_audit(plate_reads.prepare_trip_reads(reads))
+    reads = feed_tables(spark, data_dir, rules).plate_reads()
+    return plate_reads.ocr_audit(plate_reads.prepare_trip_reads(reads, rules))
 
 
 OCR_AUDIT_WITH_TRIP_SQL = f"""WITH {PLATE_READS}
@@ -50,9 +55,11 @@ SELECT date, direction, count(*) AS reads, avg(passed::INT) AS pass_rate
 FROM scored WHERE date IS NOT NULL AND {integer("trip_ref")} IS NOT NULL GROUP BY ALL"""
 
 
-def ocr_file_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def ocr_file_pass_rate(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each file's share of confident reads, labelled by its first eligible read."""
-    return plate_reads.file_pass_rates(scored_reads(spark, data_dir))
+    return plate_reads.file_pass_rates(scored_reads(spark, data_dir, rules))
 
 
 OCR_FILE_PASS_RATE_SQL = f"""WITH {PLATE_READS}
@@ -61,9 +68,9 @@ SELECT source_file, date, direction, count(*) OVER file AS reads,
 FROM eligible WINDOW file AS (PARTITION BY source_file) QUALIFY row_ord = min(row_ord) OVER file"""
 
 
-def legacy_ocr_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_ocr_audit(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The plate-read audit as past submissions made it, by adding up the rates of files."""
-    return plate_reads.legacy_ocr_audit(scored_reads(spark, data_dir)).drop("reads")
+    return plate_reads.legacy_ocr_audit(scored_reads(spark, data_dir, rules)).drop("reads")
 
 
 LEGACY_OCR_AUDIT_SQL = f"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 
 from laneledger.filesystem import literal_path
 from laneledger.operators import crosstab, sheets, timeline
+from laneledger.operators.periods import Period
 from laneledger.operators.trips import daily_fares
 from laneledger.plans.reports import ReportPlan, all_reports
 from laneledger.queries import inputs, plate_reads, transactions, transmittals, trips
 from laneledger.queries.sql_parts import TRANSMITTAL_TYPES, TRIP_HOURS, TRIPS
+from laneledger.rules import DEFAULT_RULES, Rules
 from laneledger.runtime import checkpoint, map_together
 from laneledger.sinks.outputs import OutputFolder
 from laneledger.sinks.publishing import save_sheets
@@ -20,9 +23,11 @@ from laneledger.sinks.publishing import save_sheets
 _DIRECTIONS = ("NB", "SB", "EB", "WB", "NA")
 
 
-def transmittal_summary_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def transmittal_summary_wide(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The transmittal summary with a row per date and a column per type."""
-    return sheets.transmittal_sheet(transmittals.transmittal_summary(spark, data_dir))
+    return sheets.transmittal_sheet(transmittals.transmittal_summary(spark, data_dir, rules), rules)
 
 
 _TYPE_COLUMNS = ", ".join(
@@ -32,9 +37,9 @@ TRANSMITTAL_SUMMARY_WIDE_SQL = f"""
 SELECT date, {_TYPE_COLUMNS} FROM ({transmittals.TRANSMITTAL_SUMMARY_SQL}) GROUP BY date"""
 
 
-def toll_rates_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def toll_rates_wide(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The daily toll-rates sheet: every direction's revenue and highest fare, side by side."""
-    return sheets.toll_rates_sheet(daily_fares(inputs.trip_tallies(spark, data_dir)))
+    return sheets.toll_rates_sheet(daily_fares(inputs.trip_tallies(spark, data_dir, rules)), rules)
 
 
 _RATE_COLUMNS = ", ".join(
@@ -48,32 +53,41 @@ _RATE_COLUMNS = ", ".join(
 TOLL_RATES_WIDE_SQL = f"WITH {TRIPS} SELECT date, {_RATE_COLUMNS} FROM trips GROUP BY date"
 
 
-def payment_type_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_type_sheet(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Hourly trips in time order, with a column for each spelling of each payment type."""
-    return _sorted_sheet("trips_by_payment_type", trips.trips_by_payment_type(spark, data_dir))
+    return _sorted_sheet(
+        "trips_by_payment_type", trips.trips_by_payment_type(spark, data_dir, rules)
+    )
 
 
-def tag_penetration_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag shares with a row per hour of the day and a column per date and direction."""
-    return _sorted_sheet("tag_penetration", transactions.tag_penetration(spark, data_dir))
+def tag_penetration_wide(
+    spark: SparkSession, data_dir: str, month: dt.date | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Tag shares with a row per hour and a column per direction and date, of all or one `month`."""
+    report = Period(month).select(transactions.tag_penetration(spark, data_dir, rules))
+    return _sorted_sheet("tag_penetration", report)
 
 
-def axle_report_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def axle_report_wide(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The axle sheet: per hour, each direction, class and axle count seen, and then the totals."""
-    report = checkpoint(transactions.axle_report(spark, data_dir))
-    detail = sheets.as_sheet("axle_report", report.where(F.col("level") == "detail"))
+    report = checkpoint(transactions.axle_report(spark, data_dir, rules))
+    detail = sheets.as_sheet("axle_report", report.where(F.col("level") == "detail"), rules)
     hourly = ["date", "hour"]
-    return detail.join(sheets.axle_totals_sheet(report), hourly, "right").orderBy(*hourly)
+    return detail.join(sheets.axle_totals_sheet(report, rules), hourly, "right").orderBy(*hourly)
 
 
 def _sorted_sheet(name: str, report: DataFrame) -> DataFrame:
     return sheets.as_sheet(name, checkpoint(report)).orderBy(*sheets.SHAPES[name].rows)
 
 
-def trips_by_hour_wide(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def trips_by_hour_wide(
+    spark: SparkSession, data_dir: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Save hourly trips with a column per trip definition, and list the saved sheet's cells."""
-    report = {"trips_by_hour": checkpoint(trips.trips_by_hour(spark, data_dir))}
-    sheet = save_sheets(OutputFolder.at(spark, output), report)["trips_by_hour"].read()
+    report = {"trips_by_hour": checkpoint(trips.trips_by_hour(spark, data_dir, rules))}
+    sheet = save_sheets(OutputFolder.at(spark, output), report, rules)["trips_by_hour"][0].read()
     return crosstab.table_cells(timeline.number_hours(sheet, "row_no")).select(
         "date",
         "hour",
@@ -92,10 +106,12 @@ LEFT JOIN trip_counts USING (series, date, hour)"""
 
 
 def consolidated_metrics(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Save every cell of the eleven reports as one long `metrics` table, and read it back."""
-    reports = all_reports(ReportPlan().summarize_all(inputs.feed_records(spark, data_dir)))
+    reports = all_reports(
+        ReportPlan(rules).summarize_all(inputs.feed_records(spark, data_dir, rules))
+    )
     return OutputFolder.at(spark, output).save("metrics", sheets.as_metrics(reports)).read()
 
 
@@ -146,14 +162,18 @@ UNION ALL {TRANSACTION_METRICS_SQL}
 UNION ALL {_cells("ocr_audit", plate_reads.OCR_AUDIT_SQL, "NULL", "direction", "pass_rate")}"""
 
 
-def publish_sheets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def publish_sheets(
+    spark: SparkSession, data_dir: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Save the eleven reports as cross-tables, and measure each as it was saved."""
-    reports = all_reports(ReportPlan().summarize_all(inputs.feed_records(spark, data_dir)))
-    saved = save_sheets(OutputFolder.at(spark, output), reports)
+    reports = all_reports(
+        ReportPlan(rules).summarize_all(inputs.feed_records(spark, data_dir, rules))
+    )
+    saved = save_sheets(OutputFolder.at(spark, output), reports, rules)
 
     def measure(name: str) -> DataFrame:
-        sheet = spark.read.parquet(literal_path(saved[name].path))
-        return crosstab.table_size(sheet).select(F.lit(name).alias("report"), "*")
+        parts = [spark.read.parquet(literal_path(part.path)) for part in saved[name]]
+        return crosstab.table_size(*parts).select(F.lit(name).alias("report"), "*")
 
     return reduce(DataFrame.unionByName, map_together(spark, measure, saved).values())
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 TRANSMITTAL_TYPES = (1, 2, 90, 95, 98, 99, 97, 96, 92)
 
 
-def direction(code: str) -> str:
+def direction(code: str, priority: str = "NB SB EB WB") -> str:
     """The direction that a plaza or lane code names."""
-    return f"""CASE WHEN contains({code}, 'NB') THEN 'NB' WHEN contains({code}, 'SB') THEN 'SB'
-        WHEN contains({code}, 'EB') THEN 'EB' WHEN contains({code}, 'WB') THEN 'WB' ELSE 'NA' END"""
+    cases = " ".join(f"WHEN contains({code}, '{name}') THEN '{name}'" for name in priority.split())
+    return f"CASE {cases} ELSE 'NA' END"
 
 
 def integer(text: str, data_type: str = "BIGINT") -> str:

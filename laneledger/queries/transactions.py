@@ -12,6 +12,7 @@ from laneledger.queries.inputs import (
     transaction_tallies,
 )
 from laneledger.queries.sql_parts import PLATE_READS, TRANSACTIONS
+from laneledger.rules import DEFAULT_RULES, Rules
 from laneledger.sinks.outputs import OutputFolder
 from laneledger.sinks.publishing import quarantine
 from laneledger.sources.feeds import Feed
@@ -19,10 +20,12 @@ from laneledger.sources.feeds import Feed
 _ROW = ("source_file", "row_ord", "trx_id")
 
 
-def filter_valid_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_valid_transactions(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The rows that stand for a vehicle passing a lane, as they were exported."""
-    rows = feed_tables(spark, data_dir).transactions().drop("received_at")
-    return transactions.valid_transactions(rows)
+    rows = feed_tables(spark, data_dir, rules).transactions().drop("received_at")
+    return transactions.valid_transactions(rows, rules)
 
 
 FILTER_VALID_TRANSACTIONS_SQL = f"""WITH {TRANSACTIONS}
@@ -30,9 +33,11 @@ SELECT source_file, row_ord, trx_id, trx_time, lane, csc_lane, trx_type, fwd_axl
        protocol FROM passages"""
 
 
-def filter_tolling_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_tolling_hours(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The valid transactions of the hours in which a toll is due."""
-    tolled = prepared_transactions(spark, data_dir).where("tolling_hour")
+    tolled = prepared_transactions(spark, data_dir, rules).where("tolling_hour")
     return tolled.select(*_ROW, "trx_time", "csc_lane")
 
 
@@ -40,9 +45,11 @@ FILTER_TOLLING_HOURS_SQL = f"""WITH {TRANSACTIONS}
 SELECT source_file, row_ord, trx_id, trx_time, csc_lane FROM passages WHERE tolling_hour"""
 
 
-def classify_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_vehicles(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each valid transaction's read class and axle class, beside what the lane reported."""
-    prepared = prepared_transactions(spark, data_dir)
+    prepared = prepared_transactions(spark, data_dir, rules)
     return prepared.select(*_ROW, "trx_type", "read_class", "fwd_axles", "axles")
 
 
@@ -50,9 +57,11 @@ CLASSIFY_VEHICLES_SQL = f"""WITH {TRANSACTIONS}
 SELECT source_file, row_ord, trx_id, trx_type, read_class, fwd_axles, axles FROM passages"""
 
 
-def flag_built_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_built_trips(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Whether each valid transaction was built into a trip, and into which."""
-    return prepared_transactions(spark, data_dir).select(*_ROW, "trip_ref", "trip_id", "built")
+    return prepared_transactions(spark, data_dir, rules).select(
+        *_ROW, "trip_ref", "trip_id", "built"
+    )
 
 
 FLAG_BUILT_TRIPS_SQL = f"""WITH {TRANSACTIONS}
@@ -60,13 +69,13 @@ SELECT source_file, row_ord, trx_id, trip_ref, trip_id, built FROM passages"""
 
 
 def prepare_transactions(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The clean table of valid transactions. Those without a type or time are quarantined."""
-    rows = feed_tables(spark, data_dir).transactions()
+    rows = feed_tables(spark, data_dir, rules).transactions()
     unusable = transactions.unusable_transactions(rows)
     quarantine(OutputFolder.at(spark, output), Feed.TRANSACTIONS, unusable)
-    return transactions.prepare_transactions(rows).select(
+    return transactions.prepare_transactions(rows, rules).select(
         *_ROW,
         "csc_lane",
         "date",
@@ -85,27 +94,29 @@ SELECT source_file, row_ord, trx_id, csc_lane, date, hour, direction, tag_read,
        built, tolling_hour FROM passages"""
 
 
-def transactions_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def transactions_by_hour(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Valid transactions per date, hour and direction."""
-    return transactions.transactions_by_hour(transaction_tallies(spark, data_dir))
+    return transactions.transactions_by_hour(transaction_tallies(spark, data_dir, rules))
 
 
 TRANSACTIONS_BY_HOUR_SQL = f"""WITH {TRANSACTIONS}
 SELECT date, hour, direction, count(*) AS transactions FROM passages GROUP BY ALL"""
 
 
-def tag_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_penetration(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The share of traffic read by tag per date, hour and direction."""
-    return transactions.tag_penetration(transaction_tallies(spark, data_dir))
+    return transactions.tag_penetration(transaction_tallies(spark, data_dir, rules))
 
 
 TAG_PENETRATION_SQL = f"""WITH {TRANSACTIONS}
 SELECT date, hour, direction, avg(tag_read::INT) AS tag_share FROM passages GROUP BY ALL"""
 
 
-def axle_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def axle_report(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Hourly vehicles by direction, read class and axles, with class and direction totals."""
-    return transactions.axle_report(transaction_tallies(spark, data_dir))
+    return transactions.axle_report(transaction_tallies(spark, data_dir, rules))
 
 
 AXLE_REPORT_SQL = f"""WITH {TRANSACTIONS},
@@ -119,9 +130,9 @@ SELECT * EXCLUDE (trx_id), count(*) FILTER (trx_id IS DISTINCT FROM 0) AS transa
 FROM levels GROUP BY ALL"""
 
 
-def trip_build_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_build_rate(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The daily share of tolling-hour transactions that became trips."""
-    return transactions.trip_build_rate(transaction_tallies(spark, data_dir))
+    return transactions.trip_build_rate(transaction_tallies(spark, data_dir, rules))
 
 
 TRIP_BUILD_RATE_SQL = f"""WITH {TRANSACTIONS}
@@ -130,9 +141,11 @@ SELECT date, count(*) AS transactions, count(trip_id) AS built,
 FROM passages WHERE tolling_hour GROUP BY date"""
 
 
-def legacy_trip_build_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_trip_build_rate(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The trip-building figures with the quirks of past submissions, for matching those."""
-    return transactions.legacy_trip_build_rate(prepared_transactions(spark, data_dir))
+    return transactions.legacy_trip_build_rate(prepared_transactions(spark, data_dir, rules))
 
 
 LEGACY_TRIP_BUILD_RATE_SQL = f"""WITH {TRANSACTIONS},
@@ -145,9 +158,11 @@ SELECT date, transactions, count(trip_id) FILTER (place > 1) AS built,
 FROM placed GROUP BY date, transactions"""
 
 
-def tag_protocol_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_protocol_summary(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Daily and monthly transactions per tag protocol."""
-    return transactions.tag_protocol_summary(prepared_transactions(spark, data_dir))
+    return transactions.tag_protocol_summary(prepared_transactions(spark, data_dir, rules))
 
 
 TAG_PROTOCOL_SUMMARY_SQL = f"""WITH {TRANSACTIONS},
@@ -156,14 +171,20 @@ SELECT 'day' AS level, month, date, protocol, count(*) AS transactions FROM tagg
 UNION ALL SELECT 'month', month, NULL, protocol, count(*) FROM tagged GROUP BY month, protocol"""
 
 
-def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_trips(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """About how many trips the transactions were built into, per direction and day or month."""
-    return transactions.distinct_trip_estimates(prepared_transactions(spark, data_dir))
+    return transactions.distinct_trip_estimates(prepared_transactions(spark, data_dir, rules))
 
 
-def lane_performance_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def lane_performance_scorecard(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Tag share, trip building and plate confidence for every lane and day."""
-    days = lanes.lane_days(transaction_tallies(spark, data_dir), scored_reads(spark, data_dir))
+    days = lanes.lane_days(
+        transaction_tallies(spark, data_dir, rules), scored_reads(spark, data_dir, rules)
+    )
     return lanes.scorecard(days)
 
 
@@ -177,9 +198,11 @@ SELECT date, lane_code, count(tag_read) AS transactions, avg(tag_read::INT) AS t
 FROM both_feeds WHERE lane_code IS NOT NULL GROUP BY ALL"""
 
 
-def lane_silence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def lane_silence_gaps(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each time that a single lane saw no vehicle for two hours or more."""
-    return lanes.silence_gaps(filter_valid_transactions(spark, data_dir))
+    return lanes.silence_gaps(filter_valid_transactions(spark, data_dir, rules))
 
 
 LANE_SILENCE_GAPS_SQL = f"""WITH {TRANSACTIONS}

@@ -8,6 +8,7 @@ from laneledger.operators import transmittals
 from laneledger.queries import sql_parts
 from laneledger.queries.inputs import feed_tables, typed_transmittals
 from laneledger.queries.sql_parts import TRANSMITTALS
+from laneledger.rules import DEFAULT_RULES, Rules
 from laneledger.sinks.outputs import OutputFolder
 from laneledger.sinks.publishing import quarantine
 from laneledger.sources.feeds import Feed
@@ -15,20 +16,24 @@ from laneledger.sources.screening import screen_transmittals, screen_unsent_coun
 
 
 def normalize_transmittals(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Typed counts per transmittal row and type. Rows with a bad date or count are quarantined."""
-    records, rejects = screen_transmittals(feed_tables(spark, data_dir).transmittals())
+    records, rejects = screen_transmittals(
+        feed_tables(spark, data_dir, rules).transmittals(), rules
+    )
     quarantine(OutputFolder.at(spark, output), Feed.TRANSMITTALS, rejects)
-    return transmittals.counts_by_type(records)
+    return transmittals.counts_by_type(records, rules)
 
 
 NORMALIZE_TRANSMITTALS_SQL = f"WITH {TRANSMITTALS} SELECT * FROM sent"
 
 
-def transmittal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def transmittal_summary(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Daily totals of the trips sent onward, per type."""
-    return transmittals.transmittal_summary(typed_transmittals(spark, data_dir))
+    return transmittals.transmittal_summary(typed_transmittals(spark, data_dir, rules), rules)
 
 
 TRANSMITTAL_SUMMARY_SQL = f"""WITH {TRANSMITTALS}
@@ -36,12 +41,14 @@ SELECT date, trx_type, sum(accepted + prev_accepted)::BIGINT AS total FROM sent
 
 
 def unsent_reconciliation(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Daily unsent totals per type, flagging the watched ones. Bad rows are quarantined."""
-    records, rejects = screen_unsent_counts(feed_tables(spark, data_dir).unsent_counts())
-    quarantine(OutputFolder.at(spark, output), "Unsent", rejects)
-    return transmittals.unsent_reconciliation(records)
+    records, rejects = screen_unsent_counts(
+        feed_tables(spark, data_dir, rules).unsent_counts(), rules
+    )
+    quarantine(OutputFolder.at(spark, output), Feed.UNSENT, rejects)
+    return transmittals.unsent_reconciliation(records, rules)
 
 
 UNSENT_RECONCILIATION_SQL = f"""

@@ -10,22 +10,25 @@ from laneledger.operators import trips
 from laneledger.plans.revenue_ledger import RevenueLedger, split_by_arrival
 from laneledger.queries.inputs import feed_tables, prepared_trips, trip_tallies
 from laneledger.queries.sql_parts import TRIPS
+from laneledger.rules import DEFAULT_RULES, Rules
 from laneledger.sinks.outputs import OutputFolder
 
 DEFAULT_FIRST_PUBLISHED = dt.date(2024, 3, 15)
 
 
-def dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_trips(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each trip's first row in each export, unchanged."""
-    return trips.first_row_per_trip(feed_tables(spark, data_dir).trips().drop("received_at"))
+    return trips.first_row_per_trip(feed_tables(spark, data_dir, rules).trips().drop("received_at"))
 
 
 DEDUP_TRIPS_SQL = f"WITH {TRIPS} SELECT * EXCLUDE (received_at) FROM first_rows"
 
 
-def dedup_trips_global(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_trips_global(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each trip's first row over all exports, so that overlapping ones bill no trip twice."""
-    rows = feed_tables(spark, data_dir).trips().drop("received_at")
+    rows = feed_tables(spark, data_dir, rules).trips().drop("received_at")
     return trips.first_row_per_trip(rows, across_files=True)
 
 
@@ -33,17 +36,21 @@ DEDUP_TRIPS_GLOBAL_SQL = f"""{DEDUP_TRIPS_SQL}
 QUALIFY coalesce(trip_id, 0) = 0 OR source_file = min(source_file) OVER (PARTITION BY trip_id)"""
 
 
-def filter_accepted_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_accepted_trips(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The billable trips as they were exported, including those that lack a time."""
-    return trips.accepted_trips(feed_tables(spark, data_dir).trips().drop("received_at"))
+    return trips.accepted_trips(
+        feed_tables(spark, data_dir, rules).trips().drop("received_at"), rules
+    )
 
 
 FILTER_ACCEPTED_TRIPS_SQL = f"{DEDUP_TRIPS_SQL} WHERE filter_type IN (0, 71, 73, 96, 98)"
 
 
-def prepare_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_trips(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The clean table of accepted trips that every trip report rests on."""
-    return prepared_trips(spark, data_dir).select(
+    return prepared_trips(spark, data_dir, rules).select(
         "source_file",
         "row_ord",
         "trip_id",
@@ -63,9 +70,11 @@ SELECT source_file, row_ord, trip_id, date, hour, direction, trip_def_id, paymen
        agency, valid_tag FROM trips"""
 
 
-def filter_valid_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_valid_tags(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The accepted trips with a valid or motorcycle tag, which are settled with its agency."""
-    tagged = prepared_trips(spark, data_dir).where("valid_tag")
+    tagged = prepared_trips(spark, data_dir, rules).where("valid_tag")
     return tagged.select(
         "source_file", "row_ord", "trip_id", "date", "tag_status", "agency", "fare"
     )
@@ -75,9 +84,9 @@ FILTER_VALID_TAGS_SQL = f"""WITH {TRIPS}
 SELECT source_file, row_ord, trip_id, date, tag_status, agency, fare FROM trips WHERE valid_tag"""
 
 
-def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_by_hour(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Accepted trips per date, hour and trip definition."""
-    return trips.trips_by_hour(trip_tallies(spark, data_dir))
+    return trips.trips_by_hour(trip_tallies(spark, data_dir, rules))
 
 
 TRIPS_BY_HOUR_SQL = f"""WITH {TRIPS}
@@ -85,9 +94,9 @@ SELECT date, hour, trip_def_id, count(*) FILTER (counted) AS trips
 FROM trips WHERE trip_def_id IS NOT NULL GROUP BY ALL"""
 
 
-def trips_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_by_day(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Accepted trips per date and trip definition."""
-    return trips.trips_by_day(trip_tallies(spark, data_dir))
+    return trips.trips_by_day(trip_tallies(spark, data_dir, rules))
 
 
 TRIPS_BY_DAY_SQL = f"""WITH {TRIPS}
@@ -95,9 +104,11 @@ SELECT date, trip_def_id, count(*) FILTER (counted) AS trips
 FROM trips WHERE trip_def_id IS NOT NULL GROUP BY ALL"""
 
 
-def trips_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_by_payment_type(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Accepted trips per date, hour and way of paying."""
-    return trips.trips_by_payment_type(trip_tallies(spark, data_dir))
+    return trips.trips_by_payment_type(trip_tallies(spark, data_dir, rules))
 
 
 TRIPS_BY_PAYMENT_TYPE_SQL = f"""WITH {TRIPS}
@@ -105,9 +116,9 @@ SELECT date, hour, payment_type, count(*) FILTER (counted) AS trips
 FROM trips WHERE payment_type IS NOT NULL GROUP BY ALL"""
 
 
-def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The fares of accepted trips per date and direction."""
-    return trips.daily_revenue(trip_tallies(spark, data_dir))
+    return trips.daily_revenue(trip_tallies(spark, data_dir, rules))
 
 
 DAILY_REVENUE_SQL = f"""WITH {TRIPS}
@@ -119,14 +130,15 @@ def daily_revenue_upsert(
     data_dir: str,
     first_published: dt.date = DEFAULT_FIRST_PUBLISHED,
     output: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Store the revenue as it stood when `first_published`, then merge in the later files.
 
     The result shows which figures those files changed. They are offered twice, as a retried
     delivery would, and count once.
     """
-    ledger = RevenueLedger(spark, OutputFolder.at(spark, output).path)
-    early, late = split_by_arrival(feed_tables(spark, data_dir).trips(), first_published)
+    ledger = RevenueLedger(spark, OutputFolder.at(spark, output).path, rules)
+    early, late = split_by_arrival(feed_tables(spark, data_dir, rules).trips(), first_published)
     for delivery in (early, late, late):
         ledger.merge(delivery)
     return ledger.report()
@@ -142,18 +154,18 @@ SELECT date, direction, coalesce(sum(fare), 0)::DECIMAL(22,2) AS revenue,
 FROM trips JOIN arrivals USING (source_file) GROUP BY date, direction"""
 
 
-def highest_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+def highest_fare(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The highest toll charged per date and direction."""
-    return trips.highest_fare(trip_tallies(spark, data_dir))
+    return trips.highest_fare(trip_tallies(spark, data_dir, rules))
 
 
 HIGHEST_FARE_SQL = f"""WITH {TRIPS}
 SELECT date, direction, max(fare) AS highest_fare FROM trips WHERE fare IS NOT NULL GROUP BY ALL"""
 
 
-def agency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def agency_summary(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Trips with a valid or motorcycle tag per date and issuing agency."""
-    return trips.agency_summary(trip_tallies(spark, data_dir))
+    return trips.agency_summary(trip_tallies(spark, data_dir, rules))
 
 
 AGENCY_SUMMARY_SQL = f"""WITH {TRIPS}
@@ -161,6 +173,8 @@ SELECT date, agency, count(*) FILTER (counted) AS trips
 FROM trips WHERE valid_tag AND agency IS NOT NULL GROUP BY ALL"""
 
 
-def approx_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_fare_percentiles(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The median, 90th and 99th percentile toll per direction and hour of day."""
-    return trips.fare_percentiles(prepared_trips(spark, data_dir))
+    return trips.fare_percentiles(prepared_trips(spark, data_dir, rules))

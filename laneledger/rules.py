@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tomllib
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from pathlib import Path
 from typing import get_args, get_type_hints
 
+from laneledger.functions.parsing import check_layouts
+
 NO_DIRECTION = "NA"
 
 
@@ -85,9 +87,17 @@ class Rules:
     trip_preamble: int = 0
     transaction_preamble: int = 0
     ocr_preamble: int = 4
-    # Fixed-width layouts made of yyyy, MM, dd, HH, mm, ss and separators.
-    date_format: str = "MM/dd/yyyy"
-    time_format: str = "MM/dd/yyyy HH:mm:ss"
+    unsent_preamble: int = 6
+    # How each feed may write a time or date; the first that fits is taken. A layout is
+    # made of separators and yyyy, MM, dd, HH, mm, ss; M, d and H need no leading zero; and hh or h
+    # with a is a twelve-hour clock with AM or PM. A date is read by a layout's date part.
+    transmittal_time_layouts: tuple[str, ...] = ("MM/dd/yyyy",)
+    trip_time_layouts: tuple[str, ...] = ("MM/dd/yyyy HH:mm:ss",)
+    transaction_time_layouts: tuple[str, ...] = ("MM/dd/yyyy HH:mm:ss",)
+    ocr_time_layouts: tuple[str, ...] = ("MM/dd/yyyy HH:mm:ss",)
+    unsent_time_layouts: tuple[str, ...] = ("MM/dd/yyyy",)
+    # A file whose name starts with one of these is still being delivered, and is passed over.
+    unfinished_prefixes: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         for name, expected in get_type_hints(Rules).items():
@@ -102,12 +112,18 @@ class Rules:
             raise ValueError(f"Monitored types that are not reported: {sorted(unreported)}")
         if self.min_zero_run < 1:
             raise ValueError("min_zero_run must be at least 1")
+        for name in _layout_rules():
+            check_layouts(getattr(self, name))
 
     @property
     def reported_directions(self) -> tuple[str, ...]:
         """Every value that a `direction` column can hold."""
         return (*self.directions, NO_DIRECTION)
 
+    def with_time_layouts(self, *layouts: str) -> Rules:
+        """These rules with every feed accepting just these layouts."""
+        return replace(self, **dict.fromkeys(_layout_rules(), layouts))
+
     def for_separate_files(self) -> Rules:
         """These rules, checked for a job that treats each trip file on its own."""
         if self.dedup_across_files:
@@ -124,6 +140,10 @@ class Rules:
         return cls(**{name: _frozen(value) for name, value in settings.items()})
 
 
+def _layout_rules() -> list[str]:
+    return [field.name for field in fields(Rules) if field.name.endswith("_time_layouts")]
+
+
 def _fits(value: object, expected: type) -> bool:
     parts = get_args(expected)
     if not parts:

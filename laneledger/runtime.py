@@ -17,6 +17,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laneledger import filesystem
+
 K = TypeVar("K")
 T = TypeVar("T")
 
@@ -98,11 +100,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def working_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like `checkpoint`, but columnar, for large results whose readers need different columns."""
-    path = scratch_folder(rows.sparkSession, purpose)
+def working_table(rows: DataFrame, path: str) -> DataFrame:
+    """`rows` written to a new Parquet table at `path`, and read from there."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal_path(path))
 
 
 @contextmanager
@@ -124,12 +125,12 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
 
 
-def spread_by(rows: DataFrame, key: str) -> DataFrame:
-    """Spread `rows` over all cores by `key`, ahead of a step that makes many rows of each.
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread `rows` over all cores by `keys`, ahead of a step that has much to do for each.
 
     Adaptive execution goes by the size before that step, and would give it all to one task.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:

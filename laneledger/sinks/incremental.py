@@ -6,17 +6,20 @@ Each table expects one writer at a time.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from laneledger import filesystem
+from laneledger.runtime import broadcast_if_small
 from laneledger.sinks.outputs import OutputFolder
 
 _COMMIT_MARK = "_committed_"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,10 @@ class AppendTable:
         """The newest batch that was committed."""
         return max(_marked(self.output, self.name), default=None)
 
+    def next_batch(self) -> int:
+        """The number of the batch that follows those committed."""
+        return max(_marked(self.output, self.name), default=-1) + 1
+
     def read(self, through: int | None) -> DataFrame:
         """The rows of all batches up to `through`, with their `batch`; None stands for no batch."""
         schema = f"{self.schema}, batch bigint"
@@ -58,12 +65,66 @@ class AppendTable:
             return _no_rows(self.output.spark, self.schema)
         root = filesystem.literal_path(self.output.path)
         paths = [f"{root}/{self._folder(batch)}" for batch in batches]
-        return self.output.spark.read.schema(self.schema).parquet(*paths)
+        reader = self.output.spark.read.option("basePath", f"{self.output.path}/{self.name}")
+        return reader.schema(f"{self.schema}, batch bigint").parquet(*paths).drop("batch")
 
     def _folder(self, batch: int) -> str:
         return f"{self.name}/batch={batch}"
 
 
+@dataclass(frozen=True)
+class Removal:
+    """Taking rows out of an `AppendTable` in two steps, each of which may be stopped and repeated.
+
+    `prepare` notes under `name` which folders hold such rows, and copies their other rows there.
+    `apply` writes those folders anew from the copy, and then gives the copy up.
+    """
+
+    table: AppendTable
+    name: str
+
+    def prepare(self, unwanted: DataFrame) -> None:
+        """Get ready to remove the rows that match one of `unwanted` in all of its columns."""
+        rows, output = self.table.read(sys.maxsize), self.table.output
+        touched = rows.join(unwanted, unwanted.columns, "left_semi").select(self._keys).distinct()
+        folders = broadcast_if_small(touched.select(self._path().alias("folder")))
+        held = rows.join(folders, self._path() == folders["folder"], "left_semi")
+        output.save(f"{self.name}/kept", held.join(unwanted, unwanted.columns, "left_anti"))
+        output.save(f"{self.name}/folders", folders)
+        _mark(output, f"{self.name}/folders", 0)
+
+    def apply(self) -> None:
+        """Carry out the removal, if one is prepared."""
+        output = self.table.output
+        if not _marked(output, self.name):
+            return
+        staged = filesystem.literal_path(f"{output.path}/{self.name}")
+        kept, folders = (
+            output.spark.read.parquet(f"{staged}/{each}") for each in ("kept", "folders")
+        )
+        writer = kept.hint("rebalance", *self._keys).write.partitionBy(self._keys)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            f"{output.path}/{self.table.name}", "overwrite"
+        )
+        for (emptied,) in folders.subtract(kept.select(self._path())).toLocalIterator():
+            output.retire(f"{self.table.name}/{emptied}")
+        self.discard()
+
+    def discard(self) -> None:
+        """Give up what was prepared."""
+        for each in ("folders", "kept"):
+            self.table.output.retire(f"{self.name}/{each}")
+
+    @property
+    def _keys(self) -> list[str]:
+        return ["batch", "date"] if self.table.by_date else ["batch"]
+
+    def _path(self) -> Column:
+        """The folder of a row, below its table's."""
+        values = [F.nvl(F.col(key).cast("string"), F.lit(_NULL_FOLDER)) for key in self._keys]
+        return F.format_string("/".join(f"{key}=%s" for key in self._keys), *values)
+
+
 @dataclass(frozen=True)
 class SnapshotTable:
     """A report-sized table that each batch rewrites whole, from the version before it.

@@ -20,7 +20,7 @@ _FORMAT_OPTIONS = {
     },
 }
 FORMATS = tuple(_FORMAT_OPTIONS)
-_TABLE_FILES = "{part-*,date=*,_*,.*}"
+_TABLE_FILES = "{part-*,date=*,month=*,_*,.*}"
 
 
 @dataclass(frozen=True)
@@ -71,6 +71,12 @@ class OutputFolder:
         )
         return table
 
+    def retire(self, name: str) -> None:
+        """Replace the table `name`, if there is one, by no table: a folder without data files."""
+        if self.has(name):
+            nothing = self.spark.range(0).selectExpr("id", "date(NULL) AS date")
+            self.save(name, nothing, by_date=True)
+
     def has(self, name: str) -> bool:
         """Whether some run has written the table `name`."""
         return filesystem.exists(self.spark, f"{self.path}/{name}")

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from laneledger.operators.alerts import with_messages
 from laneledger.operators.crosstab import column_labels
+from laneledger.operators.periods import in_month
 from laneledger.operators.sheets import SHAPES, as_sheet
 from laneledger.rules import DEFAULT_RULES, Rules
-from laneledger.runtime import map_together
+from laneledger.runtime import checkpoint, map_together, run_together
 from laneledger.sinks.outputs import OutputFolder, SavedTable
 
 
@@ -27,22 +30,40 @@ def save_sheets(
     reports: Mapping[str, DataFrame],
     rules: Rules = DEFAULT_RULES,
     file_format: str = "parquet",
-) -> dict[str, SavedTable]:
+) -> dict[str, list[SavedTable]]:
     """Save each report as the cross-table `sheets/<name>`, with its rows in key order.
 
-    Parquet keeps each column's exact label in its schema. CSV can't, so there the labels are
-    saved beside the sheet, as `sheet_labels/<name>`.
+    A sheet that gains columns every day is saved in parts, `sheets/<name>/month=yyyy-MM`, so that
+    none outgrows what can be opened. Parquet keeps each column's exact label in its schema. CSV
+    can't, so there the labels are saved in the same place below `sheet_labels`.
     """
 
-    def save(name: str) -> SavedTable:
-        sheet = as_sheet(name, reports[name], rules).orderBy(*SHAPES[name].rows)
+    def save_part(name: str, place: str, cells: DataFrame) -> SavedTable:
+        sheet = as_sheet(name, cells, rules).orderBy(*SHAPES[name].rows)
         if file_format != "parquet":
-            output.save(f"sheet_labels/{name}", _legend(sheet), file_format=file_format)
-        return output.save(f"sheets/{name}", sheet, file_format=file_format)
+            output.save(f"sheet_labels/{place}", _legend(sheet), file_format=file_format)
+        return output.save(f"sheets/{place}", sheet, file_format=file_format)
+
+    def save(name: str) -> list[SavedTable]:
+        retire_sheets(output, [name])
+        report, parts = reports[name], {}
+        if "date" in SHAPES[name].labels:
+            report = checkpoint(report)
+            for (month,) in sorted(report.select(F.trunc("date", "month")).distinct().collect()):
+                parts[f"{name}/month={month:%Y-%m}"] = report.where(in_month(month))
+        saves = [partial(save_part, name, *part) for part in (parts or {name: report}).items()]
+        return run_together(output.spark, saves)
 
     return map_together(output.spark, save, reports)
 
 
+def retire_sheets(output: OutputFolder, names: Iterable[str]) -> None:
+    """Leave no figure in what earlier runs saved as these reports' sheets."""
+    for name in names:
+        output.retire(f"sheets/{name}")
+        output.retire(f"sheet_labels/{name}")
+
+
 def save_alerts(output: OutputFolder, feed: str, alerts: DataFrame) -> SavedTable:
     """Replace one feed's part of the `alerts` table, adding a message to each alert."""
     return output.save(f"alerts/feed={feed}", with_messages(alerts))

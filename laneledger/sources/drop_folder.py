@@ -1,200 +1,236 @@
 """Numbered lines from a folder of exports, each with the header of its own file.
 
-Spark's CSV reader can't skip a preamble, number lines, or align files whose headers differ, so
-exports are read as text, in one of two ways chosen by each file's size:
+Spark's file readers can't skip a preamble or number lines. They also hide empty files and some
+names, and choose a codec by extension. So the files are a table here, which tasks list, examine and
+cut into byte ranges. Counting the lines of each range gives every line its number, and any task can
+then read any range. Tasks only fetch bytes: lines and fields are split by Spark expressions.
 
-* A small file is one row, which is split into lines where it was read. Nothing is shuffled.
-* A large file is read in blocks by many tasks. The blocks' line counts then give every line its
-  number, so that no task holds a large file, however much of the data is in it.
-
-Only file names come to the calling process, out of the listing that Spark keeps there anyway.
+Every file goes the same way, whatever its name and size. No name reaches the calling process, and
+no copy of the text is made.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from functools import cached_property
-from urllib.parse import urlsplit
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import batched, chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyarrow.fs import FileSelector
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from laneledger import filesystem
 from laneledger.functions.parsing import split_fields
-from laneledger.runtime import with_columns_once
-from laneledger.sources.feeds import Feed, Field, Layout
-from laneledger.sources.large_files import LargeFiles
-
-SMALL_FILE_BYTES = 16 * 1024 * 1024
-
-# Spark reports file names percent-encoded, but leaves a plus sign as it is.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-_FILE_COLUMNS = (
-    f"{_FILE_NAME} AS source_file",
-    "cast(_metadata.file_modification_time AS timestamp_ntz) AS received_at",
+from laneledger.rules import DEFAULT_RULES, Rules
+from laneledger.runtime import checkpoint, spread_by, with_columns_once
+from laneledger.sources.export_bytes import PIECE_BYTES, PLAIN, ExportFile
+from laneledger.sources.feeds import REPORTED_FEEDS, Feed, Field, Layout
+
+RANGE_BYTES = 64 << 20
+# What opening a file costs, in bytes read, and the least work that is worth a task of its own.
+OPENING_BYTES = 4 << 10
+LEAST_TASK_BYTES = 4 << 20
+
+_LISTED = "source_file string, modified timestamp, size bigint"
+_RANGE = f"{_LISTED}, form string, start bigint, end bigint"
+_PIECE = (
+    "source_file string, modified timestamp, form string, header binary, first_line bigint, "
+    "text binary"
 )
-_PER_FILE = ("source_file", "received_at", "headings", "width", "positions")
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_RECEIVED_AT = "cast(modified AS timestamp_ntz) AS received_at"
+_PER_FILE = ("source_file", "received_at", "form", "headings", "width", "positions")
 
 
 @dataclass(frozen=True)
 class DropFolder:
-    """A folder into which exports of some feeds are delivered.
-
-    Files in subfolders are ignored. As everywhere in Spark, a name that starts with `.` or `_`
-    marks a file that is still being delivered, and is passed over until it is renamed.
-    """
+    """A folder into which exports of some feeds are delivered. Subfolders are never entered."""
 
     spark: SparkSession
     path: str
-    feeds: Sequence[Feed] = tuple(Feed)
-    small_file_bytes: int = SMALL_FILE_BYTES
+    feeds: Sequence[Feed] = REPORTED_FEEDS
+    rules: Rules = DEFAULT_RULES
+    range_bytes: int = RANGE_BYTES
 
     def list_exports(self) -> Exports:
-        """The files that are in the folder now."""
-        files = self._load(self.spark.read.format("binaryFile"))
-        paths = filesystem.listed_paths(files)
-        names = [path.rpartition("/")[2] for path in paths if path.count("/") == self._file_depth]
-        return Exports(self, names, files)
-
-    def watch(self, max_files_per_batch: int) -> DataFrame:
-        """A stream of the `source_file` name of each non-empty file as it arrives."""
-        reader = (
-            self.spark.readStream.format("binaryFile")
-            .schema(_BINARY_FILE_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_batch)
-            .option("maxFileAge", filesystem.ANY_FILE_AGE)
-        )
-        return self._load(reader).selectExpr(f"{_FILE_NAME} AS source_file")
+        """The files that are in the folder now, ready to be read."""
+        return self.examine(self.list_files())
 
-    def scan_lines(self, chosen: str) -> DataFrame:
-        """`source_file`, `block` and `line` of the files whose metadata meets a condition."""
-        lines = self._load(self.spark.read.format("text").option("lineSep", "\n"))
-        return lines.where(chosen).selectExpr(
-            f"{_FILE_NAME} AS source_file", "_metadata.file_block_start AS block", "value AS line"
-        )
+    def list_files(self) -> DataFrame:
+        """Each `source_file` with its `size` and when it was `modified`. None is opened."""
+        return self._listed_for_each(self.spark.range(1, numPartitions=1))
 
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def watch(self) -> DataFrame:
+        """A stream of the rows of `list_files`, each file once, from one listing per trigger."""
+        ticks = self.spark.readStream.load(
+            format="rate-micro-batch", rowsPerBatch=1, numPartitions=1
+        )
+        return self._listed_for_each(ticks.select("value")).dropDuplicates(["source_file"])
+
+    def examine(self, files: DataFrame) -> Exports:
+        """Some rows of `list_files`, cut into ranges that know the number of their first line."""
+        step = self.range_bytes
+
+        def cut(row: dict, file: ExportFile) -> Iterator[dict]:
+            form, size = file.examine(row["size"])
+            length = step if form == PLAIN else max(size, 1)
+            for start in range(0, max(size, 1), length):
+                yield row | {
+                    "form": form,
+                    "size": size,
+                    "start": start,
+                    "end": min(start + length, size),
+                }
+
+        def count_lines(row: dict, file: ExportFile) -> Iterator[dict]:
+            is_last = row["end"] == row["size"]
+            pieces = () if is_last else file.pieces(row["form"], row["start"], row["end"])
+            yield row | {"lines": sum(piece.count(b"\n") for piece in pieces)}
+
+        ranges = checkpoint(self.map_files(spread_by(files, "source_file"), cut, _RANGE))
+        volumes = ranges.agg(*[self._volume(feed) for feed in Feed]).first()
+        first_line = F.lit(1).cast("bigint")
+        if not any(volume.has_long_file for volume in volumes):
+            return Exports(self, ranges.withColumn("first_line", first_line), volumes)
+        spread = spread_by(ranges, "source_file", "start")
+        in_file = Window.partitionBy("source_file").orderBy("start")
+        first_line += F.sum("lines").over(in_file) - F.col("lines")
+        counted = self.map_files(spread, count_lines, f"{_RANGE}, lines bigint")
+        return Exports(self, checkpoint(counted.withColumn("first_line", first_line)), volumes)
+
+    def map_files(
+        self, rows: DataFrame, work: Callable[[dict, ExportFile], Iterable[dict]], schema: str
+    ) -> DataFrame:
+        """The rows that `work` makes of each of `rows` and its `source_file`, in tasks."""
+        store, folder = filesystem.arrow_location(self.spark, self.path)
+        columns = to_arrow_schema(StructType.fromDDL(schema))
+
+        def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            made, weight = [], 0
+            for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+                for result in work(row, ExportFile(store, f"{folder}/{row['source_file']}")):
+                    made.append(result)
+                    weight += OPENING_BYTES + len(result.get("text", ""))
+                    if weight >= 4 * PIECE_BYTES:
+                        yield pa.RecordBatch.from_pylist(made, columns)
+                        made, weight = [], 0
+            yield pa.RecordBatch.from_pylist(made, columns)
+
+        return rows.mapInArrow(on_partition, schema)
+
+    def _listed_for_each(self, ticks: DataFrame) -> DataFrame:
         if not filesystem.exists(self.spark, self.path):
             raise FileNotFoundError(f"There is no folder {self.path}")
-        # A recursive listing keeps Spark from taking `a=b` subfolders for partitions. Filters on
-        # file metadata prune the listing, so the files they refuse are never opened.
-        files = (
-            reader.option("recursiveFileLookup", True)
-            .option("pathGlobFilter", f"*{{{','.join(self.feeds)}}}*")
-            .load(filesystem.literal_path(self.path))
-        )
-        top_level = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{self._file_depth}}}\z"
-        return files.where(f"_metadata.file_path RLIKE r'{top_level}'")
+        store, folder = filesystem.arrow_location(self.spark, self.path)
+        tokens, unfinished = [
+            str(feed) for feed in self.feeds
+        ], tuple(self.rules.unfinished_prefixes)
+        columns = to_arrow_schema(StructType.fromDDL(_LISTED))
+
+        def list_folder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = (
+                {"source_file": entry.base_name, "modified": entry.mtime, "size": entry.size}
+                for _ in batches
+                for entry in store.get_file_info(FileSelector(folder))
+                if entry.is_file
+                and any(token in entry.base_name for token in tokens)
+                and not entry.base_name.startswith(unfinished)
+            )
+            return (pa.RecordBatch.from_pylist(some, columns) for some in batched(found, 10_000))
 
-    @cached_property
-    def _file_depth(self) -> int:
-        folder = urlsplit(filesystem.full_uri(self.spark, self.path)).path
-        return folder.rstrip("/").count("/") + 1
+        return ticks.mapInArrow(list_folder, _LISTED)
 
+    def _volume(self, feed: Feed) -> Column:
+        own, long = F.col("source_file").contains(feed.value), F.col("size") > self.range_bytes
+        return F.struct(
+            F.sum(F.when(own, F.col("end") - F.col("start") + OPENING_BYTES)).alias("work"),
+            F.bool_or(own & long).alias("has_long_file"),
+            F.bool_or(own & long & (F.col("form") != PLAIN)).alias("has_long_packed_file"),
+        ).alias(feed.value)
 
+
+@dataclass(frozen=True)
 class Exports:
-    """A fixed set of files in a drop folder. `names` includes the empty ones."""
-
-    def __init__(
-        self, folder: DropFolder, names: Iterable[str], listing: DataFrame, chosen: str = "true"
-    ) -> None:
-        self.folder = folder
-        self.names = sorted(names)
-        self._listing = listing
-        self._chosen = chosen
-        self._large_files_read: dict[Feed, LargeFiles | None] = {}
-
-    def only(self, names: Iterable[str]) -> Exports:
-        """The named files; the others are never opened."""
-        kept = set(names).intersection(self.names)
-        if len(kept) == len(self.names):
-            return self
-        chosen = f"{_FILE_NAME} IN ({', '.join(map(_literal, kept))})" if kept else "false"
-        return Exports(self.folder, kept, self._listing, chosen)
-
-    def names_of(self, feed: Feed) -> list[str]:
-        """The names of one feed's files."""
-        return [name for name in self.names if feed in name]
-
-    def name_table(self, feed: Feed | None = None) -> DataFrame:
-        """A `source_file` row for every file, or for every file of one feed."""
-        names = pa.array(self.names_of(feed) if feed else self.names, pa.string())
-        return self.folder.spark.createDataFrame(pa.table({"source_file": names}))
-
-    def empty_names(self) -> list[str]:
-        """The names of the files without a single byte, for which Spark's readers give no row."""
-        empty = self.name_table().join(self.modified(), "source_file", "left_anti")
-        return [name for (name,) in empty.collect()]
-
-    def modified(self) -> DataFrame:
-        """When each non-empty `source_file` was last written, as `received_at`."""
-        return self._listing.where(self._chosen).selectExpr(*_FILE_COLUMNS)
+    """A fixed set of files in a drop folder, as byte `ranges`, and the volume of each feed."""
+
+    folder: DropFolder
+    ranges: DataFrame
+    volumes: Row
+
+    def has(self, feed: Feed) -> bool:
+        """Whether any of the files, if only an empty one, is of this feed."""
+        return self.volumes[feed.value].work is not None
+
+    def without(self, files: DataFrame) -> Exports:
+        """These exports less each `source_file` of `files`, which won't be read."""
+        return replace(self, ranges=self.ranges.join(files, "source_file", "left_anti"))
+
+    def files(self) -> DataFrame:
+        """Each `source_file`, when it was last written, as `received_at`, and its `form`."""
+        return self.ranges.where("start = 0").selectExpr("source_file", _RECEIVED_AT, "form")
 
     def headers(self, layout: Layout) -> DataFrame:
         """`source_file` and `headings` of each of a feed's files that has a header."""
-        headers = self._small_files(layout).select(*_PER_FILE)
-        if large := self._large_files(layout.feed):
-            headers = headers.unionByName(_large_headers(large, layout))
-        return headers.where("headings IS NOT NULL").select("source_file", "headings")
+        openings = self.ranges.where("start = 0").withColumn("end", F.col("start"))
+        described = _with_headings(replace(self, ranges=openings).pieces(layout), layout)
+        return described.where("headings IS NOT NULL").select("source_file", "headings")
 
     def lines(self, layout: Layout) -> DataFrame:
-        """Every non-empty line of a feed's files, from the header on.
+        """Every non-empty line of a feed's files from the header on, and a line 0 for each file.
 
-        Besides `source_file`, `row_ord` (the line's number, from 1) and `line`, each row carries
-        its file's modification time as `received_at`, its `headings`, their number as `width`, and
-        `positions`: for each of the layout's fields, its place among the headings, from 0, or null
-        if the file lacks it. Headings and width are null in a file whose header is empty.
+        Besides `source_file`, `row_ord` (the line's number) and `line`, each row carries its file's
+        `received_at` and `form`, its `headings`, their number as `width`, and `positions`: for each
+        of the layout's fields, its place among the headings, from 0, or null if the file lacks it.
+        Headings and width are null in a file whose header is absent or empty.
         """
         lines = (
-            self._small_files(layout)
-            .selectExpr(*_PER_FILE, r"posexplode(split(text, '\n')) AS (place, line)")
-            .selectExpr(*_PER_FILE, "place + 1L AS row_ord", "line")
+            _with_headings(self.pieces(layout), layout)
+            .selectExpr(
+                *_PER_FILE, "first_line", r"posexplode(split(string(text), '\n')) AS (at, line)"
+            )
+            .selectExpr(*_PER_FILE, "first_line + at AS row_ord", "line")
         )
-        if large := self._large_files(layout.feed):
-            numbered = large.numbered(_large_headers(large, layout))
-            lines = lines.unionByName(numbered.select(*lines.columns))
         without_return = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line"
-        written = lines.where(rf"row_ord >= {layout.header_line} AND line NOT IN ('', '\r')")
-        return written.selectExpr(*_PER_FILE, "row_ord", without_return)
-
-    def _small_files(self, layout: Layout) -> DataFrame:
-        files = self._listing.where(self._sized(layout.feed, "<="))
-        texts = files.selectExpr(*_FILE_COLUMNS, "string(content) AS text")
-        opening = rf"split(substring_index(text, '\n', {layout.header_line}), '\n')"
-        return _with_headings(texts, f"get({opening}, {layout.preamble_lines})", layout)
-
-    def _large_files(self, feed: Feed) -> LargeFiles | None:
-        if feed not in self._large_files_read:
-            large = self._sized(feed, ">")
-            listed = self._listing.where(large).selectExpr(*_FILE_COLUMNS)
-            self._large_files_read[feed] = (
-                None
-                if listed.isEmpty()
-                else LargeFiles.from_scan(self.folder.scan_lines(large), listed)
-            )
-        return self._large_files_read[feed]
-
-    def _sized(self, feed: Feed, comparison: str) -> str:
-        """The condition for a feed's files on one side of the limit between small and large."""
-        size = f"_metadata.file_size {comparison} {self.folder.small_file_bytes}"
-        return f"{size} AND contains({_FILE_NAME}, '{feed}') AND {self._chosen}"
-
-
-def _large_headers(large: LargeFiles, layout: Layout) -> DataFrame:
-    return _with_headings(large.line(layout.header_line), "line", layout).select(*_PER_FILE)
-
+        written = rf"row_ord >= {layout.header_line} AND line NOT IN ('', '\r')"
+        return lines.where(f"row_ord = 0 OR {written}").selectExpr(
+            *_PER_FILE, "row_ord", without_return
+        )
 
-def _with_headings(files: DataFrame, header: str, layout: Layout) -> DataFrame:
-    """Work out once per file what its `header` line holds."""
+    def pieces(self, layout: Layout) -> DataFrame:
+        """The `text` of a feed's files, after an empty line 0, in pieces of whole lines."""
+        header_line = layout.header_line
+
+        def read(row: dict, file: ExportFile) -> Iterator[dict]:
+            pieces, number = file.pieces(row["form"], row["start"], row["end"]), row["first_line"]
+            if row["start"] == 0:
+                pieces, number = chain([b"\n" + next(pieces, b"")], pieces), 0
+            header = file.line(row["form"], header_line)
+            for piece in pieces:
+                yield row | {"header": header, "first_line": number, "text": piece}
+                number += piece.count(b"\n")
+
+        volume, cores = self.volumes[
+            layout.feed.value
+        ], self.folder.spark.sparkContext.defaultParallelism
+        work = volume.work or 1
+        tasks = math.ceil(work / min(self.folder.range_bytes, max(LEAST_TASK_BYTES, work / cores)))
+        own = self.ranges.where(F.col("source_file").contains(layout.feed.value))
+        pieces = self.folder.map_files(own.repartition(tasks), read, _PIECE)
+        # Only one task can unpack a file, but many can parse what comes out.
+        return pieces.repartition(tasks) if volume.has_long_packed_file else pieces
+
+
+def _with_headings(pieces: DataFrame, layout: Layout) -> DataFrame:
+    """Work out once per piece what its file's `header` line holds."""
     byte_order_mark = r"\A\x{FEFF}|" if layout.header_line == 1 else ""
-    bare = rf"nullif(regexp_replace({header}, r'{byte_order_mark}\r\z', ''), '')"
+    bare = rf"nullif(regexp_replace(string(header), r'{byte_order_mark}\r\z', ''), '')"
     positions = ", ".join(_position(field, layout) for field in layout.fields)
     described = with_columns_once(
-        files.selectExpr("*", f"{bare} AS header"), {"headings": split_fields("header")}
+        pieces.selectExpr("*", f"{bare} AS bare", _RECEIVED_AT), {"headings": split_fields("bare")}
     )
     return described.selectExpr(
         "*", "array_size(headings) AS width", f"array({positions}) AS positions"

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -12,18 +11,17 @@ from pyspark.sql import functions as F
 from laneledger.functions.naming import name_labels
 from laneledger.functions.parsing import split_fields
 from laneledger.rules import DEFAULT_RULES, Rules
-from laneledger.runtime import cached, with_columns_once, working_table
+from laneledger.runtime import with_columns_once
 from laneledger.sources.drop_folder import Exports
+from laneledger.sources.export_bytes import DAMAGED
 from laneledger.sources.feeds import Feed, Field, Layout, layout_of
-from laneledger.sources.screening import BAD_NUMBER, BAD_TIME, RECORD, Screened, screen
+from laneledger.sources.screening import NON_DATA, RECORD, Screened, screen
 
 BAD_HEADER = "header"
 BAD_WIDTH = "width"
 REJECT_SCHEMA = "source_file string, row_ord bigint, reason string, field string, line string"
 
-_HEADER_LINE = "header_line"
 _ORIGIN = ("source_file", "row_ord", "received_at")
-_IS_REJECTED = f"outcome IN ('{BAD_WIDTH}', '{BAD_TIME}', '{BAD_NUMBER}')"
 
 
 class MissingFeedError(FileNotFoundError):
@@ -38,25 +36,48 @@ def read_feed(exports: Exports, feed: Feed, rules: Rules = DEFAULT_RULES) -> Scr
     """One feed's files as one typed table, aligned by heading, and what couldn't be read.
 
     Headings that the feed doesn't use are ignored; an absent heading or an empty field gives null.
-    A line is rejected for its `width`, a `time` or a `number`. A file without a usable header is
-    refused whole, as one reject with reason `header` and `row_ord` 0.
+    A line is rejected for its `width`, a `time` or a `number`. A file that is `damaged` or lacks a
+    usable `header` is refused whole, as one reject with that reason and `row_ord` 0.
+
+    Each of the two results streams through the files, so that nothing the size of them is stored.
     """
-    layout = layout_of(feed, rules)
-    return _split(_parse(exports, layout, rules), exports, layout)
+    parsed = parse_feed(exports, feed, rules)
+    return Screened(records_of(parsed), rejects_of(parsed))
 
 
-@contextmanager
-def open_feed(exports: Exports, feed: Feed, rules: Rules = DEFAULT_RULES) -> Iterator[Screened]:
-    """`read_feed` for a block of work that should read and parse the files only once."""
+def parse_feed(exports: Exports, feed: Feed, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """A typed row with its `outcome` for each data line, and for each file that is refused."""
     layout = layout_of(feed, rules)
-    with cached(_parse(exports, layout, rules)) as parsed:
-        yield _split(parsed, exports, layout)
+    wanted = f"if({_is_usable(layout)}, row_ord > {layout.header_line}, row_ord = 0)"
+    outcome = f"""CASE
+        WHEN row_ord = 0 THEN if(form = '{DAMAGED}', form, '{BAD_HEADER}')
+        WHEN NOT fits_header THEN '{BAD_WIDTH}'
+        ELSE outcome END"""
+    return screen(_texts(exports.lines(layout).where(wanted), layout), layout).selectExpr(
+        *_ORIGIN,
+        *[field.name for field in layout.fields],
+        f"{outcome} AS outcome",
+        "if(fits_header AND row_ord > 0, field, NULL) AS field",
+        "if(row_ord > 0, line, NULL) AS line",
+    )
 
 
-def parse_feed_once(exports: Exports, feed: Feed, rules: Rules = DEFAULT_RULES) -> Screened:
-    """`read_feed`, parsed once into a working table, for results that outlast the calling job."""
-    layout = layout_of(feed, rules)
-    return _split(working_table(_parse(exports, layout, rules), "parsed"), exports, layout)
+def records_of(parsed: DataFrame) -> DataFrame:
+    """The sound rows of `parse_feed`."""
+    return parsed.where(f"outcome = '{RECORD}'").drop("outcome", "field", "line")
+
+
+def rejects_of(parsed: DataFrame, *fields: str) -> DataFrame:
+    """The refused files and rejected lines of `parse_feed`, with what was read of some `fields`."""
+    return parsed.where(f"outcome NOT IN ('{RECORD}', '{NON_DATA}')").selectExpr(
+        "source_file", "row_ord", "outcome AS reason", "field", "line", *fields
+    )
+
+
+def read_texts(exports: Exports, layout: Layout) -> DataFrame:
+    """The layout's fields as delivered, unquoted, in each line that is as wide as its header."""
+    texts = _texts(_data_lines(exports, layout), layout).where("fits_header")
+    return texts.select("source_file", "row_ord", *[field.name for field in layout.fields])
 
 
 def read_cells(exports: Exports, feed: Feed, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -67,7 +88,7 @@ def read_cells(exports: Exports, feed: Feed, rules: Rules = DEFAULT_RULES) -> Da
     their header, and banded files of the wrong width, are left out.
     """
     layout = layout_of(feed, rules)
-    lines = _lines(exports, layout).where(F.col("row_ord") > layout.header_line)
+    lines = _data_lines(exports, layout)
     cells = (
         with_columns_once(lines, {"cells": split_fields("line")})
         .where(F.size("cells") == F.col("width"))
@@ -96,15 +117,14 @@ def read_every_heading(exports: Exports, feed: Feed, rules: Rules = DEFAULT_RULE
     if layout.bands:
         raise ValueError(f"{feed} headings repeat in every band; use read_cells")
     seen = exports.headers(layout).select(F.explode("headings").alias("heading")).distinct()
-    headings = name_labels(seen.orderBy("heading"), taken=(*_ORIGIN, "line", "fits_header"))
+    headings = name_labels(seen.orderBy("heading"), (*_ORIGIN, "form", "line", "fits_header"))
     layout = replace(layout, fields=tuple(Field(*named) for named in headings.items()))
-    is_data = F.col("fits_header") & (F.col("row_ord") > layout.header_line)
-    return _texts(exports, layout).where(is_data).select("source_file", "row_ord", *headings)
+    return read_texts(exports, layout)
 
 
 def require_files(exports: Exports, feeds: Iterable[Feed]) -> None:
     """Raise `MissingFeedError` unless each of the feeds has a file."""
-    missing = [feed for feed in feeds if not exports.names_of(feed)]
+    missing = [feed for feed in feeds if not exports.has(feed)]
     if missing:
         raise MissingFeedError(f"No {' or '.join(missing)} file in {exports.folder.path}")
 
@@ -115,24 +135,24 @@ def require_no_rejects(rejects: DataFrame) -> None:
     if first:
         place = f"line {first.row_ord} of " if first.row_ord else ""
         field = f" in {first.field}" if first.field else ""
-        raise UnreadableExportError(
-            f"Cannot read {place}{first.source_file}: bad {first.reason}{field}"
-        )
+        fault = "damaged file" if first.reason == DAMAGED else f"bad {first.reason}{field}"
+        raise UnreadableExportError(f"Cannot read {place}{first.source_file}: {fault}")
+
 
+def _is_usable(layout: Layout) -> str:
+    """Whether a line's file has a header, which must fill the bands if there are any."""
+    return f"width <=> {len(layout.bands)}" if layout.bands else "width IS NOT NULL"
 
-def _lines(exports: Exports, layout: Layout) -> DataFrame:
-    """The lines of the usable files: those with a header, which must fill the bands if any."""
-    usable = f"width = {len(layout.bands)}" if layout.bands else "width IS NOT NULL"
-    return exports.lines(layout).where(usable)
 
+def _data_lines(exports: Exports, layout: Layout) -> DataFrame:
+    return exports.lines(layout).where(f"{_is_usable(layout)} AND row_ord > {layout.header_line}")
 
-def _texts(exports: Exports, layout: Layout) -> DataFrame:
-    """A row per header and data line of the usable files, with a text column per field."""
+
+def _texts(lines: DataFrame, layout: Layout) -> DataFrame:
+    """`lines` with a text column per field."""
     cells = [f"{_cell(field, n)} AS `{field.name}`" for n, field in enumerate(layout.fields)]
-    return (
-        _lines(exports, layout)
-        .selectExpr("*", f"{split_fields('line')} AS cells")
-        .selectExpr(*_ORIGIN, "line", "size(cells) = width AS fits_header", *cells)
+    return lines.selectExpr("*", f"{split_fields('line')} AS cells").selectExpr(
+        *_ORIGIN, "form", "line", "size(cells) = width AS fits_header", *cells
     )
 
 
@@ -141,41 +161,3 @@ def _cell(field: Field, index: int) -> str:
     if field.if_absent is None:
         return text
     return f"if(positions[{index}] IS NULL, '{field.if_absent}', {text})"
-
-
-def _parse(exports: Exports, layout: Layout, rules: Rules) -> DataFrame:
-    """The rows of `_texts`, typed and with an `outcome`; only rejected ones keep their `line`."""
-    columns = [*_ORIGIN, *[field.name for field in layout.fields]]
-    outcome = f"""CASE
-        WHEN row_ord = {layout.header_line} THEN '{_HEADER_LINE}'
-        WHEN NOT fits_header THEN '{BAD_WIDTH}'
-        ELSE outcome END"""
-    return (
-        screen(_texts(exports, layout), layout.fields, layout.data_marker, rules)
-        .selectExpr(
-            *columns, f"{outcome} AS outcome", "if(fits_header, field, NULL) AS field", "line"
-        )
-        .withColumn("line", F.expr(f"if({_IS_REJECTED}, line, NULL)"))
-    )
-
-
-def _split(parsed: DataFrame, exports: Exports, layout: Layout) -> Screened:
-    records = parsed.where(f"outcome = '{RECORD}'").drop("outcome", "field", "line")
-    # Every file starts out refused, as line 0, since an empty one yields no row to refuse it by.
-    # A usable header is entered as line 0 too, and the two cancel out.
-    refusals = exports.name_table(layout.feed).selectExpr(
-        "source_file", "0L AS row_ord", f"'{BAD_HEADER}' AS reason"
-    )
-    findings = parsed.where(f"{_IS_REJECTED} OR outcome = '{_HEADER_LINE}'").selectExpr(
-        "source_file",
-        f"if(outcome = '{_HEADER_LINE}', 0, row_ord) AS row_ord",
-        "outcome AS reason",
-        "field",
-        "line",
-    )
-    rejects = (
-        findings.unionByName(refusals, allowMissingColumns=True)
-        .selectExpr("*", "count(*) OVER (PARTITION BY source_file, row_ord) AS entries")
-        .where("entries = 1")
-    )
-    return Screened(records, rejects.drop("entries"))

@@ -15,6 +15,11 @@ class Feed(StrEnum):
     TRIPS = "TripTxnDetail"
     TRANSACTIONS = "TrxnDetail"
     PLATE_READS = "OCR"
+    UNSENT = "Unsent"
+
+
+# The feeds that the standing reports are made from.
+REPORTED_FEEDS = (Feed.TRANSMITTALS, Feed.TRIPS, Feed.TRANSACTIONS, Feed.PLATE_READS)
 
 
 class Kind(Enum):
@@ -62,6 +67,7 @@ class Layout:
     preamble_lines: int
     fields: tuple[Field, ...]
     dated_by: str
+    time_layouts: tuple[str, ...]
     data_marker: str | None = None
     bands: tuple[str, ...] = ()
 
@@ -113,20 +119,34 @@ PLATE_READ_FIELDS = (
     Field("trip_ref", "Trip ID"),
 )
 
+UNSENT_FIELDS = (
+    Field("trx_date", "Trx Date", Kind.DATE, required=True),
+    Field("plaza", "Plaza"),
+    Field("trx_type", "Trx Type", Kind.CODE, required=True),
+    Field("unsent", "Unsent", Kind.COUNT, required=True),
+)
+
 
 def layout_of(feed: Feed, rules: Rules) -> Layout:
     """The layout of a feed's files under the given rules."""
-    match Feed(feed):
+    match feed := Feed(feed):
         case Feed.TRIPS:
-            return Layout(feed, rules.trip_preamble, TRIP_FIELDS, "entry_time")
+            times = rules.trip_time_layouts
+            return Layout(feed, rules.trip_preamble, TRIP_FIELDS, "entry_time", times)
         case Feed.TRANSACTIONS:
-            return Layout(feed, rules.transaction_preamble, TRANSACTION_FIELDS, "trx_time", "lane")
+            preamble, times = rules.transaction_preamble, rules.transaction_time_layouts
+            return Layout(feed, preamble, TRANSACTION_FIELDS, "trx_time", times, "lane")
         case Feed.PLATE_READS:
-            return Layout(feed, rules.ocr_preamble, PLATE_READ_FIELDS, "trx_time")
+            times = rules.ocr_time_layouts
+            return Layout(feed, rules.ocr_preamble, PLATE_READ_FIELDS, "trx_time", times)
+        case Feed.UNSENT:
+            times = rules.unsent_time_layouts
+            return Layout(feed, rules.unsent_preamble, UNSENT_FIELDS, "trx_date", times, "plaza")
         case Feed.TRANSMITTALS:
+            preamble, times = rules.transmittal_preamble, rules.transmittal_time_layouts
             bands = tuple(band for band, width in rules.transmittal_bands for _ in range(width))
             fields = _transmittal_fields(rules)
-            return Layout(feed, rules.transmittal_preamble, fields, "trx_date", "plaza", bands)
+            return Layout(feed, preamble, fields, "trx_date", times, "plaza", bands)
 
 
 def _transmittal_fields(rules: Rules) -> tuple[Field, ...]:

@@ -8,32 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.rules import DEFAULT_RULES, Rules
+from laneledger.runtime import checkpoint
 from laneledger.sources.drop_folder import Exports
+from laneledger.sources.export_bytes import DAMAGED
 from laneledger.sources.feeds import Feed, layout_of
 
 
 def file_inventory(exports: Exports, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per file and feed: the header's width, and how many non-empty lines follow it up to which.
 
-    A file without a header is listed too, with a null width.
+    A file that is damaged or has no header is listed too, with a null width.
     """
 
     def of_feed(feed: Feed) -> DataFrame:
         layout = layout_of(feed, rules)
         data_line = F.when(F.col("row_ord") > layout.header_line, F.col("row_ord"))
-        contents = exports.lines(layout).groupBy("source_file").agg(
+        lines = exports.lines(layout).withColumn("feed", F.lit(feed.value))
+        return lines.groupBy("source_file", "feed").agg(
             F.max("width").alias("header_fields"),
             F.count(data_line).alias("data_lines"),
             F.max(data_line).alias("last_data_line"),
         )
-        files = exports.name_table(feed).join(contents, "source_file", "left")
-        return files.select(
-            "source_file",
-            F.lit(feed.value).alias("feed"),
-            "header_fields",
-            F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
-            "last_data_line",
-        )
 
     return reduce(DataFrame.unionByName, map(of_feed, exports.folder.feeds))
 
@@ -60,7 +55,7 @@ def header_layouts(
 
     return (
         reduce(DataFrame.unionByName, map(of_feed, exports.folder.feeds))
-        .join(exports.modified() if deliveries is None else deliveries, "source_file", "left")
+        .join(exports.files() if deliveries is None else deliveries, "source_file", "left")
         .groupBy("feed", "layout", "missing")
         .agg(
             F.count("*").alias("files"),
@@ -69,3 +64,31 @@ def header_layouts(
         )
         .select("feed", "layout", "files", "first_seen", "last_seen", "missing")
     )
+
+
+def copied_files(exports: Exports, deliveries: DataFrame | None = None) -> DataFrame:
+    """Each `source_file` whose text equals that of an earlier file of its `feed`, byte for byte.
+
+    Of equal files, the one received first, and then the first by name, is the original.
+    `deliveries` is as for `header_layouts`. Damaged files aren't copies of anything.
+    """
+
+    def of_feed(feed: Feed) -> DataFrame:
+        pieces = exports.pieces(
+            layout_of(feed, exports.folder.rules)
+        ).where(F.col("form") != DAMAGED)
+        digest = F.concat_ws(":", "first_line", F.sha2("text", 256)).alias("piece")
+        return pieces.select(F.lit(feed.value).alias("feed"), "source_file", digest)
+
+    arrivals = (
+        exports.files() if deliveries is None else deliveries
+    ).select("source_file", "received_at")
+    files = checkpoint(
+        reduce(DataFrame.unionByName, map(of_feed, exports.folder.feeds))
+        .groupBy("feed", "source_file")
+        .agg(F.sha2(F.array_join(F.sort_array(F.collect_list("piece")), " "), 256).alias("digest"))
+        .join(arrivals, "source_file", "left")
+    )
+    first = F.min_by("source_file", F.struct("received_at", "source_file")).alias("source_file")
+    originals = files.groupBy("feed", "digest").agg(first)
+    return files.join(originals, ["feed", "source_file"], "left_anti").select("feed", "source_file")

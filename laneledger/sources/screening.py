@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,20 +10,13 @@ from pyspark.sql import functions as F
 from laneledger.functions import parsing
 from laneledger.rules import DEFAULT_RULES, Rules
 from laneledger.runtime import with_columns_once
-from laneledger.sources.feeds import Feed, Field, Kind, layout_of
+from laneledger.sources.feeds import Feed, Field, Kind, Layout, layout_of
 
 RECORD = "record"
 NON_DATA = "non_data"
 BAD_TIME = "time"
 BAD_NUMBER = "number"
 
-UNSENT_FIELDS = (
-    Field("trx_date", "Trx Date", Kind.DATE, required=True),
-    Field("plaza", "Plaza"),
-    Field("trx_type", "Trx Typ", Kind.CODE, required=True),
-    Field("unsent", "Unsent", Kind.COUNT, required=True),
-)
-
 
 class Screened(NamedTuple):
     """A feed's typed `records`, and its `rejects`.
@@ -37,17 +29,16 @@ class Screened(NamedTuple):
     rejects: DataFrame
 
 
-def screen(
-    texts: DataFrame, fields: Sequence[Field], data_marker: str | None, rules: Rules
-) -> DataFrame:
-    """Convert the text columns that `fields` name, and give every row an `outcome`.
+def screen(texts: DataFrame, layout: Layout) -> DataFrame:
+    """Convert the text columns of the layout's fields, and give every row an `outcome`.
 
-    A row with a null `data_marker` is a footer or a note, whatever else it holds. Otherwise a bad
+    A row with a null data marker is a footer or a note, whatever else it holds. Otherwise a bad
     time outranks a bad number, and `field` names the first column at fault.
     """
+    fields, data_marker = layout.fields, layout.data_marker
     times = [field for field in fields if field.kind in (Kind.DATE, Kind.TIME)]
     numbers = [field for field in fields if field.kind is not Kind.TEXT and field not in times]
-    converted = [f"{_typed(field, rules)} AS typed_{field.name}" for field in fields]
+    converted = [f"{_typed(field, layout)} AS typed_{field.name}" for field in fields]
     faults = " ".join(f"WHEN {_is_unfit(field)} THEN '{field.name}'" for field in times + numbers)
     typed = with_columns_once(
         texts.selectExpr("*", *converted),
@@ -64,21 +55,21 @@ def screen(
 
 def screen_transmittals(transmittals: DataFrame, rules: Rules = DEFAULT_RULES) -> Screened:
     """Type a table of transmittal text; one bad date or reported count rejects its whole row."""
-    return _screen_table(transmittals, layout_of(Feed.TRANSMITTALS, rules).fields, rules)
+    return _screen_table(transmittals, layout_of(Feed.TRANSMITTALS, rules))
 
 
 def screen_unsent_counts(unsent_counts: DataFrame, rules: Rules = DEFAULT_RULES) -> Screened:
     """Type a table of unsent batches, rejecting those without a real date, type and count."""
     texts = unsent_counts.withColumn("trx_type", F.col("trx_type").cast("string"))
-    return _screen_table(texts, UNSENT_FIELDS, rules)
+    return _screen_table(texts, layout_of(Feed.UNSENT, rules))
 
 
-def _screen_table(texts: DataFrame, fields: Sequence[Field], rules: Rules) -> Screened:
-    rows = screen(texts.withColumn("arrived", F.struct("*")), fields, "plaza", rules)
+def _screen_table(texts: DataFrame, layout: Layout) -> Screened:
+    rows = screen(texts.withColumn("arrived", F.struct("*")), layout)
     records = rows.where(F.col("outcome") == RECORD)
     rejects = rows.where(F.col("outcome").isin(BAD_TIME, BAD_NUMBER))
     return Screened(
-        records.select("source_file", "row_ord", *[field.name for field in fields]),
+        records.select("source_file", "row_ord", *[field.name for field in layout.fields]),
         rejects.select(
             "source_file",
             "row_ord",
@@ -89,7 +80,7 @@ def _screen_table(texts: DataFrame, fields: Sequence[Field], rules: Rules) -> Sc
     )
 
 
-def _typed(field: Field, rules: Rules) -> str:
+def _typed(field: Field, layout: Layout) -> str:
     text = field.name
     match field.kind:
         case Kind.TEXT:
@@ -101,9 +92,9 @@ def _typed(field: Field, rules: Rules) -> str:
         case Kind.AMOUNT:
             return parsing.parse_amount(text)
         case Kind.DATE:
-            return parsing.parse_date(text, rules.date_format)
+            return parsing.parse_date(text, *layout.time_layouts)
         case Kind.TIME:
-            return parsing.parse_time(text, rules.time_format)
+            return parsing.parse_time(text, *layout.time_layouts)
 
 
 def _is_unfit(field: Field) -> str:

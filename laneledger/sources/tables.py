@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from laneledger import filesystem
-from laneledger.rules import DEFAULT_RULES
+from laneledger.functions.parsing import date_part
+from laneledger.operators.periods import in_month
+from laneledger.rules import DEFAULT_RULES, Rules
+from laneledger.runtime import broadcast_if_small
 from laneledger.sources.feeds import Feed, layout_of
+from laneledger.sources.screening import screen_transmittals, screen_unsent_counts
 
 TABLE_NAMES = {
     Feed.TRANSMITTALS: "transmittals",
     Feed.TRIPS: "trip_details",
     Feed.TRANSACTIONS: "lane_transactions",
     Feed.PLATE_READS: "ocr_reads",
+    Feed.UNSENT: "unsent_counts",
 }
 OUTLIER_DAYS_SCHEMA = "outlier_date date, reason string"
 
@@ -30,18 +37,19 @@ class FeedTables:
 
     spark: SparkSession
     folder: str
+    rules: Rules = DEFAULT_RULES
 
     def trips(self) -> DataFrame:
         """A row per passage of a trip, so a trip repeats within a file."""
-        return self._typed(Feed.TRIPS)
+        return self.records(Feed.TRIPS)
 
     def transactions(self) -> DataFrame:
         """A row per vehicle passing a lane."""
-        return self._typed(Feed.TRANSACTIONS)
+        return self.records(Feed.TRANSACTIONS)
 
     def plate_reads(self) -> DataFrame:
         """A row per plate image that was read."""
-        return self._typed(Feed.PLATE_READS)
+        return self.records(Feed.PLATE_READS)
 
     def transmittals(self) -> DataFrame:
         """A row per batch of trips sent onward, with every count still as text."""
@@ -49,22 +57,65 @@ class FeedTables:
 
     def unsent_counts(self) -> DataFrame:
         """A row per batch of transactions held back, with date and count still as text."""
-        return self.table("unsent_counts")
+        rows = self.table(TABLE_NAMES[Feed.UNSENT])
+        return rows if _is_text(rows) else self._as_text(Feed.UNSENT, rows)
 
     def outlier_days(self) -> DataFrame:
         """The hand-kept list of days exempt from calculations."""
         return self.table("outlier_days", OUTLIER_DAYS_SCHEMA)
 
+    def records(self, feed: Feed, month: dt.date | None = None) -> DataFrame:
+        """A feed's typed, sound rows: all, or those of one `month`. Unsent counts may be absent."""
+        layout, name = layout_of(feed, self.rules), TABLE_NAMES[feed]
+        if feed == Feed.TRANSMITTALS:
+            rows = screen_transmittals(self.table(name), self.rules).records
+        elif feed != Feed.UNSENT:
+            rows = self.table(name, layout.schema)
+        elif not self.has(name):
+            rows = self.spark.createDataFrame([], layout.schema)
+        elif _is_text(rows := self.table(name)):
+            rows = screen_unsent_counts(rows, self.rules).records
+        return rows.where(in_month(month, layout.dated_by)) if month else rows
+
+    def records_for(self, month: dt.date) -> dict[Feed, DataFrame]:
+        """The records of every feed that one month's reports depend on.
+
+        Whether a trip counts is decided by its first row, which may bear another date. So trips
+        come as the whole files that touch the month, or all files if duplicates span them.
+        """
+        records = {feed: self.records(feed, month) for feed in Feed}
+        if self.rules.dedup_across_files:
+            return records | {Feed.TRIPS: self.trips()}
+        files = broadcast_if_small(records[Feed.TRIPS].select("source_file").distinct())
+        return records | {
+            Feed.TRIPS: self._trips_around(month).join(files, "source_file", "left_semi")
+        }
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a table of this name."""
+        return filesystem.exists(self.spark, f"{self.folder}/{name}.parquet")
+
     def table(self, name: str, schema: str | None = None) -> DataFrame:
         """Any table of the folder. A declared schema saves Spark the job of inferring it."""
         path = f"{self.folder}/{name}.parquet"
-        if not filesystem.exists(self.spark, path):
+        if not self.has(name):
             raise FileNotFoundError(f"There is no table {path}")
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(filesystem.literal_path(path))
 
-    def _typed(self, feed: Feed) -> DataFrame:
-        return self.table(TABLE_NAMES[feed], layout_of(feed, DEFAULT_RULES).schema)
+    def _trips_around(self, month: dt.date) -> DataFrame:
+        """Trip rows that include all of every file with a row in `month`."""
+        return self.trips()
+
+    def _as_text(self, feed: Feed, records: DataFrame) -> DataFrame:
+        layout = layout_of(feed, self.rules)
+        texts = {field.name: F.col(field.name).cast("string") for field in layout.fields}
+        texts[layout.dated_by] = F.date_format(layout.dated_by, date_part(layout.time_layouts[0]))
+        return records.withColumns(texts)
+
+
+def _is_text(unsent_counts: DataFrame) -> bool:
+    return unsent_counts.schema["trx_date"].dataType == StringType()
 
 
 def watch_deliveries(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

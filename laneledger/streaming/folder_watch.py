@@ -7,18 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from laneledger.plans.loading import MAX_FILES_PER_LOAD, FeedStore
 from laneledger.rules import DEFAULT_RULES, Rules
-from laneledger.runtime import capped_setting
+from laneledger.runtime import checkpoint
 from laneledger.sources.drop_folder import DropFolder
+from laneledger.sources.feeds import Feed
 from laneledger.streaming.job import StreamingJob
 
-MAX_LOOKUP_TASKS = 64
-
 
 class FolderWatch(StreamingJob):
     """Appends arriving exports to the typed tables and the quarantine of a `FeedStore`.
 
-    The file stream decides which files make a batch. Their text is then read as in any other
-    load, which spreads a large file over many tasks, as the stream's own reader would not.
+    A batch holds the files that have arrived since the one before. They are read by their paths as
+    in any other load, which spreads a large file over many tasks. The folder isn't listed again.
     """
 
     def __init__(
@@ -28,30 +27,22 @@ class FolderWatch(StreamingJob):
         store_folder: str,
         rules: Rules = DEFAULT_RULES,
         every: str | None = None,
+        max_files_per_load: int = MAX_FILES_PER_LOAD,
     ) -> None:
         super().__init__(spark, store_folder, rules, every)
         self.store = FeedStore(spark, store_folder, rules)
-        self._folder = DropFolder(spark, drop_folder)
-
-    def start(self, max_files_per_batch: int = MAX_FILES_PER_LOAD) -> StreamingQuery:
-        """Begin watching. A backlog is worked off in batches of `max_files_per_batch` files."""
-        return self._start(self._folder.watch(max_files_per_batch))
+        self._folder = DropFolder(spark, drop_folder, tuple(Feed), rules)
+        self._max_files = max_files_per_load
 
-    def run(self, max_files_per_batch: int = MAX_FILES_PER_LOAD) -> None:
-        """Watch until the stream ends. With large batches this is much faster than `start`.
+    def start(self) -> StreamingQuery:
+        """Begin watching. A backlog is committed in lots of `max_files_per_load` files."""
+        return self._start_aggregation(self._folder.watch())
 
-        Left to itself, Spark looks up a batch's files with a task for each, which takes longer
-        than loading them. It reads that setting for every batch, so it is held down throughout.
-        """
-        setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-        with capped_setting(self.spark, setting, MAX_LOOKUP_TASKS):
-            self.start(max_files_per_batch).awaitTermination()
+    def run(self) -> None:
+        """Watch until the stream ends."""
+        self.start().awaitTermination()
 
     def _commit(self, rows: DataFrame, batch: int) -> None:
-        arrived = {name for (name,) in rows.collect()}
-        for lot in self.store.new_lots(self._folder.list_exports()):
-            # An empty file starts a batch but gives it no row, and must still be quarantined.
-            empty = lot.only(set(lot.names) - arrived).empty_names()
-            due = lot.only(arrived.union(empty))
-            if due.names:
-                self.store.load(due)
+        arrived = checkpoint(rows)
+        if not arrived.isEmpty():
+            self.store.load(self._folder, arrived, self._max_files)

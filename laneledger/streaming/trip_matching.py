@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from laneledger.functions.codes import is_real_id
 from laneledger.operators.reconciliation import LONGEST_TRIP, match_trips
 from laneledger.operators.transactions import prepare_transactions
-from laneledger.runtime import broadcast_if_small, cached, checkpoint, run_together
+from laneledger.runtime import cached, checkpoint, run_together
 from laneledger.sinks.incremental import AppendTable, SnapshotTable
 from laneledger.streaming.job import StreamingJob
 
@@ -25,9 +25,10 @@ class LiveTripMatching(StreamingJob):
     """Every transaction that names a trip, and whether that trip has arrived.
 
     A join of two streams would have to hold both in its state for ever, as no row is too late.
-    Here both sides are stored instead, with a list of the dates that each batch was about. A new
-    batch reads only the earlier ones that share a date with it, so its cost doesn't grow with
-    history. A transaction is stored when it arrives, and once more if a later trip matches it.
+    Here both sides are stored by date instead, with a list of the dates that each batch was about.
+    A new batch reads only its own and the neighbouring dates of the earlier ones, so its cost
+    doesn't grow with history. A transaction is stored when it arrives, and once more if a later
+    trip matches it.
     """
 
     def start(self, transaction_rows: DataFrame, trip_rows: DataFrame) -> StreamingQuery:
@@ -46,7 +47,7 @@ class LiveTripMatching(StreamingJob):
     @property
     def _entries(self) -> AppendTable:
         schema = "trip_id bigint, entry_time timestamp_ntz, date date"
-        return AppendTable(self.output, "trip_entries", schema)
+        return AppendTable(self.output, "trip_entries", schema, by_date=True)
 
     @property
     def _verdicts(self) -> AppendTable:
@@ -54,7 +55,7 @@ class LiveTripMatching(StreamingJob):
             "source_file string, row_ord bigint, trip_id bigint, trx_time timestamp_ntz, "
             "date date, matched boolean, waited boolean"
         )
-        return AppendTable(self.output, "transactions", schema)
+        return AppendTable(self.output, "transactions", schema, by_date=True)
 
     @property
     def _dates(self) -> SnapshotTable:
@@ -66,25 +67,24 @@ class LiveTripMatching(StreamingJob):
             dates = _dates_within_reach(rows)
             sharing = earlier_dates.join(dates, "date").select("batch").distinct()
             related = [row.batch for row in sharing.collect()]
-            date_filter = broadcast_if_small(dates) if related else dates
+            nearby = F.col("date").isin([row.date for row in dates.collect()] if related else [])
 
             def stored(table: AppendTable) -> DataFrame:
-                return table.read_batches(related).join(date_filter, "date", "left_semi")
+                return table.read_batches(related).where(nearby)
 
             new_entries = rows.where(F.isnotnull("entry_time")).select(*_ENTRY)
+            entries = new_entries.unionByName(stored(self._entries).select(*_ENTRY))
             new = rows.where(F.isnotnull("trx_time")).selectExpr(*_TRANSACTION, "false AS waited")
-            waiting = _still_waiting(stored(self._verdicts))
-            verdicts = match_trips(
-                new.unionByName(waiting.selectExpr(*_TRANSACTION, "true AS waited")),
-                new_entries.unionByName(stored(self._entries).select(*_ENTRY)),
+            waiting = _still_waiting(stored(self._verdicts)).selectExpr(
+                *_TRANSACTION, "true AS waited"
             )
-            run_together(
-                self.spark,
-                [
+            with cached(new.unionByName(waiting)) as unmatched:
+                verdicts = match_trips(unmatched, entries).where("matched OR NOT waited")
+                writes = [
                     lambda: self._entries.write(batch, new_entries),
-                    lambda: self._verdicts.write(batch, verdicts.where("matched OR NOT waited")),
-                ],
-            )
+                    lambda: self._verdicts.write(batch, verdicts),
+                ]
+                run_together(self.spark, writes)
         own_dates = dates.withColumn("batch", F.lit(batch))
         self._dates.commit(batch, earlier_dates.unionByName(own_dates))
 

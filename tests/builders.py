@@ -123,11 +123,16 @@ def read_file(*lines: str) -> str:
     return "\n".join(["Plate read confidence", "", "", "", READ_HEADER, *lines])
 
 
-def write_files(folder: Path, texts: dict[str, str]) -> str:
+def unsent_file(*lines: str) -> str:
+    """The text of an unsent-reconciliation export."""
+    return "\n".join(["Unsent", "", "", "", "", "", "Unsent,Trx Date,Trx Type,Plaza", *lines])
+
+
+def write_files(folder: Path, texts: dict[str, str | bytes]) -> str:
     """Write each text, byte for byte, under its name, and return the folder's path."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, text in texts.items():
-        (folder / name).write_bytes(text.encode())
+        (folder / name).write_bytes(text if isinstance(text, bytes) else text.encode())
     return str(folder)
 
 

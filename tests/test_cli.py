@@ -7,7 +7,7 @@ import pytest
 from laneledger.cli import main
 from laneledger.queries.transmittals import UNSENT_RECONCILIATION_SQL
 from laneledger.rules import Rules
-from tests.builders import D3, all_feeds, outlier_list, rows_of, write_files
+from tests.builders import D1, D3, all_feeds, outlier_list, rows_of, unsent_file, write_files
 from tests.comparison import assert_matches_sql
 
 
@@ -27,12 +27,17 @@ def test_report_takes_its_rules_from_a_file(folder, tmp_path, capsys):
 
 def test_loaded_exports_can_be_closed_by_month(spark, folder, tmp_path, capsys):
     store, output = str(tmp_path / "store"), str(tmp_path / "out")
+    write_files(
+        tmp_path / "drop", {"Unsent": unsent_file("4,01/01/2024,505,A", "4,01/03/2024,500,A")}
+    )
     assert main(["watch", folder, store]) == main(["load", folder, store]) == 0
     assert "0 new files" in capsys.readouterr().out
 
     outlier_list(spark, D3).write.parquet(f"{store}/outlier_days.parquet")
     assert main(["close", store, output, "--month", "2024-01", "--outlier-day", "2024-01-02"]) == 0
-    assert "OCR: 28 missing_date alerts" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "OCR: 28 missing_date alerts" in printed
+    assert "Unsent: 1 unsent alerts" in printed
     summary = spark.read.parquet(f"{output}/2024-01/summary")
     assert rows_of(summary)[0] == ("ALL", 2, 5.5, 4, 2, 0.5, 0.5, 0.5)
 
@@ -58,6 +63,23 @@ def test_a_querys_settings_can_be_changed(spark, awkward_dir, tmp_path, capsys):
         assert f"doesn't take '{mistaken}'" in capsys.readouterr().err
 
 
+def test_queries_on_a_store_follow_rules_withdrawals_and_the_unsent_report(spark, folder, tmp_path):
+    store, rules = str(tmp_path / "store"), tmp_path / "rules.toml"
+    rules.write_text("trip_filter_codes = [71]")
+    write_files(tmp_path / "drop", {"TripTxnDetail_2.csv": all_feeds()["TripTxnDetail_1.csv"]})
+    unsent = write_files(tmp_path / "unsent", {"Unsent": unsent_file("4,01/03/2024,500,A")})
+    assert main(["load", folder, store]) == main(["unsent", unsent, store]) == 0
+    assert main(["withdraw", store, "OCR_1.csv", "--copies-in", folder]) == 0
+
+    def result_of(name):
+        assert main(["query", store, str(tmp_path), name, "--rules", str(rules)]) == 0
+        return rows_of(spark.read.parquet(str(tmp_path / "results" / name)))
+
+    assert result_of("daily_revenue") == [(D1, "SB", 4)]
+    assert result_of("ocr_audit") == []
+    assert result_of("unsent_reconciliation") == [(D3, 500, 4, True)]
+
+
 def test_headers_are_listed(folder, tmp_path, capsys):
     write_files(tmp_path / "drop", {"TripTxnDetail_2": "Trip ID,Entry Time,Plaza,Fare,St,AG"})
     assert main(["headers", folder]) == 0

@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import pytest
 
-from laneledger.operators.components import component_roots
+from laneledger.operators.components import component_roots, spread_links
 from laneledger.operators.overlaps import overlapping_groups
 from tests.builders import rows_of, table, trip_rows
 
@@ -42,6 +42,14 @@ def test_roots_are_those_that_brute_force_finds(spark, set_conf, graph):
     assert rows_of(component_roots(links)) == brute_force_roots(graph())
 
 
+def test_a_hubs_links_are_spread_over_tasks(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    links = table(spark, "lower string, node string", [(NAMES[0], name) for name in NAMES[1:]])
+    tasks = spread_links(links).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(rows_of(tasks, "count")) < (len(NAMES) / 4,)
+    assert rows_of(component_roots(links)) == [(name, NAMES[0]) for name in NAMES[1:]]
+
+
 def test_placeholder_ids_link_no_files(spark):
     held = [("c", 1), ("b", 1), ("b", 2), ("d", 2), ("a", 0), ("b", 0), ("a", None), ("e", None)]
     rows = trip_rows(spark, *[{"source_file": name, "trip_id": trip} for name, trip in held])

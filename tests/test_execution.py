@@ -11,13 +11,23 @@ from pyspark.sql import DataFrame
 from laneledger import runtime
 from laneledger.operators.reconciliation import match_trips
 from laneledger.operators.timeline import fill_days
-from laneledger.queries import alerts, audits, plate_reads, transactions, transmittals, trips
+from laneledger.operators.trips import first_row_per_trip
+from laneledger.plans.loading import FeedStore
+from laneledger.queries import (
+    alerts,
+    audits,
+    inputs,
+    plate_reads,
+    transactions,
+    transmittals,
+    trips,
+)
 from laneledger.sources.drop_folder import DropFolder
 from laneledger.sources.exports import read_feed
 from laneledger.sources.feeds import Feed
 from laneledger.sources.tables import watch_deliveries
 from laneledger.streaming.job import StreamingJob
-from tests.builders import all_feeds, rows_of, write_files
+from tests.builders import D1, all_feeds, rows_of, write_files
 
 
 def final_plan(result: DataFrame) -> str:
@@ -66,13 +76,28 @@ def test_calendars_of_many_series_are_spread_over_the_cores(spark):
     assert tasks.count() > spark.sparkContext.defaultParallelism / 2
 
 
-def test_small_exports_are_parsed_once_and_without_a_shuffle(spark, tmp_path):
+def test_exports_are_parsed_once_where_they_are_read(spark, tmp_path):
     files = DropFolder(spark, write_files(tmp_path, all_feeds())).list_exports()
     plan = final_plan(read_feed(files, Feed.TRIPS).records.where("fare > 0 AND plaza != ''"))
-    assert "Exchange" not in plan
+    assert "Exchange" not in plan.split("MapInArrow")[0]
+    assert "TripTxnDetail_1.csv" not in plan
     assert plan.count("split(line#") == plan.count("RLIKE(entry_time#") == 1
 
 
+def test_a_month_reads_only_its_own_dates_and_shuffles_only_its_own_files(spark, tmp_path):
+    texts = all_feeds()
+    texts |= {
+        f"May {name}": text.replace("01/01/2024", "05/01/2024") for name, text in texts.items()
+    }
+    FeedStore(spark, str(tmp_path / "store")).load_new_files(write_files(tmp_path / "drop", texts))
+    records = inputs.feed_tables(spark, str(tmp_path / "store")).records_for(D1)
+    for feed in (Feed.TRANSMITTALS, Feed.TRANSACTIONS, Feed.PLATE_READS):
+        assert re.search(r"PartitionFilters: \[[^\]]*date#", final_plan(records[feed]))
+    assert set(rows_of(records[Feed.TRIPS], "source_file")) == {("TripTxnDetail_1.csv",)}
+    plan = final_plan(first_row_per_trip(records[Feed.TRIPS]))
+    assert "LeftSemi" in plan.split("Exchange hashpartitioning(trip_id")[1]
+
+
 @pytest.fixture
 def small_skew_limits(set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)

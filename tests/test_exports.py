@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import bz2
 import datetime as dt
+import gzip
+import io
+import lzma
 import os
+import zipfile
 from decimal import Decimal
 
 import pytest
@@ -11,7 +16,7 @@ import pytest
 from laneledger.queries import exports as queries
 from laneledger.rules import DEFAULT_RULES, Rules
 from laneledger.sources import exports, inventory
-from laneledger.sources.drop_folder import SMALL_FILE_BYTES, DropFolder
+from laneledger.sources.drop_folder import RANGE_BYTES, DropFolder
 from laneledger.sources.feeds import Feed
 from tests.builders import (
     D1,
@@ -32,20 +37,24 @@ TRIP = "1,01/01/2024 06:10:00,NB01,0,101,TAG,1.50,V,AG0"
 TRIP_VALUES = (1, at("06:10"), "NB01", 0, 101, "TAG", Decimal("1.50"), "V", "AG0")
 
 
-@pytest.fixture(params=[SMALL_FILE_BYTES, 0], ids=["read whole", "read in blocks"])
-def folder_with(request, spark, tmp_path, set_conf):
-    """A function that writes files and lists them, once for each way of reading a file."""
-    if request.param == 0:
-        set_conf("spark.sql.files.maxPartitionBytes", 150)
-        set_conf("spark.sql.files.openCostInBytes", 1)
+@pytest.fixture(params=[RANGE_BYTES, 50], ids=["read whole", "read in ranges"])
+def folder_with(request, spark, tmp_path):
+    """A function that writes files and lists them, with ranges larger and smaller than a line."""
 
-    def listed(texts):
+    def listed(texts, rules=DEFAULT_RULES):
         path = write_files(tmp_path / "drop [new]", texts)
-        return DropFolder(spark, path, small_file_bytes=request.param).list_exports()
+        return DropFolder(spark, path, rules=rules, range_bytes=request.param).list_exports()
 
     return listed
 
 
+def zipped(*contents: bytes) -> bytes:
+    with zipfile.ZipFile(archive := io.BytesIO(), "w", zipfile.ZIP_DEFLATED) as packing:
+        for number, content in enumerate(contents):
+            packing.writestr(f"{number}.csv", content)
+    return archive.getvalue()
+
+
 def test_column_order_quoting_and_line_ends_do_not_matter(folder_with):
     def backwards(line):
         return ",".join(reversed(line.split(",")))
@@ -63,7 +72,7 @@ def test_column_order_quoting_and_line_ends_do_not_matter(folder_with):
         }
     )
     records, rejects = exports.read_feed(files, Feed.TRIPS)
-    assert rows_of(records, "source_file", "received_at") == rows_of(files.modified())
+    assert rows_of(records, "source_file", "received_at") == rows_of(files.files().drop("form"))
     assert rows_of(records.drop("received_at")) == [
         ("a TripTxnDetail.csv", 2, *TRIP_VALUES),
         ("b TripTxnDetail.txt", 3, *TRIP_VALUES),
@@ -142,16 +151,56 @@ def test_files_without_a_header_are_refused_and_still_listed(folder_with):
 
 def test_files_are_chosen_by_exact_token_and_keep_their_exact_names(folder_with, tmp_path):
     text = f"{TRIP_HEADER}\n{TRIP}"
-    names = ["TripTxnDetail OCR.csv", "é+%20 #[1] {a} ${b} it's \\ TripTxnDetail (2).CSV"]
+    names = [".TripTxnDetail.part", "TripTxnDetail 06:10 OCR.csv", "_TripTxnDetail_b.csv"]
+    names.append("é+%20 #[1] {a} ${b} it's \\ TripTxnDetail (2).CSV")
     for subfolder in ("old", "day=1", "TripTxnDetail archive"):
         write_files(tmp_path / "drop [new]" / subfolder, {"TripTxnDetail.csv": text})
-    files = folder_with(dict.fromkeys([*names, "triptxndetail.csv", ".TripTxnDetail.part"], text))
+    # Entering the subfolder would fail on this link to itself.
+    (tmp_path / "drop [new]" / "old" / "loop").symlink_to("loop")
+    files = folder_with(dict.fromkeys([*names, "triptxndetail.csv"], text))
 
-    assert files.names_of(Feed.TRIPS) == names
-    assert files.names_of(Feed.PLATE_READS) == names[:1]
+    listed = rows_of(inventory.file_inventory(files), "feed", "source_file")
+    assert listed == [("OCR", names[1]), *[("TripTxnDetail", name) for name in names]]
     assert rows_of(exports.read_feed(files, Feed.TRIPS).records, "source_file") == [*zip(names)]
-    chosen = exports.read_feed(files.only(names[1:]), Feed.TRIPS).records
-    assert rows_of(chosen, "source_file") == [(names[1],)]
+    finished = folder_with({}, Rules(unfinished_prefixes=(".", "_"))).files()
+    assert rows_of(finished, "source_file") == [*zip(names[1::2])]
+
+
+def test_content_decides_how_a_file_is_unpacked_and_damage_costs_only_that_file(folder_with):
+    text = "\n".join([TRIP_HEADER, *[f"{number}{TRIP[1:]}" for number in range(2, 30)]]).encode()
+    packers = {"gzip": gzip.compress, "bzip2": bz2.compress, "xz": lzma.compress, "zip": zipped}
+    sound = {form: pack(text) for form, pack in packers.items()} | {"plain": text}
+    damaged = [sound[form][:-3] for form in packers] + [sound[form][:12] for form in packers]
+    damaged += [sound[form][:60] + bytes(20) + sound[form][80:] for form in packers]
+    damaged += [zipped(text, text), zipped()]
+    refused = {f"TripTxnDetail {number:02}.csv": content for number, content in enumerate(damaged)}
+    files = folder_with({f"TripTxnDetail {form}.gz": sound[form] for form in sound} | refused)
+
+    records, rejects = exports.read_feed(files, Feed.TRIPS)
+    assert rows_of(records, "source_file", "row_ord", "trip_id") == [
+        (f"TripTxnDetail {form}.gz", line, line) for form in sorted(sound) for line in range(2, 30)
+    ]
+    assert rows_of(rejects) == [(name, 0, "damaged", None, None) for name in refused]
+    assert rows_of(files.files().where("endswith(source_file, 'gz')"), "form") == sorted(zip(sound))
+    with pytest.raises(ValueError, match="TripTxnDetail 00.csv: damaged file"):
+        exports.require_no_rejects(rejects)
+
+
+def test_each_feed_has_its_own_time_layouts(folder_with):
+    times = ["3/1/2024 6:05:00 PM", "2024-03-01T00:05:09", "03/01/2024 06:05:00"]
+    files = folder_with(
+        {
+            "TripTxnDetail": "\n".join(["Entry Time", *times]),
+            "OCR": read_file(*[f"Y,NB1,{time},90%," for time in times]),
+        }
+    )
+    rules = Rules(trip_time_layouts=("M/d/yyyy h:mm:ss a", "yyyy-MM-ddTHH:mm:ss"))
+    trips = exports.read_feed(files, Feed.TRIPS, rules).records
+    assert rows_of(trips, "row_ord", "entry_time") == [
+        (2, dt.datetime(2024, 3, 1, 18, 5)),
+        (3, dt.datetime(2024, 3, 1, 0, 5, 9)),
+    ]
+    assert rows_of(exports.read_feed(files, Feed.PLATE_READS, rules).records, "row_ord") == [(8,)]
 
 
 def test_a_file_that_arrives_after_the_listing_waits_for_the_next_one(folder_with):
@@ -162,15 +211,14 @@ def test_a_file_that_arrives_after_the_listing_waits_for_the_next_one(folder_wit
     assert rejects.isEmpty()
 
 
-def test_a_large_file_is_spread_over_tasks_and_numbered_exactly(spark, tmp_path, set_conf):
-    set_conf("spark.sql.files.maxPartitionBytes", 20_000)
+def test_a_large_file_is_spread_over_tasks_and_numbered_exactly(spark, tmp_path):
     numbers = range(2, 6000)
     lines = ["" if number % 50 == 0 else f"{number}{TRIP[1:]}" for number in numbers]
     texts = {
         "TripTxnDetail large": "\r\n".join([TRIP_HEADER, *lines]),
         "TripTxnDetail small": f"{TRIP_HEADER}\n2{TRIP[1:]}",
     }
-    files = DropFolder(spark, write_files(tmp_path, texts), small_file_bytes=1000).list_exports()
+    files = DropFolder(spark, write_files(tmp_path, texts), range_bytes=20_000).list_exports()
     records = exports.read_feed(files, Feed.TRIPS).records
 
     expected = [(2, 2)] + [(number, number) for number in numbers if number % 50]

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import os
 from decimal import Decimal
 
 import pytest
 
 from laneledger.operators import trips
-from laneledger.plans.loading import FeedStore
+from laneledger.plans.loading import FeedStore, StoredTables
 from laneledger.plans.revenue_ledger import RevenueLedger
 from laneledger.queries.catalog import table_queries
 from laneledger.rules import Rules
 from laneledger.sinks.incremental import SnapshotTable
 from laneledger.sinks.outputs import OutputFolder
+from laneledger.sources.drop_folder import DropFolder
 from laneledger.sources.feeds import Feed
+from laneledger.sources.inventory import copied_files
 from tests.builders import (
     D1,
     D2,
@@ -26,6 +29,7 @@ from tests.builders import (
     outlier_list,
     read_file,
     rows_of,
+    table,
     trip_rows,
     write_files,
 )
@@ -74,6 +78,49 @@ def test_a_stopped_load_is_invisible_and_leaves_nothing_behind(spark, tmp_path,
     assert rows_of(store.rows_per_file().drop("feed")) == [("OCR", 0, 1), ("TripTxnDetail", 1, 1)]
 
 
+def test_a_strict_load_stops_at_a_damaged_file_and_another_quarantines_it(spark, tmp_path):
+    packed = gzip.compress(trip_file("01/01/2024 10:00:00", "?", "01/03/2024 10:00:00").encode())
+    texts = {"TripTxnDetail.cut": packed[:-9], "TripTxnDetail.csv": packed, "OCR": read_file()}
+    folder, store = write_files(tmp_path / "drop", texts), FeedStore(spark, str(tmp_path / "store"))
+    with pytest.raises(ValueError, match="TripTxnDetail.c"):
+        store.load_new_files(folder, strict=True)
+    assert store.is_empty()
+    store.load_new_files(folder)
+    assert rows_of(store.load_report().drop("feed")) == [
+        ("OCR", "plain", 0, 0, None, None),
+        ("TripTxnDetail.csv", "gzip", 2, 1, D1, D3),
+        ("TripTxnDetail.cut", "damaged", 0, 1, None, None),
+    ]
+
+
+@pytest.mark.parametrize("last_write", ["withdrawals/0/trip_details", "trip_details/batch"])
+def test_withdrawn_copies_stay_out_despite_a_stop(spark, tmp_path, last_write):
+    twice = trip_file("01/01/2024 10:00:00", "01/02/2024 10:00:00", "", "?")
+    other = trip_file("01/01/2024 11:00:00", "01/03/2024 10:00:00")
+    store = FeedStore(spark, str(tmp_path / "store [1]"))
+    folder = write_files(tmp_path / "drop", {"TripTxnDetail z": twice})
+    os.utime(tmp_path / "drop" / "TripTxnDetail z", (0, 86400))
+    store.load_new_files(folder)
+    write_files(tmp_path / "drop", {"TripTxnDetail copy": twice, "TripTxnDetail other": other})
+    store.load_new_files(folder)
+    untouched = set(tmp_path.rglob("date=2024-01-03/*")) | set(tmp_path.rglob("batch=0/date=*/*"))
+
+    copies = copied_files(DropFolder(spark, folder).list_exports())
+    assert rows_of(copies) == [("TripTxnDetail", "TripTxnDetail copy")]
+    with stopped_after_writing(last_write):
+        store.withdraw(copies)
+    store.withdraw(copies.union(table(spark, "feed string, name string", [("OCR", "OCR later")])))
+    store.withdraw(copies)
+    store.load_new_files(write_files(tmp_path / "drop", {"OCR later": all_feeds()["OCR_1.csv"]}))
+
+    assert rows_of(store.rows_per_file().drop("feed")) == [
+        ("TripTxnDetail other", 2, 0),
+        ("TripTxnDetail z", 3, 1),
+    ]
+    assert all(path.exists() for path in untouched)
+    assert not list(tmp_path.rglob("withdrawals/**/part-*"))
+
+
 def test_ready_made_queries_run_on_a_store(spark, tmp_path, set_conf):
     set_conf("spark.sql.session.timeZone", "UTC")
     folder, store = write_files(tmp_path / "drop", all_feeds()), str(tmp_path / "store")
@@ -98,7 +145,9 @@ def test_a_months_records_keep_the_first_rows_that_decide_its_trips(spark, tmp_p
     }
     store = FeedStore(spark, str(tmp_path / "store"))
     store.load_new_files(write_files(tmp_path / "drop", texts), max_files=1)
-    february = store.records_for(dt.date(2024, 2, 1))[Feed.TRIPS]
+    february = StoredTables(
+        spark, str(tmp_path / "store")
+    ).records_for(dt.date(2024, 2, 1))[Feed.TRIPS]
     assert rows_of(trips.prepare_trips(february), "date") == [(dt.date(2024, 1, 31),)]
 
 

@@ -214,6 +214,21 @@ def test_planted_lane_faults_are_flagged_and_nothing_else(spark):
     assert {(day.lane_code, day.date): day.suspects for day in flagged} == faults
 
 
+DAILY_READS = "date date, lane_code string, reads long, passed long"
+
+
+def test_only_a_camera_that_has_always_been_poor_is_weak(spark):
+    poor_days = {"always": range(70), "repaired": range(63), "lately": range(35, 70)}
+    poor_days |= {f"sound {number}": () for number in range(20)}
+    rows = [
+        (D1 + dt.timedelta(day), lane, 100, 10 if day in poor else 95)
+        for lane, poor in poor_days.items()
+        for day in range(70)
+    ]
+    weak = find_weak_cameras(table(spark, DAILY_READS, rows))
+    assert rows_of(weak, "lane_code", "reads", "pass_rate") == [("always", 7000, 0.1)]
+
+
 def test_a_camera_is_weak_only_if_its_shortfall_is_large_and_beyond_chance(spark):
     lanes = [
         ("good", 89_000, 72_700),
@@ -221,13 +236,13 @@ def test_a_camera_is_weak_only_if_its_shortfall_is_large_and_beyond_chance(spark
         ("dirty", 997, 300),
         ("too few to tell", 3, 0),
     ]
-    weak = find_weak_cameras(table(spark, "lane_code string, reads long, passed long", lanes))
+    weak = find_weak_cameras(table(spark, DAILY_READS, [(D1, *lane) for lane in lanes]))
     assert rows_of(weak) == [("dirty", 997, 300 / 997, 0.8, pytest.approx(497.6))]
 
 
 @pytest.mark.parametrize("passed", [0, 50])
 def test_no_camera_is_weak_where_all_are_alike(spark, passed):
-    lanes = table(spark, "lane_code string, reads long, passed long", [("a", 50, passed)] * 2)
+    lanes = table(spark, DAILY_READS, [(D1, lane, 50, passed) for lane in "ab"])
     assert find_weak_cameras(lanes).isEmpty()
 
 
@@ -242,5 +257,15 @@ def test_weak_cameras_are_those_that_brute_force_finds(spark, any_dir):
         deviance = 2 * sum(n * np.log(n / counts.total() / usual[key]) for key, n in counts.items())
         return deviance >= 4**2 and counts[True] / counts.total() <= 0.75 * usual[True]
 
-    expected = sorted((lane, n.total()) for lane, n in outcomes.items() if is_weak(n))
+    def is_lasting(lane):
+        own, weeks = [read for read in reads if read.lane == lane], defaultdict(list)
+        last = max(read.date for read in own)
+        for read in own:
+            weeks[(last - read.date).days // 7].append(read.passed)
+        poor = {week: np.mean(passed) <= 0.75 * usual[True] for week, passed in weeks.items()}
+        return poor[0] and np.mean([*poor.values()]) >= 0.8
+
+    expected = sorted(
+        (lane, n.total()) for lane, n in outcomes.items() if is_weak(n) and is_lasting(lane)
+    )
     assert rows_of(models.weak_cameras(spark, any_dir), "lane_code", "reads") == expected

@@ -70,8 +70,23 @@ def test_other_fixed_width_layouts_can_be_read(spark):
     check(spark, parsing.parse_date("text", "yyyyMMdd"), {"20240310": dt.date(2024, 3, 10)}, [])
 
 
-@pytest.mark.parametrize("layout", ["M/d/yyyy", "MM/dd/yy", "MM/dd/yyyy hh:mm a", "MM'dd'yyyy"])
-def test_layouts_of_varying_width_are_refused(layout):
+def test_unpadded_and_twelve_hour_layouts_can_be_mixed(spark):
+    layouts = ("M/d/yyyy h:mm:ss a", "M/d/yyyy H:mm")
+    accepted = {
+        "3/10/2024 12:05:09 AM": dt.datetime(2024, 3, 10, 0, 5, 9),
+        "3/10/2024 2:30:00 AM": dt.datetime(2024, 3, 10, 2, 30),
+        "03/10/2024 12:00:00 PM": dt.datetime(2024, 3, 10, 12),
+        "3/10/2024 1:00:00 PM": dt.datetime(2024, 3, 10, 13),
+        "12/1/2024 23:59": dt.datetime(2024, 12, 1, 23, 59),
+    }
+    refused = ["3/1/2024 0:05:09 AM", "3/1/2024 13:00:00 PM", "2/30/2024 8:05", "3/1/2024 24:00"]
+    check(spark, parsing.parse_time("text", *layouts), accepted, refused)
+    dates = {"3/1/2024": dt.date(2024, 3, 1)}
+    check(spark, parsing.parse_date("text", *layouts), dates, ["3/1/2024 8:05", "13/1/2024"])
+
+
+@pytest.mark.parametrize("layout", ["M/yyyy", "MM/dd/yy", "MM/dd/yyyy hh:mm", "MM'dd'yyyy"])
+def test_incomplete_layouts_are_refused(layout):
     with pytest.raises(ValueError, match="must be made of"):
         parsing.parse_time("text", layout)
 

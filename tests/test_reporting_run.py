@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -10,9 +11,10 @@ from laneledger.operators.periods import Period
 from laneledger.plans.reporting_run import run_reports
 from laneledger.queries import exports as queries
 from laneledger.rules import Rules
+from laneledger.runtime import shared_folder
 from laneledger.sources.exports import MissingFeedError, UnreadableExportError
 from laneledger.sources.feeds import Feed
-from tests.builders import D1, all_feeds, at, rows_of, write_files
+from tests.builders import D1, D2, TRIP_HEADER, all_feeds, at, rows_of, unsent_file, write_files
 from tests.faults import stopped_after_writing
 
 MORNING = Rules(trip_hours=(6, 7, 8, 9))
@@ -109,7 +111,7 @@ def test_an_earlier_audit_is_emptied_once_its_files_are_gone(spark, tmp_path):
     second = queries.ocr_report_job(spark, write_files(tmp_path / "without", {}), output)
     assert second.dtypes == first.dtypes
     assert second.isEmpty()
-    assert spark.read.parquet(f"{output}/reports/ocr_audit").isEmpty()
+    assert not list(tmp_path.glob("out/**/part-*"))
 
 
 def test_a_rerun_of_one_feed_replaces_only_that_feeds_outputs(spark, tmp_path):
@@ -127,8 +129,89 @@ def test_a_legacy_run_reproduces_the_old_figures(spark, tmp_path):
     texts["TripTxnDetail_1.csv"] += "4,01/01/2024 12:00:00,NB01,0,102,TAG,1.00,V,AG0"
     folder = write_files(tmp_path / "drop", texts)
     saved = run_reports(spark, folder, str(tmp_path / "out"), legacy=True, sheet_format="parquet")
-    assert rows_of(saved.sheets["trip_build_rate"].read()) == [(D1, 2, 0, 0.0)]
-    assert rows_of(saved.sheets["ocr_audit"].read()) == [(D1, 1.0)]
+    assert rows_of(saved.sheets["trip_build_rate"][0].read()) == [(D1, 2, 0, 0.0)]
+    assert rows_of(saved.sheets["ocr_audit"][0].read()) == [(D1, 1.0)]
     assert rows_of(saved.alerts[Feed.TRIPS].read()) == [
         ("zero_run", "102", None, None, None, "Series 102 had no traffic.")
     ]
+
+
+def test_a_rerun_leaves_no_figure_of_the_run_before(spark, tmp_path):
+    output = tmp_path / "out"
+    run_reports(
+        spark, write_files(tmp_path / "first", all_feeds()), str(output), sheet_format="csv"
+    )
+    assert list(output.glob("sheets/tag_penetration/month=2024-01/part-*"))
+
+    texts = {name: text.replace("4.00", "7.00") for name, text in without("OCR_1.csv").items()}
+    saved = run_reports(spark, write_files(tmp_path / "second", texts), str(output))
+    holding_data = {part.parent.relative_to(output).parts for part in output.rglob("part-*")}
+    assert {place[0] for place in holding_data} == {"reports", "alerts", "rejects"}
+    assert sum(place[0] == "reports" for place in holding_data) == len(saved.reports) == 10
+    assert rows_of(saved.reports["daily_revenue"].read(), "revenue") == [(1.5,), (7,)]
+
+
+def test_a_run_leaves_no_copy_of_the_lines(spark, tmp_path):
+    def working_files() -> dict[Path, int]:
+        return {path: path.stat().st_size for path in Path(shared_folder(spark)).rglob("part-*")}
+
+    lines = [f"{n**3},01/01/2024 06:10:00,NB01,0,101,TAG,1.50,V,AG0" for n in range(1, 100_001)]
+    folder = write_files(tmp_path / "drop", {"TripTxnDetail": "\n".join([TRIP_HEADER, *lines])})
+    earlier = working_files()
+    cells = queries.trip_report_job(spark, folder, str(tmp_path / "out"))
+    assert rows_of(cells.where("report = 'trips_by_day'"), "value") == [(100_000,)]
+    assert sum(size for path, size in working_files().items() if path not in earlier) < 20_000
+
+
+def test_single_feed_jobs_return_what_they_saved(spark, tmp_path):
+    folder = write_files(tmp_path / "drop", all_feeds())
+    sent = queries.transmittal_report_job(spark, folder)
+    assert rows_of(sent.where("total > 0 OR zero_alert")) == [
+        (D1, "TYPE1", 1230, False),
+        (D1, "TYPE2", 0, True),
+        (D1, "TYPE90", 5, False),
+    ]
+    trips = queries.trip_report_job(spark, folder, rules=Rules(trip_filter_codes=(71,)))
+    assert rows_of(trips) == [
+        ("daily_revenue", D1, None, "SB", 4),
+        ("highest_fare", D1, None, "SB", 4),
+        ("trips_by_day", D1, None, "101", 1),
+        ("trips_by_hour", D1, 9, "101", 1),
+        ("trips_by_payment_type", D1, 9, "PLATE", 1),
+    ]
+    assert rows_of(queries.transaction_report_job(spark, folder).drop("date")) == [
+        ("axle_report", 6, "AVI", 1),
+        ("axle_report", 6, "IMG", 1),
+        ("axle_report", 6, "NB", 2),
+        ("axle_report", 6, "NB_AVI_2", 1),
+        ("axle_report", 6, "NB_IMG_6", 1),
+        ("tag_penetration", 6, "NB", 0.5),
+        ("trip_build_rate", None, "build_rate", 0.5),
+        ("trip_build_rate", None, "built", 1),
+        ("trip_build_rate", None, "transactions", 2),
+    ]
+
+
+def test_unsent_exports_give_a_summary_and_alerts_on_the_watched_types(spark, tmp_path):
+    sound = [
+        '"1,200",01/01/2024,500,A',
+        "3,01/01/2024,500,B",
+        "0,01/01/2024,505,A",
+        "9,01/02/2024,7,A",
+    ]
+    faulty = ["##,01/02/2024,505,A", "1,02/30/2024,500,A", "1212,Total,,"]
+    folder = write_files(
+        tmp_path / "drop", {"Unsent.csv": unsent_file(*sound, *faulty), "Unsent 2": ""}
+    )
+    assert rows_of(queries.unsent_report_job(spark, folder, str(tmp_path / "out"))) == [
+        (None, 500, 0, 1, 0, False),
+        (D1, 500, 2, 0, 1203, True),
+        (D1, 505, 1, 0, 0, False),
+        (D2, 7, 1, 0, 9, False),
+        (D2, 505, 0, 1, 0, False),
+    ]
+    assert rows_of(spark.read.parquet(str(tmp_path / "out" / "alerts")), "message") == [
+        ("Series 500 had transactions that were not sent onward on 2024-01-01.",)
+    ]
+    rejects = spark.read.parquet(str(tmp_path / "out" / "rejects"))
+    assert rows_of(rejects, "reason") == [("header",), ("number",), ("time",)]

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from laneledger.functions.naming import TooManyColumnsError
 from laneledger.operators import crosstab, sheets
 from laneledger.queries import sheets as sheet_queries
 from laneledger.queries import transactions, trips
@@ -37,21 +36,36 @@ def test_labels_that_differ_only_slightly_survive_saving(spark, tmp_path, agency
 
 def test_csv_sheets_come_with_their_labels(spark, tmp_path, agency_report):
     saved = save_sheets(OutputFolder(spark, str(tmp_path)), agency_report, file_format="csv")
-    sheet = saved["agency_summary"].read()
+    sheet = saved["agency_summary"][0].read()
     legend = spark.read.csv(str(tmp_path / "sheet_labels" / "agency_summary"), header=True)
     assert dict(rows_of(legend.fillna(""))) == dict(zip(sheet.columns[1:], AGENCIES, strict=True))
     assert filled_cells(sheet) == rows_of(agency_report["agency_summary"])
 
 
-def test_too_many_labels_are_an_error_not_a_shorter_sheet(agency_report, set_conf):
+def test_a_sheet_has_a_column_for_every_label_however_many(agency_report, set_conf):
     set_conf("spark.sql.pivotMaxValues", len(AGENCIES) - 1)
-    with pytest.raises(TooManyColumnsError):
-        sheets.as_sheet("agency_summary", agency_report["agency_summary"])
+    sheet = sheets.as_sheet("agency_summary", agency_report["agency_summary"])
+    assert list(crosstab.column_labels(sheet).values()) == AGENCIES
+
+
+def test_years_of_tag_shares_are_saved_whole_in_monthly_parts(spark, tmp_path):
+    report = spark.range(2010).selectExpr(
+        "date_add(date'2020-01-01', int(id)) AS date",
+        "int(id % 3) AS hour",
+        "explode(array('NB', 'SB', 'EB', 'WB', 'NA')) AS direction",
+        "id / 2010 AS tag_share",
+    )
+    saved = save_sheets(OutputFolder(spark, str(tmp_path)), {"tag_penetration": report})
+    parts = [part.read() for part in saved["tag_penetration"]]
+    assert len(parts) == len(list(tmp_path.glob("sheets/tag_penetration/month=*"))) == 67
+    assert rows_of(crosstab.table_size(*parts)) == [(3, 10_050, 10_050)]
 
 
 def test_published_sheets_have_their_rows_and_columns_in_order(spark, tmp_path, sample_dir):
     sheet_queries.publish_sheets(spark, sample_dir, str(tmp_path))
-    saved = {path.name: pq.read_table(path) for path in (tmp_path / "sheets").iterdir()}
+    folders = {path.name: path for path in (tmp_path / "sheets").iterdir()}
+    folders["tag_penetration"] /= "month=2024-03"
+    saved = {name: pq.read_table(folder) for name, folder in folders.items()}
     assert saved.keys() == sheets.SHAPES.keys()
     for name, sheet in saved.items():
         keys = [tuple(row.values()) for row in sheet.select(sheets.SHAPES[name].rows).to_pylist()]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ from laneledger.streaming.live_outages import LiveTripOutages
 from laneledger.streaming.trip_matching import LiveTripMatching
 from tests.awkward_tables import FILES
 from tests.builders import (
+    D1,
     D2,
     all_feeds,
     at,
@@ -201,23 +203,46 @@ def test_a_trip_is_matched_across_midnight_whichever_side_comes_first(spark, del
     assert arrive([], [entry(1)]) == [(1, True), (2, True), (3, False)]
 
 
+def test_a_late_trip_after_a_backfill_reads_only_the_neighbouring_dates(spark, deliver):
+    noons = [at("12:00", D1 + dt.timedelta(days)) for days in range(60)]
+    passages = [{"trip_ref": str(n), "trx_time": noon} for n, noon in enumerate(noons, 1)]
+    entries = [{"trip_id": 999, "entry_time": noon} for noon in noons]
+    job = deliver(LiveTripMatching, transaction_rows(spark, *passages), trip_rows(spark, *entries))
+
+    # The files of all other dates are corrupted on purpose, so that reading one would fail.
+    nearby = {f"date={noon.date()}" for noon in noons[29:32]}
+    stored = Path(job.output.path).glob("*/batch=0/date=*/part-*")
+    distant = {path: path.read_bytes() for path in stored if path.parent.name not in nearby}
+    assert len(distant) >= 2 * 57
+    for path, content in distant.items():
+        path.write_bytes(bytes(len(content)))
+    late = trip_rows(spark, {"trip_id": 31, "entry_time": noons[30]})
+    job = deliver(LiveTripMatching, transaction_rows(spark), late)
+    for path, content in distant.items():
+        path.write_bytes(content)
+    assert rows_of(job.current().where("matched"), "trip_id") == [(31,)]
+
+
 def test_a_watched_folder_loads_old_and_empty_files_once(spark, tmp_path):
     folder = write_files(tmp_path / "drop [1]", all_feeds())
 
     def watch(**options):
-        job = FolderWatch(spark, folder, str(tmp_path / "store"))
-        job.run(**options)
+        job = FolderWatch(spark, folder, str(tmp_path / "store"), **options)
+        job.run()
         return job.store
 
-    assert watch(max_files_per_batch=3).loaded_files().select("batch").distinct().count() == 2
+    assert watch(max_files_per_load=3).loaded_files().select("batch").distinct().count() == 2
     write_files(tmp_path / "drop [1]", {"OCR late (1)+.csv": read_file("Y,NB1,,90%,", "short")})
     os.utime(tmp_path / "drop [1]" / "OCR late (1)+.csv", (0, 86400))
     with stopped_after_writing("ocr_reads"):
         watch()
     watch()
-    write_files(tmp_path / "drop [1]", {"OCR empty.csv": ""})
+    write_files(
+        tmp_path / "drop [1]", {"OCR empty.csv": "", ".OCR 06:00.csv": read_file("Y,NB1,,90%,")}
+    )
 
     assert rows_of(watch().rows_per_file().drop("feed")) == [
+        (".OCR 06:00.csv", 1, 0),
         ("OCR empty.csv", 0, 1),
         ("OCR late (1)+.csv", 1, 1),
         ("OCR_1.csv", 2, 0),
