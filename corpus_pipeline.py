@@ -15,7 +15,7 @@ from laneledger.llm.packing import pack_documents
 from laneledger.llm.pii import mask_personal_data
 from laneledger.llm.quality import drop_low_quality
 from laneledger.llm.queries import read_table
-from laneledger.runtime import working_table
+from laneledger.runtime import scratch_folder, working_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +54,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` table of the folder `sf_dir`."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = working_table(stage(spark, docs, sf_dir), name)
+        docs = working_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
 
