@@ -147,7 +147,8 @@ class DropFolder:
     def _volume(self, feed: Feed) -> Column:
         own, long = F.col("source_file").contains(feed.value), F.col("size") > self.range_bytes
         return F.struct(
-            F.sum(F.when(own, F.col("end") - F.col("start") + OPENING_BYTES)).alias("work"),
+            F.count_if(own).alias("ranges"),
+            F.zeroifnull(F.sum(F.when(own, F.col("end") - F.col("start")))).alias("size"),
             F.bool_or(own & long).alias("has_long_file"),
             F.bool_or(own & long & (F.col("form") != PLAIN)).alias("has_long_packed_file"),
         ).alias(feed.value)
@@ -163,7 +164,7 @@ class Exports:
 
     def has(self, feed: Feed) -> bool:
         """Whether any of the files, if only an empty one, is of this feed."""
-        return self.volumes[feed.value].work is not None
+        return self.volumes[feed.value].ranges > 0
 
     def without(self, files: DataFrame) -> Exports:
         """These exports less each `source_file` of `files`, which won't be read."""
@@ -213,11 +214,10 @@ class Exports:
                 yield row | {"header": header, "first_line": number, "text": piece}
                 number += piece.count(b"\n")
 
-        volume, cores = self.volumes[
-            layout.feed.value
-        ], self.folder.spark.sparkContext.defaultParallelism
-        work = volume.work or 1
-        tasks = math.ceil(work / min(self.folder.range_bytes, max(LEAST_TASK_BYTES, work / cores)))
+        volume = self.volumes[layout.feed.value]
+        cores = self.folder.spark.sparkContext.defaultParallelism
+        worthwhile = (volume.size + OPENING_BYTES * volume.ranges) // LEAST_TASK_BYTES + 1
+        tasks = max(math.ceil(volume.size / self.folder.range_bytes), min(cores, worthwhile))
         own = self.ranges.where(F.col("source_file").contains(layout.feed.value))
         pieces = self.folder.map_files(own.repartition(tasks), read, _PIECE)
         # Only one task can unpack a file, but many can parse what comes out.
