@@ -21,14 +21,16 @@ from laneledger.llm.corpus import let, revise, running_sums, text_key, texts_of,
 from laneledger.runtime import broadcast_if_small, checkpoint
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-SECRET, DISCOVERED = "secret", "id"
-KINDS = (*BASE_KINDS, SECRET, DISCOVERED)
+RUN_ON, SECRET, DISCOVERED = "number", "secret", "id"
+KINDS = (*BASE_KINDS, RUN_ON, SECRET, DISCOVERED)
 
 # Look-behinds and possessive repeats keep these linear, and off the stack, on very long runs.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[ -]?[0-9]){13,}+"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
+# A card or phone number that runs on into another number fails its own check, but mustn't leak.
+RUN_ON_CARD = r"(?<![0-9])(?:(?<=[0-9][ -])[0-9]{14,19}+(?![0-9])|[0-9]{14,19}+(?=[ -][0-9]))"
 BYTE_VALUE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # Access keys that announce themselves by a prefix, and values assigned to a credential's name.
 ACCESS_KEY = r"\b(?:A[KS]IA[A-Z0-9]{16}\b|(?:gh[pousr]_|xox[abprs]-|sk_live_)[A-Za-z0-9-]{16,}+)"
@@ -138,6 +140,8 @@ def _mentions(docs: DataFrame) -> DataFrame:
         _seeds("ip", IP, numeric, lambda ip: ip.rlike(rf"^(?:{BYTE_VALUE}(?:\.|$)){{4}}")),
         _seeds("card", CARD, numeric, lambda card: let(_digits(card), _is_card_number)),
         _seeds("phone", PHONE, numeric, lambda phone: F.length(_digits(phone)).between(10, 15)),
+        _seeds(RUN_ON, RUN_ON_CARD, numeric, _is_card_number),
+        _seeds(RUN_ON, PHONE, numeric, lambda phone: F.length(_digits(phone)) > 15),
         _seeds(SECRET, ACCESS_KEY, may_hold_key),
         _seeds(SECRET, CREDENTIAL, text.contains("="), has_lead_in=True),
     )
