@@ -19,7 +19,7 @@ def literal_path(path: str) -> str:
 
 def full_uri(spark: SparkSession, path: str) -> str:
     """`path` as an absolute URI, with its file system's scheme."""
-    filesystem, resolved = _resolve(spark, path)
+    filesystem, resolved = hadoop_location(spark, path)
     return filesystem.makeQualified(resolved).toUri().toASCIIString()
 
 
@@ -36,13 +36,13 @@ def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    filesystem, resolved = _resolve(spark, path)
+    filesystem, resolved = hadoop_location(spark, path)
     return filesystem.exists(resolved)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears at once or not at all on every file system."""
-    filesystem, resolved = _resolve(spark, path)
+    filesystem, resolved = hadoop_location(spark, path)
     filesystem.createNewFile(resolved)
 
 
@@ -51,12 +51,12 @@ def arrow_location(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"\As3[an]://", "s3://", full_uri(spark, path)))
 
 
-def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence:
-    filesystem, path = _resolve(spark, f"{literal_path(folder)}/{pattern}")
-    return filesystem.globStatus(path) or ()
-
-
-def _resolve(spark: SparkSession, path: str) -> tuple:
+def hadoop_location(spark: SparkSession, path: str) -> tuple:
     """The Hadoop `FileSystem` and `Path` for `path`."""
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
     return resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), resolved
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    filesystem, path = hadoop_location(spark, f"{literal_path(folder)}/{pattern}")
+    return filesystem.globStatus(path) or ()

@@ -55,7 +55,7 @@ def blank_trip_code_alerts(trips_by_day: DataFrame, period: Period = ALL_DAYS) -
 
 def zero_runs(hours: DataFrame, series: str, measure: str, min_length: int) -> DataFrame:
     """Each run of `min_length` or more zero hours in zero-filled series."""
-    runs = timeline.runs(hours.where(F.col(measure) == 0), series, min_length)
+    runs = timeline.calendar_runs(hours.where(F.col(measure) == 0), series, min_length)
     return _alerts(runs, "zero_run", series)
 
 

@@ -68,10 +68,9 @@ def table_size(*parts: DataFrame) -> DataFrame:
         part.select(*keys, F.size(F.array_compact(value_array(part))).alias("filled"))
         for part in parts
     ]
+    columns = sum(len(column_labels(part)) for part in parts)
     return reduce(DataFrame.union, filled).agg(
         F.count_distinct(F.struct(*keys)).alias("row_count"),
-        F.lit(
-            sum(len(column_labels(part)) for part in parts)
-        ).cast("bigint").alias("value_columns"),
+        F.lit(columns).cast("bigint").alias("value_columns"),
         F.zeroifnull(F.sum("filled")).alias("filled_cells"),
     )

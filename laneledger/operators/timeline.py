@@ -6,15 +6,19 @@ more than 8,784 rows a year whatever the traffic, which bounds every window belo
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laneledger.functions.clock import hour_number, hour_start
+from laneledger.functions.clock import date_and_hour, hour_number, hour_start
+from laneledger.functions.measures import totals
 from laneledger.operators.periods import ALL_DAYS, Period, month_dates
 from laneledger.runtime import checkpoint, spread_by
 
+_DAYS_PER_TASK = 366
+
 
 def fill_days(counts: DataFrame, series: str, period: Period = ALL_DAYS) -> DataFrame:
     """Give every series a row on every date, with 0 in the measures where it had none.
@@ -66,6 +70,29 @@ def runs(rows: DataFrame, series: str, min_length: int, *measures: Column) -> Da
     )
 
 
+def calendar_runs(hours: DataFrame, series: str, min_length: int) -> DataFrame:
+    """`runs` among hours from a calendar, which one stray date can stretch over centuries.
+
+    Each year of a series is searched on its own. Only runs that reach a year's edge meet again.
+    """
+    yearly = runs(hours.withColumn("part", F.struct(series, F.year("date"))), "part", 1)
+    start, end = F.col("start_ts").cast("string"), F.col("end_ts").cast("string")
+    at_edge = start.endswith("-01-01 00:00:00") | end.endswith("-12-31 23:00:00")
+    pieces = yearly.withColumns(
+        {series: F.col("part")[series], "alone": F.when(~at_edge, start), **date_and_hour("end_ts")}
+    )
+    so_far = F.sum("buckets").over(Window.partitionBy(series, "alone").orderBy("start_ts"))
+    return (
+        pieces.withColumn("run", hour_number() - so_far)
+        .groupBy(series, "alone", "run")
+        .agg(
+            F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), *totals("buckets")
+        )
+        .where(F.col("buckets") >= min_length)
+        .drop("alone", "run")
+    )
+
+
 def mark_zero_runs(hours: DataFrame, series: str, measure: str, min_length: int) -> DataFrame:
     """Add `in_zero_run`: whether the hour is one of `min_length` or more zero hours in a row."""
     zero = F.col(measure) == 0
@@ -100,12 +127,20 @@ def number_hours(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _series_dates(counts: DataFrame, series: str, period: Period) -> DataFrame:
-    if period.month is None:
-        dates = counts.agg(F.sequence(F.min("date"), F.max("date"))).scalar()
-    else:
-        dates = month_dates(period.month)
-    each_series = spread_by(counts.select(series), series).distinct()
-    return period.select(each_series.withColumn("date", F.explode(dates)))
+    each_series = counts.select(series).distinct()
+    if period.month is not None:
+        dated = spread_by(each_series, series).withColumn(
+            "date", F.explode(month_dates(period.month))
+        )
+        return period.select(dated)
+    span = counts.agg(F.array(F.min("date"), F.max("date"))).scalar()
+    first, last = F.col("span")[0], F.col("span")[1]
+    years = each_series.withColumn("span", span).withColumn(
+        "since", F.explode(F.sequence(first, last, F.lit(dt.timedelta(_DAYS_PER_TASK))))
+    )
+    further = F.least(F.datediff(last, "since"), F.lit(_DAYS_PER_TASK - 1))
+    dates = F.explode(F.sequence("since", F.date_add("since", further))).alias("date")
+    return period.select(spread_by(years, series, "since").select(series, dates))
 
 
 def _fill(calendar: DataFrame, counts: DataFrame) -> DataFrame:

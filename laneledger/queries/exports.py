@@ -97,9 +97,8 @@ def ingest_rejects(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Quarantine every feed's unreadable files and lines, and read the quarantine back."""
-    files, folder = DropFolder(
-        spark, drop_folder, rules=rules
-    ).list_exports(), OutputFolder.at(spark, output)
+    files = DropFolder(spark, drop_folder, rules=rules).list_exports()
+    folder = OutputFolder.at(spark, output)
 
     def quarantined(feed: Feed) -> DataFrame:
         saved = _quarantine(folder, feed, exports.read_feed(files, feed, rules).rejects, strict)
@@ -156,9 +155,8 @@ def ocr_report_job(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Report on the plate-read files; return the saved audit, or no rows if there are no files."""
-    audit = _run(
-        spark, drop_folder, output, strict, Feed.PLATE_READS, rules=rules
-    ).reports.get("ocr_audit")
+    saved = _run(spark, drop_folder, output, strict, Feed.PLATE_READS, rules=rules)
+    audit = saved.reports.get("ocr_audit")
     if audit is None:
         columns = "date date, direction string, reads bigint, pass_rate double"
         return spark.createDataFrame([], columns)

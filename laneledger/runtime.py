@@ -94,6 +94,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/laneledger/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder under the shared one, which is removed again when the block ends."""
+    folder = scratch_folder(spark, "working")
+    store, made = filesystem.hadoop_location(spark, folder)
+    store.mkdirs(made)
+    try:
+        yield folder
+    finally:
+        store.delete(made, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -126,9 +126,8 @@ class DropFolder:
         if not filesystem.exists(self.spark, self.path):
             raise FileNotFoundError(f"There is no folder {self.path}")
         store, folder = filesystem.arrow_location(self.spark, self.path)
-        tokens, unfinished = [
-            str(feed) for feed in self.feeds
-        ], tuple(self.rules.unfinished_prefixes)
+        tokens = [str(feed) for feed in self.feeds]
+        unfinished = tuple(self.rules.unfinished_prefixes)
         columns = to_arrow_schema(StructType.fromDDL(_LISTED))
 
         def list_folder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

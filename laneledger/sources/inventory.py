@@ -74,20 +74,17 @@ def copied_files(exports: Exports, deliveries: DataFrame | None = None) -> DataF
     """
 
     def of_feed(feed: Feed) -> DataFrame:
-        pieces = exports.pieces(
-            layout_of(feed, exports.folder.rules)
-        ).where(F.col("form") != DAMAGED)
+        layout = layout_of(feed, exports.folder.rules)
+        pieces = exports.pieces(layout).where(F.col("form") != DAMAGED)
         digest = F.concat_ws(":", "first_line", F.sha2("text", 256)).alias("piece")
         return pieces.select(F.lit(feed.value).alias("feed"), "source_file", digest)
 
-    arrivals = (
-        exports.files() if deliveries is None else deliveries
-    ).select("source_file", "received_at")
+    arrivals = exports.files() if deliveries is None else deliveries
     files = checkpoint(
         reduce(DataFrame.unionByName, map(of_feed, exports.folder.feeds))
         .groupBy("feed", "source_file")
         .agg(F.sha2(F.array_join(F.sort_array(F.collect_list("piece")), " "), 256).alias("digest"))
-        .join(arrivals, "source_file", "left")
+        .join(arrivals.select("source_file", "received_at"), "source_file", "left")
     )
     first = F.min_by("source_file", F.struct("received_at", "source_file")).alias("source_file")
     originals = files.groupBy("feed", "digest").agg(first)

@@ -134,6 +134,17 @@ def test_a_tag_outage_needs_traffic_without_tags_in_adjacent_hours(spark, tables
     ]
 
 
+def test_an_outage_over_several_new_years_is_one_alert(spark, tables):
+    before, after = dt.datetime(2021, 12, 31, 22), dt.datetime(2024, 1, 1, 1)
+    folder = tables(trip_details=[{"entry_time": before}, {"entry_time": after}])
+    found = alerts.zero_run_alerts(spark, folder, Rules(trip_hours=tuple(range(24))))
+    assert rows_of(found, "start_ts", "end_ts", "buckets") == [
+        (before.replace(hour=0), before.replace(hour=21), 22),
+        (before.replace(hour=23), at("00:00"), 2 * 365 * 24 + 2),
+        (at("02:00"), at("23:00"), 22),
+    ]
+
+
 def test_a_trip_code_is_blank_also_on_a_date_without_any_trip(spark, tables):
     folder = tables(trip_details=[{}, {"trip_def_id": 102}, {"entry_time": at("06:00", D3)}])
     assert rows_of(alerts.blank_trip_code_alerts(spark, folder), "series", "start_ts") == [

@@ -145,9 +145,8 @@ def test_a_months_records_keep_the_first_rows_that_decide_its_trips(spark, tmp_p
     }
     store = FeedStore(spark, str(tmp_path / "store"))
     store.load_new_files(write_files(tmp_path / "drop", texts), max_files=1)
-    february = StoredTables(
-        spark, str(tmp_path / "store")
-    ).records_for(dt.date(2024, 2, 1))[Feed.TRIPS]
+    tables = StoredTables(spark, str(tmp_path / "store"))
+    february = tables.records_for(dt.date(2024, 2, 1))[Feed.TRIPS]
     assert rows_of(trips.prepare_trips(february), "date") == [(dt.date(2024, 1, 31),)]
 
 

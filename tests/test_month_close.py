@@ -7,8 +7,10 @@ import datetime as dt
 import pytest
 
 from laneledger.operators.periods import Period
+from laneledger.plans.month_close import close_month
 from laneledger.queries import alerts, audits, feeds, sheets
 from laneledger.queries.feeds import DEFAULT_MONTH
+from laneledger.sinks.outputs import OutputFolder
 from laneledger.sources.tables import FeedTables
 from tests.builders import rows_of
 from tests.comparison import assert_matches_sql
@@ -89,6 +91,14 @@ def test_a_months_sheet_replaces_only_its_own_earlier_one(spark, awkward_dir, em
     assert rows_of(saved.where("month = '2024-03'"), "direction", "trips") == [("ALL", 0)]
 
 
+def test_closing_again_without_sheets_leaves_no_old_figure(spark, awkward_dir, empty_dir, tmp_path):
+    output = OutputFolder(spark, str(tmp_path))
+    for folder, sheet_format in [(awkward_dir, "csv"), (empty_dir, None)]:
+        records = FeedTables(spark, folder).records_for(FEBRUARY)
+        close_month(records, output, Period(FEBRUARY), sheet_format=sheet_format)
+        assert any(tmp_path.glob("2024-02/sheet*/**/part-*")) == bool(sheet_format)
+
+
 def test_a_months_rows_are_saved_with_all_their_columns(spark, awkward_dir, tmp_path):
     listed = feeds.filter_report_month(spark, awkward_dir, FEBRUARY, str(tmp_path))
     assert set(rows_of(listed, "date")) == {(dt.date(2024, 2, 29),)}
