@@ -2,6 +2,10 @@
 
 Each stage takes all that the one before kept, and its result is stored before the next one starts,
 so a lost executor costs part of one stage at most. All but the last return the documents' columns.
+
+In every stage, a row without an id is left out, a null text counts as empty, a long one is treated
+whole, and an empty table gives an empty one. Rows that share an id stay or go together. Columns
+other than `text` and `n_chars` pass through, whatever their names and nulls.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from laneledger.llm.packing import pack_documents
 from laneledger.llm.pii import mask_personal_data
 from laneledger.llm.quality import drop_low_quality
 from laneledger.llm.queries import read_table
-from laneledger.runtime import scratch_folder, working_table
+from laneledger.runtime import scratch_folder, working_folder, working_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,11 +57,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` table of the folder `sf_dir`."""
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
-    for name, stage in STAGES:
-        docs = working_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
-    return docs
+    """Apply all stages to the `documents` table of `sf_dir`. Only the last one's table is kept."""
+    docs = read_table(spark, sf_dir, "documents")
+    *cleaning, (_, finish) = STAGES
+    with working_folder(spark) as folder:
+        for name, stage in cleaning:
+            docs = working_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        return working_table(finish(spark, docs, sf_dir), scratch_folder(spark, "sequences"))
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
