@@ -46,10 +46,15 @@ class Encoded(NamedTuple):
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer_path: str | None = None, leaf_size: int = LEAF_SIZE
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    leaf_size: int = LEAF_SIZE,
+    round_trip: bool = False,
 ) -> DataFrame:
     """`doc_id` and the `ids` that the tokenizer gives the whole text, adding no special tokens.
 
+    `round_trip` adds what `decode_documents` would, while the ids are still at hand.
+
     A text of up to `leaf_size` bytes is a single leaf and isn't shuffled. A null or empty text has
     no ids. Rows that repeat or share an id each get a result. Rows without an id and all other
     columns are left out.
@@ -71,14 +76,18 @@ def encode_documents(
         for lot in in_lots(batches, "text"):
             yield lot.append_column("ids", vocabulary().encode(lot["text"]))
 
+    def finished(lot: pa.RecordBatch) -> pa.RecordBatch:
+        return lot.append_column("decoded", vocabulary().decode(lot["ids"])) if round_trip else lot
+
     def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (lot.drop_columns("text") for lot in encode_leaves(batches))
+        return (finished(lot.drop_columns("text")) for lot in encode_leaves(batches))
 
     def join_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reach = max([FIRST_WINDOW, *(2 * len(token) for token in vocabulary().added_tokens)])
         for lot in in_whole_groups(batches, ["doc_id", "text_key"], "text"):
-            yield _join_documents(lot, vocabulary().encode_one, reach)
+            yield finished(_join_documents(lot, vocabulary().encode_one, reach))
 
+    schema = f"{ENCODED}, decoded string" if round_trip else ENCODED
     texts, is_long = texts_of(docs), F.octet_length("text") > leaf_size
     long_ones = (
         texts.where(is_long)
@@ -88,9 +97,9 @@ def encode_documents(
         .mapInArrow(encode_leaves, f"{LEAVES}, ids array<int>")
         .repartition("doc_id", "text_key")
         .sortWithinPartitions("doc_id", "text_key", "leaf")
-        .mapInArrow(join_leaves, ENCODED)
+        .mapInArrow(join_leaves, schema)
     )
-    return texts.where(~is_long).mapInArrow(encode_whole, ENCODED).unionByName(long_ones)
+    return texts.where(~is_long).mapInArrow(encode_whole, schema).unionByName(long_ones)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:

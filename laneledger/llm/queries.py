@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from laneledger import filesystem
 from laneledger.llm import packing
-from laneledger.llm.bpe import decode_documents, encode_documents
+from laneledger.llm.bpe import encode_documents
 from laneledger.llm.jaccard import near_duplicate_groups
 from laneledger.llm.license_rules import BASE_RULES
 from laneledger.llm.licenses import scan_licenses
@@ -102,7 +102,7 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
-    decoded = decode_documents(encode_documents(read_table(spark, folder, "documents")))
+    decoded = encode_documents(read_table(spark, folder, "documents"), round_trip=True)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

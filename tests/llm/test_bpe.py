@@ -55,12 +55,12 @@ def test_joined_halves_encode_as_the_whole(vocabulary, left, right):
 def test_documents_encode_and_decode_as_the_tokenizer_does(spark, sample_dir, path, leaf_size):
     unsplit = prose(1, 8000).replace(" ", "").replace(".", "").replace(",", "")
     texts = [*sample_texts(sample_dir)[:150], *ODD_TEXTS, unsplit, "ab" * 3001, " " * 999 + "x"]
-    encoded = encode_documents(corpus(spark, texts), path, leaf_size)
+    encoded = encode_documents(corpus(spark, texts), path, leaf_size, round_trip=True)
     tokenizer = Tokenizer.from_file(path)
     ids = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
-    assert by_id(decode_documents(encoded, path), "ids", "decoded") == [
-        (own, tokenizer.decode(own, skip_special_tokens=False)) for own in ids
-    ]
+    expected = [(own, tokenizer.decode(own, skip_special_tokens=False)) for own in ids]
+    assert by_id(encoded, "ids", "decoded") == expected
+    assert by_id(decode_documents(encoded, path), "ids", "decoded") == expected
 
 
 def test_rows_that_share_an_id_are_each_encoded(spark, vocabulary, path):
