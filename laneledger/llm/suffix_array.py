@@ -51,9 +51,8 @@ def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
         room = size - np.maximum(here, there)
         match_ends[starts] = here + np.minimum(equal_bytes, room)
         going = (difference == 0) & (equal_bytes < room)
-        starts, here, there = starts[going], (here + equal_bytes)[going], (
-            there + equal_bytes
-        )[going]
+        here, there = here + equal_bytes, there + equal_bytes
+        starts, here, there = starts[going], here[going], there[going]
     return np.maximum.accumulate(match_ends) - np.arange(size)
 
 

@@ -54,10 +54,9 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lot in in_lots(batches, "text"):
-            words = split_words(lot["text"])
-            found = _word_kinds(words) | _repetition(words) | _marks(
-                lot["text"]
-            ) | _lines(lot["text"])
+            texts = lot["text"]
+            words = split_words(texts)
+            found = _word_kinds(words) | _repetition(words) | _marks(texts) | _lines(texts)
             yield pa.record_batch(
                 {"doc_id": lot["doc_id"]} | {name: found[name] for name in MEASURES}
             )
