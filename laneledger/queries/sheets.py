@@ -163,12 +163,15 @@ UNION ALL {_cells("ocr_audit", plate_reads.OCR_AUDIT_SQL, "NULL", "direction", "
 
 
 def publish_sheets(
-    spark: SparkSession, data_dir: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    month: dt.date | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Save the eleven reports as cross-tables, and measure each as it was saved."""
-    reports = all_reports(
-        ReportPlan(rules).summarize_all(inputs.feed_records(spark, data_dir, rules))
-    )
+    """Save the eleven reports of all dates or a `month` as cross-tables, and measure them."""
+    plan = ReportPlan(rules, Period(month))
+    reports = all_reports(plan.summarize_all(inputs.feed_records(spark, data_dir, rules)))
     saved = save_sheets(OutputFolder.at(spark, output), reports, rules)
 
     def measure(name: str) -> DataFrame:
