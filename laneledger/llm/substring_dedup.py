@@ -74,9 +74,13 @@ def remove_repeated_substrings(
     blocks = Blocks.of(texts_of(docs), block_bytes)
     search = _Search(min_bytes, crowd_limit, blocks.count)
 
-    anchors = answer(blocks.map(search.ask_anchors, QUESTIONS)).withColumn("on", F.lit("anchors"))
-    crowds = answer(blocks.map_with(anchors.drop("owners"), search.ask_crowds, QUESTIONS))
-    answers = anchors.unionByName(crowds.withColumn("on", F.lit("crowds")))
+    def counted(questions: DataFrame, topic: str) -> DataFrame:
+        # Dealt to the blocks here, the answers are worked out once for all the passes below.
+        return answer(questions).withColumn("on", F.lit(topic)).repartition("block")
+
+    anchors = counted(blocks.map(search.ask_anchors, QUESTIONS), "anchors")
+    crowds = counted(blocks.map_with(anchors, search.ask_crowds, QUESTIONS), "crowds")
+    answers = anchors.unionByName(crowds)
     originals = (
         blocks.map_with(answers, search.cut_passages, PASSAGES)
         .groupBy("owner", "passage")
@@ -87,7 +91,7 @@ def remove_repeated_substrings(
         .mapInArrow(search.find_originals, ORIGINALS)
         .withColumn("on", F.lit("originals"))
     )
-    verdicts = answers.drop("owners").unionByName(originals, allowMissingColumns=True)
+    verdicts = answers.unionByName(originals, allowMissingColumns=True)
     return blocks.map_with(verdicts, search.remove_repeats, RESULT)
 
 
