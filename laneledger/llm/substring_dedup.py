@@ -134,17 +134,11 @@ class _Search:
         """The runs of windows that no earlier document holds, by one suffix array per shard."""
         for shard in in_whole_groups(batches, ["owner"], "passage", SHARD_BYTES):
             data, offsets = bytes_of(shard["passage"])
-            whole = _covered(offsets[:-1], offsets[1:] - self.width + 1, len(data))
-            _, seniority = np.unique(shard["doc_id"].to_numpy(), return_inverse=True)
-            seniority = np.where(whole, np.repeat(seniority, np.diff(offsets)), len(shard))
+            original = _covered(offsets[:-1], offsets[1:] - self.width + 1, len(data))
+            contested = _has_rivals(shard["owner"].to_numpy(), shard["doc_id"].to_numpy())
+            original[contested.repeat(np.diff(offsets))] = self._originals(shard.filter(contested))
 
-            order = suffix_array(data)
-            groups = np.flatnonzero((permuted_common_prefixes(data, order) < self.width)[order])
-            earliest = np.minimum.reduceat(seniority[order], groups)
-            original = np.empty(len(data), bool)
-            original[order] = seniority[order] == earliest.repeat(np.diff(groups, append=len(data)))
-
-            starts, ends = _runs_within(original & whole, offsets)
+            starts, ends = _runs_within(original, offsets)
             holders = _holders(offsets, starts)
             places = shard["starts"].take(holders)
             copies = lengths_of(places)
@@ -178,6 +172,21 @@ class _Search:
             }
         )
 
+    def _originals(self, shard: pa.RecordBatch) -> np.ndarray:
+        """Whether a window starts at each byte of the passages that no earlier document holds."""
+        data, offsets = bytes_of(shard["passage"])
+        whole = _covered(offsets[:-1], offsets[1:] - self.width + 1, len(data))
+        _, seniority = np.unique(shard["doc_id"].to_numpy(), return_inverse=True)
+        seniority = np.where(whole, seniority.astype(np.int32).repeat(np.diff(offsets)), len(shard))
+
+        order = suffix_array(data).astype(np.intp)
+        groups = np.flatnonzero((permuted_common_prefixes(data, order) < self.width)[order])
+        seniority = seniority[order]
+        earliest = np.minimum.reduceat(seniority, groups)
+        original = np.empty(len(data), bool)
+        original[order] = seniority == earliest.repeat(np.diff(groups, append=len(data)))
+        return original & whole
+
     def _anchor_runs(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """The start, length and anchor of each run of a document's windows with one anchor."""
         span = max(1, 2 * self.width // 3 - 1)
@@ -227,6 +236,13 @@ class _Search:
         return starts[order], lengths[order], owners[order]
 
 
+def _has_rivals(owners: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """Whether each passage's owner has passages of several documents, and so any to compare."""
+    runs = run_offsets(owners)
+    mixed = np.minimum.reduceat(doc_ids, runs[:-1]) < np.maximum.reduceat(doc_ids, runs[:-1])
+    return mixed.repeat(np.diff(runs))
+
+
 def _hash_strings(words_at: Callable[[int], np.ndarray], length: int) -> np.ndarray:
     """Hashes of strings of one `length`, given their eight bytes from any offset."""
     hashes = np.zeros_like(words_at(0))
