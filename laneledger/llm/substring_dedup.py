@@ -46,6 +46,8 @@ from laneledger.llm.suffix_array import permuted_common_prefixes, suffix_array
 # An owner stands for this many bytes of text. With the crowd limit, that bounds what it receives.
 OWNED_BYTES = 1024
 CROWD_LIMIT = 256
+# Crowded text comes in countless overlapping cuts, so it is owned in smaller stretches.
+OWNED_CROWDED_BYTES = 96
 # Windows are hashed in stretches that fit the processor's cache.
 STRETCH_BYTES = 1 << 14
 SHARD_BYTES = 1 << 20
@@ -113,7 +115,8 @@ class _Search:
         crowded = read_answers(mail, anchors).totals > self.crowd_limit
         windows = ranges(starts[crowded], lengths[crowded])
         hashes = self._window_hashes(data, windows)
-        return ask(block, self.buckets, hashes, windows // OWNED_BYTES, np.ones(len(windows), bool))
+        places = windows // OWNED_CROWDED_BYTES
+        return ask(block, self.buckets, hashes, places, np.ones(len(windows), bool))
 
     def cut_passages(self, block: int, documents: pa.Table, mail: pa.Table) -> pa.Table:
         data, offsets = bytes_of(documents["text"])
