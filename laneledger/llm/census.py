@@ -28,6 +28,7 @@ ROW_BYTES = 100
 MAX_TOTAL = np.iinfo(np.uint16).max
 
 QUESTIONS = "block long, bucket long, fingerprints binary, weights binary, places binary"
+HOLDER_QUESTIONS = "block long, bucket long, fingerprints binary, lowest binary, highest binary"
 ANSWERS = "block long, bucket long, asked long, shared binary, totals binary, owners binary"
 
 
@@ -83,18 +84,24 @@ def ask(
     """A block's `QUESTIONS` on evenly spread `fingerprints`, found at numbered `places` in it."""
     order = np.argsort(fingerprints)
     firsts = run_offsets(fingerprints[order])[:-1]
-    distinct = fingerprints[order[firsts]]
-    bucket = (((distinct >> 32) * buckets) >> 32).astype(np.int64)
-    cuts = run_offsets(bucket)
-    first_places = np.minimum.reduceat(places[order], firsts)
-    return pa.table(
-        {
-            "block": np.full(len(cuts) - 1, block),
-            "bucket": bucket[cuts[:-1]],
-            "fingerprints": binary_array(distinct.astype(np.uint32), cuts),
-            "weights": binary_array(_saturated_sums(weights[order], firsts), cuts),
-            "places": binary_array(first_places.astype(np.uint16), cuts),
-        }
+    return _addressed(
+        block,
+        buckets,
+        fingerprints[order[firsts]],
+        weights=_saturated_sums(weights[order], firsts),
+        places=np.minimum.reduceat(places[order], firsts).astype(np.uint16),
+    )
+
+
+def ask_holders(
+    block: int, buckets: int, fingerprints: np.ndarray, holders: np.ndarray
+) -> pa.Table:
+    """A block's `HOLDER_QUESTIONS`, whose totals come to 2 if different holders have it, else 1."""
+    order = np.lexsort((holders, fingerprints))
+    runs = run_offsets(fingerprints[order])
+    firsts, lasts = order[runs[:-1]], order[runs[1:] - 1]
+    return _addressed(
+        block, buckets, fingerprints[firsts], lowest=holders[firsts], highest=holders[lasts]
     )
 
 
@@ -104,14 +111,13 @@ def answer(questions: DataFrame) -> DataFrame:
 
 
 def read_answers(answers: pa.Table, fingerprints: np.ndarray) -> Tally:
-    """The tally of the `fingerprints` that a block asked about; owners are 0 if left out."""
+    """The tally of the `fingerprints` that a block asked about."""
     answers = answers.sort_by("bucket")
     bits, starts = bytes_of(answers["shared"])
     shared = np.unpackbits(bits)[ranges(8 * starts[:-1], answers["asked"].to_numpy())].view(bool)
     totals, owners = np.ones(len(shared), np.uint16), np.zeros(len(shared), np.uint32)
     totals[shared] = bytes_of(answers["totals"])[0].view(np.uint16)
-    if "owners" in answers.column_names:
-        owners[shared] = bytes_of(answers["owners"])[0].view(np.uint32)
+    owners[shared] = bytes_of(answers["owners"])[0].view(np.uint32)
     distinct, entries = np.unique(fingerprints, return_inverse=True)
     if len(distinct) != len(shared):
         raise RuntimeError("The documents changed between two passes over them")
@@ -122,6 +128,14 @@ def _in_order(documents: pa.Table) -> pa.Table:
     return documents.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
+def _addressed(block: int, buckets: int, distinct: np.ndarray, **details: np.ndarray) -> pa.Table:
+    bucket = (((distinct >> 32) * buckets) >> 32).astype(np.int64)
+    cuts = run_offsets(bucket)
+    columns = {"fingerprints": distinct.astype(np.uint32), **details}
+    packed = {name: binary_array(values, cuts) for name, values in columns.items()}
+    return pa.table({"block": np.full(len(cuts) - 1, block), "bucket": bucket[cuts[:-1]], **packed})
+
+
 def _saturated_sums(weights: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     sums = np.add.reduceat(weights, firsts, dtype=np.int64)
     return np.minimum(sums, MAX_TOTAL).astype(np.uint16)
@@ -130,15 +144,27 @@ def _saturated_sums(weights: np.ndarray, firsts: np.ndarray) -> np.ndarray:
 def _answer_bucket(questions: pa.Table) -> pa.Table:
     packed, starts = bytes_of(questions["fingerprints"])
     fingerprints, starts = packed.view(np.uint32), starts // 4
-    weights, places = (bytes_of(questions[c])[0].view(np.uint16) for c in ("weights", "places"))
-    asked = np.diff(starts)
-    places = np.repeat(questions["block"].to_numpy() << 16, asked) | places
-
-    order = np.argsort(fingerprints)
+    asked, order = np.diff(starts), np.argsort(fingerprints)
     runs = run_offsets(fingerprints[order])
-    totals, owners = np.empty(len(order), np.uint16), np.empty(len(order), np.int64)
-    totals[order] = np.repeat(_saturated_sums(weights[order], runs[:-1]), np.diff(runs))
-    owners[order] = np.repeat(np.minimum.reduceat(places[order], runs[:-1]), np.diff(runs))
+
+    def unpacked(name: str, dtype: type) -> np.ndarray:
+        return bytes_of(questions[name])[0].view(dtype)
+
+    def combined(values: np.ndarray, combine: Callable) -> np.ndarray:
+        results = np.empty_like(values)
+        results[order] = np.repeat(combine(values[order], runs[:-1]), np.diff(runs))
+        return results
+
+    if "weights" in questions.column_names:
+        places = np.repeat(
+            questions["block"].to_numpy() << 16, asked
+        ) | unpacked("places", np.uint16)
+        owners = combined(places, np.minimum.reduceat)
+        totals = combined(unpacked("weights", np.uint16), _saturated_sums)
+    else:
+        owners = combined(unpacked("lowest", np.int64), np.minimum.reduceat)
+        highest = combined(unpacked("highest", np.int64), np.maximum.reduceat)
+        totals = (owners < highest) + np.uint16(1)
 
     shared = totals > 1
     bitmap_cuts, cuts = offsets_of((asked + 7) // 8), offsets_of(shared)[starts]

@@ -7,8 +7,9 @@
 3. Cells are checked exactly, in *tiles* of bounded size. A tile returns a spanning forest of its
    links, never the pairs. A crowded cell is first dealt into tiles that share just one document,
    which connects a group of near copies at linear cost.
-4. Members of a crowded cell that this leaves outside its largest component are then checked against
-   all the others, again in tiles, so no link between components is lost.
+4. Where a crowded cell still spans components, the links that remain possible are checked in tiles
+   too, so none is lost. If they are many, a second census first finds how much each member shares
+   with other components, which rules out such links as those between pages of one template.
 """
 
 from __future__ import annotations
@@ -23,9 +24,25 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from laneledger.llm.arrays import in_lots, in_whole_groups, list_array, run_numbers, run_offsets
-from laneledger.llm.census import QUESTIONS, Blocks, answer, ask, read_answers
+from pyspark.sql.types import StructType
+
+from laneledger.llm.arrays import (
+    in_lots,
+    in_whole_groups,
+    list_array,
+    run_numbers,
+    run_offsets,
+    run_sums,
+)
+from laneledger.llm.census import (
+    HOLDER_QUESTIONS,
+    QUESTIONS,
+    Blocks,
+    answer,
+    ask,
+    ask_holders,
+    read_answers,
+)
 from laneledger.llm.corpus import texts_of, without_documents
 from laneledger.llm.partenum import PARTS, Signed, rarest_shared, sign
 from laneledger.llm.words import shingle_sets
@@ -35,6 +52,8 @@ from laneledger.runtime import broadcast_if_small, checkpoint
 # A tile holds one or two lots, each of about this many documents or shingles at most.
 LOT_DOCUMENTS = 200
 LOT_SHINGLES = 500_000
+# With up to this many lots outside every core, checking them costs less than a second census.
+MAX_LOTS_UNSIFTED = 8
 SHINGLES_PER_PRODUCT = 8192
 
 PROFILES = "doc_id long, n_shingles long, digest binary, cells array<long>, text string"
@@ -68,14 +87,14 @@ def near_duplicate_groups(
 
     members = distinct.select(F.explode("cells").alias("cell"), "doc_id", "n_shingles", "text")
     sizes = members.groupBy("cell").agg(
-        F.ceil(F.sum(_load(lot_documents))).alias("lots"), F.min("doc_id").alias("pivot")
+        _lots(F.sum(_load(lot_documents))).alias("lots"), F.min("doc_id").alias("pivot")
     )
     members = members.join(broadcast_if_small(sizes.where("lots > 1")), "cell", "left")
     links = join.links_in(_tiles_around_pivots(members))
     roots = component_roots(links.union(copies.select("doc_id", "lower")))
 
     crowds = _with_components(members.where("lots > 1"), roots)
-    missed = checkpoint(join.links_in(_tiles_between_components(crowds, lot_documents)))
+    missed = checkpoint(join.links_in(_tiles_between_components(crowds, join, lot_documents)))
     grouped = _with_components(profiles.select("doc_id", "n_shingles"), roots)
     if not missed.isEmpty():
         merged = broadcast_if_small(component_roots(missed))
@@ -90,9 +109,13 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
 
 
 def _load(lot_documents: int) -> Column:
-    """The share of a lot that a document takes."""
-    by_size = F.least(F.col("n_shingles") / LOT_SHINGLES, F.lit(1.0))
-    return F.greatest(by_size, F.lit(1 / lot_documents))
+    """The shingles that a document counts for in a lot."""
+    least, most = F.lit(LOT_SHINGLES // lot_documents), F.lit(LOT_SHINGLES)
+    return F.greatest(least, F.least("n_shingles", most))
+
+
+def _lots(load: Column) -> Column:
+    return F.ceil(load / LOT_SHINGLES)
 
 
 def _lot_among(lots: Column) -> Column:
@@ -118,21 +141,69 @@ def _tiles_around_pivots(members: DataFrame) -> DataFrame:
     return members.select("cell", F.explode(tiles).alias("tile"), node, "text")
 
 
-def _tiles_between_components(crowds: DataFrame, lot_documents: int) -> DataFrame:
-    """Tiles that pair each lot from outside a cell's largest component with every other lot."""
-    loads = crowds.groupBy("cell", "node").agg(F.sum(_load(lot_documents)).alias("load"))
-    cells = loads.groupBy("cell").agg(
-        F.count("*").alias("components"),
-        F.max_by("node", "load").alias("largest"),
-        F.ceil(F.max("load")).alias("inner"),
-        F.ceil(F.sum("load") - F.max("load")).alias("outer"),
-    )
-    inner, outer, inside = F.col("inner"), F.col("outer"), F.col("node") == F.col("largest")
+def _tiles_between_components(crowds: DataFrame, join: _Join, lot_documents: int) -> DataFrame:
+    """Tiles that pair each lot from outside a cell's core with every other lot."""
+    crowds = crowds.withColumn("aloof", F.lit(False))
+    cells = _cores(crowds, lot_documents)
+    inner, outer = F.col("inner"), F.col("outer")
+    if cells.agg(F.count_if(outer > MAX_LOTS_UNSIFTED)).first()[0]:
+        crowds = _linkable(crowds.join(cells, "cell", "left_semi"), join.threshold, join.width)
+        cells = _cores(crowds, lot_documents)
+
+    inside = F.coalesce(F.col("node") == F.col("largest"), "aloof")
     lot = F.when(inside, outer + _lot_among(inner)).otherwise(_lot_among(outer))
     others = _first(F.when(inside, outer).otherwise(outer + inner))
     tiles = F.transform(others, lambda other: F.greatest(lot, other) * outer + F.least(lot, other))
-    undecided = crowds.join(broadcast_if_small(cells.where("components > 1")), "cell")
-    return undecided.select("cell", F.explode(tiles).alias("tile"), "node", "text")
+    return crowds.join(cells, "cell").select("cell", F.explode(tiles).alias("tile"), "node", "text")
+
+
+def _cores(crowds: DataFrame, lot_documents: int) -> DataFrame:
+    """The cells that have members outside their core, with the `inner` and `outer` lots of both.
+
+    A core needs no checks within itself. It is the cell's `largest` component or, if they are more,
+    its `aloof` members.
+    """
+    load = _load(lot_documents)
+    loads = crowds.groupBy("cell", "node").agg(
+        F.sum(load).alias("load"), F.sum(load * F.col("aloof").cast("int")).alias("aloof")
+    )
+    core = F.greatest(F.max("load"), F.sum("aloof"))
+    cells = loads.groupBy("cell").agg(
+        F.when(F.max("load") == core, F.max_by("node", "load")).alias("largest"),
+        _lots(core).alias("inner"),
+        _lots(F.sum("load") - core).alias("outer"),
+    )
+    return broadcast_if_small(cells.where(F.col("outer") > 0))
+
+
+def _linkable(crowds: DataFrame, threshold: Fraction, width: int) -> DataFrame:
+    """The members that share enough shingles with other components to be linked to one.
+
+    Those that are `aloof` share too few for that if the other one is aloof as well.
+    """
+    texts = crowds.groupBy("doc_id", "node", "text").agg(F.collect_list("cell").alias("cells"))
+    blocks = Blocks.of(checkpoint(texts))
+    buckets = blocks.count
+
+    def ask_shingles(block: int, documents: pa.Table) -> pa.Table:
+        shingles, offsets = shingle_sets(documents["text"].combine_chunks(), width)
+        holders = np.repeat(documents["node"].to_numpy(), np.diff(offsets))
+        return ask_holders(block, buckets, shingles, holders)
+
+    def count_shared(block: int, documents: pa.Table, answers: pa.Table) -> pa.Table:
+        shingles, offsets = shingle_sets(documents["text"].combine_chunks(), width)
+        shared = run_sums(read_answers(answers, shingles).totals > 1, offsets)
+        sizes, (part, whole) = np.diff(offsets), threshold.as_integer_ratio()
+        return (
+            documents.append_column("n_shingles", pa.array(sizes))
+            .append_column("aloof", pa.array(shared * (part + whole) < 2 * part * sizes))
+            .filter(shared * whole >= sizes * part)
+        )
+
+    schema = StructType([*blocks.rows.schema]).add("n_shingles", "long").add("aloof", "boolean")
+    sharing = answer(blocks.map(ask_shingles, HOLDER_QUESTIONS))
+    members = checkpoint(blocks.map_with(sharing, count_shared, schema))
+    return members.withColumn("cell", F.explode("cells"))
 
 
 @dataclass(frozen=True)

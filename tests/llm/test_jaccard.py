@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from laneledger.llm import jaccard
 from laneledger.llm.arrays import offsets_of
 from laneledger.llm.jaccard import drop_near_duplicates, near_duplicate_groups
 from laneledger.llm.partenum import PARTS, rarest_shared, sign
@@ -76,6 +77,22 @@ def test_crowds_chains_and_odd_texts(spark, percent, lot_documents):
     assert by_id(groups, "n_shingles", "component_id") == groups_by_brute_force(texts, percent)
 
 
+def test_pages_of_one_template_and_rival_crowds_are_not_compared_pair_by_pair(spark, monkeypatch):
+    pages = [f"{prose(1, 90)} {prose(n, 13)}" for n in range(100, 400)]
+    rivals = [f"{prose(2, 90)} {prose(3 + n % 2, 13)} {n}" for n in range(300)]
+    tile_rows = []
+
+    def counted(*arguments):
+        tile_rows.append((tiles := make_tiles(*arguments)).count())
+        return tiles
+
+    make_tiles = jaccard._tiles_between_components
+    monkeypatch.setattr(jaccard, "_tiles_between_components", counted)
+    groups = near_duplicate_groups(corpus(spark, pages + rivals), lot_documents=10)
+    assert by_id(groups, "n_shingles", "component_id") == groups_by_brute_force(pages + rivals)
+    assert tile_rows[0] < len(pages + rivals)
+
+
 def test_rows_that_share_an_id_pool_their_links(spark):
     rows = [(-3, prose(1, 30)), (5, prose(1, 30)), (5, prose(2, 30)), (9, prose(2, 31))]
     docs = rows_frame(spark, [*rows, (10, None), (10, None)])
