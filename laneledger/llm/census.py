@@ -27,14 +27,14 @@ BLOCK_BYTES = 6 << 20
 ROW_BYTES = 100
 MAX_TOTAL = np.iinfo(np.uint16).max
 
-QUESTIONS = "block long, bucket long, fingerprints binary, weights binary, places binary"
-HOLDER_QUESTIONS = "block long, bucket long, fingerprints binary, lowest binary, highest binary"
-ANSWERS = "block long, bucket long, asked long, shared binary, totals binary, owners binary"
+QUESTIONS = "block int, bucket int, fingerprints binary, weights binary, places binary"
+HOLDER_QUESTIONS = "block int, bucket int, fingerprints binary, lowest binary, highest binary"
+ANSWERS = "block int, bucket int, asked long, shared binary, totals binary, owners binary"
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents dealt by id into `count` blocks. Passes within one query share one shuffle."""
+    """Documents dealt by id into `count` blocks, one per task. All passes share that shuffle."""
 
     rows: DataFrame
     count: int
@@ -45,7 +45,8 @@ class Blocks:
         (size,) = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()
         cores = texts.sparkSession.sparkContext.defaultParallelism
         count = max((size or 0) // block_bytes + 1, 2 * cores)
-        return cls(texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count))), count)
+        block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
+        return cls(texts.withColumn("block", block).repartitionById(count, "block"), count)
 
     def map(self, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows of `work(block, documents)`. A block's documents come sorted by id."""
@@ -63,9 +64,18 @@ class Blocks:
         def on_block_with_mail(key, documents, received):
             return work(key[0].as_py(), _in_order(documents), received)
 
-        together = self.rows.groupBy("block").cogroup(mail.groupBy("block"))
+        together = self.rows.groupBy("block").cogroup(self._deliver(mail).groupBy("block"))
         return together.applyInArrow(on_block_with_mail, schema)
 
+    def answer(self, questions: DataFrame, topic: str = "") -> DataFrame:
+        """The `ANSWERS` to all blocks' questions, as mail `on` a topic that any pass can reuse."""
+        buckets = questions.repartitionById(self.count, "bucket").groupBy("bucket")
+        answers = buckets.applyInArrow(lambda asked: _answer_bucket(asked), ANSWERS)
+        return self._deliver(answers.withColumn("on", F.lit(topic)))
+
+    def _deliver(self, mail: DataFrame) -> DataFrame:
+        return mail.repartitionById(self.count, "block")
+
 
 class Tally(NamedTuple):
     """Per fingerprint, its weight in the whole corpus and, if that is over 1, its owner.
@@ -105,19 +115,15 @@ def ask_holders(
     )
 
 
-def answer(questions: DataFrame) -> DataFrame:
-    """The `ANSWERS` to all blocks' questions."""
-    return questions.groupBy("bucket").applyInArrow(lambda asked: _answer_bucket(asked), ANSWERS)
-
-
 def read_answers(answers: pa.Table, fingerprints: np.ndarray) -> Tally:
-    """The tally of the `fingerprints` that a block asked about."""
+    """The tally of the `fingerprints` that a block asked about; owners are 0 if left out."""
     answers = answers.sort_by("bucket")
     bits, starts = bytes_of(answers["shared"])
     shared = np.unpackbits(bits)[ranges(8 * starts[:-1], answers["asked"].to_numpy())].view(bool)
     totals, owners = np.ones(len(shared), np.uint16), np.zeros(len(shared), np.uint32)
     totals[shared] = bytes_of(answers["totals"])[0].view(np.uint16)
-    owners[shared] = bytes_of(answers["owners"])[0].view(np.uint32)
+    if "owners" in answers.column_names:
+        owners[shared] = bytes_of(answers["owners"])[0].view(np.uint32)
     distinct, entries = np.unique(fingerprints, return_inverse=True)
     if len(distinct) != len(shared):
         raise RuntimeError("The documents changed between two passes over them")
@@ -129,11 +135,13 @@ def _in_order(documents: pa.Table) -> pa.Table:
 
 
 def _addressed(block: int, buckets: int, distinct: np.ndarray, **details: np.ndarray) -> pa.Table:
-    bucket = (((distinct >> 32) * buckets) >> 32).astype(np.int64)
+    bucket = (((distinct >> 32) * buckets) >> 32).astype(np.int32)
     cuts = run_offsets(bucket)
     columns = {"fingerprints": distinct.astype(np.uint32), **details}
     packed = {name: binary_array(values, cuts) for name, values in columns.items()}
-    return pa.table({"block": np.full(len(cuts) - 1, block), "bucket": bucket[cuts[:-1]], **packed})
+    return pa.table(
+        {"block": np.full(len(cuts) - 1, block, np.int32), "bucket": bucket[cuts[:-1]], **packed}
+    )
 
 
 def _saturated_sums(weights: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -156,10 +164,8 @@ def _answer_bucket(questions: pa.Table) -> pa.Table:
         return results
 
     if "weights" in questions.column_names:
-        places = np.repeat(
-            questions["block"].to_numpy() << 16, asked
-        ) | unpacked("places", np.uint16)
-        owners = combined(places, np.minimum.reduceat)
+        blocks = np.repeat(questions["block"].to_numpy().astype(np.int64), asked)
+        owners = combined(blocks << 16 | unpacked("places", np.uint16), np.minimum.reduceat)
         totals = combined(unpacked("weights", np.uint16), _saturated_sums)
     else:
         owners = combined(unpacked("lowest", np.int64), np.minimum.reduceat)

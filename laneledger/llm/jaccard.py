@@ -38,7 +38,6 @@ from laneledger.llm.census import (
     HOLDER_QUESTIONS,
     QUESTIONS,
     Blocks,
-    answer,
     ask,
     ask_holders,
     read_answers,
@@ -76,7 +75,7 @@ def near_duplicate_groups(
         raise ValueError("threshold must be above 0 and at most 1, and width at least 1")
     blocks = Blocks.of(texts_of(docs))
     join = _Join(Fraction(threshold).limit_denominator(10_000), width, blocks.count)
-    counts = answer(blocks.map(join.ask_signatures, QUESTIONS))
+    counts = blocks.answer(blocks.map(join.ask_signatures, QUESTIONS))
     profiles = checkpoint(blocks.map_with(counts, join.choose_cells, PROFILES))
 
     candidates = profiles.where(F.col("digest").isNotNull())
@@ -201,7 +200,7 @@ def _linkable(crowds: DataFrame, threshold: Fraction, width: int) -> DataFrame:
         )
 
     schema = StructType([*blocks.rows.schema]).add("n_shingles", "long").add("aloof", "boolean")
-    sharing = answer(blocks.map(ask_shingles, HOLDER_QUESTIONS))
+    sharing = blocks.answer(blocks.map(ask_shingles, HOLDER_QUESTIONS))
     members = checkpoint(blocks.map_with(sharing, count_shared, schema))
     return members.withColumn("cell", F.explode("cells"))
 

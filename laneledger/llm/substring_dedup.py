@@ -39,7 +39,7 @@ from laneledger.llm.arrays import (
     run_offsets,
     true_runs,
 )
-from laneledger.llm.census import BLOCK_BYTES, QUESTIONS, Blocks, answer, ask, read_answers
+from laneledger.llm.census import BLOCK_BYTES, QUESTIONS, Blocks, ask, read_answers
 from laneledger.llm.corpus import texts_of
 from laneledger.llm.suffix_array import permuted_common_prefixes, suffix_array
 
@@ -52,8 +52,8 @@ OWNED_CROWDED_BYTES = 96
 STRETCH_BYTES = 1 << 14
 SHARD_BYTES = 1 << 20
 
-PASSAGES = "owner long, passage binary, doc_id long, block long, starts array<long>"
-ORIGINALS = "block long, start long, end long"
+PASSAGES = "owner long, passage binary, doc_id long, block int, starts array<long>"
+ORIGINALS = "block int, start long, end long"
 RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
@@ -76,12 +76,8 @@ def remove_repeated_substrings(
     blocks = Blocks.of(texts_of(docs), block_bytes)
     search = _Search(min_bytes, crowd_limit, blocks.count)
 
-    def counted(questions: DataFrame, topic: str) -> DataFrame:
-        # Dealt to the blocks here, the answers are worked out once for all the passes below.
-        return answer(questions).withColumn("on", F.lit(topic)).repartition("block")
-
-    anchors = counted(blocks.map(search.ask_anchors, QUESTIONS), "anchors")
-    crowds = counted(blocks.map_with(anchors, search.ask_crowds, QUESTIONS), "crowds")
+    anchors = blocks.answer(blocks.map(search.ask_anchors, QUESTIONS), "anchors")
+    crowds = blocks.answer(blocks.map_with(anchors, search.ask_crowds, QUESTIONS), "crowds")
     answers = anchors.unionByName(crowds)
     originals = (
         blocks.map_with(answers, search.cut_passages, PASSAGES)
@@ -128,7 +124,7 @@ class _Search:
             "owner": owners[joined[:-1]].astype(np.int64),
             "passage": binary_array(data[ranges(starts, lengths)], offsets_of(lengths)),
             "doc_id": documents["doc_id"].take(_holders(offsets, starts)),
-            "block": np.full(len(starts), block),
+            "block": np.full(len(starts), block, np.int32),
         }
         places = pa.table({**passages, "start": starts}).group_by([*passages], use_threads=False)
         return places.aggregate([("start", "list")]).rename_columns({"start_list": "starts"})

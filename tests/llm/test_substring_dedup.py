@@ -52,12 +52,8 @@ def test_sample_documents(spark, sample_dir):
 @pytest.mark.parametrize(("width", "crowd_limit"), [(50, 256), (50, 3), (7, 5), (1, 256)])
 def test_hot_passages_borders_and_odd_texts(spark, width, crowd_limit):
     rng, passage, digits = random.Random(width), prose(0, 60), "".join(map(str, range(10, 99)))
-    texts = [
-        prose(n, rng.randint(0, 9)) + passage[
-            rng.randint(0, 9) : rng.randint(40, 300)
-        ] + prose(-n, 2)
-        for n in range(1, 200)
-    ]
+    cuts = [passage[rng.randint(0, 9) : rng.randint(40, 300)] for _ in range(200)]
+    texts = [prose(n, n % 10) + cut + prose(1000 + n, 2) for n, cut in enumerate(cuts, 1)]
     texts += ["a" * 49, "a" * 50, "a" * 40_000, "ab" * 30, "ba" * 20_000, *ODD_TEXTS * 2]
     texts += [prose(500, 30_000), prose(500, 20_000), "é" * 26, "ǩ" + "é" * 24 + "è"]
     rng.shuffle(texts)
@@ -82,3 +78,4 @@ def test_texts_are_scanned_and_shuffled_once_for_all_passes(spark, sample_dir):
     result.collect()
     final_plan = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert final_plan.count("FileScan") == 1
+    assert "Exchange hashpartitioning(block" not in final_plan
