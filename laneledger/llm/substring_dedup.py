@@ -81,15 +81,15 @@ def remove_repeated_substrings(
     answers = anchors.unionByName(crowds)
     originals = (
         blocks.map_with(answers, search.cut_passages, PASSAGES)
+        .repartition("owner")
         .groupBy("owner", "passage")
         .agg(F.min(F.struct("doc_id", "block", "starts")).alias("earliest"))
         .select("owner", "passage", "earliest.*")
-        .repartition("owner")
         .sortWithinPartitions("owner")
         .mapInArrow(search.find_originals, ORIGINALS)
         .withColumn("on", F.lit("originals"))
     )
-    verdicts = answers.unionByName(originals, allowMissingColumns=True)
+    verdicts = answers.drop("owners").unionByName(originals, allowMissingColumns=True)
     return blocks.map_with(verdicts, search.remove_repeats, RESULT)
 
 
@@ -115,19 +115,25 @@ class _Search:
         return ask(block, self.buckets, hashes, places, np.ones(len(windows), bool))
 
     def cut_passages(self, block: int, documents: pa.Table, mail: pa.Table) -> pa.Table:
+        """Each distinct passage once, with its places in the first of the documents that has it."""
         data, offsets = bytes_of(documents["text"])
         starts, lengths, owners = self._suspect_runs(data, offsets, mail)
         windows_before = offsets_of(lengths)
         joined = run_offsets(owners, starts - windows_before[:-1], _holders(offsets, starts))
         starts, lengths = starts[joined[:-1]], np.diff(windows_before[joined]) + self.width - 1
+        texts = binary_array(data[ranges(starts, lengths)], offsets_of(lengths))
+        doc_ids = documents["doc_id"].to_numpy()[_holders(offsets, starts)]
         passages = {
             "owner": owners[joined[:-1]].astype(np.int64),
-            "passage": binary_array(data[ranges(starts, lengths)], offsets_of(lengths)),
-            "doc_id": documents["doc_id"].take(_holders(offsets, starts)),
+            "passage": texts,
+            "doc_id": doc_ids,
             "block": np.full(len(starts), block, np.int32),
         }
-        places = pa.table({**passages, "start": starts}).group_by([*passages], use_threads=False)
-        return places.aggregate([("start", "list")]).rename_columns({"start_list": "starts"})
+        numbers = texts.dictionary_encode().indices.to_numpy()
+        earliest = doc_ids[np.unique(numbers, return_index=True)[1]]
+        sent = pa.table({**passages, "start": starts}).filter(doc_ids == earliest[numbers])
+        places = sent.group_by([*passages], use_threads=False).aggregate([("start", "list")])
+        return places.rename_columns({"start_list": "starts"})
 
     def find_originals(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The runs of windows that no earlier document holds, by one suffix array per shard."""
