@@ -2,7 +2,7 @@
 
 Every vector is put in the list of its nearest centroid, rotated, and stored in column blocks. Lists
 are laid end to end and cut into *segments* of even size, so a crowded list spans several. A query
-first scans the segment of its best list. The worst of the neighbours found there is then the score
+first scans the segments of its best few lists. The worst of the neighbours found there is the score
 to beat in the other lists that it probes, which lets the scan abandon most candidates early.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,7 @@ FITTING_PASSES = 8
 # The number of lists to probe is chosen on this many queries, searched exactly in all rows.
 PILOT_QUERIES = 256
 SEGMENT_VECTORS = 2048
+FIRST_LISTS = 3
 QUERIES_PER_TASK = 4096
 QUERIES_PER_SCAN = 512
 
@@ -173,12 +175,17 @@ class VectorIndex:
             return pa.array(layout.segment_of(lists.to_numpy(), ids.to_numpy()))
 
         def store(key, members):
-            arrays = geometry.rotate(members.sort_by("vec_id"))._asdict()
-            packed = {name: [values.tobytes()] for name, values in arrays.items()}
-            return pa.table({"segment": [key[0]], "list": [key[1]], **packed})
+            members = members.sort_by([("list", "ascending"), ("vec_id", "ascending")])
+            rotated, lists = geometry.rotate(members), members["list"].to_numpy()
+            rows = []
+            for start, end in pairwise(run_offsets(lists)):
+                arrays = rotated.take(np.arange(start, end))._asdict()
+                packed = {name: values.tobytes() for name, values in arrays.items()}
+                rows.append({"segment": key[0].as_py(), "list": lists[start], **packed})
+            return pa.Table.from_pylist(rows)
 
         placed = listed.withColumn("segment", segment_of("list", "vec_id"))
-        stored = placed.groupBy("segment", "list").applyInArrow(store, INDEX)
+        stored = placed.groupBy("segment").applyInArrow(store, INDEX)
         return cls(geometry, layout, checkpoint(stored))
 
     def probes_for(self, queries: DataFrame, k: int, recall: float) -> int:
@@ -202,14 +209,13 @@ class VectorIndex:
         Each test of the scan wrongly abandons a candidate with at most that `significance`.
         """
         visits = self._visits(_distinct(queries), k, probes)
-        first = checkpoint(self._scan(visits.where("is_first"), k, significance))
-        floors = first.groupBy(F.col("query_id").alias("vec_id")).agg(
-            F.when(F.count("*") == k, F.min("score")).alias("floor")
-        )
+        first = checkpoint(_best(self._scan(visits.where("is_first"), k, significance), k))
+        floors = first.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
         later = self._scan(
             visits.where("NOT is_first").join(floors, "vec_id", "left"), k, significance
         )
-        return _best(first.unionByName(later), k).select("query_id", "rank", "vec_id", "score")
+        found = first.drop("rank").unionByName(later)
+        return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
     def _visits(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
         """A row for each query and segment, with the lists to probe there."""
@@ -229,12 +235,13 @@ class VectorIndex:
                 order = np.lexsort((segments, rows))
                 cuts = run_offsets(rows[order], segments[order])
                 rows, segments = rows[order[cuts[:-1]]], segments[order[cuts[:-1]]]
-                homes = layout.segment_of(ranked[:, 0], lot["vec_id"].to_numpy())
+                best = ranked[:, : min(FIRST_LISTS, np.count_nonzero(layout.sizes))]
+                homes = layout.segment_of(best, lot["vec_id"].to_numpy()[:, None])
                 yield (
                     lot.take(rows)
                     .append_column("segment", pa.array(segments))
                     .append_column("lists", list_array(lists[order], cuts))
-                    .append_column("is_first", pa.array(segments == homes[rows]))
+                    .append_column("is_first", pa.array((homes[rows].T == segments).any(axis=0)))
                 )
 
         return checkpoint(queries.mapInArrow(route, VISITS))
