@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
+from codecs import charmap_decode
 from collections.abc import Callable
 from functools import cached_property
 from itertools import batched
@@ -14,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from laneledger.llm.arrays import binary_array, bytes_of, lengths_of, list_array, offsets_of
 
@@ -25,6 +28,12 @@ WORDS_PER_CALL = 1024
 # A tokenizer that encodes this alike whole and word by word is taken to do so for every text.
 PROBE = "It's one of the  12345 tests, in a.\nRow: é 'll !? \t x..\n\ny\nz "
 
+# Latin and Cyrillic letters, which a byte-level tokenizer never splits from a space before them.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+")
+# How such a tokenizer spells each byte: a visible one as itself, the others from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SIGNS = "".join(chr(256 + _INVISIBLE.index(n) if n in _INVISIBLE else n) for n in range(256))
+
 
 def share_vocabulary(
     spark: SparkSession, path: str | None, default_file: str
@@ -112,20 +121,42 @@ class Vocabulary:
         packed = list(map(self._memo.get, words))
         for some in batched([at for at, ids in enumerate(packed) if ids is None], WORDS_PER_CALL):
             unknown = [words[at] for at in some]
-            encodings = self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-            for at, word, encoding in zip(some, unknown, encodings, strict=True):
-                packed[at] = ids = array("i", encoding.ids).tobytes()
-                if self._memo_bytes < MEMO_BYTES:
-                    self._memo[word] = ids
-                    self._memo_bytes += MEMO_ENTRY_BYTES + len(word) + len(ids)
+            found = [array("i", ids).tobytes() for ids in self._encode_words(unknown)]
+            for at, ids in zip(some, found, strict=True):
+                packed[at] = ids
+            if self._memo_bytes < MEMO_BYTES:
+                self._memo.update(zip(unknown, found, strict=True))
+                self._memo_bytes += MEMO_ENTRY_BYTES * len(some) + sum(map(len, unknown + found))
         return pa.array(packed, pa.binary())
 
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word. Plain ones go straight to byte-level merges, which is faster."""
+        plain = [self._is_byte_level and _PLAIN_WORD.fullmatch(word) for word in words]
+        others = [word for word, is_plain in zip(words, plain, strict=True) if not is_plain]
+        encodings = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        merge = self.tokenizer.model.tokenize
+        return [
+            [token.id for token in merge(charmap_decode(word.encode(), "strict", _BYTE_SIGNS)[0])]
+            if is_plain
+            else next(encodings).ids
+            for word, is_plain in zip(words, plain, strict=True)
+        ]
+
+    @cached_property
+    def _is_byte_level(self) -> bool:
+        splitter = self.tokenizer.pre_tokenizer
+        return (
+            isinstance(splitter, ByteLevel)
+            and not (splitter.add_prefix_space or self.tokenizer.normalizer)
+            and all(re.search(r"[^\w ]", token) for token in self.added_tokens)
+        )
+
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """`texts` cut where no token can span, and the offset of each text among the pieces.
 
-    The cuts are between a visible character and a space or line feed, between a letter and a
-    comma or full stop, and after a line feed that stands between visible characters.
+    The cuts are between a visible character and a space or line feed, between a letter and
+    punctuation, and after a line feed that stands between visible characters.
     """
     data, offsets = bytes_of(texts)
     inner = data[3:-1]
@@ -134,7 +165,7 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     maybe_blank = (data[gaps - 2] == 0xC2) | (data[gaps - 3] - np.uint8(0xE1) < 3)
     gaps = gaps[(data[gaps - 1] > ord(" ")) & ~maybe_blank]
     line_starts = gaps[data[gaps] == ord("\n")] + 1
-    stops = np.flatnonzero((inner == ord(",")) | (inner == ord("."))) + 3
+    stops = np.flatnonzero(inner - np.uint8(ord("!")) <= ord("/") - ord("!")) + 3
 
     opens_word = np.zeros(len(data) + 1, bool)
     opens_word[offsets] = opens_word[gaps] = True
