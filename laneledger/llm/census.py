@@ -67,11 +67,10 @@ class Blocks:
         together = self.rows.groupBy("block").cogroup(self._deliver(mail).groupBy("block"))
         return together.applyInArrow(on_block_with_mail, schema)
 
-    def answer(self, questions: DataFrame, topic: str = "") -> DataFrame:
-        """The `ANSWERS` to all blocks' questions, as mail `on` a topic that any pass can reuse."""
+    def answer(self, questions: DataFrame) -> DataFrame:
+        """The `ANSWERS` to all blocks' questions, as mail that any number of passes can reuse."""
         buckets = questions.repartitionById(self.count, "bucket").groupBy("bucket")
-        answers = buckets.applyInArrow(lambda asked: _answer_bucket(asked), ANSWERS)
-        return self._deliver(answers.withColumn("on", F.lit(topic)))
+        return self._deliver(buckets.applyInArrow(lambda asked: _answer_bucket(asked), ANSWERS))
 
     def _deliver(self, mail: DataFrame) -> DataFrame:
         return mail.repartitionById(self.count, "block")
@@ -122,8 +121,8 @@ def read_answers(answers: pa.Table, fingerprints: np.ndarray) -> Tally:
     shared = np.unpackbits(bits)[ranges(8 * starts[:-1], answers["asked"].to_numpy())].view(bool)
     totals, owners = np.ones(len(shared), np.uint16), np.zeros(len(shared), np.uint32)
     totals[shared] = bytes_of(answers["totals"])[0].view(np.uint16)
-    if "owners" in answers.column_names:
-        owners[shared] = bytes_of(answers["owners"])[0].view(np.uint32)
+    if len(sent := bytes_of(answers["owners"])[0]):
+        owners[shared] = sent.view(np.uint32)
     distinct, entries = np.unique(fingerprints, return_inverse=True)
     if len(distinct) != len(shared):
         raise RuntimeError("The documents changed between two passes over them")

@@ -76,9 +76,11 @@ def remove_repeated_substrings(
     blocks = Blocks.of(texts_of(docs), block_bytes)
     search = _Search(min_bytes, crowd_limit, blocks.count)
 
-    anchors = blocks.answer(blocks.map(search.ask_anchors, QUESTIONS), "anchors")
-    crowds = blocks.answer(blocks.map_with(anchors, search.ask_crowds, QUESTIONS), "crowds")
-    answers = anchors.unionByName(crowds)
+    anchors = blocks.answer(blocks.map(search.ask_anchors, QUESTIONS))
+    crowds = blocks.answer(blocks.map_with(anchors, search.ask_crowds, QUESTIONS))
+    answers = anchors.withColumn("on", F.lit("anchors")).unionByName(
+        crowds.withColumn("on", F.lit("crowds"))
+    )
     originals = (
         blocks.map_with(answers, search.cut_passages, PASSAGES)
         .repartition("owner")
@@ -89,7 +91,9 @@ def remove_repeated_substrings(
         .mapInArrow(search.find_originals, ORIGINALS)
         .withColumn("on", F.lit("originals"))
     )
-    verdicts = answers.drop("owners").unionByName(originals, allowMissingColumns=True)
+    # Emptied rather than dropped: a pruned copy of the answers would be worked out afresh.
+    unowned = answers.withColumn("owners", F.substring("owners", 1, 0))
+    verdicts = unowned.unionByName(originals, allowMissingColumns=True)
     return blocks.map_with(verdicts, search.remove_repeats, RESULT)
 
 

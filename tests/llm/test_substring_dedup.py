@@ -79,3 +79,4 @@ def test_texts_are_scanned_and_shuffled_once_for_all_passes(spark, sample_dir):
     final_plan = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert final_plan.count("FileScan") == 1
     assert "Exchange hashpartitioning(block" not in final_plan
+    assert final_plan.count("FlatMapGroupsInArrow [bucket") == 2
