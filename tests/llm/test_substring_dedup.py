@@ -74,7 +74,9 @@ def test_empty_table(spark):
 
 
 def test_texts_are_scanned_and_shuffled_once_for_all_passes(spark, sample_dir):
-    result = remove_repeated_substrings(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    # The low limit makes crowds, without which Spark would leave the second census out.
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    result = remove_repeated_substrings(docs, crowd_limit=20)
     result.collect()
     final_plan = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert final_plan.count("FileScan") == 1
