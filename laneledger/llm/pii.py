@@ -41,6 +41,7 @@ INSTANCE = (
     r"[\w@+][\w@.+/-]*[A-Za-z0-9]"
 )
 CONTEXT_CHARS = 48
+EDGES_PER_PART = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -99,16 +100,21 @@ def score_instances(graph: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> Dat
 
     Edges are made distinct first, which reduces a much-copied instance to one row per pattern.
     """
-    edges = checkpoint(graph.groupBy("pattern", "instance").agg(F.max("is_seed").alias("is_seed")))
+    # The graph is far smaller than its corpus, so its many tables get only the parts they need.
+    cores = graph.sparkSession.sparkContext.defaultParallelism
+    parts = max(cores, graph.count() // EDGES_PER_PART)
+    distinct = graph.groupBy("pattern", "instance").agg(F.max("is_seed").alias("is_seed"))
+    edges = checkpoint(distinct.coalesce(parts))
     seeds = edges.where("is_seed").select("instance").distinct()
-    trusted = checkpoint(seeds.withColumn("confidence", F.lit(1.0)))
+    trusted = checkpoint(seeds.withColumn("confidence", F.lit(1.0)).coalesce(parts))
     for _ in range(bootstrap.iterations):
-        patterns = score_patterns(edges, trusted, bootstrap)
+        patterns = score_patterns(edges, trusted, bootstrap).coalesce(parts)
         learnt = checkpoint(
             edges.join(broadcast_if_small(patterns), "pattern")
             .groupBy("instance")
             .agg((F.max("confidence") * bootstrap.decay).alias("confidence"))
             .join(trusted, "instance", "left_anti")
+            .coalesce(parts)
         )
         if learnt.isEmpty():
             break
