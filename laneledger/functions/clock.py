@@ -27,6 +27,11 @@ def hour_number(date: str = "date", hour: str = "hour") -> Column:
     return F.unix_date(date).cast("bigint") * 24 + F.col(hour)
 
 
+def start_of_hour_number(number: Column) -> Column:
+    """The time at which the hour with this `hour_number` begins."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(hours=number.cast("int"))
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Whole seconds on the wall clock from one time to another."""
     return (later - earlier).cast("bigint")

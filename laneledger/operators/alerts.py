@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneledger.functions.measures import totals
-from laneledger.operators import timeline
+from laneledger.operators import gaps, timeline
 from laneledger.operators.periods import ALL_DAYS, Period
 from laneledger.operators.transmittals import is_zero_day
 from laneledger.rules import DEFAULT_RULES, Rules
@@ -70,10 +70,12 @@ def trip_outage_alerts(
 ) -> DataFrame:
     """Each run of active hours in which a trip definition had no trips.
 
-    The hours come from a calendar, so an outage of all definitions at once is found too.
+    Hours are counted by the clock, so an outage of all definitions at once is found too.
     """
-    hours = timeline.fill_hours(trips_by_hour, "trip_def_id", period, rules.trip_hours)
-    return zero_runs(hours, "trip_def_id", "trips", rules.min_zero_run)
+    runs = gaps.empty_runs(
+        trips_by_hour, "trip_def_id", "trips", rules.min_zero_run, period, rules.trip_hours
+    )
+    return _alerts(runs, "zero_run", "trip_def_id")
 
 
 def volume_alerts(
