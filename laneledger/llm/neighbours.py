@@ -4,6 +4,10 @@ Every vector is put in the list of its nearest centroid, rotated, and stored in
 are laid end to end and cut into *segments* of even size, so a crowded list spans several. A query
 first scans the segments of its best few lists. The worst of the neighbours found there is the score
 to beat in the other lists that it probes, which lets the scan abandon most candidates early.
+
+A query is sent once to each segment that it visits, so segments grow with the index until one fills
+a task's memory. Every copy of a vector is indexed, but a scan passes over those that lose every tie
+to enough smaller ids, so a much-copied vector costs no more than a few others.
 """
 
 from __future__ import annotations
@@ -45,12 +49,18 @@ SAMPLE_PER_LIST = 8
 FITTING_PASSES = 8
 # The number of lists to probe is chosen on this many queries, searched exactly in all rows.
 PILOT_QUERIES = 256
-SEGMENT_VECTORS = 2048
+# A task holds about this many numbers of the index at most, and as many of its queries.
+TASK_VALUES = 1 << 22
+LEAST_SEGMENTS = 16
 FIRST_LISTS = 3
-QUERIES_PER_TASK = 4096
+# One scan compares at most this many queries with this many vectors.
 QUERIES_PER_SCAN = 512
+VECTORS_PER_SCAN = 2048
 
-INDEX = "segment long, list long, ids binary, originals binary, norms binary, blocks binary"
+INDEX = (
+    "segment long, list long, ids binary, originals binary, norms binary, blocks binary, "
+    "earlier_copies binary"
+)
 VISITS = "vec_id long, embedding array<double>, segment long, lists array<long>, is_first boolean"
 FOUND = "query_id long, vec_id long, score double, list long"
 
@@ -100,6 +110,11 @@ class Geometry:
             centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
         return cls(rotation, centroids)
 
+    @property
+    def vectors_per_task(self) -> int:
+        """How many vectors of this width a task can hold."""
+        return max(1, TASK_VALUES // len(self.rotation))
+
     def rotate(self, rows: pa.Table | pa.RecordBatch) -> Vectors:
         """`rows` as arrays. Dimensions beyond those of the index add nothing to any score."""
         lengths, width = lengths_of(rows["embedding"]), len(self.rotation)
@@ -140,7 +155,7 @@ class Layout:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """All usable vectors, as a row of `INDEX` for each list in each segment."""
+    """All usable vectors, in rows of `INDEX`: one scan's worth of one list in one segment."""
 
     geometry: Geometry
     layout: Layout
@@ -151,7 +166,7 @@ class VectorIndex:
         cls,
         vectors: DataFrame,
         sample_values: int = SAMPLE_VALUES,
-        segment_vectors: int = SEGMENT_VECTORS,
+        segment_vectors: int | None = None,
     ) -> VectorIndex:
         """An index of every row, with centroids fitted on at most `sample_values` numbers."""
         vectors = usable_vectors(vectors)
@@ -168,7 +183,8 @@ class VectorIndex:
         sizes = np.zeros(len(geometry.centroids), np.int64)
         for number, size in listed.groupBy("list").count().collect():
             sizes[number] = size
-        layout = Layout(sizes, segment_vectors)
+        even_share = max(count // LEAST_SEGMENTS + 1, VECTORS_PER_SCAN)
+        layout = Layout(sizes, segment_vectors or min(even_share, geometry.vectors_per_task))
 
         @F.arrow_udf("long")
         def segment_of(lists: pa.Array, ids: pa.Array) -> pa.Array:
@@ -177,11 +193,11 @@ class VectorIndex:
         def store(key, members):
             members = members.sort_by([("list", "ascending"), ("vec_id", "ascending")])
             rotated, lists = geometry.rotate(members), members["list"].to_numpy()
-            rows = []
-            for start, end in pairwise(run_offsets(lists)):
-                arrays = rotated.take(np.arange(start, end))._asdict()
-                packed = {name: values.tobytes() for name, values in arrays.items()}
-                rows.append({"segment": key[0].as_py(), "list": lists[start], **packed})
+            rows = [
+                {"segment": key[0].as_py(), "list": lists[start], **packed}
+                for start, end in pairwise(run_offsets(lists))
+                for packed in _pack(rotated.take(np.arange(start, end)))
+            ]
             return pa.Table.from_pylist(rows)
 
         placed = listed.withColumn("segment", segment_of("list", "vec_id"))
@@ -256,7 +272,7 @@ class VectorIndex:
 
         if "floor" not in visits.columns:
             visits = visits.withColumn("floor", F.lit(None).cast("double"))
-        shifts = F.ceil(F.count("*") / QUERIES_PER_TASK).alias("shifts")
+        shifts = F.ceil(F.count("*") / geometry.vectors_per_task).alias("shifts")
         loads = broadcast_if_small(visits.groupBy("segment").agg(shifts))
         visitors = visits.join(loads, "segment").withColumn(
             "shift", F.pmod(F.xxhash64("vec_id"), "shifts")
@@ -287,27 +303,63 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
+def _pack(members: Vectors) -> Iterator[dict[str, bytes]]:
+    """The binary columns of `INDEX` for a list's `members`, which are in the order of their ids."""
+    earlier_copies = _earlier_copies(members)
+    with np.errstate(over="ignore"):
+        single = members.originals.astype(np.float32)
+    if np.array_equal(single, members.originals):
+        members = members._replace(originals=single)
+    for start in range(0, len(members.ids), VECTORS_PER_SCAN):
+        rows = np.arange(start, min(start + VECTORS_PER_SCAN, len(members.ids)))
+        arrays = members.take(rows)._asdict() | {"earlier_copies": earlier_copies[rows]}
+        yield {name: values.tobytes() for name, values in arrays.items()}
+
+
+def _earlier_copies(members: Vectors) -> np.ndarray:
+    """For each vector, the number of distinct smaller ids that hold an equal one."""
+    originals = np.ascontiguousarray(members.originals)
+    kinds = np.unique(originals.view(f"V{originals[0].nbytes}").ravel(), return_inverse=True)[1]
+    order = np.lexsort((members.ids, kinds))
+    holders = run_numbers(np.diff(run_offsets(kinds[order], members.ids[order])))
+    counts = np.empty(len(order), np.int32)
+    counts[order] = holders - holders[run_offsets(kinds[order])[kinds[order]]]
+    return counts
+
+
+def contenders(stored: dict, k: int) -> Vectors:
+    """The vectors of a row of `INDEX` that can be among any query's best `k`.
+
+    Of equal vectors those are the first `k` + 1 ids, as one of them may be the query's own.
+    """
+    ids = np.frombuffer(stored["ids"], np.int64)
+    precision = np.float32 if len(stored["originals"]) == len(stored["blocks"]) else np.float64
+    members = Vectors(
+        ids,
+        np.frombuffer(stored["originals"], precision).reshape(len(ids), -1).astype(np.float64),
+        np.frombuffer(stored["norms"]),
+        np.frombuffer(stored["blocks"], np.float32).reshape(-1, len(ids), BLOCK_WIDTH),
+    )
+    return members.take(np.flatnonzero(np.frombuffer(stored["earlier_copies"], np.int32) <= k))
+
+
 def _scan_segment(
     queries: Vectors, visitors: pa.Table, lists: pa.Table, k: int, shares: np.ndarray
 ) -> pa.Table:
     nearest = Nearest(visitors["floor"].fill_null(-np.inf).to_numpy(), k)
     probers = run_numbers(lengths_of(visitors["lists"]))
     probed = pc.list_flatten(visitors["lists"]).to_numpy()
-    for stored in lists.sort_by("list").to_pylist():
-        ids = np.frombuffer(stored["ids"], np.int64)
-        candidates = Vectors(
-            ids,
-            np.frombuffer(stored["originals"]).reshape(len(ids), -1),
-            np.frombuffer(stored["norms"]),
-            np.frombuffer(stored["blocks"], np.float32).reshape(-1, len(ids), BLOCK_WIDTH),
-        )
+    for stored in lists.sort_by([("list", "ascending"), ("ids", "ascending")]).to_pylist():
+        candidates = contenders(stored, k)
+        if not len(candidates.ids):
+            continue
         askers = probers[probed == stored["list"]]
         for start in range(0, len(askers), QUERIES_PER_SCAN):
             some = askers[start : start + QUERIES_PER_SCAN]
             asking = queries.take(some)
             rows, columns = surviving_pairs(asking, candidates, nearest.scores[some, -1], shares)
             scores = inner_products(asking, candidates, rows, columns)
-            nearest.offer(some[rows], ids[columns], scores, stored["list"])
+            nearest.offer(some[rows], candidates.ids[columns], scores, stored["list"])
     found = nearest.lists >= 0
     return pa.table(
         {

@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from laneledger.llm.dimension_scan import critical_shares, surviving_pairs
-from laneledger.llm.neighbours import Geometry, VectorIndex, nearest_neighbours
+from laneledger.llm.neighbours import (
+    VECTORS_PER_SCAN,
+    Geometry,
+    VectorIndex,
+    contenders,
+    nearest_neighbours,
+)
 from laneledger.llm.queries import embedding_neighbours, read_table
 
 
@@ -53,6 +59,23 @@ def test_recall_with_clusters_uneven_norms_and_a_hot_vector(spark):
     assert recall_of(index.search(queries, 20, probes), points) >= 0.93
 
 
+def test_copies_are_all_indexed_but_only_those_that_can_win_a_tie_are_scanned(spark):
+    # 0.1 has no exact single-precision form, and id 0 comes five times.
+    rows = [(vec_id, [0.1, 2.0]) for vec_id in [0] * 4 + list(range(5000))]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    index = VectorIndex.build(vectors, segment_vectors=10_000)
+
+    stored = index.lists.toArrow().to_pylist()
+    sizes = [len(row["ids"]) // 8 for row in stored]
+    assert (sum(sizes), max(sizes)) == (5004, VECTORS_PER_SCAN)
+    scanned = np.concatenate([contenders(row, 3).ids for row in stored])
+    assert sorted(scanned) == [0, 0, 0, 0, 0, 1, 2, 3]
+
+    found = sorted(index.search(vectors.where("vec_id IN (0, 4999)"), 3, 1).collect())
+    assert [row.vec_id for row in found] == [1, 2, 3, 0, 0, 0]
+    assert {row.score for row in found} == {0.1 * 0.1 + 2.0 * 2.0}
+
+
 def test_the_tests_abandon_as_many_borderline_candidates_as_their_significance_allows():
     points = np.random.default_rng(2).normal(size=(4001, 64))
     points[0], points[1:, 0] = np.eye(64)[0], 1.0
