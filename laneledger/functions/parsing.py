@@ -98,9 +98,8 @@ def check_layouts(layouts: Sequence[str]) -> Sequence[str]:
     for layout in layouts or [""]:
         units = [_PARTS[part][0] for part in _PART.findall(layout)]
         is_whole = {"year", "month", "day"} <= set(units) and ("h" in layout) == ("a" in layout)
-        if not is_whole or len(set(units)) < len(units) or re.search(
-            "[^-/.,:_ T]", _PART.sub("", layout)
-        ):
+        has_other_text = re.search("[^-/.,:_ T]", _PART.sub("", layout))
+        if not is_whole or len(set(units)) < len(units) or has_other_text:
             raise ValueError(
                 f"{layout!r} must be made of yyyy, MM, dd and optionally a time of day"
             )
@@ -119,9 +118,8 @@ def _rewritten(text: str, layout: str, target: Sequence[str]) -> str:
     """Text in `layout` rearranged into the units of `target`; those that it lacks are 00."""
     parts = _PART.findall(layout)
     shape = "".join(
-        f"({_PARTS[piece][1]})" if piece in _PARTS else re.escape(piece) for piece in _PART.split(
-            layout
-        )
+        f"({_PARTS[piece][1]})" if piece in _PARTS else re.escape(piece)
+        for piece in _PART.split(layout)
     )
     # Where every part has a fixed width, cutting it out is much faster than matching it again.
     if all(len(part) > 1 for part in parts):
