@@ -15,6 +15,7 @@ from laneledger.llm.jaccard import near_duplicate_groups
 from laneledger.llm.license_rules import BASE_RULES
 from laneledger.llm.licenses import scan_licenses
 from laneledger.llm.line_dedup import drop_common_lines
+from laneledger.llm.lm_scoring import score_documents
 from laneledger.llm.neighbours import nearest_neighbours
 from laneledger.llm.pii import BASE_KINDS, find_personal_data
 from laneledger.llm.quality import score_quality
@@ -117,5 +118,11 @@ def embedding_neighbours(spark: SparkSession, folder: str, every: int = 20) -> D
     return nearest_neighbours(vectors.where(F.col("vec_id") % every == 0), vectors)
 
 
+def language_model_scores(spark: SparkSession, folder: str, folds: int = 10) -> DataFrame:
+    """Each document's probability under a model of them all but one of `folds`, chosen by id."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % folds == 0
+    return score_documents(read_table(spark, folder, "documents"), held_out)
+
+
 def _listed(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
