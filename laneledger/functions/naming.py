@@ -6,18 +6,14 @@ import re
 import unicodedata
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
-
 LABEL_KEY = "label"
 
 
-def name_labels(labels: DataFrame, taken: Iterable[str]) -> dict[str, str]:
-    """Map a plain column name to each text in the first column of `labels`, keeping their order.
+def name_labels(texts: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
+    """Map a plain column name to each of `texts`, keeping their order.
 
     Labels may differ only in case or spacing, which column names can't, so clashes are numbered.
-    The labels come to the calling process, as the schema that they are to form has to.
     """
-    texts = [row[0] for row in labels.collect()]
     used = {name.lower() for name in taken}
     named = {}
     for text in texts:

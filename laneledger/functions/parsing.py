@@ -17,9 +17,15 @@ _AMOUNT = r" *[+-]?(?:[0-9]+(?:\.[0-9]{0,2})?|\.[0-9]{1,2}) *"
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
 
+MONTH_NAMES = (
+    "january february march april may june july august september october november december"
+).split()
+
 # Each part of a time layout: the unit that it gives, and how it is written.
 _PARTS = {
     "yyyy": ("year", "(?!0000)[0-9]{4}"),
+    "yy": ("year", "[0-9]{2}"),
+    "MMM": ("month", "[A-Za-z]{3,9}"),
     "MM": ("month", "[0-9]{2}"),
     "M": ("month", "[0-9]{1,2}"),
     "dd": ("day", "[0-9]{2}"),
@@ -30,6 +36,8 @@ _PARTS = {
     "h": ("hour", "0?[1-9]|1[0-2]"),
     "mm": ("minute", "[0-9]{2}"),
     "ss": ("second", "[0-9]{2}"),
+    "SSS": ("fraction", "[0-9]{3}"),
+    "S": ("fraction", "[0-9]{1,9}"),
     "a": ("half", "[AP]M"),
 }
 _PART = re.compile(f"({'|'.join(_PARTS)})")
@@ -79,7 +87,8 @@ def parse_time(text: str, *layouts: str) -> str:
     """A real wall-clock time written exactly in one of `layouts`; no time zone ever touches it."""
 
     def in_layout(layout: str) -> str:
-        time = f"try_cast({_rewritten(text, layout, _ISO_TIME)} AS timestamp_ntz)"
+        target = (*_ISO_TIME, ".", "fraction") if "S" in layout else _ISO_TIME
+        time = f"try_cast({_rewritten(text, layout, target)} AS timestamp_ntz)"
         if "a" not in layout:
             return time
         hours = f"if(contains({text}, 'PM'), 12, 0) - if(hour({time}) = 12, 12, 0)"
@@ -88,6 +97,13 @@ def parse_time(text: str, *layouts: str) -> str:
     return _first([in_layout(layout) for layout in check_layouts(layouts)])
 
 
+def month_number(name: str) -> str:
+    """The number of a month from its English name or that name's first three letters."""
+    pairs = {word: n for n, month in enumerate(MONTH_NAMES, 1) for word in (month[:3], month)}
+    entries = ", ".join(f"'{word}', {number}" for word, number in pairs.items())
+    return f"try_element_at(map({entries}), lower({name}))"
+
+
 def date_part(layout: str) -> str:
     """`layout` without its time of day."""
     return re.search("[yMd].*[yMd]", layout)[0]
@@ -122,10 +138,14 @@ def _rewritten(text: str, layout: str, target: Sequence[str]) -> str:
         for piece in _PART.split(layout)
     )
     # Where every part has a fixed width, cutting it out is much faster than matching it again.
-    if all(len(part) > 1 for part in parts):
+    if all(len(part) > 1 and part != "MMM" for part in parts):
         cuts = [f"substr({text}, {layout.index(part) + 1}, {len(part)})" for part in parts]
     else:
         cuts = [rf"regexp_extract({text}, r'\A{shape}\z', {n + 1})" for n in range(len(parts))]
     values = {_PARTS[part][0]: cut for part, cut in zip(parts, cuts, strict=True)}
+    if "yy" in parts:
+        values["year"] = f"concat('20', {values['year']})"
+    if "MMM" in parts:
+        values["month"] = f"string({month_number(values['month'])})"
     pieces = [values.get(piece, "'00'") if piece.isalpha() else f"'{piece}'" for piece in target]
     return f"if({_matches(text, shape)}, concat({', '.join(pieces)}), NULL)"

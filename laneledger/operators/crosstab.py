@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import chain, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,16 +25,36 @@ def cross_table(
     Each column gets a plain, unique name and keeps its exact label in its metadata; see
     `column_labels`. `cells` is read twice, so it should be cheap or checkpointed.
     """
+    return next(cross_table_pages(cells, rows, label, value, column_order, sys.maxsize))
+
+
+def cross_table_pages(
+    cells: DataFrame,
+    rows: Sequence[str],
+    label: Column,
+    value: str,
+    column_order: Sequence[Column | str],
+    max_columns: int,
+) -> Iterator[DataFrame]:
+    """The `cross_table` from left to right, in tables of at most `max_columns` value columns.
+
+    Labels come to the calling process, as a schema has to, but only one page of them at a time.
+    A page has the rows that hold a value in it. There is always at least one page.
+    """
     labelled = cells.withColumn("label", label)
-    places = labelled.select("label", F.struct(*column_order).alias("place")).distinct()
-    labels = name_labels(places.orderBy("place", "label"), taken=rows)
-    if not labels:
-        return cells.select(*rows)
-    spread = labelled.groupBy(*rows).pivot("label", list(labels.values())).agg(F.first(value))
-    table = spread.toDF(*rows, *labels)
-    return table.select(
-        *rows, *[table[name].alias(name, metadata={LABEL_KEY: labels[name]}) for name in labels]
-    )
+    places = labelled.groupBy("label").agg(F.min(F.struct(*column_order)).alias("place"))
+    in_order = places.orderBy("place", "label").select("label").toLocalIterator()
+    pages = iter(lambda: [row.label for row in islice(in_order, max_columns)], [])
+    if (first := next(pages, None)) is None:
+        yield cells.select(*rows)
+        return
+    for page in chain([first], pages):
+        labels = name_labels(page, taken=rows)
+        own = labelled if len(first) < max_columns else labelled.where(F.col("label").isin(*page))
+        table = own.groupBy(*rows).pivot("label", page).agg(F.first(value)).toDF(*rows, *labels)
+        yield table.select(
+            *rows, *[table[name].alias(name, metadata={LABEL_KEY: labels[name]}) for name in labels]
+        )
 
 
 def column_labels(table: DataFrame) -> dict[str, str]:

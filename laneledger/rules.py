@@ -90,7 +90,8 @@ class Rules:
     unsent_preamble: int = 6
     # How each feed may write a time or date; the first that fits is taken. A layout is
     # made of separators and yyyy, MM, dd, HH, mm, ss; M, d and H need no leading zero; and hh or h
-    # with a is a twelve-hour clock with AM or PM. A date is read by a layout's date part.
+    # with a is a twelve-hour clock with AM or PM. yy is a year from 2000, MMM a month's English
+    # name, and S a fraction of a second of any length. A date is read by a layout's date part.
     transmittal_time_layouts: tuple[str, ...] = ("MM/dd/yyyy",)
     trip_time_layouts: tuple[str, ...] = ("MM/dd/yyyy HH:mm:ss",)
     transaction_time_layouts: tuple[str, ...] = ("MM/dd/yyyy HH:mm:ss",)
@@ -98,6 +99,16 @@ class Rules:
     unsent_time_layouts: tuple[str, ...] = ("MM/dd/yyyy",)
     # A file whose name starts with one of these is still being delivered, and is passed over.
     unfinished_prefixes: tuple[str, ...] = ()
+    # Whether each file's own values decide its time layout, in place of the lists above.
+    infer_time_layouts: bool = False
+    # Whether a quoted field may hold line breaks. Otherwise every line is a record.
+    multiline_fields: bool = False
+    # Whether a load takes a file only once it finds it as the load before did, and takes it again
+    # if it changes. Otherwise a file is loaded on sight, and once for all.
+    wait_until_settled: bool = False
+    # A text file in the drop folder to which each export's name is added as it is delivered. If
+    # one is named, the folder is never listed, and a load reads only the lines that are new.
+    delivery_manifest: str = ""
 
     def __post_init__(self) -> None:
         for name, expected in get_type_hints(Rules).items():
@@ -141,7 +152,8 @@ class Rules:
 
 
 def _layout_rules() -> list[str]:
-    return [field.name for field in fields(Rules) if field.name.endswith("_time_layouts")]
+    lists = [field.name for field in fields(Rules) if isinstance(field.default, tuple)]
+    return [name for name in lists if name.endswith("_time_layouts")]
 
 
 def _fits(value: object, expected: type) -> bool:

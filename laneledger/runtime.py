@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -39,6 +40,7 @@ SESSION_SETTINGS = {
 }
 
 _shared_folder_lock = threading.Lock()
+_checkpoints_made: ContextVar[list[str] | None] = ContextVar("checkpoints_made", default=None)
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -109,7 +111,28 @@ def working_folder(spark: SparkSession) -> Iterator[str]:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    if (made := _checkpoints_made.get()) is not None:
+        made.append(saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return saved
+
+
+@contextmanager
+def own_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints that the block makes when it ends, on any session.
+
+    Spark itself removes checkpoints only if it was set up to, and only once it finds them unused.
+    Whatever is to outlast the block must be written to a table within it.
+    """
+    made = []
+    earlier = _checkpoints_made.set(made)
+    try:
+        yield
+    finally:
+        _checkpoints_made.reset(earlier)
+        for folder in made:
+            store, path = filesystem.hadoop_location(spark, folder)
+            store.delete(path, True)
 
 
 def working_table(rows: DataFrame, path: str) -> DataFrame:
@@ -162,7 +185,9 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     Results come back in the order given. Every job has ended before an error is raised.
     """
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
     return [job.result() for job in running]
 
 

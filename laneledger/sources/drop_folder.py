@@ -15,11 +15,11 @@ import math
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import batched, chain
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,22 +28,25 @@ from laneledger import filesystem
 from laneledger.functions.parsing import split_fields
 from laneledger.rules import DEFAULT_RULES, Rules
 from laneledger.runtime import checkpoint, spread_by, with_columns_once
-from laneledger.sources.export_bytes import PIECE_BYTES, PLAIN, ExportFile
-from laneledger.sources.feeds import REPORTED_FEEDS, Feed, Field, Layout
+from laneledger.sources import listing, ranges
+from laneledger.sources.export_bytes import PIECE_BYTES, UNAVAILABLE, ExportFile
+from laneledger.sources.feeds import REPORTED_FEEDS, Feed, Field, Layout, layout_of
+from laneledger.sources.listing import Bookmark
+from laneledger.sources.quoting import Record, whole_records
+from laneledger.sources.unpacking import PLAIN
 
 RANGE_BYTES = 64 << 20
 # What opening a file costs, in bytes read, and the least work that is worth a task of its own.
 OPENING_BYTES = 4 << 10
 LEAST_TASK_BYTES = 4 << 20
 
-_LISTED = "source_file string, modified timestamp, size bigint"
-_RANGE = f"{_LISTED}, form string, start bigint, end bigint"
-_PIECE = (
-    "source_file string, modified timestamp, form string, header binary, first_line bigint, "
-    "text binary"
-)
+_OF_FILE = "source_file string, modified timestamp, form string, time_layout string, header binary"
+_PIECE = f"{_OF_FILE}, first_line bigint, text binary"
+_RECORDS = f"{_OF_FILE}, records array<struct<row_ord: bigint, text: binary, closed: boolean>>"
 _RECEIVED_AT = "cast(modified AS timestamp_ntz) AS received_at"
-_PER_FILE = ("source_file", "received_at", "form", "headings", "width", "positions")
+_PER_FILE = ("source_file", "received_at", "form", "time_layout", "headings", "width", "positions")
+
+FileWork = Callable[[dict, ExportFile], Iterable[dict]]
 
 
 @dataclass(frozen=True)
@@ -61,60 +64,78 @@ class DropFolder:
         return self.examine(self.list_files())
 
     def list_files(self) -> DataFrame:
-        """Each `source_file` with its `size` and when it was `modified`. None is opened."""
-        return self._listed_for_each(self.spark.range(1, numPartitions=1))
+        """Each `source_file` of the folder, or of its manifest if the rules name one.
 
-    def watch(self) -> DataFrame:
-        """A stream of the rows of `list_files`, each file once, from one listing per trigger."""
-        ticks = self.spark.readStream.load(
-            format="rate-micro-batch", rowsPerBatch=1, numPartitions=1
-        )
-        return self._listed_for_each(ticks.select("value")).dropDuplicates(["source_file"])
+        No file is opened. Its `size` and when it was `modified` may be null; see `describe`.
+        """
+        if self.rules.delivery_manifest:
+            return self.announced(Bookmark(), self.bookmark())
+        return self.watch(self.spark.range(1, numPartitions=1))
+
+    def watch(self, ticks: DataFrame) -> DataFrame:
+        """The rows of `list_files`, from a listing in pages for each batch of `ticks`."""
+        if not filesystem.exists(self.spark, self.path):
+            raise FileNotFoundError(f"There is no folder {self.path}")
+        store, folder = filesystem.arrow_location(self.spark, self.path)
+        is_export, columns = self._name_test(), to_arrow_schema(StructType.fromDDL(ranges.LISTED))
+
+        def list_folder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _ in batches:
+                found = (row for row in listing.walk(store, folder) if is_export(row["source_file"]))
+                for page in batched(found, listing.NAMES_PER_PAGE):
+                    yield pa.RecordBatch.from_pylist(page, columns)
+
+        return ticks.mapInArrow(list_folder, ranges.LISTED)
+
+    def bookmark(self, limit: int | None = None) -> Bookmark:
+        """How far the manifest is written. A line counts once its line feed is there."""
+        store, folder = filesystem.arrow_location(self.spark, self.path)
+        return Bookmark.at_end(store, f"{folder}/{self.rules.delivery_manifest}", limit)
+
+    def announced(self, since: Bookmark, until: Bookmark) -> DataFrame:
+        """Rows of `list_files` for a stretch of the manifest, or all if it was begun anew since."""
+        start = max(since.offset - 1, 0) if self.bookmark(since.offset) == since else 0
+        step, is_export = self.range_bytes, self._name_test()
+
+        def read(row: dict, manifest: ExportFile) -> Iterator[dict]:
+            for line in manifest.lines(row["id"], min(row["id"] + step, manifest.size)):
+                if is_export(name := line.removesuffix(b"\r").decode("utf-8-sig", "replace")):
+                    yield {"source_file": name}
+
+        stretches = self.spark.range(start, until.offset, step, (until.offset - start) // step + 1)
+        of_manifest = {"source_file": F.lit(self.rules.delivery_manifest), "size": F.lit(until.offset)}
+        return self.map_files(stretches.withColumns(of_manifest), read, ranges.LISTED).distinct()
+
+    def describe(self, files: DataFrame) -> DataFrame:
+        """Rows of `list_files` with `size` and `modified`, which are null only for absent files."""
+        return self.map_files(spread_by(files, "source_file"), ranges.describe, ranges.LISTED)
 
     def examine(self, files: DataFrame) -> Exports:
         """Some rows of `list_files`, cut into ranges that know the number of their first line."""
-        step = self.range_bytes
-
-        def cut(row: dict, file: ExportFile) -> Iterator[dict]:
-            form, size = file.examine(row["size"])
-            length = step if form == PLAIN else max(size, 1)
-            for start in range(0, max(size, 1), length):
-                yield row | {
-                    "form": form,
-                    "size": size,
-                    "start": start,
-                    "end": min(start + length, size),
-                }
-
-        def count_lines(row: dict, file: ExportFile) -> Iterator[dict]:
-            is_last = row["end"] == row["size"]
-            pieces = () if is_last else file.pieces(row["form"], row["start"], row["end"])
-            yield row | {"lines": sum(piece.count(b"\n") for piece in pieces)}
-
-        ranges = checkpoint(self.map_files(spread_by(files, "source_file"), cut, _RANGE))
-        volumes = ranges.agg(*[self._volume(feed) for feed in Feed]).first()
-        first_line = F.lit(1).cast("bigint")
-        if not any(volume.has_long_file for volume in volumes):
-            return Exports(self, ranges.withColumn("first_line", first_line), volumes)
-        spread = spread_by(ranges, "source_file", "start")
-        in_file = Window.partitionBy("source_file").orderBy("start")
-        first_line += F.sum("lines").over(in_file) - F.col("lines")
-        counted = self.map_files(spread, count_lines, f"{_RANGE}, lines bigint")
-        return Exports(self, checkpoint(counted.withColumn("first_line", first_line)), volumes)
-
-    def map_files(
-        self, rows: DataFrame, work: Callable[[dict, ExportFile], Iterable[dict]], schema: str
-    ) -> DataFrame:
-        """The rows that `work` makes of each of `rows` and its `source_file`, in tasks."""
+        cut = partial(ranges.cut, range_bytes=self.range_bytes)
+        spans = checkpoint(self.map_files(spread_by(files, "source_file"), cut, ranges.RANGE))
+        volumes = self._volumes(spans)
+        if volumes.later_ranges:
+            spans = checkpoint(spans.where(_is_whole()).union(self._link(spans.where(~_is_whole()))))
+            volumes = self._volumes(spans)
+        return Exports(self, spans, volumes)
+
+    def map_files(self, rows: DataFrame, work: FileWork, schema: str) -> DataFrame:
+        """The rows that `work` makes of each of `rows` and its `source_file`, in tasks.
+
+        A result that holds much text gives the number of its bytes as `weight`.
+        """
         store, folder = filesystem.arrow_location(self.spark, self.path)
         columns = to_arrow_schema(StructType.fromDDL(schema))
 
         def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             made, weight = [], 0
             for row in chain.from_iterable(batch.to_pylist() for batch in batches):
-                for result in work(row, ExportFile(store, f"{folder}/{row['source_file']}")):
+                path = f"{folder}/{row['source_file']}"
+                file = ExportFile(store, path, row["size"] or 0, row.get("form", PLAIN))
+                for result in work(row, file):
                     made.append(result)
-                    weight += OPENING_BYTES + len(result.get("text", ""))
+                    weight += OPENING_BYTES + result.get("weight", 0)
                     if weight >= 4 * PIECE_BYTES:
                         yield pa.RecordBatch.from_pylist(made, columns)
                         made, weight = [], 0
@@ -122,35 +143,41 @@ class DropFolder:
 
         return rows.mapInArrow(on_partition, schema)
 
-    def _listed_for_each(self, ticks: DataFrame) -> DataFrame:
-        if not filesystem.exists(self.spark, self.path):
-            raise FileNotFoundError(f"There is no folder {self.path}")
-        store, folder = filesystem.arrow_location(self.spark, self.path)
-        tokens = [str(feed) for feed in self.feeds]
+    def _link(self, spans: DataFrame) -> DataFrame:
+        quoted = self.rules.multiline_fields
+        header_lines = {layout_of(feed, self.rules).header_line for feed in self.feeds if quoted}
+        survey = partial(ranges.survey, with_quotes=quoted)
+        per_file = (
+            self.map_files(spread_by(spans, "source_file", "start"), survey, ranges.SURVEYED)
+            .groupBy("source_file", "modified", "size", "form")
+            .agg(F.sort_array(F.collect_list(F.struct(*ranges.SUMMARY))).alias("summaries"))
+        )
+        link = partial(ranges.link, header_lines=header_lines)
+        return self.map_files(spread_by(per_file, "source_file"), link, ranges.RANGE)
+
+    def _name_test(self) -> Callable[[str], bool]:
+        tokens, manifest = [str(feed) for feed in self.feeds], self.rules.delivery_manifest
         unfinished = tuple(self.rules.unfinished_prefixes)
-        columns = to_arrow_schema(StructType.fromDDL(_LISTED))
 
-        def list_folder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = (
-                {"source_file": entry.base_name, "modified": entry.mtime, "size": entry.size}
-                for _ in batches
-                for entry in store.get_file_info(FileSelector(folder))
-                if entry.is_file
-                and any(token in entry.base_name for token in tokens)
-                and not entry.base_name.startswith(unfinished)
-            )
-            return (pa.RecordBatch.from_pylist(some, columns) for some in batched(found, 10_000))
+        def is_export(name: str) -> bool:
+            is_other = name.startswith(unfinished) or name == manifest or "/" in name
+            return not is_other and any(token in name for token in tokens)
 
-        return ticks.mapInArrow(list_folder, _LISTED)
+        return is_export
 
-    def _volume(self, feed: Feed) -> Column:
-        own, long = F.col("source_file").contains(feed.value), F.col("size") > self.range_bytes
-        return F.struct(
-            F.count_if(own).alias("ranges"),
-            F.zeroifnull(F.sum(F.when(own, F.col("end") - F.col("start")))).alias("size"),
-            F.bool_or(own & long).alias("has_long_file"),
-            F.bool_or(own & long & (F.col("form") != PLAIN)).alias("has_long_packed_file"),
-        ).alias(feed.value)
+    def _volumes(self, spans: DataFrame) -> Row:
+        def of_feed(feed: Feed) -> Column:
+            own = F.col("source_file").contains(feed.value)
+            is_long = _is_whole() & (F.col("text_bytes") > self.range_bytes)
+            return F.struct(
+                F.count_if(own).alias("ranges"),
+                F.zeroifnull(F.sum(F.when(own, F.col("text_bytes")))).alias("size"),
+                F.bool_or(own & is_long).alias("has_long_uncut_file"),
+            ).alias(feed.value)
+
+        later_ranges = F.count_if(F.col("start") > 0).alias("later_ranges")
+        available = F.count_if((F.col("start") == 0) & (F.col("form") != UNAVAILABLE))
+        return spans.agg(*map(of_feed, Feed), later_ranges, available.alias("available")).first()
 
 
 @dataclass(frozen=True)
@@ -165,62 +192,107 @@ class Exports:
         """Whether any of the files, if only an empty one, is of this feed."""
         return self.volumes[feed.value].ranges > 0
 
+    def available(self) -> Exports:
+        """These exports less those that were absent, locked or still growing when examined."""
+        return replace(self, ranges=self.ranges.where(F.col("form") != UNAVAILABLE))
+
     def without(self, files: DataFrame) -> Exports:
         """These exports less each `source_file` of `files`, which won't be read."""
         return replace(self, ranges=self.ranges.join(files, "source_file", "left_anti"))
 
+    def with_time_layouts(self, files: DataFrame) -> Exports:
+        """These exports, with their lines to carry the `time_layout` of each `source_file`."""
+        layouts = files.select("source_file", "time_layout")
+        return replace(self, ranges=self.ranges.join(layouts, "source_file", "left"))
+
     def files(self) -> DataFrame:
         """Each `source_file`, when it was last written, as `received_at`, and its `form`."""
-        return self.ranges.where("start = 0").selectExpr("source_file", _RECEIVED_AT, "form")
+        return self.versions().selectExpr("source_file", _RECEIVED_AT, "form")
+
+    def versions(self) -> DataFrame:
+        """Each `source_file` as it was found: when `modified`, its stored `size`, and its `form`."""
+        return self.ranges.where("start = 0").select("source_file", "modified", "size", "form")
 
     def headers(self, layout: Layout) -> DataFrame:
         """`source_file` and `headings` of each of a feed's files that has a header."""
-        openings = self.ranges.where("start = 0").withColumn("end", F.col("start"))
-        described = _with_headings(replace(self, ranges=openings).pieces(layout), layout)
+        openings = replace(self, ranges=self.ranges.where("start = 0"))
+        described = _with_headings(openings._read(layout, lambda row, _: [row], _OF_FILE), layout)
         return described.where("headings IS NOT NULL").select("source_file", "headings")
 
     def lines(self, layout: Layout) -> DataFrame:
         """Every non-empty line of a feed's files from the header on, and a line 0 for each file.
 
         Besides `source_file`, `row_ord` (the line's number) and `line`, each row carries its file's
-        `received_at` and `form`, its `headings`, their number as `width`, and `positions`: for each
-        of the layout's fields, its place among the headings, from 0, or null if the file lacks it.
-        Headings and width are null in a file whose header is absent or empty.
+        `received_at`, `form` and `time_layout`, its `headings`, their number as `width`, and
+        `positions`: for each of the layout's fields, its place among the headings, from 0, or null
+        if the file lacks it. Headings and width are null in a file whose header is absent or empty.
+
+        If the folder's rules allow `multiline_fields`, the lines of a record come as one, under the
+        number of the first. It isn't `closed` if one of its quotes never is.
         """
-        lines = (
-            _with_headings(self.pieces(layout), layout)
-            .selectExpr(
-                *_PER_FILE, "first_line", r"posexplode(split(string(text), '\n')) AS (at, line)"
+        if self.folder.rules.multiline_fields:
+            read = partial(_read_records, header_line=layout.header_line)
+            lines = (
+                _with_headings(self._read(layout, read, _RECORDS), layout)
+                .selectExpr(*_PER_FILE, "inline(records)")
+                .selectExpr(*_PER_FILE, "row_ord", "string(text) AS line", "closed")
+            )
+        else:
+            split = r"posexplode(split(string(text), '\n')) AS (at, line)"
+            lines = (
+                _with_headings(self.pieces(layout), layout)
+                .selectExpr(*_PER_FILE, "first_line", split)
+                .selectExpr(*_PER_FILE, "first_line + at AS row_ord", "line", "true AS closed")
             )
-            .selectExpr(*_PER_FILE, "first_line + at AS row_ord", "line")
-        )
         without_return = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line"
         written = rf"row_ord >= {layout.header_line} AND line NOT IN ('', '\r')"
         return lines.where(f"row_ord = 0 OR {written}").selectExpr(
-            *_PER_FILE, "row_ord", without_return
+            *_PER_FILE, "row_ord", without_return, "closed"
         )
 
     def pieces(self, layout: Layout) -> DataFrame:
         """The `text` of a feed's files, after an empty line 0, in pieces of whole lines."""
+        return self._read(layout, _read_pieces, _PIECE)
+
+    def _read(self, layout: Layout, work: FileWork, schema: str) -> DataFrame:
         header_line = layout.header_line
 
-        def read(row: dict, file: ExportFile) -> Iterator[dict]:
-            pieces, number = file.pieces(row["form"], row["start"], row["end"]), row["first_line"]
-            if row["start"] == 0:
-                pieces, number = chain([b"\n" + next(pieces, b"")], pieces), 0
-            header = file.line(row["form"], header_line)
-            for piece in pieces:
-                yield row | {"header": header, "first_line": number, "text": piece}
-                number += piece.count(b"\n")
+        def with_header(row: dict, file: ExportFile) -> Iterable[dict]:
+            return work(row | {"header": file.line(header_line)}, file)
 
         volume = self.volumes[layout.feed.value]
         cores = self.folder.spark.sparkContext.defaultParallelism
         worthwhile = (volume.size + OPENING_BYTES * volume.ranges) // LEAST_TASK_BYTES + 1
         tasks = max(math.ceil(volume.size / self.folder.range_bytes), min(cores, worthwhile))
         own = self.ranges.where(F.col("source_file").contains(layout.feed.value))
-        pieces = self.folder.map_files(own.repartition(tasks), read, _PIECE)
-        # Only one task can unpack a file, but many can parse what comes out.
-        return pieces.repartition(tasks) if volume.has_long_packed_file else pieces
+        made = self.folder.map_files(own.repartition(tasks), with_header, schema)
+        # Where only one task can unpack a file, many can still parse what comes out.
+        return made.repartition(tasks) if volume.has_long_uncut_file else made
+
+
+def _is_whole() -> Column:
+    return (F.col("start") == 0) & (F.col("end") == F.col("size"))
+
+
+def _read_pieces(row: dict, file: ExportFile) -> Iterator[dict]:
+    pieces, number = file.pieces(row["start"], row["end"]), row["first_line"]
+    if row["start"] == 0:
+        pieces, number = chain([b"\n" + next(pieces, b"")], pieces), 0
+    for piece in pieces:
+        yield row | {"first_line": number, "text": piece, "weight": len(piece)}
+        number += piece.count(b"\n")
+
+
+def _read_records(row: dict, file: ExportFile, header_line: int) -> Iterator[dict]:
+    own, later = file.lines(row["start"], row["end"]), file.lines(row["end"], file.size)
+    in_quotes = header_line in row["quoted_below"]
+    held, weight = [Record(0, b"", True)] if row["start"] == 0 else [], 0
+    for record in whole_records(own, later, row["first_line"], in_quotes, header_line):
+        held.append(record)
+        if (weight := weight + len(record.text) + 1) >= PIECE_BYTES:
+            yield row | {"records": held, "weight": weight}
+            held, weight = [], 0
+    yield row | {"records": held, "weight": weight}
 
 
 def _with_headings(pieces: DataFrame, layout: Layout) -> DataFrame:

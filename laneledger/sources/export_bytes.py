@@ -2,98 +2,91 @@
 
 from __future__ import annotations
 
-import bz2
-import gzip
-import io
-import lzma
-import re
-import zipfile
-import zlib
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import islice
-from typing import BinaryIO
 
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSystem
 
-PLAIN, DAMAGED = "plain", "damaged"
-PIECE_BYTES = 1 << 20
+from laneledger.sources import bzip2_blocks
+from laneledger.sources.unpacking import CHUNK_BYTES, PLAIN, SIGNATURE_BYTES, form_of, unpack
 
-# The first bytes of each kind of packed file.
-_SIGNATURES = {
-    "gzip": rb"\x1f\x8b",
-    "bzip2": rb"BZh[1-9](1AY&SY|\x17rE8P\x90)",
-    "xz": rb"\xfd7zXZ\x00",
-    "zip": rb"PK(\x03\x04|\x05\x06)",
-}
-_DAMAGE = (EOFError, gzip.BadGzipFile, lzma.LZMAError, zipfile.BadZipFile, zlib.error)
+# The forms of files that give no text: for good, and because they can't be had just now.
+DAMAGED, UNAVAILABLE = "damaged", "unavailable"
+PIECE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
 class ExportFile:
-    """One file. Positions count the bytes of its text, and a line belongs where it starts."""
+    """One file, of the `size` and `form` that it was found to have.
+
+    Positions count its stored bytes. A plain or bzip2 file can be read from any of them, and
+    others only whole. A line belongs to the range that holds the line feed before it.
+    """
 
     store: FileSystem
     path: str
+    size: int = 0
+    form: str = PLAIN
 
-    def examine(self, size: int) -> tuple[str, int]:
-        """The form of a file of `size` bytes, told by its first ones, and the size of its text.
-
-        A packed file is read to its end, so that damage anywhere shows before any line is used. A
-        file that is gone or may not be read counts as damaged. Any other failure of the storage
-        is raised, so that the task is tried again rather than a sound file quarantined.
-        """
+    def look(self) -> FileInfo | None:
+        """What the storage says of the file now, if it is there."""
         try:
-            with self._open(PLAIN) as raw:
-                start = raw.read(10)
-            form = next(
-                (name for name, bytes_ in _SIGNATURES.items() if re.match(bytes_, start)), PLAIN
-            )
-            if form == PLAIN:
-                return form, size
-            with self._open(form) as text:
-                return form, sum(map(len, iter(lambda: text.read(PIECE_BYTES), b"")))
-        except (*_DAMAGE, FileNotFoundError, PermissionError):
-            return DAMAGED, 0
-        except OSError as failure:
-            if str(failure) != "Invalid data stream":
-                raise
-            return DAMAGED, 0
-
-    def line(self, form: str, number: int) -> bytes | None:
-        """The line of this number, from 1, without its line feed."""
-        with self._open(form) as text:
-            found = next(islice(text, number - 1, None), None)
-        return found and found.removesuffix(b"\n")
-
-    def pieces(self, form: str, start: int, end: int) -> Iterator[bytes]:
-        """The lines that start from `start` up to `end`, about `PIECE_BYTES` at a time."""
-        with self._open(form) as text:
-            if start:
-                text.seek(start - 1)
-                start += len(text.readline(end - start + 1)) - 1
-            while start < end and (piece := text.read(min(PIECE_BYTES, end - start))):
-                piece += b"" if piece.endswith(b"\n") else text.readline()
-                start += len(piece)
-                yield piece
-
-    @contextmanager
-    def _open(self, form: str) -> Iterator[BinaryIO]:
-        unpackers = {"gzip": gzip.open, "bzip2": bz2.open, "xz": lzma.open, "zip": _only_member}
-        raw = io.BytesIO() if form == DAMAGED else self.store.open_input_file(self.path)
-        with io.BufferedReader(raw) as stored:
-            yield unpackers[form](stored) if form in unpackers else stored
-
-
-def _only_member(stored: BinaryIO) -> BinaryIO:
-    if stored.seek(0, io.SEEK_END) < 100:
-        # The archive reader probes before the start of a tiny file, which Arrow's files refuse.
-        stored.seek(0)
-        stored = io.BytesIO(stored.read())
-    try:
-        archive = zipfile.ZipFile(stored)
-        (member,) = [entry for entry in archive.infolist() if not entry.is_dir()]
-        return archive.open(member)
-    except (RuntimeError, ValueError) as refusal:
-        raise zipfile.BadZipFile("An archive must hold one file, which isn't locked") from refusal
+            found = self.store.get_file_info(self.path)
+        except PermissionError:
+            return None
+        return found if found.is_file else None
+
+    def sniff(self) -> str:
+        """The form that the file's first bytes show."""
+        with self.store.open_input_file(self.path) as stored:
+            return form_of(stored.read(SIGNATURE_BYTES))
+
+    def marks(self, start: int, end: int) -> list[bzip2_blocks.Mark]:
+        """The block boundaries in a range of a bzip2 file."""
+        with self.store.open_input_file(self.path) as stored:
+            return list(bzip2_blocks.find_marks(stored, start, end))
+
+    def chunks(self, start: int, end: int) -> Iterator[bytes]:
+        """The text of a range, cut anywhere. Raises `DamagedFileError` on reaching damage."""
+        if self.form in (DAMAGED, UNAVAILABLE) or start >= end:
+            return
+        with self.store.open_input_file(self.path) as stored:
+            if stored.size() < self.size:
+                raise OSError(f"{self.path} has shrunk since it was examined")
+            if self.form == PLAIN:
+                for offset in range(start, end, CHUNK_BYTES):
+                    yield stored.read_at(min(CHUNK_BYTES, end - offset), offset)
+            elif (start, end) == (0, self.size):
+                yield from unpack(self.form, stored)
+            else:
+                yield from bzip2_blocks.unpack_range(stored, start, end, self.size)
+
+    def pieces(self, start: int, end: int, least: int = PIECE_BYTES) -> Iterator[bytes]:
+        """The whole lines of a range, `least` bytes or more at a time."""
+        held, is_own = bytearray(), start == 0
+        for chunk in self.chunks(start, end):
+            if not is_own:
+                _, line_feed, chunk = chunk.partition(b"\n")
+                is_own = bool(line_feed)
+            held += chunk
+            if len(held) >= least and b"\n" in chunk:
+                cut = held.rindex(b"\n") + 1
+                yield bytes(held[:cut])
+                del held[:cut]
+        for chunk in self.chunks(end, self.size) if is_own else ():
+            rest, line_feed, _ = chunk.partition(b"\n")
+            held += rest + line_feed
+            if line_feed:
+                break
+        if held:
+            yield bytes(held)
+
+    def lines(self, start: int, end: int) -> Iterator[bytes]:
+        """The lines of a range one by one, without their line feeds."""
+        for piece in self.pieces(start, end, least=1):
+            yield from piece.removesuffix(b"\n").split(b"\n")
+
+    def line(self, number: int) -> bytes | None:
+        """The line of this number, from 1."""
+        return next(islice(self.lines(0, self.size), number - 1, None), None)

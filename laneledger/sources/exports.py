@@ -10,18 +10,22 @@ from pyspark.sql import functions as F
 
 from laneledger.functions.naming import name_labels
 from laneledger.functions.parsing import split_fields
+from laneledger.operators.riders import REJECT
 from laneledger.rules import DEFAULT_RULES, Rules
-from laneledger.runtime import with_columns_once
+from laneledger.runtime import checkpoint, with_columns_once
 from laneledger.sources.drop_folder import Exports
-from laneledger.sources.export_bytes import DAMAGED
+from laneledger.sources.export_bytes import DAMAGED, UNAVAILABLE
 from laneledger.sources.feeds import Feed, Field, Layout, layout_of
 from laneledger.sources.screening import NON_DATA, RECORD, Screened, screen
+from laneledger.sources.time_votes import elect_time_layouts
 
 BAD_HEADER = "header"
+BAD_QUOTE = "quote"
 BAD_WIDTH = "width"
 REJECT_SCHEMA = "source_file string, row_ord bigint, reason string, field string, line string"
 
 _ORIGIN = ("source_file", "row_ord", "received_at")
+_OF_LINE = ("form", "time_layout", "line", "closed")
 
 
 class MissingFeedError(FileNotFoundError):
@@ -32,25 +36,47 @@ class UnreadableExportError(ValueError):
     """A strict run met a file or line that would have been quarantined."""
 
 
-def read_feed(exports: Exports, feed: Feed, rules: Rules = DEFAULT_RULES) -> Screened:
+def read_feed(
+    exports: Exports, feed: Feed, rules: Rules = DEFAULT_RULES, inferred: DataFrame | None = None
+) -> Screened:
     """One feed's files as one typed table, aligned by heading, and what couldn't be read.
 
     Headings that the feed doesn't use are ignored; an absent heading or an empty field gives null.
-    A line is rejected for its `width`, a `time` or a `number`. A file that is `damaged` or lacks a
-    usable `header` is refused whole, as one reject with that reason and `row_ord` 0.
+    A line is rejected for an open `quote`, its `width`, a `time` or a `number`. A file that is
+    `damaged`, is `unavailable` or lacks a usable `header` is refused whole, as one reject with that
+    reason and `row_ord` 0. A caller that has the feed's `inferred_time_layouts` may pass them on.
 
     Each of the two results streams through the files, so that nothing the size of them is stored.
     """
-    parsed = parse_feed(exports, feed, rules)
+    parsed = parse_feed(exports, feed, rules, inferred)
     return Screened(records_of(parsed), rejects_of(parsed))
 
 
-def parse_feed(exports: Exports, feed: Feed, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def inferred_time_layouts(exports: Exports, feed: Feed, rules: Rules) -> DataFrame | None:
+    """Each file's `time_layout` and whether it is `ambiguous`, if the rules have them inferred.
+
+    Every line that is as wide as its header has a vote. This takes one more pass over the files.
+    """
+    if not rules.infer_time_layouts:
+        return None
+    layout = layout_of(feed, rules)
+    elected = elect_time_layouts(read_texts(exports, layout), layout.dated_by)
+    files = exports.files().where(F.col("source_file").contains(feed.value)).select("source_file")
+    undecided = {"votes": 0, "ambiguous": False}
+    return checkpoint(files.join(elected, "source_file", "left").fillna(undecided))
+
+
+def parse_feed(
+    exports: Exports, feed: Feed, rules: Rules = DEFAULT_RULES, inferred: DataFrame | None = None
+) -> DataFrame:
     """A typed row with its `outcome` for each data line, and for each file that is refused."""
     layout = layout_of(feed, rules)
+    if rules.infer_time_layouts:
+        exports = exports.with_time_layouts(inferred or inferred_time_layouts(exports, feed, rules))
     wanted = f"if({_is_usable(layout)}, row_ord > {layout.header_line}, row_ord = 0)"
     outcome = f"""CASE
-        WHEN row_ord = 0 THEN if(form = '{DAMAGED}', form, '{BAD_HEADER}')
+        WHEN row_ord = 0 THEN if(form IN ('{DAMAGED}', '{UNAVAILABLE}'), form, '{BAD_HEADER}')
+        WHEN NOT closed THEN '{BAD_QUOTE}'
         WHEN NOT fits_header THEN '{BAD_WIDTH}'
         ELSE outcome END"""
     return screen(_texts(exports.lines(layout).where(wanted), layout), layout).selectExpr(
@@ -74,6 +100,13 @@ def rejects_of(parsed: DataFrame, *fields: str) -> DataFrame:
     )
 
 
+def with_riding_rejects(parsed: DataFrame) -> DataFrame:
+    """The sound rows of `parse_feed` and its rejects together, told apart by their `REJECT`."""
+    reject = "struct(source_file, row_ord, outcome AS reason, field, line)"
+    tagged = parsed.withColumn(REJECT, F.expr(f"if(outcome = '{RECORD}', NULL, {reject})"))
+    return tagged.where(f"outcome != '{NON_DATA}'").drop("outcome", "field", "line")
+
+
 def read_texts(exports: Exports, layout: Layout) -> DataFrame:
     """The layout's fields as delivered, unquoted, in each line that is as wide as its header."""
     texts = _texts(_data_lines(exports, layout), layout).where("fits_header")
@@ -117,7 +150,8 @@ def read_every_heading(exports: Exports, feed: Feed, rules: Rules = DEFAULT_RULE
     if layout.bands:
         raise ValueError(f"{feed} headings repeat in every band; use read_cells")
     seen = exports.headers(layout).select(F.explode("headings").alias("heading")).distinct()
-    headings = name_labels(seen.orderBy("heading"), (*_ORIGIN, "form", "line", "fits_header"))
+    texts = [row.heading for row in seen.orderBy("heading").collect()]
+    headings = name_labels(texts, (*_ORIGIN, *_OF_LINE, "fits_header"))
     layout = replace(layout, fields=tuple(Field(*named) for named in headings.items()))
     return read_texts(exports, layout)
 
@@ -135,7 +169,8 @@ def require_no_rejects(rejects: DataFrame) -> None:
     if first:
         place = f"line {first.row_ord} of " if first.row_ord else ""
         field = f" in {first.field}" if first.field else ""
-        fault = "damaged file" if first.reason == DAMAGED else f"bad {first.reason}{field}"
+        is_unread = first.reason in (DAMAGED, UNAVAILABLE)
+        fault = f"{first.reason} file" if is_unread else f"bad {first.reason}{field}"
         raise UnreadableExportError(f"Cannot read {place}{first.source_file}: {fault}")
 
 
@@ -152,7 +187,7 @@ def _texts(lines: DataFrame, layout: Layout) -> DataFrame:
     """`lines` with a text column per field."""
     cells = [f"{_cell(field, n)} AS `{field.name}`" for n, field in enumerate(layout.fields)]
     return lines.selectExpr("*", f"{split_fields('line')} AS cells").selectExpr(
-        *_ORIGIN, "form", "line", "size(cells) = width AS fits_header", *cells
+        *_ORIGIN, *_OF_LINE, "closed AND size(cells) = width AS fits_header", *cells
     )
 
 

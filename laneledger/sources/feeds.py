@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, StrEnum
 
 from laneledger.rules import Rules
@@ -60,7 +60,8 @@ class Layout:
     """Where a feed's files keep their header, and which fields are read from them.
 
     A line with nothing in `data_marker` is a footer or a note rather than a record. `bands` names
-    the band of every column; a banded file must have exactly that many columns.
+    the band of every column; a banded file must have exactly that many columns. Without any
+    `time_layouts`, each file has one of its own, which is inferred.
     """
 
     feed: Feed
@@ -129,6 +130,12 @@ UNSENT_FIELDS = (
 
 def layout_of(feed: Feed, rules: Rules) -> Layout:
     """The layout of a feed's files under the given rules."""
+    layout = table_layout(feed, rules)
+    return replace(layout, time_layouts=()) if rules.infer_time_layouts else layout
+
+
+def table_layout(feed: Feed, rules: Rules) -> Layout:
+    """The layout of a feed that comes as a table of text. Its time layouts are never inferred."""
     match feed := Feed(feed):
         case Feed.TRIPS:
             times = rules.trip_time_layouts

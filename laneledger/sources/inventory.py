@@ -75,15 +75,22 @@ def copied_files(exports: Exports, deliveries: DataFrame | None = None) -> DataF
 
     def of_feed(feed: Feed) -> DataFrame:
         layout = layout_of(feed, exports.folder.rules)
-        pieces = exports.pieces(layout).where(F.col("form") != DAMAGED)
-        digest = F.concat_ws(":", "first_line", F.sha2("text", 256)).alias("piece")
-        return pieces.select(F.lit(feed.value).alias("feed"), "source_file", digest)
+        pieces = exports.available().pieces(layout).where(F.col("form") != DAMAGED)
+        each_byte = F.decode("text", "ISO-8859-1")
+        lines = pieces.select("*", F.posexplode(F.split(each_byte, "\n")).alias("at", "line"))
+        number = F.col("first_line") + F.col("at")
+        digest = F.when(F.col("line") != "", F.md5(F.concat_ws(":", number, "line")))
+        return lines.select(
+            F.lit(feed.value).alias("feed"), "source_file", number.alias("n"), digest.alias("md5")
+        )
 
+    # Numbered lines are digested, so it doesn't matter how a file was packed or cut into pieces.
+    halves = [F.bit_xor(F.conv(F.substring("md5", at, 15), 16, 10).cast("long")) for at in (1, 17)]
     arrivals = exports.files() if deliveries is None else deliveries
     files = checkpoint(
         reduce(DataFrame.unionByName, map(of_feed, exports.folder.feeds))
         .groupBy("feed", "source_file")
-        .agg(F.sha2(F.array_join(F.sort_array(F.collect_list("piece")), " "), 256).alias("digest"))
+        .agg(F.struct(F.max("n"), *halves).alias("digest"))
         .join(arrivals.select("source_file", "received_at"), "source_file", "left")
     )
     first = F.min_by("source_file", F.struct("received_at", "source_file")).alias("source_file")

@@ -7,10 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.functions import parsing
+from laneledger.functions import parsing, time_shapes
 from laneledger.rules import DEFAULT_RULES, Rules
 from laneledger.runtime import with_columns_once
-from laneledger.sources.feeds import Feed, Field, Kind, Layout, layout_of
+from laneledger.sources.feeds import Feed, Field, Kind, Layout, table_layout
 
 RECORD = "record"
 NON_DATA = "non_data"
@@ -33,9 +33,12 @@ def screen(texts: DataFrame, layout: Layout) -> DataFrame:
     """Convert the text columns of the layout's fields, and give every row an `outcome`.
 
     A row with a null data marker is a footer or a note, whatever else it holds. Otherwise a bad
-    time outranks a bad number, and `field` names the first column at fault.
+    time outranks a bad number, and `field` names the first column at fault. If the layout lists no
+    time layouts, each row brings its own as `time_layout`.
     """
     fields, data_marker = layout.fields, layout.data_marker
+    if not layout.time_layouts:
+        texts = with_columns_once(texts, {"time_parts": time_shapes.split_time(layout.dated_by)})
     times = [field for field in fields if field.kind in (Kind.DATE, Kind.TIME)]
     numbers = [field for field in fields if field.kind is not Kind.TEXT and field not in times]
     converted = [f"{_typed(field, layout)} AS typed_{field.name}" for field in fields]
@@ -55,13 +58,13 @@ def screen(texts: DataFrame, layout: Layout) -> DataFrame:
 
 def screen_transmittals(transmittals: DataFrame, rules: Rules = DEFAULT_RULES) -> Screened:
     """Type a table of transmittal text; one bad date or reported count rejects its whole row."""
-    return _screen_table(transmittals, layout_of(Feed.TRANSMITTALS, rules))
+    return _screen_table(transmittals, table_layout(Feed.TRANSMITTALS, rules))
 
 
 def screen_unsent_counts(unsent_counts: DataFrame, rules: Rules = DEFAULT_RULES) -> Screened:
     """Type a table of unsent batches, rejecting those without a real date, type and count."""
     texts = unsent_counts.withColumn("trx_type", F.col("trx_type").cast("string"))
-    return _screen_table(texts, layout_of(Feed.UNSENT, rules))
+    return _screen_table(texts, table_layout(Feed.UNSENT, rules))
 
 
 def _screen_table(texts: DataFrame, layout: Layout) -> Screened:
@@ -91,6 +94,9 @@ def _typed(field: Field, layout: Layout) -> str:
             return parsing.parse_count(text)
         case Kind.AMOUNT:
             return parsing.parse_amount(text)
+        case Kind.DATE | Kind.TIME if not layout.time_layouts:
+            time = time_shapes.time_in_layout("time_parts", "time_layout")
+            return f"cast({time} AS {field.kind.data_type})"
         case Kind.DATE:
             return parsing.parse_date(text, *layout.time_layouts)
         case Kind.TIME:

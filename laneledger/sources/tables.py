@@ -14,7 +14,7 @@ from laneledger.functions.parsing import date_part
 from laneledger.operators.periods import in_month
 from laneledger.rules import DEFAULT_RULES, Rules
 from laneledger.runtime import broadcast_if_small
-from laneledger.sources.feeds import Feed, layout_of
+from laneledger.sources.feeds import Feed, table_layout
 from laneledger.sources.screening import screen_transmittals, screen_unsent_counts
 
 TABLE_NAMES = {
@@ -66,7 +66,7 @@ class FeedTables:
 
     def records(self, feed: Feed, month: dt.date | None = None) -> DataFrame:
         """A feed's typed, sound rows: all, or those of one `month`. Unsent counts may be absent."""
-        layout, name = layout_of(feed, self.rules), TABLE_NAMES[feed]
+        layout, name = table_layout(feed, self.rules), TABLE_NAMES[feed]
         if feed == Feed.TRANSMITTALS:
             rows = screen_transmittals(self.table(name), self.rules).records
         elif feed != Feed.UNSENT:
@@ -81,11 +81,11 @@ class FeedTables:
         """The records of every feed that one month's reports depend on.
 
         Whether a trip counts is decided by its first row, which may bear another date. So trips
-        come as the whole files that touch the month, or all files if duplicates span them.
+        come as the whole files that touch the month, or if duplicates span files, as `_contenders`.
         """
         records = {feed: self.records(feed, month) for feed in Feed}
         if self.rules.dedup_across_files:
-            return records | {Feed.TRIPS: self.trips()}
+            return records | {Feed.TRIPS: self._contenders(month)}
         files = broadcast_if_small(records[Feed.TRIPS].select("source_file").distinct())
         return records | {
             Feed.TRIPS: self._trips_around(month).join(files, "source_file", "left_semi")
@@ -107,8 +107,12 @@ class FeedTables:
         """Trip rows that include all of every file with a row in `month`."""
         return self.trips()
 
+    def _contenders(self, month: dt.date) -> DataFrame:
+        """Trip rows whose first ones across files, as far as they are of `month`, are the feed's."""
+        return self.trips()
+
     def _as_text(self, feed: Feed, records: DataFrame) -> DataFrame:
-        layout = layout_of(feed, self.rules)
+        layout = table_layout(feed, self.rules)
         texts = {field.name: F.col(field.name).cast("string") for field in layout.fields}
         texts[layout.dated_by] = F.date_format(layout.dated_by, date_part(layout.time_layouts[0]))
         return records.withColumns(texts)

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from laneledger.plans.loading import MAX_FILES_PER_LOAD, FeedStore
 from laneledger.rules import DEFAULT_RULES, Rules
-from laneledger.runtime import checkpoint
 from laneledger.sources.drop_folder import DropFolder
 from laneledger.sources.feeds import Feed
 from laneledger.streaming.job import StreamingJob
@@ -16,8 +15,12 @@ from laneledger.streaming.job import StreamingJob
 class FolderWatch(StreamingJob):
     """Appends arriving exports to the typed tables and the quarantine of a `FeedStore`.
 
-    A batch holds the files that have arrived since the one before. They are read by their paths as
-    in any other load, which spreads a large file over many tasks. The folder isn't listed again.
+    Each trigger lists the folder once, and the store takes what it doesn't hold yet, so a file that
+    couldn't be read is tried again. Files are read by their paths as in any other load, which
+    spreads a large one over many tasks. The stream itself keeps no state.
+
+    If the rules name a manifest, a trigger lists nothing. It looks only at the manifest's new lines
+    and at the files that are still awaited, however many others the folder holds.
     """
 
     def __init__(
@@ -36,13 +39,17 @@ class FolderWatch(StreamingJob):
 
     def start(self) -> StreamingQuery:
         """Begin watching. A backlog is committed in lots of `max_files_per_load` files."""
-        return self._start_aggregation(self._folder.watch())
+        ticks = self.spark.readStream.load(
+            format="rate-micro-batch", rowsPerBatch=1, numPartitions=1
+        ).select("value")
+        return self._start(ticks if self.rules.delivery_manifest else self._folder.watch(ticks))
 
     def run(self) -> None:
         """Watch until the stream ends."""
         self.start().awaitTermination()
 
     def _commit(self, rows: DataFrame, batch: int) -> None:
-        arrived = checkpoint(rows)
-        if not arrived.isEmpty():
-            self.store.load(self._folder, arrived, self._max_files)
+        if self.rules.delivery_manifest:
+            self.store.load_new_files(self._folder.path, self._max_files)
+        else:
+            self.store.load(self._folder, rows, self._max_files)

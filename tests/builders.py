@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
+import zipfile
 from decimal import Decimal
 from pathlib import Path
 
@@ -118,6 +120,12 @@ def transmittal_file(*rows: dict, columns: list[tuple[str, str]] | None = None)
     return "\n".join(lines)
 
 
+def trip_file(*entry_times: str) -> str:
+    """The text of a trip export whose lines are all of trip 1."""
+    lines = [f"1,{time},NB01,0,101,TAG,1.00,V,AG0" for time in entry_times]
+    return "\n".join([TRIP_HEADER, *lines])
+
+
 def read_file(*lines: str) -> str:
     """The text of a plate-read export."""
     return "\n".join(["Plate read confidence", "", "", "", READ_HEADER, *lines])
@@ -128,6 +136,14 @@ def unsent_file(*lines: str) -> str:
     return "\n".join(["Unsent", "", "", "", "", "", "Unsent,Trx Date,Trx Type,Plaza", *lines])
 
 
+def zipped(*contents: bytes) -> bytes:
+    """An archive with a file for each of `contents`."""
+    with zipfile.ZipFile(archive := io.BytesIO(), "w", zipfile.ZIP_DEFLATED) as packing:
+        for number, content in enumerate(contents):
+            packing.writestr(f"{number}.csv", content)
+    return archive.getvalue()
+
+
 def write_files(folder: Path, texts: dict[str, str | bytes]) -> str:
     """Write each text, byte for byte, under its name, and return the folder's path."""
     folder.mkdir(parents=True, exist_ok=True)

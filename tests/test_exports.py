@@ -5,10 +5,8 @@ from __future__ import annotations
 import bz2
 import datetime as dt
 import gzip
-import io
 import lzma
 import os
-import zipfile
 from decimal import Decimal
 
 import pytest
@@ -30,6 +28,7 @@ from tests.builders import (
     transmittal_columns,
     transmittal_file,
     write_files,
+    zipped,
 )
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -48,13 +47,6 @@ def folder_with(request, spark, tmp_path):
     return listed
 
 
-def zipped(*contents: bytes) -> bytes:
-    with zipfile.ZipFile(archive := io.BytesIO(), "w", zipfile.ZIP_DEFLATED) as packing:
-        for number, content in enumerate(contents):
-            packing.writestr(f"{number}.csv", content)
-    return archive.getvalue()
-
-
 def test_column_order_quoting_and_line_ends_do_not_matter(folder_with):
     def backwards(line):
         return ",".join(reversed(line.split(",")))

@@ -85,7 +85,15 @@ def test_unpadded_and_twelve_hour_layouts_can_be_mixed(spark):
     check(spark, parsing.parse_date("text", *layouts), dates, ["3/1/2024 8:05", "13/1/2024"])
 
 
-@pytest.mark.parametrize("layout", ["M/yyyy", "MM/dd/yy", "MM/dd/yyyy hh:mm", "MM'dd'yyyy"])
+def test_short_years_month_names_and_fractions_can_be_listed(spark):
+    layouts = ("dd-MMM-yy HH:mm:ss.S", "yyMMdd HHmmss.SSS")
+    time = dt.datetime(2099, 3, 1, 8, 5, 9, 250_000)
+    accepted = dict.fromkeys(["01-Mar-99 08:05:09.25", "990301 080509.250"], time)
+    refused = ["01-Mrz-99 08:05:09.25", "01-Mar-99 08:05:09", "990301 080509.25"]
+    check(spark, parsing.parse_time("text", *layouts), accepted, refused)
+
+
+@pytest.mark.parametrize("layout", ["M/yyyy", "MM/dd/y", "MM/dd/yyyy hh:mm", "MM'dd'yyyy"])
 def test_incomplete_layouts_are_refused(layout):
     with pytest.raises(ValueError, match="must be made of"):
         parsing.parse_time("text", layout)
