@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from laneledger.functions import codes
 from laneledger.functions.clock import date_and_hour
 from laneledger.functions.measures import money_total, one_if, totals
+from laneledger.operators.riders import keep, riders
 from laneledger.rules import DEFAULT_RULES, Rules
 
 FARE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -24,12 +25,13 @@ def first_row_per_trip(trips: DataFrame, across_files: bool = False) -> DataFram
     applies the rank limit before the shuffle as well as after it, so a trip with any number of
     rows sends only one per input partition.
     """
+    apart = riders(trips)
     # The id leads the key because sorting compares numbers much faster than file names.
     if across_files:
         own_file = F.when(~codes.is_real_id("trip_id"), F.col("source_file"))
-        same_trip = Window.partitionBy("trip_id", own_file).orderBy("source_file", "row_ord")
+        same_trip = Window.partitionBy("trip_id", own_file, *apart).orderBy("source_file", "row_ord")
     else:
-        same_trip = Window.partitionBy("trip_id", "source_file").orderBy("row_ord")
+        same_trip = Window.partitionBy("trip_id", "source_file", *apart).orderBy("row_ord")
     ranked = trips.withColumn("occurrence", F.row_number().over(same_trip))
     return ranked.where(F.col("occurrence") == 1).drop("occurrence")
 
@@ -44,20 +46,24 @@ def accepted_trips(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     The order matters: a trip whose first row isn't billable is dropped, whatever later rows say.
     """
-    return first_row_per_trip(trips, rules.dedup_across_files).where(has_accepted_code(rules))
+    return keep(first_row_per_trip(trips, rules.dedup_across_files), has_accepted_code(rules))
 
 
-def prepare_trips(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The accepted trips that have a time, with `date`, `hour`, `direction` and `valid_tag`."""
-    # Deriving first lets the shuffle carry these short values in place of the raw text.
-    described = trips.withColumns(
+def describe_trips(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Trip rows with their `date`, `hour`, `direction` and `valid_tag`."""
+    return trips.withColumns(
         {
             **date_and_hour("entry_time"),
             "direction": codes.direction("plaza", rules),
             "valid_tag": codes.is_valid_tag("tag_status", rules),
         }
     )
-    return accepted_trips(described, rules).where(F.isnotnull("date"))
+
+
+def prepare_trips(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The accepted trips that have a time, with `date`, `hour`, `direction` and `valid_tag`."""
+    # Deriving first lets the shuffle carry these short values in place of the raw text.
+    return keep(accepted_trips(describe_trips(trips, rules), rules), F.isnotnull("date"))
 
 
 def tally_trips(prepared: DataFrame) -> DataFrame:
@@ -75,12 +81,13 @@ def tally_trips(prepared: DataFrame) -> DataFrame:
         one_if(codes.is_counted("trip_id")).alias("trips"),
         F.col("fare").alias("revenue"),
         F.col("fare").alias("highest_fare"),
+        *riders(prepared),
     )
 
 
 def roll_up(tallies: DataFrame, *keys: str) -> DataFrame:
     """The three measures per distinct `keys`."""
-    return tallies.groupBy(*keys).agg(
+    return tallies.groupBy(*keys, *riders(tallies)).agg(
         *totals("trips"),
         money_total("revenue").alias("revenue"),
         F.max("highest_fare").alias("highest_fare"),

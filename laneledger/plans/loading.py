@@ -3,21 +3,31 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.operators.periods import in_month
+from laneledger.plans.deliveries import STORED, VERSION, DeliveryLog
+from laneledger.plans.trip_index import Retraction, TripIndex
 from laneledger.rules import DEFAULT_RULES, Rules
-from laneledger.runtime import broadcast_if_small, checkpoint, run_together
+from laneledger.runtime import broadcast_if_small, checkpoint, own_checkpoints, run_together
 from laneledger.sinks.incremental import AppendTable, Removal
 from laneledger.sinks.outputs import OutputFolder
 from laneledger.sources.drop_folder import DropFolder, Exports
-from laneledger.sources.exports import REJECT_SCHEMA, read_feed, require_no_rejects
+from laneledger.sources.exports import (
+    REJECT_SCHEMA,
+    inferred_time_layouts,
+    read_feed,
+    require_no_rejects,
+)
 from laneledger.sources.feeds import Feed, layout_of
+from laneledger.sources.listing import Bookmark
 from laneledger.sources.tables import OUTLIER_DAYS_SCHEMA, TABLE_NAMES, FeedTables
+from laneledger.sources.time_votes import TIME_LAYOUT_SCHEMA
 
 # A backlog is committed in lots of this many files, so that a stop loses at most one lot's work.
 MAX_FILES_PER_LOAD = 50_000
@@ -28,17 +38,26 @@ class FeedStore:
 
     A load writes its rows first and is committed last, by one mark. Readers see committed loads
     only, and the next load takes the place of one that was stopped, so no row is lost or repeated.
-    A file is known by its name: a copy under another name is a new file.
+    A file is known by its name: a copy under another name is a new file. One that is absent or
+    can't be opened just now is left for the next load.
+
+    If the rules wait for files to settle or name a manifest, the store also tracks each file's
+    size and time. A changed file then replaces its earlier rows and rejects, in the same commit.
+    If they deduplicate trips across files, it keeps a `trip_index` current.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         self.spark = spark
         self.rules = rules
-        self._output = OutputFolder(spark, folder)
-        self._files = AppendTable(self._output, "loaded_files", "source_file string, form string")
-        self._withdrawn = AppendTable(
-            self._output, "withdrawn_files", "feed string, source_file string"
+        self._output = output = OutputFolder(spark, folder)
+        self._files = AppendTable(
+            output, "loaded_files", "source_file string, form string, size bigint, modified timestamp"
         )
+        self._replaced = AppendTable(output, "replaced_files", "source_file string, loaded_in bigint")
+        self._withdrawn = AppendTable(output, "withdrawn_files", "feed string, source_file string")
+        self._trip_dates = AppendTable(output, "trip_file_dates", "source_file string, date date")
+        self._deliveries = DeliveryLog(output)
+        self._index = TripIndex(spark, f"{folder}/trip_index")
 
     def is_empty(self) -> bool:
         """Whether no load has been committed in this folder."""
@@ -46,18 +65,31 @@ class FeedStore:
 
     def table(self, feed: Feed) -> DataFrame:
         """A feed's records with their `date`; a filter on it reads only those dates' files."""
-        return self._records(feed).read(self._files.last_batch()).drop("batch")
+        return self._current(self._records(feed)).drop("batch")
+
+    def trips_around(self, month: dt.date) -> DataFrame:
+        """Trip rows that include all of every file with a row in `month`.
+
+        Each load notes the dates of its trip files, so only those files' folders are read.
+        """
+        if not self._trip_dates.has(0):
+            return self.table(Feed.TRIPS)
+        dates = self._current(self._trip_dates)
+        files = dates.where(in_month(month)).select("source_file")
+        folders = dates.join(files, "source_file", "left_semi")
+        return self._unreplaced(self._records(Feed.TRIPS).read_folders(folders)).drop("batch")
 
-    def loads_touching(self, feed: Feed, month: dt.date) -> DataFrame:
-        """A feed's records from just the loads that have any in `month`, and so whole files."""
-        records = self._records(feed).read(self._files.last_batch())
-        loads = records.where(in_month(month)).select("batch").distinct().collect()
-        return records.where(F.col("batch").isin([load.batch for load in loads])).drop("batch")
+    def trip_index(self) -> TripIndex | None:
+        """The index of each trip's first row across files, if one is kept and has caught up."""
+        return self._index if self._index.note() == self._progress() else None
 
     def rejects(self) -> DataFrame:
         """The refused files and rejected lines of every `feed`."""
-        last = self._files.last_batch()
-        return _of_all_feeds(lambda feed: self._rejects(feed).read(last)).drop("batch")
+        return _of_all_feeds(lambda feed: self._current(self._rejects(feed))).drop("batch")
+
+    def time_layouts(self) -> DataFrame:
+        """Per `feed` and file, any inferred `time_layout`, its `votes`, and if it's `ambiguous`."""
+        return _of_all_feeds(lambda feed: self._current(self._time_layouts(feed))).drop("batch")
 
     def row_counts(self) -> DataFrame:
         """The stored `row_count` of each `feed`, `source_file` and `date`."""
@@ -75,16 +107,17 @@ class FeedStore:
 
     def load_report(self) -> DataFrame:
         """Per loaded file and feed: its `form`, its rows and rejects, and the dates spanned."""
-        feeds = F.filter(
-            F.lit([feed.value for feed in Feed]), lambda token: F.contains("source_file", token)
-        )
-        files = self.loaded_files().select(F.explode(feeds).alias("feed"), "source_file", "form")
-        outcomes = files.join(self._outcomes(), ["feed", "source_file"], "left")
-        return outcomes.fillna(0, ["loaded", "rejected"])
+        return self._with_outcomes(self.loaded_files().select("source_file", "form"))
+
+    def delivery_report(self) -> DataFrame:
+        """Per known file and feed: its `state`, and the rows `loaded` and `rejected` so far."""
+        loaded = self.loaded_files().select("source_file")
+        states = self._deliveries.states().join(loaded, "source_file", "full").fillna(STORED)
+        return self._with_outcomes(states).drop("first_date", "last_date")
 
     def loaded_files(self) -> DataFrame:
-        """Each `source_file` that was loaded, with its `form` and its load's number as `batch`."""
-        return self._files.read(self._files.last_batch())
+        """Each loaded `source_file` as it was found, with its load's number as `batch`."""
+        return self._current(self._files)
 
     def withdrawn_files(self) -> DataFrame:
         """Each `source_file` that was withdrawn from a `feed`."""
@@ -98,7 +131,15 @@ class FeedStore:
         With `strict`, a file or line that would be quarantined stops its lot before the commit.
         """
         folder = DropFolder(self.spark, drop_folder, tuple(Feed), self.rules)
-        return self.load(folder, folder.list_files(), max_files, strict)
+        if not self.rules.delivery_manifest:
+            return self.load(folder, folder.list_files(), max_files, strict)
+        since, until = self._deliveries.bookmark(), folder.bookmark()
+        waiting = self._deliveries.waiting()
+        with self._writing():
+            if since == until and waiting.isEmpty():
+                return 0
+            listed = folder.announced(since, until).unionByName(waiting, allowMissingColumns=True)
+            return self._load_tracked(folder, listed.distinct(), max_files, strict, until)
 
     def load(
         self,
@@ -108,13 +149,12 @@ class FeedStore:
         strict: bool = False,
     ) -> int:
         """Like `load_new_files`, for the files of a listing that the caller has made."""
-        self._finish_withdrawal()
-        new = checkpoint(self._not_loaded(listed))
-        count = new.count()
-        for _ in range(0, count, max_files):
-            lot = self._not_loaded(new).orderBy("source_file").limit(max_files)
-            self._commit_load(folder.examine(lot if count > max_files else new), strict)
-        return count
+        with self._writing():
+            if self.rules.wait_until_settled:
+                return self._load_tracked(folder, listed, max_files, strict)
+            if not self.is_empty():
+                listed = listed.join(self.loaded_files(), "source_file", "left_anti")
+            return self._load_in_lots(folder, listed, max_files, strict)
 
     def withdraw(self, files: DataFrame) -> None:
         """Take each `source_file` out of its `feed` for good, with its rows and its rejects.
@@ -123,64 +163,161 @@ class FeedStore:
         keep is put aside first, and one mark then decides the withdrawal. If it is stopped after
         that, the next withdrawal or load completes it. Withdrawing a file again changes nothing.
         """
-        self._finish_withdrawal()
-        new = checkpoint(files.select("feed", "source_file").subtract(self.withdrawn_files()))
-        feeds = [Feed(row.feed) for row in new.select("feed").distinct().head(len(Feed) + 1)]
-        if not feeds:
-            return
-        number = self._withdrawn.next_batch()
-        steps = [partial(self._withdrawn.write, number, new.hint("rebalance"))]
-        for feed in Feed:
-            if feed in feeds:
-                names = broadcast_if_small(new.where(F.col("feed") == feed.value).drop("feed"))
-                steps += [
-                    partial(removal.prepare, names) for removal in self._removals(feed, number)
-                ]
-            else:
-                steps += [removal.discard for removal in self._removals(feed, number)]
-        run_together(self.spark, steps)
-        self._withdrawn.commit(number)
-        self._finish_withdrawal()
-
-    def _finish_withdrawal(self) -> None:
-        if (last := self._withdrawn.last_batch()) is not None:
-            run_together(
-                self.spark, [each.apply for feed in Feed for each in self._removals(feed, last)]
-            )
-
-    def _removals(self, feed: Feed, number: int) -> list[Removal]:
-        tables = (self._records(feed), self._rejects(feed))
-        return [Removal(table, f"withdrawals/{number}/{table.name}") for table in tables]
-
-    def _not_loaded(self, files: DataFrame) -> DataFrame:
-        return files if self.is_empty() else files.join(
-            self.loaded_files(), "source_file", "left_anti"
-        )
+        with self._writing():
+            new = checkpoint(files.select("feed", "source_file").subtract(self.withdrawn_files()))
+            if not new.isEmpty():
+                number = self._withdrawn.next_batch()
+                self._withdrawn.write(number, new.hint("rebalance"))
+                self._prepare_removals(f"withdrawals/{number}", new)
+                self._withdrawn.commit(number)
+                self._finish_removals()
+
+    @contextmanager
+    def _writing(self) -> Iterator[None]:
+        """First complete what a stopped job had decided, and last let the trip index catch up."""
+        with own_checkpoints(self.spark):
+            self._finish_removals()
+            yield
+            if self.rules.dedup_across_files and not (self.is_empty() or self.trip_index()):
+                self._update_index()
+
+    def _load_tracked(
+        self,
+        folder: DropFolder,
+        listed: DataFrame,
+        max_files: int,
+        strict: bool,
+        bookmark: Bookmark | None = None,
+    ) -> int:
+        """Load the files that have settled, unless the tables already hold that version."""
+        found = self._deliveries.compare(folder.describe(listed), whole_folder=bookmark is None)
+        if not self.rules.wait_until_settled:
+            found = found.withColumn("settled", F.isnotnull("size"))
+        found = checkpoint(found)
+        names = broadcast_if_small(found.select("source_file"))
+
+        def loaded() -> DataFrame:
+            return self.loaded_files().join(names, "source_file", "left_semi")
+
+        earlier = checkpoint(loaded())
+        due = found.where("settled").join(earlier, VERSION, "left_anti")
+        count = self._load_in_lots(folder, due, max_files, strict, earlier)
+        self._deliveries.record(found, loaded(), bookmark or self._deliveries.bookmark())
+        return count
 
-    def _commit_load(self, exports: Exports, strict: bool) -> None:
+    def _load_in_lots(
+        self,
+        folder: DropFolder,
+        files: DataFrame,
+        max_files: int,
+        strict: bool,
+        earlier: DataFrame | None = None,
+    ) -> int:
+        files, loaded = checkpoint(files), 0
+        for left in range(files.count(), 0, -max_files):
+            lot = files
+            if left > max_files:
+                lot = checkpoint(files.orderBy("source_file").limit(max_files))
+                files = files.where(F.col("source_file") > lot.agg(F.max("source_file")).first()[0])
+            exports = folder.examine(lot).available()
+            if exports.volumes.available:
+                self._commit_load(exports, strict, earlier)
+            loaded += exports.volumes.available
+        return loaded
+
+    def _commit_load(self, exports: Exports, strict: bool, earlier: DataFrame | None) -> None:
         batch = self._files.next_batch()
+        if earlier is not None or self._replaced.has(batch):
+            self._prepare_replacement(batch, exports, earlier or self.loaded_files())
         writes = [partial(self._write, exports, feed, batch, strict) for feed in Feed]
-        writes.append(partial(self._files.write, batch, exports.files().hint("rebalance")))
+        writes.append(partial(self._files.write, batch, exports.versions().hint("rebalance")))
         run_together(self.spark, writes)
         self._files.commit(batch)
+        self._finish_removals()
+
+    def _prepare_replacement(self, batch: int, exports: Exports, earlier: DataFrame) -> None:
+        """Get ready to remove what `earlier` loads stored of these files, and nothing else."""
+        stale = checkpoint(earlier.join(exports.files(), "source_file", "left_semi"))
+        if self._replaced.has(batch) or not stale.isEmpty():
+            self._replaced.write(batch, stale.withColumnRenamed("batch", "loaded_in"))
+            unwanted = stale.select(_feeds_of_file(), "source_file", "batch")
+            self._prepare_removals(f"replacements/{batch}", unwanted)
 
     def _write(self, exports: Exports, feed: Feed, batch: int, strict: bool) -> None:
-        table, quarantine = self._records(feed), self._rejects(feed)
+        table, quarantine, layouts = self._records(feed), self._rejects(feed), self._time_layouts(feed)
         # A feed without new files is written only to displace what a stopped load left behind.
-        if not (exports.has(feed) or table.has(batch) or quarantine.has(batch)):
-            return
-        if self._withdrawn.last_batch() is not None:
-            exports = exports.without(self.withdrawn_files().where(F.col("feed") == feed.value))
-        records, rejects = read_feed(exports, feed, self.rules)
-        dated = records.withColumn("date", F.col(layout_of(feed, self.rules).dated_by).cast("date"))
-        run_together(
-            self.spark, [
-                partial(table.write, batch, dated),
-                partial(quarantine.write, batch, rejects),
-            ]
-        )
-        if strict:
-            require_no_rejects(quarantine.read_batches([batch]))
+        if exports.has(feed) or any(each.has(batch) for each in (table, quarantine, layouts)):
+            if self._withdrawn.last_batch() is not None:
+                exports = exports.without(self.withdrawn_files().where(F.col("feed") == feed.value))
+            inferred = inferred_time_layouts(exports, feed, self.rules)
+            records, rejects = read_feed(exports, feed, self.rules, inferred)
+            date = F.col(layout_of(feed, self.rules).dated_by).cast("date")
+            writes = {table: records.withColumn("date", date), quarantine: rejects}
+            if inferred or layouts.has(batch):
+                writes[layouts] = inferred or layouts.read(None)
+            run_together(self.spark, [partial(to.write, batch, rows) for to, rows in writes.items()])
+            if strict:
+                require_no_rejects(quarantine.read_batches([batch]))
+        if feed == Feed.TRIPS and (table.has(batch) or batch == 0):
+            written = table.read_batches([batch] * table.has(batch))
+            dates = written.select("source_file", "date").distinct()
+            self._trip_dates.write(batch, dates.hint("rebalance"))
+
+    def _prepare_removals(self, name: str, unwanted: DataFrame) -> None:
+        """Get ready to remove from each `feed` the rows and rejects that match `unwanted`."""
+        feeds = [Feed(row.feed) for row in unwanted.select("feed").distinct().head(len(Feed) + 1)]
+        steps = []
+        for feed in Feed:
+            if feed in feeds:
+                own = broadcast_if_small(unwanted.where(F.col("feed") == feed.value).drop("feed"))
+                steps += [partial(removal.prepare, own) for removal in self._removals(feed, name)]
+            else:
+                steps += [removal.discard for removal in self._removals(feed, name)]
+        run_together(self.spark, steps)
+
+    def _finish_removals(self) -> None:
+        decided = {"withdrawals": self._withdrawn, "replacements": self._files}
+        for kind, table in decided.items():
+            if self._output.has(name := f"{kind}/{table.last_batch()}"):
+                removals = [each for feed in Feed for each in self._removals(feed, name)]
+                run_together(self.spark, [removal.apply for removal in removals])
+
+    def _removals(self, feed: Feed, name: str) -> list[Removal]:
+        tables = (self._records(feed), self._rejects(feed))
+        return [Removal(table, f"{name}/{table.name}") for table in tables]
+
+    def _progress(self) -> str:
+        return f"{self._files.next_batch()}-{self._withdrawn.next_batch()}"
+
+    def _update_index(self) -> None:
+        """Merge the loads and withdrawals that have been committed since the index last did."""
+        loads, withdrawals = map(int, (self._index.note() or "0-0").split("-"))
+        rows, retraction = self._current(self._records(Feed.TRIPS)), None
+        if loads:
+            replaced = self._replaced.read(self._files.last_batch()).where(F.col("batch") >= loads)
+            withdrawn = self._withdrawn.read(self._withdrawn.last_batch()).where(
+                (F.col("batch") >= withdrawals) & (F.col("feed") == Feed.TRIPS.value)
+            )
+            gone = replaced.select("source_file").union(withdrawn.select("source_file"))
+            gone = gone.where(F.col("source_file").contains(Feed.TRIPS.value))
+            retraction = None if gone.isEmpty() else Retraction(gone, rows)
+        self._index.merge(rows.where(F.col("batch") >= loads), retraction, self._progress())
+
+    def _current(self, table: AppendTable) -> DataFrame:
+        return self._unreplaced(table.read(self._files.last_batch()))
+
+    def _unreplaced(self, rows: DataFrame) -> DataFrame:
+        """Hide replaced files' rows from the moment of the commit, before they are removed."""
+        if not self._replaced.exists():
+            return rows
+        replaced = self._replaced.read(self._files.last_batch())
+        stale = replaced.selectExpr("source_file", "loaded_in AS batch")
+        return rows.join(stale, stale.columns, "left_anti").select(rows.columns)
+
+    def _with_outcomes(self, files: DataFrame) -> DataFrame:
+        per_feed = files.select(_feeds_of_file(), "*")
+        outcomes = per_feed.join(self._outcomes(), ["feed", "source_file"], "left")
+        return outcomes.fillna(0, ["loaded", "rejected"])
 
     def _outcomes(self) -> DataFrame:
         rejects = self.rejects().select("feed", "source_file", "reason")
@@ -203,6 +340,9 @@ class FeedStore:
     def _rejects(self, feed: Feed) -> AppendTable:
         return AppendTable(self._output, f"rejects/feed={feed}", REJECT_SCHEMA)
 
+    def _time_layouts(self, feed: Feed) -> AppendTable:
+        return AppendTable(self._output, f"time_layouts/feed={feed}", TIME_LAYOUT_SCHEMA)
+
 
 class StoredTables(FeedTables):
     """The folder of a `FeedStore` seen as feed tables, so that the ready-made queries run on it.
@@ -229,11 +369,23 @@ class StoredTables(FeedTables):
         """A feed's loaded records. For a `month`, only the folders of its dates are read."""
         if feed == Feed.UNSENT and self.has(TABLE_NAMES[feed]):
             return super().records(feed, month)
-        rows = FeedStore(self.spark, self.folder, self.rules).table(feed)
+        rows = self._store().table(feed)
         return (rows.where(in_month(month)) if month else rows).drop("date")
 
     def _trips_around(self, month: dt.date) -> DataFrame:
-        return FeedStore(self.spark, self.folder, self.rules).loads_touching(Feed.TRIPS, month)
+        return self._store().trips_around(month).drop("date")
+
+    def _contenders(self, month: dt.date) -> DataFrame:
+        index = self._store().trip_index()
+        return index.trips(month) if index else self.trips()
+
+    def _store(self) -> FeedStore:
+        return FeedStore(self.spark, self.folder, self.rules)
+
+
+def _feeds_of_file() -> Column:
+    tokens = F.lit([feed.value for feed in Feed])
+    return F.explode(F.filter(tokens, lambda token: F.contains("source_file", token))).alias("feed")
 
 
 def _of_all_feeds(rows_of: Callable[[Feed], DataFrame]) -> DataFrame:

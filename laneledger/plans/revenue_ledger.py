@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from laneledger.functions.measures import REVENUE_TYPE, money_total
 from laneledger.operators import trips
+from laneledger.plans.trip_index import ADDED, TripIndex
 from laneledger.rules import DEFAULT_RULES, Rules
-from laneledger.runtime import broadcast_if_small
+from laneledger.runtime import broadcast_if_small, checkpoint
 from laneledger.sinks.incremental import AppendTable, SnapshotTable
 from laneledger.sinks.outputs import OutputFolder
 
 _REPORT_SCHEMA = (
     f"date date, direction string, revenue {REVENUE_TYPE}, first_revenue {REVENUE_TYPE}, "
-    "last_merge bigint"
+    "last_merge bigint, entries bigint"
 )
 
 
@@ -26,31 +27,37 @@ class RevenueLedger:
     Trips are deduplicated within their file, so a file's revenue doesn't depend on any other and
     can simply be added. A merge notes its files first and commits the report last; if it stops in
     between, its files still count as new.
+
+    If the rules deduplicate across files, the files go into a `TripIndex` instead. The report then
+    adds what the index added and takes back what it removed, from where it last left off.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
-        self.rules = rules.for_separate_files()
+        self.rules = rules
         output = OutputFolder(spark, folder)
         self._report = SnapshotTable(output, "daily_revenue", _REPORT_SCHEMA)
         self._files = AppendTable(output, "merged_files", "source_file string")
+        self._index = TripIndex(spark, f"{folder}/trip_index")
 
     def merge(self, trip_files: DataFrame) -> bool:
-        """Add the rows of whole files, skipping files merged before. False if none was new."""
-        last = self._report.last_batch()
-        batch = 0 if last is None else last + 1
-        offered = trip_files.select("source_file").distinct()
-        self._files.write(batch, offered.join(self._files.read(last), "source_file", "left_anti"))
-        new = self._files.read_batches([batch])
-        if batch and new.isEmpty():
+        """Add the rows of whole files, skipping files merged before. False if nothing was new."""
+        batch, across_files = self._report.next_batch(), self.rules.dedup_across_files
+        if batch and across_files != bool(self._report.note()):
+            raise ValueError("A ledger deduplicates across files from its first merge on, or never")
+        entries = (self._changed_trips if across_files else self._new_trips)(trip_files, batch)
+        if entries is None:
             return False
 
-        new_rows = trip_files.join(broadcast_if_small(new), "source_file", "left_semi")
-        prepared = trips.prepare_trips(new_rows, self.rules)
-        added = trips.daily_revenue(trips.tally_trips(prepared)).withColumns(
-            {
-                "first_revenue": F.col("revenue") if batch == 0 else F.lit(None),
-                "last_merge": F.lit(batch),
-            }
+        revenue, fare = money_total("amount"), F.col("fare")
+        added = (
+            entries.withColumn("amount", F.when(F.col("sign") > 0, fare).otherwise(-fare))
+            .groupBy("date", "direction")
+            .agg(
+                revenue.alias("revenue"),
+                (revenue if batch == 0 else F.lit(None)).alias("first_revenue"),
+                F.lit(batch).alias("last_merge"),
+                F.sum("sign").alias("entries"),
+            )
         )
         merged = (
             self._report.read_before(batch)
@@ -60,9 +67,10 @@ class RevenueLedger:
                 money_total("revenue").alias("revenue"),
                 F.max("first_revenue").alias("first_revenue"),
                 F.max("last_merge").alias("last_merge"),
+                F.sum("entries").alias("entries"),
             )
         )
-        self._report.commit(batch, merged)
+        self._report.commit(batch, merged, str(self._index.last_batch()) if across_files else "")
         return True
 
     def report(self) -> DataFrame:
@@ -75,14 +83,35 @@ class RevenueLedger:
             .when(F.col("last_merge") > 0, "updated")
             .otherwise("kept")
         )
-        return self._report.read().withColumn("change", change).drop("last_merge")
+        standing = self._report.read().where(~F.col("entries").eqNullSafe(0))
+        return standing.withColumn("change", change).drop("last_merge", "entries")
+
+    def _new_trips(self, trip_files: DataFrame, batch: int) -> DataFrame | None:
+        """The accepted trips of the files that are new, each with the `sign` 1."""
+        merged = self._files.read(self._report.last_batch())
+        offered = trip_files.select("source_file").distinct()
+        self._files.write(batch, offered.join(merged, "source_file", "left_anti"))
+        new = self._files.read_batches([batch])
+        if batch and new.isEmpty():
+            return None
+        new_rows = trip_files.join(broadcast_if_small(new), "source_file", "left_semi")
+        return trips.prepare_trips(new_rows, self.rules).withColumn("sign", F.lit(1))
+
+    def _changed_trips(self, trip_files: DataFrame, batch: int) -> DataFrame | None:
+        """The accepted trips that the index has gained, with the `sign` 1, or lost, with -1."""
+        self._index.merge(trip_files)
+        changes = self._index.changes().where(F.col("batch") > int(self._report.note() or 0))
+        if batch and changes.isEmpty():
+            return None
+        billable = trips.has_accepted_code(self.rules) & F.isnotnull("date")
+        sign = F.when(F.col("change") == ADDED, 1).otherwise(-1)
+        return trips.describe_trips(changes, self.rules).where(billable).withColumn("sign", sign)
 
 
-def split_by_arrival(rows: DataFrame, day: dt.date) -> tuple[DataFrame, DataFrame]:
-    """The rows of the files that began to arrive before `day`, and the rows of all other files."""
-    early = F.col("received_at").cast("date") < day
-    early_files = broadcast_if_small(rows.where(early).select("source_file").distinct())
-    return (
-        rows.join(early_files, "source_file", "left_semi"),
-        rows.where(~early).join(early_files, "source_file", "left_anti"),
-    )
+def split_by_arrival(rows: DataFrame, *days: dt.date) -> list[DataFrame]:
+    """Whole files' rows by when each began to arrive: before, between and from the `days` on."""
+    lot = sum((F.col("received_at").cast("date") >= day).cast("int") for day in days)
+    files = checkpoint(rows.groupBy("source_file").agg(F.min(lot).alias("lot")))
+    lots = [files.where(F.col("lot").eqNullSafe(number)) for number in range(len(days))]
+    lots.append(files.where(F.isnull("lot") | (F.col("lot") == len(days))))
+    return [rows.join(broadcast_if_small(some), "source_file", "left_semi") for some in lots]

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from laneledger.operators import trips
 from laneledger.plans.revenue_ledger import RevenueLedger, split_by_arrival
+from laneledger.plans.trip_index import TripIndex
 from laneledger.queries.inputs import feed_tables, prepared_trips, trip_tallies
 from laneledger.queries.sql_parts import TRIPS
 from laneledger.rules import DEFAULT_RULES, Rules
 from laneledger.sinks.outputs import OutputFolder
 
 DEFAULT_FIRST_PUBLISHED = dt.date(2024, 3, 15)
+DEFAULT_FIRST_BILLING = dt.date(2024, 3, 4)
 
 
 def dedup_trips(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -36,6 +38,43 @@ DEDUP_TRIPS_GLOBAL_SQL = f"""{DEDUP_TRIPS_SQL}
 QUALIFY coalesce(trip_id, 0) = 0 OR source_file = min(source_file) OVER (PARTITION BY trip_id)"""
 
 
+def trip_index_log(
+    spark: SparkSession,
+    data_dir: str,
+    first_billing: dt.date = DEFAULT_FIRST_BILLING,
+    days_between: int = 14,
+    output: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Index the trips as of three billing runs and the end; return what each must add or reverse.
+
+    The second lot of files is offered again at last, as a retried delivery would, and logs nothing.
+    """
+    index = TripIndex(spark, OutputFolder.at(spark, output).path)
+    billings = [first_billing + dt.timedelta(days_between * number) for number in range(3)]
+    lots = split_by_arrival(feed_tables(spark, data_dir, rules).trips(), *billings)
+    for lot in (*lots, lots[1]):
+        index.merge(lot)
+    billed = ("trip_id", "entry_time", "filter_type", "fare")
+    return index.changes().selectExpr("int(batch)", "change", "source_file", "row_ord", *billed)
+
+
+TRIP_INDEX_LOG_SQL = f"""
+WITH arrivals AS (
+    SELECT source_file, 1 + len([day FOR day IN ['2024-03-04', '2024-03-18', '2024-04-01']
+                                 IF day::TIMESTAMP <= arrived]) AS arrives_in
+    FROM (SELECT source_file, min(received_at) AS arrived FROM trip_details GROUP BY ALL)),
+held AS (
+    SELECT batch::INT AS batch, source_file, row_ord, trip_id, entry_time, filter_type, fare
+    FROM ({DEDUP_TRIPS_SQL}) JOIN arrivals USING (source_file)
+    JOIN range(1, 6) AS batches (batch) ON batch >= arrives_in
+    QUALIFY coalesce(trip_id, 0) = 0
+         OR source_file = min(source_file) OVER (PARTITION BY batch, trip_id)),
+held_before AS (SELECT * REPLACE (batch + 1 AS batch) FROM held WHERE batch < 5)
+SELECT batch, 'added' AS change, * EXCLUDE (batch) FROM (FROM held EXCEPT FROM held_before)
+UNION ALL SELECT batch, 'removed', * EXCLUDE (batch) FROM (FROM held_before EXCEPT FROM held)"""
+
+
 def filter_accepted_trips(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

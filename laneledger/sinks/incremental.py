@@ -39,9 +39,17 @@ class AppendTable:
         """Whether anything was written for a batch, completely or not."""
         return self.output.has(self._folder(batch))
 
-    def commit(self, batch: int) -> None:
+    def commit(self, batch: int, note: str = "") -> None:
         """Mark a batch as complete, in this table and in any that were written along with it."""
-        _mark(self.output, self._folder(batch), batch)
+        _mark(self.output, self._folder(batch), batch, note)
+
+    def note(self) -> str:
+        """The short text that was committed with the newest batch, such as a reading position."""
+        return _last_note(self.output, self.name)
+
+    def exists(self) -> bool:
+        """Whether anything was ever written for any batch."""
+        return self.output.has(self.name)
 
     def last_batch(self) -> int | None:
         """The newest batch that was committed."""
@@ -54,19 +62,32 @@ class AppendTable:
     def read(self, through: int | None) -> DataFrame:
         """The rows of all batches up to `through`, with their `batch`; None stands for no batch."""
         schema = f"{self.schema}, batch bigint"
-        if through is None or not self.output.has(self.name):
+        if through is None or not self.exists():
             return _no_rows(self.output.spark, schema)
         path = filesystem.literal_path(f"{self.output.path}/{self.name}")
         return self.output.spark.read.schema(schema).parquet(path).where(F.col("batch") <= through)
 
     def read_batches(self, batches: Collection[int]) -> DataFrame:
         """The rows of some complete batches, without so much as listing the others."""
-        if not batches:
-            return _no_rows(self.output.spark, self.schema)
-        root = filesystem.literal_path(self.output.path)
-        paths = [f"{root}/{self._folder(batch)}" for batch in batches]
+        return self._read_only([self._folder(batch) for batch in batches]).drop("batch")
+
+    def read_folders(self, wanted: DataFrame) -> DataFrame:
+        """The rows of each `batch` and `date` of `wanted`, without so much as listing the others.
+
+        The folders' names come to the calling process, which has to list them for any scan.
+        """
+        places = wanted.select("batch", "date").distinct().collect()
+        return self._read_only(
+            [f"{self._folder(batch)}/date={date or _NULL_FOLDER}" for batch, date in places]
+        )
+
+    def _read_only(self, folders: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema}, batch bigint"
+        if not folders:
+            return _no_rows(self.output.spark, schema)
+        paths = [f"{filesystem.literal_path(self.output.path)}/{folder}" for folder in folders]
         reader = self.output.spark.read.option("basePath", f"{self.output.path}/{self.name}")
-        return reader.schema(f"{self.schema}, batch bigint").parquet(*paths).drop("batch")
+        return reader.schema(schema).parquet(*paths)
 
     def _folder(self, batch: int) -> str:
         return f"{self.name}/batch={batch}"
@@ -142,13 +163,21 @@ class SnapshotTable:
         """The newest batch that was written completely."""
         return max(_marked(self.output, self.name), default=None)
 
+    def next_batch(self) -> int:
+        """The number of the batch that follows those committed."""
+        return max(_marked(self.output, self.name), default=-1) + 1
+
+    def note(self) -> str:
+        """The short text that was committed with the newest batch, such as a reading position."""
+        return _last_note(self.output, self.name)
+
     def read(self) -> DataFrame:
         """The newest complete version; empty before the first batch."""
         return self._version(self.last_batch())
 
     def read_before(self, batch: int) -> DataFrame:
         """The version that `batch` builds on."""
-        committed = _marked(self.output, self.name)
+        committed = sorted(_marked(self.output, self.name))
         follows = batch - 1 in committed if batch else True
         if not follows or max(committed, default=batch) > batch:
             raise ValueError(
@@ -157,10 +186,10 @@ class SnapshotTable:
             )
         return self._version(batch - 1 if batch else None)
 
-    def commit(self, batch: int, rows: DataFrame) -> None:
+    def commit(self, batch: int, rows: DataFrame, note: str = "") -> None:
         """Make `rows` the table as of `batch`."""
         self.output.save(self._slot(batch), _conformed(rows, self.schema))
-        _mark(self.output, self._slot(batch), batch)
+        _mark(self.output, self._slot(batch), batch, note)
 
     def _slot(self, batch: int) -> str:
         return f"{self.name}/version-{batch % self.versions_kept}"
@@ -184,13 +213,20 @@ def upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Data
     return both.groupBy(*keys).agg(*[F.max_by(name, "newer").alias(name) for name in values])
 
 
-def _mark(output: OutputFolder, folder: str, batch: int) -> None:
-    filesystem.touch(output.spark, f"{output.path}/{folder}/{_COMMIT_MARK}{batch}")
+def _mark(output: OutputFolder, folder: str, batch: int, note: str = "") -> None:
+    """Make an empty file. The note is part of its name, so that both appear in the same instant."""
+    name = f"{_COMMIT_MARK}{batch}_{note}".removesuffix("_")
+    filesystem.touch(output.spark, f"{output.path}/{folder}/{name}")
 
 
-def _marked(output: OutputFolder, table: str) -> list[int]:
+def _marked(output: OutputFolder, table: str) -> dict[int, str]:
     marks = filesystem.matching_names(output.spark, f"{output.path}/{table}", f"*/{_COMMIT_MARK}*")
-    return sorted(int(mark.removeprefix(_COMMIT_MARK)) for mark in marks)
+    parts = [mark.removeprefix(_COMMIT_MARK).partition("_") for mark in marks]
+    return {int(batch): note for batch, _, note in parts}
+
+
+def _last_note(output: OutputFolder, table: str) -> str:
+    return max(_marked(output, table).items(), default=(0, ""))[1]
 
 
 def _conformed(rows: DataFrame, schema: str) -> DataFrame:

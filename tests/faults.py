@@ -1,9 +1,10 @@
-"""Stopping a job at a chosen write, as a crash would."""
+"""Stopping a job at a chosen write, as a crash would, and barring it from chosen files."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -11,6 +12,14 @@ import pytest
 from laneledger.sinks.outputs import OutputFolder
 
 
+def spoil(folder: Path, pattern: str) -> None:
+    """Make some stored files unreadable, so that reading them would fail the test."""
+    files = list(folder.glob(pattern))
+    assert files
+    for path in files:
+        path.write_text("not a table")
+
+
 @contextmanager
 def stopped_after_writing(table: str) -> Iterator[None]:
     """Require the enclosed job to fail just after it writes `table`, before anything marks it."""
