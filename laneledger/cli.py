@@ -7,10 +7,12 @@ import datetime as dt
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from laneledger.operators.periods import Period
 from laneledger.plans.loading import FeedStore, StoredTables
@@ -27,11 +29,16 @@ from laneledger.sources.feeds import REPORTED_FEEDS, Feed
 from laneledger.sources.inventory import copied_files, header_layouts
 from laneledger.streaming.folder_watch import FolderWatch
 
+# The rules on reading exports that can also be set by an option of their own.
+READING_RULES = ("infer_time_layouts", "multiline_fields", "wait_until_settled", "delivery_manifest")
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if its input can't be read or its output is taken."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    chosen = {name: value for name in READING_RULES if (value := getattr(options, name, None))}
+    options.rules = replace(options.rules, **chosen)
     if options.command == "query":
         try:
             options.settings = read_settings(table_queries()[options.name], options.settings)
@@ -84,6 +91,18 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{options.store}: {loaded} new files")
 
 
+def _status(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = FeedStore(spark, options.store, options.rules)
+    totals = store.delivery_report().groupBy("feed", "state").agg(
+        F.count("*").alias("files"), F.sum("loaded").alias("rows"), F.sum("rejected").alias("rejects")
+    )
+    for row in sorted(totals.collect()):
+        print(f"{row.feed}: {row.files} files {row.state}, {row.rows} rows, {row.rejects} rejects")
+    doubtful = store.time_layouts().where("ambiguous").orderBy("feed", "source_file")
+    for row in doubtful.toLocalIterator():
+        print(f"{row.source_file}: read as {row.time_layout}, but the day could come first")
+
+
 def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
     named = [(feed.value, name) for name in options.file for feed in Feed if feed in name]
     files = spark.createDataFrame(named, "feed string, source_file string")
@@ -187,6 +206,8 @@ def _parser() -> argparse.ArgumentParser:
     watch = command("watch", _watch, "load exports as they arrive", "exports", "store")
     watch.add_argument("--every", help="keep looking at this interval, such as '5 minutes'")
 
+    status = command("status", _status, "show what is stored, awaited or in doubt", "store")
+
     withdraw = command("withdraw", _withdraw, "take loaded exports out for good", "store")
     withdraw.add_argument("file", nargs="*", help="name of an export to withdraw")
     withdraw.add_argument(
@@ -212,12 +233,28 @@ def _parser() -> argparse.ArgumentParser:
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(map(_describe, table_queries().values()))
 
-    for configurable in (report, unsent, headers, load, withdraw, watch, close, query):
+    for configurable in (report, unsent, headers, load, status, withdraw, watch, close, query):
         configurable.add_argument(
             "--rules", type=_rules, default=DEFAULT_RULES, help="TOML file of rules to override"
         )
     for reading in (report, unsent, load):
         reading.add_argument("--strict", action="store_true", help="stop instead of quarantining")
+    for reading in (report, unsent, load, watch):
+        reading.add_argument(
+            "--infer-time-layouts", action="store_true", help="work out each file's from its values"
+        )
+        reading.add_argument(
+            "--multiline-fields", action="store_true", help="allow line breaks in quoted fields"
+        )
+        reading.add_argument(
+            "--delivery-manifest", metavar="NAME", help="take the names from this file of the folder"
+        )
+    for loading in (load, watch):
+        loading.add_argument(
+            "--wait-until-settled",
+            action="store_true",
+            help="take a file once it has stopped changing, and again if it changes later",
+        )
     for reporting in (report, close):
         reporting.add_argument(
             "--month", type=_month, required=reporting is close, help="month to cover, as 2024-03"

@@ -9,6 +9,7 @@ from laneledger.functions import codes
 from laneledger.functions.clock import date_and_hour
 from laneledger.functions.measures import totals
 from laneledger.functions.parsing import parse_integer, parse_percent
+from laneledger.operators.riders import keep, riders
 from laneledger.rules import DEFAULT_RULES, Rules
 
 ELIGIBLE_FLAG = "Y"
@@ -35,7 +36,7 @@ def score_reads(reads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def prepare_reads(reads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The eligible reads, scored."""
-    return score_reads(reads.where(is_eligible()), rules)
+    return score_reads(keep(reads, is_eligible()), rules)
 
 
 def prepare_trip_reads(reads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -46,8 +47,8 @@ def prepare_trip_reads(reads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 def count_reads(scored: DataFrame, *keys: str) -> DataFrame:
     """`reads` and how many of them `passed` per distinct `keys`, over the reads with a time."""
     return (
-        scored.where(F.isnotnull("date"))
-        .groupBy(*keys)
+        keep(scored, F.isnotnull("date"))
+        .groupBy(*keys, *riders(scored))
         .agg(F.count("*").alias("reads"), F.count_if("passed").alias("passed"))
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 from typing import NamedTuple
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from laneledger.functions.codes import IMAGE_CLASS, TAG_CLASS
 from laneledger.functions.naming import LABEL_KEY
-from laneledger.operators.crosstab import cross_table
+from laneledger.operators.crosstab import cross_table, cross_table_pages
 from laneledger.rules import DEFAULT_RULES, Rules
 
 
@@ -54,6 +54,29 @@ def as_sheet(name: str, report: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     return report.select(*shape.rows, *labelled)
 
 
+def sheet_pages(
+    name: str, report: DataFrame, max_columns: int, rules: Rules = DEFAULT_RULES
+) -> Iterator[DataFrame]:
+    """The table of `as_sheet` from left to right, in pages of at most `max_columns` labels."""
+    shape = SHAPES[name]
+    if not shape.labels:
+        return iter([as_sheet(name, report, rules)])
+    label, order = _label(shape.labels), _column_order(name, rules)
+    return cross_table_pages(report, shape.rows, label, shape.measures[0], order, max_columns)
+
+
+def monthly_tag_sheets(tag_penetration: DataFrame) -> DataFrame:
+    """The tag sheets of all months, one below the other, so that no history makes it wider.
+
+    There is a row per `month` and `hour`, and a column per day of the month and direction.
+    """
+    cells = tag_penetration.withColumns(
+        {"month": F.trunc("date", "month"), "day": F.date_format("date", "'day_'dd")}
+    )
+    columns = ("day", "direction")
+    return cross_table(cells, ("month", "hour"), _label(columns), "tag_share", columns)
+
+
 def as_metrics(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Every cell of the named reports as one row: `report`, `date`, `hour`, `series`, `value`."""
 

@@ -12,6 +12,7 @@ from laneledger.functions import codes
 from laneledger.functions.clock import date_and_hour
 from laneledger.functions.measures import one_if, share, totals
 from laneledger.functions.parsing import parse_integer
+from laneledger.operators.riders import REJECT, keep, rejects_in, riders
 from laneledger.rules import DEFAULT_RULES, Rules
 from laneledger.runtime import checkpoint
 
@@ -20,34 +21,32 @@ MEASURES = ("transactions", "vehicles", "tag_reads", "tolled", "tolled_built")
 
 def data_rows(transactions: DataFrame) -> DataFrame:
     """Drop the footers and notes of an export, which have no lane."""
-    return transactions.where(F.isnotnull("lane"))
+    return keep(transactions, F.isnotnull("lane"))
 
 
 def valid_transactions(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The data rows that have a time and a type, and whose type stands for a vehicle."""
     passage = F.isnotnull("trx_time") & ~codes.is_invalid_type("trx_type", rules)
-    return data_rows(transactions).where(passage)
-
-
-def is_unusable() -> Column:
-    """Whether a row lacks a type or a time."""
-    return F.isnull("trx_type") | F.isnull("trx_time")
+    return keep(data_rows(transactions), passage)
 
 
 def unusable_transactions(transactions: DataFrame) -> DataFrame:
     """Data rows without a type or a time, as rejects for the quarantine."""
+    return rejects_in(reject_unusable(data_rows(transactions)))
+
+
+def reject_unusable(transactions: DataFrame) -> DataFrame:
+    """Data rows, among which those without a type or a time ride along as rejects."""
     untyped = F.isnull("trx_type")
-    return (
-        data_rows(transactions)
-        .where(is_unusable())
-        .select(
-            "source_file",
-            "row_ord",
-            F.when(untyped, "type").otherwise("time").alias("reason"),
-            F.when(untyped, "trx_type").otherwise("trx_time").alias("field"),
-            F.to_json(F.struct("*")).alias("line"),
-        )
+    reject = F.struct(
+        "source_file",
+        "row_ord",
+        F.when(untyped, "type").otherwise("time").alias("reason"),
+        F.when(untyped, "trx_type").otherwise("trx_time").alias("field"),
+        F.to_json(F.struct(*transactions.drop(REJECT).columns)).alias("line"),
     )
+    if_unusable = F.when(untyped | F.isnull("trx_time"), reject)
+    return transactions.withColumn(REJECT, F.coalesce(*riders(transactions), if_unusable))
 
 
 def prepare_transactions(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -96,7 +95,7 @@ def tally_transactions(prepared: DataFrame) -> DataFrame:
 
 def roll_up(tallies: DataFrame, *keys: str) -> DataFrame:
     """Every measure per distinct `keys`."""
-    return tallies.groupBy(*keys).agg(*totals(*MEASURES))
+    return tallies.groupBy(*keys, *riders(tallies)).agg(*totals(*MEASURES))
 
 
 def condense(tallies: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.measures import totals
+from laneledger.operators.riders import riders
 from laneledger.rules import DEFAULT_RULES, Rules
 
 
@@ -19,18 +20,32 @@ def counts_by_type(transmittals: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     ).select("source_file", "row_ord", "trx_type", "date", "plaza", "accepted", "prev_accepted")
 
 
+def condense(transmittals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One transmittal per `trx_date`, with the reported counts of all plazas and files."""
+    counts = [name for pair in _count_columns(rules).values() for name in pair if name]
+    return transmittals.groupBy("trx_date", *riders(transmittals)).agg(*totals(*counts))
+
+
 def daily_counts(transmittals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """`accepted` and `prev_accepted` per date and type, over all plazas and files."""
     # Summing the wide rows first leaves only one row per date to be turned into nine.
-    counts = [name for pair in _count_columns(rules).values() for name in pair if name]
-    daily = transmittals.groupBy(F.col("trx_date").alias("date")).agg(*totals(*counts))
-    return daily.select("date", _per_type(rules))
+    return per_type(condense(transmittals, rules), rules)
+
+
+def per_type(condensed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The `daily_counts` of transmittals that are already condensed."""
+    return condensed.select(F.col("trx_date").alias("date"), _per_type(rules))
 
 
 def transmittal_summary(transmittals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The `total` sent per date and type, counting what was accepted from earlier batches."""
+    return as_totals(daily_counts(transmittals, rules))
+
+
+def as_totals(counts: DataFrame) -> DataFrame:
+    """The `transmittal_summary` of some `daily_counts`."""
     total = F.col("accepted") + F.col("prev_accepted")
-    return daily_counts(transmittals, rules).select("date", "trx_type", total.alias("total"))
+    return counts.select("date", "trx_type", total.alias("total"))
 
 
 def is_zero_day(rules: Rules = DEFAULT_RULES) -> Column:

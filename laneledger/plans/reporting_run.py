@@ -4,22 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from laneledger.operators.periods import ALL_DAYS, Period
-from laneledger.operators.transactions import is_unusable, unusable_transactions
-from laneledger.plans.reports import ReportPlan
+from laneledger.operators.transactions import reject_unusable
+from laneledger.plans.reports import FeedReports, ReportPlan
 from laneledger.rules import DEFAULT_RULES, Rules
-from laneledger.runtime import checkpoint, map_together, run_together
+from laneledger.runtime import map_together, own_checkpoints, run_together
 from laneledger.sinks import publishing
 from laneledger.sinks.outputs import OutputFolder, SavedTable
 from laneledger.sources import exports
-from laneledger.sources.drop_folder import DropFolder
+from laneledger.sources.drop_folder import DropFolder, Exports
 from laneledger.sources.feeds import REPORTED_FEEDS, Feed
-from laneledger.sources.screening import RECORD
 
 # The feeds that a run can do without, and the reports that it then lacks.
 OPTIONAL_FEEDS = {Feed.PLATE_READS: ("ocr_audit",)}
@@ -27,12 +24,13 @@ OPTIONAL_FEEDS = {Feed.PLATE_READS: ("ocr_audit",)}
 
 @dataclass
 class RunOutputs:
-    """What a run saved: reports and sheets' parts by name, alerts and rejects by feed."""
+    """What a run saved: reports and sheets' parts by name, and its other tables by feed."""
 
     reports: dict[str, SavedTable] = field(default_factory=dict)
     sheets: dict[str, list[SavedTable]] = field(default_factory=dict)
     alerts: dict[Feed, SavedTable] = field(default_factory=dict)
     rejects: dict[Feed, SavedTable] = field(default_factory=dict)
+    time_layouts: dict[Feed, SavedTable] = field(default_factory=dict)
 
 
 def run_reports(
@@ -53,46 +51,52 @@ def run_reports(
     before anything is written. So does a feed without files, except for plate reads, whose report
     is then skipped. With a `sheet_format`, the reports are also saved as cross-tables.
 
+    Each file is parsed once, for its subtotals and its rejects together. Inferring time layouts
+    takes a pass before that one, and the `legacy` figures take one after it.
+
     Tables of these feeds that an earlier run saved and this one doesn't are left without data.
     A run that was stopped needs no cleaning up: run it again.
     """
-    files = DropFolder(spark, input_folder, feeds, rules).list_exports()
-    exports.require_files(files, [feed for feed in feeds if feed not in OPTIONAL_FEEDS])
-    present = [feed for feed in feeds if files.has(feed)]
-    parsed = map_together(spark, lambda feed: exports.parse_feed(files, feed, rules), present)
-    if strict:
-        map_together(
-            spark, lambda feed: exports.require_no_rejects(_rejects(feed, parsed[feed])), present
-        )
-
-    run = _Run(ReportPlan(rules, period, legacy), OutputFolder(spark, output_folder), sheet_format)
-    steps = [
-        partial(step, *feed) for step in (run.publish, run.quarantine) for feed in parsed.items()
-    ]
-    run_together(
-        spark, steps + [partial(run.retire, feed) for feed in feeds if feed not in present]
-    )
-    return run.saved
-
+    with own_checkpoints(spark):
+        files = DropFolder(spark, input_folder, feeds, rules).list_exports()
+        exports.require_files(files, [feed for feed in feeds if feed not in OPTIONAL_FEEDS])
+        plan, output = ReportPlan(rules, period, legacy), OutputFolder(spark, output_folder)
+        run = _Run(files, plan, output, sheet_format, strict)
+        present = [feed for feed in feeds if files.has(feed)]
+        checked = map_together(spark, run.read, present) if strict else {}
+
+        def report_on(feed: Feed) -> None:
+            if feed in present:
+                run.publish(feed, *(checked.get(feed) or run.read(feed)))
+            else:
+                run.retire(feed)
 
-def _rejects(feed: Feed, parsed: DataFrame) -> DataFrame:
-    """A feed's rejects. Transactions that were readable but lack a type or a time count too."""
-    if feed != Feed.TRANSACTIONS:
-        return exports.rejects_of(parsed)
-    faulty = checkpoint(parsed.where((F.col("outcome") != RECORD) | is_unusable()))
-    return exports.rejects_of(faulty).unionByName(unusable_transactions(exports.records_of(faulty)))
+        map_together(spark, report_on, feeds)
+    return run.saved
 
 
 @dataclass(frozen=True)
 class _Run:
+    files: Exports
     plan: ReportPlan
     output: OutputFolder
     sheet_format: str | None
+    strict: bool
     saved: RunOutputs = field(default_factory=RunOutputs)
 
-    def publish(self, feed: Feed, parsed: DataFrame) -> None:
-        """Save everything that is made from one feed's subtotals."""
-        reports = self.plan.summarize(feed, exports.records_of(parsed)).reports
+    def read(self, feed: Feed) -> tuple[FeedReports, DataFrame | None]:
+        """One feed's reports and rejects, and any time layouts that were inferred for it."""
+        inferred = exports.inferred_time_layouts(self.files, feed, self.plan.rules)
+        parsed = exports.parse_feed(self.files, feed, self.plan.rules, inferred)
+        rows = exports.with_riding_rejects(parsed)
+        made = self.plan.summarize(feed, reject_unusable(rows) if feed == Feed.TRANSACTIONS else rows)
+        if self.strict:
+            exports.require_no_rejects(made.rejects)
+        return made, inferred
+
+    def publish(self, feed: Feed, made: FeedReports, inferred: DataFrame | None) -> None:
+        """Save everything that is made from one feed."""
+        reports = made.reports
 
         def save_reports() -> None:
             self.saved.reports.update(publishing.save_reports(self.output, reports))
@@ -109,11 +113,12 @@ class _Run:
             if (alerts := self.plan.alerts(feed, reports)) is not None:
                 self.saved.alerts[feed] = publishing.save_alerts(self.output, feed, alerts)
 
-        run_together(self.output.spark, [save_reports, save_sheets, save_alerts])
+        def save_findings() -> None:
+            self.saved.rejects[feed] = publishing.quarantine(self.output, feed, made.rejects)
+            if layouts := publishing.save_time_layouts(self.output, feed, inferred):
+                self.saved.time_layouts[feed] = layouts
 
-    def quarantine(self, feed: Feed, parsed: DataFrame) -> None:
-        """Save one feed's rejects."""
-        self.saved.rejects[feed] = publishing.quarantine(self.output, feed, _rejects(feed, parsed))
+        run_together(self.output.spark, [save_reports, save_sheets, save_alerts, save_findings])
 
     def retire(self, feed: Feed) -> None:
         """Leave no figure in an earlier run's tables for a feed that now has no files."""
@@ -121,3 +126,4 @@ class _Run:
         for name in OPTIONAL_FEEDS[feed]:
             self.output.retire(f"reports/{name}")
         self.output.retire(f"rejects/feed={feed}")
+        publishing.save_time_layouts(self.output, feed, None)

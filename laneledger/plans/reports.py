@@ -1,6 +1,7 @@
 """The eleven standing reports and two missing-data checks, from typed feed records.
 
 Each feed is read once, into a checkpoint of subtotals from which all its reports are rolled up.
+Rejects that ride along with the records come out of the same checkpoint.
 """
 
 from __future__ import annotations
@@ -14,16 +15,18 @@ from pyspark.sql import functions as F
 
 from laneledger.operators import alerts, plate_reads, transactions, transmittals, trips
 from laneledger.operators.periods import ALL_DAYS, Period
+from laneledger.operators.riders import rejects_in, riders, without_riders
 from laneledger.rules import DEFAULT_RULES, Rules
 from laneledger.runtime import checkpoint, map_together
 from laneledger.sources.feeds import Feed
 
 
 class FeedReports(NamedTuple):
-    """One feed's `reports` in long form, by name, and the `subtotals` that they are made from."""
+    """One feed's `reports` in long form, the `subtotals` that they are made from, and `rejects`."""
 
     subtotals: DataFrame
     reports: dict[str, DataFrame]
+    rejects: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,7 @@ class ReportPlan:
 
     def summarize_trips(self, prepared: DataFrame) -> FeedReports:
         """The trip reports, from trips that are already deduplicated and accepted."""
-        tallies = self._subtotals(trips.condense(trips.tally_trips(prepared)))
+        tallies, rejects = self._subtotals(trips.condense(trips.tally_trips(prepared)))
         reports = {
             "trips_by_hour": trips.trips_by_hour(tallies),
             "trips_by_day": trips.trips_by_day(tallies),
@@ -64,7 +67,7 @@ class ReportPlan:
             "highest_fare": trips.highest_fare(tallies),
             "agency_summary": trips.agency_summary(tallies),
         }
-        return FeedReports(tallies, reports)
+        return FeedReports(tallies, reports, rejects)
 
     def alerts(self, feed: Feed, reports: Mapping[str, DataFrame]) -> DataFrame | None:
         """What the check on a feed's reports finds, or None for a feed that has no check."""
@@ -79,18 +82,26 @@ class ReportPlan:
         flagged = alerts.legacy_trip_outage_alerts(reports["trips_by_hour"], self.rules)
         return flagged.drop("zero_pairs").withColumns(untimed)
 
-    def _subtotals(self, rows: DataFrame) -> DataFrame:
-        return checkpoint(self.period.select(rows))
+    def _subtotals(self, sums: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The period's part of `sums`, and the rejects among them, whatever their dates."""
+        if not riders(sums):
+            return checkpoint(self.period.select(sums)), None
+        sums = checkpoint(sums)
+        return self.period.select(without_riders(sums)), rejects_in(sums)
 
     def _transmittal_reports(self, records: DataFrame) -> FeedReports:
-        summary = self._subtotals(transmittals.transmittal_summary(records, self.rules))
-        return FeedReports(summary, {"transmittal_summary": summary})
+        sums = transmittals.condense(records, self.rules).withColumn("date", F.col("trx_date"))
+        daily, rejects = self._subtotals(sums)
+        summary = transmittals.as_totals(transmittals.per_type(daily, self.rules))
+        return FeedReports(summary, {"transmittal_summary": summary}, rejects)
 
     def _transaction_reports(self, records: DataFrame) -> FeedReports:
         prepared = transactions.prepare_transactions(records, self.rules)
-        tallies = self._subtotals(transactions.condense(transactions.tally_transactions(prepared)))
+        sums = transactions.condense(transactions.tally_transactions(prepared))
+        tallies, rejects = self._subtotals(sums)
         if self.legacy:
-            build_rate = transactions.legacy_trip_build_rate(self.period.select(prepared))
+            passages = self.period.select(without_riders(prepared))
+            build_rate = transactions.legacy_trip_build_rate(passages)
         else:
             build_rate = transactions.trip_build_rate(tallies)
         reports = {
@@ -98,16 +109,16 @@ class ReportPlan:
             "axle_report": transactions.axle_report(tallies),
             "trip_build_rate": build_rate,
         }
-        return FeedReports(tallies, reports)
+        return FeedReports(tallies, reports, rejects)
 
     def _plate_read_reports(self, records: DataFrame) -> FeedReports:
         scored = plate_reads.prepare_reads(records, self.rules)
-        counts = self._subtotals(plate_reads.count_reads(scored, "date", "direction"))
+        counts, rejects = self._subtotals(plate_reads.count_reads(scored, "date", "direction"))
         if self.legacy:
-            audit = self._subtotals(plate_reads.legacy_ocr_audit(scored))
+            audit, _ = self._subtotals(plate_reads.legacy_ocr_audit(without_riders(scored)))
         else:
             audit = plate_reads.as_rates(counts)
-        return FeedReports(counts, {"ocr_audit": audit})
+        return FeedReports(counts, {"ocr_audit": audit}, rejects)
 
 
 def all_reports(per_feed: Mapping[Feed, FeedReports]) -> dict[str, DataFrame]:

@@ -5,9 +5,11 @@ With `strict`, the first file or line that would be quarantined stops the query
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.operators.sheets import alerts_as_metrics, as_metrics
@@ -15,13 +17,21 @@ from laneledger.plans.loading import FeedStore
 from laneledger.plans.reporting_run import RunOutputs, run_reports
 from laneledger.plans.unsent_report import report_unsent
 from laneledger.rules import DEFAULT_RULES, Rules
-from laneledger.runtime import map_together
+from laneledger.runtime import broadcast_if_small, map_together
 from laneledger.sinks.outputs import OutputFolder, SavedTable
 from laneledger.sinks.publishing import quarantine
 from laneledger.sources import exports, inventory
 from laneledger.sources.drop_folder import DropFolder, Exports
 from laneledger.sources.feeds import REPORTED_FEEDS, Feed, layout_of
 
+# The column that tells where on the road a row of each feed comes from.
+PLACE_COLUMNS = {
+    Feed.TRANSMITTALS: "plaza",
+    Feed.TRIPS: "plaza",
+    Feed.TRANSACTIONS: "csc_lane",
+    Feed.PLATE_READS: "lane",
+}
+
 
 def scan_feed_files(
     spark: SparkSession, drop_folder: str, rules: Rules = DEFAULT_RULES
@@ -213,9 +223,36 @@ def load_exports(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Load the folder into a store; return how each file was packed and what it gave."""
-    store = FeedStore(spark, OutputFolder.at(spark, output).path, rules)
-    store.load_new_files(drop_folder, strict=strict)
-    return store.load_report()
+    return _load(spark, drop_folder, output, strict, rules).load_report()
+
+
+def load_with_inferred_times(
+    spark: SparkSession,
+    drop_folder: str,
+    output: str | None = None,
+    strict: bool = False,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Load files of unknown time layouts; return each row's time, and if its file is `ambiguous`."""
+    store = _load(spark, drop_folder, output, strict, replace(rules, infer_time_layouts=True))
+
+    def time_of(feed: Feed) -> Column:
+        return F.col(layout_of(feed, rules).dated_by).cast("timestamp_ntz").alias("event_time")
+
+    files = store.time_layouts().select("feed", "source_file", "ambiguous")
+    return _stored(store, time_of).join(broadcast_if_small(files), ["feed", "source_file"], "left")
+
+
+def load_with_multiline_fields(
+    spark: SparkSession,
+    drop_folder: str,
+    output: str | None = None,
+    strict: bool = False,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Load files whose quoted fields hold line breaks; return each record's plaza or lane."""
+    store = _load(spark, drop_folder, output, strict, replace(rules, multiline_fields=True))
+    return _stored(store, lambda feed: F.col(PLACE_COLUMNS[feed]).alias("place"))
 
 
 def audit_loaded_times(
@@ -229,8 +266,7 @@ def audit_loaded_times(
 
     This shows whether the time layouts in the rules read a new kind of export as was meant.
     """
-    store = FeedStore(spark, OutputFolder.at(spark, output).path, rules)
-    store.load_new_files(drop_folder, strict=strict)
+    store = _load(spark, drop_folder, output, strict, rules)
     files = DropFolder(spark, drop_folder, rules=rules).list_exports()
 
     def of_feed(feed: Feed) -> DataFrame:
@@ -265,6 +301,22 @@ def withdrawal_effect(before: DataFrame, store: FeedStore) -> DataFrame:
     )
 
 
+def _load(
+    spark: SparkSession, drop_folder: str, output: str | None, strict: bool, rules: Rules
+) -> FeedStore:
+    store = FeedStore(spark, OutputFolder.at(spark, output).path, rules)
+    store.load_new_files(drop_folder, strict=strict)
+    return store
+
+
+def _stored(store: FeedStore, value: Callable[[Feed], Column]) -> DataFrame:
+    def of_feed(feed: Feed) -> DataFrame:
+        token = F.lit(feed.value).alias("feed")
+        return store.table(feed).select(token, "source_file", "row_ord", value(feed))
+
+    return reduce(DataFrame.unionByName, map(of_feed, REPORTED_FEEDS))
+
+
 def _files_of(spark: SparkSession, drop_folder: str, feed: Feed, rules: Rules) -> Exports:
     return DropFolder(spark, drop_folder, [feed], rules).list_exports()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 from functools import reduce
 
@@ -60,10 +61,13 @@ def typed_transmittals(
 
 
 def feed_records(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, month: dt.date | None = None
 ) -> dict[Feed, DataFrame]:
-    """The typed records of all four feeds."""
+    """The typed records of all four feeds, or just those that one `month` depends on."""
     tables = feed_tables(spark, data_dir, rules)
+    if month:
+        records = tables.records_for(month)
+        return {feed: records[feed] for feed in REPORTED_FEEDS}
     return {feed: tables.records(feed) for feed in REPORTED_FEEDS}
 
 

@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from laneledger.filesystem import literal_path
 from laneledger.operators import crosstab, sheets, timeline
 from laneledger.operators.periods import Period
+from laneledger.operators.transactions import (
+    prepare_transactions,
+    tag_penetration,
+    tally_transactions,
+)
 from laneledger.operators.trips import daily_fares
 from laneledger.plans.reports import ReportPlan, all_reports
 from laneledger.queries import inputs, plate_reads, transactions, transmittals, trips
@@ -19,6 +24,7 @@ from laneledger.rules import DEFAULT_RULES, Rules
 from laneledger.runtime import checkpoint, map_together
 from laneledger.sinks.outputs import OutputFolder
 from laneledger.sinks.publishing import save_sheets
+from laneledger.sources.feeds import Feed
 
 _DIRECTIONS = ("NB", "SB", "EB", "WB", "NA")
 
@@ -65,9 +71,10 @@ def payment_type_sheet(
 def tag_penetration_wide(
     spark: SparkSession, data_dir: str, month: dt.date | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Tag shares with a row per hour and a column per direction and date, of all or one `month`."""
-    report = Period(month).select(transactions.tag_penetration(spark, data_dir, rules))
-    return _sorted_sheet("tag_penetration", report)
+    """Tag shares of all or one `month`: a row per month and hour, a column per day and direction."""
+    records = inputs.feed_tables(spark, data_dir, rules).records(Feed.TRANSACTIONS, month)
+    report = tag_penetration(tally_transactions(prepare_transactions(records, rules)))
+    return sheets.monthly_tag_sheets(checkpoint(report)).orderBy("month", "hour")
 
 
 def axle_report_wide(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -171,7 +178,7 @@ def publish_sheets(
 ) -> DataFrame:
     """Save the eleven reports of all dates or a `month` as cross-tables, and measure them."""
     plan = ReportPlan(rules, Period(month))
-    reports = all_reports(plan.summarize_all(inputs.feed_records(spark, data_dir, rules)))
+    reports = all_reports(plan.summarize_all(inputs.feed_records(spark, data_dir, rules, month)))
     saved = save_sheets(OutputFolder.at(spark, output), reports, rules)
 
     def measure(name: str) -> DataFrame:

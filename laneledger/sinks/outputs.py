@@ -20,7 +20,7 @@ _FORMAT_OPTIONS = {
     },
 }
 FORMATS = tuple(_FORMAT_OPTIONS)
-_TABLE_FILES = "{part-*,date=*,month=*,_*,.*}"
+_TABLE_FILES = "{part-*,date=*,month=*,page=*,_*,.*}"
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from functools import partial
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 from laneledger.operators.alerts import with_messages
 from laneledger.operators.crosstab import column_labels
 from laneledger.operators.periods import in_month
-from laneledger.operators.sheets import SHAPES, as_sheet
+from laneledger.operators.sheets import SHAPES, sheet_pages
 from laneledger.rules import DEFAULT_RULES, Rules
 from laneledger.runtime import checkpoint, map_together, run_together
 from laneledger.sinks.outputs import OutputFolder, SavedTable
 
+MAX_SHEET_COLUMNS = 2000
+
 
 def save_reports(output: OutputFolder, reports: Mapping[str, DataFrame]) -> dict[str, SavedTable]:
     """Save each report in long form as `reports/<name>`."""
@@ -30,20 +33,29 @@ def save_sheets(
     reports: Mapping[str, DataFrame],
     rules: Rules = DEFAULT_RULES,
     file_format: str = "parquet",
+    max_columns: int = MAX_SHEET_COLUMNS,
 ) -> dict[str, list[SavedTable]]:
     """Save each report as the cross-table `sheets/<name>`, with its rows in key order.
 
     A sheet that gains columns every day is saved in parts, `sheets/<name>/month=yyyy-MM`, so that
-    none outgrows what can be opened. Parquet keeps each column's exact label in its schema. CSV
-    can't, so there the labels are saved in the same place below `sheet_labels`.
+    none outgrows what can be opened. One with over `max_columns` labels goes on in further folders,
+    `page=1`, `page=2` and so on. Parquet keeps each column's exact label in its schema. CSV can't,
+    so there the labels are saved in the same place below `sheet_labels`.
     """
 
-    def save_part(name: str, place: str, cells: DataFrame) -> SavedTable:
-        sheet = as_sheet(name, cells, rules).orderBy(*SHAPES[name].rows)
+    def save_page(name: str, place: str, page: DataFrame) -> SavedTable:
+        sheet = page.orderBy(*SHAPES[name].rows)
         if file_format != "parquet":
             output.save(f"sheet_labels/{place}", _legend(sheet), file_format=file_format)
         return output.save(f"sheets/{place}", sheet, file_format=file_format)
 
+    def save_part(name: str, place: str, cells: DataFrame) -> list[SavedTable]:
+        pages = sheet_pages(name, cells, max_columns, rules)
+        if len(first_two := list(islice(pages, 2))) == 1:
+            return [save_page(name, place, *first_two)]
+        numbered = enumerate(chain(first_two, pages), 1)
+        return [save_page(name, f"{place}/page={number}", page) for number, page in numbered]
+
     def save(name: str) -> list[SavedTable]:
         retire_sheets(output, [name])
         report, parts = reports[name], {}
@@ -52,7 +64,7 @@ def save_sheets(
             for (month,) in sorted(report.select(F.trunc("date", "month")).distinct().collect()):
                 parts[f"{name}/month={month:%Y-%m}"] = report.where(in_month(month))
         saves = [partial(save_part, name, *part) for part in (parts or {name: report}).items()]
-        return run_together(output.spark, saves)
+        return list(chain.from_iterable(run_together(output.spark, saves)))
 
     return map_together(output.spark, save, reports)
 
@@ -74,6 +86,12 @@ def quarantine(output: OutputFolder, feed: str, rejects: DataFrame) -> SavedTabl
     return output.save(f"rejects/feed={feed}", rejects.hint("rebalance"))
 
 
+def save_time_layouts(output: OutputFolder, feed: str, layouts: DataFrame | None) -> SavedTable | None:
+    """Replace one feed's part of the `time_layouts` table, by nothing if none were inferred."""
+    name = f"time_layouts/feed={feed}"
+    return output.retire(name) if layouts is None else output.save(name, layouts.hint("rebalance"))
+
+
 def _legend(sheet: DataFrame) -> DataFrame:
     labels = column_labels(sheet)
     legend = {"column": list(labels), "label": list(labels.values())}

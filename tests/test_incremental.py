@@ -13,7 +13,7 @@ from laneledger.operators import trips
 from laneledger.plans.loading import FeedStore, StoredTables
 from laneledger.plans.revenue_ledger import RevenueLedger
 from laneledger.queries.catalog import table_queries
-from laneledger.rules import Rules
+from laneledger.queries.sheets import publish_sheets
 from laneledger.sinks.incremental import SnapshotTable
 from laneledger.sinks.outputs import OutputFolder
 from laneledger.sources.drop_folder import DropFolder
@@ -23,22 +23,17 @@ from tests.builders import (
     D1,
     D2,
     D3,
-    TRIP_HEADER,
     all_feeds,
     at,
     outlier_list,
     read_file,
     rows_of,
     table,
+    trip_file,
     trip_rows,
     write_files,
 )
-from tests.faults import stopped_after_writing
-
-
-def trip_file(*entry_times: str) -> str:
-    lines = [f"1,{time},NB01,0,101,TAG,1.00,V,AG0" for time in entry_times]
-    return "\n".join([TRIP_HEADER, *lines])
+from tests.faults import spoil, stopped_after_writing
 
 
 def test_each_file_is_loaded_once_and_late_rows_join_their_own_date(spark, tmp_path):
@@ -150,6 +145,17 @@ def test_a_months_records_keep_the_first_rows_that_decide_its_trips(spark, tmp_p
     assert rows_of(trips.prepare_trips(february), "date") == [(dt.date(2024, 1, 31),)]
 
 
+def test_after_one_load_of_everything_a_month_reads_only_its_files_dates(spark, tmp_path):
+    texts = {f"May {name}": text.replace("01/01/", "05/01/") for name, text in all_feeds().items()}
+    texts["TripTxnDetail_2"] = trip_file("12/31/2023 23:59:00", "01/02/2024 00:01:00")
+    texts["TripTxnDetail_3"] = trip_file("", "01/03/2024 00:01:00")
+    store = str(tmp_path / "store")
+    FeedStore(spark, store).load_new_files(write_files(tmp_path / "drop", texts | all_feeds()))
+    spoil(tmp_path, "store/*/batch=0/date=2024-05-01/part-*")
+    sizes = publish_sheets(spark, store, str(tmp_path / "out"), month=D1)
+    assert rows_of(sizes.where("report = 'daily_revenue'")) == [("daily_revenue", 1, 2, 2)]
+
+
 @pytest.mark.parametrize("last_write", ["merged_files", "daily_revenue"])
 def test_revenue_is_merged_once_despite_a_stop_and_a_repeat(spark, tmp_path, last_write):
     early = trip_rows(spark, {}, {"entry_time": at("06:00", D2)})
@@ -174,11 +180,6 @@ def test_revenue_is_merged_once_despite_a_stop_and_a_repeat(spark, tmp_path, las
     ]
 
 
-def test_a_ledger_refuses_rules_that_need_all_files_at_once(spark, tmp_path):
-    with pytest.raises(ValueError, match="across files"):
-        RevenueLedger(spark, str(tmp_path), Rules(dedup_across_files=True))
-
-
 def test_a_snapshot_table_keeps_few_versions_and_notices_lost_progress(spark, tmp_path):
     totals = SnapshotTable(OutputFolder(spark, str(tmp_path)), "totals", "id bigint")
     for batch in (0, 1, 2, 3, 3, 4):

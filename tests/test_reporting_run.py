@@ -12,6 +12,7 @@ from laneledger.plans.reporting_run import run_reports
 from laneledger.queries import exports as queries
 from laneledger.rules import Rules
 from laneledger.runtime import shared_folder
+from laneledger.sources import drop_folder
 from laneledger.sources.exports import MissingFeedError, UnreadableExportError
 from laneledger.sources.feeds import Feed
 from tests.builders import D1, D2, TRIP_HEADER, all_feeds, at, rows_of, unsent_file, write_files
@@ -163,6 +164,33 @@ def test_a_run_leaves_no_copy_of_the_lines(spark, tmp_path):
     assert sum(size for path, size in working_files().items() if path not in earlier) < 20_000
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_each_file_is_read_once_and_no_checkpoint_stays(spark, tmp_path, monkeypatch, strict):
+    reads, read_pieces, texts = tmp_path / "reads", drop_folder._read_pieces, all_feeds()
+
+    def noted(row, file):
+        with open(reads, "a") as names:
+            names.write(row["source_file"] + "\n")
+        return read_pieces(row, file)
+
+    for faulty, sound in {"12.0": "12", "waived": "0", "NB01,,2": "NB01,AVI,2"}.items():
+        texts = {name: text.replace(faulty, sound) if strict else text for name, text in texts.items()}
+    monkeypatch.setattr(drop_folder, "_read_pieces", noted)
+    earlier = set(Path(shared_folder(spark)).rglob("rdd-*"))
+    run_reports(spark, write_files(tmp_path / "drop", texts), str(tmp_path / "out"), strict=strict)
+    assert sorted(reads.read_text().splitlines()) == sorted(texts)
+    assert set(Path(shared_folder(spark)).rglob("rdd-*")) <= earlier
+
+
+def test_a_rejected_line_never_stands_for_its_trip_and_is_kept_in_any_month(spark, tmp_path):
+    line = "7,{}/01/2024 06:10:00,NB01,0,101,TAG,{},V,AG0"
+    lines = [TRIP_HEADER, *[line.format("05", "waived")] * 2, line.format("01", "2.00")]
+    folder = write_files(tmp_path / "drop", {"TripTxnDetail": "\n".join(lines)})
+    saved = run_reports(spark, folder, str(tmp_path / "out"), feeds=[Feed.TRIPS], period=Period(D1))
+    assert rows_of(saved.reports["daily_revenue"].read()) == [(D1, "NB", 2)]
+    assert rows_of(saved.rejects[Feed.TRIPS].read(), "row_ord", "line") == [*enumerate(lines[1:3], 2)]
+
+
 def test_single_feed_jobs_return_what_they_saved(spark, tmp_path):
     folder = write_files(tmp_path / "drop", all_feeds())
     sent = queries.transmittal_report_job(spark, folder)

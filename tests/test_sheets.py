@@ -82,10 +82,31 @@ def test_payment_sheet_turns_back_into_its_report(spark, any_dir):
 def test_tag_sheet_turns_back_into_its_report(spark, any_dir):
     report = rows_of(transactions.tag_penetration(spark, any_dir))
     assert filled_cells(sheet_queries.tag_penetration_wide(spark, any_dir)) == sorted(
-        (hour, f"{date}_{direction}", share) for date, hour, direction, share in report
+        (date.replace(day=1), hour, f"day_{date:%d}_{direction}", share)
+        for date, hour, direction, share in report
     )
 
 
+def test_ten_years_of_tag_shares_are_no_wider_than_one_month(spark):
+    report = spark.range(2 * 3653).selectExpr(
+        "date_add(date'2020-01-01', int(id div 2)) AS date",
+        "6 AS hour",
+        "if(id % 2 = 0, 'NB', 'SB') AS direction",
+        "id / 1e4 AS tag_share",
+    )
+    size = crosstab.table_size(sheets.monthly_tag_sheets(report))
+    assert rows_of(size) == [(120, 62, 2 * 3653)]
+
+
+def test_a_sheet_with_many_labels_is_saved_in_pages_without_losing_a_cell(spark, tmp_path):
+    cells = [(D2 if number % 3 else D1, f"AG{number}", number) for number in range(5)]
+    report = {"agency_summary": table(spark, "date date, agency string, trips long", cells)}
+    pages = save_sheets(OutputFolder(spark, str(tmp_path)), report, max_columns=2)["agency_summary"]
+    assert [page.path.rpartition("/")[2] for page in pages] == ["page=1", "page=2", "page=3"]
+    found = [filled_cells(page.read()) for page in pages]
+    assert found == [sorted(cells[:2]), sorted(cells[2:4]), cells[4:]]
+
+
 def test_axle_sheet_turns_back_into_its_report(spark, any_dir):
     sheet = sheet_queries.axle_report_wide(spark, any_dir)
     labels = crosstab.column_labels(sheet)
