@@ -48,7 +48,8 @@ def revise(docs: DataFrame, findings: DataFrame, edit: Callable[[Column], Column
         (F.col("doc_id") == found["doc_id"]) & (text_key() == found["text_key"]),
         "left",
     )
-    edited = joined.withColumn(spare, edit(found["finding"]))
+    # As a generator, the edit isn't copied into a later filter on what it made.
+    edited = joined.withColumn(spare, F.explode(F.array(edit(found["finding"]))))
     names = edited.schema[spare].dataType.names
     return edited.withColumns({name: found[name] for name in names}).drop(spare)
 

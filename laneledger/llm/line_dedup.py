@@ -12,7 +12,11 @@ from laneledger.runtime import broadcast_if_small, checkpoint
 
 
 def drop_common_lines(
-    docs: DataFrame, min_documents: int = 10, min_length: int = 1, with_counts: bool = True
+    docs: DataFrame,
+    min_documents: int = 10,
+    min_length: int = 1,
+    with_counts: bool = True,
+    spare_originals: bool = False,
 ) -> DataFrame:
     """`docs` without the lines that at least `min_documents` documents hold.
 
@@ -20,20 +24,39 @@ def drop_common_lines(
     `min_length` always stay. `text` becomes the remaining lines. `with_counts` adds `n_lines` and
     `n_dropped`, replacing any namesakes. Other columns pass through.
 
+    All lines of a much-copied text are common, so every copy would lose them. With
+    `spare_originals`, a document that would lose most of its text keeps the lines that no smaller
+    id holds. Such a text then survives once.
+
     A null or empty text is one empty line, and a document that loses every line stays, empty. A
     document counts once for a line, however often it or its row repeats. The work is linear in a
     text's length. Rows without an id are left out.
     """
     lines = checkpoint(_hashed_lines(docs, min_length))
     # The distinct count shuffles on line and document together, which spreads a hot line.
-    holders = lines.groupBy("line_hash").agg(F.count_distinct("doc_id").alias("documents"))
-    common = holders.where(F.col("documents") >= min_documents).select("line_hash")
-    dropped = (
-        lines.join(broadcast_if_small(common), "line_hash", "left_semi")
+    holders = lines.groupBy("line_hash").agg(
+        F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("original")
+    )
+    common = holders.where(F.col("documents") >= min_documents).drop("documents")
+    positions = [F.collect_set("position").alias("common")]
+    if spare_originals:
+        copied = F.when(F.col("doc_id") > F.col("original"), F.col("position"))
+        positions.append(F.collect_set(copied).alias("copied"))
+    found = (
+        lines.join(broadcast_if_small(common), "line_hash")
         .groupBy("doc_id", "text_key")
-        .agg(F.collect_set("position").alias("finding"))
+        .agg(F.struct(*positions).alias("finding"))
     )
-    return revise(docs, dropped, lambda positions: _reassemble(positions, with_counts))
+
+    def edit(finding: Column) -> Column:
+        def unless_gutted(cleaned: Column) -> Column:
+            is_gutted = 2 * F.octet_length(cleaned["text"]).cast("long") < F.octet_length("text")
+            return F.when(is_gutted, _reassemble(finding["copied"], with_counts)).otherwise(cleaned)
+
+        cleaned = _reassemble(finding["common"], with_counts)
+        return let(cleaned, unless_gutted) if spare_originals else cleaned
+
+    return revise(docs, found, edit)
 
 
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
