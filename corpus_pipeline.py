@@ -4,8 +4,8 @@ Each stage takes all that the one before kept, and its result is stored before t
 so a lost executor costs part of one stage at most. All but the last return the documents' columns.
 
 In every stage, a row without an id is left out, a null text counts as empty, a long one is treated
-whole, and an empty table gives an empty one. Rows that share an id stay or go together. Columns
-other than `text` and `n_chars` pass through, whatever their names and nulls.
+whole, and an empty table gives an empty one. Rows that share an id stay or go together, unless
+they are blank. Columns other than `text` and `n_chars` pass through, whatever their names and nulls.
 """
 
 from __future__ import annotations
@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laneledger.llm.corpus import ASCII_SPACE
 from laneledger.llm.jaccard import drop_near_duplicates
 from laneledger.llm.line_dedup import drop_common_lines
 from laneledger.llm.packing import pack_documents
 from laneledger.llm.pii import mask_personal_data
 from laneledger.llm.quality import drop_low_quality
 from laneledger.llm.queries import read_table
-from laneledger.runtime import scratch_folder, working_folder, working_table
+from laneledger.runtime import own_checkpoints, scratch_folder, working_folder, working_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,8 +29,12 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten documents or more share. A document left empty stays."""
-    return _recounted(drop_common_lines(docs, with_counts=False))
+    """Remove the lines that ten documents or more share, and the documents that are then blank.
+
+    A text with that many copies or near copies isn't boilerplate, and stays whole in the first.
+    """
+    cleaned = drop_common_lines(docs, with_counts=False, spare_originals=True)
+    return _recounted(cleaned.where(F.btrim("text", F.lit(ASCII_SPACE)) != ""))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,11 +64,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` table of `sf_dir`. Only the last one's table is kept."""
     docs = read_table(spark, sf_dir, "documents")
-    *cleaning, (_, finish) = STAGES
     with working_folder(spark) as folder:
-        for name, stage in cleaning:
-            docs = working_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
-        return working_table(finish(spark, docs, sf_dir), scratch_folder(spark, "sequences"))
+        paths = [f"{folder}/{name}" for name, _ in STAGES[:-1]] + [scratch_folder(spark, "sequences")]
+        for (_, stage), path in zip(STAGES, paths, strict=True):
+            with own_checkpoints(spark):
+                docs = working_table(stage(spark, docs, sf_dir), path)
+    return docs
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
