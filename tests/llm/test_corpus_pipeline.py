@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from laneledger.runtime import checkpoint
-from tests.llm.samples import ODD_TEXTS, corpus, prose
+from laneledger.runtime import checkpoint, shared_folder
+from tests.llm.samples import ODD_TEXTS, by_id, corpus, prose, rows_frame
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
@@ -44,6 +46,36 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
 
 
 @pytest.mark.parametrize(("texts", "packed"), [([], []), ([prose(1, 50)] * 3 + [None], [0])])
-def test_whole_run(spark, tmp_path, texts, packed):
+def test_whole_run_keeps_only_its_result(spark, tmp_path, texts, packed):
     corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    earlier = set(Path(shared_folder(spark)).rglob("part-*"))
     assert [piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path)).collect()] == packed
+    made = set(Path(shared_folder(spark)).rglob("part-*")) - earlier
+    assert {path.parent.name.partition("-")[0] for path in made} == {"sequences"}
+
+
+def test_a_text_survives_once_and_whole_however_many_copies_it_has(spark, sample_dir):
+    originals = ["\n".join(prose(10 * n + line, 60) for line in range(5)) for n in range(4)]
+    texts = originals + originals[:1] * 8 + originals[1:2] * 9 + originals[2:3] * 999
+    texts += [f"{originals[3]}\nRevision {number % 2}" for number in range(30)]
+    docs = corpus(spark, texts)
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = checkpoint(stage(spark, docs, sample_dir))
+    assert by_id(docs, "text") == [*originals, "Revision 0", "Revision 1"]
+
+
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("quality_rules", [3, 3, 3]),
+        ("line_dedup", [3, 3, 3]),
+        ("near_duplicates", [0, 1, 2, 3, 3, 3]),
+        ("pii", [0, 1, 2, 3, 3, 3]),
+        ("packing", [0, 1, 2, 3, 3, 3]),
+    ],
+)
+def test_each_stage_alone_on_nulls_blanks_and_repeated_ids(spark, sample_dir, name, ids):
+    rows = [(0, None), (1, ""), (2, " \n\t"), (None, prose(1, 60))]
+    rows += [(3, prose(2, 60)), (3, prose(2, 60)), (3, prose(3, 60))]
+    result = dict(corpus_pipeline.STAGES)[name](spark, rows_frame(spark, rows), sample_dir)
+    assert sorted(row.doc_id for row in result.collect()) == ids
