@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +41,8 @@ INSTANCE = (
     r"(?<![\p{L}\w@.+/-])(?=[\w@.+/-]{6})(?=[\w.+/-]*+@|(?:[A-Za-z_.+/-]*+[0-9]){3})"
     r"[\w@+][\w@.+/-]*[A-Za-z0-9]"
 )
-CONTEXT_CHARS = 48
+# The longest pattern, two words and a spaced mark, lies in this many pieces between spaces.
+CONTEXT_PIECES = 4
 EDGES_PER_PART = 1_000_000
 
 
@@ -50,13 +52,14 @@ class Bootstrap:
 
     A pattern's confidence is the summed confidence of its distinct instances over their number
     plus `doubt`, so it takes several instances to trust one. An instance's is that of its best
-    trusted pattern times `decay`, so confidence fades with distance from the seeds.
+    trusted pattern times `decay`, so confidence fades with distance from the seeds. Learning goes
+    on until it finds nothing new, unless a number of `iterations` is set.
     """
 
     min_confidence: float = 0.6
     doubt: float = 2.0
     decay: float = 0.95
-    iterations: int = 3
+    iterations: int | None = None
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -107,7 +110,7 @@ def score_instances(graph: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> Dat
     edges = checkpoint(distinct.coalesce(parts))
     seeds = edges.where("is_seed").select("instance").distinct()
     trusted = checkpoint(seeds.withColumn("confidence", F.lit(1.0)).coalesce(parts))
-    for _ in range(bootstrap.iterations):
+    for _ in islice(count(), bootstrap.iterations):
         patterns = score_patterns(edges, trusted, bootstrap).coalesce(parts)
         learnt = checkpoint(
             edges.join(broadcast_if_small(patterns), "pattern")
@@ -251,16 +254,15 @@ def _patterns(before: Column, after: Column) -> Column:
     A single word only counts as a label, ending in a colon or the like, since "the" precedes
     anything.
     """
-    left = F.regexp_replace(F.lower(F.right(before, F.lit(CONTEXT_CHARS))), r"\s+", " ")
-    right = F.lower(F.left(after, F.lit(CONTEXT_CHARS)))
-    slot = F.lit("_")
+    left = F.lower(F.substring_index(F.regexp_replace(before, r"\s+", " "), " ", -CONTEXT_PIECES))
+    word, slot = r"(?<!\p{L})\p{L}++", F.lit("_")
     patterns = F.array(
-        F.concat(F.regexp_substr(left, F.lit(r"\p{L}+ \p{L}+\P{L}{1,3}$")), slot),
-        F.concat(F.regexp_substr(left, F.lit(r"\p{L}+ ?[:=#]\P{L}{0,2}$")), slot),
+        F.concat(F.regexp_substr(left, F.lit(word + r" \p{L}++\P{L}{1,3}$")), slot),
+        F.concat(F.regexp_substr(left, F.lit(word + r" ?[:=#]\P{L}{0,2}$")), slot),
         F.concat(
-            F.regexp_substr(left, F.lit(r"\p{L}+\P{L}{1,3}$")),
+            F.regexp_substr(left, F.lit(word + r"\P{L}{1,3}$")),
             slot,
-            F.regexp_substr(right, F.lit(r"^\P{L}{1,3}\p{L}+")),
+            F.lower(F.regexp_substr(after, F.lit(r"^\P{L}{1,3}\p{L}+"))),
         ),
     )
     return F.filter(patterns, lambda pattern: pattern.isNotNull())
