@@ -8,22 +8,48 @@ follow SPDX, in lower case; "-" marks a rule that only suppresses others.
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
+# A piece of a pattern that can't match a space, however often it repeats.
+_WITHIN_A_WORD = r"(?:\[\^ \]|\[[\w-]+\]|\\[dw]|(?<!\\)[^\W\d])(?:[*+]|\{[\d,]+\})?"
+_INNERMOST_GROUP = r"\(([^()]*)\)(?:\{(?:\d+,)?(\d+)\})?"
+
 
 class Signature(NamedTuple):
-    """One rule. `pattern` starts with a literal word and a space, or is that word alone."""
+    """One rule. `pattern` starts with a literal word and a space, or is that word alone.
+
+    A pattern that could run on over any number of words must say how many it may see: `max_words`.
+    """
 
     label: str | None
     pattern: str
     priority: int
     confidence: float
+    max_words: int | None = None
 
     @property
     def keyword(self) -> str:
         """The word that must be present for the rule to be tried."""
         return self.pattern.split(" ")[0]
 
+    @property
+    def reach(self) -> int:
+        """A number of words that no match of this rule exceeds."""
+        if self.max_words:
+            return self.max_words
+        outline = re.sub(_WITHIN_A_WORD, "x", self.pattern)
+        if re.search(r"[*+.\\\[]|,\}", outline):
+            raise ValueError(f"The rule {self.pattern!r} needs max_words")
+        outline, reduced = f"({outline})", True
+        while reduced:
+            outline, reduced = re.subn(_INNERMOST_GROUP, _most_spaces, outline)
+        return 1 + outline.count(" ")
+
+
+def _most_spaces(group: re.Match) -> str:
+    return " " * max(choice.count(" ") for choice in group[1].split("|")) * int(group[2] or 1)
+
 
 SHORTHAND = {
     "LICENSE": "licen[cs]e",
@@ -96,7 +122,7 @@ json shall be used for good not evil
 blessing disclaims copyright to this source code in place of a legal notice here is a blessing
 commons-clause commons clause LICENSE condition
 proprietary unauthorized copying of this file via any medium is strictly prohibited
-proprietary reproduced (?:[^ ]+ ){0,20}?without (?:the )?(?:prior |express )+written permission
+proprietary reproduced (?:[^ ]+ ){0,20}?without (?:the )?(?:prior |express ){1,4}written permission
 """
 
 ADDRESSES = r"""

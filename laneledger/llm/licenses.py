@@ -1,8 +1,8 @@
 """Finding licence statements with ordered signature rules, in one scan without a shuffle.
 
 A text is split into lower-case words. Every rule starts with a keyword, so its regular expression
-is only tried where that word stands, on the few words from there on; most texts hold no keyword at
-all. Where detections overlap, priority and containment decide which of them count.
+is only tried where that word stands, on as many words as it can match; most texts hold no keyword
+at all. Where detections overlap, priority and containment decide which of them count.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from laneledger.llm.corpus import let, texts_of
 from laneledger.llm.license_rules import RULES, Signature
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# No detection is longer than this many words.
-REACH = 32
 
-RULE_TYPE = "struct<regex: string, label: string, priority: int, confidence: double, rule: int>"
+RULE_TYPE = (
+    "struct<regex: string, reach: int, label: string, priority: int, confidence: double, rule: int>"
+)
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Signature] = RULES) -> DataFrame:
@@ -39,7 +39,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Signature] = RULES) -> DataFr
     by_keyword = defaultdict(list)
     for number, rule in enumerate(rules):
         fields = {"regex": f"^(?:{rule.pattern})(?![^ ])", "rule": number, **rule._asdict()}
-        by_keyword[rule.keyword].append(fields)
+        by_keyword[rule.keyword].append(fields | {"reach": rule.reach})
+    reach = max((rule.reach for rule in rules), default=1)
     table = F.from_json(F.lit(json.dumps(by_keyword)), f"map<string, array<{RULE_TYPE}>>")
 
     # Padded so that the first and last pieces are always the empty ones.
@@ -48,22 +49,24 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Signature] = RULES) -> DataFr
     matched = split.select(
         "doc_id",
         (F.size("pieces") - 2).cast("long").alias("n_words"),
-        _matches(F.col("pieces"), table).alias("matches"),
+        _matches(F.col("pieces"), table, reach).alias("matches"),
     )
+    strongest = F.transform("matches", _strongest)
     return matched.select(
         "doc_id",
         "n_words",
         F.flatten("matches").alias("matches"),
-        let(F.transform("matches", _strongest), _unsuppressed).alias("detections"),
+        let(strongest, lambda rivals: _unsuppressed(rivals, reach)).alias("detections"),
     )
 
 
-def _matches(pieces: Column, rules_by_keyword: Column) -> Column:
+def _matches(pieces: Column, rules_by_keyword: Column, reach: int) -> Column:
     """For each word at which any rule matches, in order, the array of those matches."""
 
     def at_word(at: Column, context: Column) -> Column:
         def attempt(rule: Column) -> Column:
-            words = F.array_size(F.split(F.regexp_substr(context, rule["regex"]), " "))
+            in_reach = F.call_function("substring_index", context, F.lit(" "), rule["reach"])
+            words = F.array_size(F.split(F.regexp_substr(in_reach, rule["regex"]), " "))
             fields = [
                 rule[name].alias(name) for name in ("label", "priority", "confidence", "rule")
             ]
@@ -74,7 +77,7 @@ def _matches(pieces: Column, rules_by_keyword: Column) -> Column:
 
     def at_keywords(present: Column) -> Column:
         def if_keyword(word: Column, at: Column) -> Column:
-            context = F.array_join(F.slice(pieces, at + 1, REACH), " ")
+            context = F.array_join(F.slice(pieces, at + 1, reach), " ")
             return F.when(F.array_contains(present, word), let(context, lambda c: at_word(at, c)))
 
         found = F.filter(F.transform(pieces, if_keyword), lambda here: F.array_size(here) > 0)
@@ -95,8 +98,8 @@ def _strongest(rivals: Column) -> Column:
     return F.aggregate(rivals, rivals[0], stronger)
 
 
-def _unsuppressed(matches: Column) -> Column:
-    """`matches` have distinct ascending starts, so any that overlap are within `REACH` places."""
+def _unsuppressed(matches: Column, reach: int) -> Column:
+    """`matches` have distinct ascending starts, so any that overlap are within `reach` places."""
 
     def survives(match: Column, at: Column) -> Column:
         def suppresses(other: Column) -> Column:
@@ -105,7 +108,7 @@ def _unsuppressed(matches: Column) -> Column:
             lead = other["priority"] - match["priority"]
             return (overlaps & (lead > 0)) | (contains & (lead == 0))
 
-        nearby = F.slice(matches, F.greatest(at + 1 - REACH, F.lit(1)), 2 * REACH + 1)
+        nearby = F.slice(matches, F.greatest(at + 1 - reach, F.lit(1)), 2 * reach + 1)
         return match["label"].isNotNull() & ~F.exists(nearby, suppresses)
 
     return F.filter(matches, survives)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 
-from laneledger.llm.license_rules import RULES
-from laneledger.llm.licenses import REACH, SEPARATORS, scan_licenses
+import pytest
+
+from laneledger.llm.license_rules import RULES, Signature
+from laneledger.llm.licenses import SEPARATORS, scan_licenses
 from tests.llm.samples import ODD_TEXTS, by_id, corpus, rows_frame
 
 NOTICES = {
@@ -30,7 +32,7 @@ def detections_by_brute_force(text: str | None) -> list[tuple]:
     words = re.sub(SEPARATORS, " ", (text or "").lower()).strip(" ").split(" ")
     strongest = {}
     for start in range(len(words)):
-        context = " ".join(words[start : start + REACH])
+        context = " ".join(words[start:])
         for number, rule in enumerate(RULES):
             if found := re.match(f"(?:{rule.pattern})(?![^ ])", context):
                 rival = (rule.priority, start + len(found[0].split(" ")), -number)
@@ -66,6 +68,24 @@ def test_gated_scan_finds_what_trying_every_rule_finds(spark):
     assert spans == [detections_by_brute_force(text) for text in texts]
 
 
+def test_each_rule_sees_as_many_words_as_it_can_match(spark):
+    clause = " ".join(f"term{number}" for number in range(38)) + " mit license"
+    rules = [
+        Signature("long", clause, 2, 1.0),
+        Signature("gapped", "from (?:[^ ]+ ){0,50}to", 1, 1.0),
+        Signature("open", "begin .* end", 1, 1.0, max_words=60),
+        Signature("word", "term1", 1, 1.0),
+        Signature("mit", "mit license", 1, 1.0),
+    ]
+    texts = [clause, f"from {'x ' * 50}to", f"begin {'x ' * 58}end", f"begin {'x ' * 59}end"]
+    found = by_id(scan_licenses(corpus(spark, texts), rules), "detections")
+    ends = [[(each["label"], each["end"]) for each in own] for own in found]
+    assert ends == [[("long", 40)], [("gapped", 52)], [("open", 60)], []]
+    for endless in ("begin .* end", "begin (?:x )+end", r"begin [a-z ]{9}", r"begin x\s+end"):
+        with pytest.raises(ValueError, match="needs max_words"):
+            scan_licenses(corpus(spark, texts), [Signature("open", endless, 1, 1.0)])
+
+
 def test_long_and_repeated_rows_are_scanned_whole(spark):
     text = "lesser general public license " * 20_000
     scanned = scan_licenses(rows_frame(spark, [(1, text), (1, text), (2, None)]))
