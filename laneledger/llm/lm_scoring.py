@@ -41,6 +41,8 @@ DEPTH = 5
 SMOOTHING = 0.1
 # At 16 bytes each, this bounds the broadcast part of the model to 32 MB.
 BROADCAST_ENTRIES = 2_000_000
+# Entries that are used about equally often are ranked in this many lots.
+TIE_BREAKS = 64
 # A task holds about this many counts before it passes them on.
 HELD_COUNTS = 3_000_000
 # No word holds white space, so this can stand for the end of a text.
@@ -186,8 +188,8 @@ def _add_up(texts: DataFrame, model: DataFrame, depth: int, broadcast_entries: i
 
 
 def _most_used(model: DataFrame, most: int) -> Column:
-    """A condition that holds for at most `most` entries, which are used more than all others."""
-    rank = F.floor(4 * F.log2("uses"))
+    """A condition that holds for nearly `most` of the most used entries, and never for more."""
+    rank = F.floor(4 * F.log2("uses")) * TIE_BREAKS + F.pmod(F.xxhash64("key"), F.lit(TIE_BREAKS))
     ranks = sorted(model.groupBy(rank).count().collect(), reverse=True)
     totals = accumulate(entries for _, entries in ranks)
     too_many = [row[0] for row, total in zip(ranks, totals, strict=True) if total > most]
