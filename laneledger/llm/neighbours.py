@@ -1,13 +1,14 @@
 """Approximate nearest neighbours by inner product, with an adaptive dimension scan.
 
 Every vector is put in the list of its nearest centroid, rotated, and stored in column blocks. Lists
-are laid end to end and cut into *segments* of even size, so a crowded list spans several. A query
-first scans the segments of its best few lists. The worst of the neighbours found there is the score
-to beat in the other lists that it probes, which lets the scan abandon most candidates early.
-
-A query is sent once to each segment that it visits, so segments grow with the index until one fills
-a task's memory. Every copy of a vector is indexed, but a scan passes over those that lose every tie
-to enough smaller ids, so a much-copied vector costs no more than a few others.
+are laid end to end, each beside its nearest, and cut into *segments* of even size. A crowded list so
+spans several, while the lists that one query probes share a few. A query first scans the segments
+of its best lists. The worst of the neighbours found there is the score to beat in the other lists
+that it probes, which lets the scan abandon most candidates early.
+
+Queries go to each segment that they visit in blocks, and those copies are shuffled once and never
+stored. Every copy of a vector is indexed, but a scan passes over those that lose every tie to enough
+smaller ids, so a much-copied vector costs no more than a few others.
 """
 
 from __future__ import annotations
@@ -61,7 +62,11 @@ INDEX = (
     "segment long, list long, ids binary, originals binary, norms binary, blocks binary, "
     "earlier_copies binary"
 )
-VISITS = "vec_id long, embedding array<double>, segment long, lists array<long>, is_first boolean"
+LOADS = "segment long, load long"
+VISITS = (
+    f"{LOADS}, "
+    "visitors array<struct<vec_id: long, embedding: array<double>, floor: double, lists: array<long>>>"
+)
 FOUND = "query_id long, vec_id long, score double, list long"
 
 
@@ -108,7 +113,7 @@ class Geometry:
             for some in np.array_split(points, len(points) // 1024 + 1):
                 np.add.at(sums, (some @ centroids.T).argmax(axis=1), some)
             centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-        return cls(rotation, centroids)
+        return cls(rotation, centroids[_nearest_first(centroids)])
 
     @property
     def vectors_per_task(self) -> int:
@@ -207,8 +212,7 @@ class VectorIndex:
     def probes_for(self, queries: DataFrame, k: int, recall: float) -> int:
         """How many lists hold a `recall` share of the true neighbours of some pilot queries."""
         pilot = checkpoint(_by_hash(_distinct(queries)).limit(PILOT_QUERIES))
-        everywhere = self._visits(pilot, k, len(self.layout.sizes))
-        truth = _best(self._scan(everywhere, k, significance=0), k).collect()
+        truth = _best(self._scan(pilot, k, len(self.layout.sizes), significance=0), k).collect()
         cosines = {
             query: own
             for lot, affinities in self.geometry.affinities(pilot.toArrow().to_batches())
@@ -224,17 +228,26 @@ class VectorIndex:
 
         Each test of the scan wrongly abandons a candidate with at most that `significance`.
         """
-        visits = self._visits(_distinct(queries), k, probes)
-        first = checkpoint(_best(self._scan(visits.where("is_first"), k, significance), k))
+        queries = checkpoint(_distinct(queries))
+        first = checkpoint(_best(self._scan(queries, k, probes, significance, homes=True), k))
         floors = first.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
-        later = self._scan(
-            visits.where("NOT is_first").join(floors, "vec_id", "left"), k, significance
-        )
+        floored = queries.join(floors, "vec_id", "left")
+        later = self._scan(floored, k, probes, significance, homes=False)
         found = first.drop("rank").unionByName(later)
         return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
-    def _visits(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
-        """A row for each query and segment, with the lists to probe there."""
+    def loads(self, queries: DataFrame, k: int, probes: int, homes: bool | None = None) -> DataFrame:
+        """The `load` of each `segment`: how many of some usable queries visit it."""
+        visits = self._visits(queries, k, probes, homes, LOADS)
+        return visits.groupBy("segment").agg(F.sum("load").alias("load"))
+
+    def _visits(
+        self, queries: DataFrame, k: int, probes: int, homes: bool | None, schema: str
+    ) -> DataFrame:
+        """A row for each lot of queries and segment, with the lists that each is to probe there.
+
+        `homes` chooses the segments of each query's best lists, or the others, or if None both.
+        """
         geometry, layout = self.geometry, self.layout
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,40 +261,65 @@ class VectorIndex:
                 firsts, counts = layout.spans(ranked[rows, ranks])
                 lists, segments = np.repeat(ranked[rows, ranks], counts), ranges(firsts, counts)
                 rows = np.repeat(rows, counts)
-                order = np.lexsort((segments, rows))
-                cuts = run_offsets(rows[order], segments[order])
-                rows, segments = rows[order[cuts[:-1]]], segments[order[cuts[:-1]]]
-                best = ranked[:, : min(FIRST_LISTS, np.count_nonzero(layout.sizes))]
-                homes = layout.segment_of(best, lot["vec_id"].to_numpy()[:, None])
-                yield (
-                    lot.take(rows)
-                    .append_column("segment", pa.array(segments))
-                    .append_column("lists", list_array(lists[order], cuts))
-                    .append_column("is_first", pa.array((homes[rows].T == segments).any(axis=0)))
-                )
+                if homes is not None:
+                    best = ranked[:, : min(FIRST_LISTS, np.count_nonzero(layout.sizes))]
+                    own = layout.segment_of(best, lot["vec_id"].to_numpy()[:, None])
+                    chosen = (own[rows].T == segments).any(axis=0) == homes
+                    rows, lists, segments = rows[chosen], lists[chosen], segments[chosen]
+                yield from _in_blocks(lot if schema == VISITS else None, rows, lists, segments)
 
-        return checkpoint(queries.mapInArrow(route, VISITS))
+        return queries.mapInArrow(route, schema)
 
-    def _scan(self, visits: DataFrame, k: int, significance: float) -> DataFrame:
+    def _scan(
+        self, queries: DataFrame, k: int, probes: int, significance: float, homes: bool | None = None
+    ) -> DataFrame:
         """Each visit's best `k` at or above its `floor`. A busy segment is given to many tasks."""
         geometry = self.geometry
         shares = critical_shares(len(geometry.rotation) // BLOCK_WIDTH, BLOCK_WIDTH, significance)
 
-        def scan_segment(visitors, lists):
+        def scan_segment(visits, lists):
+            visitors = pa.Table.from_struct_array(pc.list_flatten(visits["visitors"]).combine_chunks())
             return _scan_segment(geometry.rotate(visitors), visitors, lists, k, shares)
 
-        if "floor" not in visits.columns:
-            visits = visits.withColumn("floor", F.lit(None).cast("double"))
-        shifts = F.ceil(F.count("*") / geometry.vectors_per_task).alias("shifts")
-        loads = broadcast_if_small(visits.groupBy("segment").agg(shifts))
-        visitors = visits.join(loads, "segment").withColumn(
-            "shift", F.pmod(F.xxhash64("vec_id"), "shifts")
-        )
+        if "floor" not in queries.columns:
+            queries = queries.withColumn("floor", F.lit(None).cast("double"))
+        shifts = F.ceil(F.col("load") / geometry.vectors_per_task).alias("shifts")
+        loads = broadcast_if_small(self.loads(queries, k, probes, homes).select("segment", shifts))
+        visits = self._visits(queries, k, probes, homes, VISITS).join(loads, "segment")
+        visits = visits.withColumn("shift", F.pmod(F.xxhash64("visitors.vec_id"), "shifts"))
         lists = self.lists.join(loads, "segment").withColumn(
             "shift", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shifts") - 1))
         )
-        together = visitors.groupBy("segment", "shift").cogroup(lists.groupBy("segment", "shift"))
-        return together.applyInArrow(scan_segment, FOUND)
+        visits, lists = (rows.drop("shifts").groupBy("segment", "shift") for rows in (visits, lists))
+        return visits.cogroup(lists).applyInArrow(scan_segment, FOUND)
+
+
+def _nearest_first(centroids: np.ndarray) -> list[int]:
+    """An order that goes on from each centroid to the nearest one left, and so through clusters."""
+    order, left = [], np.ones(len(centroids), bool)
+    while left.any():
+        cosines = centroids @ centroids[order[-1] if order else 0]
+        order.append(int(np.where(left, cosines, -np.inf).argmax()))
+        left[order[-1]] = False
+    return order
+
+
+def _in_blocks(
+    queries: pa.RecordBatch | None, rows: np.ndarray, lists: np.ndarray, segments: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """`VISITS` from a query's row, a list and a segment per probe; without `queries`, `LOADS`."""
+    order = np.lexsort((rows, segments))
+    rows, lists, segments = rows[order], lists[order], segments[order]
+    visits = run_offsets(segments, rows)
+    blocks = run_offsets(segments[visits[:-1]])
+    for first, last in pairwise(run_offsets(blocks[:-1] // VECTORS_PER_SCAN)):
+        cuts, own = blocks[first : last + 1], visits[blocks[first] : blocks[last] + 1]
+        made = pa.record_batch({"segment": segments[visits[cuts[:-1]]], "load": np.diff(cuts)})
+        if queries is not None:
+            probed = list_array(lists[own[0] : own[-1]], own - own[0])
+            visitors = queries.take(rows[own[:-1]]).append_column("lists", probed)
+            made = made.append_column("visitors", list_array(visitors.to_struct_array(), cuts - cuts[0]))
+        yield made
 
 
 def _distinct(queries: DataFrame) -> DataFrame:

@@ -59,6 +59,22 @@ def test_recall_with_clusters_uneven_norms_and_a_hot_vector(spark):
     assert recall_of(index.search(queries, 20, probes), points) >= 0.93
 
 
+def test_a_query_visits_hardly_more_segments_of_a_clustered_index_four_times_as_large(spark):
+    def visited(clusters: int) -> float:
+        rng, size = np.random.default_rng(clusters), 400 * clusters
+        points = 2 * rng.normal(size=(clusters, 32))[rng.integers(clusters, size=size)]
+        points += rng.normal(size=points.shape)
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        vectors = spark.createDataFrame(table_of(points))
+        queries, index = vectors.where("vec_id % 20 = 0"), VectorIndex.build(vectors, 10**6, 400)
+        probes = index.probes_for(queries, 20, 0.97)
+        assert recall_of(index.search(queries, 20, probes), points) >= 0.93
+        return index.loads(queries, 20, probes).agg(F.sum("load")).first()[0] / (size / 20)
+
+    of_ten_segments, of_forty_segments = visited(10), visited(40)
+    assert of_forty_segments < 1.5 * of_ten_segments < 6
+
+
 def test_copies_are_all_indexed_but_only_those_that_can_win_a_tie_are_scanned(spark):
     # 0.1 has no exact single-precision form, and id 0 comes five times.
     rows = [(vec_id, [0.1, 2.0]) for vec_id in [0] * 4 + list(range(5000))]
