@@ -5,6 +5,11 @@ into one row per bucket of the hash range, so even the most common one costs a s
 block. Each bucket adds them up and answers every block in the order in which it asked. The block
 then derives its fingerprints again, which is cheaper than storing them, and reads off the answers.
 
+A row from every block to every bucket would grow with the square of the corpus. So no task sends
+more than `FAN_OUT` rows. Beyond that many blocks, questions pass through *relays*, each of which
+takes one range of buckets from a few senders and deals it into finer ranges. Answers come back the
+same way. Every relay holds about as much as a block, and three hops serve sixteen million blocks.
+
 Only 32 bits of a fingerprint travel within its bucket. Now and then two are therefore counted as
 one, alike in every block. Callers use the counts to find candidates, and check those exactly.
 """
@@ -13,40 +18,79 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from laneledger.llm.arrays import binary_array, bytes_of, mix, offsets_of, ranges, run_offsets
+from laneledger.llm.arrays import (
+    binary_array,
+    bytes_of,
+    lengths_of,
+    mix,
+    offsets_of,
+    ranges,
+    run_offsets,
+)
 
 BLOCK_BYTES = 6 << 20
+FAN_OUT = 256
 # What a document adds to its block besides its text, so that empty ones fill blocks too.
 ROW_BYTES = 100
 MAX_TOTAL = np.iinfo(np.uint16).max
 
-QUESTIONS = "block int, bucket int, fingerprints binary, weights binary, places binary"
-HOLDER_QUESTIONS = "block int, bucket int, fingerprints binary, lowest binary, highest binary"
+# In a relayed question, `block` and `bucket` number ranges of them, and `routes` has each entry's own.
+_ADDRESSED = "block int, bucket int, routes binary, fingerprints binary"
+QUESTIONS = f"{_ADDRESSED}, weights binary, places binary"
+HOLDER_QUESTIONS = f"{_ADDRESSED}, lowest binary, highest binary"
 ANSWERS = "block int, bucket int, asked long, shared binary, totals binary, owners binary"
+_ENTRY_TYPES = {
+    "routes": np.int64,
+    "fingerprints": np.uint32,
+    "weights": np.uint16,
+    "places": np.uint16,
+    "lowest": np.int64,
+    "highest": np.int64,
+}
+
+
+class Routing(NamedTuple):
+    """The way to `buckets` buckets, in `hops` that each divide a range of them by `fan_out`."""
+
+    buckets: int
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def to(cls, buckets: int, max_fan_out: int) -> Routing:
+        """The fewest hops that will do, with the least fan-out, so that all relays are even."""
+        if max_fan_out < 2:
+            raise ValueError("The fan-out must be at least 2")
+        hops = next(hops for hops in count(1) if max_fan_out**hops >= buckets)
+        return cls(buckets, next(ways for ways in count(2) if ways**hops >= buckets), hops)
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents dealt by id into `count` blocks, one per task. All passes share that shuffle."""
+    """Documents dealt by hash into a block per bucket and task. All passes share that shuffle."""
 
     rows: DataFrame
-    count: int
+    routing: Routing
+    longest_text: int
 
     @classmethod
     def of(cls, texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
         """Blocks of about `block_bytes`, or smaller ones where cores would otherwise idle."""
-        (size,) = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()
+        length = F.octet_length("text").cast("long")
+        size, longest = texts.agg(F.sum(length + ROW_BYTES), F.max(length)).first()
         cores = texts.sparkSession.sparkContext.defaultParallelism
-        count = max((size or 0) // block_bytes + 1, 2 * cores)
-        block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
-        return cls(texts.withColumn("block", block).repartitionById(count, "block"), count)
+        number = max((size or 0) // block_bytes + 1, 2 * cores)
+        block = F.pmod(F.xxhash64(*texts.columns), F.lit(number)).cast("int")
+        rows = texts.withColumn("block", block).repartitionById(number, "block")
+        return cls(rows, Routing.to(number, FAN_OUT), longest or 0)
 
     def map(self, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows of `work(block, documents)`. A block's documents come sorted by id."""
@@ -69,11 +113,27 @@ class Blocks:
 
     def answer(self, questions: DataFrame) -> DataFrame:
         """The `ANSWERS` to all blocks' questions, as mail that any number of passes can reuse."""
-        buckets = questions.repartitionById(self.count, "bucket").groupBy("bucket")
-        return self._deliver(buckets.applyInArrow(lambda asked: _answer_bucket(asked), ANSWERS))
+        return self._deliver(self._answer(questions, self.routing.hops))
+
+    def _answer(self, questions: DataFrame, hops: int) -> DataFrame:
+        """The answers to each sender of questions that are still some `hops` from their buckets."""
+        if hops == 1:
+            buckets = self._deliver(questions, "bucket").groupBy("bucket")
+            return buckets.applyInArrow(lambda asked: _answer_bucket(asked), ANSWERS)
+        ways, span = self.routing.fan_out, self.routing.fan_out ** (hops - 2)
+        addresses = -(-self.routing.buckets // (ways * span))
+
+        def at_relays(mail: DataFrame, senders: str, address: str) -> GroupedData:
+            relay = F.expr(f"int({senders} * {addresses} + {address})")
+            return self._deliver(mail.withColumn("relay", relay), "relay").groupBy("relay")
+
+        asked = at_relays(questions, f"(block div {ways})", "bucket")
+        onward = asked.applyInArrow(lambda rows: _pass_on(rows, ways, span), questions.schema)
+        answered = at_relays(self._answer(onward, hops - 1), "block", f"(bucket div {ways})")
+        return asked.cogroup(answered).applyInArrow(lambda a, b: _pass_back(a, b), ANSWERS)
 
-    def _deliver(self, mail: DataFrame) -> DataFrame:
-        return mail.repartitionById(self.count, "block")
+    def _deliver(self, mail: DataFrame, address: str = "block") -> DataFrame:
+        return mail.repartitionById(self.routing.buckets, address)
 
 
 class Tally(NamedTuple):
@@ -88,14 +148,14 @@ class Tally(NamedTuple):
 
 
 def ask(
-    block: int, buckets: int, fingerprints: np.ndarray, places: np.ndarray, weights: np.ndarray
+    block: int, routing: Routing, fingerprints: np.ndarray, places: np.ndarray, weights: np.ndarray
 ) -> pa.Table:
     """A block's `QUESTIONS` on evenly spread `fingerprints`, found at numbered `places` in it."""
     order = np.argsort(fingerprints)
     firsts = run_offsets(fingerprints[order])[:-1]
     return _addressed(
         block,
-        buckets,
+        routing,
         fingerprints[order[firsts]],
         weights=_saturated_sums(weights[order], firsts),
         places=np.minimum.reduceat(places[order], firsts).astype(np.uint16),
@@ -103,19 +163,27 @@ def ask(
 
 
 def ask_holders(
-    block: int, buckets: int, fingerprints: np.ndarray, holders: np.ndarray
+    block: int, routing: Routing, fingerprints: np.ndarray, holders: np.ndarray
 ) -> pa.Table:
     """A block's `HOLDER_QUESTIONS`, whose totals come to 2 if different holders have it, else 1."""
     order = np.lexsort((holders, fingerprints))
     runs = run_offsets(fingerprints[order])
     firsts, lasts = order[runs[:-1]], order[runs[1:] - 1]
     return _addressed(
-        block, buckets, fingerprints[firsts], lowest=holders[firsts], highest=holders[lasts]
+        block, routing, fingerprints[firsts], lowest=holders[firsts], highest=holders[lasts]
     )
 
 
 def read_answers(answers: pa.Table, fingerprints: np.ndarray) -> Tally:
     """The tally of the `fingerprints` that a block asked about; owners are 0 if left out."""
+    totals, owners = _unpack_answers(answers)
+    distinct, entries = np.unique(fingerprints, return_inverse=True)
+    if len(distinct) != len(totals):
+        raise RuntimeError("The documents changed between two passes over them")
+    return Tally(totals[entries], owners[entries])
+
+
+def _unpack_answers(answers: pa.Table) -> Tally:
     answers = answers.sort_by("bucket")
     bits, starts = bytes_of(answers["shared"])
     shared = np.unpackbits(bits)[ranges(8 * starts[:-1], answers["asked"].to_numpy())].view(bool)
@@ -123,56 +191,91 @@ def read_answers(answers: pa.Table, fingerprints: np.ndarray) -> Tally:
     totals[shared] = bytes_of(answers["totals"])[0].view(np.uint16)
     if len(sent := bytes_of(answers["owners"])[0]):
         owners[shared] = sent.view(np.uint32)
-    distinct, entries = np.unique(fingerprints, return_inverse=True)
-    if len(distinct) != len(shared):
-        raise RuntimeError("The documents changed between two passes over them")
-    return Tally(totals[entries], owners[entries])
+    return Tally(totals, owners)
 
 
 def _in_order(documents: pa.Table) -> pa.Table:
     return documents.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def _addressed(block: int, buckets: int, distinct: np.ndarray, **details: np.ndarray) -> pa.Table:
-    bucket = (((distinct >> 32) * buckets) >> 32).astype(np.int32)
-    cuts = run_offsets(bucket)
-    columns = {"fingerprints": distinct.astype(np.uint32), **details}
-    packed = {name: binary_array(values, cuts) for name, values in columns.items()}
+def _addressed(block: int, routing: Routing, distinct: np.ndarray, **details: np.ndarray) -> pa.Table:
+    buckets = (((distinct >> 32) * routing.buckets) >> 32).astype(np.int64)
+    routes = block << 32 | buckets if routing.hops > 1 else buckets[:0]
+    entries = {"routes": routes, "fingerprints": distinct.astype(np.uint32), **details}
+    return _pack_questions(block, buckets // routing.fan_out ** (routing.hops - 1), entries)
+
+
+def _pack_questions(sender: int, addresses: np.ndarray, entries: dict[str, np.ndarray]) -> pa.Table:
+    """A row for each run of entries with one address. An empty array gives empty cells."""
+    cuts = run_offsets(addresses)
     return pa.table(
-        {"block": np.full(len(cuts) - 1, block, np.int32), "bucket": bucket[cuts[:-1]], **packed}
+        {
+            "block": np.full(len(cuts) - 1, sender, np.int32),
+            "bucket": addresses[cuts[:-1]].astype(np.int32),
+            **{name: binary_array(each, cuts.clip(max=len(each))) for name, each in entries.items()},
+        }
     )
 
 
+def _entries(questions: pa.Table, name: str) -> np.ndarray:
+    return bytes_of(questions[name])[0].view(_ENTRY_TYPES[name])
+
+
+def _by_bucket(questions: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """A relay's questions in the order of their senders, and the order that it passes them on in."""
+    questions = questions.sort_by("block")
+    return questions, np.argsort(_entries(questions, "routes").astype(np.uint32), kind="stable")
+
+
+def _pass_on(questions: pa.Table, fan_out: int, span: int) -> pa.Table:
+    questions, order = _by_bucket(questions)
+    names = [name for name in questions.column_names if name in _ENTRY_TYPES]
+    entries = {name: _entries(questions, name)[order] for name in names}
+    addresses = entries["routes"].astype(np.uint32) // span
+    return _pack_questions(questions["block"][0].as_py() // fan_out, addresses, entries)
+
+
+def _pass_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    questions, order = _by_bucket(questions)
+    places = np.argsort(order)
+    return _pack_answers(questions, *[values[places] for values in _unpack_answers(answers)])
+
+
 def _saturated_sums(weights: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     sums = np.add.reduceat(weights, firsts, dtype=np.int64)
     return np.minimum(sums, MAX_TOTAL).astype(np.uint16)
 
 
 def _answer_bucket(questions: pa.Table) -> pa.Table:
-    packed, starts = bytes_of(questions["fingerprints"])
-    fingerprints, starts = packed.view(np.uint32), starts // 4
-    asked, order = np.diff(starts), np.argsort(fingerprints)
+    fingerprints = _entries(questions, "fingerprints")
+    order = np.argsort(fingerprints)
     runs = run_offsets(fingerprints[order])
 
-    def unpacked(name: str, dtype: type) -> np.ndarray:
-        return bytes_of(questions[name])[0].view(dtype)
-
     def combined(values: np.ndarray, combine: Callable) -> np.ndarray:
         results = np.empty_like(values)
         results[order] = np.repeat(combine(values[order], runs[:-1]), np.diff(runs))
         return results
 
     if "weights" in questions.column_names:
-        blocks = np.repeat(questions["block"].to_numpy().astype(np.int64), asked)
-        owners = combined(blocks << 16 | unpacked("places", np.uint16), np.minimum.reduceat)
-        totals = combined(unpacked("weights", np.uint16), _saturated_sums)
+        blocks = _entries(questions, "routes") >> 32
+        if not len(blocks):
+            blocks = np.repeat(questions["block"].to_numpy().astype(np.int64), _asked(questions))
+        owners = combined(blocks << 16 | _entries(questions, "places"), np.minimum.reduceat)
+        totals = combined(_entries(questions, "weights"), _saturated_sums)
     else:
-        owners = combined(unpacked("lowest", np.int64), np.minimum.reduceat)
-        highest = combined(unpacked("highest", np.int64), np.maximum.reduceat)
+        owners = combined(_entries(questions, "lowest"), np.minimum.reduceat)
+        highest = combined(_entries(questions, "highest"), np.maximum.reduceat)
         totals = (owners < highest) + np.uint16(1)
+    return _pack_answers(questions, totals, mix(owners).astype(np.uint32))
+
+
+def _asked(questions: pa.Table) -> np.ndarray:
+    return lengths_of(questions["fingerprints"]) // np.uint32().itemsize
+
 
-    shared = totals > 1
-    bitmap_cuts, cuts = offsets_of((asked + 7) // 8), offsets_of(shared)[starts]
+def _pack_answers(questions: pa.Table, totals: np.ndarray, owners: np.ndarray) -> pa.Table:
+    asked, shared = _asked(questions), totals > 1
+    bitmap_cuts, cuts = offsets_of((asked + 7) // 8), offsets_of(shared)[offsets_of(asked)]
     bits = np.zeros(8 * bitmap_cuts[-1], bool)
     bits[ranges(8 * bitmap_cuts[:-1], asked)] = shared
     return pa.table(
@@ -182,6 +285,6 @@ def _answer_bucket(questions: pa.Table) -> pa.Table:
             "asked": asked,
             "shared": binary_array(np.packbits(bits), bitmap_cuts),
             "totals": binary_array(totals[shared], cuts),
-            "owners": binary_array(mix(owners[shared]).astype(np.uint32), cuts),
+            "owners": binary_array(owners[shared], cuts),
         }
     )

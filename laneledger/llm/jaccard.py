@@ -38,6 +38,7 @@ from laneledger.llm.census import (
     HOLDER_QUESTIONS,
     QUESTIONS,
     Blocks,
+    Routing,
     ask,
     ask_holders,
     read_answers,
@@ -74,7 +75,7 @@ def near_duplicate_groups(
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("threshold must be above 0 and at most 1, and width at least 1")
     blocks = Blocks.of(texts_of(docs))
-    join = _Join(Fraction(threshold).limit_denominator(10_000), width, blocks.count)
+    join = _Join(Fraction(threshold).limit_denominator(10_000), width, blocks.routing)
     counts = blocks.answer(blocks.map(join.ask_signatures, QUESTIONS))
     profiles = checkpoint(blocks.map_with(counts, join.choose_cells, PROFILES))
 
@@ -182,12 +183,12 @@ def _linkable(crowds: DataFrame, threshold: Fraction, width: int) -> DataFrame:
     """
     texts = crowds.groupBy("doc_id", "node", "text").agg(F.collect_list("cell").alias("cells"))
     blocks = Blocks.of(checkpoint(texts))
-    buckets = blocks.count
+    routing = blocks.routing
 
     def ask_shingles(block: int, documents: pa.Table) -> pa.Table:
         shingles, offsets = shingle_sets(documents["text"].combine_chunks(), width)
         holders = np.repeat(documents["node"].to_numpy(), np.diff(offsets))
-        return ask_holders(block, buckets, shingles, holders)
+        return ask_holders(block, routing, shingles, holders)
 
     def count_shared(block: int, documents: pa.Table, answers: pa.Table) -> pa.Table:
         shingles, offsets = shingle_sets(documents["text"].combine_chunks(), width)
@@ -211,13 +212,13 @@ class _Join:
 
     threshold: Fraction
     width: int
-    buckets: int
+    routing: Routing
 
     def ask_signatures(self, block: int, documents: pa.Table) -> pa.Table:
         signed, _, _ = self._sign(documents)
         holders = np.repeat(signed.sets, PARTS * signed.n_groups)
         weights = np.ones(len(holders), bool)
-        return ask(block, self.buckets, signed.signatures.ravel(), holders, weights)
+        return ask(block, self.routing, signed.signatures.ravel(), holders, weights)
 
     def choose_cells(self, block: int, documents: pa.Table, answers: pa.Table) -> pa.Table:
         """A profile per document. Only those that belong to a cell have a digest and text."""

@@ -12,6 +12,9 @@ repeats within their shard, so the shards are cut by content, such that equal wi
    the earliest document that has them. All other windows that were sent are removed.
 
 Hashes only decide where bytes go. What is removed is decided on the bytes themselves.
+
+A long text takes part as *sections* of bounded size, which overlap by all but one byte of a window.
+Each so holds every window that touches its own bytes, and the results are joined up at the end.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneledger.llm.arrays import (
@@ -36,12 +39,14 @@ from laneledger.llm.arrays import (
     mix,
     offsets_of,
     ranges,
+    run_numbers,
     run_offsets,
     true_runs,
 )
-from laneledger.llm.census import BLOCK_BYTES, QUESTIONS, Blocks, ask, read_answers
-from laneledger.llm.corpus import texts_of
+from laneledger.llm.census import BLOCK_BYTES, QUESTIONS, Blocks, Routing, ask, read_answers
+from laneledger.llm.corpus import let, texts_of
 from laneledger.llm.suffix_array import permuted_common_prefixes, suffix_array
+from laneledger.runtime import checkpoint
 
 # An owner stands for this many bytes of text. With the crowd limit, that bounds what it receives.
 OWNED_BYTES = 1024
@@ -51,10 +56,15 @@ OWNED_CROWDED_BYTES = 96
 # Windows are hashed in stretches that fit the processor's cache.
 STRETCH_BYTES = 1 << 14
 SHARD_BYTES = 1 << 20
+SECTIONS_PER_BLOCK = 16
+# Cutting a long repetitive passage at this many windows leaves only a few distinct ones.
+PASSAGE_WINDOWS = 2048
 
-PASSAGES = "owner long, passage binary, doc_id long, block int, starts array<long>"
+# A place is a block's number in the upper 32 bits, and a position in that block in the lower.
+PASSAGES = "owner long, passage binary, doc_id long, places array<long>"
 ORIGINALS = "block int, start long, end long"
 RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+SECTION_RESULT = f"{RESULT}, text_key long, offset long"
 
 
 def remove_repeated_substrings(
@@ -69,32 +79,75 @@ def remove_repeated_substrings(
     bytes, which may end within a character. `crowd_limit` and `block_bytes` change only how the
     work is spread. Repeats within a document stay. Rows that share an id each get a result and
     take nothing from each other. A null, empty or short text loses nothing, and a long one is
-    searched whole. Rows without an id and all other columns are left out.
+    searched whole, by many tasks. Rows without an id and all other columns are left out.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
-    blocks = Blocks.of(texts_of(docs), block_bytes)
-    search = _Search(min_bytes, crowd_limit, blocks.count)
+    section_bytes = block_bytes // SECTIONS_PER_BLOCK + 1
+    blocks = Blocks.of(_in_sections(texts_of(docs), section_bytes, min_bytes - 1), block_bytes)
+    search = _Search(min_bytes, crowd_limit, section_bytes, blocks.routing)
 
     anchors = blocks.answer(blocks.map(search.ask_anchors, QUESTIONS))
     crowds = blocks.answer(blocks.map_with(anchors, search.ask_crowds, QUESTIONS))
     answers = anchors.withColumn("on", F.lit("anchors")).unionByName(
         crowds.withColumn("on", F.lit("crowds"))
     )
+    seniority = F.rank().over(Window.partitionBy("owner", "passage").orderBy("doc_id"))
     originals = (
         blocks.map_with(answers, search.cut_passages, PASSAGES)
         .repartition("owner")
-        .groupBy("owner", "passage")
-        .agg(F.min(F.struct("doc_id", "block", "starts")).alias("earliest"))
-        .select("owner", "passage", "earliest.*")
-        .sortWithinPartitions("owner")
+        .withColumn("seniority", seniority)
+        .where("seniority = 1")
+        .sortWithinPartitions("owner", "passage")
         .mapInArrow(search.find_originals, ORIGINALS)
         .withColumn("on", F.lit("originals"))
     )
     # Emptied rather than dropped: a pruned copy of the answers would be worked out afresh.
     unowned = answers.withColumn("owners", F.substring("owners", 1, 0))
     verdicts = unowned.unionByName(originals, allowMissingColumns=True)
-    return blocks.map_with(verdicts, search.remove_repeats, RESULT)
+    sections = blocks.map_with(verdicts, search.remove_repeats, SECTION_RESULT)
+    if blocks.longest_text < section_bytes:
+        return sections.drop("text_key", "offset")
+    sections = checkpoint(sections)
+    whole = sections.where(F.isnull("text_key")).drop("text_key", "offset")
+    return whole.unionByName(_joined(sections.where(F.isnotnull("text_key"))))
+
+
+def _in_sections(texts: DataFrame, size: int, overlap: int) -> DataFrame:
+    """The `size` bytes from each `offset` with their surroundings. Cut texts have a `text_key`."""
+    n_bytes, offset = F.octet_length("text"), F.col("offset")
+    sized = texts.select(
+        "doc_id",
+        F.col("text").cast("binary"),
+        n_bytes.cast("long").alias("n_bytes"),
+        F.when(n_bytes > size, F.xxhash64("text")).alias("text_key"),
+    )
+    offsets = F.sequence(F.lit(0), F.greatest(F.col("n_bytes") - 1, F.lit(0)), F.lit(size))
+    start = F.greatest(offset - overlap, F.lit(0))
+    return sized.withColumn("offset", F.explode(offsets)).withColumn(
+        "text", F.substring("text", start + 1, offset - start + size + overlap)
+    )
+
+
+def _joined(sections: DataFrame) -> DataFrame:
+    """The result of each cut text from those of its sections, as often as its row came."""
+    text = ["doc_id", "n_bytes", "text_key"]
+    section = F.first(F.struct("offset", "removed", "kept")).alias("section")
+    once = sections.groupBy(*text, "offset").agg(section, F.count("*").alias("copies"))
+    gathered = once.groupBy(*text, "copies").agg(F.sort_array(F.collect_list("section")).alias("all"))
+
+    def merged(spans: Column) -> Column:
+        firsts = F.filter(spans, lambda s, at: ~s["start"].eqNullSafe(F.get(spans, at - 1)["end"]))
+        lasts = F.filter(spans, lambda s, at: ~s["end"].eqNullSafe(F.get(spans, at + 1)["start"]))
+        return F.zip_with(firsts, lasts, lambda first, last: first.withField("end", last["end"]))
+
+    return gathered.select(
+        "doc_id",
+        "n_bytes",
+        let(F.flatten("all.removed"), merged).alias("removed"),
+        F.array_join(F.col("all.kept").cast("array<string>"), "").cast("binary").alias("kept"),
+        F.explode(F.sequence(F.lit(1), "copies")).alias("copy"),
+    ).drop("copy")
 
 
 @dataclass(frozen=True)
@@ -103,11 +156,12 @@ class _Search:
 
     width: int
     crowd_limit: int
-    buckets: int
+    section_bytes: int
+    routing: Routing
 
     def ask_anchors(self, block: int, documents: pa.Table) -> pa.Table:
         starts, lengths, anchors = self._anchor_runs(*bytes_of(documents["text"]))
-        return ask(block, self.buckets, anchors, starts // OWNED_BYTES, 1 + lengths // self.width)
+        return ask(block, self.routing, anchors, starts // OWNED_BYTES, 1 + lengths // self.width)
 
     def ask_crowds(self, block: int, documents: pa.Table, mail: pa.Table) -> pa.Table:
         data, offsets = bytes_of(documents["text"])
@@ -116,7 +170,7 @@ class _Search:
         windows = ranges(starts[crowded], lengths[crowded])
         hashes = self._window_hashes(data, windows)
         places = windows // OWNED_CROWDED_BYTES
-        return ask(block, self.buckets, hashes, places, np.ones(len(windows), bool))
+        return ask(block, self.routing, hashes, places, np.ones(len(windows), bool))
 
     def cut_passages(self, block: int, documents: pa.Table, mail: pa.Table) -> pa.Table:
         """Each distinct passage once, with its places in the first of the documents that has it."""
@@ -124,24 +178,25 @@ class _Search:
         starts, lengths, owners = self._suspect_runs(data, offsets, mail)
         windows_before = offsets_of(lengths)
         joined = run_offsets(owners, starts - windows_before[:-1], _holders(offsets, starts))
-        starts, lengths = starts[joined[:-1]], np.diff(windows_before[joined]) + self.width - 1
+        windows = np.diff(windows_before[joined])
+        cuts = -(-windows // PASSAGE_WINDOWS)
+        runs, skipped = run_numbers(cuts), ranges(0, cuts) * PASSAGE_WINDOWS
+        starts = starts[joined[runs]] + skipped
+        lengths = np.minimum(windows[runs] - skipped, PASSAGE_WINDOWS) + self.width - 1
         texts = binary_array(data[ranges(starts, lengths)], offsets_of(lengths))
         doc_ids = documents["doc_id"].to_numpy()[_holders(offsets, starts)]
-        passages = {
-            "owner": owners[joined[:-1]].astype(np.int64),
-            "passage": texts,
-            "doc_id": doc_ids,
-            "block": np.full(len(starts), block, np.int32),
-        }
+        owners = owners[joined[runs]].astype(np.int64)
+        passages = {"owner": owners, "passage": texts, "doc_id": doc_ids}
         numbers = texts.dictionary_encode().indices.to_numpy()
         earliest = doc_ids[np.unique(numbers, return_index=True)[1]]
-        sent = pa.table({**passages, "start": starts}).filter(doc_ids == earliest[numbers])
-        places = sent.group_by([*passages], use_threads=False).aggregate([("start", "list")])
-        return places.rename_columns({"start_list": "starts"})
+        sent = pa.table({**passages, "at": block << 32 | starts}).filter(doc_ids == earliest[numbers])
+        places = sent.group_by([*passages], use_threads=False).aggregate([("at", "list")])
+        return places.rename_columns({"at_list": "places"})
 
     def find_originals(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The runs of windows that no earlier document holds, by one suffix array per shard."""
-        for shard in in_whole_groups(batches, ["owner"], "passage", SHARD_BYTES):
+        for received in in_whole_groups(batches, ["owner"], "passage", SHARD_BYTES):
+            shard = _distinct_passages(received)
             data, offsets = bytes_of(shard["passage"])
             original = _covered(offsets[:-1], offsets[1:] - self.width + 1, len(data))
             contested = _has_rivals(shard["owner"].to_numpy(), shard["doc_id"].to_numpy())
@@ -149,12 +204,13 @@ class _Search:
 
             starts, ends = _runs_within(original, offsets)
             holders = _holders(offsets, starts)
-            places = shard["starts"].take(holders)
+            places = shard["places"].take(holders)
             copies = lengths_of(places)
-            shifts = places.flatten().to_numpy() - np.repeat(offsets[holders], copies)
+            blocks, positions = np.divmod(places.flatten().to_numpy(), 1 << 32)
+            shifts = positions - np.repeat(offsets[holders], copies)
             yield pa.record_batch(
                 {
-                    "block": shard["block"].take(np.repeat(holders, copies)),
+                    "block": blocks.astype(np.int32),
                     "start": np.repeat(starts, copies) + shifts,
                     "end": np.repeat(ends, copies) + shifts,
                 }
@@ -169,15 +225,23 @@ class _Search:
         for step in _doubling_steps(self.width):
             removed[step:] |= removed[:-step].copy()
 
-        starts, ends = _runs_within(removed, offsets)
-        origins, cuts = offsets[_holders(offsets, starts)], np.searchsorted(starts, offsets)
+        in_text = documents["offset"].to_numpy()
+        own_starts = offsets[:-1] + np.minimum(in_text, self.width - 1)
+        own_ends = np.minimum(own_starts + self.section_bytes, offsets[1:])
+        own = _covered(own_starts, own_ends, len(data))
+        starts, ends = _runs_within(removed & own, offsets)
+        origins = (own_starts - in_text)[_holders(offsets, starts)]
         spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
+        cuts = np.searchsorted(starts, offsets)
+        kept_cuts = offsets_of(own_ends - own_starts) - offsets_of(ends - starts)[cuts]
         return pa.table(
             {
                 "doc_id": documents["doc_id"],
-                "n_bytes": np.diff(offsets),
+                "n_bytes": documents["n_bytes"],
                 "removed": list_array(spans, cuts),
-                "kept": binary_array(data[~removed], offsets - offsets_of(ends - starts)[cuts]),
+                "kept": binary_array(data[own & ~removed], kept_cuts),
+                "text_key": documents["text_key"],
+                "offset": documents["offset"],
             }
         )
 
@@ -245,6 +309,14 @@ class _Search:
         return starts[order], lengths[order], owners[order]
 
 
+def _distinct_passages(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Sorted `rows`, with the places merged where one document's passage came from several blocks."""
+    numbers = rows["passage"].dictionary_encode().indices.to_numpy()
+    firsts = run_offsets(rows["owner"].to_numpy(), numbers)
+    places = list_array(rows["places"].flatten(), offsets_of(lengths_of(rows["places"]))[firsts])
+    return rows.drop_columns("places").take(firsts[:-1]).append_column("places", places)
+
+
 def _has_rivals(owners: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     """Whether each passage's owner has passages of several documents, and so any to compare."""
     runs = run_offsets(owners)

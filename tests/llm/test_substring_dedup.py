@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from laneledger.llm import census, substring_dedup
 from laneledger.llm.substring_dedup import remove_repeated_substrings
 from laneledger.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tests.llm.samples import ODD_TEXTS, by_id, corpus, prose, rows_frame, sample_texts
@@ -62,6 +63,19 @@ def test_hot_passages_borders_and_odd_texts(spark, width, crowd_limit):
     assert by_id(result, "removed", "kept") == removals_by_brute_force(texts, width)
 
 
+@pytest.mark.parametrize(("width", "fan_out"), [(50, 5), (1, 256)])
+def test_cutting_texts_into_sections_changes_nothing(spark, monkeypatch, width, fan_out):
+    monkeypatch.setattr(census, "FAN_OUT", fan_out)
+    monkeypatch.setattr(substring_dedup, "SECTIONS_PER_BLOCK", census.BLOCK_BYTES // 36)
+    rng, passage = random.Random(1), prose(0, 200)
+    texts = [f"{prose(n, 9)}{passage[rng.randrange(900) :][:120]}é" * 2 for n in range(1, 40)]
+    texts += ["ab" * 3000, passage * 3, "ba" * 2000, *[passage[:size] for size in (36, 37, 38, 74)]]
+    texts += ODD_TEXTS
+    rows = [*enumerate(texts), *enumerate(texts)]
+    found = by_id(remove_repeated_substrings(rows_frame(spark, rows), width), "removed", "kept")
+    assert found[::2] == found[1::2] == removals_by_brute_force(texts, width)
+
+
 def test_rows_that_share_an_id_take_nothing_from_each_other(spark):
     text = prose(1, 30)
     rows = [(-7, text), (-7, text), (-7, text + text), (2**40, text + "!")]
