@@ -42,7 +42,7 @@ FAN_OUT = 256
 ROW_BYTES = 100
 MAX_TOTAL = np.iinfo(np.uint16).max
 
-# In a relayed question, `block` and `bucket` number ranges of them, and `routes` has each entry's own.
+# If relayed, `block` and `bucket` number ranges of them, and `routes` has each entry's own.
 _ADDRESSED = "block int, bucket int, routes binary, fingerprints binary"
 QUESTIONS = f"{_ADDRESSED}, weights binary, places binary"
 HOLDER_QUESTIONS = f"{_ADDRESSED}, lowest binary, highest binary"
@@ -198,7 +198,9 @@ def _in_order(documents: pa.Table) -> pa.Table:
     return documents.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def _addressed(block: int, routing: Routing, distinct: np.ndarray, **details: np.ndarray) -> pa.Table:
+def _addressed(
+    block: int, routing: Routing, distinct: np.ndarray, **details: np.ndarray
+) -> pa.Table:
     buckets = (((distinct >> 32) * routing.buckets) >> 32).astype(np.int64)
     routes = block << 32 | buckets if routing.hops > 1 else buckets[:0]
     entries = {"routes": routes, "fingerprints": distinct.astype(np.uint32), **details}
@@ -208,11 +210,12 @@ def _addressed(block: int, routing: Routing, distinct: np.ndarray, **details: np
 def _pack_questions(sender: int, addresses: np.ndarray, entries: dict[str, np.ndarray]) -> pa.Table:
     """A row for each run of entries with one address. An empty array gives empty cells."""
     cuts = run_offsets(addresses)
+    packed = {name: binary_array(each, cuts.clip(max=len(each))) for name, each in entries.items()}
     return pa.table(
         {
             "block": np.full(len(cuts) - 1, sender, np.int32),
             "bucket": addresses[cuts[:-1]].astype(np.int32),
-            **{name: binary_array(each, cuts.clip(max=len(each))) for name, each in entries.items()},
+            **packed,
         }
     )
 
@@ -222,7 +225,7 @@ def _entries(questions: pa.Table, name: str) -> np.ndarray:
 
 
 def _by_bucket(questions: pa.Table) -> tuple[pa.Table, np.ndarray]:
-    """A relay's questions in the order of their senders, and the order that it passes them on in."""
+    """A relay's questions sorted by sender, and the order in which it passes their entries on."""
     questions = questions.sort_by("block")
     return questions, np.argsort(_entries(questions, "routes").astype(np.uint32), kind="stable")
 

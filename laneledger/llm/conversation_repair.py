@@ -1,7 +1,8 @@
 """Repairing conversations whose turns are missing, repeated, blank or given to the wrong role.
 
-`turn_alignment` finds the cheapest edits for a few dozen turns. An ordinary conversation is shuffled
-once and aligned whole. A longer one is cut into parts that many tasks share, with the same result:
+`turn_alignment` finds the cheapest edits for a few dozen turns. An ordinary conversation is
+shuffled once and aligned whole. A longer one is cut into parts that many tasks share, with the same
+result:
 
 1. Each part is aligned from every state of the grammar to every other.
 2. Those few costs per part stream backwards and then forwards through the conversation, which
@@ -59,10 +60,10 @@ def repair_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     """The repaired `turns` of conversations with rows `conv_id, turn, role, text`, with findings.
 
     A row is `blank`, or else a `duplicate` of an earlier one's role and text, or else `truncated`
-    if it doesn't end a sentence. Blank and duplicate rows must go. `illegal` counts neighbours whose
-    roles can't follow each other, and `gaps` the missing turn numbers. `audit` has the initial of
-    each edit, Delete, Insert, Keep or Rerole, and is the least of those with the lowest `cost`.
-    Roles are told by their initials. An inserted turn has an empty text.
+    if it doesn't end a sentence. Blank and duplicate rows must go. `illegal` counts neighbours
+    whose roles can't follow each other, and `gaps` the missing turn numbers. `audit` has the
+    initial of each edit, Delete, Insert, Keep or Rerole, and is the least of those with the lowest
+    `cost`. Roles are told by their initials. An inserted turn has an empty text.
 
     A conversation of up to `turns_per_part` rows gives one row. A longer one gives several, whose
     counts add up and whose turns and audits concatenate in the order of `part`.
@@ -206,7 +207,7 @@ def _alignable(rows: Sequence[dict], faults: Sequence[str | None]) -> tuple[Turn
 
 
 def _repair(rows: Iterable[dict]) -> Iterator[dict]:
-    """One conversation, or one part of it, whose rows then bring the states that it lies between."""
+    """One conversation, or one part, whose rows then bring the states that it lies between."""
     rows = list(rows)
     faults, setting = _faults(rows), rows[0]
     alignment = align(_alignable(rows, faults), setting.get("entry", 0), setting.get("leaving"))
@@ -267,7 +268,7 @@ def _map_parts(rows: DataFrame, work: Callable, schema: str) -> DataFrame:
 
 
 def _map_groups(rows: DataFrame, keys: Sequence[str], work: Callable, schema: str) -> DataFrame:
-    """The rows that `work` makes of each run of rows with equal `keys`, which it gets as a stream."""
+    """What `work` makes of each run of rows with equal `keys`, which it gets as a stream."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

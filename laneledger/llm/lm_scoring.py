@@ -86,7 +86,8 @@ def score_documents(
     counts = checkpoint(count_entries(texts, depth))
     words = counts.where("key < 0").withColumn("log10_p", F.log10(F.col("count") + SMOOTHING))
     model = checkpoint(predict_bytes(counts.where("key >= 0"), depth).unionByName(words))
-    tokens, distinct = words.agg(F.zeroifnull(F.sum("count")), F.count_if(F.col("count") > 0)).first()
+    known = words.where(F.col("count") > 0)
+    tokens, distinct = known.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     per_token = math.log10(tokens + SMOOTHING * (distinct + 1))
 
     return _add_up(texts, model, depth, broadcast_entries).select(
@@ -128,7 +129,8 @@ def _entries_of(texts: pa.Array, depth: int) -> Iterator[tuple[np.ndarray, np.nd
     vocabulary, ids, offsets = split_words(texts)
     spellings = [*vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False), END_TOKEN]
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64) | _WORD_BITS
-    tokens, holders = np.insert(ids, offsets[1:], len(vocabulary)), run_numbers(np.diff(offsets) + 1)
+    tokens = np.insert(ids, offsets[1:], len(vocabulary))
+    holders = run_numbers(np.diff(offsets) + 1)
     for start in range(0, len(tokens), LOT_BYTES):
         some = slice(start, start + LOT_BYTES)
         yield hashes.view(np.int64)[tokens[some]], holders[some]

@@ -1,14 +1,14 @@
 """Approximate nearest neighbours by inner product, with an adaptive dimension scan.
 
 Every vector is put in the list of its nearest centroid, rotated, and stored in column blocks. Lists
-are laid end to end, each beside its nearest, and cut into *segments* of even size. A crowded list so
-spans several, while the lists that one query probes share a few. A query first scans the segments
-of its best lists. The worst of the neighbours found there is the score to beat in the other lists
-that it probes, which lets the scan abandon most candidates early.
+are laid end to end, each beside its nearest, and cut into *segments* of even size. A crowded list
+so spans several, while the lists that one query probes share a few. A query first scans the
+segments of its best lists. The worst of the neighbours found there is the score to beat in the
+other lists that it probes, which lets the scan abandon most candidates early.
 
 Queries go to each segment that they visit in blocks, and those copies are shuffled once and never
-stored. Every copy of a vector is indexed, but a scan passes over those that lose every tie to enough
-smaller ids, so a much-copied vector costs no more than a few others.
+stored. Every copy of a vector is indexed, but a scan passes over those that lose every tie to
+enough smaller ids, so a much-copied vector costs no more than a few others.
 """
 
 from __future__ import annotations
@@ -63,10 +63,8 @@ INDEX = (
     "earlier_copies binary"
 )
 LOADS = "segment long, load long"
-VISITS = (
-    f"{LOADS}, "
-    "visitors array<struct<vec_id: long, embedding: array<double>, floor: double, lists: array<long>>>"
-)
+_VISITOR = "struct<vec_id: long, embedding: array<double>, floor: double, lists: array<long>>"
+VISITS = f"{LOADS}, visitors array<{_VISITOR}>"
 FOUND = "query_id long, vec_id long, score double, list long"
 
 
@@ -212,7 +210,8 @@ class VectorIndex:
     def probes_for(self, queries: DataFrame, k: int, recall: float) -> int:
         """How many lists hold a `recall` share of the true neighbours of some pilot queries."""
         pilot = checkpoint(_by_hash(_distinct(queries)).limit(PILOT_QUERIES))
-        truth = _best(self._scan(pilot, k, len(self.layout.sizes), significance=0), k).collect()
+        everywhere = self._scan(pilot, k, len(self.layout.sizes), significance=0, homes=None)
+        truth = _best(everywhere, k).collect()
         cosines = {
             query: own
             for lot, affinities in self.geometry.affinities(pilot.toArrow().to_batches())
@@ -236,7 +235,9 @@ class VectorIndex:
         found = first.drop("rank").unionByName(later)
         return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
-    def loads(self, queries: DataFrame, k: int, probes: int, homes: bool | None = None) -> DataFrame:
+    def loads(
+        self, queries: DataFrame, k: int, probes: int, homes: bool | None = None
+    ) -> DataFrame:
         """The `load` of each `segment`: how many of some usable queries visit it."""
         visits = self._visits(queries, k, probes, homes, LOADS)
         return visits.groupBy("segment").agg(F.sum("load").alias("load"))
@@ -271,14 +272,15 @@ class VectorIndex:
         return queries.mapInArrow(route, schema)
 
     def _scan(
-        self, queries: DataFrame, k: int, probes: int, significance: float, homes: bool | None = None
+        self, queries: DataFrame, k: int, probes: int, significance: float, homes: bool | None
     ) -> DataFrame:
         """Each visit's best `k` at or above its `floor`. A busy segment is given to many tasks."""
         geometry = self.geometry
         shares = critical_shares(len(geometry.rotation) // BLOCK_WIDTH, BLOCK_WIDTH, significance)
 
         def scan_segment(visits, lists):
-            visitors = pa.Table.from_struct_array(pc.list_flatten(visits["visitors"]).combine_chunks())
+            arrived = pc.list_flatten(visits["visitors"]).combine_chunks()
+            visitors = pa.Table.from_struct_array(arrived)
             return _scan_segment(geometry.rotate(visitors), visitors, lists, k, shares)
 
         if "floor" not in queries.columns:
@@ -290,8 +292,8 @@ class VectorIndex:
         lists = self.lists.join(loads, "segment").withColumn(
             "shift", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shifts") - 1))
         )
-        visits, lists = (rows.drop("shifts").groupBy("segment", "shift") for rows in (visits, lists))
-        return visits.cogroup(lists).applyInArrow(scan_segment, FOUND)
+        asking, held = (rows.drop("shifts").groupBy("segment", "shift") for rows in (visits, lists))
+        return asking.cogroup(held).applyInArrow(scan_segment, FOUND)
 
 
 def _nearest_first(centroids: np.ndarray) -> list[int]:
@@ -318,7 +320,8 @@ def _in_blocks(
         if queries is not None:
             probed = list_array(lists[own[0] : own[-1]], own - own[0])
             visitors = queries.take(rows[own[:-1]]).append_column("lists", probed)
-            made = made.append_column("visitors", list_array(visitors.to_struct_array(), cuts - cuts[0]))
+            per_segment = list_array(visitors.to_struct_array(), cuts - cuts[0])
+            made = made.append_column("visitors", per_segment)
         yield made
 
 

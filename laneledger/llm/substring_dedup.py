@@ -134,7 +134,8 @@ def _joined(sections: DataFrame) -> DataFrame:
     text = ["doc_id", "n_bytes", "text_key"]
     section = F.first(F.struct("offset", "removed", "kept")).alias("section")
     once = sections.groupBy(*text, "offset").agg(section, F.count("*").alias("copies"))
-    gathered = once.groupBy(*text, "copies").agg(F.sort_array(F.collect_list("section")).alias("all"))
+    in_order = F.sort_array(F.collect_list("section")).alias("all")
+    gathered = once.groupBy(*text, "copies").agg(in_order)
 
     def merged(spans: Column) -> Column:
         firsts = F.filter(spans, lambda s, at: ~s["start"].eqNullSafe(F.get(spans, at - 1)["end"]))
@@ -189,7 +190,8 @@ class _Search:
         passages = {"owner": owners, "passage": texts, "doc_id": doc_ids}
         numbers = texts.dictionary_encode().indices.to_numpy()
         earliest = doc_ids[np.unique(numbers, return_index=True)[1]]
-        sent = pa.table({**passages, "at": block << 32 | starts}).filter(doc_ids == earliest[numbers])
+        found = pa.table({**passages, "at": block << 32 | starts})
+        sent = found.filter(doc_ids == earliest[numbers])
         places = sent.group_by([*passages], use_threads=False).aggregate([("at", "list")])
         return places.rename_columns({"at_list": "places"})
 
@@ -310,7 +312,7 @@ class _Search:
 
 
 def _distinct_passages(rows: pa.RecordBatch) -> pa.RecordBatch:
-    """Sorted `rows`, with the places merged where one document's passage came from several blocks."""
+    """Sorted `rows`, with the places merged where a passage came from several blocks."""
     numbers = rows["passage"].dictionary_encode().indices.to_numpy()
     firsts = run_offsets(rows["owner"].to_numpy(), numbers)
     places = list_array(rows["places"].flatten(), offsets_of(lengths_of(rows["places"]))[firsts])

@@ -118,7 +118,7 @@ class _Table:
         return Alignment(self._costs[0, 0], "".join(edits), self._target)
 
     def _moves(self, row: int, column: int) -> Iterator[tuple[int, str, tuple[int, int]]]:
-        """Each edit that leads on from a cell: the cost from here, its letter, and the next cell."""
+        """Each edit that leads on from a cell: the cost from here, its letter, the next cell."""
         has_turn, has_letter = row < len(self._turns), column < len(self._target)
         if has_turn and (onward := (row + 1, column)) in self._costs:
             saved = TRUNCATION_COST * self._turns[row].truncated

@@ -37,7 +37,8 @@ def test_relays_give_the_same_answers_in_fewer_rows(spark, monkeypatch):
             return pa.table(columns, ["doc_id", "total", "owner"])
 
         questions = blocks.map(ask_roots, QUESTIONS)
-        found = blocks.map_with(blocks.answer(questions), read, "doc_id long, total long, owner long")
+        answers = blocks.answer(questions)
+        found = blocks.map_with(answers, read, "doc_id long, total long, owner long")
         return questions.count() / routing.buckets, by_id(found, "total", "owner")
 
     (direct_rows, direct), (relayed_rows, relayed) = counted(256), counted(3)

@@ -107,14 +107,15 @@ def test_the_tests_abandon_as_many_borderline_candidates_as_their_significance_a
     assert surviving(1.1, 0) == 0
 
 
-def test_odd_vectors_ties_and_few_candidates(spark):
+def test_odd_vectors_ties_and_few_candidates(spark, tmp_path):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(-20, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0]), (4, [-1.0, 0.0]), (4, [-1.0, 0.0])]
     rows += [(None, [9.0, 9.0]), *[(20 * n, vector) for n, vector in enumerate(unusable)]]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>").withColumns(
         {name: F.lit("x") for name in ("list", "segment", "score", "rank", "floor", "query_id")}
     )
-    found = nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors)
+    vectors.write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = embedding_neighbours(spark, str(tmp_path))
     assert sorted(found.collect()) == [
         (-20, 1, 2, 2),
         (-20, 2, 3, 2),

@@ -34,7 +34,8 @@ AWKWARD = [
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
 def texts(request, data_root) -> list[str | None]:
-    return {"sample": sample_texts(data_root / "sf0.001"), "odd": AWKWARD, "empty": []}[request.param]
+    sample = sample_texts(data_root / "sf0.001")
+    return {"sample": sample, "odd": AWKWARD, "empty": []}[request.param]
 
 
 @pytest.fixture
@@ -68,7 +69,8 @@ def test_license_scan(ask, texts):
         ends = min(places, default=None), max(places, default=None)
         return len(words), len(places), *ends, ",".join(sorted(set(places.values())))
 
-    found = ask(queries.license_scan, "n_words n_base first_word last_word base_labels labels score")
+    base = "n_words n_base first_word last_word base_labels"
+    found = ask(queries.license_scan, f"{base} labels score")
     assert [row[:5] for row in found] == [expected(text or "") for text in texts]
     for *_, base_labels, labels, score in found:
         assert set(base_labels.split(",")) - {""} <= set(labels.split(",")) and 0 <= score <= 1
@@ -82,7 +84,8 @@ def test_line_dedup(ask, texts):
     holders = Counter(each for lines in split for each in set(map(key, lines)) if each)
     kept = [[line for line in lines if holders[key(line)] < 10] for lines in split]
     assert ask(queries.line_dedup, "n_lines n_dropped kept_sha256") == [
-        (len(lines), len(lines) - len(own), digest("\n".join(own))) for lines, own in zip(split, kept)
+        (len(lines), len(lines) - len(own), digest("\n".join(own)))
+        for lines, own in zip(split, kept)
     ]
 
 
@@ -109,7 +112,8 @@ def test_quality_verdicts(ask, texts):
 
 def test_packed_pieces(ask, texts):
     tokenizer, sequences = tokenizer_named("byte_bpe_50k.json"), defaultdict(list)
-    pieces = iter(ask(queries.packed_pieces, "start length ids_crc32 doc_tokens sequence_id offset"))
+    columns = "start length ids_crc32 doc_tokens sequence_id offset"
+    pieces = iter(ask(queries.packed_pieces, columns))
     for text in texts:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         covered = np.zeros(len(ids), int)
