@@ -4,8 +4,8 @@ Each stage takes all that the one before kept, and its result is stored before t
 so a lost executor costs part of one stage at most. All but the last return the documents' columns.
 
 In every stage, a row without an id is left out, a null text counts as empty, a long one is treated
-whole, and an empty table gives an empty one. Rows that share an id stay or go together, unless
-they are blank. Columns other than `text` and `n_chars` pass through, whatever their names and nulls.
+whole, and an empty table gives an empty one. Rows that share an id stay or go together, unless they
+are blank. Columns other than `text` and `n_chars` pass through, whatever their names and nulls.
 """
 
 from __future__ import annotations
@@ -65,7 +65,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` table of `sf_dir`. Only the last one's table is kept."""
     docs = read_table(spark, sf_dir, "documents")
     with working_folder(spark) as folder:
-        paths = [f"{folder}/{name}" for name, _ in STAGES[:-1]] + [scratch_folder(spark, "sequences")]
+        paths = [f"{folder}/{name}" for name, _ in STAGES[:-1]]
+        paths.append(scratch_folder(spark, "sequences"))
         for (_, stage), path in zip(STAGES, paths, strict=True):
             with own_checkpoints(spark):
                 docs = working_table(stage(spark, docs, sf_dir), path)
