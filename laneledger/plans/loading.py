@@ -7,14 +7,20 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.operators.periods import in_month
 from laneledger.plans.deliveries import STORED, VERSION, DeliveryLog
 from laneledger.plans.trip_index import Retraction, TripIndex
 from laneledger.rules import DEFAULT_RULES, Rules
-from laneledger.runtime import broadcast_if_small, checkpoint, own_checkpoints, run_together
+from laneledger.runtime import (
+    broadcast_if_small,
+    checkpoint,
+    map_together,
+    own_checkpoints,
+    run_together,
+)
 from laneledger.sinks.incremental import AppendTable, Removal
 from laneledger.sinks.outputs import OutputFolder
 from laneledger.sources.drop_folder import DropFolder, Exports
@@ -32,6 +38,8 @@ from laneledger.sources.time_votes import TIME_LAYOUT_SCHEMA
 # A backlog is committed in lots of this many files, so that a stop loses at most one lot's work.
 MAX_FILES_PER_LOAD = 50_000
 
+_FILE_SCHEMA = "source_file string, form string, size bigint, modified timestamp"
+
 
 class FeedStore:
     """A typed table per feed, stored by load and date, with the rejects and the files loaded.
@@ -50,10 +58,8 @@ class FeedStore:
         self.spark = spark
         self.rules = rules
         self._output = output = OutputFolder(spark, folder)
-        self._files = AppendTable(
-            output, "loaded_files", "source_file string, form string, size bigint, modified timestamp"
-        )
-        self._replaced = AppendTable(output, "replaced_files", "source_file string, loaded_in bigint")
+        self._files = AppendTable(output, "loaded_files", _FILE_SCHEMA)
+        self._replaced = AppendTable(output, "replaced_files", "source_file string, loaded_in long")
         self._withdrawn = AppendTable(output, "withdrawn_files", "feed string, source_file string")
         self._trip_dates = AppendTable(output, "trip_file_dates", "source_file string, date date")
         self._deliveries = DeliveryLog(output)
@@ -70,7 +76,8 @@ class FeedStore:
     def trips_around(self, month: dt.date) -> DataFrame:
         """Trip rows that include all of every file with a row in `month`.
 
-        Each load notes the dates of its trip files, so only those files' folders are read.
+        Each load notes the dates of its trip files, so only those files' folders are read. A store
+        that was begun without such notes is read whole.
         """
         if not self._trip_dates.has(0):
             return self.table(Feed.TRIPS)
@@ -168,7 +175,8 @@ class FeedStore:
             if not new.isEmpty():
                 number = self._withdrawn.next_batch()
                 self._withdrawn.write(number, new.hint("rebalance"))
-                self._prepare_removals(f"withdrawals/{number}", new)
+                loads = self.loaded_files().select("source_file", "batch")
+                self._prepare_removals(f"withdrawals/{number}", new.join(loads, "source_file"))
                 self._withdrawn.commit(number)
                 self._finish_removals()
 
@@ -232,6 +240,7 @@ class FeedStore:
         writes = [partial(self._write, exports, feed, batch, strict) for feed in Feed]
         writes.append(partial(self._files.write, batch, exports.versions().hint("rebalance")))
         run_together(self.spark, writes)
+        self._note_trip_dates(batch)
         self._files.commit(batch)
         self._finish_removals()
 
@@ -244,24 +253,28 @@ class FeedStore:
             self._prepare_removals(f"replacements/{batch}", unwanted)
 
     def _write(self, exports: Exports, feed: Feed, batch: int, strict: bool) -> None:
-        table, quarantine, layouts = self._records(feed), self._rejects(feed), self._time_layouts(feed)
+        table, quarantine = self._records(feed), self._rejects(feed)
+        layouts = self._time_layouts(feed)
         # A feed without new files is written only to displace what a stopped load left behind.
-        if exports.has(feed) or any(each.has(batch) for each in (table, quarantine, layouts)):
-            if self._withdrawn.last_batch() is not None:
-                exports = exports.without(self.withdrawn_files().where(F.col("feed") == feed.value))
-            inferred = inferred_time_layouts(exports, feed, self.rules)
-            records, rejects = read_feed(exports, feed, self.rules, inferred)
-            date = F.col(layout_of(feed, self.rules).dated_by).cast("date")
-            writes = {table: records.withColumn("date", date), quarantine: rejects}
-            if inferred or layouts.has(batch):
-                writes[layouts] = inferred or layouts.read(None)
-            run_together(self.spark, [partial(to.write, batch, rows) for to, rows in writes.items()])
-            if strict:
-                require_no_rejects(quarantine.read_batches([batch]))
-        if feed == Feed.TRIPS and (table.has(batch) or batch == 0):
-            written = table.read_batches([batch] * table.has(batch))
-            dates = written.select("source_file", "date").distinct()
-            self._trip_dates.write(batch, dates.hint("rebalance"))
+        if not (exports.has(feed) or any(each.has(batch) for each in (table, quarantine, layouts))):
+            return
+        if self._withdrawn.last_batch() is not None:
+            exports = exports.without(self.withdrawn_files().where(F.col("feed") == feed.value))
+        inferred = inferred_time_layouts(exports, feed, self.rules)
+        records, rejects = read_feed(exports, feed, self.rules, inferred)
+        date = F.col(layout_of(feed, self.rules).dated_by).cast("date")
+        rows = {table: records.withColumn("date", date), quarantine: rejects}
+        if inferred or layouts.has(batch):
+            rows[layouts] = inferred or layouts.read(None)
+        map_together(self.spark, lambda target: target.write(batch, rows[target]), rows)
+        if strict:
+            require_no_rejects(quarantine.read_batches([batch]))
+
+    def _note_trip_dates(self, batch: int) -> None:
+        trips = self._records(Feed.TRIPS)
+        written = trips.read_batches([batch] if trips.has(batch) else [])
+        dates = written.select("source_file", "date").distinct()
+        self._trip_dates.write(batch, dates.hint("rebalance"))
 
     def _prepare_removals(self, name: str, unwanted: DataFrame) -> None:
         """Get ready to remove from each `feed` the rows and rejects that match `unwanted`."""

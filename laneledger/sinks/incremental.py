@@ -6,7 +6,6 @@ Each table expects one writer at a time.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from laneledger import filesystem
-from laneledger.runtime import broadcast_if_small
+from laneledger.runtime import checkpoint
 from laneledger.sinks.outputs import OutputFolder
 
 _COMMIT_MARK = "_committed_"
@@ -72,10 +71,13 @@ class AppendTable:
         return self._read_only([self._folder(batch) for batch in batches]).drop("batch")
 
     def read_folders(self, wanted: DataFrame) -> DataFrame:
-        """The rows of each `batch` and `date` of `wanted`, without so much as listing the others.
+        """The rows of each `batch` of `wanted`, or just of its `date`, without listing any others.
 
         The folders' names come to the calling process, which has to list them for any scan.
         """
+        if "date" not in wanted.columns:
+            batches = [row.batch for row in wanted.select("batch").distinct().collect()]
+            return self._read_only([self._folder(batch) for batch in batches if self.has(batch)])
         places = wanted.select("batch", "date").distinct().collect()
         return self._read_only(
             [f"{self._folder(batch)}/date={date or _NULL_FOLDER}" for batch, date in places]
@@ -105,13 +107,16 @@ class Removal:
     name: str
 
     def prepare(self, unwanted: DataFrame) -> None:
-        """Get ready to remove the rows that match one of `unwanted` in all of its columns."""
-        rows, output = self.table.read(sys.maxsize), self.table.output
-        touched = rows.join(unwanted, unwanted.columns, "left_semi").select(self._keys).distinct()
-        folders = broadcast_if_small(touched.select(self._path().alias("folder")))
-        held = rows.join(folders, self._path() == folders["folder"], "left_semi")
+        """Get ready to remove the rows that match one of `unwanted` in `batch` and all else.
+
+        Only those batches are searched, and only the folders that hold a match are read in full.
+        """
+        table, output = self.table, self.table.output
+        matches = table.read_folders(unwanted).join(unwanted, unwanted.columns, "left_semi")
+        touched = checkpoint(matches.select(self._keys).distinct())
+        held = table.read_folders(touched)
         output.save(f"{self.name}/kept", held.join(unwanted, unwanted.columns, "left_anti"))
-        output.save(f"{self.name}/folders", folders)
+        output.save(f"{self.name}/folders", touched.select(self._path().alias("folder")))
         _mark(output, f"{self.name}/folders", 0)
 
     def apply(self) -> None:
