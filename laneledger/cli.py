@@ -30,7 +30,12 @@ from laneledger.sources.inventory import copied_files, header_layouts
 from laneledger.streaming.folder_watch import FolderWatch
 
 # The rules on reading exports that can also be set by an option of their own.
-READING_RULES = ("infer_time_layouts", "multiline_fields", "wait_until_settled", "delivery_manifest")
+READING_RULES = (
+    "infer_time_layouts",
+    "multiline_fields",
+    "wait_until_settled",
+    "delivery_manifest",
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -94,7 +99,9 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:
     store = FeedStore(spark, options.store, options.rules)
     totals = store.delivery_report().groupBy("feed", "state").agg(
-        F.count("*").alias("files"), F.sum("loaded").alias("rows"), F.sum("rejected").alias("rejects")
+        F.count("*").alias("files"),
+        F.sum("loaded").alias("rows"),
+        F.sum("rejected").alias("rejects"),
     )
     for row in sorted(totals.collect()):
         print(f"{row.feed}: {row.files} files {row.state}, {row.rows} rows, {row.rejects} rejects")
@@ -247,7 +254,7 @@ def _parser() -> argparse.ArgumentParser:
             "--multiline-fields", action="store_true", help="allow line breaks in quoted fields"
         )
         reading.add_argument(
-            "--delivery-manifest", metavar="NAME", help="take the names from this file of the folder"
+            "--delivery-manifest", metavar="NAME", help="the folder's file that names the exports"
         )
     for loading in (load, watch):
         loading.add_argument(

@@ -2,8 +2,8 @@
 
 A value shows nearly all of its layout: its separators, the length of its year, whether its month is
 a name, and the parts of its clock. What it can't always show is the *order* of its date, which is
-named by the unit that comes first: y for year, month, day; M for month, day, year; d for day, month,
-year. Layouts are written as in `Rules`, with no leading zeros required.
+named by the unit that comes first: y for year, month, day; M for month, day, year; d for day,
+month, year. Layouts are written as in `Rules`, with no leading zeros required.
 """
 
 from __future__ import annotations
@@ -40,8 +40,9 @@ def layout_in_order(parts: str, order: str) -> str:
         WHEN 'M' THEN concat({m}, {mark}, 'd', {next_mark}, {y})
         ELSE concat('d', {mark}, {m}, {next_mark}, {y}) END"""
     clock = f"""concat(
-        {part["gap"]}, if({part["half"]} = '', 'H:mm', 'h:mm'), if({part["second"]} = '', '', ':ss'),
-        if({part["fraction"]} = '', '', '.S'), right(' a', length({part["half"]}) - 1))"""
+        {part["gap"]}, if({part["half"]} = '', 'H:mm', 'h:mm'),
+        if({part["second"]} = '', '', ':ss'), if({part["fraction"]} = '', '', '.S'),
+        right(' a', length({part["half"]}) - 1))"""
     return f"concat({date}, if({part['hour']} = '', '', {clock}))"
 
 

@@ -1,7 +1,8 @@
 """Letting a feed's rejects ride along while its records are summed, so that one pass gives both.
 
-Rows may have a `REJECT` column, which is null in a record. A row that has a value there passes every
-filter and forms a group of its own. The subtotals then hold the rejects too, and are split after.
+Rows may have a `REJECT` column, which is null in a record. A row that has a value there passes
+every filter and forms a group of its own. The subtotals then hold the rejects too, and are split
+after.
 """
 
 from __future__ import annotations

@@ -25,13 +25,13 @@ def first_row_per_trip(trips: DataFrame, across_files: bool = False) -> DataFram
     applies the rank limit before the shuffle as well as after it, so a trip with any number of
     rows sends only one per input partition.
     """
-    apart = riders(trips)
     # The id leads the key because sorting compares numbers much faster than file names.
     if across_files:
         own_file = F.when(~codes.is_real_id("trip_id"), F.col("source_file"))
-        same_trip = Window.partitionBy("trip_id", own_file, *apart).orderBy("source_file", "row_ord")
+        keys, order = ["trip_id", own_file], ["source_file", "row_ord"]
     else:
-        same_trip = Window.partitionBy("trip_id", "source_file", *apart).orderBy("row_ord")
+        keys, order = ["trip_id", "source_file"], ["row_ord"]
+    same_trip = Window.partitionBy(*keys, *riders(trips)).orderBy(*order)
     ranked = trips.withColumn("occurrence", F.row_number().over(same_trip))
     return ranked.where(F.col("occurrence") == 1).drop("occurrence")
 

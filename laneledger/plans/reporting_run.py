@@ -89,7 +89,9 @@ class _Run:
         inferred = exports.inferred_time_layouts(self.files, feed, self.plan.rules)
         parsed = exports.parse_feed(self.files, feed, self.plan.rules, inferred)
         rows = exports.with_riding_rejects(parsed)
-        made = self.plan.summarize(feed, reject_unusable(rows) if feed == Feed.TRANSACTIONS else rows)
+        if feed == Feed.TRANSACTIONS:
+            rows = reject_unusable(rows)
+        made = self.plan.summarize(feed, rows)
         if self.strict:
             exports.require_no_rejects(made.rejects)
         return made, inferred

@@ -100,7 +100,7 @@ class TripIndex:
         self._files.commit(batch, note)
         return batch
 
-    def _decide(self, rows: DataFrame, retraction: Retraction | None) -> tuple[DataFrame, DataFrame]:
+    def _decide(self, rows: DataFrame, retraction: Retraction | None) -> tuple[DataFrame, ...]:
         """The rows that the index gains by the new `rows`, and those that it loses."""
         columns = StructType.fromDDL(_TRIP_SCHEMA).names
         rows = rows.select(columns)

@@ -233,7 +233,7 @@ def load_with_inferred_times(
     strict: bool = False,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Load files of unknown time layouts; return each row's time, and if its file is `ambiguous`."""
+    """Load files of unknown time layouts; return each row's time, and whether it's in doubt."""
     store = _load(spark, drop_folder, output, strict, replace(rules, infer_time_layouts=True))
 
     def time_of(feed: Feed) -> Column:

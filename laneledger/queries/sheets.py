@@ -71,7 +71,7 @@ def payment_type_sheet(
 def tag_penetration_wide(
     spark: SparkSession, data_dir: str, month: dt.date | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Tag shares of all or one `month`: a row per month and hour, a column per day and direction."""
+    """Tag shares of all or one `month`: rows by month and hour, columns by day and direction."""
     records = inputs.feed_tables(spark, data_dir, rules).records(Feed.TRANSACTIONS, month)
     report = tag_penetration(tally_transactions(prepare_transactions(records, rules)))
     return sheets.monthly_tag_sheets(checkpoint(report)).orderBy("month", "hour")

@@ -86,7 +86,9 @@ def quarantine(output: OutputFolder, feed: str, rejects: DataFrame) -> SavedTabl
     return output.save(f"rejects/feed={feed}", rejects.hint("rebalance"))
 
 
-def save_time_layouts(output: OutputFolder, feed: str, layouts: DataFrame | None) -> SavedTable | None:
+def save_time_layouts(
+    output: OutputFolder, feed: str, layouts: DataFrame | None
+) -> SavedTable | None:
     """Replace one feed's part of the `time_layouts` table, by nothing if none were inferred."""
     name = f"time_layouts/feed={feed}"
     return output.retire(name) if layouts is None else output.save(name, layouts.hint("rebalance"))

@@ -1,8 +1,8 @@
 """Unpacking any byte range of a bzip2 file, so that many tasks can share a large one.
 
-A stream is a row of blocks that don't depend on each other. Each block, and the stream's end, begins
-with a 48-bit *mark* and a checksum, at any bit of the file. A range owns the blocks whose marks
-start in it, and unpacks each as a stream of its own.
+A stream is a row of blocks that don't depend on each other. Each block, and the stream's end,
+begins with a 48-bit *mark* and a checksum, at any bit of the file. A range owns the blocks whose
+marks start in it, and unpacks each as a stream of its own.
 
 A block must reach exactly to the next mark, and an end exactly to the next stream, so no bit of the
 file goes unchecked. Packed data can look like a mark by chance. That raises `DamagedFileError` too,

@@ -81,7 +81,8 @@ class DropFolder:
 
         def list_folder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _ in batches:
-                found = (row for row in listing.walk(store, folder) if is_export(row["source_file"]))
+                files = listing.walk(store, folder)
+                found = (row for row in files if is_export(row["source_file"]))
                 for page in batched(found, listing.NAMES_PER_PAGE):
                     yield pa.RecordBatch.from_pylist(page, columns)
 
@@ -103,8 +104,10 @@ class DropFolder:
                     yield {"source_file": name}
 
         stretches = self.spark.range(start, until.offset, step, (until.offset - start) // step + 1)
-        of_manifest = {"source_file": F.lit(self.rules.delivery_manifest), "size": F.lit(until.offset)}
-        return self.map_files(stretches.withColumns(of_manifest), read, ranges.LISTED).distinct()
+        of_manifest = stretches.withColumns(
+            {"source_file": F.lit(self.rules.delivery_manifest), "size": F.lit(until.offset)}
+        )
+        return self.map_files(of_manifest, read, ranges.LISTED).distinct()
 
     def describe(self, files: DataFrame) -> DataFrame:
         """Rows of `list_files` with `size` and `modified`, which are null only for absent files."""
@@ -116,7 +119,8 @@ class DropFolder:
         spans = checkpoint(self.map_files(spread_by(files, "source_file"), cut, ranges.RANGE))
         volumes = self._volumes(spans)
         if volumes.later_ranges:
-            spans = checkpoint(spans.where(_is_whole()).union(self._link(spans.where(~_is_whole()))))
+            linked = self._link(spans.where(~_is_whole()))
+            spans = checkpoint(spans.where(_is_whole()).union(linked))
             volumes = self._volumes(spans)
         return Exports(self, spans, volumes)
 
@@ -146,9 +150,9 @@ class DropFolder:
     def _link(self, spans: DataFrame) -> DataFrame:
         quoted = self.rules.multiline_fields
         header_lines = {layout_of(feed, self.rules).header_line for feed in self.feeds if quoted}
-        survey = partial(ranges.survey, with_quotes=quoted)
+        summarize = partial(ranges.summarize, with_quotes=quoted)
         per_file = (
-            self.map_files(spread_by(spans, "source_file", "start"), survey, ranges.SURVEYED)
+            self.map_files(spread_by(spans, "source_file", "start"), summarize, ranges.SUMMARIZED)
             .groupBy("source_file", "modified", "size", "form")
             .agg(F.sort_array(F.collect_list(F.struct(*ranges.SUMMARY))).alias("summaries"))
         )
@@ -210,7 +214,7 @@ class Exports:
         return self.versions().selectExpr("source_file", _RECEIVED_AT, "form")
 
     def versions(self) -> DataFrame:
-        """Each `source_file` as it was found: when `modified`, its stored `size`, and its `form`."""
+        """Each `source_file` as it was found: when `modified`, its stored `size` and `form`."""
         return self.ranges.where("start = 0").select("source_file", "modified", "size", "form")
 
     def headers(self, layout: Layout) -> DataFrame:

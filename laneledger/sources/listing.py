@@ -1,8 +1,9 @@
 """Finding the names in a drop folder without ever holding them all.
 
 A mounted folder is walked a page at a time, and only for names. Other file systems answer PyArrow
-with a whole listing, so a large folder there should have a manifest: a text file to which the sender
-appends each export's name. Tasks read a manifest in ranges, from wherever the last load left off.
+with a whole listing, so a large folder there should have a manifest: a text file to which the
+sender appends each export's name. Tasks read a manifest in ranges, from wherever the last load left
+off.
 """
 
 from __future__ import annotations

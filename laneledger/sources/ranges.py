@@ -1,7 +1,7 @@
 """Cutting an export into byte ranges that any task can read on its own. Each step runs in tasks.
 
 What a range needs from those before it is the number of its first line, and whether that line
-starts inside quotes. So all ranges of a long file are first surveyed side by side, each for both
+starts inside quotes. So all ranges of a long file are first summarized side by side, each for both
 ways of starting. A prefix scan over those short summaries then gives every range its answers.
 """
 
@@ -23,7 +23,7 @@ _SPAN = f"{LISTED}, form string, start bigint, end bigint, text_bytes bigint"
 # A file may belong to several feeds. `quoted_below` has the header lines of those for which the
 # range starts inside quotes.
 RANGE = f"{_SPAN}, first_line bigint, quoted_below array<int>"
-SURVEYED = (
+SUMMARIZED = (
     f"{_SPAN}, lines bigint, ends_quoted array<boolean>, "
     "marks array<struct<bit: bigint, is_end: boolean, checksum: bigint>>"
 )
@@ -37,7 +37,7 @@ def describe(row: dict, file: ExportFile) -> Iterator[dict]:
 
 
 def cut(row: dict, file: ExportFile, range_bytes: int) -> Iterator[dict]:
-    """The ranges of a listed file. Those after the first have yet to be surveyed and linked.
+    """The ranges of a listed file. Those after the first have yet to be summarized and linked.
 
     A file that is gone, may not be read or has changed in size is `UNAVAILABLE`. Any other failure
     of the storage is raised, so that the task is tried again.
@@ -60,7 +60,7 @@ def cut(row: dict, file: ExportFile, range_bytes: int) -> Iterator[dict]:
         yield row | {"form": file.form, "start": start, "end": min(start + step, file.size)}
 
 
-def survey(row: dict, file: ExportFile, with_quotes: bool) -> Iterator[dict]:
+def summarize(row: dict, file: ExportFile, with_quotes: bool) -> Iterator[dict]:
     """The summary of one range of a long file. Its `lines` are null if it can't be unpacked."""
     start, end = row["start"], row["end"]
     if file.form == PLAIN and end == file.size:
@@ -83,7 +83,8 @@ def link(row: dict, file: ExportFile, header_lines: Collection[int]) -> Iterator
     summaries = row.pop("summaries")
     if file.form == BZIP2:
         marks = (bzip2_blocks.Mark(**mark) for summary in summaries for mark in summary["marks"])
-        if any(summary["lines"] is None for summary in summaries) or not bzip2_blocks.adds_up(marks):
+        all_unpacked = all(summary["lines"] is not None for summary in summaries)
+        if not (all_unpacked and bzip2_blocks.adds_up(marks)):
             yield _whole(row, file)
             return
     first_line, quoted_below = 1, []
@@ -98,7 +99,7 @@ def _ends_quoted(linked: dict, file: ExportFile, header_line: int) -> bool:
     in_quotes = header_line in linked["quoted_below"]
     if linked["first_line"] > header_line:
         return linked["ends_quoted"][in_quotes]
-    # The survey couldn't know which of this range's lines are the preamble and the header.
+    # The summary couldn't tell which of this range's lines are the preamble and the header.
     for number, line in enumerate(file.lines(linked["start"], linked["end"]), linked["first_line"]):
         in_quotes = number > header_line and ends_in_quotes(line, in_quotes)
     return in_quotes

@@ -108,7 +108,7 @@ class FeedTables:
         return self.trips()
 
     def _contenders(self, month: dt.date) -> DataFrame:
-        """Trip rows whose first ones across files, as far as they are of `month`, are the feed's."""
+        """Trip rows that give the trips of `month` if they are deduplicated across files."""
         return self.trips()
 
     def _as_text(self, feed: Feed, records: DataFrame) -> DataFrame:

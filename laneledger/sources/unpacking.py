@@ -29,6 +29,7 @@ _SIGNATURES = {
     ZIP: rb"PK(\x03\x04|\x05\x06)",
 }
 _XZ_PADDING_UNIT = 4
+_CODEC_ERRORS = (lzma.LZMAError, zlib.error)
 
 
 class DamagedFileError(ValueError):
@@ -41,7 +42,7 @@ def form_of(first_bytes: bytes) -> str:
 
 
 def unpack(form: str, stored: BinaryIO) -> Iterator[bytes]:
-    """The text of a packed file, in chunks of bounded size. Damage shows only when it is reached."""
+    """The text of a packed file, in chunks of bounded size. Damage shows once it is reached."""
     return _only_member(stored) if form == ZIP else _streams(form, stored)
 
 
@@ -75,7 +76,7 @@ def _streams(form: str, stored: BinaryIO) -> Iterator[bytes]:
                 raise DamagedFileError("The file ends within a stream")
             try:
                 text, unread = stream.decompress(unread, CHUNK_BYTES), b""
-            except (OSError, lzma.LZMAError, zlib.error) as fault:
+            except (OSError, *_CODEC_ERRORS) as fault:
                 raise DamagedFileError("A stream can't be unpacked") from fault
             yield text
         unread = _past_padding(form, stream.unused_data or stored.read(CHUNK_BYTES), stored)
@@ -99,8 +100,8 @@ def _only_member(stored: BinaryIO) -> Iterator[bytes]:
         archive = zipfile.ZipFile(_Forgiving(stored))
         (member,) = [entry for entry in archive.infolist() if not entry.is_dir()]
         yield from iter(partial(archive.open(member).read, CHUNK_BYTES), b"")
-    except (EOFError, RuntimeError, ValueError, lzma.LZMAError, zipfile.BadZipFile, zlib.error) as e:
-        raise DamagedFileError("An archive must hold one sound file, which isn't locked") from e
+    except (EOFError, RuntimeError, ValueError, zipfile.BadZipFile, *_CODEC_ERRORS) as fault:
+        raise DamagedFileError("An archive must hold one sound file, which isn't locked") from fault
     except OSError as failure:
         if str(failure) != "Invalid data stream":
             raise

@@ -20,7 +20,7 @@ def in_ranges(
     spans = list(ranges.cut({"size": None, "modified": None}, file, range_bytes))
     if len(spans) > 1:
         file = replace(file, form=spans[0]["form"])
-        summaries = [next(ranges.survey(span, file, bool(header_lines))) for span in spans]
+        summaries = [next(ranges.summarize(span, file, bool(header_lines))) for span in spans]
         for summary in summaries:
             summary["marks"] = [mark._asdict() for mark in summary.get("marks") or ()]
         spans = list(ranges.link({"summaries": summaries}, file, header_lines))

@@ -7,7 +7,16 @@ import pytest
 from laneledger.cli import main
 from laneledger.queries.transmittals import UNSENT_RECONCILIATION_SQL
 from laneledger.rules import Rules
-from tests.builders import D1, D3, all_feeds, outlier_list, rows_of, unsent_file, write_files
+from tests.builders import (
+    D1,
+    D3,
+    all_feeds,
+    outlier_list,
+    read_file,
+    rows_of,
+    unsent_file,
+    write_files,
+)
 from tests.comparison import assert_matches_sql
 
 
@@ -42,6 +51,21 @@ def test_loaded_exports_can_be_closed_by_month(spark, folder, tmp_path, capsys):
     assert rows_of(summary)[0] == ("ALL", 2, 5.5, 4, 2, 0.5, 0.5, 0.5)
 
 
+def test_status_shows_awaited_files_and_doubtful_dates(spark, tmp_path, capsys):
+    drop = write_files(tmp_path / "drop", {"OCR": read_file('Y,"NB\n1",1/3/24 8:05,90%,')})
+    store = str(tmp_path / "store")
+    options = ["--wait-until-settled", "--infer-time-layouts", "--multiline-fields"]
+    for _ in range(2):
+        assert main(["load", drop, store, *options]) == main(["status", store]) == 0
+    assert capsys.readouterr().out.splitlines() == [
+        f"{store}: 0 new files",
+        "OCR: 1 files pending, 0 rows, 0 rejects",
+        f"{store}: 1 new files",
+        "OCR: 1 files stored, 1 rows, 0 rejects",
+        "OCR: read as M/d/yy H:mm, but the day could come first",
+    ]
+
+
 def test_any_ready_made_query_can_be_run_by_name(spark, awkward_dir, tmp_path, capsys):
     assert main(["query", awkward_dir, str(tmp_path), "unsent_reconciliation"]) == 0
     result = spark.read.parquet(str(tmp_path / "results" / "unsent_reconciliation"))

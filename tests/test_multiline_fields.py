@@ -87,15 +87,18 @@ def test_records_and_rejects_come_whole_and_once(spark, tmp_path, range_bytes):
         "OCR": f'"A preamble with one quote\n\n\n\n{READ_HEADER}\nY,"NB\n1",,90%,',
         "OCR empty": "",
     }
-    folder = DropFolder(spark, write_files(tmp_path, texts), rules=MULTILINE, range_bytes=range_bytes)
-    files = folder.list_exports()
+    path = write_files(tmp_path, texts)
+    files = DropFolder(spark, path, rules=MULTILINE, range_bytes=range_bytes).list_exports()
     records, rejects = exports.read_feed(files, Feed.TRIPS)
     expected = [(2, 1, NOTE, "AG0"), (6, 2, '5" NB', "A\nG")]
     assert rows_of(records, "row_ord", "trip_id", "plaza", "agency") == sorted(2 * expected)
     expected = [(9, "width", LINES[4]), (11, "quote", "\r\n".join(LINES[5:]))]
     assert rows_of(rejects, "row_ord", "reason", "line") == sorted(2 * expected)
     parsed = exports.parse_feed(files, Feed.PLATE_READS)
-    assert rows_of(parsed, "row_ord", "outcome", "lane") == [(0, "header", None), (6, "record", "NB\n1")]
+    assert rows_of(parsed, "row_ord", "outcome", "lane") == [
+        (0, "header", None),
+        (6, "record", "NB\n1"),
+    ]
 
 
 def test_jobs_join_lines_only_on_request(spark, tmp_path):

@@ -26,7 +26,8 @@ PACKERS = {
 
 def trip_text(last_line: int) -> bytes:
     """An export in which each trip's id is the number of its line."""
-    lines = [f"{n},01/01/2024 06:10:00,NB{n**2},0,101,TAG,1.50,V,AG0" for n in range(2, last_line + 1)]
+    numbers = range(2, last_line + 1)
+    lines = [f"{n},01/01/2024 06:10:00,NB{n**2},0,101,TAG,1.50,V,AG0" for n in numbers]
     return "\n".join([TRIP_HEADER, *lines]).encode()
 
 

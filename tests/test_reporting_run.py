@@ -173,8 +173,9 @@ def test_each_file_is_read_once_and_no_checkpoint_stays(spark, tmp_path, monkeyp
             names.write(row["source_file"] + "\n")
         return read_pieces(row, file)
 
-    for faulty, sound in {"12.0": "12", "waived": "0", "NB01,,2": "NB01,AVI,2"}.items():
-        texts = {name: text.replace(faulty, sound) if strict else text for name, text in texts.items()}
+    mended = {"12.0": "12", "waived": "0", "NB01,,2": "NB01,AVI,2"} if strict else {}
+    for faulty, sound in mended.items():
+        texts = {name: text.replace(faulty, sound) for name, text in texts.items()}
     monkeypatch.setattr(drop_folder, "_read_pieces", noted)
     earlier = set(Path(shared_folder(spark)).rglob("rdd-*"))
     run_reports(spark, write_files(tmp_path / "drop", texts), str(tmp_path / "out"), strict=strict)
@@ -188,7 +189,8 @@ def test_a_rejected_line_never_stands_for_its_trip_and_is_kept_in_any_month(spar
     folder = write_files(tmp_path / "drop", {"TripTxnDetail": "\n".join(lines)})
     saved = run_reports(spark, folder, str(tmp_path / "out"), feeds=[Feed.TRIPS], period=Period(D1))
     assert rows_of(saved.reports["daily_revenue"].read()) == [(D1, "NB", 2)]
-    assert rows_of(saved.rejects[Feed.TRIPS].read(), "row_ord", "line") == [*enumerate(lines[1:3], 2)]
+    rejects = saved.rejects[Feed.TRIPS].read()
+    assert rows_of(rejects, "row_ord", "line") == [(2, lines[1]), (3, lines[2])]
 
 
 def test_single_feed_jobs_return_what_they_saved(spark, tmp_path):

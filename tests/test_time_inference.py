@@ -66,7 +66,10 @@ def test_votes_ties_and_misfits_by_hand(spark, tmp_path):
             ("d/M/yy", 2, False),
         ),
         (
-            {"1-MAR-24 12:05:09.25 am": day(3, 1, 0, 5, 9, 250_000), "1-Mar-24 13:05:09.2 PM": "time"},
+            {
+                "1-MAR-24 12:05:09.25 am": day(3, 1, 0, 5, 9, 250_000),
+                "1-Mar-24 13:05:09.2 PM": "time",
+            },
             ("d-MMM-yy h:mm:ss.S a", 1, False),
         ),
         (
@@ -80,7 +83,8 @@ def test_votes_ties_and_misfits_by_hand(spark, tmp_path):
 
 
 def test_one_value_in_the_last_range_decides_for_the_whole_file(spark, tmp_path):
-    layouts, times = infer(spark, tmp_path, {0: ["1/3/2024"] * 999 + ["13/3/2024"]}, range_bytes=900)
+    values = ["1/3/2024"] * 999 + ["13/3/2024"]
+    layouts, times = infer(spark, tmp_path, {0: values}, range_bytes=900)
     assert layouts == [("d/M/yyyy", 1000, False)]
     assert {time.month for time in times} == {3}
 
@@ -107,6 +111,7 @@ def test_a_report_infers_layouts_only_on_request(spark, tmp_path):
     options = {"output_folder": str(tmp_path / "out"), "feeds": [Feed.PLATE_READS]}
     saved = run_reports(spark, folder, rules=INFERRING, **options)
     assert rows_of(saved.reports["ocr_audit"].read(), "date") == [(dt.date(2024, 3, 1),)]
-    assert rows_of(saved.time_layouts[Feed.PLATE_READS].read()) == [("OCR", "yyyy-M-d H:mm", 1, False)]
+    layouts = saved.time_layouts[Feed.PLATE_READS].read()
+    assert rows_of(layouts) == [("OCR", "yyyy-M-d H:mm", 1, False)]
     assert run_reports(spark, folder, **options).reports["ocr_audit"].read().isEmpty()
     assert not list(tmp_path.glob("out/time_layouts/**/part-*"))

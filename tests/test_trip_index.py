@@ -82,7 +82,8 @@ def test_a_store_keeps_its_index_current_and_a_month_needs_nothing_else(spark, t
 
     store.load_new_files(folder)
     assert rows_of(store.trip_index().trips(), "source_file") == [("TripTxnDetail a",)]
-    store.withdraw(table(spark, "feed string, source_file string", [(Feed.TRIPS, "TripTxnDetail a")]))
+    mistaken = [(Feed.TRIPS, "TripTxnDetail a")]
+    store.withdraw(table(spark, "feed string, source_file string", mistaken))
     spoil(tmp_path, "store/trip_details/*/*/part-*")
     assert files_of_may() == [("TripTxnDetail b",)]
 
@@ -95,6 +96,9 @@ def test_a_ledger_takes_back_the_fares_of_displaced_rows_despite_a_stop(spark, t
     with stopped_after_writing("daily_revenue"):
         ledger.merge(late)
     assert [ledger.merge(late), ledger.merge(late)] == [True, False]
-    assert rows_of(ledger.report()) == [(D1, "NB", 2.5, 1, "updated"), (D2, "NB", 1, None, "inserted")]
+    assert rows_of(ledger.report()) == [
+        (D1, "NB", 2.5, 1, "updated"),
+        (D2, "NB", 1, None, "inserted"),
+    ]
     with pytest.raises(ValueError, match="across files"):
         RevenueLedger(spark, str(tmp_path)).merge(late)
