@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from enum import IntEnum
-from functools import lru_cache
 from typing import NamedTuple
 
 DELETE, INSERT, KEEP, REROLE = "DIKR"
@@ -20,6 +19,8 @@ COSTS = {DELETE: 3, INSERT: 2, KEEP: 0, REROLE: 2}
 # What a turn that breaks off in mid-sentence costs, unless it is deleted.
 TRUNCATION_COST = 1
 SYSTEM, USER, ASSISTANT = "sua"
+# Conversations come in few shapes, so a task remembers this many alignments.
+REMEMBERED = 1 << 15
 
 # Costs below are counted above that of all truncated turns, so deleting one of those costs less.
 _LEAST_SHIFT = min(COSTS[INSERT], COSTS[DELETE] - TRUNCATION_COST)
@@ -53,7 +54,9 @@ class Alignment(NamedTuple):
     target: str
 
 
-@lru_cache(maxsize=1 << 15)
+_remembered: dict[tuple, Alignment | None] = {}
+
+
 def align(
     turns: tuple[Turn, ...], entry: State = State.NONE, leaving: State | None = None
 ) -> Alignment | None:
@@ -63,6 +66,17 @@ def align(
     after the last turn, so the audits for different states are never a prefix of one another. The
     result is None if no edits lead there.
     """
+    if (question := (turns, entry, leaving)) not in _remembered:
+        if len(_remembered) == REMEMBERED:
+            _remembered.clear()
+        _remembered[question] = _best_of_all_targets(*question)
+    return _remembered[question]
+
+
+def _best_of_all_targets(
+    turns: tuple[Turn, ...], entry: State, leaving: State | None
+) -> Alignment | None:
+    """Until some target is reached, a limit that doubles stands in for the incumbent."""
     targets = sorted(_targets(len(turns), entry, leaving), key=lambda t: abs(len(t) - len(turns)))
     dearest = COSTS[DELETE] * len(turns) + 2 * COSTS[INSERT]
     best, incumbent = None, _LEAST_SHIFT
