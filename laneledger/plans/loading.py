@@ -227,22 +227,34 @@ class FeedStore:
             if left > max_files:
                 lot = checkpoint(files.orderBy("source_file").limit(max_files))
                 files = files.where(F.col("source_file") > lot.agg(F.max("source_file")).first()[0])
-            exports = folder.examine(lot).available()
-            if exports.volumes.available:
-                self._commit_load(exports, strict, earlier)
-            loaded += exports.volumes.available
+            loaded += self._commit_load(folder.examine(lot).available(), strict, earlier)
         return loaded
 
-    def _commit_load(self, exports: Exports, strict: bool, earlier: DataFrame | None) -> None:
+    def _commit_load(self, exports: Exports, strict: bool, earlier: DataFrame | None) -> int:
+        """Load some files and return their number. If any vanish meanwhile, load the others."""
+        if not exports.volumes.available:
+            return 0
         batch = self._files.next_batch()
+        try:
+            self._write_load(batch, exports, strict, earlier)
+        except Exception:
+            remaining = exports.folder.examine(exports.versions().drop("form")).available()
+            if remaining.volumes.available == exports.volumes.available:
+                raise
+            return self._commit_load(remaining, strict, earlier)
+        self._files.commit(batch)
+        self._finish_removals()
+        return exports.volumes.available
+
+    def _write_load(
+        self, batch: int, exports: Exports, strict: bool, earlier: DataFrame | None
+    ) -> None:
         if earlier is not None or self._replaced.has(batch):
             self._prepare_replacement(batch, exports, earlier or self.loaded_files())
         writes = [partial(self._write, exports, feed, batch, strict) for feed in Feed]
         writes.append(partial(self._files.write, batch, exports.versions().hint("rebalance")))
         run_together(self.spark, writes)
         self._note_trip_dates(batch)
-        self._files.commit(batch)
-        self._finish_removals()
 
     def _prepare_replacement(self, batch: int, exports: Exports, earlier: DataFrame) -> None:
         """Get ready to remove what `earlier` loads stored of these files, and nothing else."""

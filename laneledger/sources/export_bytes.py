@@ -53,7 +53,7 @@ class ExportFile:
             return
         with self.store.open_input_file(self.path) as stored:
             if stored.size() < self.size:
-                raise OSError(f"{self.path} has shrunk since it was examined")
+                raise FileNotFoundError(f"{self.path} is no longer the file that was examined")
             if self.form == PLAIN:
                 for offset in range(start, end, CHUNK_BYTES):
                     yield stored.read_at(min(CHUNK_BYTES, end - offset), offset)

@@ -29,6 +29,8 @@ SUMMARIZED = (
 )
 SUMMARY = ("start", "end", "text_bytes", "lines", "ends_quoted", "marks")
 
+_OUT_OF_REACH = (FileNotFoundError, PermissionError)
+
 
 def describe(row: dict, file: ExportFile) -> Iterator[dict]:
     """A listed file with its size and time, which stay null if it isn't there."""
@@ -49,44 +51,46 @@ def cut(row: dict, file: ExportFile, range_bytes: int) -> Iterator[dict]:
     row = row | {"size": found.size, "modified": row["modified"] or found.mtime}
     try:
         file = replace(file, size=found.size, form=file.sniff())
-        step = {PLAIN: range_bytes, BZIP2: range_bytes // BZIP2_RATIO + 1}.get(file.form, file.size)
-        if file.size <= step:
-            yield _whole(row, file)
-            return
-    except (FileNotFoundError, PermissionError):
-        yield _whole(row, replace(file, form=UNAVAILABLE))
+    except _OUT_OF_REACH:
+        file = replace(file, form=UNAVAILABLE)
+    step = {PLAIN: range_bytes, BZIP2: range_bytes // BZIP2_RATIO + 1}.get(file.form, file.size)
+    if file.size <= step:
+        yield _whole(row, file)
         return
     for start in range(0, file.size, step):
         yield row | {"form": file.form, "start": start, "end": min(start + step, file.size)}
 
 
 def summarize(row: dict, file: ExportFile, with_quotes: bool) -> Iterator[dict]:
-    """The summary of one range of a long file. Its `lines` are null if it can't be unpacked."""
+    """The summary of one range of a long file. Its `lines` are null if it can't be read."""
     start, end = row["start"], row["end"]
     if file.form == PLAIN and end == file.size:
         yield row | {"text_bytes": end - start, "lines": 0, "ends_quoted": [False, False]}
         return
-    text_bytes, lines, ends_quoted = 0, 0, [False, True]
+    text_bytes, lines, ends_quoted, marks = 0, 0, [False, True], []
     try:
         for piece in file.pieces(start, end):
             text_bytes, lines = text_bytes + len(piece), lines + piece.count(b"\n")
             if with_quotes:
                 ends_quoted = [ends_in_quotes(piece, state) for state in ends_quoted]
-    except DamagedFileError:
+        if file.form == BZIP2:
+            marks = file.marks(start, end)
+    except (DamagedFileError, *_OUT_OF_REACH):
         lines = None
     summary = {"text_bytes": text_bytes, "lines": lines, "ends_quoted": ends_quoted}
-    yield row | summary | {"marks": file.marks(start, end) if file.form == BZIP2 else None}
+    yield row | summary | {"marks": marks}
 
 
 def link(row: dict, file: ExportFile, header_lines: Collection[int]) -> Iterator[dict]:
     """A long file's ranges, from their `summaries` in order. Quotes count below `header_lines`."""
     summaries = row.pop("summaries")
+    all_read = all(summary["lines"] is not None for summary in summaries)
     if file.form == BZIP2:
         marks = (bzip2_blocks.Mark(**mark) for summary in summaries for mark in summary["marks"])
-        all_unpacked = all(summary["lines"] is not None for summary in summaries)
-        if not (all_unpacked and bzip2_blocks.adds_up(marks)):
-            yield _whole(row, file)
-            return
+        all_read = all_read and bzip2_blocks.adds_up(marks)
+    if not all_read:
+        yield _whole(row, file if file.form == BZIP2 else replace(file, form=UNAVAILABLE))
+        return
     first_line, quoted_below = 1, []
     for summary in summaries:
         linked = row | summary | {"first_line": first_line, "quoted_below": quoted_below}
@@ -113,5 +117,7 @@ def _whole(row: dict, file: ExportFile) -> dict:
             text_bytes = sum(map(len, file.chunks(0, file.size)))
         except DamagedFileError:
             form, text_bytes = DAMAGED, 0
+        except _OUT_OF_REACH:
+            form, text_bytes = UNAVAILABLE, 0
     span = {"size": file.size, "start": 0, "end": file.size, "text_bytes": text_bytes}
     return row | span | {"form": form, "first_line": 1, "quoted_below": []}

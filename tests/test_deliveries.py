@@ -52,6 +52,21 @@ def test_a_file_that_vanishes_or_grows_after_the_listing_is_loaded_next_time(spa
     assert states(store) == [(A, "stored", 1, 0), (B, "stored", 2, 0), (C, "stored", 1, 0)]
 
 
+def test_a_file_that_vanishes_while_it_is_read_costs_only_itself(spark, tmp_path, monkeypatch):
+    drop, examine = tmp_path / "drop", DropFolder.examine
+
+    def examine_then_lose(folder, files):
+        found = examine(folder, files)
+        if (drop / A).exists():
+            (drop / A).rename(tmp_path / A)
+        return found
+
+    monkeypatch.setattr(DropFolder, "examine", examine_then_lose)
+    store = FeedStore(spark, str(tmp_path / "store"))
+    assert store.load_new_files(write_files(drop, dict.fromkeys([A, B], trip_file(FIRST)))) == 1
+    assert states(store) == [(B, "stored", 1, 0)]
+
+
 def test_a_file_that_may_not_be_opened_is_not_taken_for_damaged(tmp_path, monkeypatch):
     def refuse(file):
         raise PermissionError(file.path)
