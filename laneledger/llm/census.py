@@ -165,7 +165,10 @@ def ask(
 def ask_holders(
     block: int, routing: Routing, fingerprints: np.ndarray, holders: np.ndarray
 ) -> pa.Table:
-    """A block's `HOLDER_QUESTIONS`, whose totals come to 2 if different holders have it, else 1."""
+    """A block's `HOLDER_QUESTIONS`, whose totals come to 2 if different holders have it, else 1.
+
+    The owner then stands for a fingerprint's lowest and highest holder.
+    """
     order = np.lexsort((holders, fingerprints))
     runs = run_offsets(fingerprints[order])
     firsts, lasts = order[runs[:-1]], order[runs[1:] - 1]
@@ -266,9 +269,9 @@ def _answer_bucket(questions: pa.Table) -> pa.Table:
         owners = combined(blocks << 16 | _entries(questions, "places"), np.minimum.reduceat)
         totals = combined(_entries(questions, "weights"), _saturated_sums)
     else:
-        owners = combined(_entries(questions, "lowest"), np.minimum.reduceat)
+        lowest = combined(_entries(questions, "lowest"), np.minimum.reduceat)
         highest = combined(_entries(questions, "highest"), np.maximum.reduceat)
-        totals = (owners < highest) + np.uint16(1)
+        owners, totals = mix(lowest).view(np.int64) ^ highest, (lowest < highest) + np.uint16(1)
     return _pack_answers(questions, totals, mix(owners).astype(np.uint32))
 
 

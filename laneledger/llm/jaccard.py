@@ -6,10 +6,14 @@
    pair meets in some cell. Documents with equal shingle sets go as one.
 3. Cells are checked exactly, in *tiles* of bounded size. A tile returns a spanning forest of its
    links, never the pairs. A crowded cell is first dealt into tiles that share just one document,
-   which connects a group of near copies at linear cost.
+   which connects a group of near copies at linear cost. A rival group in that cell is left in
+   pieces, so the cell's other members are dealt again, around a document of the largest piece.
 4. Where a crowded cell still spans components, the links that remain possible are checked in tiles
    too, so none is lost. If they are many, a second census first finds how much each member shares
    with other components, which rules out such links as those between pages of one template.
+5. That census also sorts shingles into *classes* that occur together, such as stock paragraphs. The
+   members that remain are dealt into cells by the classes that a partner would have to share, one
+   more class at a time, as in the weighted form of PartEnum. That goes on while it saves work.
 """
 
 from __future__ import annotations
@@ -17,19 +21,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from laneledger.llm.arrays import (
     in_lots,
     in_whole_groups,
     list_array,
+    offsets_of,
     run_numbers,
     run_offsets,
     run_sums,
@@ -52,12 +57,21 @@ from laneledger.runtime import broadcast_if_small, checkpoint
 # A tile holds one or two lots, each of about this many documents or shingles at most.
 LOT_DOCUMENTS = 200
 LOT_SHINGLES = 500_000
-# With up to this many lots outside every core, checking them costs less than a second census.
+# While a member meets up to this many lots, checking them costs less than a second census.
 MAX_LOTS_UNSIFTED = 8
+# This many groups in one cell get a pass of their own. Any more are joined up by the last check.
+MAX_PIVOTS = 4
+# A cell is split at most this often. A split may add this share of work, as the next may save more.
+MAX_SPLITS = 10
+SPLIT_SLACK = 0.1
 SHINGLES_PER_PRODUCT = 8192
 
 PROFILES = "doc_id long, n_shingles long, digest binary, cells array<long>, text string"
 LINKS = "node long, lower long"
+LINKABLE = (
+    "doc_id long, node long, text string, block int, n_shingles long, aloof boolean, spare long, "
+    "classes array<struct<id: long, start: long, end: long>>"
+)
 
 
 def near_duplicate_groups(
@@ -90,10 +104,17 @@ def near_duplicate_groups(
         _lots(F.sum(_load(lot_documents))).alias("lots"), F.min("doc_id").alias("pivot")
     )
     members = members.join(broadcast_if_small(sizes.where("lots > 1")), "cell", "left")
-    links = join.links_in(_tiles_around_pivots(members))
+    links = join.links_in(_tiles_around_pivots(members.withColumn("node", F.col("doc_id"))))
     roots = component_roots(links.union(copies.select("doc_id", "lower")))
 
-    crowds = _with_components(members.where("lots > 1"), roots)
+    crowded = members.where("lots > 1").drop("pivot")
+    for served in range(1, MAX_PIVOTS):
+        rivals = _around_next_pivot(_with_components(crowded, roots), served)
+        if (bridges := checkpoint(join.links_in(_tiles_around_pivots(rivals)))).isEmpty():
+            break
+        roots = component_roots(roots.union(bridges))
+
+    crowds = _with_components(crowded, roots)
     missed = checkpoint(join.links_in(_tiles_between_components(crowds, join, lot_documents)))
     grouped = _with_components(profiles.select("doc_id", "n_shingles"), roots)
     if not missed.isEmpty():
@@ -132,13 +153,25 @@ def _with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.withColumn("node", F.nvl("lower", "doc_id")).drop("lower")
 
 
+def _around_next_pivot(crowds: DataFrame, served: int) -> DataFrame:
+    """The members outside each cell's `served` largest components, with a `pivot` in the next."""
+    pieces = crowds.groupBy("cell", "node").agg(
+        F.min("doc_id").alias("pivot"), F.count("*").alias("size")
+    )
+    rank = F.row_number().over(Window.partitionBy("cell").orderBy(F.desc("size"), "node"))
+    ranked = pieces.where("size > 1").withColumn("rank", rank)
+    largest = broadcast_if_small(ranked.where(F.col("rank") <= served + 1))
+    pivots = largest.where(F.col("rank") > served).select("cell", "pivot")
+    done = largest.where(F.col("rank") <= served).select("cell", "node")
+    return crowds.join(pivots, "cell").join(done, ["cell", "node"], "left_anti")
+
+
 def _tiles_around_pivots(members: DataFrame) -> DataFrame:
     """Each cell as one tile, or if crowded as several, which all hold its pivot."""
     lots = F.nvl("lots", F.lit(1))
     tiles = F.when(F.col("doc_id") == F.col("pivot"), _first(lots))
     tiles = tiles.otherwise(F.array(_lot_among(lots)))
-    node = F.col("doc_id").alias("node")
-    return members.select("cell", F.explode(tiles).alias("tile"), node, "text")
+    return members.select("cell", F.explode(tiles).alias("tile"), "node", "text")
 
 
 def _tiles_between_components(crowds: DataFrame, join: _Join, lot_documents: int) -> DataFrame:
@@ -146,8 +179,10 @@ def _tiles_between_components(crowds: DataFrame, join: _Join, lot_documents: int
     crowds = crowds.withColumn("aloof", F.lit(False))
     cells = _cores(crowds, lot_documents)
     inner, outer = F.col("inner"), F.col("outer")
-    if cells.agg(F.count_if(outer > MAX_LOTS_UNSIFTED)).first()[0]:
-        crowds = _linkable(crowds.join(cells, "cell", "left_semi"), join.threshold, join.width)
+    lots_met = crowds.join(cells, "cell").groupBy("doc_id").agg(F.sum(outer).alias("lots"))
+    if not lots_met.where(F.col("lots") > MAX_LOTS_UNSIFTED).isEmpty():
+        members = _linkable(crowds.join(cells, "cell", "left_semi"), join.threshold, join.width)
+        crowds = _split_by_classes(members, lot_documents)
         cells = _cores(crowds, lot_documents)
 
     inside = F.coalesce(F.col("node") == F.col("largest"), "aloof")
@@ -158,31 +193,87 @@ def _tiles_between_components(crowds: DataFrame, join: _Join, lot_documents: int
 
 
 def _cores(crowds: DataFrame, lot_documents: int) -> DataFrame:
-    """The cells that have members outside their core, with the `inner` and `outer` lots of both.
+    """The cells of `_cell_loads`, with the `inner` lots of the core and the `outer` of the rest."""
+    inner, outer = _lots(F.col("core")).alias("inner"), _lots(F.col("rest")).alias("outer")
+    cells = _cell_loads(crowds, lot_documents)
+    return broadcast_if_small(cells.select("cell", "largest", inner, outer))
+
+
+def _cell_loads(crowds: DataFrame, lot_documents: int, *carried: str) -> DataFrame:
+    """The cells that have members outside their core, with the loads of the `core` and the `rest`.
 
     A core needs no checks within itself. It is the cell's `largest` component or, if they are more,
     its `aloof` members.
     """
     load = _load(lot_documents)
-    loads = crowds.groupBy("cell", "node").agg(
+    loads = crowds.groupBy("cell", *carried, "node").agg(
         F.sum(load).alias("load"), F.sum(load * F.col("aloof").cast("int")).alias("aloof")
     )
     core = F.greatest(F.max("load"), F.sum("aloof"))
-    cells = loads.groupBy("cell").agg(
+    cells = loads.groupBy("cell", *carried).agg(
         F.when(F.max("load") == core, F.max_by("node", "load")).alias("largest"),
-        _lots(core).alias("inner"),
-        _lots(F.sum("load") - core).alias("outer"),
+        core.alias("core"),
+        (F.sum("load") - core).alias("rest"),
     )
-    return broadcast_if_small(cells.where(F.col("outer") > 0))
+    return cells.where(F.col("rest") > 0)
+
+
+def _split_by_classes(members: DataFrame, lot_documents: int) -> DataFrame:
+    """Linkable `members` in new cells, such that any two that are similar still share one."""
+    core, rest = F.col("core"), F.col("rest")
+    pairs = rest.cast("double") * (rest + 2 * core)
+    rows, settled = members.drop("text").withColumn("cell", F.lit(0).cast("long")), []
+    for _ in range(MAX_SPLITS):
+        loads = _cell_loads(rows.where(F.isnotnull("classes")), lot_documents)
+        crowded = loads.where(core + rest > LOT_SHINGLES).select("cell", pairs.alias("before"))
+        crowded = broadcast_if_small(crowded.withColumnRenamed("cell", "parent"))
+        if crowded.isEmpty():
+            break
+        parents = rows.withColumnRenamed("cell", "parent").join(crowded, "parent", "left_semi")
+        children = checkpoint(_by_next_class(parents))
+        after = _cell_loads(children, lot_documents, "parent").withColumn("after", pairs)
+        saves_work = F.zeroifnull(F.sum("after")) <= (1 + SPLIT_SLACK) * F.max("before")
+        judged = after.unionByName(crowded, True).groupBy("parent").agg(saves_work.alias("saves"))
+        split = broadcast_if_small(judged.where("saves").select("parent"))
+        settled.append(rows.join(split.toDF("cell"), "cell", "left_anti"))
+        rows = children.join(split, "parent", "left_semi").drop("parent")
+    cells = reduce(DataFrame.unionByName, settled, rows).drop("classes", "spare")
+    return checkpoint(cells).join(members.select("member", "text"), "member")
+
+
+def _by_next_class(rows: DataFrame) -> DataFrame:
+    """Each member in a `cell` for every class that can be the next one it shares with a partner.
+
+    The shingles of the classes before that one aren't shared, and only `spare` many may be so. If
+    all that are left can be spared, the member also goes to a cell that is never split.
+    """
+    classes, spare = F.col("classes"), F.col("spare")
+    begun = F.get(classes, 0)["start"]
+
+    def choice(cell: Column, skipped: Column, later: Column) -> Column:
+        left = (spare - skipped).alias("spare")
+        return F.struct(cell.alias("cell"), left, later.alias("classes"))
+
+    def sharing(own: Column, at: Column) -> Column:
+        later = F.slice(classes, at + 2, F.size(classes))
+        return choice(F.xxhash64("parent", own["id"]), own["start"] - begun, later)
+
+    all_left = F.zeroifnull(F.try_element_at(classes, F.lit(-1))["end"] - begun)
+    choices = F.array_append(
+        F.transform(F.filter(classes, lambda own: own["start"] - begun <= spare), sharing),
+        choice(F.xxhash64("parent"), all_left, F.when(F.lit(False), classes)),
+    )
+    chosen = rows.withColumn("choice", F.explode(choices)).drop("classes", "spare")
+    return chosen.select("*", "choice.*").drop("choice").where(spare >= 0)
 
 
 def _linkable(crowds: DataFrame, threshold: Fraction, width: int) -> DataFrame:
     """The members that share enough shingles with other components to be linked to one.
 
-    Those that are `aloof` share too few for that if the other one is aloof as well.
+    Those that are `aloof` share too few for that if the other one is aloof as well. The shared
+    shingles are counted off by `classes`, and a link can do without `spare` many of them.
     """
-    texts = crowds.groupBy("doc_id", "node", "text").agg(F.collect_list("cell").alias("cells"))
-    blocks = Blocks.of(checkpoint(texts))
+    blocks = Blocks.of(checkpoint(crowds.select("doc_id", "node", "text").distinct()))
     routing = blocks.routing
 
     def ask_shingles(block: int, documents: pa.Table) -> pa.Table:
@@ -192,18 +283,29 @@ def _linkable(crowds: DataFrame, threshold: Fraction, width: int) -> DataFrame:
 
     def count_shared(block: int, documents: pa.Table, answers: pa.Table) -> pa.Table:
         shingles, offsets = shingle_sets(documents["text"].combine_chunks(), width)
-        shared = run_sums(read_answers(answers, shingles).totals > 1, offsets)
+        totals, owners = read_answers(answers, shingles)
         sizes, (part, whole) = np.diff(offsets), threshold.as_integer_ratio()
+        shared = run_sums(totals > 1, offsets)
+        spare = (shared * whole - sizes * part) // whole
         return (
             documents.append_column("n_shingles", pa.array(sizes))
             .append_column("aloof", pa.array(shared * (part + whole) < 2 * part * sizes))
-            .filter(shared * whole >= sizes * part)
+            .append_column("spare", pa.array(spare))
+            .append_column("classes", _classes(owners[totals > 1], shared))
+            .filter(spare >= 0)
         )
 
-    schema = StructType([*blocks.rows.schema]).add("n_shingles", "long").add("aloof", "boolean")
     sharing = blocks.answer(blocks.map(ask_shingles, HOLDER_QUESTIONS))
-    members = checkpoint(blocks.map_with(sharing, count_shared, schema))
-    return members.withColumn("cell", F.explode("cells"))
+    members = blocks.map_with(sharing, count_shared, LINKABLE).drop("block")
+    return checkpoint(members.withColumn("member", F.monotonically_increasing_id()))
+
+
+def _classes(owners: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Each document's distinct `owners` in order, with a running count of their shingles."""
+    held, weights = np.unique(run_numbers(counts) << 32 | owners, return_counts=True)
+    (documents, ids), bounds = np.divmod(held, 1 << 32), offsets_of(weights)
+    classes = pa.StructArray.from_arrays([ids, bounds[:-1], bounds[1:]], ["id", "start", "end"])
+    return list_array(classes, np.searchsorted(documents, np.arange(len(counts) + 1)))
 
 
 @dataclass(frozen=True)

@@ -77,22 +77,40 @@ def test_crowds_chains_and_odd_texts(spark, percent, lot_documents):
     assert by_id(groups, "n_shingles", "component_id") == groups_by_brute_force(texts, percent)
 
 
-def test_pages_of_one_template_and_rival_crowds_are_not_compared_pair_by_pair(spark, monkeypatch):
-    pages = [f"{prose(1, 90)} {prose(n, 13)}" for n in range(100, 400)]
-    rivals = [f"{prose(2, 90)} {prose(3 + n % 2, 13)} {n}" for n in range(300)]
-    tile_rows = []
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """For each join, the number of texts that it sends to be compared across components."""
+    counts, make_tiles = [], jaccard._tiles_between_components
 
     def counted(*arguments):
-        tile_rows.append((tiles := make_tiles(*arguments)).count())
+        counts.append((tiles := make_tiles(*arguments)).count())
         return tiles
 
-    make_tiles = jaccard._tiles_between_components
     monkeypatch.setattr(jaccard, "_tiles_between_components", counted)
+    return counts
+
+
+@pytest.mark.parametrize("first_rival", [0, 1])
+def test_pages_of_one_template_and_rival_crowds_are_not_compared_pair_by_pair(
+    spark, tile_rows, first_rival
+):
+    pages = [f"{prose(1, 90)} {prose(n, 13)}" for n in range(100, 400)]
+    rivals = [f"{prose(2, 90)} {prose(3 + n % 2, 13)} {n}" for n in range(300)]
+    rivals[0] = rivals[2 + first_rival] + "th"
     groups = near_duplicate_groups(corpus(spark, pages + rivals), lot_documents=10)
     assert by_id(groups, "n_shingles", "component_id") == groups_by_brute_force(pages + rivals)
     assert tile_rows[0] < len(pages + rivals)
 
 
+def test_pages_of_stock_paragraphs_cost_a_few_copies_each_at_any_size(spark, tile_rows):
+    rng, stock = random.Random(1), [prose(n, 40) for n in range(40)]
+    pages = ["\n".join(rng.sample(stock, 4)) for _ in range(1600)]
+    for some in (pages[:400], pages):
+        groups = near_duplicate_groups(corpus(spark, some), lot_documents=20)
+        assert by_id(groups, "n_shingles", "component_id") == groups_by_brute_force(some)
+        assert tile_rows[-1] < 3 * len(some)
+
+
 def test_rows_that_share_an_id_pool_their_links(spark):
     rows = [(-3, prose(1, 30)), (5, prose(1, 30)), (5, prose(2, 30)), (9, prose(2, 31))]
     docs = rows_frame(spark, [*rows, (10, None), (10, None)])
