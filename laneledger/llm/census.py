@@ -82,10 +82,15 @@ class Blocks:
     longest_text: int
 
     @classmethod
-    def of(cls, texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-        """Blocks of about `block_bytes`, or smaller ones where cores would otherwise idle."""
+    def of(
+        cls, texts: DataFrame, block_bytes: int = BLOCK_BYTES, weight: Column | int = 1
+    ) -> Blocks:
+        """Blocks of about `block_bytes`, or smaller ones where cores would otherwise idle.
+
+        Each text counts for `weight` times its size.
+        """
         length = F.octet_length("text").cast("long")
-        size, longest = texts.agg(F.sum(length + ROW_BYTES), F.max(length)).first()
+        size, longest = texts.agg(F.sum(length * weight + ROW_BYTES), F.max(length)).first()
         cores = texts.sparkSession.sparkContext.defaultParallelism
         number = max((size or 0) // block_bytes + 1, 2 * cores)
         block = F.pmod(F.xxhash64(*texts.columns), F.lit(number)).cast("int")

@@ -50,7 +50,7 @@ def collapse_periodic_runs(docs: DataFrame, min_words: int = 6, min_repeats: int
     period, and the others are joined by single spaces.
 
     A null or blank text has no words and no runs, and a long one is searched whole, in memory of
-    about twenty times its size. Rows that repeat or share an id each get a result. Rows without an
+    up to 25 times its size. Rows that repeat or share an id each get a result. Rows without an
     id and all other columns are left out, and an empty table gives an empty one.
     """
     if min_repeats < 2:

@@ -57,6 +57,8 @@ OWNED_CROWDED_BYTES = 96
 STRETCH_BYTES = 1 << 14
 SHARD_BYTES = 1 << 20
 SECTIONS_PER_BLOCK = 16
+# All windows of a long text may be crowded, and those take several times the memory of others.
+SECTION_WEIGHT = 4
 # Cutting a long repetitive passage at this many windows leaves only a few distinct ones.
 PASSAGE_WINDOWS = 2048
 
@@ -84,7 +86,9 @@ def remove_repeated_substrings(
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
     section_bytes = block_bytes // SECTIONS_PER_BLOCK + 1
-    blocks = Blocks.of(_in_sections(texts_of(docs), section_bytes, min_bytes - 1), block_bytes)
+    texts = _in_sections(texts_of(docs), section_bytes, min_bytes - 1)
+    weight = F.when(F.isnull("text_key"), 1).otherwise(SECTION_WEIGHT)
+    blocks = Blocks.of(texts, block_bytes, weight)
     search = _Search(min_bytes, crowd_limit, section_bytes, blocks.routing)
 
     anchors = blocks.answer(blocks.map(search.ask_anchors, QUESTIONS))
