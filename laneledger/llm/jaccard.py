@@ -48,7 +48,7 @@ from laneledger.llm.census import (
     ask_holders,
     read_answers,
 )
-from laneledger.llm.corpus import texts_of, without_documents
+from laneledger.llm.corpus import let, texts_of, without_documents
 from laneledger.llm.partenum import PARTS, Signed, rarest_shared, sign
 from laneledger.llm.words import shingle_sets
 from laneledger.operators.components import component_roots, lowest_reachable
@@ -64,6 +64,8 @@ MAX_PIVOTS = 4
 # A cell is split at most this often. A split may add this share of work, as the next may save more.
 MAX_SPLITS = 10
 SPLIT_SLACK = 0.1
+# After the first split, a cell stays as it is if one member would go to more cells than this.
+MAX_CHOICES = 64
 SHINGLES_PER_PRODUCT = 8192
 
 PROFILES = "doc_id long, n_shingles long, digest binary, cells array<long>, text string"
@@ -222,49 +224,52 @@ def _split_by_classes(members: DataFrame, lot_documents: int) -> DataFrame:
     """Linkable `members` in new cells, such that any two that are similar still share one."""
     core, rest = F.col("core"), F.col("rest")
     pairs = rest.cast("double") * (rest + 2 * core)
-    rows, settled = members.drop("text").withColumn("cell", F.lit(0).cast("long")), []
-    for _ in range(MAX_SPLITS):
-        loads = _cell_loads(rows.where(F.isnotnull("classes")), lot_documents)
+    rows, settled = members.drop("text", "classes").selectExpr("*", "0L AS cell", "0 AS next"), []
+    for depth in range(MAX_SPLITS):
+        loads = _cell_loads(rows.where(F.isnotnull("next")), lot_documents)
         crowded = loads.where(core + rest > LOT_SHINGLES).select("cell", pairs.alias("before"))
         crowded = broadcast_if_small(crowded.withColumnRenamed("cell", "parent"))
         if crowded.isEmpty():
             break
         parents = rows.withColumnRenamed("cell", "parent").join(crowded, "parent", "left_semi")
-        children = checkpoint(_by_next_class(parents))
+        parents = parents.join(members.select("member", "classes"), "member")
+        children = checkpoint(_by_next_class(parents, is_limited=depth > 0))
         after = _cell_loads(children, lot_documents, "parent").withColumn("after", pairs)
         saves_work = F.zeroifnull(F.sum("after")) <= (1 + SPLIT_SLACK) * F.max("before")
         judged = after.unionByName(crowded, True).groupBy("parent").agg(saves_work.alias("saves"))
-        split = broadcast_if_small(judged.where("saves").select("parent"))
+        too_costly = children.where(F.isnull("cell")).select("parent")
+        split = broadcast_if_small(judged.where("saves").select("parent").subtract(too_costly))
         settled.append(rows.join(split.toDF("cell"), "cell", "left_anti"))
         rows = children.join(split, "parent", "left_semi").drop("parent")
-    cells = reduce(DataFrame.unionByName, settled, rows).drop("classes", "spare")
+    cells = reduce(DataFrame.unionByName, settled, rows).drop("next", "spare")
     return checkpoint(cells).join(members.select("member", "text"), "member")
 
 
-def _by_next_class(rows: DataFrame) -> DataFrame:
+def _by_next_class(rows: DataFrame, is_limited: bool) -> DataFrame:
     """Each member in a `cell` for every class that can be the next one it shares with a partner.
 
-    The shingles of the classes before that one aren't shared, and only `spare` many may be so. If
-    all that are left can be spared, the member also goes to a cell that is never split.
+    The shingles of the classes from `next` up to that one aren't shared, and only `spare` many may
+    be so. If all that are left can be spared, the member also goes to a cell that is never split.
+    A member with too many choices gets just a null cell.
     """
-    classes, spare = F.col("classes"), F.col("spare")
-    begun = F.get(classes, 0)["start"]
+    classes, spare, first = F.col("classes"), F.col("spare"), F.col("next")
 
-    def choice(cell: Column, skipped: Column, later: Column) -> Column:
-        left = (spare - skipped).alias("spare")
-        return F.struct(cell.alias("cell"), left, later.alias("classes"))
+    def before(at: Column) -> Column:
+        return F.nvl(F.get(classes, at)["start"], F.element_at(classes, -1)["end"])
 
-    def sharing(own: Column, at: Column) -> Column:
-        later = F.slice(classes, at + 2, F.size(classes))
-        return choice(F.xxhash64("parent", own["id"]), own["start"] - begun, later)
+    def choice(at: Column) -> Column:
+        return F.struct(
+            F.xxhash64("parent", F.get(classes, at)["id"]).alias("cell"),
+            (spare - before(at) + before(first)).alias("spare"),
+            F.when(at < F.size(classes), at + 1).alias("next"),
+        )
 
-    all_left = F.zeroifnull(F.try_element_at(classes, F.lit(-1))["end"] - begun)
-    choices = F.array_append(
-        F.transform(F.filter(classes, lambda own: own["start"] - begun <= spare), sharing),
-        choice(F.xxhash64("parent"), all_left, F.when(F.lit(False), classes)),
-    )
-    chosen = rows.withColumn("choice", F.explode(choices)).drop("classes", "spare")
-    return chosen.select("*", "choice.*").drop("choice").where(spare >= 0)
+    def within_limit(choices: Column) -> Column:
+        return F.when(F.size(choices) <= MAX_CHOICES, choices) if is_limited else choices
+
+    ways = F.filter(F.transform(F.sequence(first, F.size(classes)), choice), lambda c: c.spare >= 0)
+    chosen = rows.withColumn("choice", F.explode_outer(let(ways, within_limit)))
+    return chosen.drop("classes", "spare", "next").select("*", "choice.*").drop("choice")
 
 
 def _linkable(crowds: DataFrame, threshold: Fraction, width: int) -> DataFrame:

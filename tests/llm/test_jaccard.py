@@ -65,7 +65,8 @@ def test_sample_documents(spark, sample_dir):
 
 
 @pytest.mark.parametrize(("percent", "lot_documents"), [(80, 3), (60, 200)])
-def test_crowds_chains_and_odd_texts(spark, percent, lot_documents):
+def test_crowds_chains_and_odd_texts(spark, monkeypatch, percent, lot_documents):
+    monkeypatch.setattr(jaccard, "MAX_CHOICES", 3)
     rng = random.Random(percent)
     crowd = [edited(prose(1, 70), rng.randint(2, 3), rng) for _ in range(250)]
     chain = [" ".join(prose(2, 400).split()[at : at + 49]) for at in range(0, 350, 5)]
