@@ -9,7 +9,14 @@ from itertools import islice
 from pyarrow.fs import FileInfo, FileSystem
 
 from laneledger.sources import bzip2_blocks
-from laneledger.sources.unpacking import CHUNK_BYTES, PLAIN, SIGNATURE_BYTES, form_of, unpack
+from laneledger.sources.unpacking import (
+    CHUNK_BYTES,
+    PLAIN,
+    SIGNATURE_BYTES,
+    form_of,
+    holds_tar,
+    unpack,
+)
 
 # The forms of files that give no text: for good, and because they can't be had just now.
 DAMAGED, UNAVAILABLE = "damaged", "unavailable"
@@ -20,8 +27,8 @@ PIECE_BYTES = 1 << 20
 class ExportFile:
     """One file, of the `size` and `form` that it was found to have.
 
-    Positions count its stored bytes. A plain or bzip2 file can be read from any of them, and
-    others only whole. A line belongs to the range that holds the line feed before it.
+    Positions count its stored bytes. Plain or bzip2 text can be read from any of them, and archives
+    and other forms only whole. A line belongs to the range that holds the line feed before it.
     """
 
     store: FileSystem
@@ -42,6 +49,11 @@ class ExportFile:
         with self.store.open_input_file(self.path) as stored:
             return form_of(stored.read(SIGNATURE_BYTES))
 
+    def holds_tar(self) -> bool:
+        """Whether unpacking the file gives a tar archive rather than the text itself."""
+        with self.store.open_input_file(self.path) as stored:
+            return holds_tar(self.form, stored)
+
     def marks(self, start: int, end: int) -> list[bzip2_blocks.Mark]:
         """The block boundaries in a range of a bzip2 file."""
         with self.store.open_input_file(self.path) as stored:

@@ -51,9 +51,9 @@ def cut(row: dict, file: ExportFile, range_bytes: int) -> Iterator[dict]:
     row = row | {"size": found.size, "modified": row["modified"] or found.mtime}
     try:
         file = replace(file, size=found.size, form=file.sniff())
+        step = _stored_bytes_per_range(file, range_bytes)
     except _OUT_OF_REACH:
-        file = replace(file, form=UNAVAILABLE)
-    step = {PLAIN: range_bytes, BZIP2: range_bytes // BZIP2_RATIO + 1}.get(file.form, file.size)
+        file, step = replace(file, form=UNAVAILABLE), file.size
     if file.size <= step:
         yield _whole(row, file)
         return
@@ -99,6 +99,13 @@ def link(row: dict, file: ExportFile, header_lines: Collection[int]) -> Iterator
         first_line += summary["lines"]
 
 
+def _stored_bytes_per_range(file: ExportFile, range_bytes: int) -> int:
+    if file.form == PLAIN:
+        return range_bytes
+    step = range_bytes // BZIP2_RATIO + 1
+    return step if file.form == BZIP2 and step < file.size and not file.holds_tar() else file.size
+
+
 def _ends_quoted(linked: dict, file: ExportFile, header_line: int) -> bool:
     in_quotes = header_line in linked["quoted_below"]
     if linked["first_line"] > header_line:

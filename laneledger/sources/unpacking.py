@@ -3,6 +3,9 @@
 Parallel compressors write many streams into one file. The standard library's file readers take a
 bad later stream for trailing junk and stop without a word, which would load half a file as if it
 were all. Here a byte is part of a stream that passes its checks, or legal padding, or damage.
+
+A tar archive, packed or not, stands for the one file that it holds. Taken as text, its header would
+run into the export's first heading, and that whole column would be read as null.
 """
 
 from __future__ import annotations
@@ -11,25 +14,33 @@ import bz2
 import io
 import lzma
 import re
+import tarfile
 import zipfile
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from typing import BinaryIO
 
-PLAIN, GZIP, BZIP2, XZ, ZIP = "plain", "gzip", "bzip2", "xz", "zip"
+import zstandard
+
+PLAIN, GZIP, BZIP2, XZ, ZSTD, ZIP, TAR = "plain", "gzip", "bzip2", "xz", "zstd", "zip", "tar"
 CHUNK_BYTES = 1 << 18
-SIGNATURE_BYTES = 10
+SIGNATURE_BYTES = tarfile.BLOCKSIZE
 
 # The first bytes of each kind of packed file.
 _SIGNATURES = {
     GZIP: rb"\x1f\x8b",
     BZIP2: rb"BZh[1-9]",
     XZ: rb"\xfd7zXZ\x00",
+    ZSTD: rb"\x28\xb5\x2f\xfd|[\x50-\x5f]\x2a\x4d\x18",
     ZIP: rb"PK(\x03\x04|\x05\x06)",
+    TAR: rb"(?s).{257}ustar(\x0000|  \x00)",
 }
 _XZ_PADDING_UNIT = 4
-_CODEC_ERRORS = (lzma.LZMAError, zlib.error)
+# Four bytes of zstd can stand for 128 KB, so a sip of this size gives 32 MB of text at most.
+_ZSTD_SIP_BYTES = 1 << 10
+_CODEC_ERRORS = (lzma.LZMAError, zlib.error, zstandard.ZstdError)
 
 
 class DamagedFileError(ValueError):
@@ -43,7 +54,26 @@ def form_of(first_bytes: bytes) -> str:
 
 def unpack(form: str, stored: BinaryIO) -> Iterator[bytes]:
     """The text of a packed file, in chunks of bounded size. Damage shows once it is reached."""
-    return _only_member(stored) if form == ZIP else _streams(form, stored)
+    is_tar, content = _content(form, stored)
+    return _only_entry(content) if is_tar else content
+
+
+def holds_tar(form: str, stored: BinaryIO) -> bool:
+    """Whether a file is a tar archive once it is unpacked. If its start is damaged, it isn't."""
+    try:
+        return _content(form, stored)[0]
+    except DamagedFileError:
+        return False
+
+
+def _content(form: str, stored: BinaryIO) -> tuple[bool, Iterator[bytes]]:
+    """Whether the bytes within a file's outer form are a tar archive, and those bytes."""
+    if form == TAR:
+        return True, iter(partial(stored.read, CHUNK_BYTES), b"")
+    chunks, opening = _only_member(stored) if form == ZIP else _streams(form, stored), b""
+    while len(opening) < SIGNATURE_BYTES and (chunk := next(chunks, None)) is not None:
+        opening += chunk
+    return bool(re.match(_SIGNATURES[TAR], opening)), chain([opening], chunks)
 
 
 class _GzipDecompressor:
@@ -60,10 +90,30 @@ class _GzipDecompressor:
         return text
 
 
+class _ZstdDecompressor:
+    """One zstd frame, likewise. Its library takes no limit on the text, so it is fed in sips."""
+
+    def __init__(self) -> None:
+        self._frame, self._unread = zstandard.ZstdDecompressor().decompressobj(), bytearray()
+        self.eof, self.needs_input, self.unused_data = False, True, b""
+
+    def decompress(self, data: bytes, max_length: int) -> bytes:
+        self._unread += data
+        text = bytearray()
+        while self._unread and len(text) < max_length and not self._frame.eof:
+            text += self._frame.decompress(self._unread[:_ZSTD_SIP_BYTES])
+            del self._unread[:_ZSTD_SIP_BYTES]
+        self.eof, self.needs_input = self._frame.eof, not self._unread
+        if self.eof:
+            self.unused_data = self._frame.unused_data + self._unread
+        return bytes(text)
+
+
 _DECOMPRESSORS = {
     GZIP: _GzipDecompressor,
     BZIP2: bz2.BZ2Decompressor,
     XZ: partial(lzma.LZMADecompressor, lzma.FORMAT_XZ),
+    ZSTD: _ZstdDecompressor,
 }
 
 
@@ -108,6 +158,44 @@ def _only_member(stored: BinaryIO) -> Iterator[bytes]:
         raise DamagedFileError("The archive's file can't be unpacked") from failure
 
 
+def _only_entry(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """The one file of a tar archive, which may be followed only by folders and closing zeros."""
+    source, files = _ChunkReader(chunks), 0
+    try:
+        archive = tarfile.open(fileobj=source, mode="r|")
+        for entry in archive:
+            if entry.isdir():
+                continue
+            if (files := files + 1) > 1 or not entry.isfile():
+                raise DamagedFileError("An archive must hold one file, and no link")
+            yield from iter(partial(archive.extractfile(entry).read, CHUNK_BYTES), b"")
+    except (tarfile.TarError, ValueError) as fault:
+        raise DamagedFileError("The archive can't be unpacked") from fault
+    # The library takes a bad later header for the end, and leaves the outer checks unread.
+    while source.read(CHUNK_BYTES):
+        pass
+    if not (files and source.filled_to <= archive.offset <= source.taken - tarfile.BLOCKSIZE):
+        raise DamagedFileError("The archive is empty, cut short or followed by stray bytes")
+
+
+class _ChunkReader:
+    """Chunks as a file, which knows the bytes it has `taken` and where their last zeros begin."""
+
+    def __init__(self, chunks: Iterator[bytes]) -> None:
+        self._chunks, self._held = chunks, bytearray()
+        self.taken = self.filled_to = 0
+
+    def read(self, count: int) -> bytes:
+        while len(self._held) < count and (chunk := next(self._chunks, None)) is not None:
+            if filled := len(chunk.rstrip(b"\0")):
+                self.filled_to = self.taken + filled
+            self.taken += len(chunk)
+            self._held += chunk
+        wanted = bytes(self._held[:count])
+        del self._held[:count]
+        return wanted
+
+
 class _Forgiving:
     """A file that seeks no further than its ends, whatever offsets a damaged archive holds."""
 

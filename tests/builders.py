@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import tarfile
 import zipfile
 from decimal import Decimal
 from pathlib import Path
@@ -144,6 +145,19 @@ def zipped(*contents: bytes) -> bytes:
     return archive.getvalue()
 
 
+def tarred(*contents: bytes, dialect: int = tarfile.PAX_FORMAT) -> bytes:
+    """A tar archive of a folder with a file for each of `contents`."""
+    with tarfile.open(fileobj=(archive := io.BytesIO()), mode="w", format=dialect) as packing:
+        folder = tarfile.TarInfo("exports")
+        folder.type = tarfile.DIRTYPE
+        packing.addfile(folder)
+        for number, content in enumerate(contents):
+            entry = tarfile.TarInfo(f"exports/é {number}.csv")
+            entry.size = len(content)
+            packing.addfile(entry, io.BytesIO(content))
+    return archive.getvalue()
+
+
 def write_files(folder: Path, texts: dict[str, str | bytes]) -> str:
     """Write each text, byte for byte, under its name, and return the folder's path."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -6,21 +6,24 @@ import bz2
 import gzip
 import lzma
 import random
+import tarfile
 
 import pytest
+import zstandard
 
 from laneledger.sources import bzip2_blocks, exports, unpacking
 from laneledger.sources.drop_folder import RANGE_BYTES, DropFolder
 from laneledger.sources.export_bytes import DAMAGED
 from laneledger.sources.feeds import Feed
 from laneledger.sources.inventory import copied_files
-from tests.builders import TRIP_HEADER, rows_of, write_files, zipped
+from tests.builders import TRIP_HEADER, rows_of, tarred, write_files, zipped
 from tests.ranged_files import in_ranges
 
 PACKERS = {
     "gzip": gzip.compress,
     "bzip2": lambda text: bz2.compress(text, 1),
     "xz": lambda text: lzma.compress(text, preset=0),
+    "zstd": lambda text: zstandard.ZstdCompressor(write_checksum=True).compress(text),
 }
 
 
@@ -49,7 +52,7 @@ def read(tmp_path, content: bytes, range_bytes: int = RANGE_BYTES) -> bytes | No
 
 @pytest.mark.parametrize(
     ("form", "range_bytes"),
-    [("gzip", RANGE_BYTES), ("xz", RANGE_BYTES), ("bzip2", RANGE_BYTES), ("bzip2", 700)],
+    [*[(form, RANGE_BYTES) for form in PACKERS], ("bzip2", 700)],
 )
 def test_no_changed_or_missing_byte_ever_gives_part_of_the_text(tmp_path, form, range_bytes):
     text = trip_text(8)
@@ -83,6 +86,62 @@ def test_legal_padding_is_skipped_wherever_the_reads_end(tmp_path, monkeypatch,
     assert read(tmp_path, bytes(3).join(streams_of("xz", text))) is None
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 7, 1 << 18])
+def test_zstd_frames_may_lie_between_skippable_ones(tmp_path, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(unpacking, "CHUNK_BYTES", chunk_bytes)
+    text, skippable = trip_text(400), b"\x50\x2a\x4d\x18\x04\0\0\0note"
+    assert read(tmp_path, skippable.join([b"", *streams_of("zstd", text), b""])) == text
+    assert read(tmp_path, zstandard.compress(text) + skippable[:-1]) is None
+
+
+def test_a_tiny_zstd_file_of_much_text_comes_in_bounded_chunks(tmp_path):
+    file, _ = in_ranges(tmp_path / "export", zstandard.compress(bytes(200 << 20)), RANGE_BYTES)
+    sizes = [*map(len, file.chunks(0, file.size))]
+    assert sum(sizes) == 200 << 20
+    assert max(sizes) <= 33 << 20
+
+
+@pytest.mark.parametrize("dialect", [tarfile.USTAR_FORMAT, tarfile.GNU_FORMAT, tarfile.PAX_FORMAT])
+@pytest.mark.parametrize("form", ["tar", *PACKERS])
+def test_a_tar_archive_stands_for_its_only_file(tmp_path, form, dialect):
+    pack, text = PACKERS.get(form, bytes), trip_text(6000)
+    for range_bytes in (RANGE_BYTES, 9000):
+        assert read(tmp_path, pack(tarred(text, dialect=dialect)), range_bytes) == text
+    assert read(tmp_path, pack(tarred(b"", dialect=dialect))) == b""
+    assert read(tmp_path, pack(tarred(dialect=dialect))) is None
+    assert read(tmp_path, pack(tarred(text, text, dialect=dialect))) is None
+    assert read(tmp_path, pack(tarred(text, dialect=dialect)) * 2) is None
+
+
+def test_no_cut_or_spoiled_header_hides_the_second_file_of_a_tar_archive(tmp_path):
+    archive = tarred(trip_text(5), trip_text(6), dialect=tarfile.USTAR_FORMAT)
+    second = archive.index("exports/é 1".encode())
+    for end in range(tarfile.BLOCKSIZE, second + 3 * tarfile.BLOCKSIZE, 64):
+        assert read(tmp_path, archive[:end]) is None, end
+    assert read(tmp_path, archive[:second] + b"?" + archive[second + 1 :]) is None
+
+
+@pytest.mark.parametrize("form", PACKERS)
+def test_a_packed_tar_archive_is_checked_to_its_last_byte(tmp_path, form):
+    packed = PACKERS[form](tarred(text := trip_text(8)))
+    for at in range(6, len(packed)):
+        changed = packed[:at] + bytes([packed[at] ^ 0x14]) + packed[at + 1 :]
+        assert read(tmp_path, changed, 700) in (None, text), at
+        assert read(tmp_path, packed[:at], 700) is None, at
+
+
+def test_archives_give_the_records_of_their_text(spark, tmp_path):
+    archive = tarred(trip_text(1000))
+    sound = {f"TripTxnDetail {form}": pack(archive) for form, pack in PACKERS.items()}
+    sound["TripTxnDetail bare"] = archive
+    files = write_files(tmp_path, sound | {"TripTxnDetail cut": archive[:20_000]})
+    folder = DropFolder(spark, files, range_bytes=3000)
+    records, rejects = exports.read_feed(folder.list_exports(), Feed.TRIPS)
+    counts = records.where("row_ord = trip_id").groupBy("source_file").count()
+    assert rows_of(counts) == [(name, 999) for name in sorted(sound)]
+    assert rows_of(rejects) == [("TripTxnDetail cut", 0, "damaged", None, None)]
+
+
 @pytest.mark.parametrize("range_bytes", [9_000, 200_000])
 def test_the_blocks_of_one_stream_are_found_at_any_bit(tmp_path, range_bytes):
     text = trip_text(12_000) + b"x" * 300_000 + random.Random(1).randbytes(150_000).hex().encode()
