@@ -22,6 +22,7 @@ from laneledger.runtime import (
     run_together,
 )
 from laneledger.sinks.incremental import AppendTable, Removal
+from laneledger.sinks.keyed_log import KeyedLog
 from laneledger.sinks.outputs import OutputFolder
 from laneledger.sources.drop_folder import DropFolder, Exports
 from laneledger.sources.exports import (
@@ -51,14 +52,15 @@ class FeedStore:
 
     If the rules wait for files to settle or name a manifest, the store also tracks each file's
     size and time. A changed file then replaces its earlier rows and rejects, in the same commit.
-    If they deduplicate trips across files, it keeps a `trip_index` current.
+    With a manifest, loaded names are indexed, so that a load costs what its own files do, however
+    many came before. If the rules deduplicate trips across files, it keeps a `trip_index` current.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         self.spark = spark
         self.rules = rules
         self._output = output = OutputFolder(spark, folder)
-        self._files = AppendTable(output, "loaded_files", _FILE_SCHEMA)
+        self._files = KeyedLog(output, "loaded_files", _FILE_SCHEMA, key="source_file")
         self._replaced = AppendTable(output, "replaced_files", "source_file string, loaded_in long")
         self._withdrawn = AppendTable(output, "withdrawn_files", "feed string, source_file string")
         self._trip_dates = AppendTable(output, "trip_file_dates", "source_file string, date date")
@@ -145,6 +147,7 @@ class FeedStore:
         with self._writing():
             if since == until and waiting.isEmpty():
                 return 0
+            self._files.merge()
             listed = folder.announced(since, until).unionByName(waiting, allowMissingColumns=True)
             return self._load_tracked(folder, listed.distinct(), max_files, strict, until)
 
@@ -205,6 +208,8 @@ class FeedStore:
         names = broadcast_if_small(found.select("source_file"))
 
         def loaded() -> DataFrame:
+            if bookmark is not None:
+                return self._files.find(names)
             return self.loaded_files().join(names, "source_file", "left_semi")
 
         earlier = checkpoint(loaded())

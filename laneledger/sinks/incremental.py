@@ -42,6 +42,11 @@ class AppendTable:
         """Mark a batch as complete, in this table and in any that were written along with it."""
         _mark(self.output, self._folder(batch), batch, note)
 
+    def is_committed(self, batch: int) -> bool:
+        """Whether one batch is marked as complete. No other is looked at."""
+        folder = f"{self.output.path}/{self._folder(batch)}"
+        return bool(filesystem.matching_names(self.output.spark, folder, f"{_COMMIT_MARK}*"))
+
     def note(self) -> str:
         """The short text that was committed with the newest batch, such as a reading position."""
         return _last_note(self.output, self.name)
@@ -68,7 +73,11 @@ class AppendTable:
 
     def read_batches(self, batches: Collection[int]) -> DataFrame:
         """The rows of some complete batches, without so much as listing the others."""
-        return self._read_only([self._folder(batch) for batch in batches]).drop("batch")
+        return self.read_numbered(batches).drop("batch")
+
+    def read_numbered(self, batches: Collection[int]) -> DataFrame:
+        """The rows of `read_batches`, each with its `batch`."""
+        return self._read_only([self._folder(batch) for batch in batches])
 
     def read_folders(self, wanted: DataFrame) -> DataFrame:
         """The rows of each `batch` of `wanted`, or just of its `date`, without listing any others.

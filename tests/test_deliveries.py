@@ -12,6 +12,7 @@ from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from laneledger.plans.loading import FeedStore
 from laneledger.rules import Rules
 from laneledger.runtime import checkpoint
+from laneledger.sinks import keyed_log
 from laneledger.sources import exports, listing, ranges
 from laneledger.sources.drop_folder import DropFolder
 from laneledger.sources.export_bytes import ExportFile
@@ -19,7 +20,7 @@ from laneledger.sources.feeds import Feed
 from laneledger.sources.listing import Bookmark
 from laneledger.streaming.folder_watch import FolderWatch
 from tests.builders import rows_of, trip_file, write_files
-from tests.faults import stopped_after_writing
+from tests.faults import spoil, stopped_after_writing
 
 SETTLING = Rules(wait_until_settled=True)
 ANNOUNCED = Rules(delivery_manifest="delivered.txt")
@@ -153,6 +154,22 @@ def test_a_watch_looks_only_at_what_the_manifest_newly_names(spark, tmp_path, mo
     assert states(store) == [(A, "stored", 1, 0), (B, "stored", 2, 0), (C, "stored", 1, 0)]
 
 
+def test_announced_names_are_looked_up_without_the_earlier_loads(spark, tmp_path, monkeypatch):
+    drop, store = tmp_path / "drop", FeedStore(spark, str(tmp_path / "store"), ANNOUNCED)
+    monkeypatch.setattr(keyed_log, "FAN_IN", 2)
+    write_files(drop, dict.fromkeys([A, B], trip_file(FIRST)))
+    announce(drop, f"{A}\n{B}\n")
+    assert store.load_new_files(str(drop), max_files=1) == 2
+    announce(drop, f"{A}\n")
+    assert store.load_new_files(str(drop)) == 0
+
+    spoil(tmp_path, "store/loaded_files/*/part-*")
+    write_files(drop, {B: trip_file(FIRST, SECOND), C: trip_file(SECOND)})
+    announce(drop, f"{A}\n{B}\n{C}\n")
+    assert store.load_new_files(str(drop)) == 2
+    assert rows_of(store.rows_per_file(), "source_file", "loaded") == [(A, 1), (B, 2), (C, 1)]
+
+
 def test_a_manifest_is_read_in_ranges_and_from_the_start_once_it_is_replaced(spark, tmp_path):
     names = [f"OCR é {number:03}" for number in range(60)]
     folder = DropFolder(spark, str(tmp_path), rules=ANNOUNCED, range_bytes=110)
