@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from laneledger.llm.arrays import (
     ODD_MULTIPLIER,
+    binary_array,
+    bytes_of,
     in_lots,
     list_array,
     mix,
@@ -30,7 +32,7 @@ from laneledger.llm.arrays import (
     run_numbers,
     run_offsets,
 )
-from laneledger.llm.corpus import texts_of
+from laneledger.llm.corpus import ASCII_SPACE, texts_of, whole_text
 from laneledger.llm.words import split_words
 
 RUN_FIELDS = ("start", "length", "period")
@@ -62,6 +64,25 @@ def collapse_periodic_runs(docs: DataFrame, min_words: int = 6, min_repeats: int
     return texts_of(docs).mapInArrow(collapse, RESULT)
 
 
+def drop_periodic_runs(docs: DataFrame, min_words: int = 6, min_repeats: int = 4) -> DataFrame:
+    """`docs` less the words that `collapse_periodic_runs` drops, and the white space before each.
+
+    All other bytes of `text` stay, line breaks included, so a text without runs is unchanged. A
+    null text becomes empty, and a long one is searched whole. Other columns pass through, whatever
+    their names. Repeated rows are each cleaned, rows without an id are left out, and an empty table
+    gives an empty one.
+    """
+    if min_repeats < 2:
+        raise ValueError("min_repeats must be at least 2")
+
+    @F.arrow_udf("string")
+    def cleaned(texts: pa.Array) -> pa.Array:
+        lots = in_lots([pa.record_batch({"text": texts})], "text")
+        return pa.concat_arrays([_cut_repeats(lot["text"], min_words, min_repeats) for lot in lots])
+
+    return docs.where(F.isnotnull("doc_id")).withColumn("text", cleaned(whole_text()))
+
+
 def audit_runs(collapsed: DataFrame) -> DataFrame:
     """Per row of `collapse_periodic_runs`: `n_runs`, the most repeated run, and SHA-256 digests.
 
@@ -117,6 +138,26 @@ def _collapse(lot: pa.RecordBatch, min_words: int, min_repeats: int) -> pa.Recor
     )
 
 
+def _cut_repeats(texts: pa.Array, min_words: int, min_repeats: int) -> pa.Array:
+    """`texts` less the bytes from the end of each run's first period to the end of that run."""
+    _, ids, offsets = split_words(texts)
+    words = run_numbers(np.diff(offsets)) << 32 | ids
+    starts, lengths, periods = find_runs(words, min_words, min_repeats).T
+    if not len(starts):
+        return texts
+
+    data, bounds = bytes_of(texts)
+    is_space = np.isin(np.arange(256), list(ASCII_SPACE.encode()))[data]
+    before_break = np.roll(is_space, -1)
+    before_break[bounds - 1] = True
+    word_ends = np.flatnonzero(before_break & ~is_space) + 1
+    open_cuts = np.zeros(len(data) + 1, np.int32)
+    np.add.at(open_cuts, word_ends[starts + periods - 1], 1)
+    np.subtract.at(open_cuts, word_ends[starts + lengths - 1], 1)
+    kept = np.cumsum(open_cuts, out=open_cuts)[:-1] == 0
+    return binary_array(data[kept], offsets_of(kept)[bounds]).cast(texts.type)
+
+
 def _seeds_by_band(
     words: np.ndarray, min_words: int, min_repeats: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

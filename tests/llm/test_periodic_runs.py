@@ -13,7 +13,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from laneledger.llm import periodic_runs
-from laneledger.llm.periodic_runs import audit_runs, collapse_periodic_runs, find_runs
+from laneledger.llm.periodic_runs import (
+    audit_runs,
+    collapse_periodic_runs,
+    drop_periodic_runs,
+    find_runs,
+)
 from tests.llm.samples import ODD_TEXTS, by_id, corpus, prose, rows_frame, sample_texts
 
 
@@ -41,6 +46,13 @@ def audit_by_brute_force(text: str | None) -> tuple:
     )
 
 
+def cleaned_by_brute_force(text: str | None) -> str:
+    pieces = re.findall(r"([\x20\x09-\x0D]*)([^\x20\x09-\x0D]*)", text or "")
+    runs = runs_by_brute_force([word + "." for _, word in pieces if word])
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return "".join(space + word for at, (space, word) in enumerate(pieces) if at not in dropped)
+
+
 def nested_repeats(rng: random.Random, levels: int) -> list[int]:
     """Repeats of repeats over three words, with stray words and periods that break off."""
     if not levels:
@@ -111,5 +123,26 @@ def test_a_match_is_extended_once_however_many_seeds_it_holds(monkeypatch):
     assert len(extended) < 20
 
 
+def test_dropping_repeats_keeps_every_other_byte_and_column(spark, sample_dir):
+    rng, spellings, gaps = random.Random(4), ["é", "漢字", "go"], [" ", " ", "\n", "\r\n\n", "\t "]
+    texts = ["Title\n\nso ha ha\tha ha ha ha\nthen  ", *ODD_TEXTS, *["go go go"] * 4]
+    for _ in range(200):
+        texts.append("".join(spellings[n] + rng.choice(gaps) for n in nested_repeats(rng, 3))[:-1])
+    texts += sample_texts(sample_dir)[:200]
+    cleaned = drop_periodic_runs(docs := corpus(spark, texts))
+    found = by_id(cleaned, "text")
+    assert found[0] == "Title\n\nso ha\nthen  "
+    assert found == [cleaned_by_brute_force(text) for text in texts]
+    assert cleaned.dtypes == docs.dtypes
+    assert set(by_id(cleaned, "start")) == {"start"}
+
+
+def test_dropping_repeats_of_long_texts_and_repeated_rows(spark):
+    rows = [(1, None), *[(2, "again " * 500_000 + "\nend")] * 2, (3, "once")]
+    cleaned = drop_periodic_runs(rows_frame(spark, rows).coalesce(1))
+    assert by_id(cleaned, "text") == ["", "again \nend", "again \nend", "once"]
+
+
 def test_empty_table(spark):
+    assert drop_periodic_runs(corpus(spark, [])).isEmpty()
     assert audit_runs(collapse_periodic_runs(corpus(spark, []))).isEmpty()
