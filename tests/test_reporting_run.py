@@ -9,6 +9,7 @@ import pytest
 
 from laneledger.operators.periods import Period
 from laneledger.plans.reporting_run import run_reports
+from laneledger.plans.unsent_report import report_unsent
 from laneledger.queries import exports as queries
 from laneledger.rules import Rules
 from laneledger.runtime import shared_folder
@@ -183,6 +184,14 @@ def test_each_file_is_read_once_and_no_checkpoint_stays(spark, tmp_path, monkeyp
     assert set(Path(shared_folder(spark)).rglob("rdd-*")) <= earlier
 
 
+def test_the_unsent_report_leaves_no_checkpoint(spark, tmp_path):
+    texts = {"Unsent": unsent_file("3,01/01/2024,500,NB01", "many,01/01/2024,505,NB01")}
+    earlier = set(Path(shared_folder(spark)).rglob("rdd-*"))
+    saved = report_unsent(spark, write_files(tmp_path / "drop", texts), str(tmp_path / "out"))
+    assert set(Path(shared_folder(spark)).rglob("rdd-*")) <= earlier
+    assert [table.read().count() for table in saved] == [1, 1, 1, 1]
+
+
 def test_a_rejected_line_never_stands_for_its_trip_and_is_kept_in_any_month(spark, tmp_path):
     line = "7,{}/01/2024 06:10:00,NB01,0,101,TAG,{},V,AG0"
     lines = [TRIP_HEADER, *[line.format("05", "waived")] * 2, line.format("01", "2.00")]
