@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from types import SimpleNamespace
 
@@ -16,18 +17,20 @@ from laneledger.plans.loading import FeedStore
 from laneledger.queries import (
     alerts,
     audits,
+    exports,
     inputs,
     plate_reads,
     transactions,
     transmittals,
     trips,
 )
+from laneledger.rules import DEFAULT_RULES
 from laneledger.sources.drop_folder import DropFolder
 from laneledger.sources.exports import read_feed
 from laneledger.sources.feeds import Feed
 from laneledger.sources.tables import watch_deliveries
 from laneledger.streaming.job import StreamingJob
-from tests.builders import D1, all_feeds, rows_of, write_files
+from tests.builders import D1, all_feeds, rows_of, trip_file, write_files
 
 
 def final_plan(result: DataFrame) -> str:
@@ -84,6 +87,27 @@ def test_exports_are_parsed_once_where_they_are_read(spark, tmp_path):
     assert plan.count("split(line#") == plan.count("RLIKE(entry_time#") == 1
 
 
+def test_the_audit_of_loaded_times_broadcasts_no_lines(spark, tmp_path):
+    # Made-up entry times: two layouts, an empty field and a date that doesn't exist.
+    sound = {
+        "3/1/2024 12:05:09 AM": dt.datetime(2024, 3, 1, 0, 5, 9),
+        "2024-03-02T18:05:09": dt.datetime(2024, 3, 2, 18, 5, 9),
+        "": None,
+    }
+    times = [*sound, "2/30/2024 1:00:00 PM"] * 50
+    names = ["TripTxnDetail_1.csv", "TripTxnDetail_2.csv"]
+    folder = write_files(tmp_path / "drop", dict.fromkeys(names, trip_file(*times)))
+    rules = DEFAULT_RULES.with_time_layouts("M/d/yyyy h:mm:ss a", "yyyy-MM-ddTHH:mm:ss")
+    audit = exports.audit_loaded_times(spark, folder, str(tmp_path / "store"), rules=rules)
+    assert rows_of(audit) == [
+        (Feed.TRIPS.value, name, number, text or None, sound[text])
+        for name in names
+        for number, text in enumerate(times, 2)
+        if text in sound
+    ]
+    assert "Broadcast" not in final_plan(audit)
+
+
 def test_a_month_reads_only_its_own_dates_and_shuffles_only_its_own_files(spark, tmp_path):
     texts = all_feeds()
     texts |= {
