@@ -71,9 +71,14 @@ def payment_type_sheet(
 def tag_penetration_wide(
     spark: SparkSession, data_dir: str, month: dt.date | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Tag shares of all or one `month`: rows by month and hour, columns by day and direction."""
+    """Tag shares of all months: rows by month and hour, columns by day and direction.
+
+    One `month` comes as its own sheet: rows by hour, columns by date and direction.
+    """
     records = inputs.feed_tables(spark, data_dir, rules).records(Feed.TRANSACTIONS, month)
     report = tag_penetration(tally_transactions(prepare_transactions(records, rules)))
+    if month:
+        return _sorted_sheet("tag_penetration", report)
     return sheets.monthly_tag_sheets(checkpoint(report)).orderBy("month", "hour")
 
 
