@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +17,9 @@ from laneledger.sinks.incremental import AppendTable, SnapshotTable
 from laneledger.streaming.job import StreamingJob
 
 _TRANSACTION = ["source_file", "row_ord", "trip_id", "trx_time", "date"]
+_TRANSACTION_SCHEMA = (
+    "source_file string, row_ord bigint, trip_id bigint, trx_time timestamp_ntz, date date"
+)
 _ENTRY = ["trip_id", "entry_time", "date"]
 _DAYS_APART = math.ceil(LONGEST_TRIP / dt.timedelta(days=1))
 
@@ -28,7 +31,7 @@ class LiveTripMatching(StreamingJob):
     Here both sides are stored by date instead, with a list of the dates that each batch was about.
     A new batch reads only its own and the neighbouring dates of the earlier ones, so its cost
     doesn't grow with history. A transaction is stored when it arrives, and once more if a later
-    trip matches it.
+    trip matches it. Those that match on arrival are kept apart, as no later batch needs them.
     """
 
     def start(self, transaction_rows: DataFrame, trip_rows: DataFrame) -> StreamingQuery:
@@ -40,21 +43,23 @@ class LiveTripMatching(StreamingJob):
 
     def current(self) -> DataFrame:
         """Each transaction so far, with its `trip_id` and whether it is `matched`."""
-        verdicts = self._verdicts.read(self._dates.last_batch())
-        latest = verdicts.where("matched").unionByName(_still_waiting(verdicts))
-        return latest.select(*_TRANSACTION, "matched")
+        last = self._dates.last_batch()
+        settled = self._matched_on_arrival.read(last).selectExpr(*_TRANSACTION, "true AS matched")
+        others = _latest(self._verdicts.read(last)).select(*_TRANSACTION, "matched")
+        return settled.unionByName(others)
 
     @property
     def _entries(self) -> AppendTable:
         schema = "trip_id bigint, entry_time timestamp_ntz, date date"
         return AppendTable(self.output, "trip_entries", schema, by_date=True)
 
+    @property
+    def _matched_on_arrival(self) -> AppendTable:
+        return AppendTable(self.output, "matched_on_arrival", _TRANSACTION_SCHEMA, by_date=True)
+
     @property
     def _verdicts(self) -> AppendTable:
-        schema = (
-            "source_file string, row_ord bigint, trip_id bigint, trx_time timestamp_ntz, "
-            "date date, matched boolean, waited boolean"
-        )
+        schema = f"{_TRANSACTION_SCHEMA}, matched boolean, waited boolean"
         return AppendTable(self.output, "transactions", schema, by_date=True)
 
     @property
@@ -78,20 +83,33 @@ class LiveTripMatching(StreamingJob):
             waiting = _still_waiting(stored(self._verdicts)).selectExpr(
                 *_TRANSACTION, "true AS waited"
             )
-            with cached(new.unionByName(waiting)) as unmatched:
-                verdicts = match_trips(unmatched, entries).where("matched OR NOT waited")
+            with cached(waiting):
+                verdicts = match_trips(new.unionByName(waiting), entries)
                 writes = [
                     lambda: self._entries.write(batch, new_entries),
-                    lambda: self._verdicts.write(batch, verdicts),
+                    lambda: self._write_verdicts(batch, verdicts.where("matched OR NOT waited")),
                 ]
                 run_together(self.spark, writes)
         own_dates = dates.withColumn("batch", F.lit(batch))
         self._dates.commit(batch, earlier_dates.unionByName(own_dates))
 
+    def _write_verdicts(self, batch: int, verdicts: DataFrame) -> None:
+        on_arrival = F.col("matched") & ~F.col("waited")
+        with cached(verdicts):
+            self._matched_on_arrival.write(batch, verdicts.where(on_arrival))
+            self._verdicts.write(batch, verdicts.where(~on_arrival))
+
+
+def _latest(verdicts: DataFrame) -> DataFrame:
+    """`verdicts` less those that a later match of the same file and row has superseded."""
+    is_identified = F.isnotnull("source_file") & F.isnotnull("row_ord")
+    matched_later = F.bool_or("waited").over(Window.partitionBy("row_ord", "source_file"))
+    marked = verdicts.withColumn("superseded", is_identified & matched_later & ~F.col("matched"))
+    return marked.where("NOT superseded").drop("superseded")
+
 
 def _still_waiting(verdicts: DataFrame) -> DataFrame:
-    unmatched_at_first, matched_later = verdicts.where("NOT matched"), verdicts.where("waited")
-    return unmatched_at_first.join(matched_later, ["source_file", "row_ord"], "left_anti")
+    return _latest(verdicts).where("NOT matched")
 
 
 def _dates_within_reach(rows: DataFrame) -> DataFrame:

@@ -166,7 +166,7 @@ def test_late_files_split_and_withdraw_an_outage(spark, deliver):
     ]
 
 
-@pytest.mark.parametrize("stop_after", ["transactions", "batch_dates"])
+@pytest.mark.parametrize("stop_after", ["matched_on_arrival", "transactions", "batch_dates"])
 def test_trip_matching(spark, awkward_dir, replay, stop_after):
     tables = FeedTables(spark, awkward_dir)
     job = replay(LiveTripMatching, stop_after, tables.transactions(), tables.trips())
@@ -223,6 +223,41 @@ def test_a_late_trip_after_a_backfill_reads_only_the_neighbouring_dates(spark, d
     assert rows_of(job.current().where("matched"), "trip_id") == [(31,)]
 
 
+def test_settled_transactions_are_read_by_no_later_batch_and_once_for_the_result(spark, deliver):
+    job = deliver(LiveTripMatching, transaction_rows(spark, {}), trip_rows(spark, {}))
+
+    # The matched transaction's file is corrupted on purpose, so that reading it would fail.
+    stored = Path(job.output.path).glob("*/batch=0/date=*/part-*")
+    (settled,) = [path for path in stored if "trip_entries" not in path.parts]
+    content = settled.read_bytes()
+    settled.write_bytes(bytes(len(content)))
+    later = transaction_rows(spark, {"source_file": "B", "trip_ref": "2"})
+    job = deliver(LiveTripMatching, later, trip_rows(spark))
+    settled.write_bytes(content)
+
+    assert rows_of(job.current(), "source_file", "matched") == [("A", True), ("B", False)]
+    assert job.current()._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2
+
+
+def test_a_late_match_settles_every_copy_of_its_row_but_no_row_without_a_key(spark, deliver):
+    named = [("A", 1, 1), ("A", 1, 1), ("A", 2, 2), ("A", 2, 2), ("B", 1, 2), ("B", 1, 3)]
+    named += [(None, 1, 1), (None, 1, 2), ("C", None, 1)]
+    passages = [{"source_file": name, "row_ord": n, "trip_ref": str(ref)} for name, n, ref in named]
+    deliver(LiveTripMatching, transaction_rows(spark, *passages), trip_rows(spark, {"trip_id": 3}))
+    job = deliver(LiveTripMatching, transaction_rows(spark), trip_rows(spark, {"trip_id": 1}))
+    assert rows_of(job.current(), "source_file", "row_ord", "trip_id", "matched") == [
+        (None, 1, 1, False),
+        (None, 1, 1, True),
+        (None, 1, 2, False),
+        *[("A", 1, 1, True)] * 2,
+        *[("A", 2, 2, False)] * 2,
+        ("B", 1, 2, False),
+        ("B", 1, 3, True),
+        ("C", None, 1, False),
+        ("C", None, 1, True),
+    ]
+
+
 def test_a_watched_folder_loads_old_and_empty_files_once(spark, tmp_path):
     folder = write_files(tmp_path / "drop [1]", all_feeds())
 
