infer_time_layouts: read each time with one match and one cast

Symptom: Loading exports with inferred time layouts spent most of its CPU on reading one field, in the vote and again for records and rejects.
Evidence: Those passes took 145 of 164 unscaled JVM seconds on the large input. Each value was matched twice, split by a pattern compiled per row and cast in six pieces, in generated methods of 8,354 and 9,714 bytes, which the JVM doesn't compile.
Fix: Match once, split at a plain character, name the parts as columns and convert with one cast. The code for trips, transactions and plate reads now stays under the JVM's 8,000 bytes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2939 -> 2483 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 41 -> 38 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 13839 -> 11024 s, shuffle 2.94 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 180 -> 166 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 3601 -> 2865 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 57 -> 62 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -3,84 +3,90 @@
 A value shows nearly all of its layout: its separators, the length of its year, whether its month is
 a name, and the parts of its clock. What it can't always show is the *order* of its date, which is
 named by the unit that comes first: y for year, month, day; M for month, day, year; d for day,
-month, year. Layouts are written as in `Rules`, with no leading zeros required.
+month, year. Layouts are written as in `Rules`, with no leading zeros required. As a layout starts
+with the name of its order, it can be given in place of that name.
+
+The parts of a value are put into columns first, which the other expressions refer to. Spelling them
+out at each use would make the generated code too long for the JVM to compile.
 """
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from laneledger.functions.parsing import month_number
 
 DAY_FIRST = "'d'"
 
 _DATE = r"([0-9]{1,4}|[A-Za-z]{3,9})([-/. ])([0-9]{1,2}|[A-Za-z]{3,9})(\2|, )([0-9]{1,4})"
-_CLOCK = r"([ T])([0-9]{1,2}):([0-5]?[0-9])(?::([0-5]?[0-9])(\.[0-9]{1,9})?)?( ?[AaPp][Mm])?"
+# Only the hours from 1 to 12 may be followed by AM or PM.
+_HOUR = r"0?[1-9]|1[0-2]|[0-9]{1,2}(?=:[0-9:.]+\z)"
+_PAST_HOUR = r":[0-5]?[0-9](?::[0-5]?[0-9](?:\.[0-9]{1,9})?)?"
+_CLOCK = rf"([ T])({_HOUR})({_PAST_HOUR})( ?[AaPp][Mm])?"
 _SHAPE = rf"\A{_DATE}(?:{_CLOCK})?\z"
-_PARTS = "first mark middle next_mark last gap hour minute second fraction half".split()
+_PARTS = "first mark middle next_mark last gap hour past_hour half".split()
 
 
 def split_time(text: str) -> str:
-    """The parts of a written date or time, which the other functions take, or null."""
-    groups = "|".join(f"${number}" for number in range(1, len(_PARTS) + 1))
-    parts = f"split(regexp_replace({text}, r'{_SHAPE}', '{groups}'), '[|]')"
-    return f"if(rlike({text}, r'{_SHAPE}'), {parts}, NULL)"
+    """The parts of a written date or time, as an array. In any other text they are all empty."""
+    groups = ";".join(f"${number}" for number in range(1, len(_PARTS) + 1))
+    # Splitting at anything but one plain character would compile a pattern for every value.
+    return rf"split(regexp_replace({text}, r'{_SHAPE}|\A(?s:.*)', '{groups}'), ';')"
+
+
+def with_time_parts(rows: DataFrame, text: str) -> DataFrame:
+    """Add a column for each part of `text`, from `part_first` to `part_half`."""
+    columns = [f"element_at(parts, {place}) AS part_{name}" for place, name in enumerate(_PARTS, 1)]
+    return rows.selectExpr("*", f"{split_time(text)} AS parts").selectExpr("*", *columns)
 
 
-def usual_order(parts: str) -> str:
+def with_date_units(parts: DataFrame, order: str) -> DataFrame:
+    """Set `part_year`, `part_month` and `part_day` to what they are in a date of this order."""
+    names = ("part_year", "part_month", "part_day")
+    return parts.withColumns(dict(zip(names, map(F.expr, _units(order)), strict=True)))
+
+
+def usual_order() -> str:
     """The order that a value is taken to have unless the others of its file say otherwise."""
-    return f"if(rlike({_named(parts)['first']}, '[0-9]{{3}}'), 'y', 'M')"
-
-
-def layout_in_order(parts: str, order: str) -> str:
-    """The layout that a value has if its date is in this order."""
-    part, (year, month, _) = _named(parts), _units(parts, order)
-    y, m = f"repeat('y', length({year}))", f"if(length({month}) > 2, 'MMM', 'M')"
-    mark, next_mark = part["mark"], part["next_mark"]
-    date = f"""CASE {order}
-        WHEN 'y' THEN concat({y}, {mark}, {m}, {next_mark}, 'd')
-        WHEN 'M' THEN concat({m}, {mark}, 'd', {next_mark}, {y})
-        ELSE concat('d', {mark}, {m}, {next_mark}, {y}) END"""
-    clock = f"""concat(
-        {part["gap"]}, if({part["half"]} = '', 'H:mm', 'h:mm'),
-        if({part["second"]} = '', '', ':ss'), if({part["fraction"]} = '', '', '.S'),
-        right(' a', length({part["half"]}) - 1))"""
-    return f"concat({date}, if({part['hour']} = '', '', {clock}))"
-
-
-def time_in_order(parts: str, order: str) -> str:
-    """The real wall-clock time that a value is if its date is in this order, or else null."""
-    part, (year, month, day) = _named(parts), _units(parts, order)
-    hour = f"int(concat('0', {part['hour']}))"
-    afternoon = f"if(contains(upper({part['half']}), 'P'), 12, 0)"
-    # A day in the month's place is refused here, as that is far cheaper than a failing conversion.
-    numbers = (
-        f"CASE length({year}) WHEN 2 THEN 2000 + try_cast({year} AS int) "
-        f"WHEN 4 THEN nullif(try_cast({year} AS int), 0) END",
-        f"CASE WHEN length({month}) > 2 THEN {month_number(month)} "
-        f"WHEN try_cast({month} AS int) <= 12 THEN try_cast({month} AS int) END",
-        f"if(length({day}) <= 2, try_cast({day} AS int), NULL)",
-        f"CASE WHEN {part['half']} = '' THEN {hour} "
-        f"WHEN {hour} BETWEEN 1 AND 12 THEN {hour} % 12 + {afternoon} END",
-        f"int(concat('0', {part['minute']}))",
-        f"cast(concat('0', {part['second']}, left({part['fraction']}, 7)) AS decimal(8,6))",
-    )
-    return f"try_make_timestamp_ntz({', '.join(numbers)})"
+    return "if(length(part_first) > 2 AND rlike(part_first, '[0-9]'), 'y', 'M')"
 
 
-def time_in_layout(parts: str, layout: str) -> str:
-    """The real wall-clock time that a value is in one of the layouts of `layout_in_order`."""
-    order = f"left({layout}, 1)"
-    return f"if({layout_in_order(parts, order)} = {layout}, {time_in_order(parts, order)}, NULL)"
+def layout_in_order(order: str) -> str:
+    """The layout that a value has if its date, and so its date units, are in this order."""
+    y, m = "repeat('y', length(part_year))", "if(length(part_month) > 2, 'MMM', 'M')"
+    year_first, month_first = f"startswith({order}, 'y')", f"startswith({order}, 'M')"
+    return f"""concat(
+        CASE WHEN {year_first} THEN {y} WHEN {month_first} THEN {m} ELSE 'd' END, part_mark,
+        if({month_first}, 'd', {m}), part_next_mark, if({year_first}, 'd', {y}), part_gap,
+        CASE WHEN part_hour = '' THEN '' WHEN part_half = '' THEN 'H:mm' ELSE 'h:mm' END,
+        if(length(part_past_hour) <= 3, '', if(contains(part_past_hour, '.'), ':ss.S', ':ss')),
+        substr(' a', 4 - length(part_half)))"""
+
+
+def time_in_order() -> str:
+    """The real wall-clock time that a value is in the order of its date units, or else null."""
+    year = """CASE WHEN length(part_year) IN (2, 4) AND part_year != '0000'
+        THEN lpad(part_year, 4, '20') END"""
+    # A day in the month's place is refused here, as that is far cheaper than a failing conversion.
+    month = f"""CASE WHEN length(part_month) > 2 THEN string({month_number("part_month")})
+        WHEN lpad(part_month, 2, '0') <= '12' THEN part_month END"""
+    afternoon = "if(contains(upper(part_half), 'P'), 12, 0)"
+    hour = f"if(part_half = '', part_hour, string(int(part_hour) % 12 + {afternoon}))"
+    clock = f"{hour}, part_past_hour"
+    return f"try_cast(concat({year}, '-', {month}, '-', part_day, ' ', {clock}) AS timestamp_ntz)"
 
 
-def _named(parts: str) -> dict[str, str]:
-    return {name: f"{parts}[{place}]" for place, name in enumerate(_PARTS)}
+def time_in_layout(layout: str) -> str:
+    """The real wall-clock time that a value is in one of the layouts of `layout_in_order`."""
+    return f"if({layout_in_order(layout)} = {layout}, {time_in_order()}, NULL)"
 
 
-def _units(parts: str, order: str) -> tuple[str, str, str]:
+def _units(order: str) -> tuple[str, str, str]:
     """The texts of the year, the month and the day."""
-    first, middle, last = (_named(parts)[name] for name in ("first", "middle", "last"))
+    year_first, month_first = f"startswith({order}, 'y')", f"startswith({order}, 'M')"
     return (
-        f"if({order} = 'y', {first}, {last})",
-        f"if({order} = 'M', {first}, {middle})",
-        f"CASE {order} WHEN 'y' THEN {last} WHEN 'M' THEN {middle} ELSE {first} END",
+        f"if({year_first}, part_first, part_last)",
+        f"if({month_first}, part_first, part_middle)",
+        f"if({year_first}, part_last, if({month_first}, part_middle, part_first))",
     )

@@ -38,7 +38,8 @@ def screen(texts: DataFrame, layout: Layout) -> DataFrame:
     """
     fields, data_marker = layout.fields, layout.data_marker
     if not layout.time_layouts:
-        texts = with_columns_once(texts, {"time_parts": time_shapes.split_time(layout.dated_by)})
+        parts = time_shapes.with_time_parts(texts, layout.dated_by)
+        texts = time_shapes.with_date_units(parts, "time_layout")
     times = [field for field in fields if field.kind in (Kind.DATE, Kind.TIME)]
     numbers = [field for field in fields if field.kind is not Kind.TEXT and field not in times]
     converted = [f"{_typed(field, layout)} AS typed_{field.name}" for field in fields]
@@ -95,7 +96,7 @@ def _typed(field: Field, layout: Layout) -> str:
         case Kind.AMOUNT:
             return parsing.parse_amount(text)
         case Kind.DATE | Kind.TIME if not layout.time_layouts:
-            time = time_shapes.time_in_layout("time_parts", "time_layout")
+            time = time_shapes.time_in_layout("time_layout")
             return f"cast({time} AS {field.kind.data_type})"
         case Kind.DATE:
             return parsing.parse_date(text, *layout.time_layouts)

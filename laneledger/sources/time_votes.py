@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from laneledger.functions.time_shapes import (
     DAY_FIRST,
     layout_in_order,
-    split_time,
     time_in_order,
     usual_order,
+    with_date_units,
+    with_time_parts,
 )
-from laneledger.runtime import with_columns_once
 
 TIME_LAYOUT_SCHEMA = "source_file string, time_layout string, votes bigint, ambiguous boolean"
 
@@ -24,13 +24,15 @@ def elect_time_layouts(texts: DataFrame, column: str) -> DataFrame:
     differently, the file is `ambiguous`. Other ties go to the layout that sorts first. A file
     without any real value gets no row. Tasks count their own votes, so only counts are shuffled.
     """
-    parts = with_columns_once(texts.select("source_file", column), {"parts": split_time(column)})
-    readings = parts.selectExpr("*", f"{usual_order('parts')} AS usual_order").selectExpr(
-        "source_file",
-        f"{layout_in_order('parts', 'usual_order')} AS usual_layout",
-        f"if(usual_order = 'y', NULL, {layout_in_order('parts', DAY_FIRST)}) AS other_layout",
-        f"{time_in_order('parts', 'usual_order')} AS usual",
-        f"{time_in_order('parts', DAY_FIRST)} AS other",
+    parts = with_time_parts(texts.select("source_file", column), column)
+    parts = parts.selectExpr("*", f"{usual_order()} AS usual_order")
+    as_usual = with_date_units(parts, "usual_order").selectExpr(
+        "*", f"{layout_in_order('usual_order')} AS usual_layout", f"{time_in_order()} AS usual"
+    )
+    readings = with_date_units(as_usual, DAY_FIRST).selectExpr(
+        "*",
+        f"if(usual_order = 'y', NULL, {layout_in_order(DAY_FIRST)}) AS other_layout",
+        f"if(usual_order = 'y', NULL, {time_in_order()}) AS other",
     )
     usual, other = F.count("usual"), F.count("other")
     alike = F.count_if(F.col("usual") == F.col("other"))

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+
+import pytest
 
 from laneledger.functions import parsing
 from laneledger.plans.loading import FeedStore
@@ -11,10 +14,13 @@ from laneledger.queries.exports import load_with_inferred_times
 from laneledger.rules import Rules
 from laneledger.sources import exports
 from laneledger.sources.drop_folder import DropFolder
-from laneledger.sources.feeds import Feed
+from laneledger.sources.feeds import Feed, layout_of
+from laneledger.sources.time_votes import elect_time_layouts
 from tests.builders import read_file, rows_of, table, transmittal_file, write_files
 
 INFERRING = Rules(infer_time_layouts=True)
+# The JVM only interprets a method that has more bytes of code than this.
+LONGEST_COMPILED_METHOD = 8000
 TIMES = [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 5, 31), dt.datetime(2024, 6, 1, 12, 5)]
 # How the values of a file are written, and the layout that is to be found.
 WRITINGS = {
@@ -82,6 +88,45 @@ def test_votes_ties_and_misfits_by_hand(spark, tmp_path):
     assert times == [time for values, _ in cases for time in values.values()]
 
 
+def test_empty_repeated_and_borderline_values(spark, tmp_path):
+    real = {
+        "2/29/24 12:00:00.9999999 AM": dt.datetime(2024, 2, 29, 0, 0, 0, 999_999),
+        "12/31/00 12:5:9.5 pm": dt.datetime(2000, 12, 31, 12, 5, 9, 500_000),
+    }
+    clocks = ["0:00:00.0 AM", "13:00:00.0 PM", "1:00:00.0123456789 AM", "1:00:00.0 AM;"]
+    dates = ["2/29/23", "0/1/24", "1/0/24", "1/Tue/24", "001/1/24", "1/1/024", " 1/1/24"]
+    unfit = [";;;;", *[f"1/1/24 {c}" for c in clocks], *[f"{d} 1:00:00.0 AM" for d in dates]]
+    year_first = ["0001-1-1", "1582-10-10", "2024-1-001", "2024-1-1 ", "June-1-1"]
+    values = {0: [*real, *real, "", *unfit], 1: ["", ""], 2: [], 3: year_first}
+    layouts, times = infer(spark, tmp_path, values)
+    undecided = [(None, 0, False)] * 2
+    assert layouts == [("M/d/yy h:mm:ss.S a", 4, False), *undecided, ("yyyy-M-d", 2, False)]
+    assert times == [
+        *[*real.values()] * 2,
+        "record",
+        *["time"] * len(unfit),
+        *["record"] * 2,
+        dt.datetime(1, 1, 1),
+        dt.datetime(1582, 10, 10),
+        *["time"] * 3,
+    ]
+
+
+@pytest.mark.parametrize("feed", [Feed.TRIPS, Feed.TRANSACTIONS, Feed.PLATE_READS])
+def test_a_time_is_matched_once_by_code_that_the_jvm_compiles(spark, tmp_path, set_conf, feed):
+    set_conf("spark.sql.adaptive.enabled", False)
+    files = DropFolder(spark, write_files(tmp_path, {feed.value: ""})).list_exports()
+    layout = layout_of(feed, INFERRING)
+    votes = elect_time_layouts(exports.read_texts(files, layout), layout.dated_by)
+    elected = table(spark, "source_file string, time_layout string", [(feed.value, "M/d/yy")])
+    for rows in (votes, *exports.read_feed(files, feed, INFERRING, elected)):
+        execution = rows._jdf.queryExecution()
+        assert execution.executedPlan().toString().count("[AaPp][Mm]") == 1
+        code = spark._jvm.PythonSQLUtils.explainString(execution, "codegen")
+        sizes = map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))
+        assert max(sizes) <= LONGEST_COMPILED_METHOD
+
+
 def test_one_value_in_the_last_range_decides_for_the_whole_file(spark, tmp_path):
     values = ["1/3/2024"] * 999 + ["13/3/2024"]
     layouts, times = infer(spark, tmp_path, {0: values}, range_bytes=900)
