@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from laneledger.runtime import checkpoint
 from laneledger.sources.drop_folder import Exports
 from laneledger.sources.export_bytes import DAMAGED
 from laneledger.sources.feeds import Feed, layout_of
+from laneledger.sources.unpacking import PLAIN
 
 
 def file_inventory(exports: Exports, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -70,12 +72,14 @@ def copied_files(exports: Exports, deliveries: DataFrame | None = None) -> DataF
     """Each `source_file` whose text equals that of an earlier file of its `feed`, byte for byte.
 
     Of equal files, the one received first, and then the first by name, is the original.
-    `deliveries` is as for `header_layouts`. Damaged files aren't copies of anything.
+    `deliveries` is as for `header_layouts`. Damaged files aren't copies of anything. A file whose
+    text is as long as no other of its feed need not be read.
     """
+    suspects = _without_unique_lengths(exports.available())
 
     def of_feed(feed: Feed) -> DataFrame:
         layout = layout_of(feed, exports.folder.rules)
-        pieces = exports.available().pieces(layout).where(F.col("form") != DAMAGED)
+        pieces = suspects.pieces(layout).where(F.col("form") != DAMAGED)
         each_byte = F.decode("text", "ISO-8859-1")
         lines = pieces.select("*", F.posexplode(F.split(each_byte, "\n")).alias("at", "line"))
         number = F.col("first_line") + F.col("at")
@@ -96,3 +100,22 @@ def copied_files(exports: Exports, deliveries: DataFrame | None = None) -> DataF
     first = F.min_by("source_file", F.struct("received_at", "source_file")).alias("source_file")
     originals = files.groupBy("feed", "digest").agg(first)
     return files.join(originals, ["feed", "source_file"], "left_anti").select("feed", "source_file")
+
+
+def _without_unique_lengths(exports: Exports) -> Exports:
+    """`exports` less the files of just one feed whose text is as long as no other of it."""
+    # The ranges of a long plain file hold only estimates of their text.
+    length = F.when(F.col("form") == PLAIN, F.max("size")).otherwise(F.sum("text_bytes"))
+    tokens = F.lit([feed.value for feed in exports.folder.feeds])
+    feeds = F.filter(tokens, lambda token: F.contains("source_file", token))
+    unique = (
+        exports.ranges.groupBy("source_file", "form")
+        .agg(length.alias("length"))
+        .select("*", F.size(feeds).alias("feeds"), F.explode(feeds).alias("feed"))
+        .groupBy("feed", "length")
+        .agg(F.sum("feeds").alias("feeds"), F.min("source_file").alias("source_file"))
+        .where("feeds = 1")
+        .select("source_file")
+    )
+    # Spark sizes the names by the listing that they stem from, and would broadcast them all.
+    return replace(exports, ranges=checkpoint(exports.without(unique.hint("merge")).ranges))

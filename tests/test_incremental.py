@@ -6,6 +6,7 @@ import datetime as dt
 import gzip
 import os
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 
@@ -14,7 +15,7 @@ from laneledger.plans.loading import FeedStore, StoredTables
 from laneledger.plans.revenue_ledger import RevenueLedger
 from laneledger.queries.catalog import table_queries
 from laneledger.queries.sheets import publish_sheets
-from laneledger.sinks.incremental import SnapshotTable
+from laneledger.sinks.incremental import AppendTable, Removal, SnapshotTable
 from laneledger.sinks.outputs import OutputFolder
 from laneledger.sources.drop_folder import DropFolder
 from laneledger.sources.feeds import Feed
@@ -29,6 +30,7 @@ from tests.builders import (
     read_file,
     rows_of,
     table,
+    tarred,
     trip_file,
     trip_rows,
     write_files,
@@ -116,6 +118,52 @@ def test_withdrawn_copies_stay_out_despite_a_stop(spark, tmp_path, last_write):
     assert not list(tmp_path.rglob("withdrawals/**/part-*"))
 
 
+def test_a_file_whose_length_no_other_has_is_not_read_to_find_copies(spark, tmp_path):
+    texts = {"OCR a": "one", "OCR b": "one", "OCR c": "three", "TrxnDetail": "three"}
+    files = DropFolder(spark, write_files(tmp_path, texts)).list_exports()
+    # These are emptied on purpose after the listing, so that reading one would fail.
+    write_files(tmp_path, {"OCR c": "", "TrxnDetail": ""})
+    assert rows_of(copied_files(files)) == [("OCR", "OCR b")]
+
+
+def test_copies_are_found_among_empty_packed_and_equally_long_files(spark, tmp_path):
+    # The texts are made up for the test, with bytes that aren't UTF-8 and two cut-off files.
+    text = b"first line\n" * 5 + b"\xff\n"
+    texts = {
+        "OCR a": text,
+        "OCR b": gzip.compress(text),
+        "OCR c": tarred(text),
+        "OCR d TrxnDetail": text,
+        "OCR e": text.replace(b"\xff", b"\xfe"),
+        "OCR f": text.replace(b"\n", b"\r\n"),
+        "OCR g": b"",
+        "OCR h": gzip.compress(b""),
+        **dict.fromkeys(["OCR i", "OCR j"], gzip.compress(text)[:-9]),
+    }
+    files = DropFolder(spark, write_files(tmp_path, texts), range_bytes=16).list_exports()
+    arrivals = [(name, at("06:00")) for name in [*texts, "OCR b"] if name != "OCR h"]
+    deliveries = table(spark, "source_file string, received_at timestamp_ntz", arrivals)
+    assert rows_of(copied_files(files, deliveries)) == [
+        ("OCR", name) for name in ("OCR b", "OCR b", "OCR c", "OCR d TrxnDetail", "OCR g")
+    ]
+
+
+def test_a_removal_finds_emptied_folders_from_one_name_per_folder(spark, tmp_path):
+    schema = "source_file string, date date"
+    stored = AppendTable(OutputFolder(spark, str(tmp_path)), "rows", schema, by_date=True)
+    kept = [(None, D1), *[("A", None)] * 3, *[("A", D1)] * 3]
+    rows = table(spark, schema, [*kept, ("B", None), ("B", D1), ("B", D2)])
+    stored.write(0, rows)
+    removal = Removal(stored, "removal")
+    removal.prepare(table(spark, "source_file string, batch bigint", [("B", 0)]))
+    subtract = type(rows).subtract
+    with mock.patch.object(type(rows), "subtract", autospec=True, side_effect=subtract) as compared:
+        with mock.patch.object(Removal, "discard"):
+            removal.apply()
+    assert rows_of(stored.read(0).drop("batch")) == kept
+    assert [folders.count() for folders in compared.call_args.args] == [3, 2]
+
+
 def test_ready_made_queries_run_on_a_store(spark, tmp_path, set_conf):
     set_conf("spark.sql.session.timeZone", "UTC")
     folder, store = write_files(tmp_path / "drop", all_feeds()), str(tmp_path / "store")
